@@ -22,6 +22,7 @@ class Parameters:
     bias: float = 0.0
     weights: Sequence[float] = ()
     nodes: pa.StructArray | None = None
+    files: str | None = None
 
 
 class Model(ABC):
@@ -34,8 +35,8 @@ class Model(ABC):
         """Adds the score, matching features by name. It is null if the model cannot take a missing value."""
 
     @abstractmethod
-    def parameters(self) -> Parameters:
-        """The form in which the model store keeps this model."""
+    def parameters(self, files: str) -> Parameters:
+        """The form in which the store keeps this model. What does not fit it may go in the new folder ``files``."""
 
 
 class MarginModel(Model):

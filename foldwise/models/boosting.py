@@ -6,6 +6,7 @@ keep one byte per feature and a running margin per row, and return only histogra
 
 from __future__ import annotations
 
+import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
@@ -19,58 +20,86 @@ from pyspark import RDD, StorageLevel
 from foldwise import filesystem
 from foldwise.models import histograms
 from foldwise.models.base import Learner, Model, Parameters
-from foldwise.models.passes import Batch, balanced_rows, map_batches
+from foldwise.models.passes import Batch, ShortTask, map_batches, rows_per_model
 from foldwise.models.training_set import TrainingSet
-from foldwise.models.trees import (
-    LEAF,
-    Router,
-    TreeModel,
-    check_ensemble_size,
-    new_leaves,
-    node_depth,
-    read_nodes,
-    sort_nodes,
-    with_missing_sides,
-)
+from foldwise.models.trees import LEAF, TreeModel, check_ensemble_size, new_leaves, node_depth, read_nodes, sort_nodes
 from foldwise.runtime import shared_folder
 
 # Finished trees travel with each pass until they are folded into the cached margins.
 PASSES_PER_REFRESH = 10
 REFRESHES_PER_CHECKPOINT = 10
 REDUCE_FAN_IN = 32
+# A task with fewer rows would spend longer returning its histograms than filling them.
+MIN_TASK_ROWS = 20_000
+# Blocks of this size keep a pass's temporary arrays in the processor's cache.
+BLOCK_ROWS = 16_000
 
+_Histograms = dict[int, np.ndarray]
 
-class _Shard(NamedTuple):
-    """One fold model's part of a batch of rows."""
 
+class _Block(NamedTuple):
+    """Some training rows of the model that holds ``fold`` out."""
+
+    fold: int
     bins: np.ndarray
     label: np.ndarray
     margin: np.ndarray
 
+    def columns(self) -> np.ndarray:
+        """The bins, then the bins less one, in which the missing bin wraps around to lie above all others."""
+        return np.concatenate([self.bins, self.bins - 1])
 
-class _Request(NamedTuple):
-    """One fold model's trees that the cached margins lack; all but the first ``n_finished`` still grow."""
+    def after(self, trees: Sequence[_BinnedTree]) -> _Block:
+        columns = self.columns()
+        return self._replace(margin=sum((tree.value[tree.positions(columns)] for tree in trees), self.margin))
 
-    nodes: np.ndarray
-    n_finished: int
 
+class _BinnedTree(NamedTuple):
+    """A tree filled out to a complete one, so that it can be applied with byte-wide vector operations alone.
 
-def _route(shard: _Shard, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per tree, each row's leaf and that leaf's value."""
-    missing = shard.bins == histograms.MISSING_BIN
-    if missing.any():
-        router = Router(nodes, len(shard.bins))
-        columns = with_missing_sides(shard.bins, missing, histograms.MISSING_BIN, histograms.MAX_BINS)
-    else:
-        router, columns = Router(nodes), shard.bins
-    return ((leaf, router.value[leaf]) for leaf in router.leaves(columns))
+    ``column`` and ``threshold`` are indexed by node number. ``value`` and ``slot`` (a leaf's place among the
+    tree's leaves) are indexed by position in the bottom level; below a leaf, rows always go left.
+    """
 
+    column: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+    slot: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: np.ndarray, n_features: int) -> _BinnedTree:
+        numbers, is_leaf = nodes["node_no"], nodes["feature"] == LEAF
+        depths = node_depth(numbers)
+        tree = cls(*(np.zeros(1 << depths[-1], kind) for kind in (np.intp, np.uint8, float, np.intp)))
+        is_split, goes_right = ~is_leaf, ~nodes["missing_left"]
+        tree.threshold[:] = histograms.MAX_BINS
+        tree.threshold[numbers[is_split]] = (nodes["threshold"] - goes_right)[is_split]
+        tree.column[numbers[is_split]] = (nodes["feature"] + n_features * goes_right)[is_split]
+        bottom = (numbers << depths[-1] - depths)[is_leaf] - len(tree.value)
+        tree.value[bottom], tree.slot[bottom] = nodes["value"][is_leaf], np.arange(len(bottom))
+        return tree
+
+    def positions(self, columns: np.ndarray) -> np.ndarray:
+        """Where each row ends in the bottom level, found by letting each node pick between its children."""
+        width = len(self.value)
+        if width == 1:
+            return np.zeros(columns.shape[1], np.intp)
+        right = (columns[self.column] > self.threshold[:, None]).view(np.uint8)
+        position = right[width // 2 :].astype(np.min_scalar_type(width - 1), copy=False)
+        while (level := len(position) // 2) >= 1:
+            position = np.maximum(position[::2], right[level : 2 * level] * (position[1::2] + width // level // 2))
+        return position[0].astype(np.intp)
 
-def _apply_trees(trees: Sequence[np.ndarray], shards: list[_Shard]) -> list[_Shard]:
-    return [
-        shard._replace(margin=sum((value for _, value in _route(shard, nodes)), shard.margin))
-        for shard, nodes in zip(shards, trees)
-    ]
+
+class _Request(NamedTuple):
+    """One fold model's trees that the cached margins lack."""
+
+    finished: list[_BinnedTree]
+    growing: list[_BinnedTree]
+
+
+def _add_by_fold(first: _Histograms, second: _Histograms) -> _Histograms:
+    return first | second | {fold: first[fold] + second[fold] for fold in first.keys() & second.keys()}
 
 
 class _Margins:
@@ -81,17 +110,18 @@ class _Margins:
     """
 
     def __init__(self, data: TrainingSet, edges: dict[int, np.ndarray], biases: dict[int, float]):
-        def shard(batch: Batch, fold: int) -> _Shard:
-            rows = batch.training(fold)
-            margin = np.full(len(rows.label), biases[fold])
-            return _Shard(histograms.to_bins(rows.x, edges[fold]), rows.label, margin)
+        def to_blocks(batches: Iterator[Batch]) -> Iterator[tuple[int, _Block]]:
+            for rows in (piece for batch in batches for piece in batch.pieces(BLOCK_ROWS)):
+                fold = int(rows.fold[0])
+                margin = np.full(len(rows.label), biases[fold])
+                yield fold, _Block(fold, histograms.to_bins(rows.x, edges[fold]), rows.label, margin)
 
         self.spark = data.rows.sparkSession
         shared_folder(self.spark)
-        rows, n_tasks = balanced_rows(data, list(edges))
-        blocks = map_batches(rows, lambda batches: ((0, [shard(b, fold) for fold in edges]) for b in batches))
+        rows, n_tasks = rows_per_model(data, list(edges), MIN_TASK_ROWS)
+        blocks = map_batches(rows, to_blocks).rdd.map(lambda message: pickle.loads(message.content))
         self.reduce_depth = math.ceil(math.log(n_tasks, REDUCE_FAN_IN))
-        self.cached = [blocks.rdd.map(lambda row: pickle.loads(row.content)).persist(StorageLevel.MEMORY_AND_DISK)]
+        self.cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
         self.checkpoints: list[RDD] = []
         self.n_refreshes = 0
 
@@ -101,15 +131,16 @@ class _Margins:
     def __exit__(self, *_) -> None:
         self._release(keep=0)
 
-    def total(self, measure: Callable[[Iterator[list[_Shard]]], np.ndarray]) -> np.ndarray:
-        partials = self.cached[-1].mapPartitions(lambda blocks: [measure(blocks)])
-        result = partials.treeReduce(np.add, self.reduce_depth)
+    def total(self, measure: Callable[[Iterator[_Block]], _Histograms]) -> _Histograms:
+        partials = self.cached[-1].mapPartitions(ShortTask(lambda blocks: [measure(blocks)]))
+        result = partials.treeReduce(_add_by_fold, self.reduce_depth)
         self._release(keep=1)
         return result
 
-    def refresh(self, trees: Sequence[np.ndarray]) -> None:
+    def refresh(self, trees: dict[int, list[_BinnedTree]]) -> None:
         """Adds finished trees to the margins. The next pass computes and caches the result."""
-        updated = self.cached[-1].map(partial(_apply_trees, trees)).persist(StorageLevel.MEMORY_AND_DISK)
+        updated = self.cached[-1].map(ShortTask(lambda block: block.after(trees[block.fold])))
+        updated.persist(StorageLevel.MEMORY_AND_DISK)
         self.cached.append(updated)
         self.n_refreshes += 1
         if self.n_refreshes % REFRESHES_PER_CHECKPOINT == 1:
@@ -174,17 +205,19 @@ class Boosting(Learner):
     def fit(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, Model]:
         edges = histograms.bin_edges(data, folds, self.n_bins)
         biases = {fold: self._start(data.label_mean(fold)) for fold in folds}
-        boosters = [_Booster(self) for _ in folds]
+        boosters = {fold: _Booster(self, len(data.features)) for fold in folds}
         with _Margins(data, edges, biases) as margins:
             n_passes = 0
-            while any(len(booster.finished) < self.n_trees for booster in boosters):
+            while any(len(booster.finished) < self.n_trees for booster in boosters.values()):
                 if n_passes and n_passes % PASSES_PER_REFRESH == 0:
-                    margins.refresh([booster.hand_over() for booster in boosters])
-                self._add_level(margins, boosters, len(data.features))
+                    margins.refresh({fold: booster.hand_over() for fold, booster in boosters.items()})
+                requests = {fold: booster.next_request() for fold, booster in boosters.items()}
+                for fold, totals in margins.total(partial(self._measure, requests)).items():
+                    boosters[fold].apply(histograms.best_splits(totals, self.leaf_penalty, self.min_child_weight))
                 n_passes += 1
         return {
             fold: self._model(data.features, booster.nodes(edges[fold]), biases[fold])
-            for fold, booster in zip(folds, boosters)
+            for fold, booster in boosters.items()
         }
 
     def restore(self, saved: Parameters) -> TreeModel:
@@ -196,46 +229,29 @@ class Boosting(Learner):
     def _model(self, features: tuple[str, ...], nodes: np.ndarray, bias: float) -> TreeModel:
         return TreeModel(features, nodes, bias, log_odds=self.is_classifier, routes_missing=self.routes_missing)
 
-    def _add_level(self, margins: _Margins, boosters: list[_Booster], n_features: int) -> None:
-        requests = [booster.next_request() for booster in boosters]
-        ends = np.cumsum([len(booster.open_leaves) for booster in boosters])
-        shape = (ends[-1], self.n_channels, n_features, self.n_bins)
-        totals = margins.total(partial(self._measure, requests, ends, shape))
-        splits = histograms.best_splits(totals, self.leaf_penalty, self.min_child_weight)
-        for booster, own in zip(boosters, np.split(splits, ends[:-1])):
-            booster.apply(own)
-
-    def _measure(
-        self, requests: list[_Request], ends: np.ndarray, shape: tuple, blocks: Iterator[list[_Shard]]
-    ) -> np.ndarray:
-        """One partition's histograms for every leaf of every growing tree, model after model."""
-        totals = np.zeros(shape)
-        for shards in blocks:
-            for shard, request, own in zip(shards, requests, np.split(totals, ends[:-1])):
-                self._measure_shard(shard, request, own)
+    def _measure(self, requests: dict[int, _Request], blocks: Iterator[_Block]) -> _Histograms:
+        """One partition's histograms for every leaf of every growing tree."""
+        totals: _Histograms = {}
+        for block in blocks:
+            finished, growing = requests[block.fold]
+            ends = np.cumsum([tree.slot.max() + 1 for tree in growing])
+            if growing and block.fold not in totals:
+                totals[block.fold] = np.zeros((ends[-1], self.n_channels, len(block.bins), self.n_bins))
+            columns, margin = block.columns(), block.after(finished).margin
+            for tree, (first, end) in zip(growing, itertools.pairwise([0, *ends])):
+                position, channels = tree.positions(columns), self.channels(block.label, margin)
+                histograms.add_histograms(totals[block.fold][first:end], tree.slot[position], block.bins, channels)
+                margin = margin + tree.value[position]
         return totals
 
-    def _measure_shard(self, shard: _Shard, request: _Request, totals: np.ndarray) -> None:
-        is_leaf = request.nodes["feature"] == LEAF
-        leaves_before = np.concatenate([[0], np.cumsum(is_leaf)])
-        slots = leaves_before - (leaves_before[-1] - len(totals))
-        bounds = slots[np.append(request.nodes["node_no"] == 1, True)]
-        margin = shard.margin
-        for tree, (leaf, value) in enumerate(_route(shard, request.nodes)):
-            if tree >= request.n_finished:
-                first, end = bounds[tree : tree + 2]
-                channels = self.channels(shard.label, margin)
-                histograms.add_histograms(totals[first:end], slots[leaf] - first, shard.bins, channels)
-            margin = margin + value
-
 
 class _Booster:
     """The trees of one fold model during a fit. Until it ends, thresholds are bin numbers."""
 
-    def __init__(self, settings: Boosting):
-        self.settings = settings
+    def __init__(self, settings: Boosting, n_features: int):
+        self.settings, self.n_features = settings, n_features
         self.finished: list[np.ndarray] = []
-        self.n_handed_over = 0
+        self.recent: list[_BinnedTree] = []
         self.growing = new_leaves([])
         self.levels_grown: list[int] = []
 
@@ -249,18 +265,16 @@ class _Booster:
         if len(self.levels_grown) < self.settings.overlap and n_started < self.settings.n_trees:
             self.growing = np.concatenate([self.growing, new_leaves(n_started)])
             self.levels_grown.append(0)
-        recent = self.finished[self.n_handed_over :]
-        return _Request(np.concatenate([*recent, self.growing]), len(recent))
+        bounds = itertools.pairwise([*np.flatnonzero(self.growing["node_no"] == 1), len(self.growing)])
+        return _Request(self.recent, [_BinnedTree.of(self.growing[a:b], self.n_features) for a, b in bounds])
 
-    def hand_over(self) -> np.ndarray:
+    def hand_over(self) -> list[_BinnedTree]:
         """The finished trees that the cached margins do not include yet."""
-        recent, self.n_handed_over = self.finished[self.n_handed_over :], len(self.finished)
-        return np.concatenate([*recent, new_leaves([])])
+        recent, self.recent = self.recent, []
+        return recent
 
     def apply(self, splits: np.ndarray) -> None:
         """Splits the open leaves, and closes the oldest tree if it is at full depth or has stopped growing."""
-        if not self.levels_grown:
-            return
         leaves, leaf_values = self.open_leaves, self.settings.leaf_values
         self.growing["value"][leaves] = leaf_values(splits["totals"])
         self.growing["weight"][leaves] = splits["totals"][:, 1]
@@ -275,6 +289,7 @@ class _Booster:
             size = np.count_nonzero(self.growing["tree_no"] == len(self.finished))
             oldest, self.growing = np.split(self.growing, [size])
             self.finished.append(self._prune(oldest.copy()))
+            self.recent.append(_BinnedTree.of(self.finished[-1], self.n_features))
             self.levels_grown.pop(0)
 
     def _prune(self, tree: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ import math
 from abc import abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ import numpy as np
 from foldwise.functions import draws
 from foldwise.models import histograms
 from foldwise.models.base import Learner, Model, Parameters
-from foldwise.models.passes import Batch, Passes, balanced_rows
+from foldwise.models.passes import Batch, Passes, balanced_rows, no_totals
 from foldwise.models.training_set import TrainingSet
 from foldwise.models.trees import (
     LEAF,
@@ -42,56 +43,64 @@ _BUNDLES_PER_TASK = 256
 
 
 class _Sample(NamedTuple):
-    """Rows as one tree sees them; ``weight`` says how often each was drawn."""
+    """Rows as a tree sees them: how often each was drawn (``weight``), and the ``slot`` of its node."""
 
     x: np.ndarray
     label: np.ndarray
     weight: np.ndarray
-
-    def where(self, keep: np.ndarray) -> _Sample:
-        if keep.all():
-            return self
-        rows = np.flatnonzero(keep)
+    slot: np.ndarray
+
+    def by_slot(self) -> _Sample:
+        """The rows that were drawn and have a slot, node after node."""
+        rows = np.flatnonzero((self.slot >= 0) & (self.weight > 0))
+        if len(rows):
+            slots = self.slot[rows] - self.slot[rows].min()
+            rows = rows[np.argsort(slots.astype(np.min_scalar_type(slots.max())), kind="stable")]
         return _Sample(*(part.take(rows, axis=-1, mode="clip") for part in self))
 
-    def values_of(self, feature: np.ndarray) -> np.ndarray:
-        """Each row's value of the feature named for that row."""
-        return self.x.ravel()[feature * len(feature) + np.arange(len(feature))]
-
-    def channels(self) -> list[np.ndarray]:
-        return [self.label * self.weight, self.weight.astype(float)]
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slot, first row and size of each node that has rows here."""
+        firsts = np.flatnonzero(np.diff(self.slot, prepend=-1))
+        return self.slot[firsts], firsts, np.diff(firsts, append=len(self.slot))
 
 
 class _Statistic(NamedTuple):
-    """What to measure per node. ``add(totals, sample, slot, *settings)`` adds rows, each to its node's slot."""
+    """What to measure per node: ``add(totals, sample)`` adds rows, sorted by slot, to their slots' totals."""
 
-    add: Callable[..., None]
+    add: Callable[[np.ndarray, _Sample], None]
     shape: tuple[int, ...]
-    settings: tuple[np.ndarray, ...] = ()
     combine: np.ufunc = np.add
-    finish: Callable[[np.ndarray], np.ndarray] = histograms.best_splits
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray
 
 
 _Measure = Callable[[_Statistic], np.ndarray]
 
 
-def _add_binned(totals: np.ndarray, sample: _Sample, slot: np.ndarray, candidates: np.ndarray) -> None:
-    bins = (sample.values_of(feature[slot]) for feature in candidates.T)
-    histograms.add_histograms(totals, slot, bins, sample.channels())
+def _add_binned(candidates: np.ndarray, totals: np.ndarray, sample: _Sample) -> None:
+    slots, _, sizes = sample.runs()
+    row, values = np.arange(len(sample.slot)), sample.x.ravel()
+    bins = (values[(features * len(row)).repeat(sizes) + row] for features in candidates[slots].T)
+    channels = [sample.label * sample.weight, sample.weight.astype(float)]
+    first, last = slots[0], slots[-1]
+    histograms.add_histograms(totals[first : last + 1], (sample.slot - first).astype(np.intp), bins, channels)
 
 
-def _add_extremes(totals: np.ndarray, sample: _Sample, slot: np.ndarray) -> None:
-    for feature, values in enumerate(sample.x.astype(float)):
-        np.maximum.at(totals[:, 0, feature], slot, -values)
-        np.maximum.at(totals[:, 1, feature], slot, values)
+def _add_extremes(totals: np.ndarray, sample: _Sample) -> None:
+    slots, firsts, _ = sample.runs()
+    low, high = (extreme.reduceat(sample.x, firsts, axis=1).T for extreme in (np.minimum, np.maximum))
+    totals[slots] = np.maximum(totals[slots], np.stack([-low, high], axis=1))
 
 
-def _add_sides(
-    totals: np.ndarray, sample: _Sample, slot: np.ndarray, candidates: np.ndarray, thresholds: np.ndarray
-) -> None:
-    pairs = zip(candidates.T, thresholds.T)
-    bins = (1 + (sample.values_of(feature[slot]) > threshold[slot]) for feature, threshold in pairs)
-    histograms.add_histograms(totals, slot, bins, sample.channels())
+def _add_sides(thresholds: np.ndarray, totals: np.ndarray, sample: _Sample) -> None:
+    """Histograms in which the rows at most a threshold are bin 1 and those above it bin 2."""
+    slots, firsts, sizes = sample.runs()
+    whole = np.stack([np.add.reduceat(sample.label, firsts), sizes], axis=1)
+    right = np.empty((len(slots), 2, len(sample.x)))
+    for feature, (values, cuts) in enumerate(zip(sample.x, thresholds[slots].T)):
+        above = (values > cuts.repeat(sizes)).astype(float)
+        right[:, 1, feature] = np.add.reduceat(above, firsts)
+        right[:, 0, feature] = np.add.reduceat(np.multiply(above, sample.label, out=above), firsts)
+    totals[slots, :, :, 1:] += np.stack([whole[..., None] - right, right], axis=-1)
 
 
 @dataclass(frozen=True)
@@ -132,7 +141,7 @@ class Forest(Learner):
         limit = min(SUBTREE_VALUES / len(data.features), SUBTREE_SHARE * sizes.min())
         with Passes(*balanced_rows(data, folds)) as passes:
             rows = _SpreadRows(grower, passes)
-            nodes = grower.grow(new_leaves(np.arange(len(sizes)), weight=np.inf), rows.measure, limit)
+            nodes = grower.grow(new_leaves(np.arange(len(sizes)), weight=np.inf), rows, limit)
             nodes = sort_nodes(rows.finish_subtrees(nodes, limit))
         return {
             fold: TreeModel(data.features, grower.model_nodes(nodes, index), averaged=True)
@@ -157,7 +166,8 @@ class RandomForest(Forest):
 
     def choose(self, luck: np.ndarray, measure: _Measure) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         candidates = np.argsort(luck[0])[:, : self.n_candidates(luck.shape[-1])]
-        splits = measure(_Statistic(_add_binned, (2, candidates.shape[1], self.n_bins), (candidates,)))
+        shape = (2, candidates.shape[1], self.n_bins)
+        splits = measure(_Statistic(partial(_add_binned, candidates), shape, finish=histograms.best_splits))
         return splits, candidates[np.arange(len(splits)), splits["choice"]], splits["bin"]
 
 
@@ -175,14 +185,17 @@ class ExtraTrees(Forest):
 
     def choose(self, luck: np.ndarray, measure: _Measure) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         n_features = luck.shape[-1]
-        extremes = measure(_Statistic(_add_extremes, (2, n_features), (), np.maximum, np.nan_to_num))
+        extremes = measure(_Statistic(_add_extremes, (2, n_features), np.maximum))
         low, high = -extremes[:, 0], extremes[:, 1]
+        thresholds = (low + luck[1] * (high - low)).astype(np.float32)
+        thresholds = np.where(thresholds < high, thresholds, low.astype(np.float32))
+        sides = measure(_Statistic(partial(_add_sides, thresholds), (2, n_features, self.n_bins)))
         # A feature that is constant in the node is drawn only when no other is left.
         candidates = np.argsort(luck[0] + (low >= high))[:, : self.n_candidates(n_features)]
-        thresholds = np.take_along_axis(low + luck[1] * (high - low), candidates, axis=1)
-        splits = measure(_Statistic(_add_sides, (2, candidates.shape[1], self.n_bins), (candidates, thresholds)))
-        chosen = np.arange(len(splits)), splits["choice"]
-        return splits, candidates[chosen], thresholds[chosen]
+        node = np.arange(len(candidates))
+        splits = histograms.best_splits(sides[node[:, None], :, candidates].swapaxes(1, 2))
+        feature = candidates[node, splits["choice"]]
+        return splits, feature, thresholds[node, feature]
 
 
 @dataclass(frozen=True)
@@ -198,7 +211,7 @@ class _Grower:
     def can_split(self, nodes: np.ndarray) -> np.ndarray:
         return (nodes["weight"] > 1) & (node_depth(nodes["node_no"]) < self.forest.max_depth)
 
-    def grow(self, nodes: np.ndarray, measure: Callable[..., np.ndarray], above: float = 0.0) -> np.ndarray:
+    def grow(self, nodes: np.ndarray, rows: _SpreadRows | _GatheredRows, above: float = 0.0) -> np.ndarray:
         """Splits the given leaves and their descendants, as long as they hold more than ``above`` rows."""
         per_node = 2 * self.n_features * self.forest.n_bins
         first = 0
@@ -207,13 +220,13 @@ class _Grower:
             frontier = first + np.flatnonzero(self.can_split(level) & (level["weight"] > above))
             first, width = len(nodes), max(1, STATISTICS_PER_PASS // per_node)
             for start in range(0, len(frontier), width):
-                nodes = self._split(nodes, frontier[start : start + width], measure)
+                nodes = self._split(nodes, frontier[start : start + width], rows)
         return nodes
 
-    def _split(self, nodes: np.ndarray, at: np.ndarray, measure: Callable[..., np.ndarray]) -> np.ndarray:
+    def _split(self, nodes: np.ndarray, at: np.ndarray, rows: _SpreadRows | _GatheredRows) -> np.ndarray:
         tree, node = nodes["tree_no"][at, None] % self.forest.n_trees, nodes["node_no"][at, None]
         luck = draws.uniform(self.forest.seed, tree, node, np.arange(2 * self.n_features).reshape(2, 1, -1))
-        splits, feature, threshold = self.forest.choose(luck, lambda statistic: measure(nodes, at, statistic))
+        splits, feature, threshold = self.forest.choose(luck, rows.measure(nodes, at))
         found, totals = splits["found"], splits["totals"]
         nodes["value"][at] = totals[:, 0] / np.maximum(totals[:, 1], 1)
         nodes["weight"][at] = np.where(found, totals[:, 1], 0)
@@ -221,8 +234,8 @@ class _Grower:
         means = sums[:, 0] / sums[:, 1]
         return histograms.split_leaves(nodes, at[found], splits[found], feature[found], threshold[found], means)
 
-    def locate(self, batch: Batch, targets: _Targets) -> Iterator[tuple[int, _Sample, np.ndarray]]:
-        """Per tree: its number, those of its rows that lie in a target leaf, and the slots of these leaves."""
+    def locate(self, batch: Batch, targets: _Targets) -> Iterator[_Sample]:
+        """Per tree, those of its rows in this batch that lie in a target leaf."""
         models = targets.trees // self.forest.n_trees
         for model in np.unique(models):
             rows = batch.training(self.folds[model])
@@ -233,9 +246,10 @@ class _Grower:
                 x = rows.x.clip(np.finfo(np.float32).min, np.finfo(np.float32).max).astype(np.float32)
             own = slice(*np.searchsorted(models, [model, model + 1]))
             for tree, leaf in zip(targets.trees[own], targets.router.leaves(x, own)):
-                weight, slot = self.forest.row_weights(tree % self.forest.n_trees, rows.key), targets.slots[leaf]
-                keep = (weight > 0) & (slot >= 0)
-                yield tree, _Sample(x, label, weight).where(keep), slot.compress(keep)
+                weight = self.forest.row_weights(tree % self.forest.n_trees, rows.key)
+                sample = _Sample(x, label, weight, targets.slots[leaf]).by_slot()
+                if len(sample.slot):
+                    yield sample
 
     def model_nodes(self, nodes: np.ndarray, model: int) -> np.ndarray:
         """One fold model's trees, in the units of the features and the label."""
@@ -248,15 +262,20 @@ class _Grower:
         return own
 
 
+def _slots(nodes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each node, its place among the positions ``at``, or -1."""
+    slots = np.full(len(nodes), -1, np.int32)
+    slots[at] = np.arange(len(at))
+    return slots
+
+
 class _Targets:
     """Some leaves, in tree order, each with its slot, and just the trees that lead to them."""
 
     def __init__(self, nodes: np.ndarray, at: np.ndarray):
         self.trees = np.unique(nodes["tree_no"][at])
         needed = np.isin(nodes["tree_no"], self.trees)
-        slots = np.full(len(nodes), -1)
-        slots[at] = np.arange(len(at))
-        self.router, self.slots = Router(nodes.compress(needed)), slots[needed]
+        self.router, self.slots = Router(nodes.compress(needed)), _slots(nodes, at)[needed]
 
 
 class _SpreadRows:
@@ -265,15 +284,17 @@ class _SpreadRows:
     def __init__(self, grower: _Grower, passes: Passes):
         self.grower, self.passes = grower, passes
 
-    def measure(self, nodes: np.ndarray, at: np.ndarray, statistic: _Statistic) -> np.ndarray:
-        grower, targets, slot_trees = self.grower, _Targets(nodes, at), nodes["tree_no"][at]
+    def measure(self, nodes: np.ndarray, at: np.ndarray) -> _Measure:
+        return partial(self._aggregate, _Targets(nodes, at), len(at))
+
+    def _aggregate(self, targets: _Targets, n_slots: int, statistic: _Statistic) -> np.ndarray:
+        grower = self.grower
 
         def accumulate(batch: Batch, totals: np.ndarray) -> None:
-            for tree, sample, slot in grower.locate(batch, targets):
-                own = slice(*np.searchsorted(slot_trees, [tree, tree + 1]))
-                statistic.add(totals[own], sample, slot - own.start, *(part[own] for part in statistic.settings))
+            for sample in grower.locate(batch, targets):
+                statistic.add(totals, sample)
 
-        return self.passes.aggregate(accumulate, (len(at), *statistic.shape), statistic.combine, statistic.finish)
+        return self.passes.aggregate(accumulate, (n_slots, *statistic.shape), statistic.combine, statistic.finish)
 
     def finish_subtrees(self, nodes: np.ndarray, limit: float) -> np.ndarray:
         """Shuffles the rows of the leaves that hold at most ``limit``, in bundles, and grows them in tasks."""
@@ -286,17 +307,15 @@ class _SpreadRows:
         _, bundle_of = np.unique(np.cumsum(tops["weight"]) // _ROWS_PER_BUNDLE, return_inverse=True)
 
         def deal(batches: Iterator[Batch]) -> Iterator[tuple[int, tuple]]:
-            for batch in batches:
-                for _, sample, slot in grower.locate(batch, targets):
-                    bundles = bundle_of[slot]
-                    for bundle in range(bundles.min(initial=len(at)), bundles.max(initial=-1) + 1):
-                        keep = bundles == bundle
-                        yield bundle, (*sample.where(keep), slot.compress(keep).astype(np.int32))
+            for sample in (sample for batch in batches for sample in grower.locate(batch, targets)):
+                slots, firsts, _ = sample.runs()
+                bundles, first_runs = np.unique(bundle_of[slots], return_index=True)
+                yield from zip(bundles, zip(*(np.split(part, firsts[first_runs[1:]], axis=-1) for part in sample)))
 
         def grow_bundle(bundle: int, pieces: Iterator[tuple]) -> np.ndarray:
-            *sample, slot = (np.concatenate(parts, axis=-1) for parts in zip(*pieces))
+            *rows, slot = (np.concatenate(parts, axis=-1) for parts in zip(*pieces))
             first, end = np.searchsorted(bundle_of, [bundle, bundle + 1])
-            return grower.grow(tops[first:end].copy(), _GatheredRows(_Sample(*sample), slot - first).measure)
+            return grower.grow(tops[first:end].copy(), _GatheredRows(_Sample(*rows, slot - first)))
 
         n_bundles, n_cores = bundle_of[-1] + 1, self.passes.rows.sparkSession.sparkContext.defaultParallelism
         n_reducers = max(min(n_bundles, n_cores), math.ceil(n_bundles / _BUNDLES_PER_TASK))
@@ -304,19 +323,20 @@ class _SpreadRows:
 
 
 class _GatheredRows:
-    """The rows of a few small subtrees, inside one task. ``at`` is the node that each row has reached."""
+    """The rows of a few small subtrees, inside one task. A row's slot is the node that it has reached."""
 
-    def __init__(self, sample: _Sample, at: np.ndarray):
-        self.sample, self.at = sample, at.astype(np.intp)
-        self.n_nodes = 0
+    def __init__(self, rows: _Sample):
+        self.rows, self.n_nodes = rows, 0
 
-    def measure(self, nodes: np.ndarray, at: np.ndarray, statistic: _Statistic) -> np.ndarray:
+    def measure(self, nodes: np.ndarray, at: np.ndarray) -> _Measure:
         if len(nodes) != self.n_nodes:
-            self.at, self.n_nodes = Router(nodes).descend(self.at, self.sample.x, 1), len(nodes)
-        # Rows in other leaves go to a spare last slot, which is cheaper than taking them out.
-        slots = np.full(len(nodes), len(at))
-        slots[at] = np.arange(len(at))
-        totals = np.full((len(at) + 1, *statistic.shape), 0.0 if statistic.combine is np.add else -np.inf)
-        settings = (np.concatenate([part, part[:1]]) for part in statistic.settings)
-        statistic.add(totals, self.sample, slots[self.at], *settings)
-        return statistic.finish(totals[:-1])
+            self.rows = self.rows._replace(slot=Router(nodes).descend(self.rows.slot, self.rows.x, 1))
+            self.n_nodes = len(nodes)
+        sample = self.rows._replace(slot=_slots(nodes, at)[self.rows.slot]).by_slot()
+
+        def measure(statistic: _Statistic) -> np.ndarray:
+            totals = no_totals((len(at), *statistic.shape), statistic.combine)
+            statistic.add(totals, sample)
+            return statistic.finish(totals)
+
+        return measure

@@ -20,6 +20,7 @@ MAX_BINS = 255
 EDGE_ROWS = 30_000
 # Scores this close count as equal, so that the order of floating-point sums cannot change a tree.
 _TIE = 1e-12
+_CELLS_AT_ONCE = 2**14
 
 # ``totals`` are the node's sums per channel, and ``left`` those of its left child.
 SPLIT = np.dtype(
@@ -84,6 +85,14 @@ def best_splits(histograms: np.ndarray, penalty: float = 0.0, min_weight: float
     for 0/1 labels is also the drop in Gini impurity; with derivatives it is the second-order gain. Missing
     values are tried on both sides. Ties go to the earlier candidate, then the lower bin.
     """
+    stride = max(1, _CELLS_AT_ONCE // histograms[0, 0].size)
+    splits = np.zeros(len(histograms), SPLIT)
+    for at in range(0, len(histograms), stride):
+        _search(histograms[at : at + stride], penalty, min_weight, splits[at : at + stride])
+    return splits
+
+
+def _search(histograms: np.ndarray, penalty: float, min_weight: float, splits: np.ndarray) -> None:
     n_nodes, n_channels, n_candidates, n_bins = histograms.shape
     missing = histograms[..., MISSING_BIN, None]
     sides = [np.cumsum(histograms, axis=-1)]
@@ -105,13 +114,11 @@ def best_splits(histograms: np.ndarray, penalty: float = 0.0, min_weight: float
     whole, absent = totals[node, :, choice, 0], missing[node, :, choice, 0]
     left = sides[0][node, :, choice, last_bin] - side[:, None] * absent
 
-    splits = np.zeros(n_nodes, SPLIT)
     splits["found"] = best * (whole[:, 1] + penalty) > whole[:, 0] ** 2
     splits["choice"], splits["bin"] = choice, last_bin
     # Where training met no missing value, one that comes later follows the heavier child.
     splits["missing_left"] = np.where(absent[:, 1] > 0, side == 0, 2 * left[:, 1] >= whole[:, 1])
     splits["left"][:, :n_channels], splits["totals"][:, :n_channels] = left, whole
-    return splits
 
 
 def child_sums(splits: np.ndarray) -> np.ndarray:

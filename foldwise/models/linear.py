@@ -43,7 +43,7 @@ class LinearModel(MarginModel):
         scale, bias, *weights = coefficients
         return f"{scale} * {sum_sql([bias, *(f'{weight} * {x}' for weight, x in zip(weights, values))])}"
 
-    def parameters(self) -> Parameters:
+    def parameters(self, files: str) -> Parameters:
         return Parameters(self.features, self.bias, self.weights)
 
 

@@ -78,8 +78,9 @@ class NaiveBayesModel(MarginModel):
 
     def coefficients(self, features: Sequence[str]) -> list[float]:
         """A constant, then per feature and class the mean and the factor of the squared distance from it."""
-        variances = self.smoothed_variances()
-        varies = variances.all(axis=0)
+        variances, (centre, spread) = self.smoothed_variances(), _pool(self.counts, self.means, self.variances)
+        # A constant says nothing about the class, though rounding may leave it a trace of variance.
+        varies = spread > (1e-12 * centre) ** 2
         with np.errstate(divide="ignore"):
             levels = np.log(self.counts) - 0.5 * np.log(variances[:, varies]).sum(axis=1)
             factors = np.where(varies, 0.5 / variances, 0.0)
@@ -94,7 +95,7 @@ class NaiveBayesModel(MarginModel):
             terms.append(f"({factor0} * pow({x} - {mean0}, 2D) - {factor1} * pow({x} - {mean1}, 2D))")
         return sum_sql(terms)
 
-    def parameters(self) -> Parameters:
+    def parameters(self, files: str) -> Parameters:
         """The weights are the two class sizes, then the means and then the variances, class by class."""
         weights = np.concatenate([self.counts, self.means.ravel(), self.variances.ravel()])
         return Parameters(self.features, weights=weights.tolist())

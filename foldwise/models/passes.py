@@ -6,6 +6,7 @@ model and not on the rows, and Spark combines those arrays.
 
 from __future__ import annotations
 
+import gc
 import itertools
 import math
 import pickle
@@ -46,6 +47,28 @@ class Batch(NamedTuple):
         keep = self.fold != fold
         return self if keep.all() else Batch(*(part.compress(keep, axis=-1) for part in self))
 
+    def pieces(self, n_rows: int) -> Iterator[Batch]:
+        """Runs of at most ``n_rows`` rows with the same fold."""
+        cuts = np.union1d(np.flatnonzero(np.diff(self.fold)) + 1, np.arange(n_rows, len(self.key), n_rows))
+        return map(Batch, *(np.split(part, cuts, axis=-1) for part in self))
+
+
+class ShortTask:
+    """A task function, spared two fixed delays that would outlast a whole pass over a small table.
+
+    If all that the JVM sends to a Python worker fits in one TCP segment, the task waits 40 ms for a delayed
+    acknowledgement, so the function travels with 64 KiB of padding. And a worker collects garbage after each
+    task, which takes as long again unless its imported modules are exempt.
+    """
+
+    def __init__(self, function: Callable):
+        self.function, self.padding = function, bytes(2**16)
+
+    def __call__(self, data):
+        if not gc.get_freeze_count():
+            gc.freeze()
+        return self.function(data)
+
 
 def _as_batch(records: list[pa.RecordBatch]) -> Batch:
     key, fold, label, *features = (values.to_numpy() for values in pa.Table.from_batches(records).columns)
@@ -78,13 +101,13 @@ def _unpack(records: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
 def map_batches(rows: DataFrame, emit: Callable[[Iterator[Batch]], Iterable[tuple[int, Any]]]) -> DataFrame:
     """The (``key``, pickled ``content``) messages that ``emit`` makes of each partition's batches."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda records: _pack(emit(_batches(records))), _MESSAGES)
+    return rows.mapInArrow(ShortTask(lambda records: _pack(emit(_batches(records)))), _MESSAGES)
 
 
-def task_count(rows: DataFrame, n_rows: int) -> int:
+def task_count(rows: DataFrame, n_rows: int, min_task_rows: int = MIN_TASK_ROWS) -> int:
     """One task per core, but fewer where they would be too short to pay off and more where too large."""
     spark = rows.sparkSession
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_task_rows))
     needed = min(shuffle_partitions(spark), math.ceil(n_rows * len(rows.columns) / MAX_TASK_VALUES))
     return max(2, worthwhile, needed)
 
@@ -93,9 +116,27 @@ def balanced_rows(data: TrainingSet, folds: Sequence[int]) -> tuple[DataFrame, i
     """The numeric training rows in even partitions and a repeatable order, and the number of partitions."""
     rows = data.numeric_rows(folds)
     n_tasks = task_count(rows, data.n_train(*folds))
-    # Without an id, copies of a row share their key, so hashing on it could crowd one partition.
-    spread = rows.repartition(n_tasks, "key") if data.id_columns else rows.repartition(n_tasks)
-    return spread.sortWithinPartitions("key"), n_tasks
+    return rows.repartition(n_tasks, "key").sortWithinPartitions("key"), n_tasks
+
+
+def rows_per_model(data: TrainingSet, folds: Sequence[int], min_task_rows: int) -> tuple[DataFrame, int]:
+    """As ``balanced_rows``, with a copy of each row for every model it trains; ``fold`` then names the model.
+
+    Given enough tasks each serves a single model, and so returns only that model's statistics.
+    """
+    rows = data.numeric_rows(folds)
+    n_tasks = task_count(rows, sum(map(data.n_train, folds)), min_task_rows)
+    per_model = max(2, n_tasks // len(folds))
+    n_tasks = per_model * min(len(folds), math.ceil(n_tasks / per_model))
+    copies = rows.selectExpr("*", f"posexplode(array({', '.join(map(str, folds))})) AS (position, model)")
+    task = F.expr(f"int(position * {per_model} + pmod(key, {per_model}))")
+    dealt = copies.where("model != fold").repartitionById(n_tasks, task).withColumn("fold", F.col("model"))
+    return dealt.select(*rows.columns).sortWithinPartitions("fold", "key"), n_tasks
+
+
+def no_totals(shape: tuple[int, ...], combine: np.ufunc) -> np.ndarray:
+    """The sum, or the maximum, of no rows."""
+    return np.zeros(shape) if combine is np.add else np.full(shape, -np.inf)
 
 
 class Passes:
@@ -128,7 +169,7 @@ class Passes:
         """
 
         def partial(batches: Iterator[Batch]) -> np.ndarray:
-            totals = np.full(shape, 0.0 if combine is np.add else -np.inf)
+            totals = no_totals(shape, combine)
             for batch in batches:
                 accumulate(batch, totals)
             return totals

@@ -27,12 +27,12 @@ def is_usable(
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` holds the id (if there is one), ``kfold``, the features, and the target as a number."""
+    """``rows`` holds the unique id, ``kfold``, the features, and the target as a number."""
 
     rows: DataFrame
     target: str
     features: tuple[str, ...]
-    id_columns: tuple[str, ...]
+    id_column: str
     fold_sizes: tuple[int, ...]
     label_sums: tuple[float, ...]
     n_skipped: int
@@ -53,7 +53,7 @@ class TrainingSet:
         With ``classes`` the target becomes 1 for the greater class and 0 for the lesser.
         """
         check_fold_count(n_folds)
-        require_columns(table, [target, FOLD])
+        require_columns(table, [id_column, target, FOLD])
         require_features(table, [*features] if classes else [*features, target])
         label = _numeric_label(target, classes)
         usable = in_folds(n_folds) & is_usable(target, features, classes, keep_missing)
@@ -61,13 +61,12 @@ class TrainingSet:
         per_fold = table.groupBy(F.when(usable, F.col(FOLD))).agg(F.count("*"), F.sum(label)).collect()
         sizes = {fold: size for fold, size, _ in per_fold}
         sums = {fold: total for fold, _, total in per_fold}
-        ids = (id_column,) if id_column in table.columns else ()
-        rows = table.where(usable).select(*map(column, (*ids, FOLD, *features)), label.alias(target))
+        rows = table.where(usable).select(*map(column, (id_column, FOLD, *features)), label.alias(target))
         return cls(
             rows,
             target,
             tuple(features),
-            ids,
+            id_column,
             tuple(sizes.get(fold, 0) for fold in range(n_folds)),
             tuple(sums.get(fold, 0) for fold in range(n_folds)),
             sizes.get(None, 0),
@@ -100,9 +99,8 @@ class TrainingSet:
 
         Random draws are derived from the key, so they follow the row and not its place in a partition.
         """
-        identity = self.id_columns or (FOLD, self.target, *self.features)
         return self.rows.where(F.col(FOLD).isin(self.folds_training(folds))).selectExpr(
-            f"xxhash64({', '.join(map(quoted, identity))}) AS key",
+            f"xxhash64({quoted(self.id_column)}) AS key",
             f"int({FOLD}) AS fold",
             f"double({quoted(self.target)}) AS label",
             *(f"{feature_sql(name)} AS x{position}" for position, name in enumerate(self.features)),

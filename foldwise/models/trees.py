@@ -36,7 +36,7 @@ NODE = np.dtype(
 )
 # A model is broadcast for scoring at 32 bytes per node. Settings that could grow a larger one are refused.
 MAX_MODEL_NODES = 2**24
-_ROUTED_AT_ONCE = 2**15
+_ROUTED_AT_ONCE = 12_000
 
 
 def check_ensemble_size(n_trees: int, max_depth: int) -> None:
@@ -65,15 +65,10 @@ def sort_nodes(nodes: np.ndarray) -> np.ndarray:
     return nodes.take(np.argsort(node_keys(nodes), kind="stable"))
 
 
-def with_missing_sides(x: np.ndarray, missing: np.ndarray, lowest, highest) -> np.ndarray:
-    """The features twice over: with missing values below every threshold, then above every threshold."""
-    return np.concatenate([np.where(missing, lowest, x), np.where(missing, highest, x)])
-
-
 class Router:
     """Sends many rows down many trees at once. A leaf points at itself, so uneven trees need no branching.
 
-    ``columns`` has one row per feature. If ``n_features`` is given it comes from ``with_missing_sides``, and
+    ``columns`` has one row per feature. If ``n_features`` is given it comes from ``_routable``, and
     each split reads the copy that sends missing values its way.
     """
 
@@ -108,8 +103,9 @@ class Router:
 
 
 def _routable(features: Sequence[pa.Array]) -> np.ndarray:
+    """The features twice over: with missing values below every threshold, then above every threshold."""
     x = np.stack([values.to_numpy(zero_copy_only=False) for values in features])
-    return with_missing_sides(x, np.isnan(x), -np.inf, np.inf)
+    return np.concatenate([np.fmax(x, -np.inf), np.fmin(x, np.inf)])
 
 
 @dataclass(frozen=True, eq=False)
@@ -183,7 +179,7 @@ class TreeModel(Model):
             )
         )
 
-    def parameters(self) -> Parameters:
+    def parameters(self, files: str) -> Parameters:
         nodes, is_leaf = self.nodes, self.nodes["feature"] == LEAF
         fields = {
             "tree_no": pa.array(nodes["tree_no"]),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.functions.numeric import column, quoted
-from foldwise.runtime import shuffle_partitions
+from foldwise.runtime import materialize, shuffle_partitions
 
 RANGE = "_range"
 MIN_RANGES, MAX_RANGES = 32, 65_536
@@ -116,3 +116,15 @@ def latest_rows(table: DataFrame, key: Sequence[str], version: str) -> DataFrame
     others = [name for name in table.columns if name not in key]
     newest = [F.expr(f"max_by({quoted(name)}, {quoted(version)}) AS {quoted(name)}") for name in others]
     return table.groupBy(*map(quoted, key)).agg(*newest).select(*map(quoted, table.columns))
+
+
+def with_row_ids(table: DataFrame, name: str = "id") -> DataFrame:
+    """The table as it is if it has this column; else with unique ids that rise with its present row order.
+
+    The numbered table is stored, since recomputing it after a lost executor could number it differently.
+    """
+    if name in table.columns:
+        return table
+    if twins := [other for other in table.columns if other.lower() == name.lower()]:
+        raise ValueError(f"the table has no column {name!r}; did you mean {twins[0]!r}?")
+    return materialize(table.withColumn(name, F.monotonically_increasing_id()))

@@ -16,6 +16,7 @@ from foldwise.models.training_set import TrainingSet
 from foldwise.operators.evaluation import evaluate
 from foldwise.operators.features import feature_columns, find_classes
 from foldwise.operators.folds import FOLD, assign_folds, check_fold, check_fold_count
+from foldwise.operators.ordering import with_row_ids
 from foldwise.operators.scoring import held_out_scores
 from foldwise.runtime import cached, small_table
 from foldwise.sources.model_store import ModelStore, find_models, model_key
@@ -52,13 +53,16 @@ class Problem:
     def classes_for(self, table: DataFrame, learner: Learner) -> Sequence | None:
         return (self.classes or find_classes(table, self.target)) if learner.is_classifier else None
 
+    def folded(self, table: DataFrame) -> DataFrame:
+        """The table with an id and ``kfold``, each of which is made if it is absent."""
+        table = with_row_ids(table, self.id_column)
+        return table if FOLD in table.columns else assign_folds(table, self.target, self.n_folds, self.id_column)
+
     def training_set(self, table: DataFrame, learner: Learner) -> TrainingSet:
-        """The rows that a learner can use. A table without ``kfold`` is folded first."""
+        """The rows that a learner can use."""
         features, classes = self.features(table), self.classes_for(table, learner)
-        if FOLD not in table.columns:
-            table = assign_folds(table, self.target, self.n_folds, self.id_column)
         return TrainingSet.of(
-            table, self.target, features, self.n_folds, classes, learner.routes_missing, self.id_column
+            self.folded(table), self.target, features, self.n_folds, classes, learner.routes_missing, self.id_column
         )
 
 
@@ -77,7 +81,7 @@ class FoldRun:
         """Id, ``kfold``, ``label`` and ``score`` of every usable row, from the model that never saw it."""
         scored = held_out_scores(self.data.rows, self.models, "_score")
         label, score = column(self.data.target).alias("label"), column("_score").alias("score")
-        return scored.select(*map(column, self.data.id_columns), FOLD, label, score)
+        return scored.select(column(self.data.id_column), FOLD, label, score)
 
     def report(self, metric: str | Metric) -> DataFrame:
         """Logs and returns a row per model: its key, features, row counts and held-out ``metric_value``.

@@ -7,6 +7,7 @@ Names and versions compare exactly, and the greatest ``save_id`` of a (name, fol
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -24,7 +25,8 @@ SAVE_SCHEMA = """
     save_id bigint, model_name string, fold int, model_version string,
     feature_names array<string>, bias double, weights array<double>,
     nodes array<struct<tree_no: int, node_no: int, feature_name: string, threshold: double,
-                       missing_left: boolean, leaf_value: double>>
+                       missing_left: boolean, leaf_value: double>>,
+    files string
 """
 KEY = ["model_name", "fold", "model_version"]
 VERSION = ["model_name", "model_version"]
@@ -51,7 +53,7 @@ def load_versions(saves: DataFrame) -> dict[tuple[str, str], dict[int, Model]]:
     rows = latest_saves(saves).toArrow()
     versions: dict[tuple[str, str], dict[int, Model]] = {}
     for row, nodes in zip(rows.drop_columns("nodes").to_pylist(), rows["nodes"]):
-        saved = Parameters(tuple(row["feature_names"]), row["bias"], row["weights"], nodes.values)
+        saved = Parameters(tuple(row["feature_names"]), row["bias"], row["weights"], nodes.values, row.get("files"))
         folds = versions.setdefault((row["model_name"], row["model_version"]), {})
         folds[row["fold"]] = get_learner(row["model_name"]).restore(saved)
     return {version: dict(sorted(folds.items())) for version, folds in sorted(versions.items())}
@@ -113,16 +115,19 @@ class ModelStore:
     def saves(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.folder):
             return small_table(self.spark, [], SAVE_SCHEMA)
-        return self.spark.read.schema(SAVE_SCHEMA).option("ignoreCorruptFiles", True).parquet(self.folder).drop("key")
+        stored = self.spark.read.schema(SAVE_SCHEMA).option("ignoreCorruptFiles", True).parquet(self.folder)
+        # A model's own files are looked for in this folder, wherever the store stood when they were written.
+        files = F.concat(F.lit(f"{self.folder}/_files/"), F.substring_index("files", "/", -1))
+        return stored.withColumn("files", files).drop("key")
 
     def save(self, model_name: str, version: str, models: Mapping[int, Model]) -> None:
         """Saves models by fold, each in place of any earlier one with the same name, fold and version."""
         schema = StructType.fromDDL(SAVE_SCHEMA)
         save_id, fields = time.time_ns() // 1000, to_arrow_schema(schema)
-        rows = [
-            _as_row(fields, (save_id + fold, model_name, fold, version), model.parameters())
-            for fold, model in models.items()
-        ]
+        rows = []
+        for fold, model in models.items():
+            saved = model.parameters(f"{self.folder}/_files/{uuid.uuid4().hex}")
+            rows.append(_as_row(fields, (save_id + fold, model_name, fold, version), saved))
 
         # Forests are too large to sit in a query plan, so the tasks that write them pick them up by number.
         def pick(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +141,7 @@ class ModelStore:
         """Takes in a table of saves. Only those later than what is stored are written, so replays are free."""
         stored = self.saves().select(*KEY, F.col("save_id").alias("stored_id"))
         newer = latest_saves(saves).join(stored, KEY, "left").where("stored_id IS NULL OR save_id > stored_id")
-        self._write(newer.select(*StructType.fromDDL(SAVE_SCHEMA).names))
+        self._write(newer.select(*saves.columns))
 
     def load_ensemble(self, model_name: str, version: str, n_folds: int) -> list[Model]:
         return load_ensemble(self.saves(), model_name, version, n_folds)
@@ -150,4 +155,5 @@ def _as_row(schema: pa.Schema, key: tuple, saved: Parameters) -> pa.RecordBatch:
     node_type = schema.field("nodes").type
     nodes = pa.array([], node_type.value_type) if saved.nodes is None else saved.nodes
     values = [[value] for value in (*key, saved.feature_names, saved.bias, saved.weights)]
-    return pa.record_batch([*values, pa.ListArray.from_arrays([0, len(nodes)], nodes, node_type)], schema=schema)
+    node_list = pa.ListArray.from_arrays([0, len(nodes)], nodes, node_type)
+    return pa.record_batch([*values, node_list, [saved.files]], schema=schema)
