@@ -44,9 +44,20 @@ def sum_sql(terms: Sequence[str]) -> str:
     return _chain_sql(terms, "+")
 
 
+def nan_if_missing_sql(name: str) -> str:
+    """A column as a double that is never null, but NaN where the column is null, NaN or infinite.
+
+    Arithmetic on it needs no null checks. That keeps generated code short, which matters because the JVM only
+    interprets a method of more than 8,000 bytes.
+    """
+    value = f"coalesce(double({quoted(name)}), double('nan'))"
+    return f"({value} + {value} * 0D)"
+
+
 def all_finite_sql(names: Iterable[str]) -> str:
-    """True if none of the columns is null, NaN or infinite. Spark orders NaN above infinity."""
-    return _chain_sql([f"abs(double({quoted(name)})) < double('inf')" for name in names] or ["true"], "AND")
+    """Whether none of the columns is null, NaN or infinite; any of those times zero is not zero."""
+    zeros = [f"coalesce(double({quoted(name)}), double('nan')) * 0D" for name in names]
+    return f"({sum_sql(zeros or ['0D'])} = 0D)"
 
 
 def constant_array(values: list, kind: str) -> Column:
@@ -56,7 +67,7 @@ def constant_array(values: list, kind: str) -> Column:
 
 def feature_sql(name: str) -> str:
     """A column as a double (true is 1), null where it is null, NaN or infinite."""
-    return f"if({all_finite_sql([name])}, double({quoted(name)}), null)"
+    return f"if(abs(double({quoted(name)})) < double('inf'), double({quoted(name)}), null)"
 
 
 def is_finite(value: Column) -> Column:

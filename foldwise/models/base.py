@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import all_finite_sql, double_sql, quoted
+from foldwise.functions.numeric import double_sql, nan_if_missing_sql
 from foldwise.models.training_set import TrainingSet
 
 
@@ -52,12 +52,12 @@ class MarginModel(Model):
     @staticmethod
     @abstractmethod
     def margin_sql(values: Sequence[str], coefficients: Sequence[str]) -> str:
-        """The margin, from SQL for each feature's finite value and for each coefficient."""
+        """The margin, from SQL for each feature's value and each coefficient; NaN if a value is."""
 
     @classmethod
     def score_from(cls, features: Sequence[str], coefficients: Sequence[str]) -> Column:
-        margin = cls.margin_sql([f"double({quoted(name)})" for name in features], coefficients)
-        return F.expr(f"if({all_finite_sql(features)}, 1D / (1D + exp(-({margin}))), null)")
+        margin = cls.margin_sql([nan_if_missing_sql(name) for name in features], coefficients)
+        return F.expr(f"nanvl(1D / (1D + exp(-({margin}))), null)")
 
     def with_score(self, table: DataFrame, name: str = "score") -> DataFrame:
         constants = [double_sql(value) for value in self.coefficients(self.features)]

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 import numpy as np
 from pyspark.sql import functions as F
 
+from foldwise.functions.numeric import is_finite
 from foldwise.models.training_set import TrainingSet
 from foldwise.models.trees import new_leaves
 
@@ -44,7 +45,7 @@ def bin_edges(data: TrainingSet, folds: Sequence[int], n_bins: int) -> dict[int,
             f"array_compact(array({models})) AS models",
             f"posexplode(array({', '.join(f'x{position}' for position in range(n_features))})) AS (feature, x)",
         )
-        .where("x IS NOT NULL")
+        .where(is_finite(F.col("x")))
         .selectExpr("explode(models) AS model", "feature", "x")
         .groupBy("model", "feature", "x")
         .count()

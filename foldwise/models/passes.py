@@ -72,7 +72,9 @@ class ShortTask:
 
 def _as_batch(records: list[pa.RecordBatch]) -> Batch:
     key, fold, label, *features = (values.to_numpy() for values in pa.Table.from_batches(records).columns)
-    return Batch(key, fold, label, np.stack(features))
+    x = np.stack(features)
+    x[np.isinf(x)] = np.nan
+    return Batch(key, fold, label, x)
 
 
 def _batches(records: Iterable[pa.RecordBatch]) -> Iterator[Batch]:

@@ -103,5 +103,5 @@ class TrainingSet:
             f"xxhash64({quoted(self.id_column)}) AS key",
             f"int({FOLD}) AS fold",
             f"double({quoted(self.target)}) AS label",
-            *(f"{feature_sql(name)} AS x{position}" for position, name in enumerate(self.features)),
+            *(f"double({quoted(name)}) AS x{position}" for position, name in enumerate(self.features)),
         )

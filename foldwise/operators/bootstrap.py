@@ -1,19 +1,19 @@
 """Bootstrap intervals for AUC, with all resamples drawn in one pass.
 
 In a Poisson bootstrap each row turns up a Poisson(1) number of times, so the n rows of one class and score turn
-up Poisson(n) times together. A resample is thus a reweighting of the score counts: they are sorted once, one
-score range per task, and no row is ever copied.
+up Poisson(n) times together. A resample is thus a reweighting of the score counts: they are sorted once per
+score range and streamed through, and no row is ever copied.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from foldwise.functions import draws
 from foldwise.operators import curves
@@ -21,28 +21,45 @@ from foldwise.operators.ordering import RANGE, KeyRanges
 from foldwise.runtime import ship_package
 
 _ORIGINAL = 0
-_DRAWS_AT_ONCE = 2**20
+_DRAWS_AT_ONCE = 2**15
+_TOTALS = "resample bigint, pos double, neg double, wins double"
 
 
 def _redraw(counts: np.ndarray, keys: np.ndarray, label: int, resamples: np.ndarray) -> np.ndarray:
-    drawn = np.zeros((len(resamples), len(counts)), np.int64)
-    for count in np.unique(counts[counts > 0]):
+    """Per score and resample, how often the rows of one class are drawn."""
+    drawn = np.zeros((len(counts), len(resamples)))
+    for count in set(counts.tolist()) - {0}:
         at = np.flatnonzero(counts == count)
-        drawn[:, at] = draws.poisson(int(count), label, resamples[:, None], keys[at])
-    drawn[resamples == _ORIGINAL] = counts
+        drawn[at] = draws.poisson(count, keys[at, None] + label, resamples)
+    drawn[:, _ORIGINAL] = counts
     return drawn
 
 
-def _resample_range(cells: pa.Table, n_resamples: int) -> dict[str, np.ndarray]:
-    """Per resample, a score range's class totals and the pairs won inside it."""
-    cells = cells.sort_by("score")
-    keys, resamples, parts = cells["key"].to_numpy(), np.arange(n_resamples + 1), []
-    stride = max(1, _DRAWS_AT_ONCE // len(keys))
-    for start in range(0, len(resamples), stride):
-        some = resamples[start : start + stride]
-        neg, pos = (_redraw(cells[name].to_numpy(), keys, label, some) for label, name in enumerate(("neg", "pos")))
-        parts.append((pos.sum(axis=1), neg.sum(axis=1), (pos * (neg.cumsum(axis=1) - neg / 2)).sum(axis=1)))
-    return {"resample": resamples} | dict(zip(("pos", "neg", "wins"), map(np.concatenate, zip(*parts))))
+def _range_totals(pieces: Iterable[pa.RecordBatch], group: list[str], n_resamples: int) -> pa.RecordBatch:
+    """Per resample, the class totals of one score range, given in score order, and the pairs won inside it."""
+    resamples = np.arange(n_resamples + 1)
+    n_pos, n_neg, wins = np.zeros((3, len(resamples)))
+    stride = max(1, _DRAWS_AT_ONCE // len(resamples))
+    for piece in pieces:
+        columns = np.stack([piece[name].to_numpy() for name in ("key", "neg", "pos")])
+        for start in range(0, len(piece), stride):
+            keys, *counts = columns[:, start : start + stride]
+            neg, pos = (_redraw(counts[label], keys, label, resamples) for label in (0, 1))
+            wins += np.einsum("ij,ij->j", pos, n_neg + neg.cumsum(axis=0) - neg / 2)
+            n_pos += pos.sum(axis=0)
+            n_neg += neg.sum(axis=0)
+    constants = {name: pa.repeat(piece[name][0], len(resamples)) for name in group}
+    return pa.record_batch(constants | {"resample": resamples, "pos": n_pos, "neg": n_neg, "wins": wins})
+
+
+def _numbered_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cuts batches where a range ``opens``; the pieces of one range share a number."""
+    n_opened = 0
+    for batch in batches:
+        numbers = n_opened + np.cumsum(batch["opens"])
+        for number, start, size in zip(*np.unique(numbers, return_index=True, return_counts=True)):
+            yield number, batch.slice(start, size)
+        n_opened = numbers[-1]
 
 
 def auc_interval(
@@ -59,22 +76,26 @@ def auc_interval(
     ship_package(table.sparkSession)
     counts = curves.score_counts(curves.scored_rows(table, label, score, by), by)
     keyed = counts.select(*by, "score", "pos", "neg", F.xxhash64(F.lit(seed), *by, "score").alias("key"))
-    ranged = (ranges or curves.score_ranges(table, label, score)).number(keyed)
     group = [*by, RANGE]
-    totals = T.StructType.fromDDL("resample bigint, pos bigint, neg bigint, wins double")
+    in_order = (
+        (ranges or curves.score_ranges(table, score))
+        .number(keyed)
+        .withColumn("opens", F.row_number().over(Window.partitionBy(*group).orderBy("score")) == 1)
+        .sortWithinPartitions(*group, "score")
+    )
 
-    def resample(key: tuple, cells: pa.Table) -> pa.Table:
-        constants = {name: pa.repeat(value, n_resamples + 1) for name, value in zip(group, key)}
-        return pa.table(constants | _resample_range(cells.drop_columns(group), n_resamples))
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces in itertools.groupby(_numbered_pieces(batches), key=lambda numbered: numbered[0]):
+            yield _range_totals((piece for _, piece in pieces), group, n_resamples)
 
     tail = (1 - confidence) / 2
     bounds = f"percentile(if(resample != {_ORIGINAL}, auc, null), array({tail}D, {1 - tail}D))"
-    per_range = ranged.groupBy(*group).applyInArrow(resample, T.StructType([*ranged.select(*group).schema, *totals]))
+    per_range = in_order.mapInArrow(resample, f"{in_order.select(*group).schema.toDDL()}, {_TOTALS}")
     return (
         curves.auc_across_ranges(per_range.withColumn("rejected", F.lit(0)), [*by, "resample"])
         .groupBy(*by)
         .agg(
-            F.expr(f"max(if(resample = {_ORIGINAL}, n_valid, null)) AS n_rows"),
+            F.expr(f"max(if(resample = {_ORIGINAL}, bigint(n_valid), null)) AS n_rows"),
             F.expr(f"max(if(resample = {_ORIGINAL}, auc, null)) AS auc"),
             F.expr(f"{bounds}[0] AS auc_low"),
             F.expr(f"{bounds}[1] AS auc_high"),

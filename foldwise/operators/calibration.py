@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import clip_probability, sigmoid, softplus
 from foldwise.operators.curves import score_counts, scored_rows
-from foldwise.operators.joins import fits_broadcast, salted_join
+from foldwise.operators.joins import fits_broadcast, join_measured
 from foldwise.runtime import materialize
 
 MAX_PASSES = 100
@@ -61,7 +61,7 @@ def fit_calibration(table: DataFrame, label: str, score: str, by: Sequence[str]
     )
     is_small = fits_broadcast(state)
     for _ in range(MAX_PASSES):
-        paired = points.join(F.broadcast(state), "group") if is_small else salted_join(points, state, ["group"], z)
+        paired = join_measured(points, state, is_small, ["group"], z, "inner")
         state = materialize(_newton_step(paired, state.columns))
         if state.where(f"drop > {TOLERANCE}D * best").isEmpty():
             break

@@ -24,9 +24,10 @@ def scored_rows(table: DataFrame, label: str, score: str, by: Sequence[str] = ()
     )
 
 
-def score_ranges(table: DataFrame, label: str, score: str) -> KeyRanges:
+def score_ranges(table: DataFrame, score: str) -> KeyRanges:
     """Balanced ranges of the valid scores. A cheap table with the same scores may stand in for a costly one."""
-    return KeyRanges.of(scored_rows(table, label, score), "score")
+    value = column(score).cast("double")
+    return KeyRanges.of(table.select(F.when(value.between(0.0, 1.0), value).alias("score")), "score")
 
 
 def score_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +62,7 @@ def auc(
         F.when(valid, column(label)).alias("label"),
         F.when(valid, column(score).cast("double")).alias("score"),
     )
-    ranged = (ranges or score_ranges(table, label, score)).number(score_counts(rows, by))
+    ranged = (ranges or score_ranges(table, score)).number(score_counts(rows, by))
     wins = F.col("pos") * (_negatives_below([*by, RANGE], "score") + F.col("neg") / 2)
     return auc_across_ranges(ranged.withColumn("wins", wins).groupBy(*by, RANGE).agg(*_pair_sums()), by)
 
@@ -114,9 +115,8 @@ def approximate_auc(
 
 def _cut_offs(table: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
     """Per distinct score, the class counts at or above it (``_so_far``) and overall (``_total``)."""
-    rows = scored_rows(table, label, score, by)
-    counts = score_counts(rows, by).drop("rejected")
-    return running_totals(counts, "score", ["pos", "neg"], by, True, KeyRanges.of(rows, "score"))
+    counts = score_counts(scored_rows(table, label, score, by), by).drop("rejected")
+    return running_totals(counts, "score", ["pos", "neg"], by, descending=True, ranges=score_ranges(table, score))
 
 
 def roc_curve(table: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.functions.numeric import column, feature_sql
+from foldwise.functions.numeric import column, feature_sql, is_finite, quoted
 from foldwise.operators.folds import FOLD
 
 
@@ -60,7 +60,8 @@ def binary_label(target: str, classes: Sequence) -> Column:
 
 def feature_array(features: Sequence[str]) -> Column:
     """The features as an array of doubles, in which a missing value is a null element."""
-    return F.expr(f"array({', '.join(map(feature_sql, features))})")
+    values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})")
+    return F.transform(values, lambda value: F.when(is_finite(value), value))
 
 
 def feature_matrix(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.functions.numeric import column, feature_sql
+from foldwise.functions.numeric import column, feature_sql, quoted, sum_sql
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import RANGE, KeyRanges, running_totals
 from foldwise.runtime import materialize
@@ -136,41 +136,49 @@ def stratified_folds(table: DataFrame, target: str, n_folds: int, order_by: str
     members = ranges.number(members)
 
     cells = materialize(_class_cells(members))
-    classes = cells.where("before = 0").select("_class", "_key", "size")
-    _check_classes(classes, target, n_folds)
-    lined_up = running_totals(classes, "_key", ["size"], ranges=ranges)
-    dealt = f"{_dealt_below('size_so_far', n_folds)} - {_dealt_below('size_so_far - size', n_folds)}"
-    quotas = lined_up.selectExpr("_class", f"transform(sequence(1, {n_folds - 1}), fold -> {dealt}) AS starts")
-
-    with_start = (
-        cells.join(quotas, "_class")
-        .where("exists(starts, start -> start >= before AND start < before + n)")
-        .select("_class", RANGE, "before", "starts")
-    )
+    _check_classes(cells, target, n_folds)
+    # Both lookups below hold at most one value per fold for each cell.
+    is_small = fits_broadcast(cells, copies=n_folds)
+
     place = F.row_number().over(Window.partitionBy("_class", RANGE).orderBy("_key"))
+    with_start, key = _cells_with_a_start(cells, n_folds, ranges), F.col("_key")
     first_keys = (
-        attach(members, with_start, ["_class", RANGE], F.col("_key"), "inner")
+        join_measured(members, with_start, is_small, ["_class", RANGE], key, "inner")
         .withColumn("rank", F.col("before") + place - 1)
         .where("array_contains(starts, rank)")
         .groupBy("_class")
         .agg(*(F.expr(f"min(if(rank = starts[{no}], _key, null)) AS _start_{no}") for no in range(n_folds - 1)))
     )
-    passed = " + ".join(f"if(_key >= _start_{no}, 1, 0)" for no in range(n_folds - 1))
-    folded = attach(keyed, first_keys, ["_class"], F.col("_key")).withColumn(
-        FOLD, F.expr(f"if(_class IS NULL, {UNASSIGNED}, {passed})")
-    )
-    return folded.select(*map(column, dict.fromkeys([*table.columns, FOLD])))
+    passed = sum_sql([f"if(_key >= _start_{no}, 1, 0)" for no in range(n_folds - 1)])
+    folded = join_measured(keyed, materialize(first_keys), is_small, ["_class"], key)
+    folded = folded.withColumn(FOLD, F.expr(f"if(_class IS NULL, {UNASSIGNED}, {passed})"))
+    return folded.select(*map(quoted, dict.fromkeys([*table.columns, FOLD])))
 
 
 def _class_cells(members: DataFrame) -> DataFrame:
-    """Per class and key range: its ``n`` rows, smallest key, rows ``before`` it, and the class ``size``."""
-    of_class = Window.partitionBy("_class")
+    """Per class and key range: its ``n`` rows, the class's rows ``before`` it, ``first_key`` and ``class_size``.
+
+    ``size`` repeats the last in the first cell of each class only, so that a sum over cells counts it once.
+    """
+    of_class = "OVER (PARTITION BY _class)"
     return (
         members.groupBy("_class", RANGE)
         .agg(F.count("*").alias("n"), F.min("_key").alias("_key"))
-        .withColumns(
-            {"before": F.sum("n").over(of_class.orderBy(RANGE)) - F.col("n"), "size": F.sum("n").over(of_class)}
-        )
+        .selectExpr("*", f"sum(n) OVER (PARTITION BY _class ORDER BY {RANGE}) - n AS before")
+        .selectExpr("*", f"min(_key) {of_class} AS first_key", f"sum(n) {of_class} AS class_size")
+        .selectExpr("*", "if(before = 0, class_size, null) AS size")
+        .drop("_key")
+    )
+
+
+def _cells_with_a_start(cells: DataFrame, n_folds: int, ranges: KeyRanges) -> DataFrame:
+    """The cells in which a fold starts. ``starts`` are the ranks in the class at which folds 1, 2, ... do."""
+    dealt = f"{_dealt_below('size_so_far', n_folds)} - {_dealt_below('size_so_far - class_size', n_folds)}"
+    return (
+        running_totals(cells, "first_key", ["size"], ranges=ranges)
+        .selectExpr("*", f"transform(sequence(1, {n_folds - 1}), fold -> {dealt}) AS starts")
+        .where("exists(starts, start -> start >= before AND start < before + n)")
+        .select("_class", RANGE, "before", "starts")
     )
 
 
@@ -179,9 +187,9 @@ def _dealt_below(positions: str, n_folds: int) -> str:
     return f"((({positions}) div {n_folds}) * fold + least(pmod({positions}, {n_folds}), fold))"
 
 
-def _check_classes(classes: DataFrame, target: str, n_folds: int) -> None:
-    n_rows, n_classes, n_small = classes.selectExpr(
-        "coalesce(sum(size), 0)", "count(*)", f"count_if(size < {n_folds})"
+def _check_classes(cells: DataFrame, target: str, n_folds: int) -> None:
+    n_rows, n_classes, n_small = cells.selectExpr(
+        "coalesce(sum(size), 0)", "count(size)", f"count_if(size < {n_folds})"
     ).first()
     check_fold_count(n_folds, n_rows)
     if n_small == n_classes:

@@ -22,11 +22,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measures a table against the session's broadcast limit, rather than trusting an estimate."""
+def fits_broadcast(table: DataFrame, copies: int = 1) -> bool:
+    """Measures some copies of a table against the session's broadcast limit, rather than trusting an estimate."""
     row_bytes = f"octet_length(string(struct(*))) + {_BYTES_PER_FIELD * len(table.columns)}"
     size = table.selectExpr(f"{row_bytes} AS size").agg(F.sum("size")).first()[0]
-    return (size or 0) <= _broadcast_limit(table.sparkSession)
+    return copies * (size or 0) <= _broadcast_limit(table.sparkSession)
 
 
 def salted_join(
@@ -45,16 +45,21 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def attach(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column, how: str = "left"
+def join_measured(
+    rows: DataFrame, lookup: DataFrame, is_small: bool, on: Sequence[str], spread_by: Column, how: str = "left"
 ) -> DataFrame:
-    """Joins a lookup that grows with the data onto rows: broadcast while it is small, salted beyond."""
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
+    """Broadcasts a lookup for which ``fits_broadcast`` has vouched, and salts the join otherwise."""
+    if is_small:
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, spread_by, how)
 
 
+def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column, how: str = "left") -> DataFrame:
+    """Joins a lookup that grows with the data onto rows: broadcast while it is small, salted beyond."""
+    lookup = materialize(lookup)
+    return join_measured(rows, lookup, fits_broadcast(lookup), on, spread_by, how)
+
+
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Joins two aggregates on their group columns, where null is a group like any other."""
     group = F.struct(F.lit(0), *map(column, by))

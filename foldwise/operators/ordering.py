@@ -20,7 +20,8 @@ from foldwise.functions.numeric import column, quoted
 from foldwise.runtime import materialize, shuffle_partitions
 
 RANGE = "_range"
-MIN_RANGES, MAX_RANGES = 32, 65_536
+MIN_RANGES, MAX_RANGES = 32, 16_384
+_MIN_SKETCH_TASKS = 1024
 _TEXT_BYTES = 6
 
 
@@ -47,10 +48,14 @@ class KeyRanges:
     @classmethod
     def of(cls, table: DataFrame, key: str) -> KeyRanges:
         """Finds balanced ranges in one pass over the key column."""
-        count = min(max(4 * shuffle_partitions(table.sparkSession), MIN_RANGES), MAX_RANGES)
+        spark = table.sparkSession
+        count = min(max(4 * shuffle_partitions(spark), MIN_RANGES), MAX_RANGES)
         position = key_position(table, key)
         shares = [step / count for step in range(1, count)]
-        cuts = table.select(position.alias("position")).approxQuantile("position", shares, 0.25 / count)
+        # Each task yields a sketch that must be merged, so there are not as many as a huge table has splits.
+        n_tasks = max(_MIN_SKETCH_TASKS, spark.sparkContext.defaultParallelism)
+        positions = table.select(position.alias("position")).coalesce(n_tasks)
+        cuts = positions.approxQuantile("position", shares, 0.25 / count)
         return cls(position, tuple(sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})))
 
     def number(self, table: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def running_totals(
 ) -> DataFrame:
     """Adds ``<value>_so_far`` (this row included) and ``<value>_total`` within each group, in key order.
 
-    The key must be non-null and unique within a group, so aggregate ties first.
+    Rows with equal keys count together and meet in one task, so aggregate large ties first. No key may be null.
     """
     ranged = (ranges or KeyRanges.of(table, key)).number(table)
     direction = F.desc if descending else F.asc
@@ -96,11 +101,7 @@ def running_totals(
             *(F.sum(value).over(whole).alias(f"{value}_total") for value in values),
         )
     )
-    so_far = (
-        Window.partitionBy(*cell)
-        .orderBy(F.desc_nulls_last("_carry"), direction(column(key)))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = Window.partitionBy(*cell).orderBy(F.desc_nulls_last("_carry"), direction(column(key)))
     sums = {f"{value}_so_far": F.sum(value).over(so_far) for value in values}
     totals = {f"{value}_total": F.max(f"{value}_total").over(so_far) for value in values}
     return (

@@ -38,7 +38,7 @@ def leaderboard(log: DataFrame, n_folds: int) -> DataFrame:
     rows = latest_predictions(log).select(
         *RUN, F.explode(scopes).alias("scope"), "y_true", F.when(in_folds(n_folds), F.col("y_proba")).alias("score")
     )
-    ranges = curves.score_ranges(log, "y_true", "y_proba")
+    ranges = curves.score_ranges(log, "y_proba")
     fold_auc = f"if(scope != {_POOLED}, auc, null)"
     complete = F.col("n_folds") == n_folds
     standing = Window.partitionBy(complete).orderBy(F.round("mean_auc", 9).desc(), *RUN)

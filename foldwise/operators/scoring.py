@@ -71,7 +71,7 @@ def variant_scores(folded: DataFrame, variants: Sequence[Mapping[int, MarginMode
         for fold in range(folds[-1] + 1)
     ]
     own = F.get(constant_array(per_fold, "array<array<array<double>>>"), F.col(FOLD).cast("int"))
-    lookups = [f"get(_coefficients, {at})" for at in range(len(per_fold[-1][0]))]
+    lookups = [f"coalesce(get(_coefficients, {at}), 0D)" for at in range(len(per_fold[-1][0]))]
     return (
         folded.where(F.col(FOLD).isin(folds))
         .select("*", F.posexplode_outer(own).alias(VARIANT, "_coefficients"))

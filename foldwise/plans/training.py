@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,13 @@ from foldwise.models.base import Learner, Model
 from foldwise.models.presets import get_learner
 from foldwise.models.training_set import TrainingSet
 from foldwise.operators.evaluation import evaluate
-from foldwise.operators.features import feature_columns, find_classes
+from foldwise.operators.features import feature_columns, find_classes, require_columns
 from foldwise.operators.folds import FOLD, assign_folds, check_fold, check_fold_count
 from foldwise.operators.ordering import with_row_ids
 from foldwise.operators.scoring import held_out_scores
 from foldwise.runtime import cached, small_table
 from foldwise.sources.model_store import ModelStore, find_models, model_key
-from foldwise.sources.tables import read_data
+from foldwise.sources.tables import is_parquet, read_data
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +36,8 @@ class Problem:
     """What to learn from a table: the target, and which columns are not features.
 
     ``classes`` names the two values of a class target, so that rows with any other value are skipped.
-    Without it, a classifier's target must have exactly two values.
+    Without it, a classifier's target must have exactly two values. ``strategy`` says how to assign folds
+    to a table that has none.
     """
 
     target: str
@@ -43,6 +45,7 @@ class Problem:
     exclude: Sequence[str] = ()
     classes: Sequence | None = None
     id_column: str = "id"
+    strategy: str = "auto"
 
     def excluding(self, *names: str) -> Problem:
         return replace(self, exclude=(*self.exclude, *names))
@@ -56,7 +59,9 @@ class Problem:
     def folded(self, table: DataFrame) -> DataFrame:
         """The table with an id and ``kfold``, each of which is made if it is absent."""
         table = with_row_ids(table, self.id_column)
-        return table if FOLD in table.columns else assign_folds(table, self.target, self.n_folds, self.id_column)
+        if FOLD in table.columns:
+            return table
+        return assign_folds(table, self.target, self.n_folds, self.id_column, self.strategy)
 
     def training_set(self, table: DataFrame, learner: Learner) -> TrainingSet:
         """The rows that a learner can use."""
@@ -164,9 +169,14 @@ def train_folds(
     """
     check_metric(metric, get_learner(model_name))
     check_fold_count(n_folds)
-    problem, store = Problem(target, n_folds, exclude, classes, id_column), ModelStore(spark, model_folder)
-    with cached(read_data(spark, data_path)) as table:
-        return cross_validate(table, problem, model_name, store, version, **options).report(metric)
+    table = read_data(spark, data_path)
+    require_columns(table, exclude)
+    table = table.drop(*(set(exclude) - {target, id_column, FOLD}))
+    problem = Problem(target, n_folds, classes=classes, id_column=id_column)
+    # Training scans the table a few times, which is cheap for Parquet but would parse CSV over and over.
+    with nullcontext() if is_parquet(data_path) else cached(table):
+        run = cross_validate(table, problem, model_name, ModelStore(spark, model_folder), version, **options)
+        return run.report(metric)
 
 
 def train_fold(

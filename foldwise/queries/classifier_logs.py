@@ -102,7 +102,7 @@ def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around the AUC of each run's latest predictions, to tell real gains from noise."""
     log = _log(spark, data_dir)
-    ranges = curves.score_ranges(log, "y_true", "y_proba")
+    ranges = curves.score_ranges(log, "y_proba")
     return auc_interval(run_reports.latest_predictions(log), "y_true", "y_proba", RUN, ranges=ranges)
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -29,6 +30,20 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str) ->
     return file_stream(spark).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
+def drop_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key once over the life of the stream. Rows with the same key must be copies.
+
+    Spark sends every copy of a key to the one task that remembers it, so each batch is thinned out beforehand.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(key))
+
+
 def start(writer: DataStreamWriter, folder: str, poll_every: str | None) -> StreamingQuery:
     """Starts or resumes the stream whose progress is kept in ``folder``.
 

@@ -17,7 +17,7 @@ from foldwise.operators.evaluation import evaluate
 from foldwise.operators.run_reports import RUN
 from foldwise.runtime import small_table
 from foldwise.sources.keyed_table import KeyedTable
-from foldwise.streaming.arrivals import start, state_on_disk
+from foldwise.streaming.arrivals import drop_repeats, start, state_on_disk
 
 CLASS_METRICS = ["accuracy", "precision", "recall", "f1", "logloss"]
 RUN_DAY = [*RUN, "score_date"]
@@ -59,7 +59,7 @@ def read_class_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def track_daily_error(log: DataFrame, folder: str, poll_every: str | None = None) -> StreamingQuery:
     """Keeps each regressor run's error per day of ``scored_at``, counting a redelivered row once."""
     identity = ["id", *RUN, "scored_at"]
-    rows = log.select(*identity, "y_true", "y_pred").dropDuplicates(identity)
+    rows = drop_repeats(log.select(*identity, "y_true", "y_pred"), identity)
     dated = rows.withColumn("score_date", F.col("scored_at").cast("date"))
     metrics = evaluate(dated, ["rmse", MAX_ABS_ERROR], "y_true", "y_pred", by=RUN_DAY)
     with state_on_disk(log.sparkSession):

@@ -13,7 +13,7 @@ from foldwise.operators.scoring import with_ensemble_score
 from foldwise.plans.prediction import default_layout, score_uploads
 from foldwise.runtime import small_table
 from foldwise.sources import uploads
-from foldwise.streaming.arrivals import file_stream, start, state_on_disk
+from foldwise.streaming.arrivals import drop_repeats, file_stream, start, state_on_disk
 
 RECEIPT_SCHEMA = "file_id string, n_scored bigint, n_refused bigint, mean_target double"
 
@@ -22,7 +22,7 @@ def score_rows(
     rows: DataFrame, models: Sequence[Model], key: Sequence[str], folder: str, poll_every: str | None = None
 ) -> StreamingQuery:
     """Appends the key and the ensemble's ``target`` to a table, once per key however late it comes again."""
-    scores = with_ensemble_score(rows, models).select(*key, "target").dropDuplicates(list(key))
+    scores = drop_repeats(with_ensemble_score(rows, models).select(*key, "target"), key)
     with state_on_disk(rows.sparkSession):
         return start(scores.writeStream.format("parquet").option("path", f"{folder}/scores"), folder, poll_every)
 
