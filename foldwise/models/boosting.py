@@ -28,7 +28,9 @@ from foldwise.runtime import shared_folder
 # Finished trees travel with each pass until they are folded into the cached margins.
 PASSES_PER_REFRESH = 10
 REFRESHES_PER_CHECKPOINT = 10
+# Histograms are summed in stages, so that no one place receives more than this many of them, or bytes.
 REDUCE_FAN_IN = 32
+REDUCE_BYTES = 2**28
 # A task with fewer rows would spend longer returning its histograms than filling them.
 MIN_TASK_ROWS = 20_000
 # Blocks of this size keep a pass's temporary arrays in the processor's cache.
@@ -75,7 +77,7 @@ class _BinnedTree(NamedTuple):
         tree.threshold[:] = histograms.MAX_BINS
         tree.threshold[numbers[is_split]] = (nodes["threshold"] - goes_right)[is_split]
         tree.column[numbers[is_split]] = (nodes["feature"] + n_features * goes_right)[is_split]
-        bottom = (numbers << depths[-1] - depths)[is_leaf] - len(tree.value)
+        bottom = (numbers << (depths[-1] - depths))[is_leaf] - len(tree.value)
         tree.value[bottom], tree.slot[bottom] = nodes["value"][is_leaf], np.arange(len(bottom))
         return tree
 
@@ -87,7 +89,8 @@ class _BinnedTree(NamedTuple):
         right = (columns[self.column] > self.threshold[:, None]).view(np.uint8)
         position = right[width // 2 :].astype(np.min_scalar_type(width - 1), copy=False)
         while (level := len(position) // 2) >= 1:
-            position = np.maximum(position[::2], right[level : 2 * level] * (position[1::2] + width // level // 2))
+            under_left, under_right = position[::2], position[1::2] + width // level // 2
+            position = np.maximum(under_left, right[level : 2 * level] * under_right)
         return position[0].astype(np.intp)
 
 
@@ -109,7 +112,7 @@ class _Margins:
     query for each would take longer than many of the passes themselves.
     """
 
-    def __init__(self, data: TrainingSet, edges: dict[int, np.ndarray], biases: dict[int, float]):
+    def __init__(self, data: TrainingSet, edges: dict[int, np.ndarray], biases: dict[int, float], fan_in: int):
         def to_blocks(batches: Iterator[Batch]) -> Iterator[tuple[int, _Block]]:
             for rows in (piece for batch in batches for piece in batch.pieces(BLOCK_ROWS)):
                 fold = int(rows.fold[0])
@@ -120,7 +123,7 @@ class _Margins:
         shared_folder(self.spark)
         rows, n_tasks = rows_per_model(data, list(edges), MIN_TASK_ROWS)
         blocks = map_batches(rows, to_blocks).rdd.map(lambda message: pickle.loads(message.content))
-        self.reduce_depth = math.ceil(math.log(n_tasks, REDUCE_FAN_IN))
+        self.reduce_depth = math.ceil(math.log(n_tasks, fan_in))
         self.cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
         self.checkpoints: list[RDD] = []
         self.n_refreshes = 0
@@ -206,7 +209,9 @@ class Boosting(Learner):
         edges = histograms.bin_edges(data, folds, self.n_bins)
         biases = {fold: self._start(data.label_mean(fold)) for fold in folds}
         boosters = {fold: _Booster(self, len(data.features)) for fold in folds}
-        with _Margins(data, edges, biases) as margins:
+        histogram_bytes = 8 * len(folds) * 2**self.max_depth * self.n_channels * len(data.features) * self.n_bins
+        fan_in = max(2, min(REDUCE_FAN_IN, REDUCE_BYTES // histogram_bytes))
+        with _Margins(data, edges, biases, fan_in) as margins:
             n_passes = 0
             while any(len(booster.finished) < self.n_trees for booster in boosters.values()):
                 if n_passes and n_passes % PASSES_PER_REFRESH == 0:

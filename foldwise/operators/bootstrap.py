@@ -79,7 +79,7 @@ def auc_interval(
     group = [*by, RANGE]
     in_order = (
         (ranges or curves.score_ranges(table, score))
-        .number(keyed)
+        .number(keyed, "score")
         .withColumn("opens", F.row_number().over(Window.partitionBy(*group).orderBy("score")) == 1)
         .sortWithinPartitions(*group, "score")
     )

@@ -62,7 +62,7 @@ def auc(
         F.when(valid, column(label)).alias("label"),
         F.when(valid, column(score).cast("double")).alias("score"),
     )
-    ranged = (ranges or score_ranges(table, score)).number(score_counts(rows, by))
+    ranged = (ranges or score_ranges(table, score)).number(score_counts(rows, by), "score")
     wins = F.col("pos") * (_negatives_below([*by, RANGE], "score") + F.col("neg") / 2)
     return auc_across_ranges(ranged.withColumn("wins", wins).groupBy(*by, RANGE).agg(*_pair_sums()), by)
 

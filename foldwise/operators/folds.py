@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.functions.numeric import column, feature_sql, quoted, sum_sql
-from foldwise.operators.joins import attach
+from foldwise.operators.joins import fits_broadcast, join_measured
 from foldwise.operators.ordering import RANGE, KeyRanges, running_totals
 from foldwise.runtime import materialize
 
@@ -69,7 +69,7 @@ def contiguous_folds(table: DataFrame, n_folds: int, order_by: str | Sequence[st
     check_fold_count(n_folds)
     names = [order_by] if isinstance(order_by, str) else list(order_by)
     keys = [column(name) for name in names]
-    ranged = KeyRanges.of(table, names[0]).number(table.select(*keys))
+    ranged = KeyRanges.of(table, names[0]).number(table.select(*keys), names[0])
 
     sizes = sorted(ranged.groupBy(RANGE).count().collect())
     offsets = [0, *itertools.accumulate(size for _, size in sizes)]
@@ -133,7 +133,7 @@ def stratified_folds(table: DataFrame, target: str, n_folds: int, order_by: str
     keyed = table.withColumns({"_class": column(target), "_key": column(order_by)})
     members = keyed.select("_class", "_key").where("_class IS NOT NULL")
     ranges = KeyRanges.of(members, "_key")
-    members = ranges.number(members)
+    members = ranges.number(members, "_key")
 
     cells = materialize(_class_cells(members))
     _check_classes(cells, target, n_folds)
@@ -175,10 +175,10 @@ def _cells_with_a_start(cells: DataFrame, n_folds: int, ranges: KeyRanges) -> Da
     """The cells in which a fold starts. ``starts`` are the ranks in the class at which folds 1, 2, ... do."""
     dealt = f"{_dealt_below('size_so_far', n_folds)} - {_dealt_below('size_so_far - class_size', n_folds)}"
     return (
-        running_totals(cells, "first_key", ["size"], ranges=ranges)
+        running_totals(cells.withColumnRenamed(RANGE, "own_range"), "first_key", ["size"], ranges=ranges)
         .selectExpr("*", f"transform(sequence(1, {n_folds - 1}), fold -> {dealt}) AS starts")
         .where("exists(starts, start -> start >= before AND start < before + n)")
-        .select("_class", RANGE, "before", "starts")
+        .selectExpr("_class", f"own_range AS {RANGE}", "before", "starts")
     )
 
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,24 +26,29 @@ _MIN_SKETCH_TASKS = 1024
 _TEXT_BYTES = 6
 
 
-def key_position(table: DataFrame, key: str) -> Column:
-    """A double that never falls as the key rises."""
-    value, kind = column(key), table.schema[key].dataType
+def _key_position(table: DataFrame, key: str) -> Callable[[Column], Column]:
+    """A map from a column's values to doubles that never fall as the value rises."""
+    kind = table.schema[key].dataType
     if isinstance(kind, (T.DateType, T.TimestampNTZType)):
-        return (value.cast("timestamp_ntz") - F.expr("timestamp_ntz'1970-01-01'")).cast("long").cast("double")
+        epoch = F.expr("timestamp_ntz'1970-01-01'")
+        return lambda value: (value.cast("timestamp_ntz") - epoch).cast("long").cast("double")
     if isinstance(kind, T.StringType):
-        # Text is placed by the first bytes in which the keys differ.
-        ends = [(end or "").encode() for end in table.agg(F.min(value), F.max(value)).first()]
-        differing = F.substring(value.cast("binary"), len(os.path.commonprefix(ends)) + 1, _TEXT_BYTES)
-        return F.conv(F.rpad(F.hex(differing), 2 * _TEXT_BYTES, "0"), 16, 10).cast("double")
-    return value.cast("double")
+        ends = [(end or "").encode() for end in table.agg(F.min(column(key)), F.max(column(key))).first()]
+        return partial(_text_position, len(os.path.commonprefix(ends)))
+    return lambda value: value.cast("double")
+
+
+def _text_position(n_shared: int, text: Column) -> Column:
+    """Places text by the bytes that follow those which all keys share."""
+    differing = F.substring(text.cast("binary"), n_shared + 1, _TEXT_BYTES)
+    return F.conv(F.rpad(F.hex(differing), 2 * _TEXT_BYTES, "0"), 16, 10).cast("double")
 
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """Consecutive ranges of one column, numbered upwards from 0."""
+    """Consecutive ranges of a column's values, numbered upwards from 0."""
 
-    position: Column
+    position: Callable[[Column], Column]
     cuts: tuple[float, ...]
 
     @classmethod
@@ -50,15 +56,15 @@ class KeyRanges:
         """Finds balanced ranges in one pass over the key column."""
         spark = table.sparkSession
         count = min(max(4 * shuffle_partitions(spark), MIN_RANGES), MAX_RANGES)
-        position = key_position(table, key)
+        position = _key_position(table, key)
         shares = [step / count for step in range(1, count)]
         # Each task yields a sketch that must be merged, so there are not as many as a huge table has splits.
         n_tasks = max(_MIN_SKETCH_TASKS, spark.sparkContext.defaultParallelism)
-        positions = table.select(position.alias("position")).coalesce(n_tasks)
+        positions = table.select(position(column(key)).alias("position")).coalesce(n_tasks)
         cuts = positions.approxQuantile("position", shares, 0.25 / count)
         return cls(position, tuple(sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})))
 
-    def number(self, table: DataFrame) -> DataFrame:
+    def number(self, table: DataFrame, key: str) -> DataFrame:
         """Adds each row's range number. Null and NaN keys get a range after all others."""
         # Imported late: Python workers load this module too, and MLlib takes them seconds to import.
         from pyspark.ml.feature import Bucketizer
@@ -66,7 +72,7 @@ class KeyRanges:
         splits = [-math.inf, *(self.cuts or (0.0,)), math.inf]
         bucketizer = Bucketizer(splits=splits, inputCol="_position", outputCol="_bucket", handleInvalid="keep")
         # Adding zero turns -0.0 into 0.0, which a binary search would tell apart.
-        placed = table.withColumn("_position", F.coalesce(self.position + 0.0, F.lit(math.nan)))
+        placed = table.withColumn("_position", F.coalesce(self.position(column(key)) + 0.0, F.lit(math.nan)))
         numbered = bucketizer.transform(placed)
         return numbered.withColumn(RANGE, F.col("_bucket").cast("int")).drop("_position", "_bucket")
 
@@ -83,7 +89,7 @@ def running_totals(
 
     Rows with equal keys count together and meet in one task, so aggregate large ties first. No key may be null.
     """
-    ranged = (ranges or KeyRanges.of(table, key)).number(table)
+    ranged = (ranges or KeyRanges.of(table, key)).number(table, key)
     direction = F.desc if descending else F.asc
     cell = [*map(column, by), F.col(RANGE)]
 

@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
-from hypothesis import assume, given, settings
+from hypothesis import Phase, assume, given, settings
 from hypothesis import strategies as st
 
 from foldwise import assign_folds, fold_table, split_fold
@@ -30,7 +30,7 @@ def test_target_type_chooses_the_rule(spark):
     assert folds_of(table_of(spark, labels), 3) == [0, 0, 1, 2, 0, 0, 1, 1, 1, 2, 2]
 
 
-@settings(max_examples=5, deadline=None, derandomize=True)
+@settings(max_examples=5, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.sampled_from(["a", "a", "a", "A", "a ", "", None]), min_size=20, max_size=90), st.integers(2, 7))
 def test_stratified_folds_match_dealing_by_hand(spark, labels, n_folds):
     assume(labels.count("a") >= n_folds)

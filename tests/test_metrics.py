@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pytest import approx
@@ -63,7 +63,7 @@ def test_a_custom_metric(spark):
     assert evaluate(pairs(spark, [(1, 2), (5, 2), (None, 1)]), [mae], "y", "p").first() == (2, 1, 2.0)
 
 
-@settings(max_examples=10, deadline=None, derandomize=True)
+@settings(max_examples=10, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.tuples(st.integers(0, 1), st.sampled_from([-0.0, 0.0, 0.5, 1.0]) | st.floats(0, 1)), max_size=200))
 def test_auc_equals_counting_pairs(spark, rows):
     expected = brute_force.auc([label for label, _ in rows], [score for _, score in rows])

@@ -27,7 +27,7 @@ def test_running_totals_equal_a_plain_window(spark, descending):
 @pytest.mark.parametrize("key", ["exp(-id / 10)", "0.5 + id * 1e-12", "concat('customer-', 100000 + id)"])
 def test_ranges_are_balanced_however_the_keys_crowd(spark, key):
     table = spark.range(6400).selectExpr(f"{key} AS k")
-    sizes = KeyRanges.of(table, "k").number(table).groupBy(RANGE).count()
+    sizes = KeyRanges.of(table, "k").number(table, "k").groupBy(RANGE).count()
     assert sizes.agg(F.max("count")).first()[0] <= 2 * 6400 / 32
 
 
