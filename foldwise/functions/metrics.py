@@ -118,6 +118,7 @@ METRICS = {
         Metric("auc", binary_with_score, None, "score"),
         Metric("logloss", binary_with_score, log_loss, "score"),
         Metric("rmse", both_finite, rmse, "value"),
+        Metric("msle", both_above_minus_one, msle, "value"),
         Metric("rmsle", both_above_minus_one, rmsle, "value"),
     )
 }
@@ -127,7 +128,6 @@ TRUE_POSITIVES = Metric("tp", both_binary, true_positives)
 FALSE_POSITIVES = Metric("fp", both_binary, false_positives)
 FALSE_NEGATIVES = Metric("fn", both_binary, false_negatives)
 MAX_ABS_ERROR = Metric("max_abs_error", both_finite, max_abs_error, "value")
-MSLE = Metric("msle", both_above_minus_one, msle, "value")
 
 
 def get_metric(metric: str | Metric) -> Metric:

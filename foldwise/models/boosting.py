@@ -32,7 +32,7 @@ REFRESHES_PER_CHECKPOINT = 10
 REDUCE_FAN_IN = 32
 REDUCE_BYTES = 2**28
 # A task with fewer rows would spend longer returning its histograms than filling them.
-MIN_TASK_ROWS = 20_000
+MIN_TASK_ROWS = 12_000
 # Blocks of this size keep a pass's temporary arrays in the processor's cache.
 BLOCK_ROWS = 16_000
 

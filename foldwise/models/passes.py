@@ -48,9 +48,8 @@ class Batch(NamedTuple):
         return self if keep.all() else Batch(*(part.compress(keep, axis=-1) for part in self))
 
     def pieces(self, n_rows: int) -> Iterator[Batch]:
-        """Runs of at most ``n_rows`` rows with the same fold."""
-        cuts = np.union1d(np.flatnonzero(np.diff(self.fold)) + 1, np.arange(n_rows, len(self.key), n_rows))
-        return map(Batch, *(np.split(part, cuts, axis=-1) for part in self))
+        """Equal parts of at most ``n_rows`` rows."""
+        return map(Batch, *(np.array_split(part, math.ceil(len(self.key) / n_rows), axis=-1) for part in self))
 
 
 class ShortTask:
@@ -124,16 +123,15 @@ def balanced_rows(data: TrainingSet, folds: Sequence[int]) -> tuple[DataFrame, i
 def rows_per_model(data: TrainingSet, folds: Sequence[int], min_task_rows: int) -> tuple[DataFrame, int]:
     """As ``balanced_rows``, with a copy of each row for every model it trains; ``fold`` then names the model.
 
-    Given enough tasks each serves a single model, and so returns only that model's statistics.
+    Each partition serves a single model, and so returns only that model's statistics.
     """
     rows = data.numeric_rows(folds)
-    n_tasks = task_count(rows, sum(map(data.n_train, folds)), min_task_rows)
-    per_model = max(2, n_tasks // len(folds))
-    n_tasks = per_model * min(len(folds), math.ceil(n_tasks / per_model))
+    per_model = max(2, task_count(rows, sum(map(data.n_train, folds)), min_task_rows) // len(folds))
+    n_tasks = per_model * len(folds)
     copies = rows.selectExpr("*", f"posexplode(array({', '.join(map(str, folds))})) AS (position, model)")
     task = F.expr(f"int(position * {per_model} + pmod(key, {per_model}))")
     dealt = copies.where("model != fold").repartitionById(n_tasks, task).withColumn("fold", F.col("model"))
-    return dealt.select(*rows.columns).sortWithinPartitions("fold", "key"), n_tasks
+    return dealt.select(*rows.columns).sortWithinPartitions("key"), n_tasks
 
 
 def no_totals(shape: tuple[int, ...], combine: np.ufunc) -> np.ndarray:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.metrics import Metric, get_metric, predicted_class
+from foldwise.functions.metrics import Metric, both_present, get_metric, predicted_class
 from foldwise.functions.numeric import column
 from foldwise.operators import curves
 from foldwise.operators.joins import join_groups
@@ -99,8 +99,8 @@ def metric_table(
 
 def confusion_matrix(table: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """Row counts per true and predicted class, for any number of classes, with their shares of both."""
-    cells = table.dropna(subset=[label, prediction]).groupBy(*by, label, prediction)
-    cells = cells.agg(F.count("*").alias("n_rows"))
+    rows = table.where(both_present(column(label), column(prediction)))
+    cells = rows.groupBy(*by, label, prediction).agg(F.count("*").alias("n_rows"))
     result = cells
     for side, share in ((label, "share_of_true"), (prediction, "share_of_predicted")):
         totals = cells.groupBy(*by, side).agg(F.sum("n_rows").alias("total"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.functions.numeric import column, feature_sql, quoted, sum_sql
-from foldwise.operators.joins import fits_broadcast, join_measured
+from foldwise.operators.joins import attach, fits_broadcast, join_measured
 from foldwise.operators.ordering import RANGE, KeyRanges, running_totals
 from foldwise.runtime import materialize
 
@@ -117,6 +117,26 @@ def approximate_folds(table: DataFrame, n_folds: int, order_by: str = "id", erro
     return contiguous_folds(table, n_folds, order_by)
 
 
+def grouped_folds(table: DataFrame, group: str, n_folds: int, id_column: str = "id", seed: int = 42) -> DataFrame:
+    """Folds that never split a group, so that a model is judged on groups it has not seen.
+
+    Groups are lined up in a seeded random order and each joins the fold in which its middle row falls. A fold's
+    size is therefore off by at most the size of the largest group. Rows without a group stay unassigned.
+    """
+    check_fold_count(n_folds)
+    draw = f"bigint(conv(left(md5(concat('{seed}:', string({quoted(group)}))), 15), 16, 10))"
+    sizes = table.where(column(group).isNotNull()).groupBy(column(group)).agg(F.count("*").alias("_n"))
+    lined_up = running_totals(materialize(sizes.withColumn("_draw", F.expr(draw))), "_draw", ["_n"])
+    chosen = lined_up.selectExpr(quoted(group), f"int((2 * _n_so_far - _n) * {n_folds} div (2 * _n_total)) AS _fold")
+    folded = attach(table, chosen, [group], column(id_column)).withColumn(FOLD, F.coalesce("_fold", F.lit(UNASSIGNED)))
+    return _with_fold_only(folded, table)
+
+
+def _with_fold_only(folded: DataFrame, table: DataFrame) -> DataFrame:
+    """The table's own columns, in their order, and the fold."""
+    return folded.select(*map(quoted, dict.fromkeys([*table.columns, FOLD])))
+
+
 def _count_true(conditions: Sequence[Column]) -> Column:
     first, *others = (condition.cast("int") for condition in conditions)
     return sum(others, first)
@@ -152,7 +172,7 @@ def stratified_folds(table: DataFrame, target: str, n_folds: int, order_by: str
     passed = sum_sql([f"if(_key >= _start_{no}, 1, 0)" for no in range(n_folds - 1)])
     folded = join_measured(keyed, materialize(first_keys), is_small, ["_class"], key)
     folded = folded.withColumn(FOLD, F.expr(f"if(_class IS NULL, {UNASSIGNED}, {passed})"))
-    return folded.select(*map(quoted, dict.fromkeys([*table.columns, FOLD])))
+    return _with_fold_only(folded, table)
 
 
 def _class_cells(members: DataFrame) -> DataFrame:

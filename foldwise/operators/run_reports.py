@@ -17,6 +17,7 @@ from foldwise.functions.numeric import column
 from foldwise.operators import curves
 from foldwise.operators.folds import FOLD, in_folds
 from foldwise.operators.ordering import latest_rows
+from foldwise.runtime import materialize
 
 RUN = ["model_name", "model_version"]
 _POOLED = -1
@@ -59,7 +60,7 @@ def leaderboard(log: DataFrame, n_folds: int) -> DataFrame:
 def error_by_segment(log: DataFrame, segment: str) -> DataFrame:
     """Each regressor run's error by a text column, ignoring its outer spaces and ASCII case."""
     name = F.translate(F.trim(column(segment)), string.ascii_uppercase, string.ascii_lowercase)
-    return (
+    segments = materialize(
         with_errors(log)
         .groupBy(*RUN, F.coalesce(F.nullif(name, F.lit("")), F.lit("unknown")).alias("segment"))
         .agg(
@@ -69,8 +70,8 @@ def error_by_segment(log: DataFrame, segment: str) -> DataFrame:
             F.expr("sqrt(avg(error * error)) AS rmse"),
             F.expr("sum(error * error) AS squared_error"),
         )
-        .transform(lambda segments: _with_error_share(segments, segments))
     )
+    return _with_error_share(segments, segments)
 
 
 def _with_error_share(parts: DataFrame, whole: DataFrame) -> DataFrame:

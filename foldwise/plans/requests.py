@@ -12,13 +12,16 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.metrics import METRICS, MSLE
+from foldwise.functions.metrics import METRICS
 from foldwise.models.presets import PRESETS
 from foldwise.operators.evaluation import metric_table
 from foldwise.operators.joins import attach
 from foldwise.operators.run_reports import RUN
 
 REQUIRED_SETTINGS = ("model_name", "model_version", "target_column", "total_folds", "eval_metric")
+# Requests have one name for the squared logarithmic error, and are answered without and with its root.
+REQUEST_METRICS = {name: metric for name, metric in METRICS.items() if name != "msle"}
+REQUEST_METRICS["rmsle"] = replace(METRICS["msle"], name="rmsle")
 
 
 def _whole_number(name: str) -> Column:
@@ -36,7 +39,7 @@ def check_requests(requests: DataFrame, targets: Sequence[str]) -> DataFrame:
         .when(~folds_are_valid, "bad_folds")
         .when(~F.col("target_column").isin(*targets), "unknown_target")
         .when(~F.col("model_name").isin(*PRESETS), "unknown_model")
-        .when(~F.col("eval_metric").isin(*METRICS), "unknown_metric")
+        .when(~F.col("eval_metric").isin(*REQUEST_METRICS), "unknown_metric")
         .otherwise("ok")
     )
     n_fits = F.when(F.col("status") != "ok", 0).when(all_folds, n_folds).otherwise(1)
@@ -48,17 +51,16 @@ def answer_requests(requests: DataFrame, class_log: DataFrame, value_log: DataFr
 
     For 'rmsle', ``metric_value`` is the mean squared log error and ``rooted_value`` its square root.
     """
-    metrics = METRICS | {"rmsle": replace(MSLE, name="rmsle")}
 
     def measure(log: DataFrame, names: list[str], score: str | None) -> DataFrame:
         asked = requests.where(F.col("eval_metric").isin(*names)).select(*RUN).distinct()
         rows = attach(log, asked, RUN, F.col("id"), "left_semi")
-        return metric_table(rows, [metrics[name] for name in names], "y_true", "y_pred", score, RUN)
+        return metric_table(rows, [REQUEST_METRICS[name] for name in names], "y_true", "y_pred", score, RUN)
 
-    of_values = [name for name, metric in metrics.items() if metric.estimate == "value"]
-    of_classes = [name for name in metrics if name not in of_values]
+    of_values = [name for name, metric in REQUEST_METRICS.items() if metric.estimate == "value"]
+    of_classes = [name for name in REQUEST_METRICS if name not in of_values]
     measured = measure(class_log, of_classes, "y_proba").unionByName(measure(value_log, of_values, None))
-    is_known = F.col("eval_metric").isin(*metrics)
+    is_known = F.col("eval_metric").isin(*REQUEST_METRICS)
     return requests.join(
         measured.where("n_valid > 0").withColumnRenamed("metric", "eval_metric"), [*RUN, "eval_metric"], "left"
     ).select(

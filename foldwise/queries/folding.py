@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.operators import folds
+from foldwise.operators.validity import fold_leakage
 from foldwise.plans.folding import fold_table
 from foldwise.queries import sql_parts as sql
-from foldwise.queries.datasets import N_FOLDS
+from foldwise.queries.datasets import N_FOLDS, WORKOUT_FEATURES
 from foldwise.runtime import scratch_folder
 from foldwise.sources.tables import read_table, write_table
 
@@ -73,6 +74,18 @@ def approx_contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.approximate_folds(read_table(spark, data_dir, "workouts").select("id"), N_FOLDS)
 
 
+def grouped_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five folds that keep each member's workouts together, to measure how a model does on new members."""
+    return folds.grouped_folds(read_table(spark, data_dir, "workouts").select("id", "member_id"), "member_id", N_FOLDS)
+
+
+WHOLE_MEMBER_FOLDS_SQL = """
+    SELECT id, member_id, coalesce(kfold, -1)::INT AS kfold FROM workouts LEFT JOIN (
+        SELECT member_id, (2 * sum(count(*)) OVER (ORDER BY md5('42:' || member_id)) - count(*)) * 5
+                          // (2 * sum(count(*)) OVER ()) AS kfold
+        FROM workouts WHERE member_id IS NOT NULL GROUP BY member_id) USING (member_id)"""
+
+
 def fold_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the training, validation and dropped rows of fold 0 apart, and lists each row's side."""
     sided = read_table(spark, data_dir, "lab_workouts").withColumn("side", folds.fold_side(0, N_FOLDS))
@@ -113,3 +126,15 @@ FOLD_BALANCE_SQL = f"""
            {sql.ratio("avg(label)", "(SELECT avg(label) FROM counted)")} AS positive_ratio,
            avg(calories) AS mean_calories, stddev_pop(calories) AS std_calories
     FROM {sql.FOLDS} LEFT JOIN counted ON kfold = fold GROUP BY fold"""
+
+
+def fold_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each lab fold's workouts have an exact twin among that fold's training rows."""
+    return fold_leakage(read_table(spark, data_dir, "lab_workouts"), WORKOUT_FEATURES, N_FOLDS)
+
+
+LEAKED_ROWS_SQL = f"""
+    SELECT kfold, count(*) AS n_rows, count(*) FILTER (n_folds > 1) AS n_leaked, n_leaked / n_rows AS leaked_share
+    FROM (SELECT kfold, count(DISTINCT kfold) OVER twins AS n_folds FROM lab_workouts WHERE kfold BETWEEN 0 AND 4
+          WINDOW twins AS (PARTITION BY {", ".join(map(sql.finite, WORKOUT_FEATURES))}))
+    GROUP BY kfold"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.operators import features, profiling
+from foldwise.operators import features, profiling, validity
 from foldwise.plans.requests import check_requests
 from foldwise.queries import sql_parts as sql
 from foldwise.queries.datasets import (
@@ -107,6 +107,30 @@ FEATURE_MATRIX_SQL = f"""
     FROM screenings"""
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before scoring: how far each feature of the new workouts is from that of the training workouts."""
+    workouts, new_workouts = (read_table(spark, data_dir, name) for name in ("workouts", "new_workouts"))
+    return validity.feature_drift(workouts, new_workouts, WORKOUT_FEATURES)
+
+
+FEATURE_DRIFT_SQL = f"""
+    WITH cells AS (
+        SELECT feature_name, is_new, {sql.value_of("feature_name")} AS x
+        FROM (SELECT *, 0 AS is_new FROM workouts UNION ALL BY NAME SELECT *, 1 AS is_new FROM new_workouts),
+             (SELECT unnest({sql.FEATURE_LIST}) AS feature_name)),
+    present AS (
+        SELECT *, abs({sql.ratio("sum(is_new) OVER so_far", "sum(is_new) OVER whole")}
+                      - {sql.ratio("sum(1 - is_new) OVER so_far", "sum(1 - is_new) OVER whole")}) AS gap,
+               x BETWEEN min(x) FILTER (is_new = 0) OVER whole AND max(x) FILTER (is_new = 0) OVER whole AS inside
+        FROM cells WHERE x IS NOT NULL
+        WINDOW whole AS (PARTITION BY feature_name), so_far AS (PARTITION BY feature_name ORDER BY x))
+    SELECT * REPLACE (coalesce(n_outside, 0) AS n_outside)
+    FROM (SELECT feature_name, avg((x IS NULL)::INT) FILTER (is_new = 0) AS train_missing_share,
+                 avg((x IS NULL)::INT) FILTER (is_new = 1) AS new_missing_share FROM cells GROUP BY ALL)
+    LEFT JOIN (SELECT feature_name, max(gap) AS ks_distance, count(*) FILTER (inside IS NOT true) AS n_outside
+               FROM present GROUP BY ALL) USING (feature_name)"""
+
+
 def check_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each launch request's first fault, or how many fits it needs."""
     return check_requests(read_table(spark, data_dir, "run_settings"), targets=("calories", "strained"))

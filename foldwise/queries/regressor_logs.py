@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.functions.metrics import MSLE
 from foldwise.operators import blending, run_reports
 from foldwise.operators.evaluation import evaluate
 from foldwise.operators.folds import FOLD, in_folds
@@ -43,7 +42,7 @@ RMSE_SQL = f"""
 
 def rmsle_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared logarithmic error per run and fold, without and with the square root."""
-    return _by_fold(spark, data_dir, [MSLE, "rmsle"])
+    return _by_fold(spark, data_dir, ["msle", "rmsle"])
 
 
 LOG_ERROR_SQL = f"""

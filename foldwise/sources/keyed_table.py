@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise import filesystem
-from foldwise.operators.joins import join_groups
 from foldwise.operators.ordering import latest_rows
 
 MAX_PARTS = 16
@@ -47,7 +46,7 @@ class KeyedTable:
             return self._add_part(winners, parts, "full")
         stored = self.read().select(*self.key, F.col(self.version).alias("_stored"))
         wins = F.col("_stored").isNull() | (F.col(self.version) > F.col("_stored"))
-        winners = join_groups(winners, stored, self.key, "left").where(wins).drop("_stored")
+        winners = winners.join(stored, self.key, "left").where(wins).select(*rows.columns)
         changed = self._add_part(winners, parts, "changes")
         if changed and len(parts) >= MAX_PARTS:
             self.compact()

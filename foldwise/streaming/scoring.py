@@ -27,8 +27,13 @@ def score_rows(
         return start(scores.writeStream.format("parquet").option("path", f"{folder}/scores"), folder, poll_every)
 
 
-def read_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/scores")
+def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written so far, which is nothing before its first batch."""
+    return spark.read.schema(schema).parquet(path) if filesystem.exists(spark, path) else small_table(spark, [], schema)
+
+
+def read_scores(spark: SparkSession, folder: str, key_schema: str) -> DataFrame:
+    return _read_output(spark, f"{folder}/scores", f"{key_schema}, target double")
 
 
 def score_upload_folder(
@@ -54,6 +59,4 @@ def score_upload_folder(
 
 def read_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file scored so far, whose path is its ``file_id``."""
-    if not filesystem.exists(spark, f"{folder}/receipts"):
-        return small_table(spark, [], RECEIPT_SCHEMA)
-    return spark.read.schema(RECEIPT_SCHEMA).parquet(f"{folder}/receipts").drop("batch")
+    return _read_output(spark, f"{folder}/receipts", RECEIPT_SCHEMA).drop("batch")

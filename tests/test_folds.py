@@ -108,6 +108,13 @@ def test_approximate_folds_keep_their_bound(spark, key):
     assert abs(np.bincount(found).cumsum() - np.arange(1, 6) * n_rows / 5).max() <= 0.001 * n_rows + 1
 
 
+def test_grouped_folds_never_split_a_group(spark, no_broadcasts):
+    table = spark.range(3000).selectExpr("id", "CASE WHEN id < 1000 THEN 0 WHEN id < 2900 THEN id div 4 END AS member")
+    rows = folds.grouped_folds(table, "member", 2).toPandas()
+    assert (rows.groupby("member").kfold.nunique() == 1).all() and (rows.kfold == -1).equals(rows.member.isna())
+    assert len(rows) == 3000 and abs((rows.kfold == 0).sum() - 1450) <= 500
+
+
 def test_rows_without_a_valid_fold_neither_train_nor_validate(spark):
     table = small_table(spark, enumerate([0, 1, 2, -1, 3, None]), "id bigint, kfold int")
     training, validation = split_fold(table, 0, 3)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from foldwise import Metric, evaluate
-from foldwise.functions.metrics import MSLE, both_finite
+from foldwise.functions.metrics import both_finite
 from foldwise.operators import curves
 from foldwise.operators.bootstrap import auc_interval
 from foldwise.operators.calibration import fit_calibration
@@ -36,7 +36,7 @@ def test_class_metrics_of_a_worked_example(spark):
 
 def test_value_metrics_of_a_worked_example(spark):
     table = pairs(spark, [(3, 2.5), (5, 5), (2.5, 4), (7, 8)])
-    result = evaluate(table, ["rmse", MSLE, "rmsle"], "y", "p").first()
+    result = evaluate(table, ["rmse", "msle", "rmsle"], "y", "p").first()
     assert result == approx((4, 0, 0.935414, 0.039730, 0.199324), abs=1e-6)
 
 

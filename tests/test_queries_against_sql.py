@@ -11,15 +11,18 @@ STATEMENTS = {
     folding.stratified_folds_text_classes: folding.FOLDS_BY_ACTIVITY_SQL,
     folding.stratified_folds_many_classes: folding.FOLDS_BY_MEMBER_SQL,
     folding.refold_with_strategy: folding.REFOLDED_SQL,
+    folding.grouped_folds: folding.WHOLE_MEMBER_FOLDS_SQL,
     folding.fold_split_rows: folding.FOLD_SIDES_SQL,
     folding.fold_complement: folding.FOLD_SIZES_SQL,
     folding.fold_balance_report: folding.FOLD_BALANCE_SQL,
+    folding.fold_leakage_report: folding.LEAKED_ROWS_SQL,
     intake.csv_scan: intake.TYPED_UPLOADS_SQL,
     intake.csv_infer_types: intake.UPLOAD_TYPES_SQL,
     intake.csv_round_trip: intake.ALL_WORKOUTS_SQL,
     intake.table_shape_preview: intake.PREVIEW_SQL,
     intake.check_training_columns: intake.COLUMN_PROFILE_SQL,
     intake.feature_matrix: intake.FEATURE_MATRIX_SQL,
+    intake.feature_drift_report: intake.FEATURE_DRIFT_SQL,
     intake.check_run_settings: intake.REQUEST_STATUS_SQL,
     intake.check_model_store: intake.VERSION_READINESS_SQL,
     intake.model_store_upsert: intake.STORED_FEATURES_SQL,

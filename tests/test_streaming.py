@@ -43,7 +43,7 @@ def test_each_key_is_scored_once(spark, tmp_path, folder):
     batches = [[(1, 0.0), (1, 0.0), (2, None)], [(1, 0.0), (3, 1000.0)]]
     arrivals = [small_table(spark, rows, "id int, x double") for rows in batches]
     run_with_restarts(spark, tmp_path, arrivals, lambda rows: scoring.score_rows(rows, MODELS, ["id"], folder))
-    assert sorted(scoring.read_scores(spark, folder).collect()) == [(1, 0.5), (2, None), (3, 1.0)]
+    assert sorted(scoring.read_scores(spark, folder, "id int").collect()) == [(1, 0.5), (2, None), (3, 1.0)]
 
 
 def test_each_file_is_scored_once_and_gets_a_receipt(spark, tmp_path, folder):
