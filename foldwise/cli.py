@@ -92,7 +92,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
-    args.run(get_session(), args)
+    try:
+        args.run(get_session(), args)
+    except (ValueError, LookupError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")

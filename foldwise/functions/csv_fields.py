@@ -17,6 +17,8 @@ RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 INTEGER = r"\A[+-]?[0-9]++\z"
 DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 NOT_FINITE = r"(?i)\A(?:nan|inf)\z"
+# Tables exported by other tools, and by Spark itself, also use these spellings.
+ANY_NOT_FINITE = r"(?i)\A(?:nan|[+-]?inf(?:inity)?)\z"
 TRUTH_WORD = r"(?i)\A(?:true|false)\z"
 
 
@@ -55,10 +57,15 @@ def parse_feature(text: Column) -> Column:
 PARSERS = {"bigint": parse_bigint, "double": parse_double, "boolean": parse_boolean, "feature": parse_feature}
 
 
-def type_tests(text: Column) -> dict[str, Column]:
-    """For type inference: whether a field fits each type, narrowest first."""
-    return {
-        "boolean": text.rlike(TRUTH_WORD),
-        "bigint": parse_bigint(text).isNotNull(),
-        "double": text.rlike(DECIMAL) | text.rlike(NOT_FINITE),
-    }
+def narrowest_type(text: Column, not_finite: str = NOT_FINITE) -> Column:
+    """An aggregate: the first of boolean, bigint, double and string that all non-empty fields fit."""
+    rank = (
+        F.when(parse_bigint(text).isNotNull(), 1)
+        .when(text.rlike(DECIMAL) | text.rlike(not_finite), 2)
+        .when(text.rlike(TRUTH_WORD), 3)
+        .when(text != "", 4)
+    )
+    widest = F.max(rank)
+    all_truth_words = (F.min(rank) == 3) & (widest == 3)
+    numbers = F.when(widest == 1, "bigint").when(widest == 2, "double")
+    return numbers.when(all_truth_words, "boolean").otherwise("string")

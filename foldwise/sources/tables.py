@@ -6,8 +6,10 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldwise.functions.csv_fields import ANY_NOT_FINITE, narrowest_type
 from foldwise.functions.numeric import quoted
 
 # RFC 4180 with a header, keeping every space and every microsecond.
@@ -55,7 +57,15 @@ def read_csv(
     )
     if multiline:
         reader = reader.option("lineSep", "\n")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return reader.csv(path, schema) if schema else _with_inferred_types(reader.csv(path))
+
+
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Spark's own inference knows one spelling of NaN, and would turn a column with any other into text."""
+    names = [quoted(name) for name in texts.columns]
+    fields = texts.selectExpr(f"posexplode(array({', '.join(names)})) AS (position, text)")
+    kinds = dict(fields.groupBy("position").agg(narrowest_type(F.col("text"), ANY_NOT_FINITE)).collect())
+    return texts.selectExpr(*(f"try_cast({name} AS {kinds.get(at, 'string')}) {name}" for at, name in enumerate(names)))
 
 
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

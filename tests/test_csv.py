@@ -58,9 +58,11 @@ def test_every_value_survives_a_round_trip(spark, tmp_path):
 
 
 def test_types_are_inferred_and_ragged_lines_refused(spark, tmp_path):
-    (tmp_path / "good.csv").write_bytes(b'id,x,flag,name\r\n1,inf,true,""\r\n2,,False,\r\n3,NaN,,"a ""b"""\r\n')
+    lines = ["id,x,flag,name", '1,-Infinity,true,""', '2,"",False,', '3,nan,,"a ""b"""']
+    (tmp_path / "good.csv").write_bytes("\r\n".join(lines).encode())
     table = read_csv(spark, str(tmp_path / "good.csv"))
-    assert table.schema.simpleString() == "struct<id:int,x:double,flag:boolean,name:string>"
+    assert table.schema.simpleString() == "struct<id:bigint,x:double,flag:boolean,name:string>"
+    assert repr(values_by_id(table, "x")) == "[-inf, None, nan]"
     assert values_by_id(table, "name") == ["", None, 'a "b"']
     (tmp_path / "ragged.csv").write_text("id,x\n1,2,3\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):

@@ -186,3 +186,7 @@ def test_the_command_line_folds_trains_and_predicts(spark, tmp_path, capsys):
     assert "gradientboost_reg_1_v2" in capsys.readouterr().out
     submitted = pd.DataFrame(read_submission(tmp_path / "out")).astype(float).merge(rows, on="id")
     assert len(submitted) == len(rows) and submitted.target.corr(submitted.z) > 0.8
+
+    with pytest.raises(SystemExit):
+        main(f"predict --data {tmp_path}/rows.csv {model} --folds 3 --output {tmp_path}/out".split())
+    assert "no saved model gradientboost_reg_2_v2" in capsys.readouterr().err
