@@ -33,7 +33,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = (args.data, args.model, args.model_folder, args.version, args.folds, args.output)
-    prediction.predict(spark, *settings, quarantine_path=args.quarantine)
+    prediction.predict(spark, *settings, id_column=args.id_column, quarantine_path=args.quarantine)
 
 
 def _value(text: str):
@@ -59,9 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="CSV with a header, or a path that ends in .parquet")
     data.add_argument("--folds", type=int, default=5, help="the number of folds (default: 5)")
+    data.add_argument("--id-column", default="id", help="names each row; for training it is made if absent")
     labelled = argparse.ArgumentParser(add_help=False)
     labelled.add_argument("--target", required=True)
-    labelled.add_argument("--id-column", default="id", help="a unique column; made from the row order if absent")
     model = argparse.ArgumentParser(add_help=False)
     model.add_argument("--model", required=True, choices=PRESETS)
     model.add_argument("--model-folder", required=True)

@@ -6,6 +6,8 @@ lines refused instead. The quantifiers are possessive so that a long field canno
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,8 +55,19 @@ def parse_feature(text: Column) -> Column:
     return F.coalesce(parse_double(text), parse_boolean(text).cast("double"))
 
 
+def parse_optional_feature(text: Column) -> Column:
+    """As ``parse_feature``, with NaN for a value that is empty or not finite."""
+    return F.when((text == "") | text.rlike(ANY_NOT_FINITE), math.nan).otherwise(parse_feature(text))
+
+
 # Each gives null for text that does not fit its type.
-PARSERS = {"bigint": parse_bigint, "double": parse_double, "boolean": parse_boolean, "feature": parse_feature}
+PARSERS = {
+    "bigint": parse_bigint,
+    "double": parse_double,
+    "boolean": parse_boolean,
+    "feature": parse_feature,
+    "optional feature": parse_optional_feature,
+}
 
 
 def narrowest_type(text: Column, not_finite: str = NOT_FINITE) -> Column:

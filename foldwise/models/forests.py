@@ -35,7 +35,7 @@ from foldwise.models.trees import (
 
 # A node is handed over once it has at most this many feature values and this share of the training rows.
 SUBTREE_VALUES = 2**20
-SUBTREE_SHARE = 0.25
+SUBTREE_SHARE = 0.4
 # How many numbers of node statistics a task holds at a time; a wider level takes several passes.
 STATISTICS_PER_PASS = 2**24
 _ROWS_PER_BUNDLE = 2**14

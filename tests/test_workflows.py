@@ -7,7 +7,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pytest import approx
 
-from foldwise import ModelStore, Problem, cross_validate, fold_train_predict, predict, register, train_fold
+from foldwise import ModelStore, Problem, cross_validate, fold_train_predict, predict, register, submission, train_fold
 from foldwise.cli import main
 from foldwise.models import presets
 from foldwise.models.linear import LinearModel
@@ -109,7 +109,7 @@ def test_prediction_quarantines_lines_and_replaces_its_output(spark, store, tmp_
     (tmp_path / "in").mkdir()
     # These files, with their bad lines, are made up for the test.
     (tmp_path / "in" / "a.csv").write_text("id,x,flag\n1,1,true\n1,1,true\n\nid,x,flag\n2,,true\n2,,true\n")
-    (tmp_path / "in" / "b.csv").write_text("flag,note,x,id\nfalse,hello,1000,3\n")
+    (tmp_path / "in" / "b.csv").write_text("flag,note,x,id\nfalse,hello,1000,row-3\n")
     (tmp_path / "in" / "c.csv").write_text("id,x\n4,1\n")
     output = tmp_path / "out"
     with pytest.raises(LookupError):
@@ -118,7 +118,7 @@ def test_prediction_quarantines_lines_and_replaces_its_output(spark, store, tmp_
 
     for _ in range(2):
         scores = predict(spark, str(tmp_path / "in"), "svm", store.folder, "v1", 1, str(output))
-    assert sorted(scores.collect()) == [(1, 0.5), (1, 0.5), (3, 1.0)] and len(read_submission(output)) == 3
+    assert sorted(scores.collect()) == [("1", 0.5), ("1", 0.5), ("row-3", 1.0)] and len(read_submission(output)) == 3
     assert sorted(spark.read.parquet(f"{output}-quarantine").select("line_text", "status").collect()) == [
         ("", "malformed"),
         ("2,,true", "bad_value"),
@@ -128,6 +128,16 @@ def test_prediction_quarantines_lines_and_replaces_its_output(spark, store, tmp_
     ]
 
 
+def test_uploads_may_lack_values_if_the_models_route_them(spark, store, tmp_path):
+    rows = labelled_rows(missing=0.1)
+    table = to_spark(spark, rows)
+    run = cross_validate(table, VALUES, "newtonboost_reg", store, n_trees=1, max_depth=2)
+    rows.rename(columns={"id": "row"}).to_csv(tmp_path / "rows.csv", index=False)
+    settings = (str(tmp_path / "rows.csv"), "newtonboost_reg", store.folder, "v1", 3, str(tmp_path / "out"))
+    scores = predict(spark, *settings, id_column="row").selectExpr("bigint(id) AS id", "target")
+    assert sorted(scores.collect()) == sorted(submission(table, list(run.models.values())).collect())
+
+
 def test_each_usable_version_gets_a_submission(spark, store, tmp_path, caplog):
     usable, needy = LinearModel(("x",), (0.0,), 0.0), LinearModel(("absent",), (1.0,), 0.0)
     versions = {"v1": [usable] * 2, "V1": [usable] * 3, "short": [usable], "needy": [usable, needy]}
