@@ -315,6 +315,5 @@ class _Booster:
 
     def nodes(self, edges: np.ndarray) -> np.ndarray:
         nodes = np.concatenate(self.finished)
-        is_split = nodes["feature"] != LEAF
-        nodes["threshold"][is_split] = edges[nodes["feature"][is_split], nodes["threshold"][is_split].astype(int)]
+        histograms.unbin_thresholds(nodes, edges)
         return nodes

@@ -22,22 +22,15 @@ from foldwise.models import histograms
 from foldwise.models.base import Learner, Model, Parameters
 from foldwise.models.passes import Batch, Passes, balanced_rows, no_totals
 from foldwise.models.training_set import TrainingSet
-from foldwise.models.trees import (
-    LEAF,
-    Router,
-    TreeModel,
-    check_ensemble_size,
-    new_leaves,
-    node_depth,
-    read_nodes,
-    sort_nodes,
-)
+from foldwise.models.trees import Router, TreeModel, check_ensemble_size, new_leaves, node_depth, read_nodes, sort_nodes
 
 # A node is handed over once it has at most this many feature values and this share of the training rows.
 SUBTREE_VALUES = 2**20
 SUBTREE_SHARE = 0.4
 # How many numbers of node statistics a task holds at a time; a wider level takes several passes.
 STATISTICS_PER_PASS = 2**24
+# Fold models grow together as far as their nodes, which are collected at the end, stay below this number.
+NODES_PER_FIT = 2**23
 _ROWS_PER_BUNDLE = 2**14
 _BUNDLES_PER_TASK = 256
 
@@ -134,14 +127,18 @@ class Forest(Learner):
         return round(math.sqrt(n_features)) if self.is_classifier else n_features
 
     def fit(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, Model]:
+        at_once = max(1, NODES_PER_FIT // (self.n_trees * 2 ** (self.max_depth + 1)))
+        groups = (self._fit_together(data, folds[at : at + at_once]) for at in range(0, len(folds), at_once))
+        return {fold: model for models in groups for fold, model in models.items()}
+
+    def _fit_together(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, Model]:
         # Centred labels keep squared sums from swamping the differences between splits.
         centres = [0.0 if self.is_classifier else data.label_mean(fold) for fold in folds]
         grower = _Grower(self, list(folds), len(data.features), self.edges(data, folds), centres)
-        sizes = np.repeat([data.n_train(fold) for fold in folds], self.n_trees)
-        limit = min(SUBTREE_VALUES / len(data.features), SUBTREE_SHARE * sizes.min())
+        limit = min(SUBTREE_VALUES / len(data.features), SUBTREE_SHARE * min(map(data.n_train, folds)))
         with Passes(*balanced_rows(data, folds)) as passes:
             rows = _SpreadRows(grower, passes)
-            nodes = grower.grow(new_leaves(np.arange(len(sizes)), weight=np.inf), rows, limit)
+            nodes = grower.grow(new_leaves(np.arange(len(folds) * self.n_trees), weight=np.inf), rows, limit)
             nodes = sort_nodes(rows.finish_subtrees(nodes, limit))
         return {
             fold: TreeModel(data.features, grower.model_nodes(nodes, index), averaged=True)
@@ -229,7 +226,8 @@ class _Grower:
         splits, feature, threshold = self.forest.choose(luck, rows.measure(nodes, at))
         found, totals = splits["found"], splits["totals"]
         nodes["value"][at] = totals[:, 0] / np.maximum(totals[:, 1], 1)
-        nodes["weight"][at] = np.where(found, totals[:, 1], 0)
+        # Split or not, a node that has been tried gives up its weight, so that it is not tried again.
+        nodes["weight"][at] = 0
         sums = histograms.child_sums(splits[found])
         means = sums[:, 0] / sums[:, 1]
         return histograms.split_leaves(nodes, at[found], splits[found], feature[found], threshold[found], means)
@@ -257,8 +255,7 @@ class _Grower:
         own["tree_no"] %= self.forest.n_trees
         own["value"] += self.centres[model]
         if self.edges:
-            is_split, edges = own["feature"] != LEAF, self.edges[self.folds[model]]
-            own["threshold"][is_split] = edges[own["feature"][is_split], own["threshold"][is_split].astype(int)]
+            histograms.unbin_thresholds(own, self.edges[self.folds[model]])
         return own
 
 
@@ -299,7 +296,7 @@ class _SpreadRows:
     def finish_subtrees(self, nodes: np.ndarray, limit: float) -> np.ndarray:
         """Shuffles the rows of the leaves that hold at most ``limit``, in bundles, and grows them in tasks."""
         grower = self.grower
-        at = np.flatnonzero((nodes["feature"] == LEAF) & grower.can_split(nodes) & (nodes["weight"] <= limit))
+        at = np.flatnonzero(grower.can_split(nodes) & (nodes["weight"] <= limit))
         if not len(at):
             return nodes
         at = at[np.argsort(nodes["tree_no"][at], kind="stable")]

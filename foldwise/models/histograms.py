@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import is_finite
 from foldwise.models.training_set import TrainingSet
-from foldwise.models.trees import new_leaves
+from foldwise.models.trees import LEAF, new_leaves
 
 MISSING_BIN = 0
 MAX_BINS = 255
@@ -67,6 +67,12 @@ def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(x), MISSING_BIN, bins).astype(np.uint8)
 
 
+def unbin_thresholds(nodes: np.ndarray, edges: np.ndarray) -> None:
+    """Replaces thresholds that are bin numbers by the upper edges of those bins."""
+    is_split = nodes["feature"] != LEAF
+    nodes["threshold"][is_split] = edges[nodes["feature"][is_split], nodes["threshold"][is_split].astype(int)]
+
+
 def add_histograms(
     totals: np.ndarray, slot: np.ndarray, bins: Iterable[np.ndarray], channels: Sequence[np.ndarray | None]
 ) -> None:

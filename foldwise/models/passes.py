@@ -29,6 +29,8 @@ MAX_TASK_VALUES = 2**25
 BATCH_VALUES = 2**21
 # Partial statistics beyond this many numbers in all are combined by a shuffle instead of being collected.
 MAX_COLLECTED_VALUES = 2**22
+SLICE_VALUES = 2**15
+_PACKED_BYTES = 2**17
 
 _fit_numbers = itertools.count()
 _MESSAGES = T.StructType().add("key", T.LongType()).add("order", T.LongType()).add("content", T.BinaryType())
@@ -76,21 +78,28 @@ def _as_batch(records: list[pa.RecordBatch]) -> Batch:
     return Batch(key, fold, label, x)
 
 
+def _bundled(items: Iterable, size_of: Callable[[Any], int], enough: int) -> Iterator[list]:
+    """Consecutive items in lists that end as soon as their sizes add up to ``enough``."""
+    pending, size = [], 0
+    for item in items:
+        pending.append(item)
+        size += size_of(item)
+        if size >= enough:
+            yield pending
+            pending, size = [], 0
+    if size:
+        yield pending
+
+
 def _batches(records: Iterable[pa.RecordBatch]) -> Iterator[Batch]:
-    pending, n_values = [], 0
-    for record in records:
-        pending.append(record)
-        n_values += record.num_rows * record.num_columns
-        if n_values >= BATCH_VALUES:
-            yield _as_batch(pending)
-            pending, n_values = [], 0
-    if n_values:
-        yield _as_batch(pending)
+    return map(_as_batch, _bundled(records, lambda record: record.num_rows * record.num_columns, BATCH_VALUES))
 
 
 def _pack(messages: Iterable[tuple[int, Any]]) -> Iterator[pa.RecordBatch]:
-    for order, (key, content) in enumerate(messages, TaskContext.get().partitionId() << 32):
-        yield pa.record_batch({"key": [int(key)], "order": [order], "content": [pickle.dumps(content)]})
+    """Numbers the messages by partition and position, so that a shuffle can restore a repeatable order."""
+    numbered = enumerate(messages, TaskContext.get().partitionId() << 32)
+    rows = ({"key": int(key), "order": order, "content": pickle.dumps(content)} for order, (key, content) in numbered)
+    return map(pa.RecordBatch.from_pylist, _bundled(rows, lambda row: len(row["content"]), _PACKED_BYTES))
 
 
 def _unpack(records: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
@@ -177,7 +186,7 @@ class Passes:
         if self.n_tasks * math.prod(shape) <= MAX_COLLECTED_VALUES:
             partials = map_batches(self.rows, lambda batches: [(0, partial(batches))]).collect()
             return finish(reduce(combine, (pickle.loads(row.content) for row in partials)))
-        n_slices = min(shape[0], self.n_tasks)
+        n_slices = min(shape[0], self.n_tasks, math.ceil(math.prod(shape) / SLICE_VALUES))
         slices = self.shuffle(
             lambda batches: enumerate(np.array_split(partial(batches), n_slices)),
             lambda _, partials: finish(reduce(combine, partials)),

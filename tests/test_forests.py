@@ -65,6 +65,7 @@ def test_the_forest_does_not_depend_on_how_the_work_is_divided(spark, monkeypatc
     monkeypatch.setattr(forests, "STATISTICS_PER_PASS", 40 * 2 * 3 * get_learner(name).n_bins)
     monkeypatch.setattr(passes, "MIN_TASK_ROWS", 100)
     monkeypatch.setattr(passes, "MAX_COLLECTED_VALUES", 1000)
+    monkeypatch.setattr(passes, "SLICE_VALUES", 100)
     assert_same_trees(cross_validate(table.repartition(5), problem_for(name), name, **settings).models[1], expected)
 
 

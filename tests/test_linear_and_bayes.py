@@ -42,6 +42,7 @@ def test_constant_collinear_and_huge_features_reach_the_minimum(spark, name, los
 def test_sums_too_large_to_collect_are_combined_by_a_shuffle(spark, monkeypatch):
     expected = fit_worked_example(spark, "svm")
     monkeypatch.setattr(passes, "MAX_COLLECTED_VALUES", 0)
+    monkeypatch.setattr(passes, "SLICE_VALUES", 1)
     assert fit_worked_example(spark, "svm") == expected
 
 
