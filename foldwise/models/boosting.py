@@ -35,6 +35,8 @@ REDUCE_BYTES = 2**28
 MIN_TASK_ROWS = 12_000
 # Blocks of this size keep a pass's temporary arrays in the processor's cache.
 BLOCK_ROWS = 16_000
+# Applying a tree costs time and memory in proportion to a complete tree of its depth.
+MAX_DEPTH = 12
 
 _Histograms = dict[int, np.ndarray]
 
@@ -182,8 +184,8 @@ class Boosting(Learner):
 
     def __post_init__(self) -> None:
         check_ensemble_size(self.n_trees, self.max_depth)
-        if self.overlap < 1:
-            raise ValueError("overlap must be at least 1")
+        if self.overlap < 1 or self.max_depth > MAX_DEPTH:
+            raise ValueError(f"boosting needs an overlap of at least 1 and a depth of at most {MAX_DEPTH}")
 
     @property
     def routes_missing(self) -> bool:

@@ -34,6 +34,8 @@ def get_learner(name: str, **overrides) -> Learner:
     """The preset with this exact name, with any of its settings replaced."""
     if name not in PRESETS:
         raise ValueError(f"unknown model {name!r}; choose from {', '.join(PRESETS)}")
+    if unknown := [setting for setting in overrides if setting not in vars(PRESETS[name])]:
+        raise ValueError(f"{name} has no setting {unknown[0]!r}")
     return replace(PRESETS[name], **overrides) if overrides else PRESETS[name]
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldwise import filesystem
 from foldwise.functions.csv_fields import ANY_NOT_FINITE, narrowest_type
 from foldwise.functions.numeric import quoted
 
@@ -25,6 +26,8 @@ _CSV_TIMESTAMPS = {
 }
 # A file whose values span lines is read by one task, so no file may grow with the table.
 _CSV_ROWS_PER_FILE = 2_000_000
+# How the names begin that Spark gives to data files, commit markers and unfinished attempts.
+_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,9 +71,17 @@ def _with_inferred_types(texts: DataFrame) -> DataFrame:
     return texts.selectExpr(*(f"try_cast({name} AS {kinds.get(at, 'string')}) {name}" for at, name in enumerate(names)))
 
 
+def _replacing(table: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that replaces earlier output. Spark empties the folder first, so it must hold nothing else."""
+    written = (*_OUTPUT_PREFIXES, *(f"{name}=" for name in partition_by))
+    if others := [name for name in filesystem.list_names(table.sparkSession, path) if not name.startswith(written)]:
+        raise ValueError(f"will not replace {path}: {others[0]!r} is not earlier output")
+    return table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+
+
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Writes a folder of CSV files, each with a header, in place of any earlier output."""
-    writer = table.write.mode("overwrite").partitionBy(*partition_by)
+    writer = _replacing(table, path, partition_by)
     writer.options(**_CSV_FORMAT, **_CSV_TIMESTAMPS, lineSep="\n", maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
 
 
@@ -85,6 +96,6 @@ def read_data(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Writes Parquet in place of any earlier output, and returns the table as read back."""
-    table.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _replacing(table, path, partition_by).parquet(path)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     return stored.select(*map(quoted, table.columns))

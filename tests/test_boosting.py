@@ -114,6 +114,10 @@ def test_the_curve_follows_the_trees_one_by_one(spark):
     assert len(curve) == 7
 
 
-def test_settings_that_could_outgrow_a_broadcast_are_refused():
-    with pytest.raises(ValueError, match="could exceed"):
-        get_learner("newtonboost_reg", max_depth=20)
+@pytest.mark.parametrize(
+    ("settings", "message"),
+    [({"max_depth": 20}, "could exceed"), ({"max_depth": 13}, "at most 12"), ({"depth": 3}, "no setting 'depth'")],
+)
+def test_oversized_and_unknown_settings_are_refused(settings, message):
+    with pytest.raises(ValueError, match=message):
+        get_learner("newtonboost_reg", **settings)

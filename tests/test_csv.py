@@ -57,6 +57,14 @@ def test_every_value_survives_a_round_trip(spark, tmp_path):
     assert repr(back.toArrow().sort_by("id").to_pylist()) == repr(table.toArrow().to_pylist())
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ValueError, match="'notes.txt' is not earlier output"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_types_are_inferred_and_ragged_lines_refused(spark, tmp_path):
     lines = ["id,x,flag,name", '1,-Infinity,true,""', '2,"",False,', '3,nan,,"a ""b"""']
     (tmp_path / "good.csv").write_bytes("\r\n".join(lines).encode())
