@@ -22,6 +22,7 @@ from foldwise import filesystem
 
 _lock = threading.RLock()
 _applications_with_package: set[str] = set()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def get_session(app_name: str = "foldwise") -> SparkSession:
@@ -64,6 +65,32 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh path inside the shared folder, which is removed at the end of the ``with`` block."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        filesystem.remove_own(spark, folder)
+
+
+def stored(table: DataFrame, path: str | None = None) -> DataFrame:
+    """Like ``materialize``, for large tables: writes Parquet to a new path and returns the table as read back.
+
+    Later scans can then skip columns, and the shuffle files that went into the table are freed at once.
+    """
+    spark = table.sparkSession
+    path = path or scratch_folder(spark, "table")
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Caches a table for the length of a ``with`` block."""
