@@ -51,7 +51,7 @@ def _canonical_lines(text: Column) -> Column:
     lines = F.concat(F.lit("\n"), F.lower(text))
     lines = F.regexp_replace(F.regexp_replace(lines, _COPYRIGHT_LINE, "\n"), _LIST_NUMBER, "\n")
     # Most of what goes is spaces, which a plain replacement removes much faster than the pattern would.
-    squeezed = F.replace(F.replace(lines, F.lit(" & "), F.lit("and")), F.lit(" "), F.lit(""))
+    squeezed = F.replace(F.replace(lines, F.lit("&"), F.lit("and")), F.lit(" "), F.lit(""))
     return F.regexp_replace(squeezed, _NOT_WORDING, "")
 
 
