@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,13 +16,19 @@ from foldwise.models.training_set import TrainingSet
 
 @dataclass(frozen=True)
 class Parameters:
-    """A model in the form in which it is saved: plain numbers beside its ordered feature list."""
+    """A model in the form in which it is saved: plain numbers beside its ordered feature list.
+
+    ``left_numbers`` names each node's left child in trees too deep to be numbered 2n and 2n + 1, and ``classes``
+    the classes of a model that has more than two.
+    """
 
     feature_names: tuple[str, ...]
     bias: float = 0.0
     weights: Sequence[float] = ()
     nodes: pa.StructArray | None = None
     files: str | None = None
+    left_numbers: pa.Array | None = None
+    classes: Sequence[str] | None = None
 
 
 class Model(ABC):
@@ -72,8 +78,15 @@ class Learner(ABC):
     routes_missing: bool = False
 
     @abstractmethod
+    def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
+        """Each of ``folds`` with the model fitted on the rows of all the other folds, as soon as it is ready."""
+
     def fit(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, Model]:
-        """For each of ``folds``, the model fitted on the rows of all the other folds."""
+        return dict(sorted(self.fit_each(data, folds)))
+
+    def settings(self) -> dict:
+        """What must be equal for two learners to fit the same model."""
+        return dict(vars(self))
 
     @abstractmethod
     def restore(self, saved: Parameters) -> Model:

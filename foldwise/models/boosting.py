@@ -1,7 +1,10 @@
 """Gradient boosting (Friedman, 2001) and second-order boosting (Chen and Guestrin, 2016) on histograms.
 
-Each pass over the rows is one Spark job that adds a level to the trees of all fold models at once. The tasks
-keep one byte per feature and a running margin per row, and return only histograms.
+Every tree is fitted to the residuals of the finished trees before it. Each pass over the rows is one Spark job that
+serves all fold models: the tasks keep a single binned copy of each row, with a running margin per model, and return
+only histograms. Two shortcuts save work without changing any tree. Of two children only the lighter is measured,
+and the other is their parent less it. And below a path that an earlier tree took, that tree's splits are measured
+too, so that one pass settles as many levels as the histograms then confirm.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 import itertools
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,18 +23,18 @@ from pyspark import RDD, StorageLevel
 from foldwise import filesystem
 from foldwise.models import histograms
 from foldwise.models.base import Learner, Model, Parameters
-from foldwise.models.passes import Batch, ShortTask, map_batches, rows_per_model
+from foldwise.models.passes import Batch, Passes, map_batches, spread, task_count
 from foldwise.models.training_set import TrainingSet
-from foldwise.models.trees import LEAF, TreeModel, check_ensemble_size, new_leaves, node_depth, read_nodes, sort_nodes
+from foldwise.models.trees import LEAF, TreeModel, check_model_size, linked, new_leaves, read_nodes
 from foldwise.runtime import shared_folder
 
 # Finished trees travel with each pass until they are folded into the cached margins.
-PASSES_PER_REFRESH = 10
-REFRESHES_PER_CHECKPOINT = 10
+PASSES_PER_REFRESH = 24
+REFRESHES_PER_CHECKPOINT = 8
 # Histograms are summed in stages, so that no one place receives more than this many of them, or bytes.
 REDUCE_FAN_IN = 32
 REDUCE_BYTES = 2**28
-# A task with fewer rows would spend longer returning its histograms than filling them.
+# A task with fewer rows, over all models, would spend longer returning its histograms than filling them.
 MIN_TASK_ROWS = 12_000
 # Blocks of this size keep a pass's temporary arrays in the processor's cache.
 BLOCK_ROWS = 16_000
@@ -41,70 +44,94 @@ MAX_DEPTH = 12
 _Histograms = dict[int, np.ndarray]
 
 
-class _Block(NamedTuple):
-    """Some training rows of the model that holds ``fold`` out."""
+class _Split(NamedTuple):
+    feature: int
+    bin: int
+    missing_left: bool
 
-    fold: int
-    bins: np.ndarray
-    label: np.ndarray
-    margin: np.ndarray
 
-    def columns(self) -> np.ndarray:
-        """The bins, then the bins less one, in which the missing bin wraps around to lie above all others."""
-        return np.concatenate([self.bins, self.bins - 1])
+def _depth(node_no: int) -> int:
+    return node_no.bit_length() - 1
 
-    def after(self, trees: Sequence[_BinnedTree]) -> _Block:
-        columns = self.columns()
-        return self._replace(margin=sum((tree.value[tree.positions(columns)] for tree in trees), self.margin))
 
+class _Tree(NamedTuple):
+    """Splits and leaf values by node number: 1 is the root, and n has the children 2n and 2n + 1."""
 
-class _BinnedTree(NamedTuple):
-    """A tree filled out to a complete one, so that it can be applied with byte-wide vector operations alone.
+    splits: dict[int, _Split]
+    leaves: dict[int, float]
 
-    ``column`` and ``threshold`` are indexed by node number. ``value`` and ``slot`` (a leaf's place among the
-    tree's leaves) are indexed by position in the bottom level; below a leaf, rows always go left.
+
+class _CompleteTree(NamedTuple):
+    """A tree filled out to a complete one, so that it can be applied with narrow vector operations alone.
+
+    ``column`` and ``threshold`` are indexed by node number, and ``value`` by position in the bottom level. Below a
+    leaf, rows always go left.
     """
 
     column: np.ndarray
     threshold: np.ndarray
     value: np.ndarray
-    slot: np.ndarray
-
-    @classmethod
-    def of(cls, nodes: np.ndarray, n_features: int) -> _BinnedTree:
-        numbers, is_leaf = nodes["node_no"], nodes["feature"] == LEAF
-        depths = node_depth(numbers)
-        tree = cls(*(np.zeros(1 << depths[-1], kind) for kind in (np.intp, np.uint8, float, np.intp)))
-        is_split, goes_right = ~is_leaf, ~nodes["missing_left"]
-        tree.threshold[:] = histograms.MAX_BINS
-        tree.threshold[numbers[is_split]] = (nodes["threshold"] - goes_right)[is_split]
-        tree.column[numbers[is_split]] = (nodes["feature"] + n_features * goes_right)[is_split]
-        bottom = (numbers << (depths[-1] - depths))[is_leaf] - len(tree.value)
-        tree.value[bottom], tree.slot[bottom] = nodes["value"][is_leaf], np.arange(len(bottom))
-        return tree
 
-    def positions(self, columns: np.ndarray) -> np.ndarray:
-        """Where each row ends in the bottom level, found by letting each node pick between its children."""
+    def values(self, columns: np.ndarray) -> np.ndarray:
+        """The value of each row's leaf, found by letting each node pick between its children."""
         width = len(self.value)
         if width == 1:
-            return np.zeros(columns.shape[1], np.intp)
+            return self.value.repeat(columns.shape[1])
         right = (columns[self.column] > self.threshold[:, None]).view(np.uint8)
         position = right[width // 2 :].astype(np.min_scalar_type(width - 1), copy=False)
         while (level := len(position) // 2) >= 1:
             under_left, under_right = position[::2], position[1::2] + width // level // 2
             position = np.maximum(under_left, right[level : 2 * level] * under_right)
-        return position[0].astype(np.intp)
+        return self.value.take(position[0])
+
+
+class _Codes:
+    """Bins cut at the edges of all fold models together, so that one code per value tells every model its bin."""
+
+    def __init__(self, edges: dict[int, np.ndarray]):
+        self.edges = [np.unique(of_feature) for of_feature in np.hstack(list(edges.values()))]
+        n_codes = max(map(len, self.edges))
+        self.type = np.min_scalar_type(n_codes)
+        self.last_codes = {fold: np.stack([*map(np.searchsorted, self.edges, own)]) for fold, own in edges.items()}
+        self.bins = {
+            fold: np.stack([np.searchsorted(last, np.arange(n_codes)) for last in own]).astype(np.uint8)
+            for fold, own in self.last_codes.items()
+        }
+
+    def complete(self, fold: int, tree: _Tree, other: float) -> _CompleteTree:
+        """A fold model's tree as it applies to codes. Leaves that have no value get the ``other``."""
+        depth = _depth(max(tree.splits, default=0)) + 1
+        width, last_codes = 1 << depth, self.last_codes[fold]
+        column, value = np.zeros(width, np.intp), np.full(width, other)
+        threshold = np.full(width, np.iinfo(self.type).max, self.type)
+        for node_no, (feature, last_bin, missing_left) in tree.splits.items():
+            column[node_no] = feature if missing_left else feature + len(last_codes)
+            threshold[node_no] = last_codes[feature, last_bin] - (not missing_left)
+        for node_no, own in tree.leaves.items():
+            value[(node_no << (depth - _depth(node_no))) - width] = own
+        return _CompleteTree(column, threshold, value)
+
+
+class _Block(NamedTuple):
+    """Some rows, with their margins under each fold model."""
 
+    codes: np.ndarray
+    fold: np.ndarray
+    label: np.ndarray
+    margins: dict[int, np.ndarray]
 
-class _Request(NamedTuple):
-    """One fold model's trees that the cached margins lack."""
+    def columns(self) -> np.ndarray:
+        """The codes, then the codes less one, in which that of missing values wraps around to lie above all."""
+        return np.concatenate([self.codes, self.codes - 1])
 
-    finished: list[_BinnedTree]
-    growing: list[_BinnedTree]
+    def after(self, trees: dict[int, list[_CompleteTree]]) -> _Block:
+        columns = self.columns()
+        margins = {fold: sum((tree.values(columns) for tree in own), self.margins[fold]) for fold, own in trees.items()}
+        return self._replace(margins=margins)
 
 
 def _add_by_fold(first: _Histograms, second: _Histograms) -> _Histograms:
-    return first | second | {fold: first[fold] + second[fold] for fold in first.keys() & second.keys()}
+    return {fold: first[fold] + second[fold] for fold in first}
 
 
 class _Margins:
@@ -114,19 +141,21 @@ class _Margins:
     query for each would take longer than many of the passes themselves.
     """
 
-    def __init__(self, data: TrainingSet, edges: dict[int, np.ndarray], biases: dict[int, float], fan_in: int):
+    def __init__(self, passes: Passes, codes: _Codes, biases: dict[int, float], fan_in: int):
+        edges, code_type = codes.edges, codes.type
+
         def to_blocks(batches: Iterator[Batch]) -> Iterator[tuple[int, _Block]]:
             for rows in (piece for batch in batches for piece in batch.pieces(BLOCK_ROWS)):
-                fold = int(rows.fold[0])
-                margin = np.full(len(rows.label), biases[fold])
-                yield fold, _Block(fold, histograms.to_bins(rows.x, edges[fold]), rows.label, margin)
+                margins = {fold: np.full(len(rows.label), bias) for fold, bias in biases.items()}
+                yield 0, _Block(histograms.to_bins(rows.x, edges, code_type), rows.fold, rows.label, margins)
 
-        self.spark = data.rows.sparkSession
+        self.spark = passes.rows.sparkSession
         shared_folder(self.spark)
-        rows, n_tasks = rows_per_model(data, list(edges), MIN_TASK_ROWS)
-        blocks = map_batches(rows, to_blocks).rdd.map(lambda message: pickle.loads(message.content))
-        self.reduce_depth = math.ceil(math.log(n_tasks, fan_in))
+        blocks = map_batches(passes.rows, to_blocks).rdd.map(lambda message: pickle.loads(message.content))
+        self.reduce_depth = math.ceil(math.log(passes.n_tasks, fan_in))
         self.cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+        # Filled now, while the rows that they come from are still cached.
+        blocks.count()
         self.checkpoints: list[RDD] = []
         self.n_refreshes = 0
 
@@ -137,14 +166,14 @@ class _Margins:
         self._release(keep=0)
 
     def total(self, measure: Callable[[Iterator[_Block]], _Histograms]) -> _Histograms:
-        partials = self.cached[-1].mapPartitions(ShortTask(lambda blocks: [measure(blocks)]))
+        partials = self.cached[-1].mapPartitions(lambda blocks: [measure(blocks)])
         result = partials.treeReduce(_add_by_fold, self.reduce_depth)
         self._release(keep=1)
         return result
 
-    def refresh(self, trees: dict[int, list[_BinnedTree]]) -> None:
+    def refresh(self, trees: dict[int, list[_CompleteTree]]) -> None:
         """Adds finished trees to the margins. The next pass computes and caches the result."""
-        updated = self.cached[-1].map(ShortTask(lambda block: block.after(trees[block.fold])))
+        updated = self.cached[-1].map(lambda block: block.after(trees))
         updated.persist(StorageLevel.MEMORY_AND_DISK)
         self.cached.append(updated)
         self.n_refreshes += 1
@@ -166,10 +195,6 @@ class Boosting(Learner):
 
     Leaves always take a Newton step. Splits minimise the squared error of the residuals, or, with
     ``second_order``, maximise the second-order gain and learn a side for missing values.
-
-    With ``overlap`` above 1 that many trees grow at once, each a level behind the one before, which divides
-    the number of passes by as much. A split is then chosen while the trees just before it still lack their
-    last levels. Every split still sees all rows, and a tree's leaves are fixed only once all earlier trees are.
     """
 
     is_classifier: bool
@@ -180,12 +205,10 @@ class Boosting(Learner):
     leaf_penalty: float = 0.0
     min_child_weight: float = 1.0
     n_bins: int = histograms.MAX_BINS
-    overlap: int = 1
 
     def __post_init__(self) -> None:
-        check_ensemble_size(self.n_trees, self.max_depth)
-        if self.overlap < 1 or self.max_depth > MAX_DEPTH:
-            raise ValueError(f"boosting needs an overlap of at least 1 and a depth of at most {MAX_DEPTH}")
+        if self.n_trees < 1 or not 1 <= (self.max_depth or 0) <= MAX_DEPTH:
+            raise ValueError(f"boosting needs at least one tree, and a depth of at least 1 and at most {MAX_DEPTH}")
 
     @property
     def routes_missing(self) -> bool:
@@ -207,25 +230,56 @@ class Boosting(Learner):
         curvature = sums[:, self.n_channels - 1] + self.leaf_penalty
         return self.learning_rate * sums[:, 0] / np.where(curvature > 1e-12, curvature, np.inf)
 
-    def fit(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, Model]:
-        edges = histograms.bin_edges(data, folds, self.n_bins)
+    def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
+        rows, n_features = data.numeric_rows(folds), len(data.features)
         biases = {fold: self._start(data.label_mean(fold)) for fold in folds}
-        boosters = {fold: _Booster(self, len(data.features)) for fold in folds}
-        histogram_bytes = 8 * len(folds) * 2**self.max_depth * self.n_channels * len(data.features) * self.n_bins
+        histogram_bytes = 8 * len(folds) * 2**self.max_depth * self.n_channels * n_features * self.n_bins
         fan_in = max(2, min(REDUCE_FAN_IN, REDUCE_BYTES // histogram_bytes))
-        with _Margins(data, edges, biases, fan_in) as margins:
-            n_passes = 0
-            while any(len(booster.finished) < self.n_trees for booster in boosters.values()):
-                if n_passes and n_passes % PASSES_PER_REFRESH == 0:
-                    margins.refresh({fold: booster.hand_over() for fold, booster in boosters.items()})
-                requests = {fold: booster.next_request() for fold, booster in boosters.items()}
-                for fold, totals in margins.total(partial(self._measure, requests)).items():
-                    boosters[fold].apply(histograms.best_splits(totals, self.leaf_penalty, self.min_child_weight))
-                n_passes += 1
-        return {
-            fold: self._model(data.features, booster.nodes(edges[fold]), biases[fold])
-            for fold, booster in boosters.items()
+        with Passes(*spread(rows, task_count(rows, data.n_train(*folds), MIN_TASK_ROWS / len(folds)))) as passes:
+            edges = histograms.bin_edges(passes, folds, n_features, self.n_bins)
+            codes = _Codes(edges)
+            margins = _Margins(passes, codes, biases, fan_in)
+        with margins:
+            for fold, trees in self._boost(margins, codes, folds):
+                yield fold, self._model(data.features, _node_table(trees, edges[fold]), biases[fold])
+
+    def _boost(self, margins: _Margins, codes: _Codes, folds: Sequence[int]) -> Iterator[tuple[int, list[_Tree]]]:
+        """Runs passes until every fold model has its trees. The models need not keep step with each other."""
+        growers = {fold: _Grower(self) for fold in folds}
+        recent: dict[int, list[_CompleteTree]] = {fold: [] for fold in folds}
+        for pass_no in itertools.takewhile(lambda _: growers, itertools.count(1)):
+            if pass_no % PASSES_PER_REFRESH == 0:
+                margins.refresh(recent)
+                recent = {fold: [] for fold in growers}
+            probes = {fold: codes.complete(fold, grower.probe, other=-1) for fold, grower in growers.items()}
+            for fold, totals in margins.total(partial(self._measure, codes.bins, recent, probes)).items():
+                if tree := growers[fold].advance(totals):
+                    recent[fold].append(codes.complete(fold, tree, other=0.0))
+                if len(growers[fold].trees) == self.n_trees:
+                    del recent[fold]
+                    yield fold, growers.pop(fold).trees
+
+    def _measure(
+        self,
+        bins: dict[int, np.ndarray],
+        recent: dict[int, list[_CompleteTree]],
+        probes: dict[int, _CompleteTree],
+        blocks: Iterator[_Block],
+    ) -> _Histograms:
+        """One partition's histograms. A probe tells each row which of its model's histograms it counts in, if any."""
+        totals = {
+            fold: np.zeros((probe.value.max() + 1, self.n_channels, len(bins[fold]), self.n_bins))
+            for fold, probe in probes.items()
         }
+        for block in blocks:
+            columns = block.columns()
+            for fold, margin in block.after(recent).margins.items():
+                slot = probes[fold].values(columns)
+                rows = np.flatnonzero((slot >= 0) & (block.fold != fold))
+                row_bins = map(np.take, bins[fold], block.codes.take(rows, axis=1))
+                channels = self.channels(block.label[rows], margin[rows])
+                histograms.add_histograms(totals[fold], slot[rows], row_bins, channels)
+        return totals
 
     def restore(self, saved: Parameters) -> TreeModel:
         return self._model(saved.feature_names, read_nodes(saved), saved.bias)
@@ -236,86 +290,103 @@ class Boosting(Learner):
     def _model(self, features: tuple[str, ...], nodes: np.ndarray, bias: float) -> TreeModel:
         return TreeModel(features, nodes, bias, log_odds=self.is_classifier, routes_missing=self.routes_missing)
 
-    def _measure(self, requests: dict[int, _Request], blocks: Iterator[_Block]) -> _Histograms:
-        """One partition's histograms for every leaf of every growing tree."""
-        totals: _Histograms = {}
-        for block in blocks:
-            finished, growing = requests[block.fold]
-            ends = np.cumsum([tree.slot.max() + 1 for tree in growing])
-            if growing and block.fold not in totals:
-                totals[block.fold] = np.zeros((ends[-1], self.n_channels, len(block.bins), self.n_bins))
-            columns, margin = block.columns(), block.after(finished).margin
-            for tree, (first, end) in zip(growing, itertools.pairwise([0, *ends])):
-                position, channels = tree.positions(columns), self.channels(block.label, margin)
-                histograms.add_histograms(totals[block.fold][first:end], tree.slot[position], block.bins, channels)
-                margin = margin + tree.value[position]
-        return totals
-
 
-class _Booster:
-    """The trees of one fold model during a fit. Until it ends, thresholds are bin numbers."""
-
-    def __init__(self, settings: Boosting, n_features: int):
-        self.settings, self.n_features = settings, n_features
-        self.finished: list[np.ndarray] = []
-        self.recent: list[_BinnedTree] = []
-        self.growing = new_leaves([])
-        self.levels_grown: list[int] = []
+class _Open(NamedTuple):
+    """A node whose split is still to be chosen: the ``path`` of splits to it, and its parent's histogram."""
+
+    path: tuple
+    is_heavier: bool = False
+    parent: np.ndarray | None = None
+
+
+class _Grower:
+    """Grows the trees of one fold model. ``probe`` is the tree whose numbered leaves the next pass must measure."""
+
+    def __init__(self, settings: Boosting):
+        self.settings = settings
+        self.trees: list[_Tree] = []
+        self._last_splits: dict[tuple, _Split] = {}
+        self._start_tree()
+
+    def advance(self, totals: np.ndarray) -> _Tree | None:
+        """Takes the probe's histograms, and returns the growing tree if they finish it."""
+        try:
+            self.probe = self._steps.send(totals)
+        except StopIteration as finished:
+            self.trees.append(finished.value)
+            self._start_tree()
+            return self.trees[-1]
+        return None
+
+    def _start_tree(self) -> None:
+        # With a high learning rate the root changes from tree to tree, and guessing it would only waste histograms.
+        if len({tree.splits.get(1) for tree in self.trees[-2:]}) > 1:
+            self._last_splits.pop((), None)
+        self._steps = self._grow()
+        self.probe = next(self._steps)
+
+    def _grow(self) -> Generator[_Tree, np.ndarray, _Tree]:
+        tree, frontier = _Tree({}, {}), {1: _Open(())}
+        while frontier:
+            guesses = dict(guess for node_no, node in frontier.items() for guess in self._guesses(node_no, node.path))
+            plain = [node_no for node_no in frontier if node_no not in guesses]
+            derived = [node_no for node_no in plain if frontier[node_no].is_heavier or node_no ^ 1 in guesses]
+            below = [child for node_no in guesses for child in (2 * node_no, 2 * node_no + 1) if child not in guesses]
+            measured = sorted({*plain, *below} - {*derived})
+            totals = yield _Tree(tree.splits | guesses, {node_no: slot for slot, node_no in enumerate(measured)})
+
+            known = dict(zip(measured, totals))
+            for node_no in sorted(guesses, reverse=True):
+                known[node_no] = known[2 * node_no] + known[2 * node_no + 1]
+            for node_no in derived:
+                known[node_no] = histograms.difference(frontier[node_no].parent, known[node_no ^ 1])
+            level, frontier = frontier, {}
+            while level:
+                children, level = self._split(tree, level, known), {}
+                for node_no, child in children.items():
+                    was_guessed = guesses.get(node_no // 2) == tree.splits[node_no // 2]
+                    (level if was_guessed else frontier)[node_no] = child
+        return tree
 
-    @property
-    def open_leaves(self) -> np.ndarray:
-        return np.flatnonzero(self.growing["feature"] == LEAF)
-
-    def next_request(self) -> _Request:
-        """Starts another tree if there is room for one, and describes the next pass."""
-        n_started = len(self.finished) + len(self.levels_grown)
-        if len(self.levels_grown) < self.settings.overlap and n_started < self.settings.n_trees:
-            self.growing = np.concatenate([self.growing, new_leaves(n_started)])
-            self.levels_grown.append(0)
-        bounds = itertools.pairwise([*np.flatnonzero(self.growing["node_no"] == 1), len(self.growing)])
-        return _Request(self.recent, [_BinnedTree.of(self.growing[a:b], self.n_features) for a, b in bounds])
-
-    def hand_over(self) -> list[_BinnedTree]:
-        """The finished trees that the cached margins do not include yet."""
-        recent, self.recent = self.recent, []
-        return recent
-
-    def apply(self, splits: np.ndarray) -> None:
-        """Splits the open leaves, and closes the oldest tree if it is at full depth or has stopped growing."""
-        leaves, leaf_values = self.open_leaves, self.settings.leaf_values
-        self.growing["value"][leaves] = leaf_values(splits["totals"])
-        self.growing["weight"][leaves] = splits["totals"][:, 1]
-        at, found = leaves[splits["found"]], splits[splits["found"]]
-        values = leaf_values(histograms.child_sums(found))
-        oldest_grew = (self.growing["tree_no"][at] == len(self.finished)).any()
-        self.growing = sort_nodes(
-            histograms.split_leaves(self.growing, at, found, found["choice"], found["bin"], values)
-        )
-        self.levels_grown = [levels + 1 for levels in self.levels_grown]
-        if self.levels_grown[0] == self.settings.max_depth or not oldest_grew:
-            size = np.count_nonzero(self.growing["tree_no"] == len(self.finished))
-            oldest, self.growing = np.split(self.growing, [size])
-            self.finished.append(self._prune(oldest.copy()))
-            self.recent.append(_BinnedTree.of(self.finished[-1], self.n_features))
-            self.levels_grown.pop(0)
-
-    def _prune(self, tree: np.ndarray) -> np.ndarray:
-        """Undoes splits whose child has become too light since it was chosen, as can happen with overlap."""
-        penalty = self.settings.leaf_penalty
-        while True:
-            is_leaf, numbers = tree["feature"] == LEAF, tree["node_no"]
-            parent = numbers[is_leaf & (tree["weight"] < self.settings.min_child_weight)].max(initial=0) // 2
-            if not parent:
-                return tree
-            levels_down = node_depth(numbers) - node_depth(parent)
-            below = (levels_down > 0) & (numbers >> np.maximum(levels_down, 0) == parent)
-            merged = tree[below & is_leaf]
-            weight = merged["weight"].sum()
-            value = merged["value"] @ (merged["weight"] + penalty) / (weight + penalty)
-            tree[numbers == parent] = new_leaves(tree["tree_no"][0], parent, value, weight)
-            tree = tree[~below]
-
-    def nodes(self, edges: np.ndarray) -> np.ndarray:
-        nodes = np.concatenate(self.finished)
-        histograms.unbin_thresholds(nodes, edges)
-        return nodes
+    def _guesses(self, node_no: int, path: tuple) -> Iterator[tuple[int, _Split]]:
+        """The splits last chosen at the end of this path and below it."""
+        if split := self._last_splits.get(path):
+            yield node_no, split
+            for side in (0, 1):
+                yield from self._guesses(2 * node_no + side, (path, split, side))
+
+    def _split(self, tree: _Tree, level: dict[int, _Open], known: _Histograms) -> dict[int, _Open]:
+        """Settles these nodes, and returns those of their children that may split again."""
+        settings, children = self.settings, {}
+        stacked = np.stack([known[node_no] for node_no in level])
+        best = histograms.best_splits(stacked, settings.leaf_penalty, settings.min_child_weight)
+        sums = histograms.child_sums(best)
+        values, child_values = settings.leaf_values(best["totals"]), settings.leaf_values(sums)
+        choices = best[["gains", "choice", "bin", "missing_left"]].tolist()
+        for at, ((node_no, node), (gains, *choice)) in enumerate(zip(level.items(), choices)):
+            if not gains:
+                tree.leaves[node_no] = values[at]
+                continue
+            split = tree.splits[node_no] = _Split(*choice)
+            left, right = sums[2 * at, 1], sums[2 * at + 1, 1]
+            if _depth(node_no) + 1 == settings.max_depth or max(left, right) < 2 * settings.min_child_weight:
+                tree.leaves.update({2 * node_no + side: child_values[2 * at + side] for side in (0, 1)})
+                continue
+            self._last_splits[node.path] = split
+            for side, is_heavier in enumerate((left >= right, left < right)):
+                children[2 * node_no + side] = _Open((node.path, split, side), is_heavier, known[node_no])
+        return children
+
+
+def _node_table(trees: Sequence[_Tree], edges: np.ndarray) -> np.ndarray:
+    rows = [
+        (tree_no, node_no, tree.leaves.get(node_no, 0.0), *tree.splits.get(node_no, (LEAF, 0, False)))
+        for tree_no, tree in enumerate(trees)
+        for node_no in sorted(tree.splits | tree.leaves)
+    ]
+    check_model_size(len(rows))
+    tree_no, node_no, value, *split = map(np.array, zip(*rows))
+    nodes = new_leaves(tree_no, node_no, value)
+    nodes["feature"], nodes["threshold"], nodes["missing_left"] = split
+    histograms.unbin_thresholds(nodes, edges)
+    return linked(nodes, 2 * node_no)

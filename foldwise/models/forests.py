@@ -1,9 +1,10 @@
 """Random forests (Breiman, 2001) and extremely randomised trees (Geurts et al., 2006).
 
 All trees of all fold models grow together, level by level, as in PLANET (Panda et al., 2009). A large node is
-split from statistics summed over the partitions. Once a node holds few enough rows, those rows are shuffled to
-one task, which finishes its subtree. Random draws depend only on the seed, the tree, and the node or row, so
-the forest is the same wherever that hand-over happens.
+split from statistics summed over the partitions. Once a node holds few enough rows, those rows may be shuffled to
+one task, which finishes its subtree. That sends a row once per tree, so it is done only within a fixed number of
+bytes; beyond it, all levels are summed. Random draws depend only on the seed, the tree, and the node or row, so the
+forest is the same wherever that hand-over happens.
 """
 
 from __future__ import annotations
@@ -22,11 +23,14 @@ from foldwise.models import histograms
 from foldwise.models.base import Learner, Model, Parameters
 from foldwise.models.passes import Batch, Passes, balanced_rows, no_totals
 from foldwise.models.training_set import TrainingSet
-from foldwise.models.trees import Router, TreeModel, check_ensemble_size, new_leaves, node_depth, read_nodes, sort_nodes
+from foldwise.models.trees import Router, TreeModel, check_model_size, new_leaves, read_nodes, sort_nodes, take_nodes
 
 # A node is handed over once it has at most this many feature values and this share of the training rows.
 SUBTREE_VALUES = 2**20
 SUBTREE_SHARE = 0.4
+# The most that is handed over for one fold model, and what a row takes besides its features.
+HANDOVER_BYTES = 2**30
+_ROW_BYTES = 13
 # How many numbers of node statistics a task holds at a time; a wider level takes several passes.
 STATISTICS_PER_PASS = 2**24
 # Fold models grow together as far as their nodes, which are collected at the end, stay below this number.
@@ -66,7 +70,8 @@ class _Statistic(NamedTuple):
     finish: Callable[[np.ndarray], np.ndarray] = np.asarray
 
 
-_Measure = Callable[[_Statistic], np.ndarray]
+# Takes a statistic for some of the nodes that are being split, given by their places among them.
+_Measure = Callable[[_Statistic, np.ndarray], np.ndarray]
 
 
 def _add_binned(candidates: np.ndarray, totals: np.ndarray, sample: _Sample) -> None:
@@ -79,8 +84,12 @@ def _add_binned(candidates: np.ndarray, totals: np.ndarray, sample: _Sample) ->
 
 
 def _add_extremes(totals: np.ndarray, sample: _Sample) -> None:
+    """The range of each feature, and last that of the label."""
     slots, firsts, _ = sample.runs()
-    low, high = (extreme.reduceat(sample.x, firsts, axis=1).T for extreme in (np.minimum, np.maximum))
+    low, high = (
+        np.vstack([extreme.reduceat(sample.x, firsts, axis=1), extreme.reduceat(sample.label, firsts)]).T
+        for extreme in (np.minimum, np.maximum)
+    )
     totals[slots] = np.maximum(totals[slots], np.stack([-low, high], axis=1))
 
 
@@ -100,19 +109,21 @@ def _add_sides(thresholds: np.ndarray, totals: np.ndarray, sample: _Sample) -> N
 class Forest(Learner):
     """A classifier tries about the square root of the features at each split, and a regressor all of them.
 
-    ``max_depth`` keeps the size of the model independent of the size of the table.
+    ``max_depth`` keeps the size of the model independent of the size of the table. With None, nodes split until
+    their rows share one label or cannot be told apart.
     """
 
     is_classifier: bool
     n_trees: int
-    max_depth: int = 12
+    max_depth: int | None = 12
     seed: int = 7
 
     def __post_init__(self) -> None:
-        check_ensemble_size(self.n_trees, self.max_depth)
+        if self.n_trees < 1 or (self.max_depth is not None and self.max_depth < 1):
+            raise ValueError("a forest needs at least one tree and a depth of at least 1")
 
     @abstractmethod
-    def edges(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, np.ndarray]:
+    def edges(self, passes: Passes, folds: Sequence[int], n_features: int) -> dict[int, np.ndarray]:
         """The bin edges of each fold model, or nothing if splits use the values themselves."""
 
     @abstractmethod
@@ -121,25 +132,29 @@ class Forest(Learner):
 
     @abstractmethod
     def choose(self, luck: np.ndarray, measure: _Measure) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each node's split, feature and threshold, given two uniform draws per node and feature."""
+        """Each node's split, feature and threshold, given two uniform draws per node and feature.
+
+        A split is made if it ``gains``, which here includes parting unequal labels without a drop in error.
+        """
 
     def n_candidates(self, n_features: int) -> int:
         return round(math.sqrt(n_features)) if self.is_classifier else n_features
 
-    def fit(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, Model]:
-        at_once = max(1, NODES_PER_FIT // (self.n_trees * 2 ** (self.max_depth + 1)))
-        groups = (self._fit_together(data, folds[at : at + at_once]) for at in range(0, len(folds), at_once))
-        return {fold: model for models in groups for fold, model in models.items()}
+    def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
+        most_leaves = min(2 ** (self.max_depth or math.inf), max(map(data.n_train, folds)))
+        at_once = max(1, NODES_PER_FIT // (self.n_trees * 2 * most_leaves))
+        for at in range(0, len(folds), at_once):
+            yield from self._fit_together(data, folds[at : at + at_once]).items()
 
     def _fit_together(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, Model]:
+        n_features = len(data.features)
         # Centred labels keep squared sums from swamping the differences between splits.
         centres = [0.0 if self.is_classifier else data.label_mean(fold) for fold in folds]
-        grower = _Grower(self, list(folds), len(data.features), self.edges(data, folds), centres)
-        limit = min(SUBTREE_VALUES / len(data.features), SUBTREE_SHARE * min(map(data.n_train, folds)))
         with Passes(*balanced_rows(data, folds)) as passes:
-            rows = _SpreadRows(grower, passes)
+            grower = _Grower(self, list(folds), n_features, self.edges(passes, folds, n_features), centres)
+            rows, limit = _SpreadRows(grower, passes), grower.handover_rows(max(map(data.n_train, folds)))
             nodes = grower.grow(new_leaves(np.arange(len(folds) * self.n_trees), weight=np.inf), rows, limit)
-            nodes = sort_nodes(rows.finish_subtrees(nodes, limit))
+            nodes = rows.finish_subtrees(nodes, limit)
         return {
             fold: TreeModel(data.features, grower.model_nodes(nodes, index), averaged=True)
             for index, fold in enumerate(folds)
@@ -155,17 +170,28 @@ class RandomForest(Forest):
 
     n_bins: int = 64
 
-    def edges(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, np.ndarray]:
-        return histograms.bin_edges(data, folds, self.n_bins)
+    def edges(self, passes: Passes, folds: Sequence[int], n_features: int) -> dict[int, np.ndarray]:
+        return histograms.bin_edges(passes, folds, n_features, self.n_bins)
 
     def row_weights(self, tree: int, keys: np.ndarray) -> np.ndarray:
         return draws.poisson(1, self.seed, tree, keys).astype(np.uint8)
 
     def choose(self, luck: np.ndarray, measure: _Measure) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        candidates = np.argsort(luck[0])[:, : self.n_candidates(luck.shape[-1])]
-        shape = (2, candidates.shape[1], self.n_bins)
-        splits = measure(_Statistic(partial(_add_binned, candidates), shape, finish=histograms.best_splits))
-        return splits, candidates[np.arange(len(splits)), splits["choice"]], splits["bin"]
+        order, n_candidates = np.argsort(luck[0]), self.n_candidates(luck.shape[-1])
+        splits, features = np.zeros(len(order), histograms.SPLIT), np.zeros(len(order), int)
+        # A node of two classes in which all candidates are constant goes on to the next features.
+        pending = np.arange(len(order))
+        for start in range(0, order.shape[1], n_candidates):
+            candidates = order[pending, start : start + n_candidates]
+            shape = (2, candidates.shape[1], self.n_bins)
+            found = measure(_Statistic(partial(_add_binned, candidates), shape, finish=histograms.best_splits), pending)
+            is_mixed = self.is_classifier & (found["totals"][:, 0] % np.maximum(found["totals"][:, 1], 1) > 0)
+            found["gains"] |= is_mixed & found["exists"]
+            splits[pending], features[pending] = found, candidates[np.arange(len(found)), found["choice"]]
+            pending = pending[is_mixed & ~found["exists"]]
+            if not len(pending):
+                break
+        return splits, features, splits["bin"]
 
 
 @dataclass(frozen=True)
@@ -174,23 +200,24 @@ class ExtraTrees(Forest):
 
     n_bins = 3
 
-    def edges(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, np.ndarray]:
+    def edges(self, passes: Passes, folds: Sequence[int], n_features: int) -> dict[int, np.ndarray]:
         return {}
 
     def row_weights(self, tree: int, keys: np.ndarray) -> np.ndarray:
         return np.ones(len(keys), np.uint8)
 
     def choose(self, luck: np.ndarray, measure: _Measure) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        n_features = luck.shape[-1]
-        extremes = measure(_Statistic(_add_extremes, (2, n_features), np.maximum))
-        low, high = -extremes[:, 0], extremes[:, 1]
-        thresholds = (low + luck[1] * (high - low)).astype(np.float32)
-        thresholds = np.where(thresholds < high, thresholds, low.astype(np.float32))
-        sides = measure(_Statistic(partial(_add_sides, thresholds), (2, n_features, self.n_bins)))
+        _, n_nodes, n_features = luck.shape
+        node = np.arange(n_nodes)
+        extremes = measure(_Statistic(_add_extremes, (2, n_features + 1), np.maximum), node)
+        low, high = -extremes[:, 0, :-1], extremes[:, 1, :-1]
+        thresholds = (1 - luck[1]) * low + luck[1] * high
+        thresholds = np.where((low < thresholds) & (thresholds < high), thresholds, low)
+        sides = measure(_Statistic(partial(_add_sides, thresholds), (2, n_features, self.n_bins)), node)
         # A feature that is constant in the node is drawn only when no other is left.
         candidates = np.argsort(luck[0] + (low >= high))[:, : self.n_candidates(n_features)]
-        node = np.arange(len(candidates))
         splits = histograms.best_splits(sides[node[:, None], :, candidates].swapaxes(1, 2))
+        splits["gains"] = splits["exists"] & (-extremes[:, 0, -1] < extremes[:, 1, -1])
         feature = candidates[node, splits["choice"]]
         return splits, feature, thresholds[node, feature]
 
@@ -206,7 +233,14 @@ class _Grower:
     centres: list[float]
 
     def can_split(self, nodes: np.ndarray) -> np.ndarray:
-        return (nodes["weight"] > 1) & (node_depth(nodes["node_no"]) < self.forest.max_depth)
+        return (nodes["weight"] > 1) & (nodes["depth"] < (self.forest.max_depth or math.inf))
+
+    def handover_rows(self, n_train: int) -> float:
+        """The size up to which a node is finished in one task; 0 if that would shuffle too many bytes."""
+        row_bytes = _ROW_BYTES + self.n_features * (1 if self.edges else 8)
+        if n_train * self.forest.n_trees * row_bytes > HANDOVER_BYTES:
+            return 0.0
+        return min(SUBTREE_VALUES / self.n_features, SUBTREE_SHARE * n_train)
 
     def grow(self, nodes: np.ndarray, rows: _SpreadRows | _GatheredRows, above: float = 0.0) -> np.ndarray:
         """Splits the given leaves and their descendants, as long as they hold more than ``above`` rows."""
@@ -218,13 +252,14 @@ class _Grower:
             first, width = len(nodes), max(1, STATISTICS_PER_PASS // per_node)
             for start in range(0, len(frontier), width):
                 nodes = self._split(nodes, frontier[start : start + width], rows)
+                check_model_size(len(nodes) // len(self.folds))
         return nodes
 
     def _split(self, nodes: np.ndarray, at: np.ndarray, rows: _SpreadRows | _GatheredRows) -> np.ndarray:
         tree, node = nodes["tree_no"][at, None] % self.forest.n_trees, nodes["node_no"][at, None]
         luck = draws.uniform(self.forest.seed, tree, node, np.arange(2 * self.n_features).reshape(2, 1, -1))
         splits, feature, threshold = self.forest.choose(luck, rows.measure(nodes, at))
-        found, totals = splits["found"], splits["totals"]
+        found, totals = splits["gains"], splits["totals"]
         nodes["value"][at] = totals[:, 0] / np.maximum(totals[:, 1], 1)
         # Split or not, a node that has been tried gives up its weight, so that it is not tried again.
         nodes["weight"][at] = 0
@@ -238,10 +273,7 @@ class _Grower:
         for model in np.unique(models):
             rows = batch.training(self.folds[model])
             label = rows.label - self.centres[model]
-            if self.edges:
-                x = histograms.to_bins(rows.x, self.edges[self.folds[model]])
-            else:
-                x = rows.x.clip(np.finfo(np.float32).min, np.finfo(np.float32).max).astype(np.float32)
+            x = histograms.to_bins(rows.x, self.edges[self.folds[model]]) if self.edges else rows.x
             own = slice(*np.searchsorted(models, [model, model + 1]))
             for tree, leaf in zip(targets.trees[own], targets.router.leaves(x, own)):
                 weight = self.forest.row_weights(tree % self.forest.n_trees, rows.key)
@@ -251,7 +283,8 @@ class _Grower:
 
     def model_nodes(self, nodes: np.ndarray, model: int) -> np.ndarray:
         """One fold model's trees, in the units of the features and the label."""
-        own = nodes.compress(nodes["tree_no"] // self.forest.n_trees == model)
+        own = sort_nodes(take_nodes(nodes, np.flatnonzero(nodes["tree_no"] // self.forest.n_trees == model)))
+        check_model_size(len(own))
         own["tree_no"] %= self.forest.n_trees
         own["value"] += self.centres[model]
         if self.edges:
@@ -271,8 +304,8 @@ class _Targets:
 
     def __init__(self, nodes: np.ndarray, at: np.ndarray):
         self.trees = np.unique(nodes["tree_no"][at])
-        needed = np.isin(nodes["tree_no"], self.trees)
-        self.router, self.slots = Router(nodes.compress(needed)), _slots(nodes, at)[needed]
+        needed = np.flatnonzero(np.isin(nodes["tree_no"], self.trees))
+        self.router, self.slots = Router(take_nodes(nodes, needed)), _slots(nodes, at)[needed]
 
 
 class _SpreadRows:
@@ -282,7 +315,7 @@ class _SpreadRows:
         self.grower, self.passes = grower, passes
 
     def measure(self, nodes: np.ndarray, at: np.ndarray) -> _Measure:
-        return partial(self._aggregate, _Targets(nodes, at), len(at))
+        return lambda statistic, some: self._aggregate(_Targets(nodes, at[some]), len(some), statistic)
 
     def _aggregate(self, targets: _Targets, n_slots: int, statistic: _Statistic) -> np.ndarray:
         grower = self.grower
@@ -316,7 +349,14 @@ class _SpreadRows:
 
         n_bundles, n_cores = bundle_of[-1] + 1, self.passes.rows.sparkSession.sparkContext.defaultParallelism
         n_reducers = max(min(n_bundles, n_cores), math.ceil(n_bundles / _BUNDLES_PER_TASK))
-        return np.concatenate([np.delete(nodes, at), *self.passes.shuffle(deal, grow_bundle, int(n_reducers))])
+        parts, n_nodes = [nodes], len(nodes)
+        places = np.split(at, np.flatnonzero(np.diff(bundle_of)) + 1)
+        for own, grown in zip(places, self.passes.shuffle(deal, grow_bundle, int(n_reducers)), strict=True):
+            grown["left"] += n_nodes - len(own)
+            nodes[own] = grown[: len(own)]
+            parts.append(grown[len(own) :])
+            n_nodes += len(parts[-1])
+        return np.concatenate(parts)
 
 
 class _GatheredRows:
@@ -329,11 +369,14 @@ class _GatheredRows:
         if len(nodes) != self.n_nodes:
             self.rows = self.rows._replace(slot=Router(nodes).descend(self.rows.slot, self.rows.x, 1))
             self.n_nodes = len(nodes)
-        sample = self.rows._replace(slot=_slots(nodes, at)[self.rows.slot]).by_slot()
+        everything = self._sample(nodes, at)
 
-        def measure(statistic: _Statistic) -> np.ndarray:
-            totals = no_totals((len(at), *statistic.shape), statistic.combine)
-            statistic.add(totals, sample)
+        def measure(statistic: _Statistic, some: np.ndarray) -> np.ndarray:
+            totals = no_totals((len(some), *statistic.shape), statistic.combine)
+            statistic.add(totals, everything if len(some) == len(at) else self._sample(nodes, at[some]))
             return statistic.finish(totals)
 
         return measure
+
+    def _sample(self, nodes: np.ndarray, at: np.ndarray) -> _Sample:
+        return self.rows._replace(slot=_slots(nodes, at)[self.rows.slot]).by_slot()

@@ -9,62 +9,49 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import is_finite
-from foldwise.models.training_set import TrainingSet
-from foldwise.models.trees import LEAF, new_leaves
+from foldwise.models.passes import Passes
+from foldwise.models.quantiles import value_ranges
+from foldwise.models.trees import LEAF, child_numbers, new_leaves
 
 MISSING_BIN = 0
 MAX_BINS = 255
-# Bin edges are quantiles of about this many training rows, picked by key; splits are judged on all rows.
-EDGE_ROWS = 30_000
+# Bins are put together from ranges of values that are this many times finer.
+_RANGES_PER_BIN = 2
 # Scores this close count as equal, so that the order of floating-point sums cannot change a tree.
 _TIE = 1e-12
 _CELLS_AT_ONCE = 2**14
 
+# A split ``exists`` if both children can be heavy enough, and ``gains`` if it also improves on the node.
 # ``totals`` are the node's sums per channel, and ``left`` those of its left child.
 SPLIT = np.dtype(
-    [("found", "?"), ("missing_left", "?"), ("choice", "i4"), ("bin", "i4"), ("left", "f8", 3), ("totals", "f8", 3)]
+    [
+        ("exists", "?"),
+        ("gains", "?"),
+        ("missing_left", "?"),
+        ("choice", "i4"),
+        ("bin", "i4"),
+        ("left", "f8", 3),
+        ("totals", "f8", 3),
+    ]
 )
 
 
-def bin_edges(data: TrainingSet, folds: Sequence[int], n_bins: int) -> dict[int, np.ndarray]:
-    """Per fold model, the upper edge of each bin of each feature, from that model's training rows alone."""
+def bin_edges(passes: Passes, folds: Sequence[int], n_features: int, n_bins: int) -> dict[int, np.ndarray]:
+    """Per fold model, the upper edge of each bin of each feature, from all of that model's training rows."""
     if not 3 <= n_bins <= MAX_BINS:
         raise ValueError(f"the number of bins must lie between 3 and {MAX_BINS}")
-    n_features, n_edges = len(data.features), n_bins - 2
-    limits = {fold: min(1.0, EDGE_ROWS / data.n_train(fold)) * 2.0**53 for fold in folds}
-    draw = "shiftrightunsigned(key, 11)"
-    models = ", ".join(f"if(fold != {fold} AND {draw} < {limit:.0f}L, {fold}, null)" for fold, limit in limits.items())
-    shares = ", ".join(f"{step / n_edges}D" for step in range(n_edges))
-    quantiles = (
-        data.numeric_rows(folds)
-        .where(f"{draw} < {max(limits.values()):.0f}L")
-        .selectExpr(
-            f"array_compact(array({models})) AS models",
-            f"posexplode(array({', '.join(f'x{position}' for position in range(n_features))})) AS (feature, x)",
-        )
-        .where(is_finite(F.col("x")))
-        .selectExpr("explode(models) AS model", "feature", "x")
-        .groupBy("model", "feature", "x")
-        .count()
-        .groupBy("model", "feature")
-        .agg(F.expr(f"percentile(x, array({shares}), count)"))
-        .collect()
-    )
     edges = {fold: np.full((n_features, n_bins), np.inf) for fold in folds}
-    for model, feature, values in quantiles:
-        distinct = np.unique(values)
-        edges[model][feature, 1 : 1 + len(distinct)] = distinct
-    for table in edges.values():
-        table[:, MISSING_BIN] = -np.inf
+    for fold, features in value_ranges(passes, folds, n_features, _RANGES_PER_BIN * n_bins).items():
+        for upper, ranges in zip(edges[fold], features):
+            inner = ranges.bin_ends(n_bins - 1)[:-1]
+            upper[MISSING_BIN], upper[1 : 1 + len(inner)] = -np.inf, inner
     return edges
 
 
-def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
+def to_bins(x: np.ndarray, edges: Iterable[np.ndarray], bin_type: np.dtype = np.dtype(np.uint8)) -> np.ndarray:
     bins = np.stack([np.searchsorted(upper, values) for upper, values in zip(edges, x)])
-    return np.where(np.isnan(x), MISSING_BIN, bins).astype(np.uint8)
+    return np.where(np.isnan(x), MISSING_BIN, bins).astype(bin_type)
 
 
 def unbin_thresholds(nodes: np.ndarray, edges: np.ndarray) -> None:
@@ -85,6 +72,12 @@ def add_histograms(
             totals[:, channel, candidate] += np.bincount(cell, values, n_nodes * n_bins).reshape(n_nodes, n_bins)
 
 
+def difference(parent: np.ndarray, child: np.ndarray) -> np.ndarray:
+    """The histogram of the other child. What rounding leaves in a bin that has no rows is cleared."""
+    rest = parent - child
+    return rest * (rest[1] > _TIE * parent[1])
+
+
 def best_splits(histograms: np.ndarray, penalty: float = 0.0, min_weight: float = 1.0) -> np.ndarray:
     """Per node, the split that maximises the sum of ``G^2 / (W + penalty)`` over its two children.
 
@@ -107,7 +100,7 @@ def _search(histograms: np.ndarray, penalty: float, min_weight: float, splits: n
     if missing[:, 1].any():
         sides.append(sides[0] - missing)
 
-    scores = np.zeros((n_nodes, n_candidates, len(sides), n_bins))
+    scores = np.full((n_nodes, n_candidates, len(sides), n_bins), -1.0)
     for side, left in enumerate(sides):
         right = totals[:, :2] - left[:, :2]
         allowed = np.minimum(left[:, 1], right[:, 1]) >= max(min_weight, np.finfo(float).tiny)
@@ -121,7 +114,7 @@ def _search(histograms: np.ndarray, penalty: float, min_weight: float, splits: n
     whole, absent = totals[node, :, choice, 0], missing[node, :, choice, 0]
     left = sides[0][node, :, choice, last_bin] - side[:, None] * absent
 
-    splits["found"] = best * (whole[:, 1] + penalty) > whole[:, 0] ** 2
+    splits["exists"], splits["gains"] = best >= 0, best * (whole[:, 1] + penalty) > whole[:, 0] ** 2
     splits["choice"], splits["bin"] = choice, last_bin
     # Where training met no missing value, one that comes later follows the heavier child.
     splits["missing_left"] = np.where(absent[:, 1] > 0, side == 0, 2 * left[:, 1] >= whole[:, 1])
@@ -138,7 +131,8 @@ def split_leaves(
 ) -> np.ndarray:
     """Turns the leaves at the positions ``at`` into splits, and appends their children with these values."""
     nodes["feature"][at], nodes["threshold"][at] = feature, threshold
-    nodes["missing_left"][at] = splits["missing_left"]
-    numbers = (2 * nodes["node_no"][at, None] + (0, 1)).ravel()
-    children = new_leaves(nodes["tree_no"][at].repeat(2), numbers, values, child_sums(splits)[:, 1])
+    nodes["missing_left"][at], nodes["left"][at] = splits["missing_left"], len(nodes) + 2 * np.arange(len(at))
+    parents = nodes[at]
+    children = new_leaves(parents["tree_no"].repeat(2), child_numbers(parents), values, child_sums(splits)[:, 1])
+    children["depth"] = parents["depth"].repeat(2) + 1
     return np.concatenate([nodes, children])

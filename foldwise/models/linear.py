@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from foldwise.functions.numeric import sum_sql
 from foldwise.models.base import Learner, MarginModel, Model, Parameters
+from foldwise.models.one_vs_rest import OneVsRestModel
 from foldwise.models.passes import Batch, Passes, balanced_rows
 from foldwise.models.training_set import TrainingSet
 
@@ -63,10 +64,10 @@ LOSSES = {"logistic": _logistic, "squared_hinge": _squared_hinge}
 
 
 class _NewtonSearch:
-    """The search for one model's weights, advanced by one set of sums per pass."""
+    """The search for the weights that tell the ``positive`` label from all others, advanced once per pass."""
 
-    def __init__(self, fold: int, c: float, size: int):
-        self.fold, self.c = fold, c
+    def __init__(self, fold: int, c: float, size: int, positive: int = 1):
+        self.fold, self.c, self.positive = fold, c, positive
         self.point = self.step = np.zeros(size)
         self.objective, self.expected_drop = math.inf, 0.0
         self.done = False
@@ -75,6 +76,10 @@ class _NewtonSearch:
     def trial(self) -> np.ndarray:
         return self.point + self.step
 
+    def model(self, features: tuple[str, ...]) -> LinearModel:
+        *weights, bias = (self.trial if self.done else self.point).tolist()
+        return LinearModel(features, tuple(weights), bias, float(self.objective))
+
     def advance(self, sums: np.ndarray, tolerance: float) -> None:
         """``sums`` holds the loss's Hessian at the trial point, then its gradient, then the loss itself."""
         trial, size = self.trial, len(self.point)
@@ -101,56 +106,71 @@ class LinearClassifier(Learner):
     tolerance: float = 1e-13
     is_classifier = True
 
-    def fit(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, Model]:
-        return self.fit_grid(data, folds, [self.c])[self.c]
+    def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
+        for fold, (model,) in self._solve(data, {fold: [(self.c, 1)] for fold in folds}):
+            yield fold, model
 
     def fit_grid(
         self, data: TrainingSet, folds: Sequence[int], c_values: Sequence[float]
     ) -> dict[float, dict[int, LinearModel]]:
         """The fold models for each value of C."""
+        models = dict(self._solve(data, {fold: [(c, 1) for c in c_values] for fold in folds}))
+        return {c: {fold: models[fold][at] for fold in folds} for at, c in enumerate(c_values)}
+
+    def fit_one_vs_rest(
+        self, data: TrainingSet, classes: Mapping[int, Mapping[int, str]]
+    ) -> Iterator[tuple[int, OneVsRestModel]]:
+        """As ``fit_each`` for labels that number many classes. ``classes`` names those that each fold model has."""
+        for fold, models in self._solve(data, {fold: [(self.c, own) for own in classes[fold]] for fold in classes}):
+            weights = np.array([(*model.weights, model.bias) for model in models])
+            yield fold, OneVsRestModel(data.features, tuple(classes[fold].values()), weights)
+
+    def _solve(
+        self, data: TrainingSet, problems: Mapping[int, Sequence[tuple[float, int]]]
+    ) -> Iterator[tuple[int, list[LinearModel]]]:
+        """Each fold with a model for each of its (C, positive label), as soon as all of them have converged."""
         if len(data.features) > MAX_FEATURES:
             raise ValueError(f"{len(data.features)} features exceed {MAX_FEATURES}; use an MLlib estimator")
         size = len(data.features) + 1
-        searches = [_NewtonSearch(fold, c, size) for fold in folds for c in c_values]
-        with Passes(*balanced_rows(data, folds)) as passes:
+        searches = {fold: [_NewtonSearch(fold, c, size, label) for c, label in own] for fold, own in problems.items()}
+        with Passes(*balanced_rows(data, list(problems))) as passes:
             for _ in range(self.max_passes):
-                active = [search for search in searches if not search.done]
-                if not active:
-                    break
+                active = [search for own in searches.values() for search in own if not search.done]
                 for search, sums in zip(active, self._sum_losses(passes, active, size)):
                     search.advance(sums, self.tolerance)
-        if not all(search.done for search in searches):
-            warnings.warn(f"the linear fit did not converge in {self.max_passes} passes", stacklevel=2)
-
-        models: dict[float, dict[int, LinearModel]] = {c: {} for c in c_values}
-        for search in searches:
-            *weights, bias = (search.trial if search.done else search.point).tolist()
-            models[search.c][search.fold] = LinearModel(
-                data.features, tuple(weights), bias, float(search.objective)
-            )
-        return models
+                for fold in [fold for fold, own in searches.items() if all(search.done for search in own)]:
+                    yield fold, [search.model(data.features) for search in searches.pop(fold)]
+                if not searches:
+                    return
+        warnings.warn(f"the linear fit did not converge in {self.max_passes} passes", stacklevel=2)
+        for fold, own in searches.items():
+            yield fold, [search.model(data.features) for search in own]
 
     def _sum_losses(self, passes: Passes, searches: list[_NewtonSearch], size: int) -> np.ndarray:
         loss_at = LOSSES[self.loss]
-        trials: dict[int, list[tuple[int, np.ndarray]]] = {}
+        trials: dict[int, list[tuple[int, int, np.ndarray]]] = {}
         for index, search in enumerate(searches):
-            trials.setdefault(search.fold, []).append((index, search.trial))
+            trials.setdefault(search.fold, []).append((index, search.positive, search.trial))
         shape = (len(searches), size + 2, size)
 
         def accumulate(batch: Batch, totals: np.ndarray) -> None:
             for fold, points in trials.items():
                 rows = batch.training(fold)
-                signed = np.vstack([rows.x, np.ones(len(rows.label))]) * (2.0 * rows.label - 1.0)
-                for index, point in points:
-                    loss, slope, curvature = loss_at(point @ signed)
+                x = np.vstack([rows.x, np.ones(len(rows.label))])
+                for index, positive, point in points:
+                    sign = np.where(rows.label == positive, 1.0, -1.0)
+                    loss, slope, curvature = loss_at(point @ x * sign)
                     sums = totals.reshape(shape)[index]
-                    sums[:size] += (signed * curvature) @ signed.T
-                    sums[size] += signed @ slope
+                    sums[:size] += (x * curvature) @ x.T
+                    sums[size] += x @ (slope * sign)
                     sums[-1, 0] += loss.sum()
 
         return passes.aggregate(accumulate, (shape[0] * shape[1], size)).reshape(shape)
 
-    def restore(self, saved: Parameters) -> LinearModel:
+    def restore(self, saved: Parameters) -> Model:
+        if saved.classes:
+            weights = np.reshape(saved.weights, (len(saved.classes), len(saved.feature_names) + 1))
+            return OneVsRestModel(saved.feature_names, tuple(saved.classes), weights)
         if len(saved.weights) != len(saved.feature_names):
             raise ValueError(f"{len(saved.weights)} weights were saved for {len(saved.feature_names)} features")
         return LinearModel(saved.feature_names, tuple(saved.weights), saved.bias)

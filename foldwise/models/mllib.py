@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -56,16 +56,18 @@ class MLlibLearner(Learner):
     estimator: Estimator
     is_classifier: bool
 
-    def fit(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, Model]:
+    def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
         names = {param: _COLUMNS[param.name] for param in self.estimator.params if param.name in _COLUMNS}
         label = column(data.target).cast("double").alias("_label")
-
-        def fit_fold(fold: int) -> MLlibModel:
+        pipeline = Pipeline(stages=[self.estimator.copy(names)])
+        for fold in folds:
             training, _ = split_fold(data.rows, fold, data.n_folds)
-            pipeline = Pipeline(stages=[self.estimator.copy(names)])
-            return MLlibModel(data.features, pipeline.fit(training.select(_vector(data.features), label)))
+            yield fold, MLlibModel(data.features, pipeline.fit(training.select(_vector(data.features), label)))
 
-        return {fold: fit_fold(fold) for fold in folds}
+    def settings(self) -> dict:
+        estimator = self.estimator
+        given = {param.name: estimator.getOrDefault(param) for param in estimator.params if estimator.isSet(param)}
+        return {"estimator": type(estimator).__name__, "is_classifier": self.is_classifier, **given}
 
     def restore(self, saved: Parameters) -> MLlibModel:
         return MLlibModel(saved.feature_names, PipelineModel.load(saved.files))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -105,13 +105,11 @@ class NaiveBayesModel(MarginModel):
 class GaussianNaiveBayes(Learner):
     is_classifier = True
 
-    def fit(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, Model]:
+    def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
         by_class = data.rows.groupBy(FOLD, column(data.target).alias("label"))
         groups = sorted(by_class.agg(*moments(data.features)).collect())
-        return {
-            fold: NaiveBayesModel.from_moments(data.features, [group for group in groups if group[FOLD] != fold])
-            for fold in folds
-        }
+        for fold in folds:
+            yield fold, NaiveBayesModel.from_moments(data.features, [group for group in groups if group[FOLD] != fold])
 
     def restore(self, saved: Parameters) -> NaiveBayesModel:
         weights = np.array(saved.weights)

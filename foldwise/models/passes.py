@@ -6,7 +6,6 @@ model and not on the rows, and Spark combines those arrays.
 
 from __future__ import annotations
 
-import gc
 import itertools
 import math
 import pickle
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from foldwise.models.training_set import TrainingSet
-from foldwise.runtime import ship_package, shuffle_partitions
+from foldwise.runtime import ship_package
 
 MIN_TASK_ROWS = 6_000
 MAX_TASK_VALUES = 2**25
@@ -54,23 +53,6 @@ class Batch(NamedTuple):
         return map(Batch, *(np.array_split(part, math.ceil(len(self.key) / n_rows), axis=-1) for part in self))
 
 
-class ShortTask:
-    """A task function, spared two fixed delays that would outlast a whole pass over a small table.
-
-    If all that the JVM sends to a Python worker fits in one TCP segment, the task waits 40 ms for a delayed
-    acknowledgement, so the function travels with 64 KiB of padding. And a worker collects garbage after each
-    task, which takes as long again unless its imported modules are exempt.
-    """
-
-    def __init__(self, function: Callable):
-        self.function, self.padding = function, bytes(2**16)
-
-    def __call__(self, data):
-        if not gc.get_freeze_count():
-            gc.freeze()
-        return self.function(data)
-
-
 def _as_batch(records: list[pa.RecordBatch]) -> Batch:
     key, fold, label, *features = (values.to_numpy() for values in pa.Table.from_batches(records).columns)
     x = np.stack(features)
@@ -111,36 +93,25 @@ def _unpack(records: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
 def map_batches(rows: DataFrame, emit: Callable[[Iterator[Batch]], Iterable[tuple[int, Any]]]) -> DataFrame:
     """The (``key``, pickled ``content``) messages that ``emit`` makes of each partition's batches."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(ShortTask(lambda records: _pack(emit(_batches(records)))), _MESSAGES)
+    return rows.mapInArrow(lambda records: _pack(emit(_batches(records))), _MESSAGES)
 
 
-def task_count(rows: DataFrame, n_rows: int, min_task_rows: int = MIN_TASK_ROWS) -> int:
+def task_count(rows: DataFrame, n_rows: int, min_task_rows: float | None = None) -> int:
     """One task per core, but fewer where they would be too short to pay off and more where too large."""
-    spark = rows.sparkSession
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_task_rows))
-    needed = min(shuffle_partitions(spark), math.ceil(n_rows * len(rows.columns) / MAX_TASK_VALUES))
-    return max(2, worthwhile, needed)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(n_cores, math.ceil(n_rows / (min_task_rows or MIN_TASK_ROWS)))
+    return max(2, worthwhile, math.ceil(n_rows * len(rows.columns) / MAX_TASK_VALUES))
 
 
-def balanced_rows(data: TrainingSet, folds: Sequence[int]) -> tuple[DataFrame, int]:
-    """The numeric training rows in even partitions and a repeatable order, and the number of partitions."""
-    rows = data.numeric_rows(folds)
-    n_tasks = task_count(rows, data.n_train(*folds))
+def spread(rows: DataFrame, n_tasks: int) -> tuple[DataFrame, int]:
+    """Numeric rows in even partitions and a repeatable order, and the number of partitions."""
     return rows.repartition(n_tasks, "key").sortWithinPartitions("key"), n_tasks
 
 
-def rows_per_model(data: TrainingSet, folds: Sequence[int], min_task_rows: int) -> tuple[DataFrame, int]:
-    """As ``balanced_rows``, with a copy of each row for every model it trains; ``fold`` then names the model.
-
-    Each partition serves a single model, and so returns only that model's statistics.
-    """
+def balanced_rows(data: TrainingSet, folds: Sequence[int]) -> tuple[DataFrame, int]:
+    """The training rows of these folds, spread over as many tasks as suits them."""
     rows = data.numeric_rows(folds)
-    per_model = max(2, task_count(rows, sum(map(data.n_train, folds)), min_task_rows) // len(folds))
-    n_tasks = per_model * len(folds)
-    copies = rows.selectExpr("*", f"posexplode(array({', '.join(map(str, folds))})) AS (position, model)")
-    task = F.expr(f"int(position * {per_model} + pmod(key, {per_model}))")
-    dealt = copies.where("model != fold").repartitionById(n_tasks, task).withColumn("fold", F.col("model"))
-    return dealt.select(*rows.columns).sortWithinPartitions("key"), n_tasks
+    return spread(rows, task_count(rows, data.n_train(*folds)))
 
 
 def no_totals(shape: tuple[int, ...], combine: np.ufunc) -> np.ndarray:

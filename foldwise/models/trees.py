@@ -1,7 +1,8 @@
 """Tree ensembles as flat node tables, and their scoring in Arrow batches.
 
-Node 1 is a tree's root and node n has the children 2n and 2n + 1, which stand next to each other in a table.
-A row goes left if its value is at most the threshold.
+A split's children stand next to each other in the table, from the position ``left`` on. Node 1 is a tree's root, and
+as long as the numbers fit, node n has the children 2n and 2n + 1. A row goes left if its value is at most the
+threshold.
 """
 
 from __future__ import annotations
@@ -25,25 +26,28 @@ LEAF = -1
 NODE = np.dtype(
     [
         ("tree_no", "i4"),
-        ("node_no", "i4"),
+        ("left", "i4"),
         ("feature", "i4"),
+        ("depth", "u2"),
         ("missing_left", "?"),
+        ("node_no", "i8"),
         ("threshold", "f8"),
         ("value", "f8"),
         ("weight", "f8"),
     ],
     align=True,
 )
-# A model is broadcast for scoring at 32 bytes per node. Settings that could grow a larger one are refused.
+# A model is broadcast for scoring at 32 bytes per node. A fit stops with an error if it grows a larger one.
 MAX_MODEL_NODES = 2**24
 _ROUTED_AT_ONCE = 12_000
+# Below the 62nd level, node numbers wrap around at this prime; there they only serve to tell nodes apart.
+_NUMBER_MODULUS = 2**62 - 57
+_DEEPEST_SAVED_NUMBER = 30
 
 
-def check_ensemble_size(n_trees: int, max_depth: int) -> None:
-    if n_trees < 1 or max_depth < 1:
-        raise ValueError("an ensemble needs at least one tree and a depth of at least 1")
-    if n_trees * 2 ** (max_depth + 1) > MAX_MODEL_NODES:
-        raise ValueError(f"{n_trees} trees of depth {max_depth} could exceed {MAX_MODEL_NODES} nodes")
+def check_model_size(n_nodes: int) -> None:
+    if n_nodes > MAX_MODEL_NODES:
+        raise ValueError(f"a model of {n_nodes} nodes exceeds {MAX_MODEL_NODES}; use fewer trees or a lower max_depth")
 
 
 def new_leaves(tree_no, node_no=1, value=0.0, weight=0.0) -> np.ndarray:
@@ -53,16 +57,44 @@ def new_leaves(tree_no, node_no=1, value=0.0, weight=0.0) -> np.ndarray:
     return leaves
 
 
-def node_depth(node_no: np.ndarray) -> np.ndarray:
-    return np.frexp(node_no)[1] - 1
+def child_numbers(parents: np.ndarray) -> np.ndarray:
+    return (2 * (parents["node_no"][:, None] % _NUMBER_MODULUS) + (0, 1)).ravel()
 
 
-def node_keys(nodes: np.ndarray) -> np.ndarray:
-    return (nodes["tree_no"].astype(np.int64) << 32) + nodes["node_no"]
+def take_nodes(nodes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The table of the nodes at these positions, which must be whole trees with siblings kept together."""
+    moved_to = np.zeros(len(nodes), np.int32)
+    moved_to[positions] = np.arange(len(positions))
+    taken = nodes.take(positions)
+    taken["left"] = np.where(taken["feature"] == LEAF, 0, moved_to[taken["left"]])
+    return taken
 
 
 def sort_nodes(nodes: np.ndarray) -> np.ndarray:
-    return nodes.take(np.argsort(node_keys(nodes), kind="stable"))
+    return take_nodes(nodes, np.lexsort((nodes["node_no"], nodes["depth"], nodes["tree_no"])))
+
+
+def linked(nodes: np.ndarray, left_numbers: np.ndarray) -> np.ndarray:
+    """The table of nodes that come in any order, given the number of each split's left child."""
+    tree_keys = nodes["tree_no"].astype(np.int64) << 32
+    order = np.argsort(tree_keys + nodes["node_no"], kind="stable")
+    keys = (tree_keys + nodes["node_no"])[order]
+
+    def positions(wanted: np.ndarray) -> np.ndarray:
+        found = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+        if (keys[found] != wanted).any():
+            raise ValueError("a saved tree lacks its root or a child of a split")
+        return order[found]
+
+    level, is_reached = positions(np.unique(tree_keys) + 1), np.zeros(len(nodes), bool)
+    while len(level):
+        if is_reached[level].any():
+            raise ValueError("a saved tree reaches one of its nodes twice")
+        is_reached[level] = True
+        splits = level[nodes["feature"][level] != LEAF]
+        level = positions(((tree_keys[splits] + left_numbers[splits])[:, None] + (0, 1)).ravel())
+        nodes["left"][splits], nodes["depth"][level] = level[::2], nodes["depth"][splits].repeat(2) + 1
+    return take_nodes(nodes, order[is_reached[order]])
 
 
 class Router:
@@ -73,17 +105,15 @@ class Router:
     """
 
     def __init__(self, nodes: np.ndarray, n_features: int = 0):
-        keys, is_split = node_keys(nodes), nodes["feature"] != LEAF
-        order = np.argsort(keys, kind="stable")
-        self.left = np.arange(len(nodes))
-        self.left[is_split] = order[np.searchsorted(keys[order], (keys + nodes["node_no"])[is_split])]
+        is_split = nodes["feature"] != LEAF
+        self.left = np.where(is_split, nodes["left"], np.arange(len(nodes)))
         self.column = np.where(is_split, nodes["feature"] + n_features * ~nodes["missing_left"], 0)
         self.threshold = np.where(is_split, np.minimum(nodes["threshold"], np.finfo(float).max), np.inf)
         self.value = nodes["value"].copy()
-        numbers = nodes["node_no"][order]
-        firsts = np.flatnonzero(numbers == 1)
-        self.roots = order[firsts]
-        self.depths = node_depth(numbers[np.roll(firsts, -1) - 1])
+        self.roots = np.flatnonzero(nodes["depth"] == 0)
+        trees = np.unique(nodes["tree_no"])
+        self.depths = np.zeros(len(trees), int)
+        np.maximum.at(self.depths, np.searchsorted(trees, nodes["tree_no"]), nodes["depth"].astype(int))
 
     def descend(self, at: np.ndarray, columns: np.ndarray, steps: int) -> np.ndarray:
         n_rows = columns.shape[1]
@@ -121,11 +151,14 @@ class TreeModel(Model):
 
     @property
     def n_trees(self) -> int:
-        return int(np.count_nonzero(self.nodes["node_no"] == 1))
+        return int(np.count_nonzero(self.nodes["depth"] == 0))
+
+    @property
+    def depth(self) -> int:
+        return int(self.nodes["depth"].max(initial=0))
 
     def _share_router(self, spark: SparkSession) -> Broadcast:
-        if len(self.nodes) > MAX_MODEL_NODES:
-            raise ValueError(f"a model of {len(self.nodes)} nodes is too large to send to the executors")
+        check_model_size(len(self.nodes))
         ship_package(spark)
         return spark.sparkContext.broadcast(Router(self.nodes, len(self.features)))
 
@@ -181,15 +214,20 @@ class TreeModel(Model):
 
     def parameters(self, files: str) -> Parameters:
         nodes, is_leaf = self.nodes, self.nodes["feature"] == LEAF
+        numbers, left_numbers = nodes["node_no"].astype(np.int32), None
+        if self.depth > _DEEPEST_SAVED_NUMBER:
+            numbers = (np.arange(len(nodes)) + 1 - np.searchsorted(nodes["tree_no"], nodes["tree_no"])).astype(np.int32)
+            left_numbers = pa.array(np.where(is_leaf, 0, numbers[nodes["left"]]))
         fields = {
             "tree_no": pa.array(nodes["tree_no"]),
-            "node_no": pa.array(nodes["node_no"]),
+            "node_no": pa.array(numbers),
             "feature_name": pa.array(self.features, pa.string()).take(pa.array(nodes["feature"], mask=is_leaf)),
             "threshold": pa.array(nodes["threshold"], mask=is_leaf),
             "missing_left": pa.array(nodes["missing_left"], mask=is_leaf),
             "leaf_value": pa.array(nodes["value"], mask=~is_leaf),
         }
-        return Parameters(self.features, self.bias, nodes=pa.StructArray.from_arrays(fields.values(), fields))
+        saved_nodes = pa.StructArray.from_arrays(fields.values(), fields)
+        return Parameters(self.features, self.bias, nodes=saved_nodes, left_numbers=left_numbers)
 
 
 def read_nodes(saved: Parameters) -> np.ndarray:
@@ -203,11 +241,4 @@ def read_nodes(saved: Parameters) -> np.ndarray:
     nodes["threshold"] = saved.nodes.field("threshold")
     nodes["missing_left"] = saved.nodes.field("missing_left").fill_null(False)
     nodes["value"] = saved.nodes.field("leaf_value")
-    nodes = sort_nodes(nodes)
-
-    keys = node_keys(nodes)
-    left = (keys + nodes["node_no"])[nodes["feature"] != LEAF]
-    roots = (np.unique(nodes["tree_no"]).astype(np.int64) << 32) + 1
-    if not np.isin(np.concatenate([roots, left, left + 1]), keys).all():
-        raise ValueError("a saved tree lacks its root or a child of a split")
-    return nodes
+    return linked(nodes, 2 * nodes["node_no"] if saved.left_numbers is None else np.asarray(saved.left_numbers))

@@ -1,3 +1,5 @@
+from unittest import mock
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -37,21 +39,22 @@ def test_one_stump_of_a_worked_example(spark, name, expected):
 
 
 @pytest.mark.parametrize("name", PRESETS)
-def test_without_overlap_the_trees_are_the_greedy_ones(spark, name):
+def test_each_tree_is_the_greedy_one_for_the_residuals_of_those_before(spark, name):
     learner = get_learner(name)
-    model, training, x, labels = fit(spark, name, n_trees=5, max_depth=3, learning_rate=0.3, n_bins=255, overlap=1)
+    model, training, x, labels = fit(spark, name, n_trees=8)
     mean = labels.mean()
     margins = np.full(len(x), np.log(mean / (1 - mean)) if learner.is_classifier else mean)
-    for _ in range(5):
+    for _ in range(8):
         residuals, curvatures = derivatives(learner, labels, margins)
         weights = curvatures if learner.second_order else np.ones(len(x))
-        margins += 0.3 * brute_force.greedy_tree(x, residuals, weights, curvatures, 3, learner.leaf_penalty)
+        step = brute_force.greedy_tree(x, residuals, weights, curvatures, learner.max_depth, learner.leaf_penalty)
+        margins += learner.learning_rate * step
     expected = brute_force.sigmoid(margins) if learner.is_classifier else margins
     assert scores_of(model, to_spark(spark, training)) == approx(expected, rel=1e-9)
 
 
 @pytest.mark.parametrize("name", PRESETS)
-def test_with_overlap_every_leaf_is_still_the_exact_step(spark, name):
+def test_every_leaf_is_the_exact_step(spark, name):
     learner = get_learner(name)
     model, _, x, labels = fit(spark, name, n_trees=20)
     assert model.n_trees == 20 and model.nodes["node_no"].max() < 2 ** (learner.max_depth + 1)
@@ -66,6 +69,12 @@ def test_with_overlap_every_leaf_is_still_the_exact_step(spark, name):
                 margins[rows] += node["value"]
 
 
+def test_a_tree_like_the_last_one_takes_fewer_passes(spark):
+    with mock.patch.object(boosting._Margins, "total", autospec=True, side_effect=boosting._Margins.total) as total:
+        model, *_ = fit(spark, "newtonboost_reg", n_trees=12)
+    assert model.depth == 6 and total.call_count < 3 * 12
+
+
 def test_a_fold_model_depends_only_on_its_training_rows(spark, monkeypatch):
     rows = labelled_rows(missing=0.1)
     table = to_spark(spark, rows)
@@ -116,7 +125,7 @@ def test_the_curve_follows_the_trees_one_by_one(spark):
 
 @pytest.mark.parametrize(
     ("settings", "message"),
-    [({"max_depth": 20}, "could exceed"), ({"max_depth": 13}, "at most 12"), ({"depth": 3}, "no setting 'depth'")],
+    [({"n_trees": 0}, "at least one"), ({"max_depth": 13}, "at most 12"), ({"depth": 3}, "no setting 'depth'")],
 )
 def test_oversized_and_unknown_settings_are_refused(settings, message):
     with pytest.raises(ValueError, match=message):

@@ -2,9 +2,9 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from foldwise import cross_validate, get_learner
+from foldwise import ModelStore, cross_validate, get_learner
 from foldwise.functions import draws
-from foldwise.models import forests, passes
+from foldwise.models import forests, passes, trees
 from tests import brute_force
 from tests.builders import CLASSES, FEATURES, VALUES, labelled_rows, scores_of, to_spark
 
@@ -61,7 +61,7 @@ def test_the_forest_does_not_depend_on_how_the_work_is_divided(spark, monkeypatc
     table, settings = to_spark(spark, labelled_rows()), {"n_trees": 3, "max_depth": 4}
     expected = cross_validate(table, problem_for(name), name, folds=[1], **settings).models[1]
 
-    monkeypatch.setattr(forests, "SUBTREE_VALUES", 0)
+    monkeypatch.setattr(forests, "HANDOVER_BYTES", 0)
     monkeypatch.setattr(forests, "STATISTICS_PER_PASS", 40 * 2 * 3 * get_learner(name).n_bins)
     monkeypatch.setattr(passes, "MIN_TASK_ROWS", 100)
     monkeypatch.setattr(passes, "MAX_COLLECTED_VALUES", 1000)
@@ -81,6 +81,38 @@ def test_copies_constant_features_and_a_constant_target(spark, name):
     assert len(flat.nodes) == 3 and scores_of(flat, table) == approx(0.1)
 
 
+def test_extra_trees_are_fitted_and_scored_on_the_same_large_numbers(spark):
+    rows = labelled_rows().assign(a=lambda own: 1.7e9 + own.index % 256, z=lambda own: own.a - 1.7e9)
+    model = cross_validate(to_spark(spark, rows), VALUES, "extratrees_reg", folds=[0], n_trees=1, max_depth=5).models[0]
+    training = rows[rows.kfold != 0]
+    scores = scores_of(model, to_spark(spark, training))
+    assert scores == approx(training.z.groupby(scores).transform("mean")) and brute_force.rmse(training.z, scores) < 15
+
+
+@pytest.mark.parametrize("name", PRESETS)
+def test_without_a_depth_limit_every_leaf_is_pure_or_cannot_be_split(spark, name):
+    rows, problem = labelled_rows(600).assign(z=lambda own: own.z.round()), problem_for(name)
+    model = cross_validate(to_spark(spark, rows), problem, name, folds=[0], n_trees=1, max_depth=None).models[0]
+    training = rows[rows.kfold != 0]
+    keys = np.array(to_spark(spark, training).selectExpr("xxhash64(id)").collect()).ravel()
+    sample = training.loc[training.index.repeat(get_learner(name).row_weights(0, keys))]
+    expected = sample.groupby(FEATURES)[problem.target].transform("mean").to_numpy()
+    assert scores_of(model, to_spark(spark, sample)) == approx(expected, abs=1e-9)
+
+
+def test_a_very_deep_tree_is_saved_and_limited_only_by_its_real_size(spark, tmp_path, monkeypatch):
+    rows = labelled_rows(80).assign(a=lambda own: 1e3**own.index, b=0.0, c=0.0, kfold=1)
+    table, store = to_spark(spark, rows), ModelStore(spark, str(tmp_path))
+    monkeypatch.setattr(forests, "SUBTREE_SHARE", 0.98)
+    cross_validate(table, VALUES, "extratrees_reg", store, folds=[0], n_trees=2, max_depth=None)
+    (model,) = store.load_ensemble("extratrees_reg", "v1", 1)
+    assert model.depth > 70 and scores_of(model, table) == approx(rows.z.to_numpy())
+
+    monkeypatch.setattr(trees, "MAX_MODEL_NODES", 5)
+    with pytest.raises(ValueError, match="nodes exceeds 5"):
+        cross_validate(table, VALUES, "extratrees_reg", folds=[0], n_trees=2)
+
+
 @pytest.mark.parametrize("mean", [1, 3, 50, 10**9])
 def test_bootstrap_counts_have_poisson_moments(mean):
     counts = draws.poisson(mean, 7, np.arange(200_000))
