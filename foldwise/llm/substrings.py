@@ -118,7 +118,10 @@ class _Search:
         )
 
     def with_flanks(self, seeds: DataFrame, docs: DataFrame) -> DataFrame:
-        """One row per seed, with the words ``before`` and ``after`` its anchor, nearest first."""
+        """One row per seed, with the words ``before`` and ``after`` its anchor, nearest first.
+
+        A seed whose words all stand elsewhere in its own document has only that place, ``twin_at``, instead.
+        """
         texts = distinct_documents(docs.select("doc_id", "text"))
         seeded = texts.select("document", F.col("row.text").cast("binary").alias("text")).join(seeds, "document")
 
@@ -127,7 +130,7 @@ class _Search:
                 for rows in slices(batch["text"], _BYTES_AT_ONCE):
                     yield self._flanks(batch[rows])
 
-        fields = f"{_ANCHOR_FIELDS}, n_occurrences long, is_pivot boolean, before binary, after binary"
+        fields = f"{_ANCHOR_FIELDS}, n_occurrences long, is_pivot boolean, twin_at int, before binary, after binary"
         flanked = seeded.mapInArrow(read_flanks, f"{seeded.select('document').schema.toDDL()}, {fields}")
         return flanked.withColumns({side: F.col(side).cast("string") for side in ("before", "after")})
 
@@ -135,14 +138,19 @@ class _Search:
         words = [text.split() for text in batch["text"].to_pylist()]
         rows = pc.list_parent_indices(batch["seeds"])
         seeds = pa.RecordBatch.from_struct_array(pc.list_flatten(batch["seeds"]))
-        columns = rows, seeds["at"], seeds["n_before"], seeds["n_after"]
-        before, after = [], []
-        for row, at, n_before, n_after in zip(*(values.to_numpy().tolist() for values in columns)):
+        columns = rows, *(seeds[name] for name in ("anchor", "at", "n_before", "n_after", "is_pivot"))
+        first_places, twin_at, before, after = {}, [], [], []
+        for row, anchor, at, n_before, n_after, is_pivot in zip(*(np.asarray(values).tolist() for values in columns)):
             end = at + self.anchor_words
-            before.append(b" ".join(reversed(words[row][at - n_before : at])))
-            after.append(b" ".join(words[row][end : end + n_after]))
+            flanks = b" ".join(reversed(words[row][at - n_before : at])), b" ".join(words[row][end : end + n_after])
+            first = first_places.setdefault((row, anchor, flanks), at)
+            has_twin = first != at and not is_pivot
+            twin_at.append(first if has_twin else None)
+            before.append(None if has_twin else flanks[0])
+            after.append(None if has_twin else flanks[1])
         return (
             seeds.add_column(0, "document", batch["document"].take(rows))
+            .append_column("twin_at", pa.array(twin_at, pa.int32()))
             .append_column("before", pa.array(before, pa.binary()))
             .append_column("after", pa.array(after, pa.binary()))
         )
@@ -157,13 +165,15 @@ class _Search:
             .orderBy(F.desc("is_pivot"))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
+        twin = F.struct("document", F.col("twin_at").alias("at"), "before", "after")
+        pivot = F.first(F.struct("document", "at", "before", "after")).over(pivot_first)
         matches = (
-            dealt.withColumn("pivot", F.first(F.struct("document", "at", "before", "after")).over(pivot_first))
+            dealt.withColumn("pivot", F.when(F.col("twin_at").isNull(), pivot).otherwise(twin))
             .where(~F.col("is_pivot"))
             .withColumns({"left": _words_in_common("before"), "right": _words_in_common("after")})
         )
-        pivot = F.col("pivot").dropFields("before", "after").alias("pivot")
-        return matches.select("anchor", "document", "at", pivot, "left", "right", self._open_windows().alias("open"))
+        place = F.col("pivot").dropFields("before", "after").alias("pivot")
+        return matches.select("anchor", "document", "at", place, "left", "right", self._open_windows().alias("open"))
 
     def _open_windows(self) -> Column:
         """The windows around an occurrence that differ from the pivot's, if a third occurrence could match them."""
@@ -218,7 +228,7 @@ def _words_in_common(side: str) -> Column:
     """For how many words an occurrence and its pivot agree on one side of the anchor."""
     own, pivots = F.col(side), F.col("pivot")[side]
     agree = F.zip_with(F.split(own, " "), F.split(pivots, " "), lambda a, b: a.eqNullSafe(b) & (a != ""))
-    return F.when(own == pivots, F.col(f"n_{side}")).otherwise(F.array_position(agree, False).cast("int") - 1)
+    return F.when(own.eqNullSafe(pivots), F.col(f"n_{side}")).otherwise(F.array_position(agree, False).cast("int") - 1)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
