@@ -12,28 +12,30 @@ from pyspark.sql import SparkSession
 from foldwise.functions.metrics import METRICS
 from foldwise.models.presets import PRESETS
 from foldwise.operators.folds import STRATEGIES
-from foldwise.operators.ordering import with_row_ids
 from foldwise.plans import prediction, training
-from foldwise.plans.folding import fold_table
+from foldwise.plans.folding import fold_files
 from foldwise.runtime import get_session
-from foldwise.sources.tables import is_parquet, read_data
+
+
+def _table_options(args: argparse.Namespace) -> dict:
+    return {"id_column": args.id_column, "schema": args.schema, "multiline": not args.one_line_records}
 
 
 def _fold(spark: SparkSession, args: argparse.Namespace) -> None:
-    table = with_row_ids(read_data(spark, args.data), args.id_column)
-    fold_table(table, args.target, args.folds, args.output, args.id_column, args.strategy)
+    fold_files(spark, args.data, args.target, args.folds, args.output, strategy=args.strategy, **_table_options(args))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = (args.data, args.target, args.model, args.model_folder, args.folds, args.version, args.metric)
-    columns = {"exclude": args.exclude, "classes": args.classes, "id_column": args.id_column}
+    columns = {"exclude": args.exclude, "classes": args.classes, **_table_options(args)}
     report = training.train_folds(spark, *settings, **columns, folds=args.fold, resume=args.resume, **dict(args.set))
     report.drop("feature_names").show(args.folds, truncate=False)
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = (args.data, args.model, args.model_folder, args.version, args.folds, args.output)
-    prediction.predict(spark, *settings, id_column=args.id_column, quarantine_path=args.quarantine)
+    options = {"id_column": args.id_column, "quarantine_path": args.quarantine, "multiline": args.multiline}
+    prediction.predict(spark, *settings, **options)
 
 
 def _value(text: str):
@@ -49,12 +51,6 @@ def _setting(text: str) -> tuple:
     return name, _value(value)
 
 
-def _parquet_path(path: str) -> str:
-    if not is_parquet(path):
-        raise argparse.ArgumentTypeError("must end in .parquet")
-    return path
-
-
 def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="CSV with a header, or a path that ends in .parquet")
@@ -62,6 +58,10 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--id-column", default="id", help="names each row; for training it is made if absent")
     labelled = argparse.ArgumentParser(add_help=False)
     labelled.add_argument("--target", required=True)
+    labelled.add_argument("--schema", help="CSV columns and types, as in 'id bigint, x double'; saves inferring them")
+    labelled.add_argument(
+        "--one-line-records", action="store_true", help="no CSV value holds a line break, so large files can be split"
+    )
     model = argparse.ArgumentParser(add_help=False)
     model.add_argument("--model", required=True, choices=PRESETS)
     model.add_argument("--model-folder", required=True)
@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
 
     fold = commands.add_parser("fold", parents=[data, labelled], help="add a kfold column")
     fold.add_argument("--strategy", choices=STRATEGIES, default="auto")
-    fold.add_argument("--output", required=True, type=_parquet_path)
+    fold.add_argument("--output", required=True, help="a folder for CSV, or one that ends in .parquet")
     fold.set_defaults(run=_fold)
 
     train = commands.add_parser("train", parents=[data, labelled, model], help="fit, evaluate and save fold models")
@@ -87,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     predict = commands.add_parser("predict", parents=[data, model], help="average the saved fold models")
     predict.add_argument("--output", required=True, help="the folder for the CSV submission")
     predict.add_argument("--quarantine", help="the folder for refused lines (default: <output>-quarantine)")
+    predict.add_argument("--multiline", action="store_true", help="quoted CSV values may hold line breaks")
     predict.set_defaults(run=_predict)
     return parser
 

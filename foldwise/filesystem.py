@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_BYTES_PER_CALL = 2**22
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,15 +26,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:
-    """Create a small file, failing if it already exists."""
+    """Create a file, failing if it already exists."""
     storage, location = _resolve(spark, path)
     stream = storage.create(location, False)
     try:
-        stream.write(content)
+        for start in range(0, len(content), _BYTES_PER_CALL):
+            stream.write(content[start : start + _BYTES_PER_CALL])
     finally:
         stream.close()
 
 
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a finished file its name, in place of any earlier file of that name."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    storage, location = _resolve(spark, path)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(storage.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(storage.makeQualified(hadoop.Path(staged)), storage.makeQualified(location), options)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller created under a fresh name earlier in this run."""
     storage, location = _resolve(spark, path)

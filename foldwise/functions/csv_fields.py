@@ -18,9 +18,9 @@ FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 INTEGER = r"\A[+-]?[0-9]++\z"
 DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-NOT_FINITE = r"(?i)\A(?:nan|inf)\z"
+NOT_FINITE = r"(?i)\A[+-]?(?:nan|inf)\z"
 # Tables exported by other tools, and by Spark itself, also use these spellings.
-ANY_NOT_FINITE = r"(?i)\A(?:nan|[+-]?inf(?:inity)?)\z"
+ANY_NOT_FINITE = r"(?i)\A[+-]?(?:nan|inf(?:inity)?)\z"
 TRUTH_WORD = r"(?i)\A(?:true|false)\z"
 
 

@@ -36,6 +36,7 @@ class TrainingSet:
     fold_sizes: tuple[int, ...]
     label_sums: tuple[float, ...]
     n_skipped: int
+    classes: tuple | None = None
 
     @classmethod
     def of(
@@ -70,6 +71,7 @@ class TrainingSet:
             tuple(sizes.get(fold, 0) for fold in range(n_folds)),
             tuple(sums.get(fold, 0) for fold in range(n_folds)),
             sizes.get(None, 0),
+            tuple(sorted(classes)) if classes else None,
         )
 
     @property

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from contextlib import closing, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from foldwise.functions.metrics import Metric, get_metric
 from foldwise.functions.numeric import column
@@ -123,9 +125,10 @@ def cross_validate(
     resume: bool = False,
     **overrides,
 ) -> FoldRun:
-    """Fits the named model once per fold (or only for ``folds``), never on all rows, and saves the models.
+    """Fits the named model once per fold (or only for ``folds``), never on all rows.
 
-    With ``resume``, folds that the store already holds in full are kept and only the others are fitted.
+    Each model is saved as soon as it is fitted. With ``resume``, folds that the store already holds are kept and
+    only the others are fitted; a saved fold from a run with another target, rows or settings is refused.
     ``overrides`` replace settings of the preset.
     """
     learner = get_learner(model_name, **overrides)
@@ -138,14 +141,31 @@ def cross_validate(
     data = problem.training_set(table, learner)
     data.check_trainable(folds, learner.is_classifier)
 
-    kept = find_models(store.saves(), model_name, version, folds) if resume else {}
-    if stale := [fold for fold, model in kept.items() if model.features != data.features]:
-        raise ValueError(f"cannot resume: {model_key(model_name, stale[0], version)} has other features")
-    remaining = [fold for fold in folds if fold not in kept]
-    fitted = learner.fit(data, remaining) if remaining else {}
-    if store is not None:
-        store.save(model_name, version, fitted)
-    return FoldRun(model_name, version, learner, data, dict(sorted((kept | fitted).items())), frozenset(kept))
+    settings = _run_settings(data, learner)
+    kept = _finished_folds(store, model_name, version, folds, settings) if resume else {}
+    models = dict(kept)
+    if remaining := [fold for fold in folds if fold not in kept]:
+        with closing(learner.fit_each(data, remaining)) as fitted:
+            for fold, model in fitted:
+                if store is not None:
+                    store.save(model_name, version, {fold: model}, settings)
+                models[fold] = model
+    return FoldRun(model_name, version, learner, data, dict(sorted(models.items())), frozenset(kept))
+
+
+def _run_settings(data: TrainingSet, learner: Learner) -> dict:
+    """All that decides a run's models, as it reads after being saved."""
+    described = {name: getattr(data, name) for name in ("target", "classes", "n_folds", "features", "fold_sizes")}
+    return json.loads(json.dumps(described | learner.settings(), default=str))
+
+
+def _finished_folds(
+    store: ModelStore, model_name: str, version: str, folds: Sequence[int], settings: dict
+) -> dict[int, Model]:
+    for fold, saved in store.settings_of(model_name, version, folds).items():
+        if differing := [name for name, value in settings.items() if saved.get(name) != value]:
+            raise ValueError(f"cannot resume: {model_key(model_name, fold, version)} has other {', '.join(differing)}")
+    return find_models(store.saves_of(model_name, version, folds), model_name, version, folds)
 
 
 def train_folds(
@@ -161,17 +181,20 @@ def train_folds(
     exclude: Sequence[str] = (),
     classes: Sequence | None = None,
     id_column: str = "id",
+    schema: StructType | str | None = None,
+    multiline: bool = True,
     **options,
 ) -> DataFrame:
     """The cross-validation entry point: reads CSV or Parquet, then fits, saves and reports on every fold.
 
-    ``options`` are those of ``cross_validate``.
+    ``schema`` and ``multiline`` are those of ``read_csv``, and ``options`` those of ``cross_validate``.
     """
     check_metric(metric, get_learner(model_name))
     check_fold_count(n_folds)
-    table = read_data(spark, data_path)
+    unused = set(exclude) - {target, id_column, FOLD}
+    table = read_data(spark, data_path, schema, multiline, needs_type=lambda name: name not in unused)
     require_columns(table, exclude)
-    table = table.drop(*(set(exclude) - {target, id_column, FOLD}))
+    table = table.drop(*unused)
     problem = Problem(target, n_folds, classes=classes, id_column=id_column)
     # Training scans the table a few times, which is cheap for Parquet but would parse CSV over and over.
     with nullcontext() if is_parquet(data_path) else cached(table):

@@ -51,7 +51,7 @@ UPLOAD_TYPES_SQL = f"""
            CASE WHEN bool_and(lower(value) IN ('true', 'false')) THEN 'boolean'
                 WHEN bool_and(regexp_full_match(value, '{sql.INTEGER}'))
                      AND count(try_cast(value AS BIGINT)) = count(value) THEN 'bigint'
-                WHEN bool_and(regexp_full_match(lower(value), '{sql.DECIMAL}|nan|inf')) THEN 'double'
+                WHEN bool_and(regexp_full_match(lower(value), '{sql.DECIMAL}|[+-]?(nan|inf)')) THEN 'double'
                 ELSE 'string' END AS inferred_type
     FROM (SELECT * FROM cells WHERE line_no = 1 AND line_text != '') h
     LEFT JOIN data d USING (file_id, width, column_no) GROUP BY ALL"""
@@ -61,7 +61,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workouts as read back from CSV files, in which no value may have changed."""
     workouts, path = read_table(spark, data_dir, "workouts"), scratch_folder(spark, "workouts-csv")
     write_csv(use_all_cores(workouts), path)
-    return read_csv(spark, path, workouts.schema, multiline=True)
+    return read_csv(spark, path, workouts.schema)
 
 
 ALL_WORKOUTS_SQL = "SELECT * FROM workouts"

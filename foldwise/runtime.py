@@ -11,6 +11,7 @@ import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from foldwise import filesystem
 
 _lock = threading.RLock()
 _applications_with_package: set[str] = set()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -61,6 +63,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, so that it can be reread and survives lost executors."""
+    if folder := _step_folder.get():
+        return stored(table, f"{folder}/{uuid.uuid4().hex}")
     shared_folder(table.sparkSession)
     return table.checkpoint()
 
@@ -75,6 +79,17 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         filesystem.remove_own(spark, folder)
 
 
+@contextmanager
+def tidy_step(spark: SparkSession) -> Iterator[None]:
+    """What is materialized in this block is removed at its end, so a step that repeats forever leaves nothing."""
+    with temporary_folder(spark, "step") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
 def stored(table: DataFrame, path: str | None = None) -> DataFrame:
     """Like ``materialize``, for large tables: writes Parquet to a new path and returns the table as read back.
 

@@ -6,11 +6,13 @@ Names and versions compare exactly, and the greatest ``save_id`` of a (name, fol
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,14 +21,14 @@ from pyspark.sql.types import StructType
 from foldwise import filesystem
 from foldwise.models.base import Model, Parameters
 from foldwise.models.presets import get_learner
-from foldwise.runtime import ship_package, small_table
+from foldwise.runtime import small_table
 
 SAVE_SCHEMA = """
     save_id bigint, model_name string, fold int, model_version string,
     feature_names array<string>, bias double, weights array<double>,
     nodes array<struct<tree_no: int, node_no: int, feature_name: string, threshold: double,
                        missing_left: boolean, leaf_value: double>>,
-    files string
+    files string, left_numbers array<int>, classes array<string>, settings string
 """
 KEY = ["model_name", "fold", "model_version"]
 VERSION = ["model_name", "model_version"]
@@ -50,10 +52,14 @@ def latest_saves(saves: DataFrame) -> DataFrame:
 
 def load_versions(saves: DataFrame) -> dict[tuple[str, str], dict[int, Model]]:
     """The latest models of the given saves, by (name, version) and fold. Filter the saves first."""
-    rows = latest_saves(saves).toArrow()
+    # Tables of saves from elsewhere may lack the optional columns.
+    complete = saves.unionByName(small_table(saves.sparkSession, [], SAVE_SCHEMA), allowMissingColumns=True)
+    rows = latest_saves(complete).toArrow()
+    long_lists = ["nodes", "left_numbers"]
     versions: dict[tuple[str, str], dict[int, Model]] = {}
-    for row, nodes in zip(rows.drop_columns("nodes").to_pylist(), rows["nodes"]):
-        saved = Parameters(tuple(row["feature_names"]), row["bias"], row["weights"], nodes.values, row.get("files"))
+    for row, nodes, lefts in zip(rows.drop_columns(long_lists).to_pylist(), *rows.select(long_lists).columns):
+        numbers = row["bias"], row["weights"], nodes.values
+        saved = Parameters(tuple(row["feature_names"]), *numbers, row["files"], lefts.values, row["classes"])
         folds = versions.setdefault((row["model_name"], row["model_version"]), {})
         folds[row["fold"]] = get_learner(row["model_name"]).restore(saved)
     return {version: dict(sorted(folds.items())) for version, folds in sorted(versions.items())}
@@ -105,55 +111,69 @@ def feature_lists(saves: DataFrame) -> DataFrame:
 class ModelStore:
     """A folder of saves with one partition per key.
 
-    Writes use Spark's dynamic partition overwrite: a model is staged out of sight and then moved over the
-    earlier one of its key, and other keys are not touched. A damaged file counts as not saved.
+    A model is written under a hidden name and then renamed over the earlier one of its key. That commits it: a save
+    that stops midway is never seen, other keys are not touched, and damage to a committed file is an error.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
     def saves(self) -> DataFrame:
+        return self._read().drop("key")
+
+    def saves_of(self, model_name: str, version: str, folds: Iterable[int]) -> DataFrame:
+        """The saves of just these folds; no file of any other model is opened."""
+        return self._read().where(F.col("key").isin(self._keys(model_name, version, folds))).drop("key")
+
+    def _read(self) -> DataFrame:
+        schema = f"{SAVE_SCHEMA}, key string"
         if not filesystem.exists(self.spark, self.folder):
-            return small_table(self.spark, [], SAVE_SCHEMA)
-        stored = self.spark.read.schema(SAVE_SCHEMA).option("ignoreCorruptFiles", True).parquet(self.folder)
+            return small_table(self.spark, [], schema)
         # A model's own files are looked for in this folder, wherever the store stood when they were written.
         files = F.concat(F.lit(f"{self.folder}/_files/"), F.substring_index("files", "/", -1))
-        return stored.withColumn("files", files).drop("key")
-
-    def save(self, model_name: str, version: str, models: Mapping[int, Model]) -> None:
-        """Saves models by fold, each in place of any earlier one with the same name, fold and version."""
-        schema = StructType.fromDDL(SAVE_SCHEMA)
-        save_id, fields = time.time_ns() // 1000, to_arrow_schema(schema)
-        rows = []
-        for fold, model in models.items():
-            saved = model.parameters(f"{self.folder}/_files/{uuid.uuid4().hex}")
-            rows.append(_as_row(fields, (save_id + fold, model_name, fold, version), saved))
+        return self.spark.read.schema(schema).parquet(self.folder).withColumn("files", files)
 
-        # Forests are too large to sit in a query plan, so the tasks that write them pick them up by number.
-        def pick(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (rows[number] for batch in numbers for number in batch["id"].to_pylist())
+    def _keys(self, model_name: str, version: str, folds: Iterable[int]) -> list[str]:
+        numbers = small_table(self.spark, [(fold,) for fold in folds], "fold int")
+        return [row[0] for row in numbers.select(folder_name(F.lit(model_name), F.col("fold"), F.lit(version))).collect()]
 
-        if rows:
-            ship_package(self.spark)
-            self._write(self.spark.range(len(rows), numPartitions=len(rows)).mapInArrow(pick, schema))
+    def save(self, model_name: str, version: str, models: Mapping[int, Model], settings: Mapping | None = None) -> None:
+        """Commits models one by one, each in place of any earlier one with the same name, fold and version.
+
+        ``settings`` describes the run that fitted them, for ``settings_of``.
+        """
+        schema = to_arrow_schema(StructType.fromDDL(SAVE_SCHEMA))
+        for (fold, model), key in zip(models.items(), self._keys(model_name, version, models)):
+            saved = model.parameters(f"{self.folder}/_files/{uuid.uuid4().hex}")
+            content = pa.BufferOutputStream()
+            row = _as_row(schema, (time.time_ns() // 1000, model_name, fold, version), saved, settings)
+            pq.write_table(row, content)
+            staged = f"{self.folder}/key={key}/_{uuid.uuid4().hex}.unfinished"
+            filesystem.write_bytes(self.spark, staged, content.getvalue().to_pybytes())
+            filesystem.publish(self.spark, staged, f"{self.folder}/key={key}/model.parquet")
+
+    def settings_of(self, model_name: str, version: str, folds: Iterable[int]) -> dict[int, dict]:
+        """The settings that were saved with each of those ``folds`` that the store has."""
+        rows = latest_saves(self.saves_of(model_name, version, folds)).select("fold", "settings").collect()
+        return {fold: json.loads(settings or "{}") for fold, settings in sorted(rows)}
 
     def apply(self, saves: DataFrame) -> None:
         """Takes in a table of saves. Only those later than what is stored are written, so replays are free."""
-        stored = self.saves().select(*KEY, F.col("save_id").alias("stored_id"))
+        stored = self.saves().groupBy(*KEY).agg(F.max("save_id").alias("stored_id"))
         newer = latest_saves(saves).join(stored, KEY, "left").where("stored_id IS NULL OR save_id > stored_id")
-        self._write(newer.select(*saves.columns))
+        keyed = newer.select(*saves.columns, folder_name(*map(F.col, KEY)).alias("key"))
+        keyed.write.partitionBy("key").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
 
     def load_ensemble(self, model_name: str, version: str, n_folds: int) -> list[Model]:
-        return load_ensemble(self.saves(), model_name, version, n_folds)
+        return load_ensemble(self.saves_of(model_name, version, range(n_folds)), model_name, version, n_folds)
 
-    def _write(self, saves: DataFrame) -> None:
-        writer = saves.withColumn("key", folder_name(*map(F.col, KEY))).write.partitionBy("key")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
 
+def _as_row(schema: pa.Schema, key: tuple, saved: Parameters, settings: Mapping | None) -> pa.Table:
+    def one_list(name: str, values: pa.Array | None) -> pa.Array:
+        kind = schema.field(name).type
+        return pa.nulls(1, kind) if values is None else pa.ListArray.from_arrays([0, len(values)], values, kind)
 
-def _as_row(schema: pa.Schema, key: tuple, saved: Parameters) -> pa.RecordBatch:
-    node_type = schema.field("nodes").type
-    nodes = pa.array([], node_type.value_type) if saved.nodes is None else saved.nodes
-    values = [[value] for value in (*key, saved.feature_names, saved.bias, saved.weights)]
-    node_list = pa.ListArray.from_arrays([0, len(nodes)], nodes, node_type)
-    return pa.record_batch([*values, node_list, [saved.files]], schema=schema)
+    numbers = [[value] for value in (*key, saved.feature_names, saved.bias, saved.weights)]
+    nodes, lefts = one_list("nodes", saved.nodes), one_list("left_numbers", saved.left_numbers)
+    described = json.dumps(settings) if settings else None
+    return pa.table([*numbers, nodes, [saved.files], lefts, [saved.classes], [described]], schema=schema)

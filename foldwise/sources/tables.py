@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from foldwise import filesystem
 from foldwise.functions.csv_fields import ANY_NOT_FINITE, narrowest_type
-from foldwise.functions.numeric import quoted
+from foldwise.functions.numeric import column, quoted
 
 # RFC 4180 with a header, keeping every space and every microsecond.
 _CSV_FORMAT = {
@@ -41,12 +41,17 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    multiline: bool = True,
+    needs_type: Callable[[str], bool] = lambda name: True,
 ) -> DataFrame:
-    """Reads CSV files that share one header. Without a schema, types are inferred from all rows.
+    """Reads RFC 4180 files that share one header.
 
-    An unquoted empty field is null and a quoted one is the empty string. A line that does not fit the schema
-    is an error. Set ``multiline`` if values hold line breaks; files can then no longer be split between tasks.
+    An unquoted empty field is null and a quoted one is the empty string. A record that does not fit the schema is
+    an error. Without a schema, one more scan infers the types of the columns that ``needs_type`` picks; the others
+    stay text. Turn ``multiline`` off if no value holds a line break: only then is a file split between tasks.
     """
     reader = spark.read.options(
         **_CSV_FORMAT,
@@ -59,16 +64,19 @@ def read_csv(
         negativeInf="-inf",
     )
     if multiline:
-        reader = reader.option("lineSep", "\n")
-    return reader.csv(path, schema) if schema else _with_inferred_types(reader.csv(path))
+        # Left to detect the line ending, Spark would also rewrite the line breaks inside values.
+        header = spark.read.text(path, lineSep="\n").first()
+        reader = reader.option("lineSep", "\r\n" if header and header.value.endswith("\r") else "\n")
+    return reader.csv(path, schema) if schema else _with_inferred_types(reader.csv(path), needs_type)
 
 
-def _with_inferred_types(texts: DataFrame) -> DataFrame:
+def _with_inferred_types(texts: DataFrame, needs_type: Callable[[str], bool]) -> DataFrame:
     """Spark's own inference knows one spelling of NaN, and would turn a column with any other into text."""
-    names = [quoted(name) for name in texts.columns]
-    fields = texts.selectExpr(f"posexplode(array({', '.join(names)})) AS (position, text)")
+    if not (names := list(filter(needs_type, texts.columns))):
+        return texts
+    fields = texts.selectExpr(f"posexplode(array({', '.join(map(quoted, names))})) AS (position, text)")
     kinds = dict(fields.groupBy("position").agg(narrowest_type(F.col("text"), ANY_NOT_FINITE)).collect())
-    return texts.selectExpr(*(f"try_cast({name} AS {kinds.get(at, 'string')}) {name}" for at, name in enumerate(names)))
+    return texts.withColumns({name: column(name).try_cast(kinds.get(at, "string")) for at, name in enumerate(names)})
 
 
 def _replacing(table: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -89,9 +97,9 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_data(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet if the path ends in ``.parquet``, else CSV with a header."""
-    return spark.read.parquet(path) if is_parquet(path) else read_csv(spark, path)
+def read_data(spark: SparkSession, path: str, *csv_settings, **csv_options) -> DataFrame:
+    """Parquet if the path ends in ``.parquet``, else CSV with the further arguments of ``read_csv``."""
+    return spark.read.parquet(path) if is_parquet(path) else read_csv(spark, path, *csv_settings, **csv_options)
 
 
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -95,7 +95,7 @@ def test_each_file_is_read_by_its_own_header(spark):
 
 def test_inference_takes_the_narrowest_type_of_all_lines(spark):
     files = [
-        ["a,b,c,d,e,f", "True,+1,1,,1,1", 'FALSE,"2",9223372036854775808,"", 1,NaN', "short,line", '"broken,,,,,'],
+        ["a,b,c,d,e,f", "True,+1,1,,1,1", 'FALSE,"2",9223372036854775808,"", 1,-inf', "short,line", '"broken,,,,,'],
         ["only"],
         ["", "1"],
     ]

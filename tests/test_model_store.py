@@ -10,6 +10,7 @@ from foldwise.sources.model_store import SAVE_SCHEMA, load_ensemble
 from tests.builders import CLASSES, VALUES, labelled_rows, to_spark, values_by_id
 
 STUMP = [(0, 3, None, None, None, 30.0), (0, 1, "x", 1.0, False, None), (0, 2, None, None, None, 20.0)]
+OPTIONAL = [None] * 4
 
 
 def linear(bias, features=("a",)):
@@ -17,7 +18,7 @@ def linear(bias, features=("a",)):
 
 
 def saved_trees(spark, name, nodes):
-    return small_table(spark, [(1, name, 0, "v1", ["x", "unused"], 100.0, [], nodes, None)], SAVE_SCHEMA)
+    return small_table(spark, [(1, name, 0, "v1", ["x", "unused"], 100.0, [], nodes, *OPTIONAL)], SAVE_SCHEMA)
 
 
 @pytest.fixture
@@ -48,14 +49,19 @@ def test_a_missing_or_damaged_fold_is_an_error(store, tmp_path):
     with pytest.raises(LookupError, match="svm_0_v1"):
         store.load_ensemble("svm", "v1", 1)
     store.save("svm", "v1", {0: linear(0), 1: linear(1)})
+    with pytest.raises(LookupError, match="no saved model svm_2_v1"):
+        store.load_ensemble("svm", "v1", 3)
     (damaged,) = tmp_path.glob("models/key=svm_1_v1*/*.parquet")
     damaged.write_bytes(damaged.read_bytes()[:100])
-    with pytest.raises(LookupError, match="svm_1_v1, svm_2_v1"):
-        store.load_ensemble("svm", "v1", 3)
+    with pytest.raises(Exception, match="FAILED_READ_FILE.*svm_1_v1"):
+        store.load_ensemble("svm", "v1", 2)
+    assert store.load_ensemble("svm", "v1", 1) == [linear(0)]
+    store.save("svm", "v1", {1: linear(2)})
+    assert store.load_ensemble("svm", "v1", 2) == [linear(0), linear(2)]
 
 
 def test_replayed_and_older_saves_change_nothing(spark, store, tmp_path):
-    rows = [(number, "svm", 0, "v1", ["a"], number, [1.0], [], None) for number in (2, 3, 1)]
+    rows = [(number, "svm", 0, "v1", ["a"], number, [1.0], [], *OPTIONAL) for number in (2, 3, 1)]
     saves = small_table(spark, rows, SAVE_SCHEMA)
     store.apply(saves)
     files = sorted(tmp_path.rglob("*.parquet"))

@@ -1,5 +1,8 @@
 import csv
 import math
+from dataclasses import replace
+from pathlib import Path
+from unittest import mock
 
 import pandas as pd
 import pytest
@@ -7,15 +10,27 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pytest import approx
 
-from foldwise import ModelStore, Problem, cross_validate, fold_train_predict, predict, register, submission, train_fold
+from foldwise import (
+    ModelStore,
+    Problem,
+    cross_validate,
+    filesystem,
+    fold_train_predict,
+    predict,
+    register,
+    submission,
+    train_fold,
+)
 from foldwise.cli import main
 from foldwise.models import presets
 from foldwise.models.linear import LinearModel
 from foldwise.models.mllib import MLlibLearner
 from foldwise.plans import studies
 from foldwise.plans.prediction import predict_all_versions
+from foldwise.runtime import shared_folder
+from foldwise.sources.tables import read_csv, read_table, write_csv
 from tests import brute_force
-from tests.builders import CLASSES, FEATURES, VALUES, labelled_rows, to_spark, values_by_id
+from tests.builders import CLASSES, FEATURES, VALUES, labelled_rows, physical_plan, to_spark, values_by_id
 
 
 @pytest.fixture
@@ -39,9 +54,9 @@ def read_submission(folder):
 def test_training_one_fold_from_csv_skips_odd_rows(spark, store, tmp_path):
     rows = labelled_rows()
     odd = rows.head(5).assign(id=range(-5, 0), kfold=[-1, 3, None, 1, 1], y=[0, 1, 0, 2, 1], a=[1, 1, 1, 1, math.inf])
-    pd.concat([rows, odd]).to_csv(tmp_path / "rows.csv", index=False)
+    pd.concat([rows, odd]).assign(sex="two\nlines").to_csv(tmp_path / "rows.csv", index=False)
     settings = (str(tmp_path / "rows.csv"), "y", "logistic_clf", store.folder, 0, 3, "v1", "logloss")
-    report = train_fold(spark, *settings, exclude=["z"], classes=(0, 1)).collect()
+    report = train_fold(spark, *settings, exclude=["z", "sex"], classes=(0, 1)).collect()
 
     train, valid = rows[rows.kfold != 0], rows[rows.kfold == 0]
     point = brute_force.fit_linear(train[FEATURES], train.y, "logistic")
@@ -90,18 +105,42 @@ def test_a_table_without_ids_or_folds_gets_both_and_the_greater_class_is_positiv
 
 def test_resuming_keeps_finished_folds_and_equals_one_run(spark, store, tmp_path):
     table = to_spark(spark, labelled_rows())
-    cross_validate(table, CLASSES, "nb_clf", store, folds=[0, 1])
-    finished, partial = sorted(tmp_path.rglob("*.parquet"))
-    partial.write_bytes(partial.read_bytes()[:200])
-    written_at = finished.stat().st_mtime_ns
+    write_bytes = filesystem.write_bytes
+
+    def failing_write(session, path, content):
+        write_bytes(session, path, content[:200] if "nb_clf_2_v1" in path else content)
+        if "nb_clf_2_v1" in path:
+            raise OSError("the disk is full")
+
+    with mock.patch.object(filesystem, "write_bytes", failing_write), pytest.raises(OSError, match="disk is full"):
+        cross_validate(table, CLASSES, "nb_clf", store)
+    written_at = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
 
     resumed = cross_validate(table, CLASSES, "nb_clf", store, resume=True)
-    assert resumed.reused == {0} and finished.stat().st_mtime_ns == written_at
+    assert resumed.reused == {0, 1} and written_at == {path: path.stat().st_mtime_ns for path in written_at}
     assert len(store.load_ensemble("nb_clf", "v1", 3)) == 3
     uninterrupted = cross_validate(table, CLASSES, "nb_clf")
     assert sorted(resumed.held_out_scores().collect()) == sorted(uninterrupted.held_out_scores().collect())
-    with pytest.raises(ValueError, match="has other features"):
-        cross_validate(table, CLASSES.excluding("a"), "nb_clf", store, resume=True)
+
+
+def test_a_different_run_is_not_resumed(spark, store):
+    table = to_spark(spark, labelled_rows())
+    cross_validate(table, CLASSES, "svm", store, folds=[0])
+    changes = {
+        "features": (table, CLASSES.excluding("a"), {}),
+        "target": (table.withColumnRenamed("y", "other"), replace(CLASSES, target="other"), {}),
+        "n_folds": (table, replace(CLASSES, n_folds=2), {}),
+        "fold_sizes": (table.where("id > 0"), CLASSES, {}),
+        "c": (table, CLASSES, {"c": 0.5}),
+    }
+    for name, (rows, problem, overrides) in changes.items():
+        with pytest.raises(ValueError, match=f"svm_0_v1 has other {name}"):
+            cross_validate(rows, problem, "svm", store, resume=True, **overrides)
+
+
+def test_tuning_refuses_a_fold_without_training_rows(spark):
+    with pytest.raises(ValueError, match="fold 0 has no usable training rows"):
+        studies.tune_penalty(to_spark(spark, labelled_rows(30).assign(kfold=0)), CLASSES, "svm", [0])
 
 
 def test_prediction_quarantines_lines_and_replaces_its_output(spark, store, tmp_path):
@@ -116,8 +155,11 @@ def test_prediction_quarantines_lines_and_replaces_its_output(spark, store, tmp_
         predict(spark, str(tmp_path / "in"), "svm", store.folder, "v1", 2, str(output))
     assert not list(tmp_path.glob("out*"))
 
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("*"))
     for _ in range(2):
         scores = predict(spark, str(tmp_path / "in"), "svm", store.folder, "v1", 1, str(output))
+    assert set(scratch.rglob("*")) <= before
     assert sorted(scores.collect()) == [("1", 0.5), ("1", 0.5), ("row-3", 1.0)] and len(read_submission(output)) == 3
     assert sorted(spark.read.parquet(f"{output}-quarantine").select("line_text", "status").collect()) == [
         ("", "malformed"),
@@ -146,6 +188,7 @@ def test_each_usable_version_gets_a_submission(spark, store, tmp_path, caplog):
     table = spark.range(2).selectExpr("id", "1D AS x")
     scores = predict_all_versions(table, store.saves(), ["svm"], 2, str(tmp_path / "out"))
     assert sorted(scores.collect()) == [("svm", version, row, 0.5) for version in ("V1", "v1") for row in (0, 1)]
+    assert "Range" not in physical_plan(scores)
     assert [len(read_submission(folder)) for folder in tmp_path.glob("out/version=*")] == [2, 2]
     assert "skipping svm short" in caplog.text and "skipping svm needy" in caplog.text
     assert predict_all_versions(table, store.saves(), ["nb_clf"], 2, str(tmp_path / "out")).isEmpty()
@@ -186,6 +229,18 @@ def test_a_model_that_routes_missing_values_is_compared_on_the_others_rows(spark
     assert all(row.n_valid == (rows.dropna().kfold == row.fold).sum() for row in results)
 
 
+def test_an_export_with_line_breaks_goes_through_the_command_line(spark, tiny_data, tmp_path):
+    workouts = read_table(spark, tiny_data, "workouts")
+    write_csv(workouts, f"{tmp_path}/export")
+    model = f"--model nb_clf --model-folder {tmp_path}/models --version v1"
+    unused = "--exclude member_id sex recorded_at calories activity note"
+    main(f"fold --data {tmp_path}/export --target strained --output {tmp_path}/folded".split())
+    main(f"train --data {tmp_path}/folded --target strained --metric f1 {model} {unused}".split())
+    main(f"predict --data {tmp_path}/export --multiline {model} --output {tmp_path}/out".split())
+    assert values_by_id(read_csv(spark, f"{tmp_path}/folded"), "note") == values_by_id(workouts, "note")
+    assert sorted(int(row["id"]) for row in read_submission(tmp_path / "out")) == values_by_id(workouts, "id")
+
+
 def test_the_command_line_folds_trains_and_predicts(spark, tmp_path, capsys):
     rows = labelled_rows()
     rows.drop(columns="kfold").to_csv(tmp_path / "rows.csv", index=False)
