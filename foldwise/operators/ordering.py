@@ -8,7 +8,6 @@ ones; they affect balance alone, never a result.
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,31 +16,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from foldwise.functions.numeric import column, quoted
+from foldwise.functions.numeric import column, constant_array, quoted
 from foldwise.runtime import materialize, shuffle_partitions
 
 RANGE = "_range"
 MIN_RANGES, MAX_RANGES = 32, 16_384
 _MIN_SKETCH_TASKS = 1024
-_TEXT_BYTES = 6
+_TEXT_SAMPLES_PER_RANGE = 8
 
 
-def _key_position(table: DataFrame, key: str) -> Callable[[Column], Column]:
+def _key_position(table: DataFrame, key: str, n_ranges: int) -> Callable[[Column], Column]:
     """A map from a column's values to doubles that never fall as the value rises."""
     kind = table.schema[key].dataType
     if isinstance(kind, (T.DateType, T.TimestampNTZType)):
         epoch = F.expr("timestamp_ntz'1970-01-01'")
         return lambda value: (value.cast("timestamp_ntz") - epoch).cast("long").cast("double")
     if isinstance(kind, T.StringType):
-        ends = [(end or "").encode() for end in table.agg(F.min(column(key)), F.max(column(key))).first()]
-        return partial(_text_position, len(os.path.commonprefix(ends)))
+        keys = table.select(column(key)).dropna().coalesce(_n_sketch_tasks(table))
+        sample = keys.orderBy(F.xxhash64(column(key))).take(_TEXT_SAMPLES_PER_RANGE * n_ranges)
+        return partial(_text_position, sorted({row[0] for row in sample}))
     return lambda value: value.cast("double")
 
 
-def _text_position(n_shared: int, text: Column) -> Column:
-    """Places text by the bytes that follow those which all keys share."""
-    differing = F.substring(text.cast("binary"), n_shared + 1, _TEXT_BYTES)
-    return F.conv(F.rpad(F.hex(differing), 2 * _TEXT_BYTES, "0"), 16, 10).cast("double")
+def _text_position(landmarks: list[str], text: Column) -> Column:
+    """Places text by how many of some sorted keys are at most it, found by binary search."""
+    listed = constant_array(landmarks, "array<string>")
+    steps = constant_array([2**bit for bit in reversed(range(len(landmarks).bit_length()))], "array<int>")
+
+    def advance(n_passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, n_passed + step - 1) <= text, n_passed + step).otherwise(n_passed)
+
+    return F.when(text.isNotNull(), F.aggregate(steps, F.lit(0), advance).cast("double"))
+
+
+def _n_sketch_tasks(table: DataFrame) -> int:
+    """Each task yields a summary that must be merged, so there are not as many as a huge table has splits."""
+    return max(_MIN_SKETCH_TASKS, table.sparkSession.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
@@ -56,11 +66,9 @@ class KeyRanges:
         """Finds balanced ranges in one pass over the key column."""
         spark = table.sparkSession
         count = min(max(4 * shuffle_partitions(spark), MIN_RANGES), MAX_RANGES)
-        position = _key_position(table, key)
+        position = _key_position(table, key, count)
         shares = [step / count for step in range(1, count)]
-        # Each task yields a sketch that must be merged, so there are not as many as a huge table has splits.
-        n_tasks = max(_MIN_SKETCH_TASKS, spark.sparkContext.defaultParallelism)
-        positions = table.select(position(column(key)).alias("position")).coalesce(n_tasks)
+        positions = table.select(position(column(key)).alias("position")).coalesce(_n_sketch_tasks(table))
         cuts = positions.approxQuantile("position", shares, 0.25 / count)
         return cls(position, tuple(sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})))
 

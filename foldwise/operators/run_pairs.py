@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.operators.run_reports import RUN, latest_predictions, with_errors
@@ -18,7 +18,9 @@ from foldwise.runtime import ship_package
 
 PAIR = ["model_a", "version_a", "model_b", "version_b"]
 _COUNTS = ["n", "a_better", "b_better"]
-_SUMS = ["a", "b", "aa", "bb", "ab", "blend"]
+_SUMS = ["aa", "bb", "blend"]
+# Taken about the batch's own means: raw sums would cancel where a run has a large steady error.
+_MOMENTS = ["mean_a", "mean_b", "centred_aa", "centred_bb", "centred_ab"]
 _EXTREMES = ["low_a", "high_a", "low_b", "high_b"]
 
 
@@ -42,30 +44,43 @@ def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = errors[index:].compress(~np.isnan(errors[index]), axis=1)
             shared = ~np.isnan(own[1:])
             a, b = np.where(shared, own[0], np.nan), own[1:]
-            terms = (shared, abs(a) < abs(b), abs(b) < abs(a), a, b, a * a, b * b, a * b, ((a + b) / 2) ** 2)
+            terms = (shared, abs(a) < abs(b), abs(b) < abs(a), a * a, b * b, ((a + b) / 2) ** 2)
+            means = [side.sum(axis=1, where=shared) / np.maximum(shared.sum(axis=1), 1) for side in (a, b)]
+            off_a, off_b = a - means[0][:, None], b - means[1][:, None]
             columns = [
                 *zip(*((*run, *other) for other in runs[index + 1 :])),
                 *(term.sum(axis=1, where=shared) for term in terms),
+                *means,
+                *(term.sum(axis=1, where=shared) for term in (off_a * off_a, off_b * off_b, off_a * off_b)),
                 *(extreme.reduce(side, axis=1) for side in (a, b) for extreme in (np.fmin, np.fmax)),
             ]
-            sums = pa.record_batch(list(map(pa.array, columns)), [*PAIR, *_COUNTS, *_SUMS, *_EXTREMES])
+            sums = pa.record_batch(list(map(pa.array, columns)), [*PAIR, *_COUNTS, *_SUMS, *_MOMENTS, *_EXTREMES])
             yield sums.filter(shared.any(axis=1))
 
 
+def _merged_moment(x: str, y: str) -> Column:
+    between_batches = f"n * (mean_{x} - overall_{x}) * (mean_{y} - overall_{y})"
+    return F.expr(f"sum(centred_{x}{y} + {between_batches}) AS centred_{x}{y}")
+
+
 def compare_run_pairs(log: DataFrame) -> DataFrame:
     """Per pair of runs with shared ids: their errors, wins, error correlation and the error of their mean."""
     ship_package(log.sparkSession)
-    kinds = {"string": PAIR, "bigint": _COUNTS, "double": _SUMS + _EXTREMES}
-    correlation = "try_divide(ab - a * b / n, sqrt(aa - a * a / n) * sqrt(bb - b * b / n))"
+    kinds = {"string": PAIR, "bigint": _COUNTS, "double": _SUMS + _MOMENTS + _EXTREMES}
+    pair = Window.partitionBy(*PAIR)
+    overall = {f"overall_{x}": F.sum(F.expr(f"n * mean_{x}")).over(pair) / F.sum("n").over(pair) for x in "ab"}
+    correlation = "try_divide(centred_ab, sqrt(centred_aa) * sqrt(centred_bb))"
     return (
         with_errors(latest_predictions(log))
         .groupBy("id")
         .agg(F.collect_list(F.struct(*RUN, "error")).alias("predictions"))
         .select("predictions")
         .mapInArrow(_pair_sums, ", ".join(f"{name} {kind}" for kind, names in kinds.items() for name in names))
+        .withColumns(overall)
         .groupBy(*PAIR)
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in _COUNTS + _SUMS),
+            *(_merged_moment(*sides) for sides in ("aa", "bb", "ab")),
             F.expr("min(low_a) < max(high_a) AND min(low_b) < max(high_b) AS both_vary"),
         )
         .selectExpr(

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise import filesystem
+from foldwise.operators.joins import fits_broadcast
 from foldwise.operators.ordering import latest_rows
+from foldwise.runtime import cached
 
 MAX_PARTS = 16
 
@@ -44,14 +46,20 @@ class KeyedTable:
         winners = latest_rows(rows, self.key, self.version)
         if not parts:
             return self._add_part(winners, parts, "full")
-        stored = self.read().select(*self.key, F.col(self.version).alias("_stored"))
         wins = F.col("_stored").isNull() | (F.col(self.version) > F.col("_stored"))
-        winners = winners.join(stored, self.key, "left").where(wins).select(*rows.columns)
-        changed = self._add_part(winners, parts, "changes")
+        with cached(winners):
+            compared = winners.join(self.stored_versions(winners.select(*self.key)), self.key, "left")
+            changed = self._add_part(compared.where(wins).select(*rows.columns), parts, "changes")
         if changed and len(parts) >= MAX_PARTS:
             self.compact()
         return changed
 
+    def stored_versions(self, keys: DataFrame) -> DataFrame:
+        """The version ``_stored`` for each of these keys. A few keys are looked up without shuffling the table."""
+        rows = self.spark.read.parquet(*map(self._path, self.parts()))
+        matching = rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, self.key, "left_semi")
+        return matching.groupBy(*self.key).agg(F.max(self.version).alias("_stored"))
+
     def compact(self) -> None:
         """Rewrites the table as one part. The parts it replaces stay until the next time, for open readers."""
         parts = self.parts()

@@ -5,6 +5,7 @@ from foldwise import filesystem
 from foldwise.runtime import small_table
 from foldwise.sources import keyed_table
 from foldwise.sources.keyed_table import KeyedTable
+from tests.builders import physical_plan
 
 
 @pytest.fixture
@@ -16,6 +17,14 @@ def delivery(table, *rows):
     return small_table(table.spark, rows, "id int, revision int, target double")
 
 
+def test_only_the_stored_rows_of_a_delivery_are_aggregated(table):
+    table.merge(delivery(table, (1, 1, 0.1), (2, 1, 0.2)))
+    table.merge(delivery(table, (1, 5, 0.5), (3, 1, 0.3)))
+    versions = table.stored_versions(delivery(table, (1, 9, 0.9)).select("id"))
+    below_the_join = physical_plan(versions).partition("BroadcastHashJoin")[2]
+    assert versions.collect() == [(1, 5)] and "FileScan" in below_the_join and "hashpartitioning" not in below_the_join
+
+
 def test_only_a_greater_version_replaces_a_row(table, tmp_path):
     first = delivery(table, (1, 2, 0.2), (1, 1, 0.1), (2, 1, 0.5), (2, 1, 0.5))
     assert table.merge(first)

@@ -24,7 +24,15 @@ def test_running_totals_equal_a_plain_window(spark, descending):
     assert_same_rows(running_totals(table, "k", ["v"], ["g"], descending).toArrow(), expected.toArrow())
 
 
-@pytest.mark.parametrize("key", ["exp(-id / 10)", "0.5 + id * 1e-12", "concat('customer-', 100000 + id)"])
+@pytest.mark.parametrize(
+    "key",
+    [
+        "exp(-id / 10)",
+        "0.5 + id * 1e-12",
+        "concat('customer-', 100000 + id)",
+        "concat(if(id % 2 = 0, 'train-', 'test-'), lpad(id, 12, '0'))",
+    ],
+)
 def test_ranges_are_balanced_however_the_keys_crowd(spark, key):
     table = spark.range(6400).selectExpr(f"{key} AS k")
     sizes = KeyRanges.of(table, "k").number(table, "k").groupBy(RANGE).count()

@@ -14,6 +14,12 @@ from tests import brute_force
 from tests.builders import log_table, logged, physical_plan, values_by_id
 
 
+def test_a_large_steady_error_does_not_disturb_the_correlation(spark):
+    errors = np.random.default_rng(0).normal(size=(2, 30_000)).cumsum(axis=0)
+    rows = [logged(row, run, 0, 1e9 + error) for run, own in zip("ab", errors) for row, error in enumerate(own)]
+    assert compare_run_pairs(log_table(spark, rows)).first().error_correlation == approx(np.corrcoef(errors)[0, 1])
+
+
 def test_pairs_use_only_latest_valid_shared_rows(spark):
     rows = [logged(row, "a", 0, error) for row, error in enumerate([1, -2, 3, 9])]
     rows += [logged(row, "B", 0, 0.1) for row in range(4)] + [logged(3, "B", 0, math.nan, day=1)]
