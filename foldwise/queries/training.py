@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.functions.numeric import all_finite_sql
 from foldwise.models.naive_bayes import STATISTICS_SCHEMA
 from foldwise.models.presets import CLASSIFIERS, REGRESSORS, get_learner
 from foldwise.plans import studies
 from foldwise.plans.end_to_end import Outcome, fold_train_predict
+from foldwise.plans.multiclass import fold_train_classify
 from foldwise.plans.training import Problem, cross_validate
 from foldwise.queries import sql_parts as sql
 from foldwise.queries.datasets import (
@@ -18,6 +20,7 @@ from foldwise.queries.datasets import (
     ROUTINE_TESTS,
     STRAIN,
     WORKOUT_DETAILS,
+    WORKOUT_FEATURES,
     new_store,
 )
 from foldwise.runtime import scratch_folder, small_table
@@ -75,6 +78,18 @@ def newton_boost_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hold_out_first_fold(_lab(spark, data_dir), CALORIES, "newtonboost_reg")
 
 
+def full_depth_forests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four forests without a depth limit, fitted on folds 1 to 4 and applied to the same rows of all folds."""
+    rows = _lab(spark, data_dir).where(f"strained IN (0, 1) AND {all_finite_sql(['calories'])}")
+    problems = {
+        "randomforest_clf": STRAIN,
+        "randomforest_reg": CALORIES,
+        "extratrees_clf": STRAIN,
+        "extratrees_reg": CALORIES,
+    }
+    return studies.unlimited_forests(rows, problems, 0, new_store(spark))
+
+
 def _fold_weights(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
     run = cross_validate(read_table(spark, data_dir, "screenings"), ROUTINE_REFERRAL, model_name, new_store(spark))
     rows = [
@@ -184,6 +199,15 @@ STRAIN_SUBMISSION_SQL = f"""
     SELECT id, avg(score) AS target FROM scores GROUP BY row_no, id"""
 
 
+def multiclass_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stratifies the workouts by activity, saves five one-against-rest models, and names each new one's activity."""
+    workouts, new_workouts = (read_table(spark, data_dir, name) for name in ("workouts", "new_workouts"))
+    labelled = workouts.select("id", *WORKOUT_FEATURES, "activity")
+    key, folder = ["id", "revision"], scratch_folder(spark, "multiclass")
+    new_rows = new_workouts.select(*key, *WORKOUT_FEATURES).dropDuplicates(key)
+    return fold_train_classify(labelled, new_rows, Problem("activity", N_FOLDS), folder, key)
+
+
 def regression_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folds the workouts and saves five boosted models; lists held-out and submitted calories side by side."""
     outcome = _end_to_end(spark, data_dir, CALORIES, "gradientboost_reg", "rmse")

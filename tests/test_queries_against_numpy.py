@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from foldwise.models import presets
 from foldwise.queries import classifier_logs, folding, regressor_logs, synthesis, training
 from foldwise.queries.datasets import ROUTINE_TESTS, WORKOUT_FEATURES
 from tests import brute_force
@@ -135,14 +136,13 @@ def test_a_model_of_synthetic_workouts_predicts_real_ones(spark, tiny_data):
     assert from_made > from_real - 0.04
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize(
     ("query", "table", "columns", "least_auc"),
     [
         (training.random_forest_classifier, "lab_workouts", [*FEATURES, "strained"], 0.8),
         (training.extra_trees_classifier, "lab_workouts", [*FEATURES, "strained"], 0.8),
         (training.gradient_boost_classifier, "lab_workouts", [*FEATURES, "strained"], 0.82),
-        (training.newton_boost_classifier, "screenings", ["outcome"], 0.83),
+        pytest.param(training.newton_boost_classifier, "screenings", ["outcome"], 0.83, marks=pytest.mark.slow),
     ],
 )
 def test_tree_classifiers_rank_held_out_rows(spark, small_data, query, table, columns, least_auc):
@@ -152,14 +152,13 @@ def test_tree_classifiers_rank_held_out_rows(spark, small_data, query, table, co
     assert brute_force.auc(result.label, result.score) >= least_auc
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize(
     ("query", "features", "low", "high"),
     [
         (training.random_forest_regressor, FEATURES, 0, 0.35),
         (training.extra_trees_regressor, FEATURES, 0, 0.35),
         (training.gradient_boost_regressor, FEATURES, 0, 0.3),
-        (training.newton_boost_regressor, [], 0.4, 0.62),
+        pytest.param(training.newton_boost_regressor, [], 0.4, 0.62, marks=pytest.mark.slow),
     ],
 )
 def test_tree_regressors_beat_the_mean(spark, small_data, query, features, low, high):
@@ -170,6 +169,85 @@ def test_tree_regressors_beat_the_mean(spark, small_data, query, features, low,
     assert low <= brute_force.rmse(result.label, result.prediction.to_numpy()) / baseline <= high
 
 
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Cuts the tree presets to five trees. The tests marked slow hold the same jobs to their bounds at full size."""
+    for name, learner in presets.PRESETS.items():
+        if hasattr(learner, "n_trees"):
+            monkeypatch.setitem(presets.PRESETS, name, presets.get_learner(name, n_trees=5))
+
+
+def test_second_order_jobs_keep_rows_with_missing_values(spark, tiny_data, few_trees):
+    scores = training.newton_boost_classifier(spark, tiny_data).toPandas().sort_values("id")
+    assert list(scores.id) == list(usable_rows(tiny_data, "screenings", ["outcome"]).query("kfold == 0").id)
+    assert scores.score.between(0, 1).all() and scores.score.nunique() > 5
+
+    result = training.newton_boost_regressor(spark, tiny_data).toPandas().sort_values("id")
+    assert list(result.id) == list(usable_rows(tiny_data, "lab_workouts", ["calories"]).query("kfold == 0").id)
+    assert result.prediction.notna().all() and result.prediction.corr(result.label) > 0.7
+
+
+def test_all_presets_are_compared_on_the_same_rows(spark, tiny_data, few_trees):
+    classifiers = training.compare_classifiers(spark, tiny_data).toPandas()
+    regressors = training.compare_regressors(spark, tiny_data).toPandas()
+    for result, n_models in ((classifiers, 7), (regressors, 4)):
+        assert len(result) == 5 * n_models and (result.groupby("fold").n_valid.nunique() == 1).all()
+    assert classifiers.sort_values("place").mean_auc.is_monotonic_decreasing and (classifiers.mean_auc > 0.55).all()
+    assert regressors.sort_values("place").mean_rmse.is_monotonic_increasing
+    assert (regressors.rmse < regressors.baseline_rmse).all()
+
+
+def test_regression_submits_every_new_row(spark, tiny_data, few_trees):
+    result = dict(list(training.regression_end_to_end(spark, tiny_data).toPandas().groupby("origin")))
+    assert result["held_out"].target.corr(result["held_out"].label) > 0.8
+    assert sorted(result["submission"].id) == sorted(pd.read_parquet(f"{tiny_data}/new_workouts.parquet").id)
+
+
+def test_unlimited_extra_trees_learn_their_rows_by_heart(spark, tiny_data):
+    rows = usable_rows(tiny_data, "lab_workouts", [*FEATURES, "strained", "calories"])
+    result = training.full_depth_forests(spark, tiny_data).toPandas().merge(rows[["id", *FEATURES]], how="outer")
+    assert len(result) == 4 * len(rows) and (result.depth > 12).all()
+    learnt = result[result.model_name.str.startswith("extratrees") & (result.kfold != 0)]
+    expected = learnt.groupby(["model_name", *FEATURES]).label.transform("mean")
+    assert list(learnt.prediction) == approx(list(expected), abs=1e-9)
+
+
+@pytest.mark.filterwarnings("ignore:.*missing from some folds")
+def test_the_likeliest_activity(spark, tiny_data):
+    rows = pd.read_parquet(f"{tiny_data}/workouts.parquet").sort_values("id").dropna(subset="activity")
+    rows = rows[np.isfinite(rows[FEATURES].astype(float)).all(axis=1)]
+    folds = np.array(brute_force.stratified_folds(list(rows.activity), 5))
+    new_rows = pd.read_parquet(f"{tiny_data}/new_workouts.parquet").drop_duplicates(["id", "revision"])
+    result = training.multiclass_end_to_end(spark, tiny_data).toPandas().merge(new_rows, on=["id", "revision"])
+    is_complete = np.isfinite(result[FEATURES].astype(float)).all(axis=1)
+    assert len(result) == len(new_rows) and result.activity.notna().equals(is_complete)
+
+    result = result[is_complete]
+    x, means = brute_force.with_ones(result[FEATURES].astype(float)), pd.DataFrame()
+    for part in (rows[folds != fold] for fold in range(5)):
+        names, own_x = part.activity.unique(), part[FEATURES].astype(float)
+        fits = [brute_force.fit_linear(own_x, 1.0 * (part.activity == name), "logistic") for name in names]
+        logs = -np.logaddexp(0, -x @ np.transpose(fits))
+        shares = np.exp(logs - np.logaddexp.reduce(logs, axis=1, keepdims=True))
+        means = means.add(pd.DataFrame(shares / 5, columns=names), fill_value=0)
+    assert list(result.activity) == list(means.idxmax(axis=1))
+    assert list(result.probability) == approx(list(means.max(axis=1)))
+
+
+def test_synthetic_referrals_balance_the_classes(spark, small_data):
+    tests = list(ROUTINE_TESTS)
+    rows = usable_rows(small_data, "screenings", [*tests, "outcome"])
+    real, result = rows[rows.kfold != 0], synthesis.rebalance_with_synthetic_rows(spark, small_data).toPandas()
+    made = result[result.origin == "synthetic"]
+    assert sorted(result.id[result.origin == "held_out"]) == list(rows.id[rows.kfold == 0])
+    assert sorted(made.id) == list(range(int(len(real) - 2 * real.outcome.sum()))) and (made.label == 1).all()
+    x = np.stack(made.features)
+    assert (x >= real[tests].min().to_numpy()).all() and (x <= real[tests].max().to_numpy()).all()
+    point = brute_force.fit_linear(np.vstack([real[tests], x]), np.append(real.outcome, made.label), "logistic")
+    expected = brute_force.sigmoid(brute_force.with_ones(np.stack(result.features)) @ point)
+    assert list(result.score) == approx(expected, abs=1e-6)
+
+
 @pytest.mark.slow
 def test_tree_presets_lead_the_classifiers(spark, small_data):
     result = training.compare_classifiers(spark, small_data).toPandas()
@@ -187,7 +265,6 @@ def test_the_slowly_learning_preset_trails_the_regressors(spark, small_data):
     assert (ratio[~is_slow] <= 0.35).all()
 
 
-@pytest.mark.slow
 def test_training_error_falls_with_every_tree(spark, small_data):
     curve = training.boosting_round_curve(spark, small_data).toPandas().set_index("round_no").sort_index()
     assert list(curve.index) == list(range(201)) and list(curve.index[curve.is_best]) == [curve.valid_rmse.idxmin()]
