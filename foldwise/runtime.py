@@ -63,8 +63,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, so that it can be reread and survives lost executors."""
-    if folder := _step_folder.get():
-        return stored(table, f"{folder}/{uuid.uuid4().hex}")
+    if _step_folder.get():
+        return stored(table)
     shared_folder(table.sparkSession)
     return table.checkpoint()
 
@@ -81,7 +81,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 @contextmanager
 def tidy_step(spark: SparkSession) -> Iterator[None]:
-    """What is materialized in this block is removed at its end, so a step that repeats forever leaves nothing."""
+    """What is materialized in this block, or stored without a path, is removed at its end."""
     with temporary_folder(spark, "step") as folder:
         outer = _step_folder.set(folder)
         try:
@@ -96,7 +96,7 @@ def stored(table: DataFrame, path: str | None = None) -> DataFrame:
     Later scans can then skip columns, and the shuffle files that went into the table are freed at once.
     """
     spark = table.sparkSession
-    path = path or scratch_folder(spark, "table")
+    path = path or f"{_step_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex[:12]}"
     earlier = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
