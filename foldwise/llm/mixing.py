@@ -21,7 +21,7 @@ from foldwise.functions.numeric import constant_array
 from foldwise.llm.documents import let, text_or_empty, word_count
 from foldwise.llm.hypergeometric import array_total, multivariate_hypergeometric
 from foldwise.llm.prefix_sums import totals_before
-from foldwise.runtime import materialize
+from foldwise.runtime import materialize, shuffle_partitions
 
 # The table of sources is broadcast and every node of the tree lists them, so more than this many are refused.
 MAX_SOURCES = 50_000
@@ -186,7 +186,7 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     for level in range(1, (n_shards - 1).bit_length() + 1):
         nodes = nodes.select(F.inline_outer(halves)).where(F.col("n_shards") > 0)
         if level % _LEVELS_PER_JOB == 0:
-            nodes = materialize(nodes.repartition("shard"))
+            nodes = materialize(nodes.repartition(shuffle_partitions(nodes.sparkSession), "shard"))
     return nodes.select("shard", F.inline("quotas"))
 
 

@@ -101,6 +101,7 @@ def find_secrets(text: str) -> list[Secret]:
                 continue
             if len(inner.text) > allowance:
                 report(whole)
+                allowance //= 2
             else:
                 allowance -= len(inner.text)
                 seen.add(identity)
@@ -137,6 +138,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFram
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
-        return pa.array([_redacted(text.as_py(), placeholder) if text.is_valid else None for text in texts], pa.string())
+        cleaned = [_redacted(text.as_py(), placeholder) if text.is_valid else None for text in texts]
+        return pa.array(cleaned, pa.string())
 
     return docs.withColumn("text", redact(F.make_valid_utf8("text")))
