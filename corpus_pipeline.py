@@ -17,7 +17,7 @@ from foldwise.llm.quality import drop_low_quality
 from foldwise.llm.queries import END_ID, SOURCE_WEIGHTS, tokenizer_path
 from foldwise.llm.secret_scan import redact_secrets
 from foldwise.llm.simhash import drop_near_duplicates
-from foldwise.runtime import stored, temporary_folder
+from foldwise.runtime import scratch_folder, stored, temporary_folder, tidy_step
 from foldwise.sources.tables import read_table, use_all_cores
 
 
@@ -56,10 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
+    """Applies the stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read back. Only the last one stays there.
+    """
     docs = use_all_cores(read_table(spark, sf_dir, "documents"))
-    *earlier, (_, last) = STAGES
     with temporary_folder(spark, "corpus") as folder:
-        for name, stage in earlier:
-            docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return stored(last(spark, docs, sf_dir))
+        paths = [*(f"{folder}/{name}" for name, _ in STAGES[:-1]), scratch_folder(spark, "sequences")]
+        for (_, stage), path in zip(STAGES, paths):
+            with tidy_step(spark):
+                docs = stored(stage(spark, docs, sf_dir), path)
+    return docs
