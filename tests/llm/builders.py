@@ -13,7 +13,7 @@ from foldwise.runtime import small_table
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 # Names that the operators use themselves.
-CLASHING = "row document key copy size count group kept shard epoch ids draw queue fingerprint n_words digest a.b".split()
+CLASHING = "row document key copy size count group kept shard epoch ids draw queue fingerprint n_words a.b".split()
 
 
 def words_of(text: str | None) -> list[str]:

@@ -20,7 +20,10 @@ def with_documents(result, data_dir, table="documents"):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.substring_dedup, queries.WORDS_WITHOUT_REPEATS_SQL), (queries.quality_rules, queries.QUALITY_VERDICTS_SQL)],
+    [
+        (queries.substring_dedup, queries.WORDS_WITHOUT_REPEATS_SQL),
+        (queries.quality_rules, queries.QUALITY_VERDICTS_SQL),
+    ],
     ids=["substring_dedup", "quality_rules"],
 )
 def test_query_equals_its_sql(spark, tiny_data, query, statement):
@@ -53,7 +56,8 @@ def test_quality_rules_keep_what_is_labelled_good(spark, small_data):
 
 def test_licence_lines_are_recognised(spark, small_data):
     rows = with_documents(queries.license_scan(spark, small_data), small_data)
-    assert rows.licenses.map(len).gt(0).equals(rows.text.str.contains(r"(?m)^(?:Licensed|Released|This work|All rights) "))
+    has_notice = rows.text.str.contains(r"(?m)^(?:Licensed|Released|This work|All rights) ")
+    assert has_notice.any() and rows.licenses.map(len).gt(0).equals(has_notice)
 
 
 def test_plain_secrets_are_counted_and_digested(spark, small_data):

@@ -77,7 +77,10 @@ def test_base64_that_is_broken_into_lines():
 
 
 def test_a_cycle_of_layers_ends(monkeypatch):
-    monkeypatch.setattr(decoding, "unescaped", lambda text: [decoding.Decoded("mirror", text[::-1], lambda *_: (0, 12))])
+    def mirrored(text):
+        yield decoding.Decoded("mirror", text[::-1], lambda *_: (0, 12))
+
+    monkeypatch.setattr(decoding, "unescaped", mirrored)
     assert find_secrets("fedcba=nekot") == [("assign", 0, 12, ("mirror",))]
 
 

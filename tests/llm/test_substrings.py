@@ -22,13 +22,13 @@ def brute_force(rows, width):
 
 def assert_equals_brute_force(spark, rows, min_words, anchor_words):
     results = remove_repeats(corpus(spark, rows), min_words, anchor_words).collect()
-    found = [(*row[:3], [at for span in row.repeats for at in range(*span)], words_of(row.kept_text)) for row in results]
+    found = [(*row[:3], [at for own in row.repeats for at in range(*own)], words_of(row.kept_text)) for row in results]
     assert in_order(found) == in_order(brute_force(rows, min_words))
     assert all(first.end < second.start for row in results for first, second in pairwise(row.repeats))
 
 
 def test_passages_around_the_threshold_and_odd_rows(spark):
-    shared = [f"{prose(100 + seed, 50)} {prose(seed % 3, 34 + seed % 3)} {prose(200 + seed, seed)}" for seed in range(9)]
+    shared = [f"{prose(100 + at, 50)} {prose(at % 3, 34 + at % 3)} {prose(200 + at, at)}" for at in range(9)]
     texts = [*shared, prose(5, 90), prose(5, 90).replace(" ", "\t "), f"{prose(6, 40)} x {prose(6, 40)}", "la " * 900]
     assert_equals_brute_force(spark, [*numbered([*texts, "ho " * 35]), *ODD_ROWS], 35, 16)
 
