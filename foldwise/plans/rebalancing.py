@@ -43,7 +43,7 @@ def rebalance(
     version: str = "v1",
     diffusion: TabularDiffusion = TabularDiffusion(),
 ) -> Rebalanced:
-    """Draws rows of the rarer class until both are equally large, then fits and saves the model that holds out ``fold``.
+    """Draws rows of the rarer class until both are equally large, then fits and saves the model of ``fold``.
 
     Synthetic rows are numbered from 0. The held-out rows are real, and neither the diffusion model nor the
     classifier sees them. ``folder`` receives ``enlarged.parquet`` and ``models``.
@@ -63,7 +63,8 @@ def rebalance(
         FOLD: F.lit(training_folds(fold, problem.n_folds)[0]),
         SYNTHETIC: F.lit(True),
     }
-    enlarged = write_table(real.unionByName(drawn.withColumns(marks).drop("synthetic_id")), f"{folder}/enlarged.parquet")
+    synthetic = drawn.withColumns(marks).drop("synthetic_id")
+    enlarged = write_table(real.unionByName(synthetic), f"{folder}/enlarged.parquet")
 
     balanced = Problem(data.target, problem.n_folds, [SYNTHETIC], (0, 1), data.id_column)
     run = cross_validate(enlarged, balanced, model_name, ModelStore(spark, f"{folder}/models"), version, [fold])

@@ -135,7 +135,8 @@ class ModelStore:
 
     def _keys(self, model_name: str, version: str, folds: Iterable[int]) -> list[str]:
         numbers = small_table(self.spark, [(fold,) for fold in folds], "fold int")
-        return [row[0] for row in numbers.select(folder_name(F.lit(model_name), F.col("fold"), F.lit(version))).collect()]
+        name = folder_name(F.lit(model_name), F.col("fold"), F.lit(version))
+        return [row[0] for row in numbers.select(name).collect()]
 
     def save(self, model_name: str, version: str, models: Mapping[int, Model], settings: Mapping | None = None) -> None:
         """Commits models one by one, each in place of any earlier one with the same name, fold and version.
@@ -161,8 +162,8 @@ class ModelStore:
         """Takes in a table of saves. Only those later than what is stored are written, so replays are free."""
         stored = self.saves().groupBy(*KEY).agg(F.max("save_id").alias("stored_id"))
         newer = latest_saves(saves).join(stored, KEY, "left").where("stored_id IS NULL OR save_id > stored_id")
-        keyed = newer.select(*saves.columns, folder_name(*map(F.col, KEY)).alias("key"))
-        keyed.write.partitionBy("key").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
+        writer = newer.select(*saves.columns, folder_name(*map(F.col, KEY)).alias("key")).write.partitionBy("key")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
 
     def load_ensemble(self, model_name: str, version: str, n_folds: int) -> list[Model]:
         return load_ensemble(self.saves_of(model_name, version, range(n_folds)), model_name, version, n_folds)

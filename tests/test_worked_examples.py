@@ -97,7 +97,9 @@ def test_scores_per_fold(result_of):
 
 
 def test_fold_disagreement(result_of):
-    assert result_of(scoring.fold_disagreement_top) == rows((1, 1, 2, 0.5, 0.9, 0.4, 0.82), (2, 1, 1, 0.25, 0.5, 0.25, 0.3))
+    assert result_of(scoring.fold_disagreement_top) == rows(
+        (1, 1, 2, 0.5, 0.9, 0.4, 0.82), (2, 1, 1, 0.25, 0.5, 0.25, 0.3)
+    )
 
 
 def test_backtest(result_of):
