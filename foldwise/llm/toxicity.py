@@ -4,9 +4,9 @@ Groups that are often insulted are often named in toxic texts, so a plain classi
 Here each identity term in a labelled sentence is swapped for the other terms of its kind, and training pays for any
 change that this makes to the score. The weight then goes to the insults, and neutral mentions are left alone.
 
-The model is a logistic regression on which words and word beginnings a text has, so an insult counts as much in a
-long document as in a short one. Spark counts the features and gathers the swaps over all labelled rows. The weights
-are fitted on a bounded sample, and scoring needs no shuffle.
+The model is a logistic regression on which words and stems a text has, so an insult counts as much in a long
+document as in a short one, and on which stems it has often. Spark counts the features and gathers the swaps over all
+labelled rows. The weights are fitted on a bounded sample, and scoring needs no shuffle.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres", "musulmanes", "cristianos", "judíos", "homosexuales", "lesbianas", "inmigrantes"),
 )
 STEM_LENGTH = 4
+# A text has a stem often if it begins at least two words, and this share of them.
+OFTEN = 0.005
 _TOKEN = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 # A feature's share of toxic texts is pulled towards that of all texts as if by this many more texts.
@@ -87,13 +89,15 @@ class ToxicityModel:
         return docs.select("doc_id", score(F.make_valid_utf8(text_or_empty())).alias("score"))
 
 
-def _tokens(text: str) -> set[str]:
-    return set(_TOKEN.findall(text.lower()))
+def _tokens(text: str) -> list[str]:
+    return _TOKEN.findall(text.lower())
 
 
-def _features(tokens: set[str]) -> set[str]:
-    """The words, and their beginnings, which carry what is learnt over to inflected forms."""
-    return tokens | {token[:STEM_LENGTH] + "-" for token in tokens if len(token) > STEM_LENGTH}
+def _features(tokens: list[str]) -> set[str]:
+    """The words; their stems, which carry what is learnt over to inflected forms; and the frequent stems."""
+    stems = Counter([token[:STEM_LENGTH] for token in tokens if len(token) > STEM_LENGTH])
+    often = max(2, OFTEN * len(tokens))
+    return {*tokens, *(f"{stem}-" for stem in stems), *(f"{stem}+" for stem, count in stems.items() if count >= often)}
 
 
 def train_toxicity(labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -167,13 +171,13 @@ def _sampled_examples(
 
 def swaps(text: str, alternatives: Mapping[str, Sequence[str]]) -> Iterator[tuple[set[str], set[str], float]]:
     """For each swap of an identity term in a sentence: the features lost and gained, and the swap's share."""
-    if _tokens(text).isdisjoint(alternatives):
+    if alternatives.keys().isdisjoint(_tokens(text)):
         return
     for tokens in map(_tokens, _SENTENCE_END.split(text)):
-        for term in tokens & alternatives.keys():
+        for term in alternatives.keys() & tokens:
             original = _features(tokens)
             for other in alternatives[term]:
-                swapped = _features(tokens - {term} | {other})
+                swapped = _features([other if token == term else token for token in tokens])
                 yield original - swapped, swapped - original, 1 / len(alternatives[term])
 
 
