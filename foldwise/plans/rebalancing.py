@@ -41,7 +41,7 @@ def rebalance(
     fold: int,
     folder: str,
     version: str = "v1",
-    diffusion: TabularDiffusion = TabularDiffusion(),
+    diffusion: TabularDiffusion = TabularDiffusion(balance_classes=True),
 ) -> Rebalanced:
     """Draws rows of the rarer class until both are equally large, then fits and saves the model of ``fold``.
 
