@@ -232,6 +232,8 @@ class TreeModel(Model):
 
 def read_nodes(saved: Parameters) -> np.ndarray:
     """The node table of a saved model, whose nodes may come in any order. Incomplete trees are refused."""
+    if saved.nodes is None:
+        return new_leaves([])
     names = saved.nodes.field("feature_name")
     features = pc.index_in(names, pa.array(saved.feature_names, pa.string()))
     if features.null_count != names.null_count:

@@ -7,9 +7,11 @@ Names and versions compare exactly, and the greatest ``save_id`` of a (name, fol
 from __future__ import annotations
 
 import json
+import operator
 import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -53,15 +55,18 @@ def latest_saves(saves: DataFrame) -> DataFrame:
 def load_versions(saves: DataFrame) -> dict[tuple[str, str], dict[int, Model]]:
     """The latest models of the given saves, by (name, version) and fold. Filter the saves first."""
     # Tables of saves from elsewhere may lack the optional columns.
-    complete = saves.unionByName(small_table(saves.sparkSession, [], SAVE_SCHEMA), allowMissingColumns=True)
-    rows = latest_saves(complete).toArrow()
-    long_lists = ["nodes", "left_numbers"]
+    absent = [field for field in StructType.fromDDL(SAVE_SCHEMA) if field.name not in saves.columns]
+    complete = saves.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in absent))
+    sizes = {"nodes": F.array_size("nodes.node_no"), "left_numbers": F.array_size("left_numbers")}
     versions: dict[tuple[str, str], dict[int, Model]] = {}
-    for row, nodes, lefts in zip(rows.drop_columns(long_lists).to_pylist(), *rows.select(long_lists).columns):
-        numbers = row["bias"], row["weights"], nodes.values
-        saved = Parameters(tuple(row["feature_names"]), *numbers, row["files"], lefts.values, row["classes"])
-        folds = versions.setdefault((row["model_name"], row["model_version"]), {})
-        folds[row["fold"]] = get_learner(row["model_name"]).restore(saved)
+    for row in latest_saves(complete.withColumns(sizes)).collect():
+        # A forest is too large to travel as one row, so its nodes are read as a table.
+        own = complete.where(reduce(operator.and_, (F.col(name) == row[name] for name in (*KEY, "save_id"))))
+        nodes = own.select(F.inline("nodes")).toArrow().to_struct_array().combine_chunks() if row.nodes else None
+        lefts = own.select(F.explode("left_numbers")).toArrow()[0].combine_chunks() if row.left_numbers else None
+        saved = Parameters(tuple(row.feature_names), row.bias, row.weights, nodes, row.files, lefts, row.classes)
+        folds = versions.setdefault((row.model_name, row.model_version), {})
+        folds[row.fold] = get_learner(row.model_name).restore(saved)
     return {version: dict(sorted(folds.items())) for version, folds in sorted(versions.items())}
 
 
@@ -119,7 +124,7 @@ class ModelStore:
         self.spark, self.folder = spark, folder
 
     def saves(self) -> DataFrame:
-        return self._read().drop("key")
+        return latest_saves(self._read().drop("key"))
 
     def saves_of(self, model_name: str, version: str, folds: Iterable[int]) -> DataFrame:
         """The saves of just these folds; no file of any other model is opened."""
@@ -160,7 +165,7 @@ class ModelStore:
 
     def apply(self, saves: DataFrame) -> None:
         """Takes in a table of saves. Only those later than what is stored are written, so replays are free."""
-        stored = self.saves().groupBy(*KEY).agg(F.max("save_id").alias("stored_id"))
+        stored = self._read().groupBy(*KEY).agg(F.max("save_id").alias("stored_id"))
         newer = latest_saves(saves).join(stored, KEY, "left").where("stored_id IS NULL OR save_id > stored_id")
         writer = newer.select(*saves.columns, folder_name(*map(F.col, KEY)).alias("key")).write.partitionBy("key")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
