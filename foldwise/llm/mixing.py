@@ -35,8 +35,8 @@ Weights = Mapping[str | None, float] | Sequence[float]
 class Mixture:
     """A drawn mixture.
 
-    ``documents`` has one row per input row: the ``row`` itself, its ``size`` in words, its source's ``source_size``
-    and ``target``, and its ``draws``, an array of (epoch, shard, words).
+    ``documents`` has one row per input row: its ``doc_id``, the ``row`` itself, its ``size`` in words, its source's
+    ``source_size`` and ``target``, and its ``draws``, an array of (epoch, shard, words).
     """
 
     documents: DataFrame
@@ -45,7 +45,7 @@ class Mixture:
         """Per input row: its sizes and target, the words ``taken`` (repeats counted) and the ``shards`` they go to."""
         taken = array_total(F.col("draws.words")).alias("taken")
         shards = F.col("draws.shard").alias("shards")
-        return self.documents.select("row.doc_id", "size", "source_size", "target", taken, shards)
+        return self.documents.select("doc_id", "size", "source_size", "target", taken, shards)
 
     def rows(self, shard_column: str | None = None) -> DataFrame:
         """The input's rows, each as often as it was drawn, partitioned by shard and shuffled within it.
@@ -87,6 +87,7 @@ def mix_sources(
         raise ValueError("max_epochs, block_documents and shard_blocks must be positive, and total_share not negative")
     sources = _numbered_sources(docs, _weight_column(weights), block_documents)
     rows = docs.select(
+        "doc_id",
         F.struct("*").alias("row"),
         F.struct("source").alias("origin"),
         word_count(text_or_empty()).alias("size"),
@@ -108,7 +109,8 @@ def mix_sources(
         .join(visits, ["source_no", "block"], "left")
         .join(F.broadcast(targets), "source_no")
     )
-    return Mixture(placed.select("row", "lot", "size", "source_size", "target", _draws(whole_documents).alias("draws")))
+    draws = _draws(whole_documents).alias("draws")
+    return Mixture(placed.select("doc_id", "row", "lot", "size", "source_size", "target", draws))
 
 
 def _weight_column(weights: Weights) -> Column:
