@@ -26,6 +26,7 @@ from foldwise.runtime import materialize, ship_package, stored, temporary_folder
 
 # The occurrences of a frequent anchor are dealt into groups of about this size, each with a copy of the pivot.
 OCCURRENCES_PER_GROUP = 256
+_MAX_GROUPS = 2**18
 _BYTES_AT_ONCE = 2**19
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _OFFSET_MASK = np.uint64(0xFFFF)
@@ -157,7 +158,7 @@ class _Search:
 
     def extended(self, flanked: DataFrame) -> DataFrame:
         """Joins each occurrence to its pivot and counts the words that agree to the ``left`` and ``right``."""
-        n_groups = F.ceil(F.col("n_occurrences") / OCCURRENCES_PER_GROUP)
+        n_groups = F.least(F.ceil(F.col("n_occurrences") / OCCURRENCES_PER_GROUP), F.lit(_MAX_GROUPS))
         groups = F.when(F.col("is_pivot"), F.sequence(F.lit(0), n_groups - 1))
         dealt = flanked.withColumn("group", F.explode(groups.otherwise(F.array(F.pmod(_place(), n_groups)))))
         pivot_first = (

@@ -79,6 +79,16 @@ def test_turns_follow_each_other_and_serve_every_token_once(queues, round_tokens
         assert (abs(schedule.round_near(queue, tokens) - np.searchsorted(own[:, 1], tokens, "right")) <= 1).all()
 
 
+def test_any_round_has_the_deficits_that_a_sequential_pass_would_leave():
+    quanta, deficits, served = np.array([0.625, 0.25, 0.125]) * 10, np.zeros(3), np.zeros(3, int)
+    schedule = RoundRobin.of([10**13] * 3, quanta, 10)
+    for number in range(50):
+        for queue, quantum in enumerate(quanta):
+            taken, deficits[queue] = divmod(deficits[queue] + quantum, 1)
+            assert schedule.turns(queue, np.array([number])) == (served[queue], served[queue] + taken, served.sum())
+            served[queue] += taken
+
+
 @pytest.mark.parametrize(("n_documents", "last"), [(11, [1, 1, 1, 9, 9, 9, 9, 9]), (12, [1, 1, 1, 1])])
 def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, n_documents, last):
     pieces = pack(corpus(spark, numbered([""] * n_documents)), tokenizer_path(), 1, 8)
