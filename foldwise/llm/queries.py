@@ -18,7 +18,7 @@ from foldwise.llm.quality import judge_quality
 from foldwise.llm.secret_scan import RULES, scan_secrets
 from foldwise.llm.simhash import near_duplicate_groups
 from foldwise.llm.substrings import remove_repeats
-from foldwise.llm.toxicity import train_toxicity
+from foldwise.llm.toxicity import train_toxicity, with_labels
 from foldwise.sources.tables import read_table, use_all_cores
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -161,9 +161,9 @@ FROM measured
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a classifier that never saw the labels of the held-out fifth."""
-    docs = use_all_cores(_documents(spark, data_dir)).select("doc_id", "text")
+    docs = use_all_cores(_documents(spark, data_dir))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT_ONE_IN == 0
-    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scores = train_toxicity(docs.join(labels, "doc_id")).score(docs)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scores = train_toxicity(with_labels(docs, labels)).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -51,6 +51,9 @@ _SENTENCE_END = re.compile(r"[.!?\n]+")
 # A feature's share of toxic texts is pulled towards that of all texts as if by this many more texts.
 _PRIOR_TEXTS = 10
 _BYTES_AT_ONCE = 2**23
+# The sieve of labelled ids has at most this many 64-bit words, however many labels there are.
+_SIEVE_WORDS = 2**19
+_RANKING_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -100,6 +103,19 @@ def _features(tokens: list[str]) -> set[str]:
     return {*tokens, *(f"{stem}-" for stem in stems), *(f"{stem}+" for stem, count in stems.items() if count >= often)}
 
 
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of the documents that have a label.
+
+    A bitmap of the labelled ids is broadcast first, so that hardly any unlabelled text is shuffled for the join.
+    """
+    spot = F.xxhash64(F.col("doc_id").cast("string"))
+    word, bit = F.pmod(F.shiftright(spot, 6), F.lit(_SIEVE_WORDS)).alias("word"), F.pmod(spot, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    sieve = labels.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    likely = docs.select("doc_id", "text", word).join(F.broadcast(sieve), "word").where(F.bit_get("bits", bit) == 1)
+    return likely.join(labels.select("doc_id", "toxic").hint("merge"), "doc_id").select("text", "toxic")
+
+
 def train_toxicity(labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learns from ``text`` and ``toxic``.
 
@@ -144,8 +160,10 @@ def _telling_features(rows: DataFrame, toxic_share: float, max_features: int) ->
     )
     share = (F.col("n_toxic") + _PRIOR_TEXTS * toxic_share) / (F.col("n_texts") + _PRIOR_TEXTS)
     evidence = F.abs(F.log(share / (1 - share)) - math.log(toxic_share / (1 - toxic_share)))
-    best = totals.where(F.col("n_texts") > 1).orderBy(evidence.desc(), "feature").limit(max_features)
-    return [row.feature for row in best.select("feature").collect()]
+    rated = materialize(totals.where(F.col("n_texts") > 1).select("feature", evidence.alias("evidence")))
+    # Every task returns its own best features, so there are only a few tasks.
+    best = rated.coalesce(_RANKING_TASKS).orderBy(F.desc("evidence"), "feature").take(max_features)
+    return [row.feature for row in best]
 
 
 def _sampled_examples(

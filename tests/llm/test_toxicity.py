@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from foldwise.llm import sparse_logistic
+from foldwise.llm import sparse_logistic, toxicity
 from foldwise.llm.sparse_logistic import SparseMatrix
-from foldwise.llm.toxicity import ToxicityModel, Training, swaps, train_toxicity
+from foldwise.llm.toxicity import ToxicityModel, Training, swaps, train_toxicity, with_labels
 from foldwise.runtime import small_table
 from tests.llm.builders import ODD_ROWS, corpus, numbered, prose
 
@@ -38,6 +38,13 @@ def test_a_bounded_sample_is_enough(spark):
     assert trained(spark, biased_rows(), max_rows=200).logit("Dwarves are rotten") > 0
 
 
+def test_a_crowded_sieve_loses_no_label_and_adds_none(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_SIEVE_WORDS", 2)
+    labels = small_table(spark, [(doc_id, doc_id % 2) for doc_id in range(0, 600, 7)], "doc_id int, toxic int")
+    joined = with_labels(corpus(spark, [*numbered(map(str, range(500))), *ODD_ROWS]), labels)
+    assert sorted(joined.collect()) == sorted((str(doc_id), doc_id % 2) for doc_id in range(0, 500, 7))
+
+
 def test_swaps_stay_within_their_sentence():
     assert list(swaps("Elf a. Elf and orc", {"elf": ["orc"]})) == [({"elf"}, {"orc"}, 1.0), ({"elf"}, set(), 1.0)]
 
