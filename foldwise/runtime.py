@@ -9,7 +9,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -96,16 +96,35 @@ def stored(table: DataFrame, path: str | None = None) -> DataFrame:
     Later scans can then skip columns, and the shuffle files that went into the table are freed at once.
     """
     spark = table.sparkSession
-    path = path or f"{_step_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex[:12]}"
+    path = path or _table_path(spark)
     earlier = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        table.write.parquet(path)
+        table.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(table.schema).parquet(path)
 
 
+def stored_steps(table: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Applies steps in turn and stores each result, which is removed as soon as the next one is written."""
+    spark, earlier = table.sparkSession, None
+    for step in steps:
+        path = _table_path(spark)
+        try:
+            with tidy_step(spark):
+                table = stored(step(table), path)
+        finally:
+            if earlier:
+                filesystem.remove_own(spark, earlier)
+        earlier = path
+    return table
+
+
+def _table_path(spark: SparkSession) -> str:
+    return f"{_step_folder.get() or shared_folder(spark)}/table-{uuid.uuid4().hex[:12]}"
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Caches a table for the length of a ``with`` block."""

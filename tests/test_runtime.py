@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from foldwise.runtime import shared_folder
+from foldwise import filesystem
+from foldwise.runtime import materialize, shared_folder, stored_steps
 
 
 def session(master, settings):
@@ -25,3 +26,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 def test_a_local_session_gets_a_temporary_folder():
     spark, chosen = session("local[2]", {})
     assert [shared_folder(spark)] == chosen
+
+
+def test_stored_steps_leave_only_their_last_result(spark):
+    def doubled(table):
+        return materialize(table).selectExpr("2 * id AS id")
+
+    folder = shared_folder(spark)
+    before = set(filesystem.list_names(spark, folder))
+    result = stored_steps(spark.range(3), [doubled] * 3)
+    assert sorted(result.collect()) == [(0,), (8,), (16,)]
+    assert len(set(filesystem.list_names(spark, folder)) - before) == 1
