@@ -8,6 +8,8 @@ and an empty table gives no pieces.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from foldwise.llm.quality import drop_low_quality
 from foldwise.llm.queries import END_ID, SOURCE_WEIGHTS, tokenizer_path
 from foldwise.llm.secret_scan import redact_secrets
 from foldwise.llm.simhash import drop_near_duplicates
-from foldwise.runtime import scratch_folder, stored, temporary_folder, tidy_step
+from foldwise.runtime import stored_steps
 from foldwise.sources.tables import read_table, use_all_cores
 
 
@@ -61,9 +63,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared folder and read back. Only the last one stays there.
     """
     docs = use_all_cores(read_table(spark, sf_dir, "documents"))
-    with temporary_folder(spark, "corpus") as folder:
-        paths = [*(f"{folder}/{name}" for name, _ in STAGES[:-1]), scratch_folder(spark, "sequences")]
-        for (_, stage), path in zip(STAGES, paths):
-            with tidy_step(spark):
-                docs = stored(stage(spark, docs, sf_dir), path)
-    return docs
+    return stored_steps(docs, [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])
