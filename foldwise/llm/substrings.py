@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from foldwise.llm.documents import distinct_documents, document_key, slices, text_bytes
-from foldwise.runtime import materialize, ship_package, stored, temporary_folder
+from foldwise.runtime import ship_package, stored, stored_steps
 
 # The occurrences of a frequent anchor are dealt into groups of about this size, each with a copy of the pivot.
 OCCURRENCES_PER_GROUP = 256
@@ -47,10 +48,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = 16)
         raise ValueError(f"1 <= anchor_words <= min_words <= {_OFFSET_MASK} must hold")
     ship_package(docs.sparkSession)
     search = _Search(min_words, anchor_words)
-    with temporary_folder(docs.sparkSession, "substrings") as folder:
-        seeds = _seeds(search.anchors(docs), folder)
-        matches = stored(search.extended(search.with_flanks(seeds, docs)), f"{folder}/matches")
-        spans = stored(search.repeated_spans(matches))
+    with_flanks = partial(search.with_flanks, docs=docs)
+    spans = stored_steps(docs, [search.anchors, _seeds, with_flanks, search.extended, search.repeated_spans])
 
     cut = F.arrow_udf(_cut, "n_words long, repeats array<struct<start: int, end: int>>, kept_text binary")
     texts = _keyed_texts(docs).join(spans, "document", "left")
@@ -198,7 +197,7 @@ class _Search:
             .select("document", (at - left).alias("start"), (at + self.anchor_words + right).alias("end"))
         )
         windows = matches.select("anchor", "document", F.inline("open"))
-        repeated = materialize(windows.groupBy("flanks", "anchor").count().where(F.col("count") > 1))
+        repeated = stored(windows.groupBy("flanks", "anchor").count().where(F.col("count") > 1))
         with_others = windows.join(repeated, ["flanks", "anchor"]).select(
             "document", "start", (F.col("start") + self.min_words).alias("end")
         )
@@ -210,19 +209,16 @@ def _place() -> Column:
     return F.xxhash64("document", "at")
 
 
-def _seeds(anchors: DataFrame, folder: str) -> DataFrame:
+def _seeds(anchors: DataFrame) -> DataFrame:
     """Per ``document``, its anchors that occur more than once.
 
     The counts are stored before they are joined back, as adaptive execution only then splits a frequent anchor.
     """
-    with temporary_folder(anchors.sparkSession, "anchors") as own_folder:
-        anchors = stored(anchors, f"{own_folder}/all")
-        counted = anchors.groupBy("anchor").agg(F.count("*").alias("n_occurrences"), F.min(_place()).alias("pivot"))
-        shared = stored(counted.where(F.col("n_occurrences") > 1), f"{own_folder}/shared")
-        is_pivot = (_place() == F.col("pivot")).alias("is_pivot")
-        seed = F.struct("anchor", "at", "n_before", "n_after", "n_occurrences", is_pivot)
-        seeds = anchors.join(shared, "anchor").groupBy("document").agg(F.collect_set(seed).alias("seeds"))
-        return stored(seeds, f"{folder}/seeds")
+    counted = anchors.groupBy("anchor").agg(F.count("*").alias("n_occurrences"), F.min(_place()).alias("pivot"))
+    shared = stored(counted.where(F.col("n_occurrences") > 1))
+    is_pivot = (_place() == F.col("pivot")).alias("is_pivot")
+    seed = F.struct("anchor", "at", "n_before", "n_after", "n_occurrences", is_pivot)
+    return anchors.join(shared, "anchor").groupBy("document").agg(F.collect_set(seed).alias("seeds"))
 
 
 def _words_in_common(side: str) -> Column:
