@@ -90,7 +90,7 @@ def tidy_step(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(outer)
 
 
-def stored(table: DataFrame, path: str | None = None) -> DataFrame:
+def stored(table: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, for large tables: writes Parquet to a new path and returns the table as read back.
 
     Later scans can then skip columns, and the shuffle files that went into the table are freed at once.
@@ -100,7 +100,7 @@ def stored(table: DataFrame, path: str | None = None) -> DataFrame:
     earlier = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        table.write.parquet(path, compression="zstd")
+        table.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(table.schema).parquet(path)
@@ -113,7 +113,7 @@ def stored_steps(table: DataFrame, steps: Iterable[Callable[[DataFrame], DataFra
         path = _table_path(spark)
         try:
             with tidy_step(spark):
-                table = stored(step(table), path)
+                table = stored(step(table), path, "zstd")
         finally:
             if earlier:
                 filesystem.remove_own(spark, earlier)
