@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -21,7 +22,7 @@ REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 32
 _BYTES_AT_ONCE = 2**22
 _TEXTS_PER_CALL = 2048
-_SPACING_PROBE = " It's 12.5\tpercent,\n\nor  more:\x0bnaïve\x0cÉtude \r\n"
+_PROBE = " It's 12.5\tpercent,\n\nor  MORE:\x0bnaïve\x0cÉtude?! \r\n" + " End".join(string.punctuation)
 
 
 @dataclass(frozen=True)
@@ -42,13 +43,17 @@ class Vocabulary:
         @F.arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
             parts = [_encoder(self).encode(texts[rows]) for rows in slices(texts, _BYTES_AT_ONCE)]
+            pa.default_memory_pool().release_unused()
             return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
         return F.concat(encode(F.make_valid_utf8(text)), F.lit(np.array(end_id, self.id_type).tobytes()))
 
 
 class _Encoder:
-    """Encodes each distinct word once if the tokenizer drops white space, and whole texts otherwise."""
+    """Encodes each distinct word once if a probe shows that this gives the same ids, and whole texts otherwise.
+
+    It does for tokenizers that drop white space, ignore case and keep punctuation apart from letters.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         # Spark already runs one task per core.
@@ -58,16 +63,20 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.id_type = vocabulary.id_type
         self.known: dict[str, bytes] = {}
-        whole, *by_word = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self.drops_spaces = whole == b"".join(by_word)
+        added = " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probes = pa.array([_PROBE, added])
+        self.encode = self._by_word if self._by_word(probes) == self._whole(probes) else self._whole
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self._encode_each(texts.to_pylist()), pa.binary())
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if not self.drops_spaces:
-            return pa.array(self._encode_each(texts.to_pylist()), pa.binary())
-        split = pc.ascii_split_whitespace(texts)
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.values.dictionary_encode()
-        word_ids = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, word_ids.take(words.indices)), b"")
+        parts = _letters_and_marks(words.dictionary).dictionary_encode()
+        part_ids = pa.array(self._look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        word_ids = _joined(part_ids.take(parts.indices), np.arange(0, len(parts) + 1, 2))
+        return _joined(word_ids.take(words.indices), split.offsets)
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         found = list(map(self.known.get, words))
@@ -86,6 +95,19 @@ class _Encoder:
         ]
 
 
+def _joined(values: pa.Array, offsets: pa.Array | np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, values), b"")
+
+
+def _letters_and_marks(words: pa.StringArray) -> pa.StringArray:
+    """Two parts per word: its letters, lower-cased, and the punctuation after them; or else the word and nothing."""
+    trimmed, lengths = pc.ascii_rtrim(words, string.punctuation), pc.binary_length(words).to_numpy()
+    heads = pc.if_else(pc.utf8_is_alpha(trimmed), pc.binary_length(trimmed), lengths).to_numpy()
+    offsets = np.append(0, np.column_stack([heads, lengths - heads]).cumsum()).astype(np.int32)
+    parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), words.buffers()[2])
+    return pc.if_else(pc.utf8_is_alpha(parts), pc.ascii_lower(parts), parts)
+
+
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> _Encoder:
     return _Encoder(vocabulary)

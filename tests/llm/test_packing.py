@@ -2,18 +2,20 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 from tokenizers import Tokenizer
 
-from foldwise.llm import packing
+from foldwise.llm import packing, tokens
 from foldwise.llm.packing import ID_TYPE, RoundRobin, assemble_sequences, pack
 from foldwise.llm.queries import tokenizer_path
 from tests.llm.builders import ODD_ROWS, corpus, in_order, numbered, prose
 
 SOURCES = [(doc_id, prose(doc_id, 20 + doc_id), "en", "aaabbc"[doc_id % 6]) for doc_id in range(90)]
+TRICKY = [*" \t\n\x1c\x85\xa0JIaSÉΣß1'.,!<|\u030c\u0307\u0338", "'S", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def ids_of(piece):
@@ -45,6 +47,18 @@ def test_every_id_of_every_row_lies_in_one_piece(spark, name):
     assert in_order((*key[:3], ids) for key, ids in joined.items()) == in_order(expected)
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return tokens._Encoder(tokens.Vocabulary.load(tokenizer_path()))
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join), min_size=1))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
+    assert encoder.encode == encoder._by_word
+    assert encoder.encode(pa.array(texts)) == encoder._whole(pa.array(texts))
+
+
 @pytest.mark.parametrize("weights", [None, {"a": 1, "b": 3, "c": 3}])
 def test_every_sequence_has_the_target_proportions(spark, monkeypatch, weights):
     monkeypatch.setattr(packing, "STRETCH_TOKENS", 1000)
