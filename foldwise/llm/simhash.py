@@ -58,8 +58,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keeps exactly one row of each group of ``near_duplicate_groups``: that with the smallest id."""
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
-    kept = grouped.where(F.col("document") == F.col("first")).select("document")
-    return distinct_documents(docs).join(kept, "document", "left_semi").select("row.*")
+    kept = grouped.where(F.col("document") == F.col("first")).select("document").distinct()
+    # Spark would push a semi-join below the thinning of repeated rows, and then shuffle the texts twice.
+    return distinct_documents(docs).join(kept, "document").select("row.*")
 
 
 def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
