@@ -38,16 +38,20 @@ def _plain_form(character: str) -> str:
     return unicodedata.normalize("NFKC", character) if character.isprintable() else ""
 
 
-# Encodings that replace single characters: name, pattern, and what a match stands for. "unicode-form" covers
+# Encodings that replace single characters, with their pattern and what a match stands for. "unicode-form" covers
 # full-width letters, invisible characters and the zero bytes of UTF-16; "wrapping" is base64 broken into lines.
-_ESCAPES = (
-    ("url", re.compile(r"%(?:[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4})"), _code_point),
-    ("unicode", re.compile(r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5})"), _code_point),
-    ("quoting", re.compile(r"""\\["'/\\]"""), lambda escape: escape[1]),
-    ("html", re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|quot|apos|equals|colon);"), html.unescape),
-    ("unicode-form", re.compile(r"[\x00​-‍﻿！-～](?:(?<=\x00)\x00*)?"), _plain_form),
-    ("wrapping", re.compile(r"\n(?<=[A-Za-z0-9+/]{60}\n)|\r\n(?<=[A-Za-z0-9+/]{60}\r\n)"), lambda _: ""),
-)
+_ESCAPES = {
+    "url": (re.compile(r"%(?:[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4})"), _code_point),
+    "unicode": (re.compile(r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5})"), _code_point),
+    "quoting": (re.compile(r"""\\["'/\\]"""), lambda escape: escape[1]),
+    "html": (re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|quot|apos|equals|colon);"), html.unescape),
+    "unicode-form": (re.compile(r"[\x00\u200b-\u200d\ufeff\uff01-\uff5e](?:(?<=\x00)\x00*)?"), _plain_form),
+    "wrapping": (re.compile(r"\n(?<=[A-Za-z0-9+/]{60}\n)|\r\n(?<=[A-Za-z0-9+/]{60}\r\n)"), lambda _: ""),
+}
+_ESCAPE_NAMES = tuple(_ESCAPES)
+_ANY_ESCAPE = re.compile("|".join(f"({pattern.pattern})" for pattern, _ in _ESCAPES.values()))
+# No secret reaches across a line break, unless the line ends in a run long enough to be wrapped base64.
+_PASSAGE_END = re.compile(r"\n(?<![^ \n]{60}\n)")
 # The shortest secret has 12 characters, which are 16 in base64. Bytes without such a run of text hide none.
 _BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 _READABLE = re.compile(r"[\x00\t\n\r -~]{12}")
@@ -63,16 +67,25 @@ _DECOMPRESSORS = {
 
 
 def unescaped(text: str) -> Iterator[Decoded]:
-    """The whole text once for each kind of escape that it has, with those escapes replaced."""
-    for encoding, pattern, meaning in _ESCAPES:
-        if pattern.search(text):
-            yield _replaced(text, encoding, pattern, meaning)
+    """Every line, or block of wrapped lines, that has escapes, with those of all kinds replaced at once.
+
+    A passage thus has only as many layers as its escapes are nested deep, however many kinds stand side by side.
+    """
+    present = [pattern for pattern, _ in _ESCAPES.values() if pattern.search(text)]
+    origin = 0
+    for passage in _PASSAGE_END.split(text) if present else ():
+        if any(pattern.search(passage) for pattern in present):
+            yield _replaced(passage, origin)
+        origin += len(passage) + 1
 
 
-def _replaced(text: str, encoding: str, pattern: re.Pattern, meaning: Callable[[str], str]) -> Decoded:
+def _replaced(text: str, origin: int) -> Decoded:
     # The text is cut into stretches that are copied (at even places) and escapes (at odd ones).
-    pieces, source_cuts, cuts = [], array("i", [0]), array("i", [0])
-    for match in pattern.finditer(text):
+    pieces, encodings, source_cuts, cuts = [], set(), array("i", [0]), array("i", [0])
+    for match in _ANY_ESCAPE.finditer(text):
+        encoding = _ESCAPE_NAMES[match.lastindex - 1]
+        encodings.add(encoding)
+        _, meaning = _ESCAPES[encoding]
         for piece, end in ((text[source_cuts[-1] : match.start()], match.start()), (meaning(match[0]), match.end())):
             pieces.append(piece)
             source_cuts.append(end)
@@ -87,9 +100,9 @@ def _replaced(text: str, encoding: str, pattern: re.Pattern, meaning: Callable[[
         return start, start + 1
 
     def source_of(start: int, end: int) -> Span:
-        return character_source(start)[0], character_source(end - 1)[1]
+        return origin + character_source(start)[0], origin + character_source(end - 1)[1]
 
-    return Decoded(encoding, "".join(pieces), source_of)
+    return Decoded("+".join(sorted(encodings)), "".join(pieces), source_of)
 
 
 def from_base64(text: str) -> Iterator[Decoded]:

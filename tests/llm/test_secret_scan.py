@@ -76,6 +76,20 @@ def test_base64_that_is_broken_into_lines():
     assert [(secret.kind, secret.encodings) for secret in find_secrets(wrapped)] == [("access", ("wrapping", "base64"))]
 
 
+def test_escapes_of_several_kinds_in_one_secret():
+    assert found_in("a %41\nb\ntoken&#61;ab%63def\nc") == [("assign", "ab%63def", ("html+url",))]
+
+
+def test_a_word_list_after_a_long_line_is_left_alone():
+    assert find_secrets("\n".join([prose(1, 5000), "Z" * 64, *["Word"] * 400])) == []
+
+
+@pytest.mark.parametrize("line_end", ["\n", " "])
+def test_a_long_text_with_many_harmless_escapes_is_left_alone(line_end):
+    escapes = ["x%25252520y", "R&amp;amp;amp;amp;D", json.dumps(json.dumps(json.dumps("café"))), "ｗｉｄｅ"]
+    assert find_secrets("\n".join([prose(2, 60_000), *escapes]).replace("\n", line_end)) == []
+
+
 def test_a_cycle_of_layers_ends(monkeypatch):
     def mirrored(text):
         yield decoding.Decoded("mirror", text[::-1], lambda *_: (0, 12))
