@@ -3,7 +3,8 @@
 The canonical form drops what does not change a licence, much as the SPDX matching guidelines do: case, punctuation,
 white space, list numbering, copyright lines and the choice between equivalent spellings. The digest of each entire
 text is joined to those of the known licences. So is that of each entire paragraph and line, because notices are
-mostly part of a longer document. A match is exact: one changed word makes another licence.
+mostly part of a longer document, and a licence of several paragraphs is found where all of them follow each other.
+A match is exact: one changed word makes another licence.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ _COPYRIGHT_LINE = (
 )
 _LIST_NUMBER = r"\n[^\p{L}\p{N}\n]*+(\d{1,2}|[a-h])[.)][ \t]"
 _NOT_WORDING = r"[^a-z\n\p{L}\p{N}]"
+_PARAGRAPH_BREAK = r"\n\n+"
+_SINGLE_BREAK = r"\n(?<!\n\n)(?!\n)"
 
 
 def _canonical_lines(text: Column) -> Column:
@@ -68,27 +71,37 @@ def canonical_digest(text: Column) -> Column:
 
 
 def _units(canonical_lines: Column) -> Column:
-    """The entire text, followed by each distinct paragraph and line that is less than the entire text."""
+    """The entire text, then its paragraphs, an empty unit and its lines, unless those only repeat the former."""
 
     def with_parts(entire: Column) -> Column:
-        parts = F.concat(F.split(entire, "\n\n+"), F.split(entire, "\n"))
-        return F.concat(F.array(entire), F.array_except(parts, F.array(entire, F.lit(""))))
+        paragraphs, lines = F.split(entire, _PARAGRAPH_BREAK), F.split(entire, "\n+")
+        finer_lines = F.when(entire.rlike(_SINGLE_BREAK), lines).otherwise(F.array())
+        return F.concat(F.array(entire), F.array_remove(paragraphs, entire), F.array(F.lit("")), finer_lines)
 
     return let(F.btrim(canonical_lines, F.lit("\n")), with_parts)
 
 
 def _known_digests(spark: SparkSession, catalogue: Iterable[tuple[str, str]]) -> DataFrame:
+    """Each wording has two ``layout``s, as one unit and as its paragraphs; here is the digest of every ``part``."""
     wordings = small_table(spark, catalogue, "license string, text string")
-    return wordings.select(canonical_digest(F.col("text")).alias("digest"), "license")
+    entire = F.btrim(_canonical_lines(F.col("text")), F.lit("\n"))
+    layouts = F.array(*(F.transform(units, _digest) for units in (F.array(entire), F.split(entire, _PARAGRAPH_BREAK))))
+    laid_out = wordings.where(entire != "").select("license", F.explode(F.array_distinct(layouts)).alias("digests"))
+    return laid_out.select(
+        "license",
+        F.xxhash64("digests").alias("layout"),
+        F.size("digests").alias("n_parts"),
+        F.posexplode("digests").alias("part", "digest"),
+    )
 
 
 def scan_licenses(docs: DataFrame, catalogue: Iterable[tuple[str, str]] | None = None) -> DataFrame:
     """Per document: ``doc_id``, its canonical ``digest``, ``entire_license`` and ``licenses``.
 
     ``entire_license`` names the licence that the whole text is, if any, and ``licenses`` lists, sorted, those of the
-    whole text, its paragraphs and its lines. ``catalogue`` holds pairs of identifier and wording in place of the
-    built-in ones; it is a list in memory, whose digests are broadcast. Null and empty texts have no licence. Rows
-    that repeat both id and text give one result.
+    whole text and of any run of its paragraphs or lines. ``catalogue`` holds pairs of identifier and wording in place
+    of the built-in ones; it is a list in memory, whose digests are broadcast. Null and empty texts have no licence.
+    Rows that repeat both id and text give one result.
     """
     known = _known_digests(docs.sparkSession, known_licenses() if catalogue is None else catalogue)
     units = F.posexplode_outer(_units(_canonical_lines(text_or_empty()))).alias("unit", "wording")
@@ -96,9 +109,15 @@ def scan_licenses(docs: DataFrame, catalogue: Iterable[tuple[str, str]] | None =
     digests = keyed.select("document", units).select("document", "unit", _digest(F.col("wording")).alias("digest"))
     is_entire = F.col("unit") == 0
     matches = digests.join(F.broadcast(known), "digest", "left").where(is_entire | F.col("license").isNotNull())
-    results = matches.groupBy("document").agg(
-        F.min(F.when(is_entire, F.col("digest"))).alias("digest"),
-        F.min(F.when(is_entire, F.col("license"))).alias("entire_license"),
-        F.sort_array(F.collect_set("license")).alias("licenses"),
+    # The parts of one occurrence agree on the unit at which it starts.
+    start = (F.col("unit") - F.col("part")).alias("start")
+    runs = matches.groupBy("document", "license", "layout", "n_parts", start).agg(
+        F.min(F.when(is_entire, F.col("digest"))).alias("digest"), F.size(F.collect_set("part")).alias("n_found")
+    )
+    complete = F.when(F.col("n_found") == F.col("n_parts"), F.col("license"))
+    results = runs.groupBy("document").agg(
+        F.min("digest").alias("digest"),
+        F.min(F.when(F.col("digest").isNotNull(), complete)).alias("entire_license"),
+        F.sort_array(F.collect_set(complete)).alias("licenses"),
     )
     return results.select("document.doc_id", "digest", "entire_license", "licenses")

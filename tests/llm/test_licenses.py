@@ -39,6 +39,22 @@ def test_notices_inside_documents(spark):
     assert scanned(spark, ["Do as you PLEASE!"], [("Own", "do as you please")]) == [("Own", ["Own"])]
 
 
+def test_whole_licences_inside_documents(spark):
+    mit, bsd = FULL_TEXT["MIT"], FULL_TEXT["BSD-3-Clause"]
+    paragraphs = [" ".join(paragraph.split()) for paragraph in mit.strip().split("\n\n")]
+    # The copyright holder is made up for the test.
+    expected = {
+        f"/* Copyright 2024 Example{textwrap.indent(bsd, ' * ')}\n */\nint main() {{}}": ["BSD-3-Clause"],
+        f"{prose(1, 40)}{mit}{FULL_TEXT['BSD-2-Clause']}{mit}\n\n{prose(2, 40)}": ["BSD-2-Clause", "MIT"],
+        "\n".join([prose(3, 40), *paragraphs, prose(4, 40)]): ["MIT"],
+        "\n\n".join([*paragraphs[:2], "The Software shall be used for Good.", paragraphs[2]]): [],
+        "\n\n".join(paragraphs[::-1]): [],
+        paragraphs[0]: [],
+    }
+    assert scanned(spark, list(expected)) == [(None, licenses) for licenses in expected.values()]
+    assert scan_licenses(corpus(spark, numbered(paragraphs[:1]) * 3)).first().licenses == []
+
+
 def test_odd_rows_and_an_empty_table(spark):
     results = scan_licenses(corpus(spark, ODD_ROWS)).collect()
     assert [row[2:] for row in results] == [(None, [])] * len(set(ODD_ROWS))
