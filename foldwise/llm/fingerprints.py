@@ -2,7 +2,7 @@
 
 A sketch keeps every shingle hash in the lowest 1/scale of the hash range. Whether a shingle is kept thus depends on
 nothing else in its document: sketches merge by union, and the share of a short text that lies in a very long one
-can be estimated, which sketches of fixed size cannot do. Everything here is a column expression.
+can be estimated, which sketches of fixed size cannot do. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.documents import let, text_or_empty, words
+from foldwise.llm.documents import document_key, let, text_or_empty, words
+from foldwise.operators.joins import attach
+from foldwise.runtime import stored
 
 SHINGLE_WORDS = 5
 SCALE = 8
@@ -55,7 +57,10 @@ def merge(first: Column, second: Column, scale: int = SCALE) -> Column:
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that the other has. An empty sketch lies only in an empty one."""
+    """The estimated share of one text's shingles that the other has. An empty sketch lies only in an empty one.
+
+    A text too short to have a hash below the threshold is found only in others as short; a finer scale helps there.
+    """
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
@@ -80,3 +85,24 @@ def fingerprint_documents(
     return sketched.withColumns(
         {f"in_{name}": containment(F.col("sketch"), F.col(f"{name}_sketch")) for name in compare_with}
     )
+
+
+def merge_all(sketched: DataFrame) -> DataFrame:
+    """The merged ``sketch`` of all rows, as one row per ``hash``, since it grows with the table.
+
+    The union of two such tables is the sketch of both, so that of a corpus can be kept up to date by deliveries.
+    """
+    return sketched.select(F.explode_outer("sketch").alias("hash")).dropna().distinct()
+
+
+def containment_in_merged(sketched: DataFrame, merged: DataFrame) -> DataFrame:
+    """``doc_id`` and ``containment``: the estimated share of each document's shingles that a merged sketch has.
+
+    Both must have the same shingle length and scale. A text without words (null too) has containment 0, and rows
+    that repeat both id and text give one result. A hash that many documents share is spread over many tasks.
+    """
+    hashes = stored(sketched.select(document_key().alias("document"), F.explode_outer("sketch").alias("hash")))
+    known = merged.select("hash", F.lit(True).alias("is_shared")).distinct()
+    share = F.zeroifnull(F.try_divide(F.count("is_shared"), F.count("hash"))).alias("containment")
+    shares = attach(hashes, known, ["hash"], F.col("document")).groupBy("document").agg(share)
+    return shares.select("document.doc_id", "containment")

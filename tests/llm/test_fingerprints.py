@@ -2,9 +2,17 @@ from pyspark.sql import functions as F
 from pytest import approx
 from xxhash import xxh64_intdigest
 
-from foldwise.llm.fingerprints import fingerprint_documents, merge, rescale, scaled_sketch, to_hex
+from foldwise.llm.fingerprints import (
+    containment_in_merged,
+    fingerprint_documents,
+    merge,
+    merge_all,
+    rescale,
+    scaled_sketch,
+    to_hex,
+)
 from foldwise.runtime import small_table
-from tests.llm.builders import ODD_ROWS, corpus, numbered, prose, words_of
+from tests.llm.builders import ODD_ROWS, corpus, in_order, numbered, prose, words_of
 
 
 def shingle_hashes(text):
@@ -51,3 +59,18 @@ def test_sketches_merge_and_coarsen(spark):
     sketches = [scaled_sketch(F.lit(text)) for text in (first, second)]
     merged, coarse = spark.range(1).select(merge(*sketches), rescale(sketches[0], 32)).first()
     assert (merged, coarse) == (plain_sketch(first, second), plain_sketch(first, scale=32))
+
+
+def test_containment_in_a_corpus_merged_from_two_deliveries(spark, no_broadcasts):
+    books = [prose(1, 9000), prose(2, 9000), None]
+    first, second = (merge_all(fingerprint_documents(corpus(spark, numbered(own)))) for own in (books[:2], books[1:]))
+    quotes = f"{books[0][:3000]} {books[1][-3000:]}"
+    rows = [*numbered([quotes, f"{quotes} {prose(3, 900)}", prose(4, 500), *[quotes] * 50]), *ODD_ROWS]
+    known = set(plain_sketch(*books))
+    sketches = [(doc_id, plain_sketch(text)) for doc_id, text in {row[:2] for row in rows}]
+    expected = [(doc_id, len(known.intersection(own)) / max(len(own), 1)) for doc_id, own in sketches]
+
+    shares = containment_in_merged(fingerprint_documents(corpus(spark, rows)), first.union(second)).collect()
+    assert in_order(shares) == in_order(expected)
+    assert [dict(shares)[doc_id] for doc_id in range(3)] == approx([1, 0.5, 0], abs=0.07)
+    assert containment_in_merged(fingerprint_documents(corpus(spark, [])), first).collect() == []
