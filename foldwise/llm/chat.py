@@ -109,9 +109,10 @@ class ChatTemplate:
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 256) -> DataFrame:
     """Formats rows of ``conv_id``, ``turn``, ``role`` and ``text``, one row per ``part_turns`` turn numbers.
 
-    Each row has ``conv_id``, ``part`` (from 0), ``n_turns``, ``segments``, ``misplaced`` (the places, from 0 in the
-    whole conversation, of the turns that the machine does not allow) and ``is_complete`` (the conversation ends
-    here, in an accepting state). Misplaced turns are still formatted: what to drop is the caller's choice.
+    Each row has ``conv_id``, ``part`` (from 0), ``is_last``, ``n_turns``, ``segments``, ``misplaced`` (the places,
+    from 0 in the whole conversation, of the turns that the machine does not allow) and ``is_complete`` (the
+    conversation ends here, in an accepting state). Misplaced turns are still formatted: what to drop is the
+    caller's choice.
 
     Rows are ordered by turn, null last, then by role and text; repeated rows are all kept. A null role or text is
     empty, and the rows with a null ``conv_id`` are one conversation. Other columns are ignored.
@@ -136,6 +137,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     return ordered.join(_entry_states(rows), "place").select(
         "place.conv_id",
         "part",
+        "is_last",
         "n_turns",
         F.flatten(F.transform("turns", lambda turn: template.segments(turn.role, turn.text))).alias("segments"),
         let(F.col("turns.role"), misplaced).alias("misplaced"),
@@ -162,13 +164,17 @@ def _entry_states(rows: DataFrame) -> DataFrame:
 def whole_conversations(parts: DataFrame) -> DataFrame:
     """Joins the parts of ``format_chats`` into one row per conversation, for consumers that need it in one piece.
 
-    Besides the columns of the parts there are ``formatted``, the text of all segments, and ``is_valid``.
+    Besides ``n_turns``, ``segments``, ``misplaced`` and ``is_complete`` there are ``formatted``, the text of all
+    segments, and ``is_valid``. Only conversations of several parts are shuffled for this.
     """
+    is_whole = (F.col("part") == 0) & F.col("is_last")
     in_order = F.sort_array(F.collect_list(F.struct("part", "segments", "misplaced")))
-    joined = parts.groupBy("conv_id").agg(
+    long_ones = parts.where(~is_whole).groupBy("conv_id")
+    joined = long_ones.agg(
         F.sum("n_turns").alias("n_turns"),
         F.flatten(in_order.segments).alias("segments"),
         F.flatten(in_order.misplaced).alias("misplaced"),
         F.bool_or("is_complete").alias("is_complete"),
     )
-    return joined.withColumns({"formatted": F.array_join("segments.text", ""), "is_valid": F.size("misplaced") == 0})
+    whole = parts.where(is_whole).select(*joined.columns).unionByName(joined)
+    return whole.withColumns({"formatted": F.array_join("segments.text", ""), "is_valid": F.size("misplaced") == 0})
