@@ -27,7 +27,8 @@ def _fold(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = (args.data, args.target, args.model, args.model_folder, args.folds, args.version, args.metric)
-    columns = {"exclude": args.exclude, "classes": args.classes, **_table_options(args)}
+    columns = {name: getattr(args, name) for name in ("exclude", "classes", "fill_missing", "categories")}
+    columns |= _table_options(args)
     report = training.train_folds(spark, *settings, **columns, folds=args.fold, resume=args.resume, **dict(args.set))
     report.drop("feature_names").show(args.folds, truncate=False)
 
@@ -60,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     labelled.add_argument("--target", required=True)
     labelled.add_argument("--schema", help="CSV columns and types, as in 'id bigint, x double'; saves inferring them")
     labelled.add_argument(
-        "--one-line-records", action="store_true", help="no CSV value holds a line break, so large files can be split"
+        "--one-line-records", action="store_true", help="no CSV value holds a line break, which saves two scans"
     )
     model = argparse.ArgumentParser(add_help=False)
     model.add_argument("--model", required=True, choices=PRESETS)
@@ -80,7 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--fold", type=int, action="append", help="fit only the model that holds this fold out")
     train.add_argument("--exclude", nargs="+", default=(), help="columns that are not features")
     train.add_argument("--classes", nargs=2, type=_value, help="the two classes; rows of any other are skipped")
-    train.add_argument("--resume", action="store_true", help="keep the folds that are already saved")
+    train.add_argument("--fill-missing", action="store_true", help="replace missing features by their training mean")
+    train.add_argument("--categories", nargs="+", default=(), help="columns to encode by their mean target; fills too")
+    train.add_argument("--resume", action="store_true", help="keep the folds and boosted trees that are already saved")
     train.add_argument("--set", nargs="+", type=_setting, default=(), metavar="NAME=VALUE", help="model settings")
     train.set_defaults(run=_train)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,7 @@ class Parameters:
     """A model in the form in which it is saved: plain numbers beside its ordered feature list.
 
     ``left_numbers`` names each node's left child in trees too deep to be numbered 2n and 2n + 1, and ``classes``
-    the classes of a model that has more than two.
+    the classes of a model that has more than two. ``manifest`` describes what the folder ``files`` must hold.
     """
 
     feature_names: tuple[str, ...]
@@ -29,18 +31,30 @@ class Parameters:
     files: str | None = None
     left_numbers: pa.Array | None = None
     classes: Sequence[str] | None = None
+    manifest: Mapping | None = None
 
 
 class Model(ABC):
-    """A fitted model. Its score is the probability of class 1 for a classifier, else the prediction."""
+    """A fitted model. Its score is the probability of class 1 for a classifier, else the prediction.
+
+    It reads the numeric columns ``features``, and the columns ``categories`` of any type.
+    """
 
     features: tuple[str, ...]
+    categories: tuple[str, ...] = ()
     routes_missing: bool = False
 
     @abstractmethod
     def with_score(self, table: DataFrame, name: str = "score") -> DataFrame:
         """Adds the score, matching features by name. It is null if the model cannot take a missing value."""
 
+    @classmethod
+    def with_scores(cls, table: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+        """Adds the score of each of several models of this kind under its name."""
+        for name, model in models.items():
+            table = model.with_score(table, name)
+        return table
+
     @abstractmethod
     def parameters(self, files: str) -> Parameters:
         """The form in which the store keeps this model. What does not fit it may go in the new folder ``files``."""
@@ -71,6 +85,15 @@ class MarginModel(Model):
         return table.withColumn(name, self.score_from(self.features, constants))
 
 
+class Progress(NamedTuple):
+    """A fold's model after ``n_steps`` steps of its fit. Until it ``is_finished`` it is only a draft."""
+
+    fold: int
+    model: Model
+    n_steps: int = 1
+    is_finished: bool = True
+
+
 class Learner(ABC):
     """Immutable settings that fit models, so no fit can inherit state from an earlier one."""
 
@@ -81,6 +104,11 @@ class Learner(ABC):
     def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
         """Each of ``folds`` with the model fitted on the rows of all the other folds, as soon as it is ready."""
 
+    def fit_in_steps(self, data: TrainingSet, folds: Sequence[int], drafts: Mapping[int, Model]) -> Iterator[Progress]:
+        """As ``fit_each``. A learner whose fits are long also gives drafts, and goes on from such ``drafts``."""
+        with closing(self.fit_each(data, folds)) as fitted:
+            yield from (Progress(fold, model) for fold, model in fitted)
+
     def fit(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, Model]:
         return dict(sorted(self.fit_each(data, folds)))
 

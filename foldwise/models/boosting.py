@@ -1,200 +1,79 @@
-"""Gradient boosting (Friedman, 2001) and second-order boosting (Chen and Guestrin, 2016) on histograms.
+"""Gradient boosting (Friedman, 2001) with exact thresholds, and second-order boosting (Chen and Guestrin, 2016) on bins.
 
-Every tree is fitted to the residuals of the finished trees before it. Each pass over the rows is one Spark job that
-serves all fold models: the tasks keep a single binned copy of each row, with a running margin per model, and return
-only histograms. Two shortcuts save work without changing any tree. Of two children only the lighter is measured,
-and the other is their parent less it. And below a path that an earlier tree took, that tree's splits are measured
-too, so that one pass settles as many levels as the histograms then confirm.
+Every tree is fitted to the residuals of the finished trees before it. The fold models grow their next trees together,
+level by level. Each row keeps, per model that it trains, its bins, its running margin and the node that it has
+reached. Histograms are merged and searched on the executors, a slice of the features in each task.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-import pickle
-from collections.abc import Callable, Generator, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
 
-from foldwise import filesystem
-from foldwise.models import histograms
-from foldwise.models.base import Learner, Model, Parameters
-from foldwise.models.passes import Batch, Passes, map_batches, spread, task_count
+from foldwise.models import histograms, trees
+from foldwise.models.base import Learner, Model, Parameters, Progress
+from foldwise.models.lockstep import Lockstep, Question, Rows
+from foldwise.models.passes import Batch, Passes, spread, task_count
+from foldwise.models.thresholds import Sample, SpreadSearch
 from foldwise.models.training_set import TrainingSet
-from foldwise.models.trees import LEAF, TreeModel, check_model_size, linked, new_leaves, read_nodes
-from foldwise.runtime import shared_folder
-
-# Finished trees travel with each pass until they are folded into the cached margins.
-PASSES_PER_REFRESH = 24
-REFRESHES_PER_CHECKPOINT = 8
-# Histograms are summed in stages, so that no one place receives more than this many of them, or bytes.
-REDUCE_FAN_IN = 32
-REDUCE_BYTES = 2**28
-# A task with fewer rows, over all models, would spend longer returning its histograms than filling them.
-MIN_TASK_ROWS = 12_000
-# Blocks of this size keep a pass's temporary arrays in the processor's cache.
-BLOCK_ROWS = 16_000
-# Applying a tree costs time and memory in proportion to a complete tree of its depth.
-MAX_DEPTH = 12
-
-_Histograms = dict[int, np.ndarray]
-
-
-class _Split(NamedTuple):
-    feature: int
-    bin: int
-    missing_left: bool
-
-
-def _depth(node_no: int) -> int:
-    return node_no.bit_length() - 1
-
+from foldwise.models.trees import LEAF, Router, TreeModel
 
-class _Tree(NamedTuple):
-    """Splits and leaf values by node number: 1 is the root, and n has the children 2n and 2n + 1."""
-
-    splits: dict[int, _Split]
-    leaves: dict[int, float]
+# A task with fewer feature values, over all models, would spend longer trading its histograms than filling them.
+MIN_TASK_VALUES = 80_000
+# Blocks of this many keep a pass's temporary arrays in the processor's cache.
+BLOCK_VALUES = 2**18
+# A level's histograms double with each level.
+MAX_DEPTH = 12
 
 
-class _CompleteTree(NamedTuple):
-    """A tree filled out to a complete one, so that it can be applied with narrow vector operations alone.
+class _Block(NamedTuple):
+    """Some rows. ``bins`` has a column for each pair of a ``row`` and a ``model`` that it trains.
 
-    ``column`` and ``threshold`` are indexed by node number, and ``value`` by position in the bottom level. Below a
-    leaf, rows always go left.
+    ``x`` is kept only where thresholds are exact.
     """
 
-    column: np.ndarray
-    threshold: np.ndarray
-    value: np.ndarray
-
-    def values(self, columns: np.ndarray) -> np.ndarray:
-        """The value of each row's leaf, found by letting each node pick between its children."""
-        width = len(self.value)
-        if width == 1:
-            return self.value.repeat(columns.shape[1])
-        right = (columns[self.column] > self.threshold[:, None]).view(np.uint8)
-        position = right[width // 2 :].astype(np.min_scalar_type(width - 1), copy=False)
-        while (level := len(position) // 2) >= 1:
-            under_left, under_right = position[::2], position[1::2] + width // level // 2
-            position = np.maximum(under_left, right[level : 2 * level] * under_right)
-        return self.value.take(position[0])
-
-
-class _Codes:
-    """Bins cut at the edges of all fold models together, so that one code per value tells every model its bin."""
-
-    def __init__(self, edges: dict[int, np.ndarray]):
-        self.edges = [np.unique(of_feature) for of_feature in np.hstack(list(edges.values()))]
-        n_codes = max(map(len, self.edges))
-        self.type = np.min_scalar_type(n_codes)
-        self.last_codes = {fold: np.stack([*map(np.searchsorted, self.edges, own)]) for fold, own in edges.items()}
-        self.bins = {
-            fold: np.stack([np.searchsorted(last, np.arange(n_codes)) for last in own]).astype(np.uint8)
-            for fold, own in self.last_codes.items()
-        }
-
-    def complete(self, fold: int, tree: _Tree, other: float) -> _CompleteTree:
-        """A fold model's tree as it applies to codes. Leaves that have no value get the ``other``."""
-        depth = _depth(max(tree.splits, default=0)) + 1
-        width, last_codes = 1 << depth, self.last_codes[fold]
-        column, value = np.zeros(width, np.intp), np.full(width, other)
-        threshold = np.full(width, np.iinfo(self.type).max, self.type)
-        for node_no, (feature, last_bin, missing_left) in tree.splits.items():
-            column[node_no] = feature if missing_left else feature + len(last_codes)
-            threshold[node_no] = last_codes[feature, last_bin] - (not missing_left)
-        for node_no, own in tree.leaves.items():
-            value[(node_no << (depth - _depth(node_no))) - width] = own
-        return _CompleteTree(column, threshold, value)
-
-
-class _Block(NamedTuple):
-    """Some rows, with their margins under each fold model."""
-
-    codes: np.ndarray
-    fold: np.ndarray
     label: np.ndarray
-    margins: dict[int, np.ndarray]
+    x: np.ndarray | None
+    row: np.ndarray
+    model: np.ndarray
+    bins: np.ndarray
 
-    def columns(self) -> np.ndarray:
-        """The codes, then the codes less one, in which that of missing values wraps around to lie above all."""
-        return np.concatenate([self.codes, self.codes - 1])
 
-    def after(self, trees: dict[int, list[_CompleteTree]]) -> _Block:
-        columns = self.columns()
-        margins = {fold: sum((tree.values(columns) for tree in own), self.margins[fold]) for fold, own in trees.items()}
-        return self._replace(margins=margins)
+class _Places(NamedTuple):
+    """Per pair of row and model: the sum of the finished trees, and the position reached in the growing one."""
 
+    margin: np.ndarray
+    node: np.ndarray
 
-def _add_by_fold(first: _Histograms, second: _Histograms) -> _Histograms:
-    return {fold: first[fold] + second[fold] for fold in first}
 
+def _descend(nodes: np.ndarray, block: _Block, places: _Places) -> _Places:
+    at, is_split = places.node.astype(np.intp), nodes["feature"] != LEAF
+    values, column = (block.bins, np.arange(len(at))) if block.x is None else (block.x, block.row)
+    value = values.take((nodes["feature"] * is_split * values.shape[1]).take(at) + column)
+    goes_right = value > np.where(is_split, nodes["threshold"], np.inf).take(at)
+    if block.x is None:
+        goes_right |= (value == histograms.MISSING_BIN) & (is_split & ~nodes["missing_left"]).take(at)
+    left = np.where(is_split, nodes["left"], np.arange(len(nodes))).astype(np.min_scalar_type(len(nodes)))
+    return _Places(places.margin, left.take(at) + goes_right)
 
-class _Margins:
-    """The binned rows with their running margins, as a chain of cached RDDs cut by reliable checkpoints.
 
-    This is the one place that uses RDDs: a fit runs up to thousands of passes, and planning a DataFrame
-    query for each would take longer than many of the passes themselves.
-    """
-
-    def __init__(self, passes: Passes, codes: _Codes, biases: dict[int, float], fan_in: int):
-        edges, code_type = codes.edges, codes.type
-
-        def to_blocks(batches: Iterator[Batch]) -> Iterator[tuple[int, _Block]]:
-            for rows in (piece for batch in batches for piece in batch.pieces(BLOCK_ROWS)):
-                margins = {fold: np.full(len(rows.label), bias) for fold, bias in biases.items()}
-                yield 0, _Block(histograms.to_bins(rows.x, edges, code_type), rows.fold, rows.label, margins)
-
-        self.spark = passes.rows.sparkSession
-        shared_folder(self.spark)
-        blocks = map_batches(passes.rows, to_blocks).rdd.map(lambda message: pickle.loads(message.content))
-        self.reduce_depth = math.ceil(math.log(passes.n_tasks, fan_in))
-        self.cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-        # Filled now, while the rows that they come from are still cached.
-        blocks.count()
-        self.checkpoints: list[RDD] = []
-        self.n_refreshes = 0
-
-    def __enter__(self) -> _Margins:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._release(keep=0)
-
-    def total(self, measure: Callable[[Iterator[_Block]], _Histograms]) -> _Histograms:
-        partials = self.cached[-1].mapPartitions(lambda blocks: [measure(blocks)])
-        result = partials.treeReduce(_add_by_fold, self.reduce_depth)
-        self._release(keep=1)
-        return result
-
-    def refresh(self, trees: dict[int, list[_CompleteTree]]) -> None:
-        """Adds finished trees to the margins. The next pass computes and caches the result."""
-        updated = self.cached[-1].map(lambda block: block.after(trees))
-        updated.persist(StorageLevel.MEMORY_AND_DISK)
-        self.cached.append(updated)
-        self.n_refreshes += 1
-        if self.n_refreshes % REFRESHES_PER_CHECKPOINT == 1:
-            updated.checkpoint()
-            self.checkpoints.append(updated)
-
-    def _release(self, keep: int) -> None:
-        while len(self.cached) > keep:
-            self.cached.pop(0).unpersist()
-        while len(self.checkpoints) > keep:
-            if written := self.checkpoints.pop(0).getCheckpointFile():
-                filesystem.remove_own(self.spark, written)
+def _add_leaves(values: np.ndarray, block: _Block, places: _Places) -> _Places:
+    return _Places(places.margin + values.take(places.node), block.model)
 
 
 @dataclass(frozen=True)
 class Boosting(Learner):
     """Boosted trees for squared error or log loss, starting from the training mean or its log-odds.
 
-    Leaves always take a Newton step. Splits minimise the squared error of the residuals, or, with
-    ``second_order``, maximise the second-order gain and learn a side for missing values.
+    Leaves always take a Newton step. Splits minimise the squared error of the residuals over all midpoints of a
+    node's values, which ``n_bins`` only helps to find. With ``second_order`` they maximise the second-order gain over
+    the edges of ``n_bins`` bins, and learn a side for missing values. A draft is ready every ``trees_per_draft`` trees.
     """
 
     is_classifier: bool
@@ -205,188 +84,137 @@ class Boosting(Learner):
     leaf_penalty: float = 0.0
     min_child_weight: float = 1.0
     n_bins: int = histograms.MAX_BINS
+    trees_per_draft: int = 40
 
     def __post_init__(self) -> None:
-        if self.n_trees < 1 or not 1 <= (self.max_depth or 0) <= MAX_DEPTH:
+        if min(self.n_trees, self.trees_per_draft) < 1 or not 1 <= (self.max_depth or 0) <= MAX_DEPTH:
             raise ValueError(f"boosting needs at least one tree, and a depth of at least 1 and at most {MAX_DEPTH}")
 
     @property
     def routes_missing(self) -> bool:
         return self.second_order
 
-    @property
-    def n_channels(self) -> int:
-        return 3 if self.is_classifier and not self.second_order else 2
+    def settings(self) -> dict:
+        return {name: value for name, value in super().settings().items() if name != "trees_per_draft"}
 
-    def channels(self, label: np.ndarray, margin: np.ndarray) -> list[np.ndarray | None]:
-        """Per row: the residual, then the weight in a split (None for 1), and last the second derivative."""
+    def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
+        with closing(self.fit_in_steps(data, folds, {})) as steps:
+            yield from ((step.fold, step.model) for step in steps if step.is_finished)
+
+    def fit_in_steps(self, data: TrainingSet, folds: Sequence[int], drafts: Mapping[int, Model]) -> Iterator[Progress]:
+        rows, n_features = data.numeric_rows(folds), len(data.features)
+        models = {fold: drafts.get(fold) or self._without_trees(data, fold) for fold in folds}
+        n_tasks = task_count(rows, data.n_train(*folds), MIN_TASK_VALUES / (len(folds) * n_features))
+        with Passes(*spread(rows, n_tasks)) as passes:
+            edges = histograms.bin_edges(passes, folds, n_features, self.n_bins)
+            # A run that stopped while saving has left some drafts longer than others.
+            for n_grown in sorted({model.n_trees for model in models.values()}):
+                abreast = {fold: model for fold, model in models.items() if model.n_trees == n_grown}
+                yield from self._boost(passes, abreast, edges, n_grown)
+
+    def _boost(
+        self, passes: Passes, models: dict[int, TreeModel], edges: dict[int, np.ndarray], n_grown: int
+    ) -> Iterator[Progress]:
+        n_features = len(next(iter(edges.values())))
+        with Lockstep(passes) as lockstep:
+            for first in range(n_grown, self.n_trees, self.trees_per_draft):
+                numbers = range(first, min(first + self.trees_per_draft, self.n_trees))
+                starts = {fold: (model.bias, Router(model.nodes, n_features)) for fold, model in models.items()}
+                grow = partial(self._grow, numbers, len(models), n_features)
+                for fold, nodes in zip(models, lockstep.run(partial(self._load, starts, edges), grow)):
+                    if self.second_order:
+                        histograms.unbin_thresholds(nodes, edges[fold])
+                    nodes = trees.joined_tables([models[fold].nodes, nodes])
+                    trees.check_model_size(len(nodes))
+                    models[fold] = self._model(models[fold].features, nodes, models[fold].bias)
+                    yield Progress(fold, models[fold], numbers.stop, numbers.stop == self.n_trees)
+
+    def _load(
+        self, starts: dict[int, tuple[float, Router]], edges: dict[int, np.ndarray], batch: Batch
+    ) -> Iterator[tuple[_Block, _Places]]:
+        """Blocks whose margins hold the trees that each model has so far."""
+        for piece in batch.pieces(max(BLOCK_VALUES // (len(batch.x) * len(starts)), 2**self.max_depth * self.n_bins)):
+            parts = []
+            for number, (fold, (bias, router)) in enumerate(starts.items()):
+                row = np.flatnonzero(piece.fold != fold).astype(np.int32)
+                x, margin = piece.x.take(row, axis=1), np.full(len(row), bias, float)
+                for leaf in router.leaves(trees.routable(x)):
+                    margin += router.value.take(leaf)
+                model = np.full(len(row), number, np.min_scalar_type(len(starts)))
+                parts.append((row, model, histograms.to_bins(x, edges[fold]), margin))
+            row, model, bins, margin = (np.concatenate(same, axis=-1) for same in zip(*parts))
+            x = None if self.second_order else np.ascontiguousarray(piece.x)
+            yield _Block(piece.label, x, row, model, bins), _Places(margin, model)
+
+    def _grow(self, numbers: range, n_models: int, n_features: int, rows: Rows) -> list[np.ndarray]:
+        """Per model, the node table of its trees of these numbers."""
+        rounds = [self._next_trees(rows, n_models, n_features) for _ in numbers]
+        nodes = trees.joined_tables(rounds)
+        model = nodes["tree_no"].copy()
+        nodes["tree_no"] = np.repeat(numbers, [len(table) for table in rounds])
+        return [trees.take_nodes(nodes, np.flatnonzero(model == number)) for number in range(n_models)]
+
+    def _next_trees(self, rows: Rows, n_models: int, n_features: int) -> np.ndarray:
+        """Grows one tree for each model, under the model's number, and adds it to the margins."""
+        level, means = np.arange(n_models), np.zeros(n_models)
+        nodes, search = trees.new_leaves(level), self._binned_splits if self.second_order else self._exact_splits
+        for _ in range(self.max_depth):
+            splits, first_child = search(rows, trees.slots_of(len(nodes), level), means, n_features), len(nodes)
+            at, made = level[splits["gains"]], splits.compress(splits["gains"])
+            nodes, sums = trees.split_leaves(nodes, at, made["choice"], made["threshold"]), histograms.child_sums(made)
+            nodes["missing_left"][at] = made["missing_left"]
+            nodes["value"][level], nodes["value"][first_child:] = self._steps(splits["totals"]), self._steps(sums)
+            rows.move(partial(_descend, nodes))
+            heavy = np.flatnonzero(sums[:, 1] >= 2 * self.min_child_weight)
+            if not len(heavy):
+                break
+            level, means = first_child + heavy, sums[heavy, 0] / sums[heavy, 1]
+        rows.move(partial(_add_leaves, nodes["value"]))
+        return nodes
+
+    def _binned_splits(self, rows: Rows, slots: np.ndarray, means: np.ndarray, n_features: int) -> np.ndarray:
+        def add(totals: np.ndarray, block: _Block, places: _Places) -> None:
+            pairs, slot, *derivatives = self._open_pairs(slots, block, places)
+            histograms.add_histograms(totals, slot, block.bins.take(pairs, axis=1), derivatives)
+
+        def search(totals: np.ndarray, _: slice) -> np.ndarray:
+            return histograms.best_cuts(totals, self.leaf_penalty, self.min_child_weight)
+
+        cuts = rows.ask(Question((n_features * len(means), 2, self.n_bins), 2, add, search))
+        return histograms.best_splits(np.concatenate(cuts), len(means), self.leaf_penalty)
+
+    def _exact_splits(self, rows: Rows, slots: np.ndarray, means: np.ndarray, n_features: int) -> np.ndarray:
+        def samples(block: _Block, places: _Places) -> Iterator[Sample]:
+            pairs, slot, residual, curvature = self._open_pairs(slots, block, places)
+            if len(pairs):
+                yield Sample(block.x, block.row[pairs], block.bins, pairs, slot, residual, np.ones(len(slot)), curvature)
+
+        candidates = np.tile(np.arange(n_features), (len(means), 1))
+        search = SpreadSearch(samples, means, candidates, self.n_bins, self.min_child_weight, self.is_classifier)
+        return search.best_splits(rows)
+
+    def _open_pairs(self, slots: np.ndarray, block: _Block, places: _Places) -> tuple[np.ndarray | None, ...]:
+        """The pairs whose node has a slot, that slot, the residual, and the second derivative (None for 1)."""
+        slot = slots.take(places.node)
+        pairs = np.flatnonzero(slot >= 0)
+        label, margin = block.label.take(block.row.take(pairs)), places.margin.take(pairs)
         if not self.is_classifier:
-            return [label - margin, None]
+            return pairs, slot.take(pairs), label - margin, None
         probability = 0.5 + 0.5 * np.tanh(0.5 * margin)
-        residual, curvature = label - probability, probability * (1.0 - probability)
-        return [residual, curvature] if self.second_order else [residual, None, curvature]
+        return pairs, slot.take(pairs), label - probability, probability * (1.0 - probability)
 
-    def leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        curvature = sums[:, self.n_channels - 1] + self.leaf_penalty
+    def _steps(self, sums: np.ndarray) -> np.ndarray:
+        """Leaf values from sums of residuals, of weights and, where those are only counts, of second derivatives."""
+        curvature = sums[:, 2 if self.is_classifier and not self.second_order else 1] + self.leaf_penalty
         return self.learning_rate * sums[:, 0] / np.where(curvature > 1e-12, curvature, np.inf)
 
-    def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
-        rows, n_features = data.numeric_rows(folds), len(data.features)
-        biases = {fold: self._start(data.label_mean(fold)) for fold in folds}
-        histogram_bytes = 8 * len(folds) * 2**self.max_depth * self.n_channels * n_features * self.n_bins
-        fan_in = max(2, min(REDUCE_FAN_IN, REDUCE_BYTES // histogram_bytes))
-        with Passes(*spread(rows, task_count(rows, data.n_train(*folds), MIN_TASK_ROWS / len(folds)))) as passes:
-            edges = histograms.bin_edges(passes, folds, n_features, self.n_bins)
-            codes = _Codes(edges)
-            margins = _Margins(passes, codes, biases, fan_in)
-        with margins:
-            for fold, trees in self._boost(margins, codes, folds):
-                yield fold, self._model(data.features, _node_table(trees, edges[fold]), biases[fold])
-
-    def _boost(self, margins: _Margins, codes: _Codes, folds: Sequence[int]) -> Iterator[tuple[int, list[_Tree]]]:
-        """Runs passes until every fold model has its trees. The models need not keep step with each other."""
-        growers = {fold: _Grower(self) for fold in folds}
-        recent: dict[int, list[_CompleteTree]] = {fold: [] for fold in folds}
-        for pass_no in itertools.takewhile(lambda _: growers, itertools.count(1)):
-            if pass_no % PASSES_PER_REFRESH == 0:
-                margins.refresh(recent)
-                recent = {fold: [] for fold in growers}
-            probes = {fold: codes.complete(fold, grower.probe, other=-1) for fold, grower in growers.items()}
-            for fold, totals in margins.total(partial(self._measure, codes.bins, recent, probes)).items():
-                if tree := growers[fold].advance(totals):
-                    recent[fold].append(codes.complete(fold, tree, other=0.0))
-                if len(growers[fold].trees) == self.n_trees:
-                    del recent[fold]
-                    yield fold, growers.pop(fold).trees
-
-    def _measure(
-        self,
-        bins: dict[int, np.ndarray],
-        recent: dict[int, list[_CompleteTree]],
-        probes: dict[int, _CompleteTree],
-        blocks: Iterator[_Block],
-    ) -> _Histograms:
-        """One partition's histograms. A probe tells each row which of its model's histograms it counts in, if any."""
-        totals = {
-            fold: np.zeros((probe.value.max() + 1, self.n_channels, len(bins[fold]), self.n_bins))
-            for fold, probe in probes.items()
-        }
-        for block in blocks:
-            columns = block.columns()
-            for fold, margin in block.after(recent).margins.items():
-                slot = probes[fold].values(columns)
-                rows = np.flatnonzero((slot >= 0) & (block.fold != fold))
-                row_bins = map(np.take, bins[fold], block.codes.take(rows, axis=1))
-                channels = self.channels(block.label[rows], margin[rows])
-                histograms.add_histograms(totals[fold], slot[rows], row_bins, channels)
-        return totals
-
     def restore(self, saved: Parameters) -> TreeModel:
-        return self._model(saved.feature_names, read_nodes(saved), saved.bias)
+        return self._model(saved.feature_names, trees.read_nodes(saved), saved.bias)
 
-    def _start(self, mean: float) -> float:
-        return math.log(mean / (1 - mean)) if self.is_classifier else mean
+    def _without_trees(self, data: TrainingSet, fold: int) -> TreeModel:
+        mean = data.label_mean(fold)
+        bias = math.log(mean / (1 - mean)) if self.is_classifier else mean
+        return self._model(data.features, trees.new_leaves([]), bias)
 
     def _model(self, features: tuple[str, ...], nodes: np.ndarray, bias: float) -> TreeModel:
         return TreeModel(features, nodes, bias, log_odds=self.is_classifier, routes_missing=self.routes_missing)
-
-
-class _Open(NamedTuple):
-    """A node whose split is still to be chosen: the ``path`` of splits to it, and its parent's histogram."""
-
-    path: tuple
-    is_heavier: bool = False
-    parent: np.ndarray | None = None
-
-
-class _Grower:
-    """Grows the trees of one fold model. ``probe`` is the tree whose numbered leaves the next pass must measure."""
-
-    def __init__(self, settings: Boosting):
-        self.settings = settings
-        self.trees: list[_Tree] = []
-        self._last_splits: dict[tuple, _Split] = {}
-        self._start_tree()
-
-    def advance(self, totals: np.ndarray) -> _Tree | None:
-        """Takes the probe's histograms, and returns the growing tree if they finish it."""
-        try:
-            self.probe = self._steps.send(totals)
-        except StopIteration as finished:
-            self.trees.append(finished.value)
-            self._start_tree()
-            return self.trees[-1]
-        return None
-
-    def _start_tree(self) -> None:
-        # With a high learning rate the root changes from tree to tree, and guessing it would only waste histograms.
-        if len({tree.splits.get(1) for tree in self.trees[-2:]}) > 1:
-            self._last_splits.pop((), None)
-        self._steps = self._grow()
-        self.probe = next(self._steps)
-
-    def _grow(self) -> Generator[_Tree, np.ndarray, _Tree]:
-        tree, frontier = _Tree({}, {}), {1: _Open(())}
-        while frontier:
-            guesses = dict(guess for node_no, node in frontier.items() for guess in self._guesses(node_no, node.path))
-            plain = [node_no for node_no in frontier if node_no not in guesses]
-            derived = [node_no for node_no in plain if frontier[node_no].is_heavier or node_no ^ 1 in guesses]
-            below = [child for node_no in guesses for child in (2 * node_no, 2 * node_no + 1) if child not in guesses]
-            measured = sorted({*plain, *below} - {*derived})
-            totals = yield _Tree(tree.splits | guesses, {node_no: slot for slot, node_no in enumerate(measured)})
-
-            known = dict(zip(measured, totals))
-            for node_no in sorted(guesses, reverse=True):
-                known[node_no] = known[2 * node_no] + known[2 * node_no + 1]
-            for node_no in derived:
-                known[node_no] = histograms.difference(frontier[node_no].parent, known[node_no ^ 1])
-            level, frontier = frontier, {}
-            while level:
-                children, level = self._split(tree, level, known), {}
-                for node_no, child in children.items():
-                    was_guessed = guesses.get(node_no // 2) == tree.splits[node_no // 2]
-                    (level if was_guessed else frontier)[node_no] = child
-        return tree
-
-    def _guesses(self, node_no: int, path: tuple) -> Iterator[tuple[int, _Split]]:
-        """The splits last chosen at the end of this path and below it."""
-        if split := self._last_splits.get(path):
-            yield node_no, split
-            for side in (0, 1):
-                yield from self._guesses(2 * node_no + side, (path, split, side))
-
-    def _split(self, tree: _Tree, level: dict[int, _Open], known: _Histograms) -> dict[int, _Open]:
-        """Settles these nodes, and returns those of their children that may split again."""
-        settings, children = self.settings, {}
-        stacked = np.stack([known[node_no] for node_no in level])
-        best = histograms.best_splits(stacked, settings.leaf_penalty, settings.min_child_weight)
-        sums = histograms.child_sums(best)
-        values, child_values = settings.leaf_values(best["totals"]), settings.leaf_values(sums)
-        choices = best[["gains", "choice", "bin", "missing_left"]].tolist()
-        for at, ((node_no, node), (gains, *choice)) in enumerate(zip(level.items(), choices)):
-            if not gains:
-                tree.leaves[node_no] = values[at]
-                continue
-            split = tree.splits[node_no] = _Split(*choice)
-            left, right = sums[2 * at, 1], sums[2 * at + 1, 1]
-            if _depth(node_no) + 1 == settings.max_depth or max(left, right) < 2 * settings.min_child_weight:
-                tree.leaves.update({2 * node_no + side: child_values[2 * at + side] for side in (0, 1)})
-                continue
-            self._last_splits[node.path] = split
-            for side, is_heavier in enumerate((left >= right, left < right)):
-                children[2 * node_no + side] = _Open((node.path, split, side), is_heavier, known[node_no])
-        return children
-
-
-def _node_table(trees: Sequence[_Tree], edges: np.ndarray) -> np.ndarray:
-    rows = [
-        (tree_no, node_no, tree.leaves.get(node_no, 0.0), *tree.splits.get(node_no, (LEAF, 0, False)))
-        for tree_no, tree in enumerate(trees)
-        for node_no in sorted(tree.splits | tree.leaves)
-    ]
-    check_model_size(len(rows))
-    tree_no, node_no, value, *split = map(np.array, zip(*rows))
-    nodes = new_leaves(tree_no, node_no, value)
-    nodes["feature"], nodes["threshold"], nodes["missing_left"] = split
-    histograms.unbin_thresholds(nodes, edges)
-    return linked(nodes, 2 * node_no)

@@ -1,116 +1,134 @@
 """Random forests (Breiman, 2001) and extremely randomised trees (Geurts et al., 2006).
 
-All trees of all fold models grow together, level by level, as in PLANET (Panda et al., 2009). A large node is
-split from statistics summed over the partitions. Once a node holds few enough rows, those rows may be shuffled to
-one task, which finishes its subtree. That sends a row once per tree, so it is done only within a fixed number of
-bytes; beyond it, all levels are summed. Random draws depend only on the seed, the tree, and the node or row, so the
+Many trees grow together, level by level, as in PLANET (Panda et al., 2009). Large nodes, the crown, are split from
+statistics of rows that stay where they are; each row remembers its node in every tree and moves down one level at a
+time. Once a node holds few enough rows, those may be shuffled to one task, which finishes the subtree and writes its
+nodes. Random draws depend only on the seed, the tree, and the node or row, and both kinds of search are exact, so the
 forest is the same wherever that hand-over happens.
 """
 
 from __future__ import annotations
 
 import math
-from abc import abstractmethod
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from foldwise.functions import draws
-from foldwise.models import histograms
+from foldwise.models import histograms, node_table, thresholds, trees
 from foldwise.models.base import Learner, Model, Parameters
-from foldwise.models.passes import Batch, Passes, balanced_rows, no_totals
+from foldwise.models.lockstep import Lockstep, Question, Rows
+from foldwise.models.node_table import ForestTable
+from foldwise.models.passes import Batch, Passes, balanced_rows
 from foldwise.models.training_set import TrainingSet
-from foldwise.models.trees import Router, TreeModel, check_model_size, new_leaves, read_nodes, sort_nodes, take_nodes
+from foldwise.models.trees import Router, TreeModel
+from foldwise.runtime import stored
 
 # A node is handed over once it has at most this many feature values and this share of the training rows.
 SUBTREE_VALUES = 2**20
 SUBTREE_SHARE = 0.4
-# The most that is handed over for one fold model, and what a row takes besides its features.
-HANDOVER_BYTES = 2**30
+# A task remembers the nodes of this many pairs of row and tree; further trees grow afterwards.
+PLACES_PER_TASK = 2**25
+# What a handed-over row takes besides its features.
 _ROW_BYTES = 13
-# How many numbers of node statistics a task holds at a time; a wider level takes several passes.
-STATISTICS_PER_PASS = 2**24
-# Fold models grow together as far as their nodes, which are collected at the end, stay below this number.
-NODES_PER_FIT = 2**23
-_ROWS_PER_BUNDLE = 2**14
-_BUNDLES_PER_TASK = 256
+# Subtrees are grown in bundles of about this many rows, and scored in parts of about this many.
+ROWS_PER_BUNDLE = 2**14
+ROWS_PER_PART = 2**19
+_ROWS_PER_TASK = 2**22
 
 
 class _Sample(NamedTuple):
-    """Rows as a tree sees them: how often each was drawn (``weight``), and the ``slot`` of its node."""
+    """Rows as a tree sees them, node after node: how often each was drawn (``weight``), and the ``slot`` of its node."""
 
     x: np.ndarray
     label: np.ndarray
     weight: np.ndarray
     slot: np.ndarray
 
-    def by_slot(self) -> _Sample:
-        """The rows that were drawn and have a slot, node after node."""
-        rows = np.flatnonzero((self.slot >= 0) & (self.weight > 0))
-        if len(rows):
-            slots = self.slot[rows] - self.slot[rows].min()
-            rows = rows[np.argsort(slots.astype(np.min_scalar_type(slots.max())), kind="stable")]
-        return _Sample(*(part.take(rows, axis=-1, mode="clip") for part in self))
-
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The slot, first row and size of each node that has rows here."""
         firsts = np.flatnonzero(np.diff(self.slot, prepend=-1))
         return self.slot[firsts], firsts, np.diff(firsts, append=len(self.slot))
 
 
-class _Statistic(NamedTuple):
-    """What to measure per node: ``add(totals, sample)`` adds rows, sorted by slot, to their slots' totals."""
-
-    add: Callable[[np.ndarray, _Sample], None]
-    shape: tuple[int, ...]
-    combine: np.ufunc = np.add
-    finish: Callable[[np.ndarray], np.ndarray] = np.asarray
+def _by_slot(slot: np.ndarray) -> np.ndarray:
+    """The rows that have a slot, node after node."""
+    rows = np.flatnonzero(slot >= 0)
+    if not len(rows):
+        return rows
+    own = slot[rows] - slot[rows].min()
+    return rows[np.argsort(own.astype(np.min_scalar_type(own.max())), kind="stable")]
 
 
-# Takes a statistic for some of the nodes that are being split, given by their places among them.
-_Measure = Callable[[_Statistic, np.ndarray], np.ndarray]
+class _Summary(NamedTuple):
+    """Per node: its number of draws, their mean label, and the range of each feature and last of the label."""
 
-
-def _add_binned(candidates: np.ndarray, totals: np.ndarray, sample: _Sample) -> None:
-    slots, _, sizes = sample.runs()
-    row, values = np.arange(len(sample.slot)), sample.x.ravel()
-    bins = (values[(features * len(row)).repeat(sizes) + row] for features in candidates[slots].T)
-    channels = [sample.label * sample.weight, sample.weight.astype(float)]
-    first, last = slots[0], slots[-1]
-    histograms.add_histograms(totals[first : last + 1], (sample.slot - first).astype(np.intp), bins, channels)
+    weight: np.ndarray
+    mean: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
 
-def _add_extremes(totals: np.ndarray, sample: _Sample) -> None:
-    """The range of each feature, and last that of the label."""
+def _add_summary(totals: np.ndarray, sample: _Sample) -> None:
     slots, firsts, _ = sample.runs()
-    low, high = (
-        np.vstack([extreme.reduceat(sample.x, firsts, axis=1), extreme.reduceat(sample.label, firsts)]).T
-        for extreme in (np.minimum, np.maximum)
-    )
-    totals[slots] = np.maximum(totals[slots], np.stack([-low, high], axis=1))
+    lines = np.vstack([sample.x, sample.label])
+    low, high = np.minimum.reduceat(lines, firsts, axis=1), np.maximum.reduceat(lines, firsts, axis=1)
+    totals[slots, :2, 0] += np.add.reduceat([sample.weight, sample.label * sample.weight], firsts, axis=1).T
+    totals[slots, 2:, 0] = np.maximum(totals[slots, 2:, 0], np.vstack([-low, high]).T)
 
 
-def _add_sides(thresholds: np.ndarray, totals: np.ndarray, sample: _Sample) -> None:
-    """Histograms in which the rows at most a threshold are bin 1 and those above it bin 2."""
+def _add_sides(means: np.ndarray, candidates: np.ndarray, cuts: np.ndarray, totals: np.ndarray, sample: _Sample) -> None:
+    """Deviations from the mean, rows and absolute deviations: left of each candidate's cut, and last in all."""
     slots, firsts, sizes = sample.runs()
-    whole = np.stack([np.add.reduceat(sample.label, firsts), sizes], axis=1)
-    right = np.empty((len(slots), 2, len(sample.x)))
-    for feature, (values, cuts) in enumerate(zip(sample.x, thresholds[slots].T)):
-        above = (values > cuts.repeat(sizes)).astype(float)
-        right[:, 1, feature] = np.add.reduceat(above, firsts)
-        right[:, 0, feature] = np.add.reduceat(np.multiply(above, sample.label, out=above), firsts)
-    totals[slots, :, :, 1:] += np.stack([whole[..., None] - right, right], axis=-1)
+    row, deviation = np.arange(len(sample.slot)), sample.label - means[slots].repeat(sizes)
+    sums = np.zeros((*totals.shape[1:], len(slots)))
+    for candidate, (features, own_cuts) in enumerate(zip(candidates[slots].T, cuts[slots].T)):
+        is_left = (sample.x.take((features * len(row)).repeat(sizes) + row) <= own_cuts.repeat(sizes)).astype(float)
+        sums[:2, candidate] = np.add.reduceat(is_left * deviation, firsts), np.add.reduceat(is_left, firsts)
+    sums[:, -1] = np.add.reduceat(deviation, firsts), sizes, np.add.reduceat(np.abs(deviation), firsts)
+    totals[slots] += sums.transpose(2, 0, 1)
+
+
+def _best_side(totals: np.ndarray, _: slice) -> np.ndarray:
+    left, whole = totals[:, :, :-1].swapaxes(0, 1), totals[:, :, -1:].swapaxes(0, 1)
+    scores = np.where(left[1] < whole[1], thresholds.split_score(left[0], left[1], whole), 0.0)
+    return (scores >= scores.max(axis=1, keepdims=True) * (1 - histograms.TIE)).argmax(axis=1)
+
+
+class _Level(ABC):
+    """The rows in the newest nodes of some trees. Nodes are named by their places in that level."""
+
+    @abstractmethod
+    def ask(self, nodes: np.ndarray, question: Question) -> np.ndarray:
+        """The answer for these nodes, of a question that adds ``_Sample`` after ``_Sample``."""
+
+    @abstractmethod
+    def best_splits(self, nodes: np.ndarray, means: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each of these nodes, the candidate feature and threshold with the least squared error."""
+
+    @abstractmethod
+    def descend(self, n_nodes: int, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> None:
+        """Moves the rows of these nodes on to the next level, that of their children, and lets all others go."""
+
+    def summarise(self, nodes: np.ndarray, n_features: int) -> _Summary:
+        question = Question((len(nodes), 2 * n_features + 4, 1), 2, _add_summary, lambda totals, _: totals[:, :, 0])
+        totals = self.ask(nodes, question)
+        low, high = -totals[:, 2 : n_features + 3], totals[:, n_features + 3 :]
+        return _Summary(totals[:, 0], np.clip(totals[:, 1] / np.maximum(totals[:, 0], 1), low[:, -1], high[:, -1]), low, high)
 
 
 @dataclass(frozen=True)
 class Forest(Learner):
-    """A classifier tries about the square root of the features at each split, and a regressor all of them.
+    """A classifier tries the square root of the features at each split, rounded down, and a regressor all of them.
 
     ``max_depth`` keeps the size of the model independent of the size of the table. With None, nodes split until
-    their rows share one label or cannot be told apart.
+    their rows share one label or all feature values.
     """
 
     is_classifier: bool
@@ -124,259 +142,283 @@ class Forest(Learner):
 
     @abstractmethod
     def edges(self, passes: Passes, folds: Sequence[int], n_features: int) -> dict[int, np.ndarray]:
-        """The bin edges of each fold model, or nothing if splits use the values themselves."""
+        """The bin edges of each fold model, or nothing if the search for splits needs no bins."""
 
     @abstractmethod
-    def row_weights(self, tree: int, keys: np.ndarray) -> np.ndarray:
+    def row_weights(self, tree: int | np.ndarray, keys: np.ndarray) -> np.ndarray:
         """How often a tree draws each row."""
 
     @abstractmethod
-    def choose(self, luck: np.ndarray, measure: _Measure) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each node's split, feature and threshold, given two uniform draws per node and feature.
+    def statistics_per_node(self, n_features: int) -> int:
+        """How many numbers a task sends for a node that is split from statistics."""
 
-        A split is made if it ``gains``, which here includes parting unequal labels without a drop in error.
-        """
+    @abstractmethod
+    def choose(self, level: _Level, nodes: np.ndarray, summary: _Summary, luck: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The feature and threshold of nodes that can be split, given two uniform draws per node and feature."""
 
     def n_candidates(self, n_features: int) -> int:
-        return round(math.sqrt(n_features)) if self.is_classifier else n_features
+        return math.isqrt(n_features) if self.is_classifier else n_features
 
-    def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
-        most_leaves = min(2 ** (self.max_depth or math.inf), max(map(data.n_train, folds)))
-        at_once = max(1, NODES_PER_FIT // (self.n_trees * 2 * most_leaves))
-        for at in range(0, len(folds), at_once):
-            yield from self._fit_together(data, folds[at : at + at_once]).items()
+    def handover_rows(self, n_rows: int, n_features: int, n_tasks: int) -> float:
+        """The size up to which a node is finished in one task; 0 if statistics down to the last level are smaller."""
+        statistics_bytes = 8 * self.statistics_per_node(n_features) * 2 ** min(self.max_depth or 64, 64) * n_tasks
+        if n_rows * (_ROW_BYTES + 8 * n_features) > statistics_bytes:
+            return 0.0
+        return min(SUBTREE_VALUES / max(n_features, 2), SUBTREE_SHARE * n_rows)
 
-    def _fit_together(self, data: TrainingSet, folds: Sequence[int]) -> dict[int, Model]:
+    def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
         n_features = len(data.features)
-        # Centred labels keep squared sums from swamping the differences between splits.
-        centres = [0.0 if self.is_classifier else data.label_mean(fold) for fold in folds]
         with Passes(*balanced_rows(data, folds)) as passes:
-            grower = _Grower(self, list(folds), n_features, self.edges(passes, folds, n_features), centres)
-            rows, limit = _SpreadRows(grower, passes), grower.handover_rows(max(map(data.n_train, folds)))
-            nodes = grower.grow(new_leaves(np.arange(len(folds) * self.n_trees), weight=np.inf), rows, limit)
-            nodes = rows.finish_subtrees(nodes, limit)
-        return {
-            fold: TreeModel(data.features, grower.model_nodes(nodes, index), averaged=True)
-            for index, fold in enumerate(folds)
-        }
+            edges = self.edges(passes, folds, n_features)
+            at_once = max(1, PLACES_PER_TASK * passes.n_tasks // data.n_train(*folds))
+            for fold in folds:
+                grower = _Grower(self, fold, n_features, data.label_mean(fold), edges.get(fold))
+                limit = self.handover_rows(data.n_train(fold), n_features, passes.n_tasks)
+                with Lockstep(passes) as lockstep:
+                    crown, unfinished = lockstep.run(grower.load, partial(grower.grow_crown, at_once, limit))
+                yield fold, ForestTable.of(data.features, stored(grower.finish(passes, crown, unfinished)))
 
-    def restore(self, saved: Parameters) -> TreeModel:
-        return TreeModel(saved.feature_names, read_nodes(saved), averaged=True)
+    def restore(self, saved: Parameters) -> Model:
+        if saved.files:
+            return ForestTable.restore(saved)
+        return TreeModel(saved.feature_names, trees.read_nodes(saved), averaged=True)
 
 
 @dataclass(frozen=True)
 class RandomForest(Forest):
-    """Each tree sees a Poisson bootstrap sample and takes the best threshold of its candidate features."""
+    """Each tree sees a Poisson bootstrap sample and takes the best midpoint between two values of a candidate feature.
+
+    ``n_bins`` only says how finely each pass of that search divides the values of a large node.
+    """
 
     n_bins: int = 64
 
     def edges(self, passes: Passes, folds: Sequence[int], n_features: int) -> dict[int, np.ndarray]:
         return histograms.bin_edges(passes, folds, n_features, self.n_bins)
 
-    def row_weights(self, tree: int, keys: np.ndarray) -> np.ndarray:
+    def row_weights(self, tree: int | np.ndarray, keys: np.ndarray) -> np.ndarray:
         return draws.poisson(1, self.seed, tree, keys).astype(np.uint8)
 
-    def choose(self, luck: np.ndarray, measure: _Measure) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def statistics_per_node(self, n_features: int) -> int:
+        return 2 * n_features + self.n_candidates(n_features) * thresholds.MOST_CHANNELS * self.n_bins
+
+    def choose(self, level: _Level, nodes: np.ndarray, summary: _Summary, luck: np.ndarray) -> tuple[np.ndarray, ...]:
         order, n_candidates = np.argsort(luck[0]), self.n_candidates(luck.shape[-1])
-        splits, features = np.zeros(len(order), histograms.SPLIT), np.zeros(len(order), int)
-        # A node of two classes in which all candidates are constant goes on to the next features.
-        pending = np.arange(len(order))
-        for start in range(0, order.shape[1], n_candidates):
-            candidates = order[pending, start : start + n_candidates]
-            shape = (2, candidates.shape[1], self.n_bins)
-            found = measure(_Statistic(partial(_add_binned, candidates), shape, finish=histograms.best_splits), pending)
-            is_mixed = self.is_classifier & (found["totals"][:, 0] % np.maximum(found["totals"][:, 1], 1) > 0)
-            found["gains"] |= is_mixed & found["exists"]
-            splits[pending], features[pending] = found, candidates[np.arange(len(found)), found["choice"]]
-            pending = pending[is_mixed & ~found["exists"]]
-            if not len(pending):
-                break
-        return splits, features, splits["bin"]
+        # If all candidates are constant in the node, the last gives way to the next feature that is not.
+        first_varying = np.take_along_axis(summary.low < summary.high, order, axis=1).argmax(axis=1)
+        order[:, n_candidates - 1] = order[np.arange(len(order)), np.maximum(first_varying, n_candidates - 1)]
+        return level.best_splits(nodes, summary.mean, np.ascontiguousarray(order[:, :n_candidates]))
 
 
 @dataclass(frozen=True)
 class ExtraTrees(Forest):
     """Each tree sees all rows and draws one threshold per candidate feature from its range in the node."""
 
-    n_bins = 3
-
     def edges(self, passes: Passes, folds: Sequence[int], n_features: int) -> dict[int, np.ndarray]:
         return {}
 
-    def row_weights(self, tree: int, keys: np.ndarray) -> np.ndarray:
+    def row_weights(self, tree: int | np.ndarray, keys: np.ndarray) -> np.ndarray:
         return np.ones(len(keys), np.uint8)
 
-    def choose(self, luck: np.ndarray, measure: _Measure) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        _, n_nodes, n_features = luck.shape
-        node = np.arange(n_nodes)
-        extremes = measure(_Statistic(_add_extremes, (2, n_features + 1), np.maximum), node)
-        low, high = -extremes[:, 0, :-1], extremes[:, 1, :-1]
-        thresholds = (1 - luck[1]) * low + luck[1] * high
-        thresholds = np.where((low < thresholds) & (thresholds < high), thresholds, low)
-        sides = measure(_Statistic(partial(_add_sides, thresholds), (2, n_features, self.n_bins)), node)
+    def statistics_per_node(self, n_features: int) -> int:
+        return 2 * n_features + 3 * self.n_candidates(n_features)
+
+    def choose(self, level: _Level, nodes: np.ndarray, summary: _Summary, luck: np.ndarray) -> tuple[np.ndarray, ...]:
+        low, high, n_candidates = summary.low[:, :-1], summary.high[:, :-1], self.n_candidates(luck.shape[-1])
+        cuts = (1 - luck[1]) * low + luck[1] * high
         # A feature that is constant in the node is drawn only when no other is left.
-        candidates = np.argsort(luck[0] + (low >= high))[:, : self.n_candidates(n_features)]
-        splits = histograms.best_splits(sides[node[:, None], :, candidates].swapaxes(1, 2))
-        splits["gains"] = splits["exists"] & (-extremes[:, 0, -1] < extremes[:, 1, -1])
-        feature = candidates[node, splits["choice"]]
-        return splits, feature, thresholds[node, feature]
+        candidates = np.argsort(luck[0] + (low >= high))[:, :n_candidates]
+        cuts = np.take_along_axis(np.where((low < cuts) & (cuts < high), cuts, low), candidates, axis=1)
+        add = partial(_add_sides, summary.mean, candidates, cuts)
+        chosen = np.arange(len(nodes)), level.ask(nodes, Question((len(nodes), 3, n_candidates + 1), 3, add, _best_side))
+        return candidates[chosen], cuts[chosen]
+
+
+class _Block(NamedTuple):
+    key: np.ndarray
+    label: np.ndarray
+    x: np.ndarray
+    bins: np.ndarray | None
 
 
 @dataclass(frozen=True)
 class _Grower:
-    """One fit. Tree t of the m-th fold model is numbered ``m * n_trees + t`` while it grows."""
+    """The fit of the model that holds out one fold."""
 
     forest: Forest
-    folds: list[int]
+    fold: int
     n_features: int
-    edges: dict[int, np.ndarray]
-    centres: list[float]
-
-    def can_split(self, nodes: np.ndarray) -> np.ndarray:
-        return (nodes["weight"] > 1) & (nodes["depth"] < (self.forest.max_depth or math.inf))
-
-    def handover_rows(self, n_train: int) -> float:
-        """The size up to which a node is finished in one task; 0 if that would shuffle too many bytes."""
-        row_bytes = _ROW_BYTES + self.n_features * (1 if self.edges else 8)
-        if n_train * self.forest.n_trees * row_bytes > HANDOVER_BYTES:
-            return 0.0
-        return min(SUBTREE_VALUES / self.n_features, SUBTREE_SHARE * n_train)
-
-    def grow(self, nodes: np.ndarray, rows: _SpreadRows | _GatheredRows, above: float = 0.0) -> np.ndarray:
-        """Splits the given leaves and their descendants, as long as they hold more than ``above`` rows."""
-        per_node = 2 * self.n_features * self.forest.n_bins
-        first = 0
-        while first < len(nodes):
-            level = nodes[first:]
-            frontier = first + np.flatnonzero(self.can_split(level) & (level["weight"] > above))
-            first, width = len(nodes), max(1, STATISTICS_PER_PASS // per_node)
-            for start in range(0, len(frontier), width):
-                nodes = self._split(nodes, frontier[start : start + width], rows)
-                check_model_size(len(nodes) // len(self.folds))
-        return nodes
-
-    def _split(self, nodes: np.ndarray, at: np.ndarray, rows: _SpreadRows | _GatheredRows) -> np.ndarray:
-        tree, node = nodes["tree_no"][at, None] % self.forest.n_trees, nodes["node_no"][at, None]
+    mean: float
+    edges: np.ndarray | None
+
+    def load(self, batch: Batch) -> Iterator[tuple[_Block, None]]:
+        rows = batch.training(self.fold)
+        bins = None if self.edges is None else histograms.to_bins(rows.x, self.edges)
+        yield _Block(rows.key, rows.label, rows.x, bins), None
+
+    def grow_crown(self, at_once: int, limit: float, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes down to those of at most ``limit`` draws, roots first, and which of them could still be split."""
+        tables, is_unfinished = [], []
+        for first in range(0, self.forest.n_trees, at_once):
+            numbers = np.arange(first, min(first + at_once, self.forest.n_trees))
+            nodes, is_open = self._grow(trees.new_leaves(numbers), _SpreadLevel(self.forest, rows, numbers), limit)
+            tables.append(nodes)
+            is_unfinished.append(is_open)
+            trees.check_model_size(sum(map(len, tables)))
+        crown = trees.joined_tables(tables)
+        order = np.argsort(crown["depth"], kind="stable")
+        return trees.take_nodes(crown, order), np.concatenate(is_unfinished)[order]
+
+    def _grow(self, nodes: np.ndarray, level: _Level, limit: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Splits these leaves and their descendants while they hold over ``limit`` draws; marks those left open."""
+        width = max(1, thresholds.STATISTICS_PER_PASS // self.forest.statistics_per_node(self.n_features))
+        first, is_open = 0, []
+        while n_nodes := len(nodes) - first:
+            places = np.arange(n_nodes)
+            tried = (self._try(nodes[first:], places[at : at + width], level, limit) for at in range(0, n_nodes, width))
+            left_open, split, feature, threshold = map(np.concatenate, zip(*tried))
+            is_open.append(left_open)
+            level.descend(n_nodes, split, feature, threshold)
+            first, nodes = len(nodes), trees.split_leaves(nodes, first + split, feature, threshold)
+            trees.check_model_size(len(nodes))
+        return nodes, np.concatenate(is_open)
+
+    def _try(self, nodes: np.ndarray, at: np.ndarray, level: _Level, limit: float) -> tuple[np.ndarray, ...]:
+        """Gives some nodes their sizes and means. Returns which stay open, and which split by what and where."""
+        summary = level.summarise(at, self.n_features)
+        # A bootstrap sample of a very small table may be empty.
+        nodes["weight"][at], nodes["value"][at] = summary.weight, np.where(summary.weight > 0, summary.mean, self.mean)
+        varies = summary.low < summary.high
+        can_split = varies[:, -1] & varies[:, :-1].any(axis=1) & (nodes["depth"][at] < (self.forest.max_depth or np.inf))
+        is_large = summary.weight > limit
+        split, summary = at[can_split & is_large], _Summary(*(part[can_split & is_large] for part in summary))
+        if not len(split):
+            return can_split, split, split, np.zeros(0)
+        tree, node = nodes["tree_no"][split, None], nodes["node_no"][split, None]
         luck = draws.uniform(self.forest.seed, tree, node, np.arange(2 * self.n_features).reshape(2, 1, -1))
-        splits, feature, threshold = self.forest.choose(luck, rows.measure(nodes, at))
-        found, totals = splits["gains"], splits["totals"]
-        nodes["value"][at] = totals[:, 0] / np.maximum(totals[:, 1], 1)
-        # Split or not, a node that has been tried gives up its weight, so that it is not tried again.
-        nodes["weight"][at] = 0
-        sums = histograms.child_sums(splits[found])
-        means = sums[:, 0] / sums[:, 1]
-        return histograms.split_leaves(nodes, at[found], splits[found], feature[found], threshold[found], means)
-
-    def locate(self, batch: Batch, targets: _Targets) -> Iterator[_Sample]:
-        """Per tree, those of its rows in this batch that lie in a target leaf."""
-        models = targets.trees // self.forest.n_trees
-        for model in np.unique(models):
-            rows = batch.training(self.folds[model])
-            label = rows.label - self.centres[model]
-            x = histograms.to_bins(rows.x, self.edges[self.folds[model]]) if self.edges else rows.x
-            own = slice(*np.searchsorted(models, [model, model + 1]))
-            for tree, leaf in zip(targets.trees[own], targets.router.leaves(x, own)):
-                weight = self.forest.row_weights(tree % self.forest.n_trees, rows.key)
-                sample = _Sample(x, label, weight, targets.slots[leaf]).by_slot()
-                if len(sample.slot):
-                    yield sample
-
-    def model_nodes(self, nodes: np.ndarray, model: int) -> np.ndarray:
-        """One fold model's trees, in the units of the features and the label."""
-        own = sort_nodes(take_nodes(nodes, np.flatnonzero(nodes["tree_no"] // self.forest.n_trees == model)))
-        check_model_size(len(own))
-        own["tree_no"] %= self.forest.n_trees
-        own["value"] += self.centres[model]
-        if self.edges:
-            histograms.unbin_thresholds(own, self.edges[self.folds[model]])
-        return own
-
-
-def _slots(nodes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For each node, its place among the positions ``at``, or -1."""
-    slots = np.full(len(nodes), -1, np.int32)
-    slots[at] = np.arange(len(at))
-    return slots
-
-
-class _Targets:
-    """Some leaves, in tree order, each with its slot, and just the trees that lead to them."""
-
-    def __init__(self, nodes: np.ndarray, at: np.ndarray):
-        self.trees = np.unique(nodes["tree_no"][at])
-        needed = np.flatnonzero(np.isin(nodes["tree_no"], self.trees))
-        self.router, self.slots = Router(take_nodes(nodes, needed)), _slots(nodes, at)[needed]
-
-
-class _SpreadRows:
-    """The training rows where they lie, across the cluster."""
-
-    def __init__(self, grower: _Grower, passes: Passes):
-        self.grower, self.passes = grower, passes
-
-    def measure(self, nodes: np.ndarray, at: np.ndarray) -> _Measure:
-        return lambda statistic, some: self._aggregate(_Targets(nodes, at[some]), len(some), statistic)
-
-    def _aggregate(self, targets: _Targets, n_slots: int, statistic: _Statistic) -> np.ndarray:
-        grower = self.grower
-
-        def accumulate(batch: Batch, totals: np.ndarray) -> None:
-            for sample in grower.locate(batch, targets):
-                statistic.add(totals, sample)
-
-        return self.passes.aggregate(accumulate, (n_slots, *statistic.shape), statistic.combine, statistic.finish)
-
-    def finish_subtrees(self, nodes: np.ndarray, limit: float) -> np.ndarray:
-        """Shuffles the rows of the leaves that hold at most ``limit``, in bundles, and grows them in tasks."""
-        grower = self.grower
-        at = np.flatnonzero(grower.can_split(nodes) & (nodes["weight"] <= limit))
-        if not len(at):
-            return nodes
-        at = at[np.argsort(nodes["tree_no"][at], kind="stable")]
-        targets, tops = _Targets(nodes, at), nodes[at]
-        _, bundle_of = np.unique(np.cumsum(tops["weight"]) // _ROWS_PER_BUNDLE, return_inverse=True)
+        return can_split & ~is_large, split, *self.forest.choose(level, split, summary, luck)
+
+    def finish(self, passes: Passes, crown: np.ndarray, is_unfinished: np.ndarray) -> DataFrame:
+        """The whole node table: the crown, and below it the subtrees that tasks grow from the rows sent to them."""
+        settled = node_table.to_records(crown, np.arange(len(crown)), node_table.CROWN_PART).filter(~is_unfinished)
+        table = passes.rows.sparkSession.createDataFrame(pa.table(settled), node_table.NODE_SCHEMA).coalesce(1)
+        if not is_unfinished.any():
+            return table
+        at = np.flatnonzero(is_unfinished)
+        return self._subtrees(passes, crown, at[np.argsort(crown["tree_no"][at], kind="stable")]).union(table)
+
+    def _subtrees(self, passes: Passes, crown: np.ndarray, at: np.ndarray) -> DataFrame:
+        context, ends = passes.rows.sparkSession.sparkContext, np.cumsum(crown["weight"][at])
+        _, bundle_of = np.unique(ends // ROWS_PER_BUNDLE, return_inverse=True)
+        router, slots, tops = Router(crown), trees.slots_of(len(crown), at).astype(np.int32), crown[at]
+        part_of = ends // ROWS_PER_PART
 
         def deal(batches: Iterator[Batch]) -> Iterator[tuple[int, tuple]]:
-            for sample in (sample for batch in batches for sample in grower.locate(batch, targets)):
-                slots, firsts, _ = sample.runs()
-                bundles, first_runs = np.unique(bundle_of[slots], return_index=True)
-                yield from zip(bundles, zip(*(np.split(part, firsts[first_runs[1:]], axis=-1) for part in sample)))
-
-        def grow_bundle(bundle: int, pieces: Iterator[tuple]) -> np.ndarray:
-            *rows, slot = (np.concatenate(parts, axis=-1) for parts in zip(*pieces))
-            first, end = np.searchsorted(bundle_of, [bundle, bundle + 1])
-            return grower.grow(tops[first:end].copy(), _GatheredRows(_Sample(*rows, slot - first)))
-
-        n_bundles, n_cores = bundle_of[-1] + 1, self.passes.rows.sparkSession.sparkContext.defaultParallelism
-        n_reducers = max(min(n_bundles, n_cores), math.ceil(n_bundles / _BUNDLES_PER_TASK))
-        parts, n_nodes = [nodes], len(nodes)
-        places = np.split(at, np.flatnonzero(np.diff(bundle_of)) + 1)
-        for own, grown in zip(places, self.passes.shuffle(deal, grow_bundle, int(n_reducers)), strict=True):
-            grown["left"] += n_nodes - len(own)
-            nodes[own] = grown[: len(own)]
-            parts.append(grown[len(own) :])
-            n_nodes += len(parts[-1])
-        return np.concatenate(parts)
-
-
-class _GatheredRows:
-    """The rows of a few small subtrees, inside one task. A row's slot is the node that it has reached."""
-
-    def __init__(self, rows: _Sample):
-        self.rows, self.n_nodes = rows, 0
-
-    def measure(self, nodes: np.ndarray, at: np.ndarray) -> _Measure:
-        if len(nodes) != self.n_nodes:
-            self.rows = self.rows._replace(slot=Router(nodes).descend(self.rows.slot, self.rows.x, 1))
-            self.n_nodes = len(nodes)
-        everything = self._sample(nodes, at)
-
-        def measure(statistic: _Statistic, some: np.ndarray) -> np.ndarray:
-            totals = no_totals((len(some), *statistic.shape), statistic.combine)
-            statistic.add(totals, everything if len(some) == len(at) else self._sample(nodes, at[some]))
-            return statistic.finish(totals)
-
-        return measure
-
-    def _sample(self, nodes: np.ndarray, at: np.ndarray) -> _Sample:
-        return self.rows._replace(slot=_slots(nodes, at)[self.rows.slot]).by_slot()
+            for rows in (batch.training(self.fold) for batch in batches):
+                for tree, end in enumerate(router.leaves(rows.x)):
+                    weight = self.forest.row_weights(tree, rows.key)
+                    drawn = _by_slot(slot := np.where(weight > 0, slots[end], -1))
+                    columns = [part.take(drawn, axis=-1) for part in (rows.x, rows.label, weight, slot)]
+                    bundles, firsts = np.unique(bundle_of[columns[-1]], return_index=True)
+                    yield from zip(bundles, zip(*(np.split(part, firsts[1:], axis=-1) for part in columns)))
+
+        def grow(bundles: Iterator[tuple[int, Iterator]]) -> Iterator[pa.RecordBatch]:
+            for bundle, pieces in bundles:
+                *columns, slot = (np.concatenate(parts, axis=-1) for parts in zip(*pieces))
+                first, end = np.searchsorted(bundle_of, [bundle, bundle + 1])
+                level = _GatheredLevel(_Sample(*columns, slot - first), needs_ranks=self.edges is not None)
+                nodes, _ = self._grow(tops[first:end].copy(), level)
+                below = (bundle + 1) * node_table.CROWN_NUMBERS + np.arange(len(nodes) - (end - first))
+                yield node_table.to_records(nodes, np.append(at[first:end], below), part_of[first])
+
+        n_reducers = min(bundle_of[-1] + 1, max(context.defaultParallelism, math.ceil(ends[-1] / _ROWS_PER_TASK)))
+        return passes.regroup(deal, grow, int(n_reducers), node_table.NODE_SCHEMA)
+
+
+def _children(n_nodes: int, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> Callable:
+    """A function from rows and their places in a level to their places in the next; -1 is no place."""
+    left, line, cut = np.full(n_nodes + 1, -1), np.zeros(n_nodes + 1, int), np.full(n_nodes + 1, np.inf)
+    left[nodes], line[nodes], cut[nodes] = 2 * np.arange(len(nodes)), feature, threshold
+    left = left.astype(np.min_scalar_type(-2 * len(nodes) - 1))
+    return lambda x, place: left[place] + (x.take(line[place] * x.shape[1] + np.arange(x.shape[1])) > cut[place])
+
+
+class _SpreadLevel(_Level):
+    """Rows that lie across the cluster. A block's state maps each tree that still grows to its rows' places."""
+
+    def __init__(self, forest: Forest, rows: Rows, numbers: np.ndarray):
+        def at_roots(block: _Block, _: object) -> dict[int, np.ndarray]:
+            kind = np.min_scalar_type(-len(numbers))
+            drawn = (forest.row_weights(tree, block.key) > 0 for tree in numbers)
+            return {numbers[root]: np.where(own, root, -1).astype(kind) for root, own in enumerate(drawn)}
+
+        self.forest, self.rows, self.tree_of = forest, rows, numbers
+        rows.move(at_roots)
+
+    def _finder(self, nodes: np.ndarray) -> Callable:
+        """A function that gives, tree by tree, a block's rows in these nodes with their weights and slots."""
+        forest, slots, numbers = self.forest, trees.slots_of(len(self.tree_of) + 1, nodes), set(self.tree_of[nodes])
+
+        def find(block: _Block, places: dict[int, np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+            for tree in numbers:
+                if len(rows := _by_slot(slot := slots[places[tree]])):
+                    yield rows, forest.row_weights(tree, block.key[rows]).astype(float), slot[rows]
+
+        return find
+
+    def ask(self, nodes: np.ndarray, question: Question) -> np.ndarray:
+        find = self._finder(nodes)
+
+        def add(totals: np.ndarray, block: _Block, places: dict[int, np.ndarray]) -> None:
+            for rows, weight, slot in find(block, places):
+                question.add(totals, _Sample(block.x.take(rows, axis=1), block.label[rows], weight, slot))
+
+        return np.concatenate(self.rows.ask(question._replace(add=add)))
+
+    def best_splits(self, nodes: np.ndarray, means: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
+        find = self._finder(nodes)
+
+        def samples(block: _Block, places: dict[int, np.ndarray]) -> Iterator[thresholds.Sample]:
+            for rows, weight, slot in find(block, places):
+                yield thresholds.Sample(block.x, rows, block.bins, rows, slot, block.label[rows], weight)
+
+        splits = thresholds.SpreadSearch(samples, means, candidates, self.forest.n_bins).best_splits(self.rows)
+        return splits["choice"], splits["threshold"]
+
+    def descend(self, n_nodes: int, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> None:
+        self.tree_of = self.tree_of[nodes].repeat(2)
+        children, numbers = _children(n_nodes, nodes, feature, threshold), set(self.tree_of)
+        self.rows.move(lambda block, places: {tree: children(block.x, places[tree]) for tree in numbers})
+
+
+class _GatheredLevel(_Level):
+    """The rows of a few small subtrees, inside one task and in the order of their places."""
+
+    def __init__(self, rows: _Sample, needs_ranks: bool):
+        ranks = [np.unique(values, return_inverse=True)[1] for values in rows.x if needs_ranks]
+        self.rows, self.ranks = rows, np.array(ranks, np.int32).reshape(len(ranks), len(rows.slot))
+        self.rows, self.ranks = self._take(_by_slot(rows.slot), rows.slot)
+
+    def _take(self, rows: np.ndarray, slot: np.ndarray) -> tuple[_Sample, np.ndarray]:
+        *columns, ranks = (part.take(rows, axis=-1) for part in (*self.rows[:-1], slot, self.ranks))
+        return _Sample(*columns), ranks
+
+    def _within(self, nodes: np.ndarray) -> tuple[_Sample, np.ndarray]:
+        n_nodes = int(self.rows.slot[-1]) + 1
+        if len(nodes) == n_nodes:
+            return self.rows, self.ranks
+        slot = trees.slots_of(n_nodes, nodes)[self.rows.slot]
+        return self._take(np.flatnonzero(slot >= 0), slot)
+
+    def ask(self, nodes: np.ndarray, question: Question) -> np.ndarray:
+        sample, _ = self._within(nodes)
+        return question.answer(question.measure([(sample,)]), slice(None))
+
+    def best_splits(self, nodes: np.ndarray, means: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
+        sample, ranks = self._within(nodes)
+        deviation = (sample.label - means[sample.slot]) * sample.weight
+        return thresholds.sorted_splits(sample.x, ranks, deviation, sample.weight, sample.runs()[2], candidates)
+
+    def descend(self, n_nodes: int, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> None:
+        slot = _children(n_nodes, nodes, feature, threshold)(self.rows.x, self.rows.slot).astype(np.intp)
+        self.rows, self.ranks = self._take(_by_slot(slot), slot)

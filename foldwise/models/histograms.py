@@ -1,4 +1,4 @@
-"""Split finding from histograms, shared by all tree learners.
+"""Bins, and split finding from histograms.
 
 Features are cut into quantile bins once. A node's best split then depends only on sums per (feature, bin),
 which add up across partitions, so rows never have to be sorted or brought together.
@@ -12,28 +12,29 @@ import numpy as np
 
 from foldwise.models.passes import Passes
 from foldwise.models.quantiles import value_ranges
-from foldwise.models.trees import LEAF, child_numbers, new_leaves
+from foldwise.models.trees import LEAF
 
 MISSING_BIN = 0
 MAX_BINS = 255
 # Bins are put together from ranges of values that are this many times finer.
 _RANGES_PER_BIN = 2
 # Scores this close count as equal, so that the order of floating-point sums cannot change a tree.
-_TIE = 1e-12
-_CELLS_AT_ONCE = 2**14
+TIE = 1e-12
+_CELLS_AT_ONCE = 2**13
+_TINY = np.finfo(float).tiny
 
-# A split ``exists`` if both children can be heavy enough, and ``gains`` if it also improves on the node.
-# ``totals`` are the node's sums per channel, and ``left`` those of its left child.
+# A split ``gains`` if both children are heavy enough and it improves on the node. ``totals`` are the node's sums per
+# channel, and ``left`` those of its left child.
 SPLIT = np.dtype(
     [
-        ("exists", "?"),
         ("gains", "?"),
         ("missing_left", "?"),
         ("choice", "i4"),
-        ("bin", "i4"),
+        ("threshold", "f8"),
         ("left", "f8", 3),
         ("totals", "f8", 3),
-    ]
+    ],
+    align=True,
 )
 
 
@@ -60,79 +61,63 @@ def unbin_thresholds(nodes: np.ndarray, edges: np.ndarray) -> None:
     nodes["threshold"][is_split] = edges[nodes["feature"][is_split], nodes["threshold"][is_split].astype(int)]
 
 
-def add_histograms(
-    totals: np.ndarray, slot: np.ndarray, bins: Iterable[np.ndarray], channels: Sequence[np.ndarray | None]
-) -> None:
-    """Adds rows to ``totals[node, channel, candidate feature, bin]``. A channel of None counts the rows."""
-    n_nodes, _, _, n_bins = totals.shape
-    first_cell = slot * n_bins
-    for candidate, row_bins in enumerate(bins):
-        cell = first_cell + row_bins
-        for channel, values in enumerate(channels):
-            totals[:, channel, candidate] += np.bincount(cell, values, n_nodes * n_bins).reshape(n_nodes, n_bins)
+def add_histograms(totals: np.ndarray, slot: np.ndarray, bins: np.ndarray, channels: Sequence[np.ndarray | None]) -> None:
+    """Adds rows to ``totals[item, channel, bin]``, which holds all nodes of one feature, then of the next.
 
-
-def difference(parent: np.ndarray, child: np.ndarray) -> np.ndarray:
-    """The histogram of the other child. What rounding leaves in a bin that has no rows is cleared."""
-    rest = parent - child
-    return rest * (rest[1] > _TIE * parent[1])
+    A channel of None counts the rows.
+    """
+    n_items, _, n_bins = totals.shape
+    cell = bins + slot * n_bins
+    cell += np.arange(0, n_items * n_bins, n_items * n_bins // len(bins))[:, None]
+    for channel, values in enumerate(channels):
+        repeated = None if values is None else values[None].repeat(len(bins), axis=0).ravel()
+        totals[:, channel] += np.bincount(cell.ravel(), repeated, n_items * n_bins).reshape(n_items, n_bins)
 
 
-def best_splits(histograms: np.ndarray, penalty: float = 0.0, min_weight: float = 1.0) -> np.ndarray:
-    """Per node, the split that maximises the sum of ``G^2 / (W + penalty)`` over its two children.
+def best_cuts(histograms: np.ndarray, penalty: float, min_weight: float) -> np.ndarray:
+    """Per histogram, the cut that maximises the sum of ``G^2 / (W + penalty)`` over its two sides.
 
-    G and W are the first two channels. With labels and row counts this is the drop in squared error, which
-    for 0/1 labels is also the drop in Gini impurity; with derivatives it is the second-order gain. Missing
-    values are tried on both sides. Ties go to the earlier candidate, then the lower bin.
+    G and W are its two channels; with derivatives this is the second-order gain. Missing values are tried on both
+    sides, and ties go to the lower bin. A line of the result has the score, the last bin on the left, whether missing
+    values go left, and G and W of the left side and of the whole.
     """
-    stride = max(1, _CELLS_AT_ONCE // histograms[0, 0].size)
-    splits = np.zeros(len(histograms), SPLIT)
-    for at in range(0, len(histograms), stride):
-        _search(histograms[at : at + stride], penalty, min_weight, splits[at : at + stride])
-    return splits
-
-
-def _search(histograms: np.ndarray, penalty: float, min_weight: float, splits: np.ndarray) -> None:
-    n_nodes, n_channels, n_candidates, n_bins = histograms.shape
-    missing = histograms[..., MISSING_BIN, None]
-    sides = [np.cumsum(histograms, axis=-1)]
-    totals = sides[0][..., -1:]
-    if missing[:, 1].any():
-        sides.append(sides[0] - missing)
-
-    scores = np.full((n_nodes, n_candidates, len(sides), n_bins), -1.0)
-    for side, left in enumerate(sides):
-        right = totals[:, :2] - left[:, :2]
-        allowed = np.minimum(left[:, 1], right[:, 1]) >= max(min_weight, np.finfo(float).tiny)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            score = left[:, 0] ** 2 / (left[:, 1] + penalty) + right[:, 0] ** 2 / (right[:, 1] + penalty)
-        np.copyto(scores[:, :, side], score, where=allowed)
-
-    flat, node = scores.reshape(n_nodes, -1), np.arange(n_nodes)
-    best = flat.max(axis=1) * (1 - _TIE)
-    choice, side, last_bin = np.unravel_index((flat >= best[:, None]).argmax(axis=1), scores.shape[1:])
-    whole, absent = totals[node, :, choice, 0], missing[node, :, choice, 0]
-    left = sides[0][node, :, choice, last_bin] - side[:, None] * absent
-
-    splits["exists"], splits["gains"] = best >= 0, best * (whole[:, 1] + penalty) > whole[:, 0] ** 2
-    splits["choice"], splits["bin"] = choice, last_bin
+    stride = max(1, _CELLS_AT_ONCE // histograms.shape[2])
+    starts = range(0, len(histograms), stride)
+    return np.concatenate([_search(histograms[at : at + stride], penalty, min_weight) for at in starts])
+
+
+def _search(histograms: np.ndarray, penalty: float, min_weight: float) -> np.ndarray:
+    n_items, _, n_bins = histograms.shape
+    absent = histograms[:, :, MISSING_BIN].T
+    left = np.empty((2, n_items, 1 + absent[1].any(), n_bins))
+    np.cumsum(histograms.swapaxes(0, 1), axis=2, out=left[:, :, 0])
+    left[:, :, 1:] = left[:, :, :1] - absent[:, :, None, None]
+    whole = left[:, :, 0, -1]
+    right = whole[:, :, None, None] - left
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scores = left[0] ** 2 / (left[1] + penalty) + right[0] ** 2 / (right[1] + penalty)
+    allowed = np.minimum(left[1], right[1]) >= max(min_weight, _TINY)
+    scores, item = np.where(allowed, scores, -1.0).reshape(n_items, -1), np.arange(n_items)
+    best = scores.max(axis=1)
+    side, last_bin = np.divmod((scores >= best[:, None] * (1 - TIE)).argmax(axis=1), n_bins)
+    chosen = left[:, item, side, last_bin]
     # Where training met no missing value, one that comes later follows the heavier child.
-    splits["missing_left"] = np.where(absent[:, 1] > 0, side == 0, 2 * left[:, 1] >= whole[:, 1])
-    splits["left"][:, :n_channels], splits["totals"][:, :n_channels] = left, whole
+    missing_left = np.where(absent[1] > 0, side == 0, 2 * chosen[1] >= whole[1] * (1 - TIE))
+    return np.array([best, last_bin, missing_left, *chosen, *whole]).T
+
+
+def best_splits(cuts: np.ndarray, n_nodes: int, penalty: float) -> np.ndarray:
+    """Each node's ``SPLIT``, from the ``best_cuts`` of all features. Ties go to the earlier feature."""
+    cuts, splits = cuts.reshape(-1, n_nodes, cuts.shape[1]), np.zeros(n_nodes, SPLIT)
+    best = cuts[:, :, 0].max(axis=0) * (1 - TIE)
+    splits["choice"] = choice = (cuts[:, :, 0] >= best).argmax(axis=0)
+    chosen = cuts[choice, np.arange(n_nodes)]
+    splits["threshold"], splits["missing_left"] = chosen[:, 1], chosen[:, 2]
+    splits["left"][:, :2], splits["totals"][:, :2] = chosen[:, 3:5], chosen[:, 5:]
+    splits["gains"] = best * (chosen[:, 6] + penalty) > chosen[:, 5] ** 2
+    return splits
 
 
 def child_sums(splits: np.ndarray) -> np.ndarray:
     """The channel sums of the left and right child of each split, interleaved."""
-    return np.stack([splits["left"], splits["totals"] - splits["left"]], axis=1).reshape(-1, 3)
-
-
-def split_leaves(
-    nodes: np.ndarray, at: np.ndarray, splits: np.ndarray, feature: np.ndarray, threshold: np.ndarray, values
-) -> np.ndarray:
-    """Turns the leaves at the positions ``at`` into splits, and appends their children with these values."""
-    nodes["feature"][at], nodes["threshold"][at] = feature, threshold
-    nodes["missing_left"][at], nodes["left"][at] = splits["missing_left"], len(nodes) + 2 * np.arange(len(at))
-    parents = nodes[at]
-    children = new_leaves(parents["tree_no"].repeat(2), child_numbers(parents), values, child_sums(splits)[:, 1])
-    children["depth"] = parents["depth"].repeat(2) + 1
-    return np.concatenate([nodes, children])
+    return np.hstack([splits["left"], splits["totals"] - splits["left"]]).reshape(-1, 3)

@@ -90,10 +90,12 @@ def _unpack(records: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
             yield key, pickle.loads(content.as_buffer())
 
 
-def map_batches(rows: DataFrame, emit: Callable[[Iterator[Batch]], Iterable[tuple[int, Any]]]) -> DataFrame:
+def map_batches(
+    rows: DataFrame, emit: Callable[[Iterator[Batch]], Iterable[tuple[int, Any]]], all_at_once: bool = False
+) -> DataFrame:
     """The (``key``, pickled ``content``) messages that ``emit`` makes of each partition's batches."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda records: _pack(emit(_batches(records))), _MESSAGES)
+    return rows.mapInArrow(lambda records: _pack(emit(_batches(records))), _MESSAGES, barrier=all_at_once)
 
 
 def task_count(rows: DataFrame, n_rows: int, min_task_rows: float | None = None) -> int:
@@ -173,15 +175,28 @@ class Passes:
     ) -> list:
         """One pass that regroups emitted (key, content) pairs; returns each key's condensed result, by key."""
 
-        def condense_groups(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def condense_groups(groups: Iterator[tuple[int, Iterator]]) -> Iterator[pa.RecordBatch]:
+            return _pack((key, condense(key, contents)) for key, contents in groups)
+
+        results = self.regroup(emit, condense_groups, n_reducers, _MESSAGES).collect()
+        return [pickle.loads(row.content) for row in sorted(results, key=lambda row: row.key)]
+
+    def regroup(
+        self,
+        emit: Callable[[Iterator[Batch]], Iterable[tuple[int, Any]]],
+        to_records: Callable[[Iterator[tuple[int, Iterator]]], Iterable[pa.RecordBatch]],
+        n_reducers: int,
+        schema: T.StructType | str,
+    ) -> DataFrame:
+        """The table that ``to_records`` makes of the emitted contents, which reach it key by key."""
+
+        def read_groups(records: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
             groups = itertools.groupby(_unpack(records), key=lambda message: message[0])
-            return _pack((key, condense(key, (content for _, content in group))) for key, group in groups)
+            return to_records((key, (content for _, content in group)) for key, group in groups)
 
         messages = map_batches(self.rows, emit)
-        results = (
+        return (
             messages.repartitionById(n_reducers, messages["key"].cast("int"))
             .sortWithinPartitions("key", "order")
-            .mapInArrow(condense_groups, _MESSAGES)
-            .collect()
+            .mapInArrow(read_groups, schema)
         )
-        return [pickle.loads(row.content) for row in sorted(results, key=lambda row: row.key)]

@@ -11,7 +11,14 @@ from foldwise.models.linear import LinearClassifier
 from foldwise.models.naive_bayes import GaussianNaiveBayes
 
 _GRADIENT = {"n_trees": 200, "max_depth": 3, "learning_rate": 0.1}
-_NEWTON = {"n_trees": 1000, "max_depth": 6, "second_order": True, "leaf_penalty": 1.0, "n_bins": 64}
+_NEWTON = {
+    "n_trees": 1000,
+    "max_depth": 6,
+    "second_order": True,
+    "leaf_penalty": 1.0,
+    "n_bins": 64,
+    "trees_per_draft": 250,
+}
 
 PRESETS: dict[str, Learner] = {
     "randomforest_clf": RandomForest(is_classifier=True, n_trees=150),

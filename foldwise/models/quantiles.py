@@ -18,7 +18,7 @@ CUTS_PER_PASS = 4096
 _MAGNITUDE = np.int64(2**63 - 1)
 
 
-def _flipped(bits: np.ndarray) -> np.ndarray:
+def flipped(bits: np.ndarray) -> np.ndarray:
     """Turns the bits of doubles into integers in the same order, and back."""
     return bits ^ ((bits >> 63) & _MAGNITUDE)
 
@@ -37,9 +37,9 @@ class ValueRanges(NamedTuple):
         if not len(coarse):
             return None
         n_parts = max(CUTS_PER_PASS // len(coarse), 8)
-        low, high = (_flipped(ends[coarse].view(np.int64)).view(np.uint64)[:, None] for ends in (self.low, self.high))
+        low, high = (flipped(ends[coarse].view(np.int64)).view(np.uint64)[:, None] for ends in (self.low, self.high))
         inner = low + (high - low) // np.uint64(n_parts) * np.arange(n_parts, dtype=np.uint64)
-        return np.union1d(self.high, _flipped(inner.view(np.int64)).view(float))
+        return np.union1d(self.high, flipped(inner.view(np.int64)).view(float))
 
     def quantiles(self, levels: np.ndarray) -> np.ndarray:
         """The values at these shares of the rows, interpolated within a range; NaN if there are no values."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import all_finite_sql, column, feature_sql, quoted
+from foldwise.functions.numeric import all_finite_sql, column, feature_sql, nan_if_missing_sql, quoted
 from foldwise.operators.features import binary_label, require_columns, require_features
 from foldwise.operators.folds import FOLD, check_fold_count, in_folds, training_folds
 
@@ -25,9 +25,19 @@ def is_usable(
     return has_target if keep_missing else has_target & F.expr(all_finite_sql(features))
 
 
+def _row_digest(keys: Sequence[str], features: Sequence[str], label: Column) -> Column:
+    """A number that changes with a row's label or any key or feature, but not with the types that they come in."""
+    texts = F.array(*(column(name).cast("string") for name in keys))
+    values = F.expr(f"array({', '.join(map(nan_if_missing_sql, features)) or '0D'})")
+    return F.xxhash64(F.to_json(texts), label.cast("double"), values).cast("decimal(20, 0)")
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """``rows`` holds the unique id, ``kfold``, the features, and the target as a number."""
+    """``rows`` holds the unique id, ``kfold``, the features, any ``categories``, and the target as a number.
+
+    ``fold_digests`` sum a hash of each row of a fold, so they tell tables apart whatever the order of their rows.
+    """
 
     rows: DataFrame
     target: str
@@ -37,6 +47,8 @@ class TrainingSet:
     label_sums: tuple[float, ...]
     n_skipped: int
     classes: tuple | None = None
+    fold_digests: tuple[str, ...] = ()
+    categories: tuple[str, ...] = ()
 
     @classmethod
     def of(
@@ -48,21 +60,23 @@ class TrainingSet:
         classes: Sequence | None = None,
         keep_missing: bool = False,
         id_column: str = "id",
+        categories: Sequence[str] = (),
     ) -> TrainingSet:
         """Keeps the usable rows that have a fold in range.
 
         With ``classes`` the target becomes 1 for the greater class and 0 for the lesser.
         """
         check_fold_count(n_folds)
-        require_columns(table, [id_column, target, FOLD])
+        require_columns(table, [id_column, target, FOLD, *categories])
         require_features(table, [*features] if classes else [*features, target])
         label = _numeric_label(target, classes)
         usable = in_folds(n_folds) & is_usable(target, features, classes, keep_missing)
 
-        per_fold = table.groupBy(F.when(usable, F.col(FOLD))).agg(F.count("*"), F.sum(label)).collect()
-        sizes = {fold: size for fold, size, _ in per_fold}
-        sums = {fold: total for fold, _, total in per_fold}
-        rows = table.where(usable).select(*map(column, (id_column, FOLD, *features)), label.alias(target))
+        totals = F.count("*"), F.sum(label), F.sum(_row_digest([id_column, *categories], features, label))
+        per_fold = table.groupBy(F.when(usable, F.col(FOLD))).agg(*totals).collect()
+        sizes, sums, digests = ({row[0]: row[at] for row in per_fold} for at in (1, 2, 3))
+        kept = map(column, (id_column, FOLD, *features, *categories))
+        rows = table.where(usable).select(*kept, label.alias(target))
         return cls(
             rows,
             target,
@@ -72,6 +86,8 @@ class TrainingSet:
             tuple(sums.get(fold, 0) for fold in range(n_folds)),
             sizes.get(None, 0),
             tuple(sorted(classes)) if classes else None,
+            tuple(f"{int(digests.get(fold, 0)) % 2**64:016x}" for fold in range(n_folds)),
+            tuple(categories),
         )
 
     @property

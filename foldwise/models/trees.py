@@ -61,6 +61,32 @@ def child_numbers(parents: np.ndarray) -> np.ndarray:
     return (2 * (parents["node_no"][:, None] % _NUMBER_MODULUS) + (0, 1)).ravel()
 
 
+def split_leaves(nodes: np.ndarray, at: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+    """The table in which the leaves at the positions ``at`` are splits, with their children at its end."""
+    grown = np.zeros(len(nodes) + 2 * len(at), NODE)
+    grown[: len(nodes)], parents, children = nodes, nodes.take(at), grown[len(nodes) :]
+    grown["feature"][at], grown["threshold"][at] = feature, threshold
+    grown["left"][at] = np.arange(len(nodes), len(grown), 2)
+    children["tree_no"], children["node_no"] = parents["tree_no"].repeat(2), child_numbers(parents)
+    children["feature"], children["depth"] = LEAF, parents["depth"].repeat(2) + 1
+    return grown
+
+
+def joined_tables(tables: Sequence[np.ndarray]) -> np.ndarray:
+    """Several node tables as one."""
+    sizes = np.array([len(table) for table in tables])
+    nodes = np.concatenate(tables, dtype=NODE)
+    nodes["left"] += np.where(nodes["feature"] == LEAF, 0, (np.cumsum(sizes) - sizes).repeat(sizes))
+    return nodes
+
+
+def slots_of(n_nodes: int, at: np.ndarray) -> np.ndarray:
+    """For each node, its place among the positions ``at``, or -1."""
+    slots = np.full(n_nodes, -1)
+    slots[at] = np.arange(len(at))
+    return slots
+
+
 def take_nodes(nodes: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The table of the nodes at these positions, which must be whole trees with siblings kept together."""
     moved_to = np.zeros(len(nodes), np.int32)
@@ -100,7 +126,7 @@ def linked(nodes: np.ndarray, left_numbers: np.ndarray) -> np.ndarray:
 class Router:
     """Sends many rows down many trees at once. A leaf points at itself, so uneven trees need no branching.
 
-    ``columns`` has one row per feature. If ``n_features`` is given it comes from ``_routable``, and
+    ``columns`` has one row per feature. If ``n_features`` is given it comes from ``routable``, and
     each split reads the copy that sends missing values its way.
     """
 
@@ -132,9 +158,9 @@ class Router:
             yield from self.descend(at, columns, depths[start : start + stride].max() - 1)
 
 
-def _routable(features: Sequence[pa.Array]) -> np.ndarray:
+def routable(features: Sequence[pa.Array | np.ndarray]) -> np.ndarray:
     """The features twice over: with missing values below every threshold, then above every threshold."""
-    x = np.stack([values.to_numpy(zero_copy_only=False) for values in features])
+    x = np.stack([np.asarray(values) for values in features])
     return np.concatenate([np.fmax(x, -np.inf), np.fmin(x, np.inf)])
 
 
@@ -170,7 +196,7 @@ class TreeModel(Model):
 
         def sum_of_leaves(*features: pa.Array) -> pa.Array:
             router, total = shared.value, np.zeros(len(features[0]))
-            for leaf in router.leaves(_routable(features)):
+            for leaf in router.leaves(routable(features)):
                 total += router.value[leaf]
             return pa.array(total)
 
@@ -195,7 +221,7 @@ class TreeModel(Model):
                 sides, error = np.stack([~valid, valid]).astype(float), bias - truth
                 sizes += sides.sum(axis=1)
                 sums[0] += sides @ error**2
-                for stage, leaf in enumerate(router.leaves(_routable(record.columns[2:])), 1):
+                for stage, leaf in enumerate(router.leaves(routable(record.columns[2:])), 1):
                     error += router.value[leaf]
                     sums[stage] += sides @ error**2
             parts = [np.arange(len(sums), dtype=np.int32), *sums.T, *np.tile(sizes, (len(sums), 1)).T]

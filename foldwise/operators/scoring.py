@@ -1,4 +1,4 @@
-"""Scoring with fold models. Scores are added to their own row, so there is no join and repeated ids survive."""
+"""Scoring with fold models. Scores are added to their own row and never joined by id, so repeated ids survive."""
 
 from __future__ import annotations
 
@@ -23,9 +23,8 @@ def _features_of(models: Sequence[Model]) -> tuple[str, ...]:
 def _with_fold_scores(table: DataFrame, models: Sequence[Model]) -> tuple[DataFrame, list[str]]:
     require_features(table, _features_of(models))
     names = [f"_score{fold}" for fold in range(len(models))]
-    for model, name in zip(models, names):
-        table = model.with_score(table, name)
-    return table, names
+    kind = type(models[0]) if len(set(map(type, models))) == 1 else Model
+    return kind.with_scores(table, dict(zip(names, models))), names
 
 
 def _mean(names: Sequence[str]) -> Column:

@@ -7,13 +7,16 @@ import logging
 from collections.abc import Mapping, Sequence
 from contextlib import closing, nullcontext
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.functions.metrics import Metric, get_metric
 from foldwise.functions.numeric import column
 from foldwise.models.base import Learner, Model
+from foldwise.models.preparation import Prepared
 from foldwise.models.presets import get_learner
 from foldwise.models.training_set import TrainingSet
 from foldwise.operators.evaluation import evaluate
@@ -21,8 +24,8 @@ from foldwise.operators.features import feature_columns, find_classes, require_c
 from foldwise.operators.folds import FOLD, assign_folds, check_fold, check_fold_count
 from foldwise.operators.ordering import with_row_ids
 from foldwise.operators.scoring import held_out_scores
-from foldwise.runtime import cached, small_table
-from foldwise.sources.model_store import ModelStore, find_models, model_key
+from foldwise.runtime import cached, small_table, tidy_step
+from foldwise.sources.model_store import ModelStore, find_models, latest_saves, model_key
 from foldwise.sources.tables import is_parquet, read_data
 
 logger = logging.getLogger(__name__)
@@ -39,7 +42,8 @@ class Problem:
 
     ``classes`` names the two values of a class target, so that rows with any other value are skipped.
     Without it, a classifier's target must have exactly two values. ``strategy`` says how to assign folds
-    to a table that has none.
+    to a table that has none. With ``fill_missing`` or any ``categories``, each fold's model learns to fill gaps in
+    the features and to turn those columns into smoothed target rates, and is saved with both.
     """
 
     target: str
@@ -48,12 +52,20 @@ class Problem:
     classes: Sequence | None = None
     id_column: str = "id"
     strategy: str = "auto"
+    fill_missing: bool = False
+    categories: Sequence[str] = ()
+    smoothing: float = 20.0
 
     def excluding(self, *names: str) -> Problem:
         return replace(self, exclude=(*self.exclude, *names))
 
     def features(self, table: DataFrame) -> tuple[str, ...]:
-        return feature_columns(table, self.target, self.exclude, self.id_column)
+        return feature_columns(table, self.target, (*self.exclude, *self.categories), self.id_column)
+
+    def learner(self, model_name: str, **overrides) -> Learner:
+        """The named preset, with the preparation of features that this problem asks for."""
+        learner = get_learner(model_name, **overrides)
+        return Prepared(learner, self.smoothing) if self.fill_missing or self.categories else learner
 
     def classes_for(self, table: DataFrame, learner: Learner) -> Sequence | None:
         return (self.classes or find_classes(table, self.target)) if learner.is_classifier else None
@@ -68,9 +80,8 @@ class Problem:
     def training_set(self, table: DataFrame, learner: Learner) -> TrainingSet:
         """The rows that a learner can use."""
         features, classes = self.features(table), self.classes_for(table, learner)
-        return TrainingSet.of(
-            self.folded(table), self.target, features, self.n_folds, classes, learner.routes_missing, self.id_column
-        )
+        options = classes, learner.routes_missing, self.id_column, self.categories
+        return TrainingSet.of(self.folded(table), self.target, features, self.n_folds, *options)
 
 
 @dataclass(frozen=True)
@@ -123,15 +134,17 @@ def cross_validate(
     version: str = "v1",
     folds: Sequence[int] | None = None,
     resume: bool = False,
+    attempt: int | None = None,
     **overrides,
 ) -> FoldRun:
     """Fits the named model once per fold (or only for ``folds``), never on all rows.
 
-    Each model is saved as soon as it is fitted. With ``resume``, folds that the store already holds are kept and
-    only the others are fitted; a saved fold from a run with another target, rows or settings is refused.
-    ``overrides`` replace settings of the preset.
+    Each model is saved as soon as it is fitted, and a boosted one also as a draft while it grows. With ``resume``,
+    folds that the store already holds are kept, drafts are grown on, and only the others start anew; a save from a
+    run with another target, other settings or any other usable row is refused. ``attempt`` is recorded with what this
+    run adds, for ``fit_history``; by default it follows the last one. ``overrides`` replace settings of the preset.
     """
-    learner = get_learner(model_name, **overrides)
+    learner = problem.learner(model_name, **overrides)
     check_fold_count(problem.n_folds)
     folds = sorted(set(range(problem.n_folds) if folds is None else folds))
     for fold in folds:
@@ -142,30 +155,54 @@ def cross_validate(
     data.check_trainable(folds, learner.is_classifier)
 
     settings = _run_settings(data, learner)
-    kept = _finished_folds(store, model_name, version, folds, settings) if resume else {}
+    kept, drafts, history = _earlier_work(store, model_name, version, folds, settings) if resume else ({}, {}, {})
+    if attempt is None:
+        attempt = 1 + max((earlier for own in history.values() for earlier, _ in own), default=0)
     models = dict(kept)
     if remaining := [fold for fold in folds if fold not in kept]:
-        with closing(learner.fit_each(data, remaining)) as fitted:
-            for fold, model in fitted:
+        with closing(learner.fit_in_steps(data, remaining, drafts)) as steps:
+            for fold, model, n_steps, is_finished in steps:
                 if store is not None:
-                    store.save(model_name, version, {fold: model}, settings)
+                    described = settings | {"history": [*history.get(fold, []), [attempt, n_steps]]}
+                    (store if is_finished else store.drafts).save(model_name, version, {fold: model}, described)
                 models[fold] = model
     return FoldRun(model_name, version, learner, data, dict(sorted(models.items())), frozenset(kept))
 
 
 def _run_settings(data: TrainingSet, learner: Learner) -> dict:
     """All that decides a run's models, as it reads after being saved."""
-    described = {name: getattr(data, name) for name in ("target", "classes", "n_folds", "features", "fold_sizes")}
-    return json.loads(json.dumps(described | learner.settings(), default=str))
+    names = "target", "classes", "n_folds", "features", "categories", "fold_sizes", "fold_digests"
+    return json.loads(json.dumps({name: getattr(data, name) for name in names} | learner.settings(), default=str))
 
 
-def _finished_folds(
+def _earlier_work(
     store: ModelStore, model_name: str, version: str, folds: Sequence[int], settings: dict
-) -> dict[int, Model]:
-    for fold, saved in store.settings_of(model_name, version, folds).items():
+) -> tuple[dict[int, Model], dict[int, Model], dict[int, list]]:
+    """By fold: finished models, drafts, and the history of both. Of a fold's model and draft, the later counts."""
+    saves = store.saves_of(model_name, version, folds).withColumn("is_draft", F.lit(False))
+    saves = saves.union(store.drafts.saves_of(model_name, version, folds).withColumn("is_draft", F.lit(True)))
+    history, unfinished = {}, set()
+    for fold, is_draft, described in sorted(latest_saves(saves).select("fold", "is_draft", "settings").collect()):
+        saved = json.loads(described or "{}")
         if differing := [name for name, value in settings.items() if saved.get(name) != value]:
             raise ValueError(f"cannot resume: {model_key(model_name, fold, version)} has other {', '.join(differing)}")
-    return find_models(store.saves_of(model_name, version, folds), model_name, version, folds)
+        history[fold] = saved.get("history", [])
+        if is_draft:
+            unfinished.add(fold)
+    models = find_models(saves, model_name, version, folds)
+    drafts = {fold: models.pop(fold) for fold in unfinished}
+    return models, drafts, history
+
+
+def fit_history(store: ModelStore, model_name: str, version: str, n_folds: int) -> DataFrame:
+    """Which ``attempt`` made each ``step`` (from 1; for a boosted model, each tree) of each saved ``fold``."""
+    rows = [
+        (fold, attempt, before + 1, last)
+        for fold, saved in store.settings_of(model_name, version, range(n_folds)).items()
+        for (_, before), (attempt, last) in pairwise([(None, 0), *saved.get("history", [])])
+    ]
+    stints = small_table(store.spark, rows, "fold int, attempt int, first_step int, last_step int")
+    return stints.select("fold", F.explode(F.sequence("first_step", "last_step")).alias("step"), "attempt")
 
 
 def train_folds(
@@ -183,6 +220,8 @@ def train_folds(
     id_column: str = "id",
     schema: StructType | str | None = None,
     multiline: bool = True,
+    fill_missing: bool = False,
+    categories: Sequence[str] = (),
     **options,
 ) -> DataFrame:
     """The cross-validation entry point: reads CSV or Parquet, then fits, saves and reports on every fold.
@@ -192,14 +231,16 @@ def train_folds(
     check_metric(metric, get_learner(model_name))
     check_fold_count(n_folds)
     unused = set(exclude) - {target, id_column, FOLD}
-    table = read_data(spark, data_path, schema, multiline, needs_type=lambda name: name not in unused)
-    require_columns(table, exclude)
-    table = table.drop(*unused)
-    problem = Problem(target, n_folds, classes=classes, id_column=id_column)
-    # Training scans the table a few times, which is cheap for Parquet but would parse CSV over and over.
-    with nullcontext() if is_parquet(data_path) else cached(table):
-        run = cross_validate(table, problem, model_name, ModelStore(spark, model_folder), version, **options)
-        return run.report(metric)
+    problem = Problem(target, n_folds, (), classes, id_column, fill_missing=fill_missing, categories=categories)
+    with tidy_step(spark):
+        texts = {*unused, *categories}
+        table = read_data(spark, data_path, schema, multiline, lambda name: name not in texts, id_column)
+        require_columns(table, exclude)
+        table = table.drop(*unused)
+        # Training scans the table a few times, which is cheap for Parquet but would parse CSV over and over.
+        with nullcontext() if is_parquet(data_path) else cached(table):
+            run = cross_validate(table, problem, model_name, ModelStore(spark, model_folder), version, **options)
+            return run.report(metric)
 
 
 def train_fold(

@@ -8,7 +8,7 @@ from foldwise.functions.numeric import all_finite_sql
 from foldwise.models.naive_bayes import STATISTICS_SCHEMA
 from foldwise.models.presets import CLASSIFIERS, REGRESSORS, get_learner
 from foldwise.plans import studies
-from foldwise.plans.end_to_end import Outcome, fold_train_predict
+from foldwise.plans.end_to_end import Outcome, fold_prepare_predict, fold_train_predict
 from foldwise.plans.multiclass import fold_train_classify
 from foldwise.plans.training import Problem, cross_validate
 from foldwise.queries import sql_parts as sql
@@ -90,6 +90,12 @@ def full_depth_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.unlimited_forests(rows, problems, 0, new_store(spark))
 
 
+def forest_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of a saved random forest for strain that is grown until its leaves are pure, with each leaf's rows."""
+    nodes = studies.traced_forest(_lab(spark, data_dir), STRAIN, "randomforest_clf", "auc", 0, new_store(spark))
+    return nodes.withColumnRenamed("value", "positive_share")
+
+
 def _fold_weights(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
     run = cross_validate(read_table(spark, data_dir, "screenings"), ROUTINE_REFERRAL, model_name, new_store(spark))
     rows = [
@@ -199,6 +205,16 @@ STRAIN_SUBMISSION_SQL = f"""
     SELECT id, avg(score) AS target FROM scores GROUP BY row_no, id"""
 
 
+def engineered_features_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every new workout's chance of strain, by saved logistic models that fill gaps and know each member's rate."""
+    workouts, new_workouts = (read_table(spark, data_dir, name) for name in ("workouts", "new_workouts"))
+    key, inputs = ["id", "revision"], ["member_id", *WORKOUT_FEATURES]
+    labelled, new_rows = workouts.select("id", *inputs, "strained"), new_workouts.select(*key, *inputs).distinct()
+    problem = Problem("strained", N_FOLDS, classes=STRAIN.classes, categories=["member_id"])
+    outcome = fold_prepare_predict(labelled, new_rows, problem, "logistic_clf", "auc", scratch_folder(spark, "run"), key)
+    return outcome.submission.withColumnRenamed("member_id_rate", "member_rate")
+
+
 def multiclass_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stratifies the workouts by activity, saves five one-against-rest models, and names each new one's activity."""
     workouts, new_workouts = (read_table(spark, data_dir, name) for name in ("workouts", "new_workouts"))

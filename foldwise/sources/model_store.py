@@ -1,17 +1,16 @@
 """Saved fold models, as a table with one row per save.
 
-A row holds a whole model beside its ordered feature list, as plain numbers that any Parquet reader can open.
+A row holds a whole model beside its ordered feature list, as plain numbers that any Parquet reader can open. Of a
+model that grows with the data, such as a forest, it is the manifest: it names a table that tasks have written.
 Names and versions compare exactly, and the greatest ``save_id`` of a (name, fold, version) wins.
 """
 
 from __future__ import annotations
 
 import json
-import operator
 import time
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from foldwise import filesystem
 from foldwise.models.base import Model, Parameters
+from foldwise.models.preparation import restore
 from foldwise.models.presets import get_learner
 from foldwise.runtime import small_table
 
@@ -30,10 +30,12 @@ SAVE_SCHEMA = """
     feature_names array<string>, bias double, weights array<double>,
     nodes array<struct<tree_no: int, node_no: int, feature_name: string, threshold: double,
                        missing_left: boolean, leaf_value: double>>,
-    files string, left_numbers array<int>, classes array<string>, settings string
+    files string, left_numbers array<int>, classes array<string>, settings string, manifest string
 """
 KEY = ["model_name", "fold", "model_version"]
 VERSION = ["model_name", "model_version"]
+# The folders of this many further folds are named along with those asked for, as a run saves them one by one.
+_KEYS_AHEAD = 16
 
 
 def model_key(model_name: str, fold: int, version: str) -> str:
@@ -57,16 +59,14 @@ def load_versions(saves: DataFrame) -> dict[tuple[str, str], dict[int, Model]]:
     # Tables of saves from elsewhere may lack the optional columns.
     absent = [field for field in StructType.fromDDL(SAVE_SCHEMA) if field.name not in saves.columns]
     complete = saves.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in absent))
-    sizes = {"nodes": F.array_size("nodes.node_no"), "left_numbers": F.array_size("left_numbers")}
+    latest = latest_saves(complete).toArrow()
     versions: dict[tuple[str, str], dict[int, Model]] = {}
-    for row in latest_saves(complete.withColumns(sizes)).collect():
-        # A forest is too large to travel as one row, so its nodes are read as a table.
-        own = complete.where(reduce(operator.and_, (F.col(name) == row[name] for name in (*KEY, "save_id"))))
-        nodes = own.select(F.inline("nodes")).toArrow().to_struct_array().combine_chunks() if row.nodes else None
-        lefts = own.select(F.explode("left_numbers")).toArrow()[0].combine_chunks() if row.left_numbers else None
-        saved = Parameters(tuple(row.feature_names), row.bias, row.weights, nodes, row.files, lefts, row.classes)
-        folds = versions.setdefault((row.model_name, row.model_version), {})
-        folds[row.fold] = get_learner(row.model_name).restore(saved)
+    for at, row in enumerate(latest.drop_columns(["nodes", "left_numbers"]).to_pylist()):
+        nodes, lefts = (latest[name][at].values or None for name in ("nodes", "left_numbers"))
+        numbers = tuple(row["feature_names"]), row["bias"], row["weights"], nodes
+        saved = Parameters(*numbers, row["files"], lefts, row["classes"], json.loads(row["manifest"] or "null"))
+        folds = versions.setdefault((row["model_name"], row["model_version"]), {})
+        folds[row["fold"]] = restore(get_learner(row["model_name"]), saved)
     return {version: dict(sorted(folds.items())) for version, folds in sorted(versions.items())}
 
 
@@ -117,11 +117,20 @@ class ModelStore:
     """A folder of saves with one partition per key.
 
     A model is written under a hidden name and then renamed over the earlier one of its key. That commits it: a save
-    that stops midway is never seen, other keys are not touched, and damage to a committed file is an error.
+    that stops midway is never seen, other keys are not touched, and damage to a committed file is an error. A model's
+    own tables are written first, to a new folder under ``_files``; those of replaced saves stay there.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._known_keys: dict[tuple[str, str], list[str]] = {}
+
+    @property
+    def drafts(self) -> ModelStore:
+        """Where unfinished fits are kept, out of sight of those who score."""
+        drafts = ModelStore(self.spark, f"{self.folder}/_work/drafts")
+        drafts._known_keys = self._known_keys
+        return drafts
 
     def saves(self) -> DataFrame:
         return latest_saves(self._read().drop("key"))
@@ -139,9 +148,12 @@ class ModelStore:
         return self.spark.read.schema(schema).parquet(self.folder).withColumn("files", files)
 
     def _keys(self, model_name: str, version: str, folds: Iterable[int]) -> list[str]:
-        numbers = small_table(self.spark, [(fold,) for fold in folds], "fold int")
-        name = folder_name(F.lit(model_name), F.col("fold"), F.lit(version))
-        return [row[0] for row in numbers.select(name).collect()]
+        folds, known = list(folds), self._known_keys.get((model_name, version), [])
+        if max(folds, default=0) >= len(known):
+            numbers = F.sequence(F.lit(0), F.lit(2 * max(folds, default=0) + _KEYS_AHEAD))
+            names = F.transform(numbers, lambda fold: folder_name(F.lit(model_name), fold, F.lit(version)))
+            known = self._known_keys[model_name, version] = self.spark.sql("VALUES (0)").select(names).first()[0]
+        return [known[fold] for fold in folds]
 
     def save(self, model_name: str, version: str, models: Mapping[int, Model], settings: Mapping | None = None) -> None:
         """Commits models one by one, each in place of any earlier one with the same name, fold and version.
@@ -181,5 +193,5 @@ def _as_row(schema: pa.Schema, key: tuple, saved: Parameters, settings: Mapping
 
     numbers = [[value] for value in (*key, saved.feature_names, saved.bias, saved.weights)]
     nodes, lefts = one_list("nodes", saved.nodes), one_list("left_numbers", saved.left_numbers)
-    described = json.dumps(settings) if settings else None
-    return pa.table([*numbers, nodes, [saved.files], lefts, [saved.classes], [described]], schema=schema)
+    described = [[json.dumps(notes) if notes else None] for notes in (settings, saved.manifest)]
+    return pa.table([*numbers, nodes, [saved.files], lefts, [saved.classes], *described], schema=schema)

@@ -7,11 +7,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from foldwise import filesystem
 from foldwise.functions.csv_fields import ANY_NOT_FINITE, narrowest_type
 from foldwise.functions.numeric import column, quoted
+from foldwise.operators.ordering import with_row_ids
+from foldwise.sources import csv_records
 
 # RFC 4180 with a header, keeping every space and every microsecond.
 _CSV_FORMAT = {
@@ -24,8 +26,10 @@ _CSV_TIMESTAMPS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-# A file whose values span lines is read by one task, so no file may grow with the table.
+# A file whose values span lines is cheapest to read in one task, so no file may grow with the table.
 _CSV_ROWS_PER_FILE = 2_000_000
+# A file of up to this size is not worth splitting at its records.
+MAX_WHOLE_FILE_BYTES = 2**24
 # How the names begin that Spark gives to data files, commit markers and unfinished attempts.
 _OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary")
 
@@ -40,39 +44,83 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
 
 
+def _parser_options() -> dict:
+    # Spark turns any field equal to the null marker into null, even a quoted one, so none may equal it.
+    return _CSV_FORMAT | {"mode": "FAILFAST", "nullValue": uuid.uuid4().hex, "positiveInf": "inf", "negativeInf": "-inf"}
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
     multiline: bool = True,
     needs_type: Callable[[str], bool] = lambda name: True,
+    id_column: str | None = None,
 ) -> DataFrame:
     """Reads RFC 4180 files that share one header.
 
     An unquoted empty field is null and a quoted one is the empty string. A record that does not fit the schema is
     an error. Without a schema, one more scan infers the types of the columns that ``needs_type`` picks; the others
-    stay text. Turn ``multiline`` off if no value holds a line break: only then is a file split between tasks.
+    stay text. If the files lack ``id_column``, it is added with numbers that rise with their records.
+
+    A file that is large beside a core's share of the work is split between tasks, unless it has quotes in the
+    middle of unquoted values. Turn ``multiline`` off if no value holds a line break, which saves the two scans that
+    find the records of such a file.
     """
-    reader = spark.read.options(
-        **_CSV_FORMAT,
-        multiLine=multiline,
-        mode="FAILFAST",
-        enforceSchema=False,
-        # Spark turns any field equal to the null marker into null, even a quoted one, so none may equal it.
-        nullValue=uuid.uuid4().hex,
-        positiveInf="inf",
-        negativeInf="-inf",
-    )
+    table = None
+    if multiline and _has_outsized_file(spark, path) and (records := csv_records.read_records(spark, path)):
+        table = _parsed(records, _scan(spark, path, schema, multiline), id_column)
+    table = _scan(spark, path, schema, multiline) if table is None else table
+    table = table if schema else _with_inferred_types(table, needs_type)
+    return with_row_ids(table, id_column) if id_column else table
+
+
+def read_numbered_csv(
+    spark: SparkSession, path: str, name: str, needs_type: Callable[[str], bool] = lambda name: True
+) -> DataFrame:
+    """As ``read_csv``, in many tasks at any size, with each record's position from 0 in the new column ``name``."""
+    scan = _scan(spark, path, None, multiline=True)
+    if name.lower() in map(str.lower, scan.columns):
+        raise ValueError(f"{path} already has a column {name!r}")
+    if not (records := csv_records.read_records(spark, path)):
+        raise ValueError(f"{path} has a quote that is never closed or stands inside an unquoted value")
+    return _with_inferred_types(_parsed(records, scan, name), needs_type)
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType | str | None, multiline: bool) -> DataFrame:
+    """Spark's own reader, which gives each file to one task if values may span lines."""
+    reader = spark.read.options(**_parser_options(), multiLine=multiline, enforceSchema=False)
     if multiline:
         # Left to detect the line ending, Spark would also rewrite the line breaks inside values.
         header = spark.read.text(path, lineSep="\n").first()
         reader = reader.option("lineSep", "\r\n" if header and header.value.endswith("\r") else "\n")
-    return reader.csv(path, schema) if schema else _with_inferred_types(reader.csv(path), needs_type)
+    return reader.csv(path, schema)
+
+
+def _has_outsized_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.format("binaryFile").load(path)
+    # Columns from the names of folders are left to Spark's own reader.
+    if files.columns[-1] != "content":
+        return False
+    largest, total = files.selectExpr("zeroifnull(max(length))", "zeroifnull(sum(length))").first()
+    return largest > max(MAX_WHOLE_FILE_BYTES, total / spark.sparkContext.defaultParallelism)
+
+
+def _parsed(records: csv_records.Records, scan: DataFrame, number_name: str | None) -> DataFrame:
+    """The records with the columns of the ``scan``, and with their numbers unless it has a column of that name."""
+    texts = StructType([StructField(name, StringType()) for name in scan.columns])
+    headers = records.headers.select(F.from_csv("text", texts.toDDL(), _parser_options())).distinct().take(2)
+    for (header,) in headers:
+        if any(own and own.lower() != name.lower() for own, name in zip(header, scan.columns)):
+            raise ValueError(f"the CSV header {list(header)} does not name the columns {scan.columns}")
+    fields = F.inline(F.array(F.from_csv("text", scan.schema.toDDL(), _parser_options())))
+    is_wanted = number_name and number_name.lower() not in map(str.lower, scan.columns)
+    return records.rows.select(fields, *([F.col("record_no").alias(number_name)] if is_wanted else []))
 
 
 def _with_inferred_types(texts: DataFrame, needs_type: Callable[[str], bool]) -> DataFrame:
     """Spark's own inference knows one spelling of NaN, and would turn a column with any other into text."""
-    if not (names := list(filter(needs_type, texts.columns))):
+    if not (names := [name for name, kind in texts.dtypes if kind == "string" and needs_type(name)]):
         return texts
     fields = texts.selectExpr(f"posexplode(array({', '.join(map(quoted, names))})) AS (position, text)")
     kinds = dict(fields.groupBy("position").agg(narrowest_type(F.col("text"), ANY_NOT_FINITE)).collect())
@@ -87,10 +135,11 @@ def _replacing(table: DataFrame, path: str, partition_by: Sequence[str]) -> Data
     return table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 
 
-def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Writes a folder of CSV files, each with a header, in place of any earlier output."""
-    writer = _replacing(table, path, partition_by)
-    writer.options(**_CSV_FORMAT, **_CSV_TIMESTAMPS, lineSep="\n", maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
+def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = (), as_one_file: bool = False) -> None:
+    """Writes a folder of CSV files, each with a header, in place of any earlier output. One file takes one task."""
+    writer = _replacing(table.coalesce(1) if as_one_file else table, path, partition_by)
+    most_rows = 0 if as_one_file else _CSV_ROWS_PER_FILE
+    writer.options(**_CSV_FORMAT, **_CSV_TIMESTAMPS, lineSep="\n", maxRecordsPerFile=most_rows).csv(path)
 
 
 def is_parquet(path: str) -> bool:

@@ -29,6 +29,13 @@ def labelled_rows(n_rows: int = 300, missing: float = 0.0, seed: int = 0) -> pd.
     return rows.assign(id=np.arange(n_rows) * 7, kfold=random.integers(0, 3, n_rows, dtype="int32"))
 
 
+def continuous_rows(n_rows: int, seed: int = 0) -> pd.DataFrame:
+    """As ``labelled_rows``, with features whose values are all distinct and of very different scales."""
+    rows, random = labelled_rows(n_rows, seed=seed), np.random.default_rng(seed + 1)
+    rows[FEATURES] = (rows[FEATURES] + random.random((n_rows, 3)) / 4 - [0, 1.5, 0]) * [1, 1e-9, 1e12]
+    return rows
+
+
 def to_spark(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
 

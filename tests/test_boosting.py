@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from foldwise import Problem, cross_validate, get_learner
-from foldwise.models import boosting
-from foldwise.plans.studies import boosting_curve
+from foldwise import ModelStore, Problem, cross_validate, filesystem, get_learner
+from foldwise.models import boosting, gang, lockstep
+from foldwise.plans.studies import boosting_curve, saved_boosting_curves
 from foldwise.runtime import small_table
 from tests import brute_force
-from tests.builders import CLASSES, FEATURES, VALUES, labelled_rows, scores_of, to_spark
+from tests.builders import CLASSES, FEATURES, VALUES, continuous_rows, labelled_rows, scores_of, to_spark
 
 PRESETS = ["gradientboost_reg", "gradientboost_clf", "newtonboost_reg", "newtonboost_clf"]
 
@@ -69,10 +69,98 @@ def test_every_leaf_is_the_exact_step(spark, name):
                 margins[rows] += node["value"]
 
 
-def test_a_tree_like_the_last_one_takes_fewer_passes(spark):
-    with mock.patch.object(boosting._Margins, "total", autospec=True, side_effect=boosting._Margins.total) as total:
-        model, *_ = fit(spark, "newtonboost_reg", n_trees=12)
-    assert model.depth == 6 and total.call_count < 3 * 12
+@pytest.mark.parametrize(("name", "n_bins"), [("gradientboost_reg", 255), ("gradientboost_clf", 5)])
+def test_first_order_thresholds_are_the_best_midpoints_among_all_values(spark, name, n_bins):
+    learner, rows = get_learner(name), continuous_rows(900)
+    problem, training = CLASSES if learner.is_classifier else VALUES, rows[rows.kfold != 0]
+    model = cross_validate(to_spark(spark, rows), problem, name, folds=[0], n_trees=4, n_bins=n_bins).models[0]
+    x, labels = training[FEATURES].to_numpy(), training[problem.target].to_numpy()
+    margins = np.full(len(x), model.bias)
+    for tree_no in range(4):
+        residuals, curvatures = derivatives(learner, labels, margins)
+        expected = margins + 0.1 * brute_force.greedy_tree(x, residuals, np.ones(len(x)), curvatures, 3, 0.0)
+        for node, reached in brute_force.rows_by_node(model.nodes, tree_no, x):
+            if node["feature"] < 0:
+                margins[reached] += node["value"]
+            else:
+                values, cut = x[reached, node["feature"]], node["threshold"]
+                assert cut == (values[values <= cut].max() + values[values > cut].min()) / 2
+        assert margins == approx(expected, rel=1e-9)
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_trees(spark):
+    def n_jobs(n_trees):
+        spark.sparkContext.setJobGroup(f"{n_trees} trees", "a fit whose jobs are counted")
+        model, *_ = fit(spark, "newtonboost_reg", n_trees=n_trees)
+        spark.sparkContext.setJobGroup("others", "")
+        assert (model.n_trees, model.depth) == (n_trees, 6)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n_trees} trees"))
+
+    assert n_jobs(60) == n_jobs(12) < 3 * 12
+
+
+@pytest.mark.parametrize("name", ["gradientboost_clf", "newtonboost_clf"])
+def test_one_job_per_pass_gives_the_trees_of_a_gang(spark, monkeypatch, name):
+    settings = {"n_trees": 3, "max_depth": 2, "n_bins": 8, "trees_per_draft": 2}
+    expected, training, *_ = fit(spark, name, **settings)
+    monkeypatch.setattr(gang, "MAX_TASKS", 0)
+    monkeypatch.setattr(lockstep, "SLICE_VALUES", 1)
+    model, *_ = fit(spark, name, **settings)
+    shape = ["tree_no", "node_no", "feature", "threshold", "missing_left"]
+    assert model.nodes[shape].tolist() == expected.nodes[shape].tolist()
+    assert model.nodes["value"] == approx(expected.nodes["value"], rel=1e-9)
+
+
+def test_a_fit_goes_on_when_its_gang_loses_a_task(spark, monkeypatch, caplog):
+    settings = {"n_trees": 3, "max_depth": 2, "trees_per_draft": 2}
+    expected, *_ = fit(spark, "newtonboost_reg", **settings)
+    run, turns = gang.run, iter([None, 3])
+
+    def run_and_lose_a_task(passes, work):
+        last_turn = next(turns)
+
+        def failing_work(batches, mail):
+            gather = mail.gather
+            mail.gather = lambda value: 1 / 0 if (mail.rank, mail.turn + 2) == (1, last_turn) else gather(value)
+            return work(batches, mail)
+
+        return run(passes, failing_work)
+
+    monkeypatch.setattr(gang, "run", run_and_lose_a_task)
+    model, *_ = fit(spark, "newtonboost_reg", **settings)
+    assert "a task was lost" in caplog.text and model.nodes.tolist() == expected.nodes.tolist()
+
+
+def test_a_stopped_fit_goes_on_from_its_saved_trees(spark, tmp_path):
+    rows, store, name = continuous_rows(300), ModelStore(spark, str(tmp_path)), "gradientboost_reg"
+    table, settings = to_spark(spark, rows), {"n_trees": 10, "trees_per_draft": 3}
+    write_bytes, paths = filesystem.write_bytes, []
+
+    def failing_write(session, path, content=b""):
+        paths.extend([path] * path.startswith(store.folder))
+        write_bytes(session, path, content[:100] if len(paths) == 8 else content)
+        if len(paths) == 8:
+            raise OSError("the disk is full")
+
+    with mock.patch.object(filesystem, "write_bytes", failing_write), pytest.raises(OSError, match="disk is full"):
+        cross_validate(table, VALUES, name, store, **settings)
+    with pytest.raises(LookupError, match="no saved model"):
+        store.load_ensemble(name, "v1", 3)
+
+    files = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+    changed = rows.assign(z=rows.z.mask(rows.index == 17, 0.0))
+    with pytest.raises(ValueError, match="cannot resume.*fold_digests"):
+        cross_validate(to_spark(spark, changed), VALUES, name, store, resume=True, **settings)
+    assert files == {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+
+    cross_validate(to_spark(spark, rows[::-1]).repartition(3), VALUES, name, store, resume=True, **settings)
+    curves = saved_boosting_curves(table, VALUES, name, store).toPandas().sort_values(["fold", "n_trees"])
+    assert list(curves.attempt) == [1] * 9 + [2] + ([1] * 6 + [2] * 4) * 2
+    for fold, unbroken in cross_validate(table, VALUES, name, n_trees=10).models.items():
+        scores, held_out = scores_of(unbroken, table), rows.kfold == fold
+        assert scores_of(store.load_ensemble(name, "v1", 3)[fold], table) == approx(scores, rel=1e-12)
+        last = curves[curves.fold == fold].iloc[-1]
+        assert last.valid_rmse == approx(brute_force.rmse(rows.z[held_out], scores[held_out]))
 
 
 def test_a_fold_model_depends_only_on_its_training_rows(spark, monkeypatch):
@@ -82,8 +170,7 @@ def test_a_fold_model_depends_only_on_its_training_rows(spark, monkeypatch):
 
     held_out = rows.kfold == 0
     changed = rows.assign(y=rows.y.mask(held_out, 1 - rows.y), a=rows.a.mask(held_out, 0.1))[::-1]
-    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 50)
-    monkeypatch.setattr(boosting, "REDUCE_FAN_IN", 2)
+    monkeypatch.setattr(boosting, "MIN_TASK_VALUES", 450)
     together = cross_validate(to_spark(spark, changed), CLASSES, "newtonboost_clf", n_trees=8).models[0]
     assert scores_of(together, table) == approx(scores_of(alone, table), rel=1e-9)
 
@@ -96,18 +183,18 @@ def test_a_fit_survives_losing_its_cached_rows_and_releases_them(spark, monkeypa
     expected, *_ = fit(spark, "gradientboost_reg", n_trees=10)
     assert set(cached_rdds()) <= before
 
-    total = boosting._Margins.total
+    ask = lockstep._JobRows.ask
 
-    def total_after_loss(margins, measure):
+    def ask_after_loss(rows, question):
         for rdd in cached_rdds().values():
             rdd.unpersist(True)
-        return total(margins, measure)
+        return ask(rows, question)
 
-    monkeypatch.setattr(boosting._Margins, "total", total_after_loss)
-    monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 2)
-    monkeypatch.setattr(boosting, "REFRESHES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(gang, "MAX_TASKS", 0)
+    monkeypatch.setattr(lockstep._JobRows, "ask", ask_after_loss)
+    monkeypatch.setattr(lockstep, "MOVES_PER_CHECKPOINT", 2)
     model, *_ = fit(spark, "gradientboost_reg", n_trees=10)
-    assert model.nodes.tolist() == expected.nodes.tolist()
+    assert model.nodes.tolist() == expected.nodes.tolist() and set(cached_rdds()) <= before
 
 
 def test_the_curve_follows_the_trees_one_by_one(spark):

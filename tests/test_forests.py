@@ -2,11 +2,12 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from foldwise import ModelStore, cross_validate, get_learner
+from foldwise import ModelStore, cross_validate, get_learner, submission
 from foldwise.functions import draws
-from foldwise.models import forests, passes, trees
+from foldwise.models import forests, gang, lockstep, node_table, passes, thresholds, trees
+from foldwise.plans.studies import traced_forest
 from tests import brute_force
-from tests.builders import CLASSES, FEATURES, VALUES, labelled_rows, scores_of, to_spark
+from tests.builders import CLASSES, FEATURES, VALUES, continuous_rows, labelled_rows, scores_of, to_spark, values_by_id
 
 PRESETS = ["randomforest_clf", "randomforest_reg", "extratrees_clf", "extratrees_reg"]
 
@@ -17,8 +18,16 @@ def problem_for(name):
 
 def assert_same_trees(model, expected):
     shape = ["tree_no", "node_no", "feature", "threshold"]
-    assert model.nodes[shape].tolist() == expected.nodes[shape].tolist()
-    assert model.nodes["value"] == approx(expected.nodes["value"])
+    nodes, expected_nodes = (trees.sort_nodes(forest.gathered.nodes) for forest in (model, expected))
+    assert nodes[shape].tolist() == expected_nodes[shape].tolist()
+    assert nodes["value"] == approx(expected_nodes["value"])
+
+
+def bootstrap_sample(spark, rows, name):
+    """The draws of the first tree of the model that holds out fold 0."""
+    training = rows[rows.kfold != 0]
+    keys = np.array(to_spark(spark, training).selectExpr("xxhash64(id)").collect()).ravel()
+    return training.loc[training.index.repeat(get_learner(name).row_weights(0, keys))]
 
 
 @pytest.mark.parametrize("name", PRESETS)
@@ -30,7 +39,7 @@ def test_leaves_are_means_of_their_rows_and_predict_held_out_ones(spark, name):
     keys = np.array(to_spark(spark, training).selectExpr("xxhash64(id)").collect()).ravel()
     for tree_no in range(12):
         weights = learner.row_weights(tree_no, keys)
-        for node, reached in brute_force.rows_by_node(model.nodes, tree_no, x):
+        for node, reached in brute_force.rows_by_node(model.gathered.nodes, tree_no, x):
             if node["feature"] < 0:
                 assert node["value"] == approx(np.average(labels[reached], weights=weights[reached]))
             else:
@@ -44,29 +53,32 @@ def test_leaves_are_means_of_their_rows_and_predict_held_out_ones(spark, name):
         assert brute_force.rmse(held_out.z, scores) < 0.25 * held_out.z.std()
 
 
-def test_a_regression_tree_is_the_greedy_tree_of_its_bootstrap_sample(spark):
-    rows = labelled_rows()
-    settings = {"folds": [0], "n_trees": 1, "max_depth": 4, "n_bins": 255}
+@pytest.mark.parametrize(("rows", "share"), [(labelled_rows(), 0.4), (continuous_rows(1600), 0.4), (continuous_rows(1600), 0)])
+def test_a_regression_tree_is_the_greedy_tree_of_its_bootstrap_sample(spark, monkeypatch, rows, share):
+    monkeypatch.setattr(forests, "SUBTREE_SHARE", share)
+    settings = {"folds": [0], "n_trees": 1, "max_depth": 4, "n_bins": 8}
     model = cross_validate(to_spark(spark, rows), VALUES, "randomforest_reg", **settings).models[0]
-    training = rows[rows.kfold != 0]
-    keys = np.array(to_spark(spark, training).selectExpr("xxhash64(id)").collect()).ravel()
-    sample = training.loc[training.index.repeat(get_learner("randomforest_reg").row_weights(0, keys))]
+    sample = bootstrap_sample(spark, rows, "randomforest_reg")
     ones = np.ones(len(sample))
     expected = brute_force.greedy_tree(sample[FEATURES].to_numpy(), sample.z.to_numpy(), ones, ones, 4, 0.0)
     assert scores_of(model, to_spark(spark, sample)) == approx(expected)
 
 
 @pytest.mark.parametrize("name", ["randomforest_clf", "extratrees_reg"])
-def test_the_forest_does_not_depend_on_how_the_work_is_divided(spark, monkeypatch, name):
-    table, settings = to_spark(spark, labelled_rows()), {"n_trees": 3, "max_depth": 4}
+@pytest.mark.parametrize("as_jobs", [False, True])
+def test_the_forest_does_not_depend_on_how_the_work_is_divided(spark, monkeypatch, name, as_jobs):
+    table = to_spark(spark, labelled_rows() if as_jobs else continuous_rows(300))
+    settings = {"n_trees": 3, "max_depth": 4 if as_jobs else None}
     expected = cross_validate(table, problem_for(name), name, folds=[1], **settings).models[1]
 
-    monkeypatch.setattr(forests, "HANDOVER_BYTES", 0)
-    monkeypatch.setattr(forests, "STATISTICS_PER_PASS", 40 * 2 * 3 * get_learner(name).n_bins)
+    monkeypatch.setattr(forests, "SUBTREE_SHARE", 0)
+    monkeypatch.setattr(forests, "PLACES_PER_TASK", 200)
+    monkeypatch.setattr(thresholds, "STATISTICS_PER_PASS", 20 * get_learner(name).statistics_per_node(3))
     monkeypatch.setattr(passes, "MIN_TASK_ROWS", 100)
-    monkeypatch.setattr(passes, "MAX_COLLECTED_VALUES", 1000)
-    monkeypatch.setattr(passes, "SLICE_VALUES", 100)
-    assert_same_trees(cross_validate(table.repartition(5), problem_for(name), name, **settings).models[1], expected)
+    monkeypatch.setattr(lockstep, "SLICE_VALUES", 100)
+    monkeypatch.setattr(gang, "MAX_TASKS", 0 if as_jobs else 3)
+    run = cross_validate(table.repartition(5), problem_for(name), name, folds=[1] if as_jobs else None, **settings)
+    assert_same_trees(run.models[1], expected)
 
 
 @pytest.mark.parametrize("name", ["randomforest_reg", "extratrees_reg"])
@@ -78,7 +90,7 @@ def test_copies_constant_features_and_a_constant_target(spark, name):
     assert len(set(scores[:45])) == 1 and rows.z.min() <= scores.min() and scores.max() <= rows.z.max()
 
     flat = cross_validate(to_spark(spark, rows.assign(z=0.1)), VALUES, name, folds=[0], n_trees=3).models[0]
-    assert len(flat.nodes) == 3 and scores_of(flat, table) == approx(0.1)
+    assert flat.n_nodes == 3 and scores_of(flat, table) == approx(0.1)
 
 
 def test_extra_trees_are_fitted_and_scored_on_the_same_large_numbers(spark):
@@ -90,14 +102,65 @@ def test_extra_trees_are_fitted_and_scored_on_the_same_large_numbers(spark):
 
 
 @pytest.mark.parametrize("name", PRESETS)
-def test_without_a_depth_limit_every_leaf_is_pure_or_cannot_be_split(spark, name):
-    rows, problem = labelled_rows(600).assign(z=lambda own: own.z.round()), problem_for(name)
+@pytest.mark.parametrize("rows", [labelled_rows(600), continuous_rows(2400).assign(b=0.0, c=0.0)])
+def test_without_a_depth_limit_every_leaf_is_pure_or_cannot_be_split(spark, name, rows):
+    rows, problem = rows.assign(z=rows.z.round()), problem_for(name)
     model = cross_validate(to_spark(spark, rows), problem, name, folds=[0], n_trees=1, max_depth=None).models[0]
-    training = rows[rows.kfold != 0]
-    keys = np.array(to_spark(spark, training).selectExpr("xxhash64(id)").collect()).ravel()
-    sample = training.loc[training.index.repeat(get_learner(name).row_weights(0, keys))]
+    sample = bootstrap_sample(spark, rows, name)
     expected = sample.groupby(FEATURES)[problem.target].transform("mean").to_numpy()
-    assert scores_of(model, to_spark(spark, sample)) == approx(expected, abs=1e-9)
+    assert scores_of(model.gathered, to_spark(spark, sample)) == approx(expected, abs=1e-9)
+
+
+def test_large_forests_are_saved_reloaded_and_scored_without_being_gathered(spark, tmp_path, monkeypatch, no_broadcasts):
+    rows, store = continuous_rows(400), ModelStore(spark, str(tmp_path))
+    monkeypatch.setattr(forests, "ROWS_PER_BUNDLE", 60)
+    monkeypatch.setattr(forests, "ROWS_PER_PART", 120)
+    monkeypatch.setattr(node_table, "VALUES_PER_VISIT", 300)
+    monkeypatch.setattr(node_table, "BROADCAST_NODES", 0)
+    cross_validate(to_spark(spark, rows), CLASSES, "randomforest_clf", store, folds=[0, 1], n_trees=4, max_depth=None)
+
+    new_rows = continuous_rows(500, seed=3)
+    new_rows.loc[:200, FEATURES], new_rows.loc[450:, "b"] = 0.0, np.nan
+    table, models = to_spark(spark, new_rows), store.load_ensemble("randomforest_clf", "v1", 2)
+    scores = values_by_id(submission(table, models), "target")
+    assert not any("gathered" in vars(model) for model in models)
+    assert scores == approx(values_by_id(submission(table, [model.gathered for model in models]), "target"))
+    assert scores[450:] == [None] * 50 and models[0].with_score(table.limit(0)).count() == 0
+
+
+def test_a_forest_that_has_lost_a_file_is_refused(spark, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    cross_validate(to_spark(spark, labelled_rows()), VALUES, "extratrees_reg", store, folds=[0], n_trees=3)
+    max(tmp_path.glob("_files/*/*.parquet"), key=lambda path: path.stat().st_size).unlink()
+    with pytest.raises(ValueError, match="the saved forest .* instead of"):
+        store.load_ensemble("extratrees_reg", "v1", 1)
+
+
+def test_every_split_can_be_traced_to_its_draws(spark, tmp_path):
+    rows, store = continuous_rows(150), ModelStore(spark, str(tmp_path))
+    nodes = traced_forest(to_spark(spark, rows), CLASSES, "randomforest_clf", "auc", 0, store).collect()
+    by_number, visited = {(node.tree_no, node.node_no): node for node in nodes}, []
+    x, labels, folds = rows[FEATURES].to_numpy(), rows.y.to_numpy(), rows.kfold.to_numpy()
+
+    def gini(drawn, is_left):
+        return sum(len(side) * side.var() for side in (labels[drawn[is_left]], labels[drawn[~is_left]]))
+
+    def draws_below(node):
+        visited.append(node)
+        if node.row_ids:
+            drawn = np.array(node.row_ids) // 7
+            assert sorted(drawn) == list(drawn) and len(set(labels[drawn])) == 1 and node.feature_name is None
+        else:
+            left, right = (draws_below(by_number[node.tree_no, child]) for child in (node.left_no, node.right_no))
+            drawn, values = np.append(left, right), x[:, FEATURES.index(node.feature_name)]
+            assert node.threshold == (values[left].max() + values[right].min()) / 2
+            least = min(gini(drawn, values[drawn] <= cut) for cut in np.unique(values[drawn])[:-1])
+            assert gini(drawn, values[drawn] <= node.threshold) == approx(least)
+        assert (node.n_draws, node.value) == (len(drawn), labels[drawn].mean()) and folds[drawn].all()
+        return drawn
+
+    samples = {tuple(sorted(draws_below(by_number[tree_no, 0]))) for tree_no in range(150)}
+    assert len(samples) == 150 and len(visited) == len(by_number) == len(nodes)
 
 
 def test_a_very_deep_tree_is_saved_and_limited_only_by_its_real_size(spark, tmp_path, monkeypatch):

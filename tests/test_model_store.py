@@ -10,7 +10,7 @@ from foldwise.sources.model_store import SAVE_SCHEMA, load_ensemble
 from tests.builders import CLASSES, VALUES, labelled_rows, to_spark, values_by_id
 
 STUMP = [(0, 3, None, None, None, 30.0), (0, 1, "x", 1.0, False, None), (0, 2, None, None, None, 20.0)]
-OPTIONAL = [None] * 4
+OPTIONAL = [None] * 5
 
 
 def linear(bias, features=("a",)):

@@ -123,6 +123,23 @@ def test_resuming_keeps_finished_folds_and_equals_one_run(spark, store, tmp_path
     assert sorted(resumed.held_out_scores().collect()) == sorted(uninterrupted.held_out_scores().collect())
 
 
+def test_resume_refuses_any_changed_value_and_accepts_any_order(spark, store):
+    rows = labelled_rows()
+    cross_validate(to_spark(spark, rows), CLASSES, "nb_clf", store)
+    first, other = rows.index == 0, rows.index == rows.index[rows.kfold != rows.kfold[0]][0]
+    changes = [
+        {"y": 1 - rows.y},
+        {"b": rows.b.mask(first, 0.01)},
+        {"id": rows.id.mask(first, -1)},
+        {"kfold": rows.kfold.mask(first, rows.kfold[other].item()).mask(other, rows.kfold[0])},
+    ]
+    for change in changes:
+        with pytest.raises(ValueError, match="cannot resume: nb_clf_0_v1 has other fold_digests"):
+            cross_validate(to_spark(spark, rows.assign(**change)), CLASSES, "nb_clf", store, resume=True)
+    same = to_spark(spark, rows.astype({"id": "int32", "a": "float32"}).assign(z=0.0)[::-1]).repartition(3)
+    assert cross_validate(same, CLASSES, "nb_clf", store, resume=True).reused == {0, 1, 2}
+
+
 def test_a_different_run_is_not_resumed(spark, store):
     table = to_spark(spark, labelled_rows())
     cross_validate(table, CLASSES, "svm", store, folds=[0])
