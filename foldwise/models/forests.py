@@ -300,6 +300,7 @@ class _Grower:
 
     def finish(self, passes: Passes, crown: np.ndarray, is_unfinished: np.ndarray) -> DataFrame:
         """The whole node table: the crown, and below it the subtrees that tasks grow from the rows sent to them."""
+        trees.check_model_size(len(crown))
         settled = node_table.to_records(crown, np.arange(len(crown)), node_table.CROWN_PART).filter(~is_unfinished)
         table = passes.rows.sparkSession.createDataFrame(pa.table(settled), node_table.NODE_SCHEMA).coalesce(1)
         if not is_unfinished.any():

@@ -90,7 +90,9 @@ def tidy_step(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(outer)
 
 
-def stored(table: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
+def stored(
+    table: DataFrame, path: str | None = None, compression: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Like ``materialize``, for large tables: writes Parquet to a new path and returns the table as read back.
 
     Later scans can then skip columns, and the shuffle files that went into the table are freed at once.
@@ -100,7 +102,7 @@ def stored(table: DataFrame, path: str | None = None, compression: str | None =
     earlier = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        table.write.parquet(path, compression=compression)
+        table.write.parquet(path, compression=compression, partitionBy=partition_by)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(table.schema).parquet(path)

@@ -149,7 +149,8 @@ def test_every_split_can_be_traced_to_its_draws(spark, tmp_path):
         visited.append(node)
         if node.row_ids:
             drawn = np.array(node.row_ids) // 7
-            assert sorted(drawn) == list(drawn) and len(set(labels[drawn])) == 1 and node.feature_name is None
+            assert sorted(drawn) == list(drawn) and len(set(labels[drawn])) == 1
+            assert (node.feature_name, node.threshold, node.left_no, node.right_no) == (None,) * 4
         else:
             left, right = (draws_below(by_number[node.tree_no, child]) for child in (node.left_no, node.right_no))
             drawn, values = np.append(left, right), x[:, FEATURES.index(node.feature_name)]
