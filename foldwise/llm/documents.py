@@ -55,3 +55,35 @@ def slices(values: pa.Array, n_bytes: int) -> Iterator[slice]:
     run = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // n_bytes
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings or binaries in a row, and where each starts, with the end of the last."""
+    values = values.cast(pa.binary())
+    if not len(values):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset :][: len(values) + 1].astype(np.int64)
+    return np.frombuffer(values.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binaries(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of ``bytes_of``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def joined(values: pa.Array, offsets: pa.Array | np.ndarray, separator: bytes = b"") -> pa.Array:
+    """One binary for each run of binaries between two offsets."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, values), separator)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after the other."""
+    return np.arange(sizes.sum()) + (starts - (np.cumsum(sizes) - sizes)).repeat(sizes)
+
+
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """The places where any of the keys differs from its predecessor, the first place included."""
+    is_new = np.ones(len(keys[0]), bool)
+    is_new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(is_new)
