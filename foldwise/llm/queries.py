@@ -11,6 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm.alignment import align_tokenizers
+from foldwise.llm.collocations import mine_collocations
 from foldwise.llm.licenses import scan_licenses
 from foldwise.llm.mixing import mix_sources
 from foldwise.llm.packing import pack
@@ -18,18 +20,20 @@ from foldwise.llm.quality import judge_quality
 from foldwise.llm.secret_scan import RULES, scan_secrets
 from foldwise.llm.simhash import near_duplicate_groups
 from foldwise.llm.substrings import remove_repeats
+from foldwise.llm.suffix_dedup import remove_earlier_matches
 from foldwise.llm.toxicity import train_toxicity, with_labels
 from foldwise.sources.tables import read_table, use_all_cores
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_ID = 1
 HELD_OUT_ONE_IN = 5
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The tokenizer of the ready-made jobs, in this folder or else in that named by ``TOKENIZER_DIR``."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer of the ready-made jobs, in this folder or else in that named by ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,3 +171,62 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = train_toxicity(with_labels(docs, labels)).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once all strings of 50 bytes that an earlier document has are cut out."""
+    cut = remove_earlier_matches(use_all_cores(_documents(spark, data_dir)), min_bytes=50)
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), digest)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens under two tokenizers line up, and how usual its links are in the corpus."""
+    paths = (tokenizer_path(name=name) for name in ALIGNED_FILES)
+    aligned = align_tokenizers(use_all_cores(_documents(spark, data_dir)), *paths)
+    return aligned.withColumn("groups_sha256", F.expr("if(n_groups = 0, '', sha2(groups, 256))")).drop("groups")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    return mine_collocations(use_all_cores(_documents(spark, data_dir)), min_count=10, max_words=3, n_best=2000)
+
+
+BEST_PHRASES_SQL = r"""
+WITH texts AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+    FROM documents
+),
+pieces AS (
+    SELECT lang, row_number() OVER () AS piece_no, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT lang, unnest(regexp_split_to_array(body, '[.,;:!?\x0A-\x0D]')) AS piece FROM texts)
+),
+words AS (SELECT lang, piece_no, unnest(words) AS w1, unnest(range(len(words))) AS place FROM pieces),
+places AS (
+    SELECT lang, w1, lead(w1) OVER own AS w2, lead(w1, 2) OVER own AS w3 FROM words
+    WINDOW own AS (PARTITION BY piece_no ORDER BY place)
+),
+counts AS (
+    SELECT lang, phrase, count(*) AS f
+    FROM (SELECT lang, unnest([w1, w1 || ' ' || w2, w1 || ' ' || w2 || ' ' || w3]) AS phrase FROM places)
+    WHERE phrase IS NOT NULL GROUP BY ALL HAVING f >= 10
+),
+cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, len(words))) AS k FROM counts)
+),
+scored AS (
+    SELECT cuts.*, heads.f AS l, rests.f AS r, (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts JOIN counts heads ON (heads.lang, heads.phrase) = (cuts.lang, head)
+    JOIN counts rests ON (rests.lang, rests.phrase) = (cuts.lang, rest)
+),
+weakest AS (
+    FROM scored ANTI JOIN (SELECT lang, unnest([head, rest]) AS part, a AS f FROM cuts) longer
+    ON longer.lang = scored.lang AND part = phrase AND 100 * f >= 50 * a
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest JOIN (SELECT lang, count(*) AS n FROM words GROUP BY lang) USING (lang) QUALIFY rank <= 2000
+"""

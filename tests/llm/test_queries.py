@@ -11,6 +11,7 @@ from foldwise.llm import queries
 from tests import brute_force
 from tests.builders import physical_plan
 from tests.comparison import assert_matches_sql
+from tests.llm import test_alignment, test_suffix_dedup
 from tests.llm.test_simhash import plain_simhash
 
 
@@ -23,8 +24,9 @@ def with_documents(result, data_dir, table="documents"):
     [
         (queries.substring_dedup, queries.WORDS_WITHOUT_REPEATS_SQL),
         (queries.quality_rules, queries.QUALITY_VERDICTS_SQL),
+        (queries.phrase_collocations, queries.BEST_PHRASES_SQL),
     ],
-    ids=["substring_dedup", "quality_rules"],
+    ids=["substring_dedup", "quality_rules", "phrase_collocations"],
 )
 def test_query_equals_its_sql(spark, tiny_data, query, statement):
     assert_matches_sql(query(spark, tiny_data), statement, tiny_data)
@@ -69,3 +71,23 @@ def test_plain_secrets_are_counted_and_digested(spark, small_data):
 def test_toxicity_on_held_out_documents(spark, small_data):
     rows = with_documents(queries.toxicity_scores(spark, small_data), small_data, "labels").query("held_out")
     assert brute_force.auc(rows.toxic, rows.score) > 0.8 and (rows.predicted == rows.toxic).mean() > 0.9
+
+
+def documents_of(data_dir):
+    return sorted(pd.read_parquet(f"{data_dir}/documents.parquet")[["doc_id", "text"]].itertuples(index=False))
+
+
+def test_earlier_matches_are_cut_as_by_brute_force(spark, tiny_data):
+    expected = [
+        (*counts, len(runs), hashlib.sha256(kept).hexdigest())
+        for *counts, runs, kept in test_suffix_dedup.brute_force(documents_of(tiny_data), 50)
+    ]
+    assert sorted(queries.suffix_array_dedup(spark, tiny_data).collect()) == expected
+
+
+def test_tokenizers_are_aligned_as_by_brute_force(spark, tiny_data):
+    expected = [
+        (*counts, groups and hashlib.sha256(groups.encode()).hexdigest())
+        for *counts, groups in test_alignment.brute_force(documents_of(tiny_data))
+    ]
+    assert sorted(queries.tokenizer_alignment(spark, tiny_data).collect()) == expected
