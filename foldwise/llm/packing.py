@@ -11,7 +11,7 @@ rounds have left, and the partitions together give exactly the result of one seq
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,68 +21,92 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import constant_array
-from foldwise.llm.documents import slices, text_or_empty
+from foldwise.llm.documents import run_starts, slices, text_or_empty
 from foldwise.llm.prefix_sums import totals_before
 from foldwise.llm.tokens import Vocabulary
 from foldwise.runtime import ship_package, small_table, stored
 
 ID_TYPE = np.dtype("<u4")
-# Without weights, this many of the largest sources get a queue each, and all others share one.
-OWN_QUEUES = 255
+# Placing a piece takes time in proportion to the number of queues, so more than this many sources are refused.
+MAX_SOURCES = 4096
 # A queue is sorted in stretches of about this many tokens, so that a large source is spread over many tasks.
 STRETCH_TOKENS = 2**17
 _MAX_STRETCHES = 2**18
 _BYTES_AT_ONCE = 2**21
+_CREDITS_AT_ONCE = 2**16
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
 
 
 @dataclass(frozen=True)
 class RoundRobin:
-    """A whole run of deficit round-robin, as one row of credits and quanta per phase.
+    """A whole run of deficit round-robin. A queue's credit is its ``head_start`` plus its weight times a common clock.
 
-    A phase ends with the round in which a queue runs dry.
+    A phase ends with the round in which a queue runs dry, and the clock then takes a faster pace. Queues without
+    weight form a second tier, whose clock starts when the first is dry. Head starts are fractions of a token that
+    keep many small queues from all falling due in the same round.
     """
 
     totals: np.ndarray
+    weights: np.ndarray
+    tiers: np.ndarray
+    head_starts: np.ndarray
+    first_quanta: np.ndarray
     first_rounds: np.ndarray
-    credits: np.ndarray
-    quanta: np.ndarray
+    phase_tiers: np.ndarray
+    clocks: np.ndarray
+    paces: np.ndarray
 
     @classmethod
     def of(cls, totals: Sequence[int], weights: Sequence[float], round_tokens: int) -> RoundRobin:
         totals, weights = np.array(totals, np.int64), np.array(weights, float)
-        phases, first_round, credit = [], 0, np.zeros(len(totals))
-        while (waiting := credit < totals).any():
-            shares = weights / (weights[waiting].sum() or 1.0)
-            # No queue starves: each gets about a token per round at least.
-            quantum = np.maximum(shares * round_tokens, 1.0) * waiting
-            quantum *= round_tokens / quantum.sum()
-            phases.append((first_round, credit, quantum))
-            n_rounds = int(np.ceil(((totals - credit)[waiting] / quantum[waiting]).min()))
-            first_round, credit = first_round + n_rounds, credit + n_rounds * quantum
-        return cls(totals, *map(np.array, zip(*phases, (first_round, credit, np.zeros(len(totals))))))
+        tiers = (weights == 0).astype(int)
+        weights, head_starts = np.where(tiers, totals, weights), np.arange(len(totals)) * _GOLDEN_RATIO % 1
+        phases, first_round, first_quanta = [], 0, np.zeros(len(totals))
+        for tier in (0, 1):
+            clock, waiting = 0.0, (tiers == tier) & (totals > 0)
+            first_quanta[waiting] = round_tokens * weights[waiting] / weights[waiting].sum()
+            while waiting.any():
+                pace = round_tokens / weights[waiting].sum()
+                phases.append((first_round, tier, clock, pace))
+                next_dry = ((totals - head_starts)[waiting] / weights[waiting]).min()
+                n_rounds = max(1, int(np.ceil((next_dry - clock) / pace)))
+                first_round, clock = first_round + n_rounds, clock + n_rounds * pace
+                waiting &= head_starts + weights * clock < totals
+        by_phase = map(np.array, zip(*phases, (first_round, 2, 0.0, 0.0)))
+        return cls(totals, weights, tiers, head_starts, first_quanta, *by_phase)
 
     def round_near(self, queue: int, tokens: np.ndarray) -> np.ndarray:
         """To within one, the round that serves each of these tokens of a queue."""
-        phase = np.searchsorted(self.credits[:, queue], tokens + 1) - 1
-        wait = (tokens + 1 - self.credits[phase, queue]) / self.quanta[phase, queue]
-        return self.first_rounds[phase] + wait.astype(np.int64)
+        first, end = np.searchsorted(self.phase_tiers, [self.tiers[queue], self.tiers[queue] + 1])
+        due = (tokens + 1 - self.head_starts[queue]) / self.weights[queue]
+        phase = first + np.searchsorted(self.clocks[first:end], due) - 1
+        return self.first_rounds[phase] + ((due - self.clocks[phase]) / self.paces[phase]).astype(np.int64)
+
+    def rounds_serving(self, queue: int, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a range of a queue's tokens, by its index, and a round that serves some of them."""
+        shortest_turn = max(1, int(self.first_quanta[queue]) - 1)
+        index, step = _ranges(0 * starts, (ends - starts - 1) // shortest_turn + 1)
+        tokens = np.minimum(starts[index] + step * shortest_turn, ends[index] - 1)
+        rounds = np.maximum(self.round_near(queue, tokens) - 1, 0)
+        for _ in range(2):
+            rounds += self._served(queue, rounds + 1) <= tokens
+        firsts = run_starts(index, rounds)
+        return index[firsts], rounds[firsts]
 
     def turns(self, queue: int, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A queue's turns in these rounds: their first and end tokens, and how many tokens all queues gave before."""
-        before, after = self._served(rounds), self._served(rounds + 1)
-        position = sum(after(other) if other < queue else before(other) for other in range(len(self.totals)))
-        return before(queue), after(queue), position
+        earlier, later = np.split(np.arange(len(self.totals))[:, None], [queue])
+        parts = np.array_split(rounds, len(rounds) * len(self.totals) // _CREDITS_AT_ONCE + 1)
+        given = [self._served(earlier, some + 1).sum(axis=0) + self._served(later, some).sum(axis=0) for some in parts]
+        return self._served(queue, rounds), self._served(queue, rounds + 1), np.concatenate(given)
 
-    def _served(self, rounds: np.ndarray) -> Callable[[int], np.ndarray]:
-        """For any queue, the tokens served before these rounds: its credit less its deficit."""
+    def _served(self, queue: int | np.ndarray, rounds: np.ndarray) -> np.ndarray:
+        """The tokens that a queue has given before these rounds: its credit less its deficit."""
         phase = np.searchsorted(self.first_rounds, rounds, side="right") - 1
-        elapsed = rounds - self.first_rounds[phase]
-
-        def of_queue(queue: int) -> np.ndarray:
-            credit = self.credits[phase, queue] + elapsed * self.quanta[phase, queue]
-            return np.minimum(credit.astype(np.int64), self.totals[queue])
-
-        return of_queue
+        clock = self.clocks[phase] + (rounds - self.first_rounds[phase]) * self.paces[phase]
+        given = np.minimum(self.head_starts[queue] + self.weights[queue] * clock, self.totals[queue]).astype(np.int64)
+        tier, own_tier = self.phase_tiers[phase], self.tiers[queue]
+        return np.where(tier == own_tier, given, self.totals[queue] * (tier > own_tier))
 
 
 def pack(
@@ -95,10 +119,10 @@ def pack(
 ) -> DataFrame:
     """Cuts the ids of all documents, each followed by ``end_id``, into pieces and places them in sequences.
 
-    ``weights`` gives the token proportions by ``source``; sources that it does not name are served last. By default
-    every sequence has the proportions of the whole table. Each piece has ``doc_id``, ``source``, ``copy``, ``start``
-    (in its document), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (in its sequence) and ``ids``
-    (little-endian unsigned 32-bit numbers).
+    ``weights`` gives the token proportions by ``source``; sources with no weight or a weight of 0 are served last. By
+    default every sequence has the proportions of the whole table. More than ``MAX_SOURCES`` proportions are refused.
+    Each piece has ``doc_id``, ``source``, ``copy``, ``start`` (in its document), ``length``, ``doc_tokens``,
+    ``sequence_id``, ``offset`` (in its sequence) and ``ids`` (little-endian unsigned 32-bit numbers).
 
     A null or empty text is the end id alone, and a long one spans many sequences. Repeated rows are each packed,
     told apart by ``copy`` (from 0). The result does not depend on how the input is partitioned.
@@ -132,7 +156,9 @@ def _into_queues(encoded: DataFrame, sources: list[str | None] | None) -> tuple[
     """Adds ``queue``: a source's place in the list, and one more for all others. Also gives each queue's tokens."""
     if sources is None:
         by_size = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("total")).orderBy(F.desc("total"), "source")
-        sources = [row.source for row in by_size.take(OWN_QUEUES)]
+        sources = [row.source for row in by_size.take(MAX_SOURCES + 1)]
+    if len(sources) > MAX_SOURCES:
+        raise ValueError(f"cannot keep the proportions of more than {MAX_SOURCES} sources; group them more coarsely")
     queues = small_table(encoded.sparkSession, enumerate(sources), "queue int, named string")
     joined = encoded.join(F.broadcast(queues), F.col("source").eqNullSafe(F.col("named")), "left")
     queued = joined.drop("named").fillna({"queue": len(sources)})
@@ -164,8 +190,7 @@ def _pieces(
     """Cuts documents of one queue wherever a turn or a sequence ends."""
     doc_start = docs["ahead"].to_numpy()
     doc_end = doc_start + docs["doc_tokens"].to_numpy()
-    earliest = np.maximum(schedule.round_near(queue, doc_start) - 1, 0)
-    row, rounds = _ranges(earliest, schedule.round_near(queue, doc_end - 1) + 1)
+    row, rounds = schedule.rounds_serving(queue, doc_start, doc_end)
     turn_start, turn_end, position = schedule.turns(queue, rounds)
 
     # From here on, tokens are numbered in the order in which they are served.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import string
 from dataclasses import dataclass
 from functools import lru_cache
@@ -15,14 +17,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from foldwise.llm.documents import slices
+from foldwise.llm.documents import binaries, bytes_of, joined, slices
 
 # Each Python worker remembers the ids of this many words, in about 100 MB.
 REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 32
 _BYTES_AT_ONCE = 2**22
 _TEXTS_PER_CALL = 2048
-_PROBE = " It's 12.5\tpercent,\n\nor  MORE:\x0bnaïve\x0cÉtude?! \r\n" + " End".join(string.punctuation)
+# The normaliser and the splitter of lower-casing word BPE, as its definition states them.
+_WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# The letters of Latin-1, which stay letters under that normaliser. Not all do: U+0130 ends in a combining mark.
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
 @dataclass(frozen=True)
@@ -50,10 +60,7 @@ class Vocabulary:
 
 
 class _Encoder:
-    """Encodes each distinct word once if a probe shows that this gives the same ids, and whole texts otherwise.
-
-    It does for tokenizers that drop white space, ignore case and keep punctuation apart from letters.
-    """
+    """Encodes each distinct word once where the definition shows that this gives the same ids, else whole texts."""
 
     def __init__(self, vocabulary: Vocabulary):
         # Spark already runs one task per core.
@@ -63,9 +70,7 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.id_type = vocabulary.id_type
         self.known: dict[str, bytes] = {}
-        added = " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
-        probes = pa.array([_PROBE, added])
-        self.encode = self._by_word if self._by_word(probes) == self._whole(probes) else self._whole
+        self.encode = self._by_word if _goes_word_by_word(json.loads(vocabulary.definition)) else self._whole
 
     def _whole(self, texts: pa.Array) -> pa.Array:
         return pa.array(self._encode_each(texts.to_pylist()), pa.binary())
@@ -75,8 +80,8 @@ class _Encoder:
         words = split.values.dictionary_encode()
         parts = _letters_and_marks(words.dictionary).dictionary_encode()
         part_ids = pa.array(self._look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        word_ids = _joined(part_ids.take(parts.indices), np.arange(0, len(parts) + 1, 2))
-        return _joined(word_ids.take(words.indices), split.offsets)
+        word_ids = joined(part_ids.take(parts.indices), np.arange(0, len(parts) + 1, 2))
+        return joined(word_ids.take(words.indices), split.offsets)
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         found = list(map(self.known.get, words))
@@ -95,17 +100,24 @@ class _Encoder:
         ]
 
 
-def _joined(values: pa.Array, offsets: pa.Array | np.ndarray) -> pa.Array:
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, values), b"")
+def _goes_word_by_word(definition: dict) -> bool:
+    """Whether the tokenizer drops white space, ignores case and keeps punctuation apart from letters.
+
+    Added tokens are matched before all that, so they must be of a form that ``_letters_and_marks`` leaves alone.
+    """
+    normalizers = (definition.get("normalizer") or {}).get("normalizers")
+    splitters = (definition.get("pre_tokenizer") or {}).get("pretokenizers")
+    are_bracketed = all(re.fullmatch(r"<\|[a-z]+\|>", added["content"]) for added in definition.get("added_tokens", ()))
+    return normalizers == _WORD_NORMALIZERS and splitters == _WORD_SPLITTERS and are_bracketed
 
 
 def _letters_and_marks(words: pa.StringArray) -> pa.StringArray:
-    """Two parts per word: its letters, lower-cased, and the punctuation after them; or else the word and nothing."""
+    """Two parts per word: its plain letters, lower-cased, and the punctuation after them; else the word and nothing."""
     trimmed, lengths = pc.ascii_rtrim(words, string.punctuation), pc.binary_length(words).to_numpy()
-    heads = pc.if_else(pc.utf8_is_alpha(trimmed), pc.binary_length(trimmed), lengths).to_numpy()
-    offsets = np.append(0, np.column_stack([heads, lengths - heads]).cumsum()).astype(np.int32)
-    parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), words.buffers()[2])
-    return pc.if_else(pc.utf8_is_alpha(parts), pc.ascii_lower(parts), parts)
+    is_plain = pc.match_substring_regex(trimmed, f"^[{_PLAIN_LETTERS}]+$")
+    heads = pc.if_else(is_plain, pc.binary_length(trimmed), lengths).to_numpy()
+    content, _ = bytes_of(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    return binaries(content, np.append(0, np.column_stack([heads, lengths - heads]).cumsum())).view(pa.string())
 
 
 @lru_cache(maxsize=1)

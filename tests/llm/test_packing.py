@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pytest import approx
 from tokenizers import Tokenizer
@@ -16,6 +16,8 @@ from tests.llm.builders import ODD_ROWS, corpus, in_order, numbered, prose
 
 SOURCES = [(doc_id, prose(doc_id, 20 + doc_id), "en", "aaabbc"[doc_id % 6]) for doc_id in range(90)]
 TRICKY = [*" \t\n\x1c\x85\xa0JIaSÉΣß1'.,!<|\u030c\u0307\u0338", "'S", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+# Letters that change their length or stop being letters when they are normalised or lower-cased.
+TRICKY += [*"İẞŉǅ\u0958\ufb1d\u212a\u0f43"]
 
 
 def ids_of(piece):
@@ -54,11 +56,17 @@ def encoder():
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join), min_size=1))
+@example(["İ,", "TÜRKİYE CUMHURİYETİ, ANKARA", "\u0958."])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
     assert encoder.encode == encoder._by_word
     assert encoder.encode(pa.array(texts)) == encoder._whole(pa.array(texts))
 
 
+def test_every_letter_keeps_its_ids_before_punctuation(encoder):
+    texts = pa.array([f"A{chr(code)}, {chr(code)}." for code in range(0x2200) if chr(code).isalpha()])
+    assert encoder.encode(texts) == encoder._whole(texts)
+
+
 @pytest.mark.parametrize("weights", [None, {"a": 1, "b": 3, "c": 3}])
 def test_every_sequence_has_the_target_proportions(spark, monkeypatch, weights):
     monkeypatch.setattr(packing, "STRETCH_TOKENS", 1000)
@@ -91,11 +99,33 @@ def test_turns_follow_each_other_and_serve_every_token_once(queues, round_tokens
     for queue, own in enumerate(turns):
         tokens = np.arange(totals[queue])
         assert (abs(schedule.round_near(queue, tokens) - np.searchsorted(own[:, 1], tokens, "right")) <= 1).all()
+        if totals[queue]:
+            _, busy = schedule.rounds_serving(queue, np.array([0]), np.array([totals[queue]]))
+            assert list(busy) == list(np.flatnonzero(own[:, 1] > own[:, 0]))
+
+
+@pytest.mark.parametrize("weights", [[19_000] + [1] * 255, [1 / rank**2 for rank in range(1, 1001)]])
+def test_many_small_sources_take_no_more_than_their_share_and_weight_zero_waits(weights):
+    schedule, rounds = RoundRobin.of([10**9] * (len(weights) + 1), [*weights, 0], 2048), np.arange(40)
+    starts, ends, positions = np.stack([schedule.turns(queue, rounds) for queue in range(len(weights) + 1)], axis=1)
+    lead = starts[:-1] - np.outer(weights, positions[0]) / sum(weights)
+    assert abs(lead[0]).max() < 15 and abs(lead[3:]).max() < 2 and not ends[-1].any()
+    assert schedule.turns(len(weights), schedule.round_near(len(weights), np.array([0])))[2] == 10**9 * len(weights)
+
+
+def test_every_source_has_its_own_queue_or_is_refused(spark, monkeypatch):
+    rows = [(doc_id, prose(doc_id, 8), "en", f"source {doc_id}") for doc_id in range(300)]
+    pieces = stream_of(pack(corpus(spark, rows), tokenizer_path(), 1, 128).collect(), 128)
+    assert len({piece.source for piece in pieces if piece.sequence_id < 4}) == 300
+    monkeypatch.setattr(packing, "MAX_SOURCES", 299)
+    with pytest.raises(ValueError, match="more than 299 sources"):
+        pack(corpus(spark, rows), tokenizer_path(), 1)
 
 
 def test_any_round_has_the_deficits_that_a_sequential_pass_would_leave():
-    quanta, deficits, served = np.array([0.625, 0.25, 0.125]) * 10, np.zeros(3), np.zeros(3, int)
+    quanta, served = np.array([0.625, 0.25, 0.125]) * 10, np.zeros(3, int)
     schedule = RoundRobin.of([10**13] * 3, quanta, 10)
+    deficits = schedule.head_starts.copy()
     for number in range(50):
         for queue, quantum in enumerate(quanta):
             taken, deficits[queue] = divmod(deficits[queue] + quantum, 1)
