@@ -38,7 +38,8 @@ def sorted_ranks(strings: np.ndarray) -> np.ndarray:
         rank = np.concatenate([rank, rank + n_less, rank + n_less + n_equal])
 
         ends, is_open, middle = np.cumsum(sizes), sizes > 1, slice(len(firsts), 2 * len(firsts))
-        is_open[middle] &= at.take(ends[middle] - 1) % n_keys < n_keys - 1
+        following = at.take(ends[middle] - 1) + 1
+        is_open[middle] &= following // n_keys * n_keys < following
         goes_on = is_open.repeat(sizes)
         ranks[at.compress(~goes_on) // n_keys] = rank.compress(~is_open).repeat(sizes.compress(~is_open))
         at[ends[middle.start - 1] : ends[middle.stop - 1]] += 1

@@ -25,7 +25,14 @@ def pack(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket[firsts].astype(np.int64), "content": content})
 
 
-def by_bucket(parcels: DataFrame, kind: np.dtype, handle: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+def one_each(records: np.ndarray) -> pa.Array:
+    """Each record as a binary of its own."""
+    return binaries(records, np.arange(len(records) + 1) * records.itemsize)
+
+
+def by_bucket(
+    parcels: DataFrame, kind: np.dtype, handle: Callable[[np.ndarray], pa.RecordBatch | pa.Table], schema: str
+) -> DataFrame:
     """What ``handle`` makes of all records of each bucket."""
 
     def open_parcels(group: pa.Table) -> pa.Table:

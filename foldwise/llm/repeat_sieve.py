@@ -1,13 +1,14 @@
-"""The passages of a corpus outside which no string of some length can occur twice.
+"""The passages of a corpus outside which no string of some length can occur in two documents.
 
 Each string is represented by its half with the least hash, its anchor, as in winnowing (Schleimer et al., 2003).
-Equal strings have equal anchors, so a string whose anchor is found only once is unique. Neighbouring strings mostly
-share their anchor, which makes anchors far cheaper to shuffle than the strings. Nothing that repeats is ever lost.
+Equal strings have equal anchors, so a string whose anchor only one document has is in no other. Neighbouring strings
+mostly share their anchor, which makes anchors far cheaper to shuffle than the strings. Nothing shared is ever lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,56 +22,81 @@ from foldwise.runtime import stored
 
 # Texts are read in overlapping pieces in which this many strings start, so that no length of text strains a task.
 PIECE_STARTS = 2**16
-_BYTES_IN_CACHE, _BYTES_PER_BATCH = 2**16, 2**22
+_BYTES_IN_CACHE, _BYTES_PER_BATCH = 2**15, 2**22
+# An anchor that one batch has this often is taken to repeat, so that it need not burden one bucket.
+_CROWD = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
 # The ``size`` strings from ``start`` on have this anchor. The lowest bit of its hash says that it is known to repeat.
 _ANCHOR = np.dtype([("hash", "u8"), ("start", "i4"), ("size", "u2"), ("doc", "i8")])
 
 
+class Stretches(NamedTuple):
+    """Runs of ``size`` strings, starting from ``first`` on, that have their anchor at the same place."""
+
+    first: np.ndarray
+    size: np.ndarray
+    anchor: np.ndarray
+    hash: np.ndarray
+
+
+def anchor_width(length: int) -> int:
+    return (length + 1) // 2
+
+
 def _hashes(content: np.ndarray, width: int) -> np.ndarray:
     """The hash of the ``width`` bytes from each place on."""
     padded = np.append(content, np.zeros(width + 8, np.uint8))
-    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=1) << np.uint64(8 * max(8 - width, 0))
-    words ^= words >> np.uint64(29)
+    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=1) * (_ODD_MULTIPLIER << np.uint64(8 * max(8 - width, 0)))
+    words ^= words >> np.uint64(32)
     hashes = np.zeros(len(content), np.uint64)
     for offset in (*range(0, width - 8, 8), max(width - 8, 0)):
         hashes += words[offset : offset + len(content)]
         hashes *= _ODD_MULTIPLIER
-        hashes ^= hashes >> np.uint64(32)
     return hashes
 
 
-def _anchors(pieces: pa.RecordBatch, length: int) -> np.ndarray:
-    (content, offsets), width = bytes_of(pieces["bytes"]), (length + 1) // 2
-    hashes, n_choices, covered = _hashes(content, width), length - width + 1, 1
+def stretches(content: np.ndarray, offsets: np.ndarray, length: int) -> Stretches:
+    """All strings of ``length`` bytes in texts that each have at least one, given as by ``bytes_of``."""
+    hashes, n_choices, covered = _hashes(content, anchor_width(length)), length - anchor_width(length) + 1, 1
     least = hashes & ~_LOW_HALF | np.arange(len(content), dtype=np.uint64)
     while step := min(covered, n_choices - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    n_strings = np.diff(offsets) - length + 1
-    at = ranges(offsets[:-1], n_strings)
-    firsts = run_starts(least := least.take(at))
-    piece, anchors = np.searchsorted(offsets, at[firsts], side="right") - 1, np.empty(len(firsts), _ANCHOR)
-    anchors["hash"] = hashes.take((least[firsts] & _LOW_HALF).view(np.int64)) << np.uint64(1)
-    anchors["start"] = at[firsts] + (pieces["start"].to_numpy() - offsets[:-1])[piece]
-    anchors["size"], anchors["doc"] = np.diff(firsts, append=len(at)), pieces["doc"].to_numpy()[piece]
+    # Strings that reach into the next text form runs of their own, which are then left out.
+    least[ranges(offsets[1:-1] - length + 1, np.full(len(offsets) - 2, length - 1))] = _LOW_HALF
+    firsts = run_starts(least)
+    anchors, sizes = (least.take(firsts) & _LOW_HALF).view(np.int64), np.diff(firsts, append=len(least))
+    is_real = anchors < len(content)
+    return Stretches(firsts[is_real], sizes[is_real], anchors[is_real], hashes.take(anchors[is_real]))
+
+
+def _anchors(pieces: pa.RecordBatch, length: int) -> np.ndarray:
+    content, offsets = bytes_of(pieces["bytes"])
+    found = stretches(content, offsets, length)
+    per_piece, anchors = np.diff(np.searchsorted(found.first, offsets)), np.empty(len(found.first), _ANCHOR)
+    anchors["hash"], anchors["size"] = found.hash << np.uint64(1), found.size
+    anchors["start"] = found.first + (pieces["start"].to_numpy() - offsets[:-1]).repeat(per_piece)
+    anchors["doc"] = pieces["doc"].to_numpy().repeat(per_piece)
     return anchors
 
 
 def _mark_repeats(anchors: np.ndarray) -> np.ndarray:
-    """Marks the anchors that occur twice among these, and returns the places of all but one of each."""
-    order = np.argsort(hashes := anchors["hash"] >> np.uint64(1))
-    before_twin = np.flatnonzero(np.diff(hashes.take(order)) == 0)
-    for twins in (order[before_twin], order[before_twin + 1]):
-        anchors["hash"][twins] |= np.uint64(1)
-    return order[before_twin + 1]
+    """Marks the anchors that these show to be in two documents, and returns the places of all but one of each."""
+    order = np.argsort(hashes := anchors["hash"].copy())
+    is_twin = np.diff(hashes.take(order) >> np.uint64(1)) == 0
+    order = order[np.append(is_twin, False) | np.append(False, is_twin)]
+    hashes, docs = hashes.take(order), anchors["doc"][order]
+    firsts = run_starts(hashes >> np.uint64(1))
+    sizes = np.diff(firsts, append=len(order))
+    is_witness = (docs != docs[firsts].repeat(sizes)) | (hashes & np.uint64(1) > 0)
+    repeats = (np.logical_or.reduceat(is_witness, firsts) | (sizes >= _CROWD)).repeat(sizes)
+    anchors["hash"][order[repeats]] |= np.uint64(1)
+    repeats[firsts] = False
+    return order[repeats]
 
 
 def suspect_passages(texts: DataFrame, length: int, n_buckets: int) -> DataFrame:
-    """Of ``doc``, ``part`` and ``bytes``: the passages that hold every string of ``length`` bytes that repeats.
-
-    A passage has its ``start`` too, and a ``signature`` that passages with much in common are likely to share.
-    """
+    """Of ``doc``, ``part`` and ``bytes``: passages, with their ``start``, that hold all strings of several documents."""
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[rows] for whole in batches for rows in slices(whole["bytes"], _BYTES_PER_BATCH)):
@@ -80,7 +106,7 @@ def suspect_passages(texts: DataFrame, length: int, n_buckets: int) -> DataFrame
             # Of an anchor that repeats here, one occurrence is witness enough; the others may go to any bucket.
             others = _mark_repeats(anchors)
             target[others] = draws.random_bits(others, anchors["doc"][others])
-            yield parcels.pack(anchors, target % np.uint64(n_buckets))
+            yield parcels.pack(anchors, (target >> np.uint64(16)) % np.uint64(n_buckets))
 
     def send_repeats(anchors: np.ndarray) -> pa.RecordBatch:
         _mark_repeats(anchors)
@@ -88,14 +114,6 @@ def suspect_passages(texts: DataFrame, length: int, n_buckets: int) -> DataFrame
         spans = parcels.as_spans(repeats["doc"], repeats["start"] // PIECE_STARTS, repeats["start"], repeats["size"])
         return parcels.pack(spans := parcels.united(spans), parcels.span_buckets(spans, n_buckets))
 
-    @F.arrow_udf("long")
-    def signature(passages: pa.Array) -> pa.Array:
-        least = []
-        for content, offsets in (bytes_of(passages[rows]) for rows in slices(passages, _BYTES_IN_CACHE)):
-            hashes = np.append(_hashes(content, length).view(np.int64), 0)
-            least.append(np.minimum.reduceat(hashes, np.column_stack([offsets[:-1], offsets[1:] - length + 1]).ravel())[::2])
-        return pa.chunked_array(least, pa.int64()).combine_chunks()
-
     piece_numbers = F.expr(f"explode(sequence(0, (length(bytes) - {length}) div {PIECE_STARTS})) AS piece")
     pieces = (
         texts.where(F.length("bytes") >= length)
@@ -111,7 +129,7 @@ def suspect_passages(texts: DataFrame, length: int, n_buckets: int) -> DataFrame
         .select("doc", "part", F.expr(_CUT_PASSAGES.format(overlap=length - 1)))
         # Anchors name only the id, so the runs of one text also meet shorter texts under the same id.
         .where(F.length("bytes") >= length)
-        .withColumn("signature", signature("bytes"))
+        .distinct()
     )
 
 

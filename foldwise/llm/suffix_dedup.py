@@ -5,40 +5,37 @@ quicksort, which brings suffixes with the same beginning together; all but those
 The first and last suffixes of the buckets are then compared across the boundaries. Splitters tell equal suffixes apart
 by their documents, so a passage that very many documents share is spread over many buckets.
 
-Two exact steps come first, as a suffix is 70 times the size of the byte that it stands for. A sieve sets aside text
-that cannot repeat. And similar passages are brought together and sorted a batch at a time, so that of the copies in
-one batch only the earliest is shuffled. The buckets are then filled in waves of about the size of the corpus.
+A shuffled suffix is 70 times the size of the byte that it stands for, so as few as is exact are sorted. A sieve sets
+aside text that no other document can have. A first, sparse sort takes one suffix for each stretch of strings with the
+same anchor, and settles the stretches that repeat whole. Only where documents share an anchor but not its stretch,
+which is mostly at the ends of repeats, does a second sort take every suffix.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm import parcels
-from foldwise.llm.documents import binaries, bytes_of, ranges, run_starts, slices, text_bytes
+from foldwise.llm.documents import binaries, bytes_of, ranges, run_starts, text_bytes
 from foldwise.llm.multikey import sorted_ranks
-from foldwise.llm.repeat_sieve import suspect_passages
-from foldwise.runtime import scratch_folder, ship_package, shuffle_partitions, stored, tidy_step
-
-MAX_MIN_BYTES = 1024
-SAMPLES_PER_BUCKET = 32
-# A wave shuffles at most this many bytes per byte of text, and its splitters, which every task gets, are this few.
-WAVE_SHARE = 1.5
-MAX_BUCKETS_PER_WAVE = 2**18
+from foldwise.llm.repeat_sieve import anchor_width, stretches, suspect_passages
+from foldwise.llm.splitters import Pick, RangeBuckets
+from foldwise.runtime import scratch_folder, ship_package, stored, tidy_step
+
+MAX_MIN_BYTES = 500
+# Buckets are filled in waves, each of which shuffles at most this many bytes per byte of text.
+WAVE_SHARE = 2.5
 _TEXT_BYTES_PER_BUCKET = 2**22
 _NULL_ID = 2**63 - 1
+_PASSAGES = "doc long, part long, start int, bytes binary"
 
 _KEPT_SQL = """binary(concat_ws('', transform(
     array_prepend(removed.end, 0),
@@ -82,29 +79,31 @@ def remove_earlier_matches(docs: DataFrame, min_bytes: int = 50, bucket_suffixes
     )
 
 
-class _Passages:
-    """A batch of passages, with the place ``at`` which each suffix of at least ``length`` bytes starts in them."""
-
-    def __init__(self, batch: pa.RecordBatch, length: int):
-        self.batch, self.length = batch, length
-        self.content, self.offsets = bytes_of(batch["bytes"])
-        self.n_suffixes = np.diff(self.offsets) - length + 1
-        self.at = ranges(self.offsets[:-1], self.n_suffixes)
+def _suffix_kind(key_bytes: int) -> np.dtype:
+    """A suffix as it is shuffled. Splitters are compared with all of its bytes, and not only with the ``key``."""
+    return np.dtype([("key", "u1", (key_bytes,)), ("part", "i8"), ("start", "i4"), ("doc", "i8")])
 
-    def leading_bytes(self, at: np.ndarray, length: int | None = None) -> np.ndarray:
-        return sliding_window_view(self.content, length or self.length)[at]
 
-    def origins(self, at: np.ndarray) -> dict[str, np.ndarray]:
-        passage = np.searchsorted(self.offsets, at, side="right") - 1
-        origins = {name: self.batch[name].to_numpy()[passage] for name in ("doc", "part", "start")}
-        return origins | {"start": (origins["start"] + at - self.offsets[passage]).astype(np.int32)}
+def _suffixes(passages: pa.RecordBatch, offsets: np.ndarray, at: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Records with these keys for rising places ``at`` in the bytes of the passages."""
+    suffixes, per_passage = np.empty(len(at), _suffix_kind(keys.shape[1])), np.diff(np.searchsorted(at, offsets))
+    suffixes["key"], suffixes["start"] = keys, at + (passages["start"].to_numpy() - offsets[:-1]).repeat(per_passage)
+    suffixes["doc"], suffixes["part"] = (passages[name].to_numpy().repeat(per_passage) for name in ("doc", "part"))
+    return suffixes
 
 
-def _is_later(ranks: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Whether each suffix shares its rank with one from an earlier document."""
+def _sort(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes whose key an earlier document has too, and the others in the order of their keys."""
+    ranks, doc = sorted_ranks(suffixes["key"]), suffixes["doc"].copy()
     earliest = np.full(len(ranks), _NULL_ID)
     np.minimum.at(earliest, ranks, doc)
-    return doc > earliest.take(ranks)
+    is_later = doc > earliest.take(ranks)
+    others = np.flatnonzero(~is_later)
+    return suffixes.compress(is_later), suffixes.take(others[np.argsort(ranks[others])])
+
+
+def _leading(suffixes: np.ndarray, n_bytes: int) -> np.ndarray:
+    return np.ascontiguousarray(suffixes["key"][:, :n_bytes]).view(f"S{n_bytes}")[:, 0]
 
 
 @dataclass(frozen=True)
@@ -116,104 +115,83 @@ class _Search:
     n_bytes: int
 
     @property
-    def _suffix(self) -> np.dtype:
-        """A suffix as it is shuffled. Splitters are compared with all of its bytes."""
-        return np.dtype([("bytes", "u1", (self.length,)), ("part", "i8"), ("start", "i4"), ("doc", "i8")])
+    def _reach(self) -> int:
+        """How far a stretch can reach beyond its anchor on either side."""
+        return self.length - anchor_width(self.length)
 
     @property
     def _n_span_buckets(self) -> int:
         return max(1, math.ceil(self.n_bytes / _TEXT_BYTES_PER_BUCKET))
 
     def repeated_spans(self, texts: DataFrame) -> DataFrame:
+        sizes = self.bucket_suffixes, WAVE_SHARE * self.n_bytes
         suspects = stored(suspect_passages(texts, self.length, self._n_span_buckets))
-        alike = suspects.repartitionByRange(shuffle_partitions(texts.sparkSession), "signature", "doc")
-        thinned = stored(alike.sortWithinPartitions("signature").mapInArrow(self._thin, f"{parcels.SPANS}, bytes binary"))
-        passages = thinned.where("bytes IS NOT NULL").drop("end")
-        found = reduce(DataFrame.union, (stored(self._sort(passages, wave)) for wave in self._waves(passages)))
+        sparse = RangeBuckets(_suffix_kind(self.length + self._reach + 2), self._anchor_suffixes, *sizes)
+        first = sparse.apply(suspects, self._settle_stretches, f"{parcels.PARCELS}, {_PASSAGES}")
+        unsettled = first.where("bytes IS NOT NULL").drop("bucket", "content")
+        dense = RangeBuckets(_suffix_kind(self.length), self._all_suffixes, *sizes)
+        second = dense.apply(unsettled, self._settle_strings, f"{parcels.PARCELS}, at_boundary binary, doc long")
+
         # A bucket reports at most two values at its boundaries, and each only for its own earliest document.
         earliest = F.min("doc").over(Window.partitionBy("at_boundary"))
-        across = found.where("at_boundary IS NOT NULL").withColumn("earliest", earliest).where("doc > earliest")
-        repeats = found.where("at_boundary IS NULL").union(across.drop("earliest")).select("bucket", "content")
-        copies = thinned.where("bytes IS NULL").drop("bytes").mapInArrow(self._send_spans, parcels.PARCELS)
-        return parcels.united_spans(repeats.union(copies))
-
-    def _batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Passages]:
-        for batch in batches:
-            yield from (_Passages(batch[rows], self.length) for rows in slices(batch["bytes"], self.bucket_suffixes))
-
-    def _records(self, passages: _Passages, at: np.ndarray) -> np.ndarray:
-        records = np.empty(len(at), self._suffix)
-        for name, values in (passages.origins(at) | {"bytes": passages.leading_bytes(at)}).items():
-            records[name] = values
-        return records
-
-    def _thin(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cuts passages into spans that repeat within their batch, which have no ``bytes``, and shorter passages."""
-        for passages in self._batches(batches):
-            passage = np.arange(len(passages.batch)).repeat(passages.n_suffixes)
-            ranks = sorted_ranks(passages.leading_bytes(passages.at))
-            is_later = _is_later(ranks, passages.batch["doc"].to_numpy().take(passage))
-            firsts = run_starts(passage, is_later)
-            at, sizes = passages.at[firsts], np.diff(firsts, append=len(ranks)) + self.length - 1
-            kept_sizes, origins = sizes * ~is_later[firsts], passages.origins(at)
-            kept = binaries(passages.content[ranges(at, kept_sizes)], np.append(0, kept_sizes.cumsum()))
-            end = (origins["start"] + sizes).astype(np.int32)
-            yield pa.record_batch(origins | {"end": end, "bytes": pc.if_else(is_later[firsts], None, kept)})
-
-    def _send_spans(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, part, start, end in ([values.to_numpy() for values in batch.columns] for batch in batches):
-            spans = parcels.united(parcels.as_spans(doc, part, start, end - start))
-            yield parcels.pack(spans, parcels.span_buckets(spans, self._n_span_buckets))
-
-    def _waves(self, passages: DataFrame) -> Iterator[list[bytes]]:
-        """The splitters, a wave at a time. Each wave starts with the last one of the wave before."""
-        step = max(1, self.bucket_suffixes // SAMPLES_PER_BUCKET)
-
-        def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            random = np.random.default_rng(TaskContext.get().partitionId())
-            for own in self._batches(batches):
-                records = self._records(own, own.at[random.integers(step, size=len(own.at)) == 0])
-                yield pa.record_batch({"suffix": binaries(records, np.arange(len(records) + 1) * records.itemsize)})
-
-        in_order = passages.mapInArrow(sample, "suffix binary").orderBy("suffix")
-        chosen = in_order.where(F.monotonically_increasing_id() % SAMPLES_PER_BUCKET == SAMPLES_PER_BUCKET // 2)
-        splitters = chain((bytes(row.suffix) for row in chosen.toLocalIterator()), [b"\xff" * self._suffix.itemsize])
-        affordable = int(WAVE_SHARE * self.n_bytes / (self.bucket_suffixes * self._suffix.itemsize))
-        per_wave = min(max(affordable, 2 * passages.sparkSession.sparkContext.defaultParallelism), MAX_BUCKETS_PER_WAVE)
-        wave = [bytes(self._suffix.itemsize)]
-        while more := list(islice(splitters, per_wave)):
-            # Any splitters give the right result as long as they rise, even if a retried sample were to differ.
-            wave = [wave[-1], *sorted(max(splitter, wave[-1]) for splitter in more)]
-            yield wave
-
-    def _sort(self, passages: DataFrame, wave: list[bytes]) -> DataFrame:
-        """Parcels of the repeated spans among one wave's suffixes, and of those ``at_boundary`` that still may be."""
-        splitters, n_leading = np.array(wave, f"S{self._suffix.itemsize}"), min(self.length, 8)
-        lowest, highest = splitters[[0, -1]].astype(f"S{n_leading}")
-
-        def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for own in self._batches(batches):
-                leading = own.leading_bytes(own.at, n_leading).view(f"S{n_leading}")[:, 0]
-                records = self._records(own, own.at[(lowest <= leading) & (leading <= highest)])
-                bucket = np.searchsorted(splitters, records.view(splitters.dtype), side="right")
-                is_in_wave = (0 < bucket) & (bucket < len(splitters))
-                yield parcels.pack(records.compress(is_in_wave), bucket[is_in_wave])
-
-        schema = f"{parcels.PARCELS}, at_boundary binary, doc long"
-        return parcels.by_bucket(passages.mapInArrow(deal, parcels.PARCELS), self._suffix, self._sort_bucket, schema)
-
-    def _sort_bucket(self, suffixes: np.ndarray) -> pa.RecordBatch:
-        ranks = sorted_ranks(suffixes["bytes"])
-        is_later = _is_later(ranks, np.ascontiguousarray(suffixes["doc"]))
-        later, outermost = suffixes.compress(is_later), suffixes.compress(~is_later & np.isin(ranks, (0, ranks.max())))
-        sure, unsure = (parcels.as_spans(own["doc"], own["part"], own["start"], self.length) for own in (later, outermost))
-        settled = parcels.pack(sure, parcels.span_buckets(sure, self._n_span_buckets))
+        across = second.where("at_boundary IS NOT NULL").withColumn("earliest", earliest).where("doc > earliest")
+        found = first.where("content IS NOT NULL"), second.where("at_boundary IS NULL"), across
+        return parcels.united_spans(reduce(DataFrame.union, (own.select("bucket", "content") for own in found)))
+
+    def _within(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Which bytes around their anchors belong to stretches that reach so far before and after them."""
+        place = np.arange(self.length + self._reach, dtype=np.int16)
+        return (place >= self._reach - before[:, None]) & (place < self.length + after[:, None].astype(np.int16))
+
+    def _anchor_suffixes(self, passages: pa.RecordBatch, pick: Pick) -> np.ndarray:
+        """A key has the bytes of a stretch from its anchor on, then those before, then how far it reaches either way."""
+        content, offsets = bytes_of(passages["bytes"])
+        found = stretches(content, offsets, self.length)
+        picked = pick(len(found.first))
+        first, size, anchor, _ = (own[picked] for own in found)
+        before, after = (anchor - first).astype(np.uint8), (first + size - 1 + self._reach - anchor).astype(np.uint8)
+        around = sliding_window_view(np.pad(content, (self._reach, self.length)), self.length + self._reach)[anchor]
+        around *= self._within(before, after)
+        keys = np.column_stack([around[:, self._reach :], around[:, : self._reach], before, after])
+        return _suffixes(passages, offsets, first, keys)
+
+    def _settle_stretches(self, bucket: np.ndarray) -> pa.Table:
+        """Parcels of the stretches that repeat whole, and as passages those others that may repeat in part."""
+        later, kept = _sort(bucket)
+        firsts = run_starts(_leading(kept, anchor_width(self.length)))
+        is_shared = np.minimum.reduceat(kept["doc"], firsts) < np.maximum.reduceat(kept["doc"], firsts)
+        # The first and the last anchor may go on in a neighbouring bucket.
+        is_shared[[0, -1]] = True
+        kept = kept.compress(is_shared.repeat(np.diff(firsts, append=len(kept))))
+        within = self._within(*kept["key"][:, -2:].T)
+        content = np.roll(kept["key"][:, :-2], self._reach, axis=1)[within]
+        passages = {name: kept[name].copy() for name in ("doc", "part", "start")}
+        passages["bytes"] = binaries(content, np.append(0, within.sum(axis=1).cumsum()))
+        sizes = anchor_width(self.length) + later["key"][:, -2:].sum(axis=1, dtype=np.int32)
+        return self._with_repeats(later, sizes, passages)
+
+    def _all_suffixes(self, passages: pa.RecordBatch, pick: Pick) -> np.ndarray:
+        content, offsets = bytes_of(passages["bytes"])
+        at = ranges(offsets[:-1], np.diff(offsets) - self.length + 1)
+        at = at[pick(len(at))]
+        return _suffixes(passages, offsets, at, sliding_window_view(content, self.length)[at])
+
+    def _settle_strings(self, bucket: np.ndarray) -> pa.Table:
+        """Parcels of the strings that repeat, and one for each string ``at_boundary`` that still may."""
+        later, kept = _sort(bucket)
+        strings = _leading(kept, self.length)
+        is_outermost = (strings == strings[:1]) | (strings == strings[-1:])
+        outermost = kept.compress(is_outermost)
+        spans = parcels.as_spans(outermost["doc"], outermost["part"], outermost["start"], self.length)
         deferred = {
-            "bucket": parcels.span_buckets(unsure, self._n_span_buckets).astype(np.int64),
-            "content": binaries(unsure, np.arange(len(unsure) + 1) * unsure.itemsize),
-            "at_boundary": binaries(outermost["bytes"].ravel(), np.arange(len(unsure) + 1) * self.length),
-            "doc": unsure["doc"],
+            "bucket": parcels.span_buckets(spans, self._n_span_buckets).astype(np.int64),
+            "content": parcels.one_each(spans),
+            "at_boundary": parcels.one_each(strings[is_outermost]),
+            "doc": spans["doc"],
         }
-        for name, kind in (("at_boundary", pa.binary()), ("doc", pa.int64())):
-            settled = settled.append_column(name, pa.nulls(len(settled), kind))
-        return pa.concat_batches([settled, pa.record_batch(deferred)])
+        return self._with_repeats(later, self.length, deferred)
+
+    def _with_repeats(self, later: np.ndarray, sizes: np.ndarray | int, other_rows: dict) -> pa.Table:
+        spans = parcels.as_spans(later["doc"], later["part"], later["start"], sizes)
+        packed = parcels.pack(spans, parcels.span_buckets(spans, self._n_span_buckets))
+        return pa.concat_tables([pa.table(packed), pa.table(other_rows)], promote_options="default")
