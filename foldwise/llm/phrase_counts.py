@@ -132,7 +132,7 @@ class _Cycle:
         if 0 < scan_no <= (self.max_words - 1) * self.n_shards:
             cells = self._frequent_cells(counters)
             reached[cells] = np.minimum(reached[cells], scan_no)
-        shared = blocks.sparkSession.sparkContext.broadcast(reached)
+        shared = blocks.sparkSession.sparkContext.broadcast(pa.compress(reached, "zstd", asbytes=True))
         shard = blocks.where(F.col("shard") == scan_no % self.n_shards).select("lang", "words", "codes")
         is_running = F.col("since") + self.n_shards > scan_no
         tallies = shard.mapInArrow(partial(self._count, shared, scan_no), _COUNTERS)
@@ -151,10 +151,11 @@ class _Cycle:
     def _cells(self, mixed: np.ndarray) -> np.ndarray:
         return ((mixed >> np.uint64(32)) * np.uint64(self.table_cells) >> np.uint64(32)).view(np.int64)
 
-    def _count(self, reached: Broadcast, scan_no: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _count(self, shared: Broadcast, scan_no: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = np.frombuffer(pa.decompress(shared.value, self.table_cells, "zstd"), np.uint8)
         for block in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
             lang, words, codes = block["lang"][0].as_py(), _from_lines(block["words"]), bytes_of(block["codes"])[0]
-            for length, counted in enumerate(self._active(reached.value, scan_no, lang, words, codes.view(np.int32)), 1):
+            for length, counted in enumerate(self._active(reached, scan_no, lang, words, codes.view(np.int32)), 1):
                 yield self._to_cohorts(lang, length, *counted)
 
     def _active(self, reached: np.ndarray, scan_no: int, lang: str, words: pa.Array, codes: np.ndarray) -> Iterator[tuple]:
