@@ -1,10 +1,27 @@
-"""Known licences under their SPDX identifiers: short licences in full, standard headers, and one-line notices."""
+"""Known licences under their SPDX identifiers: long ones by digest, short ones in full, headers and notices."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import product
 
+# The ``flat_digest`` of the published English text of each long licence.
+FLAT_DIGESTS = (
+    ("Apache-2.0", "6dc23afd90654e6746c23eab7a5760829637902c3f4cf3c21f7da1db0ad3d879"),
+    ("Artistic-1.0-Perl", "9b5f83b2a810b7403678ba09a709d657519733d4c12d57fac5f2570f18a141f6"),
+    ("CC0-1.0", "331915aec6e69952aaf2b0ad20bc6e5a39e6d7c2ce5c5be2949b1a7e8aa61ae1"),
+    ("GFDL-1.2-only", "b3d800c7dc79bfb56ba60dca27cb5f3ddc2d488f3f99b7b33058dec5b02f624e"),
+    ("GFDL-1.3-only", "0c1361594c9eaed6ad8ad7701e82a74fbafb33a59602528e04ca5805901f6b5c"),
+    ("GPL-1.0-only", "930e15bc5f0c889261dcd7a7dbbb086db2af838238ffdd841b2c99194d2b01fd"),
+    ("GPL-2.0-only", "09d04aa6db2459a0d19c3813c6dbfababacd5307fdc63f9a33f538dbc8656dc4"),
+    ("GPL-3.0-only", "d8d963ac8ac6664f71139b7b99ae0afc37287ff61a08496c0769bdbebcffa0cd"),
+    ("LGPL-2.0-only", "123dc97fd8c235116f711e8f96a179597183629f7bc045a4cd4894e0e6002e13"),
+    ("LGPL-2.1-only", "da85fbe6f00ce11d025a0b9482a998641c919c92106aca42e5205747a1226a0b"),
+    ("LGPL-3.0-only", "0d55d0a1c5b7c450f0733ed5cf3a1bc310ff9dfcadfa391e59aa7324fc947f68"),
+    ("MPL-1.1", "99979544e12213120566dffd9e5ab6d1b1bcd86d90a48baaf775a5cc7f45349e"),
+    ("MPL-2.0", "42a1c0eca55a11c6134c8a1541af4466b491bd374e8e6ef403e3f85f4f825555"),
+)
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit

@@ -4,18 +4,20 @@ The canonical form drops what does not change a licence, much as the SPDX matchi
 white space, list numbering, copyright lines and the choice between equivalent spellings. The digest of each entire
 text is joined to those of the known licences. So is that of each entire paragraph and line, because notices are
 mostly part of a longer document, and a licence of several paragraphs is found where all of them follow each other.
-A match is exact: one changed word makes another licence.
+Rewrapping a long licence can move a number or a sample copyright to the start of a line, so each entire text also gets
+a flat digest, which pays no heed to lines. A match is exact: one changed word makes another licence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.documents import document_key, let, text_or_empty
-from foldwise.llm.license_catalogue import known_licenses
+from foldwise.llm.license_catalogue import FLAT_DIGESTS, known_licenses
 from foldwise.runtime import small_table
 
 # Spellings that mean the same in a licence, as they stand once spaces and hyphens are gone.
@@ -37,6 +39,21 @@ _NOTICE_OPENING = (
     "^(this(work|file|software|project|program|library|code|content|document)is)?"
     "(licensed|released|distributed|published|available)under(thetermsof)?(the)?"
 )
+# Where the BSD licences name their holder.
+_HOLDER_NAMES = (
+    "(neitherthename)s?of.{1,160}?(northenamesof)",
+    "(thissoftwareisprovidedby).{1,160}?(asisandanyexpress)",
+    "(disclaimedinnoeventshall).{1,160}?(beliableforanydirect)",
+)
+# What copies of one long licence have or lack: a claim of copyright before it, the address of the publisher of the GNU
+# licences, and the appendix on how to apply it.
+_FLAT_EXTRAS = (
+    "^(copyright|c?[0-9]{4}).{0,200}?"
+    "(?=redistributionanduse|permission(isherebygranted|touse)|apachelicen|gnu[a-z]{0,7}generalpublic|mozillapublic)",
+    "copyrightc?[0-9]+freesoftwarefoundation.{0,120}?(?=everyoneispermitted)",
+    "endoftermsandconditions((appendix)?howtoapply.{0,2800}?"
+    "(limitationsunderthelicense|insteadofthislicense|whynotlgplhtml|thatsallthereistoit))?$",
+)
 # A line that claims a copyright, and an "all rights reserved" after it. A licence's own sentences about the
 # "copyright notice" may start a line too, but have no year or sign.
 _COPYRIGHT_LINE = (
@@ -62,9 +79,21 @@ def _digest(canonical_lines: Column) -> Column:
     wording = F.replace(canonical_lines, F.lit("\n"), F.lit(""))
     for variant, standard in EQUIVALENT_SPELLINGS:
         wording = F.replace(wording, F.lit(variant), F.lit(standard))
+    for name in _HOLDER_NAMES:
+        wording = F.regexp_replace(wording, name, "$1$2")
     return F.sha2(F.regexp_replace(wording, _NOTICE_OPENING, "licensedunder"), 256)
 
 
+def _flat(text: Column) -> Column:
+    wording = F.regexp_replace(F.replace(F.lower(text), F.lit("&"), F.lit("and")), r"[^a-z\p{L}\p{N}]+", "")
+    return reduce(lambda rest, extra: F.regexp_replace(rest, extra, ""), _FLAT_EXTRAS, wording)
+
+
+def flat_digest(text: Column) -> Column:
+    """The SHA-256 under which a long licence is listed, so that its text need not be."""
+    return _digest(_flat(text))
+
+
 def canonical_digest(text: Column) -> Column:
     """The SHA-256 of a text's canonical form, in hexadecimal."""
     return _digest(_canonical_lines(text))
@@ -81,12 +110,16 @@ def _units(canonical_lines: Column) -> Column:
     return let(F.btrim(canonical_lines, F.lit("\n")), with_parts)
 
 
-def _known_digests(spark: SparkSession, catalogue: Iterable[tuple[str, str]]) -> DataFrame:
-    """Each wording has two ``layout``s, as one unit and as its paragraphs; here is the digest of every ``part``."""
+def _known_digests(
+    spark: SparkSession, catalogue: Iterable[tuple[str, str]], flat_digests: Iterable[tuple[str, str]]
+) -> DataFrame:
+    """A wording has the ``layout``s of one unit, flat or not, and of its paragraphs; here is each ``part``'s digest."""
     wordings = small_table(spark, catalogue, "license string, text string")
     entire = F.btrim(_canonical_lines(F.col("text")), F.lit("\n"))
-    layouts = F.array(*(F.transform(units, _digest) for units in (F.array(entire), F.split(entire, _PARAGRAPH_BREAK))))
-    laid_out = wordings.where(entire != "").select("license", F.explode(F.array_distinct(layouts)).alias("digests"))
+    units = F.array(entire), F.array(_flat(F.col("text"))), F.split(entire, _PARAGRAPH_BREAK)
+    layouts = F.array_distinct(F.array(*(F.transform(own, _digest) for own in units)))
+    listed = small_table(spark, flat_digests, "license string, digest string").select("license", F.array("digest"))
+    laid_out = wordings.where(entire != "").select("license", F.explode(layouts).alias("digests")).union(listed)
     return laid_out.select(
         "license",
         F.xxhash64("digests").alias("layout"),
@@ -95,29 +128,34 @@ def _known_digests(spark: SparkSession, catalogue: Iterable[tuple[str, str]]) ->
     )
 
 
-def scan_licenses(docs: DataFrame, catalogue: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame,
+    catalogue: Iterable[tuple[str, str]] | None = None,
+    flat_digests: Iterable[tuple[str, str]] = FLAT_DIGESTS,
+) -> DataFrame:
     """Per document: ``doc_id``, its canonical ``digest``, ``entire_license`` and ``licenses``.
 
-    ``entire_license`` names the licence that the whole text is, if any, and ``licenses`` lists, sorted, those of the
-    whole text and of any run of its paragraphs or lines. ``catalogue`` holds pairs of identifier and wording in place
-    of the built-in ones; it is a list in memory, whose digests are broadcast. Null and empty texts have no licence.
-    Rows that repeat both id and text give one result.
+    ``entire_license`` names the licence that the whole text is, if any, and of several with one digest the least.
+    ``licenses`` lists those, sorted, or else the licences of any run of its paragraphs or lines. ``catalogue`` holds
+    pairs of identifier and wording in place of the built-in ones, and ``flat_digests`` pairs of identifier and
+    ``flat_digest``; both are lists in memory, and are broadcast. Null and empty texts have no licence, and texts of any
+    length are read whole. Rows that repeat both id and text give one result.
     """
-    known = _known_digests(docs.sparkSession, known_licenses() if catalogue is None else catalogue)
-    units = F.posexplode_outer(_units(_canonical_lines(text_or_empty()))).alias("unit", "wording")
+    known = _known_digests(docs.sparkSession, known_licenses() if catalogue is None else catalogue, flat_digests)
+    all_units = F.array_prepend(_units(_canonical_lines(text_or_empty())), _flat(text_or_empty()))
     keyed = docs.select(document_key().alias("document"), "text")
-    digests = keyed.select("document", units).select("document", "unit", _digest(F.col("wording")).alias("digest"))
-    is_entire = F.col("unit") == 0
-    matches = digests.join(F.broadcast(known), "digest", "left").where(is_entire | F.col("license").isNotNull())
+    units = keyed.select("document", F.posexplode_outer(all_units).alias("unit", "wording"))
+    digests = units.select("document", "unit", _digest(F.col("wording")).alias("digest"))
+    matches = digests.join(F.broadcast(known), "digest", "left").where("unit = 1 OR license IS NOT NULL")
     # The parts of one occurrence agree on the unit at which it starts.
     start = (F.col("unit") - F.col("part")).alias("start")
     runs = matches.groupBy("document", "license", "layout", "n_parts", start).agg(
-        F.min(F.when(is_entire, F.col("digest"))).alias("digest"), F.size(F.collect_set("part")).alias("n_found")
+        F.expr("min(digest) FILTER (WHERE unit = 1) AS digest"), F.size(F.collect_set("part")).alias("n_found")
     )
-    complete = F.when(F.col("n_found") == F.col("n_parts"), F.col("license"))
     results = runs.groupBy("document").agg(
         F.min("digest").alias("digest"),
-        F.min(F.when(F.col("digest").isNotNull(), complete)).alias("entire_license"),
-        F.sort_array(F.collect_set(complete)).alias("licenses"),
+        F.expr("collect_set(license) FILTER (WHERE n_parts = 1 AND start <= 1) AS entire"),
+        F.expr("collect_set(license) FILTER (WHERE n_found = n_parts) AS anywhere"),
     )
-    return results.select("document.doc_id", "digest", "entire_license", "licenses")
+    listed = "sort_array(if(size(entire) > 0, entire, anywhere)) AS licenses"
+    return results.selectExpr("document.doc_id", "digest", "array_min(entire) AS entire_license", listed)

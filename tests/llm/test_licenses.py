@@ -1,4 +1,8 @@
+import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from foldwise.llm.license_catalogue import known_licenses
 from foldwise.llm.licenses import scan_licenses
@@ -59,3 +63,29 @@ def test_odd_rows_and_an_empty_table(spark):
     results = scan_licenses(corpus(spark, ODD_ROWS)).collect()
     assert [row[2:] for row in results] == [(None, [])] * len(set(ODD_ROWS))
     assert scanned(spark, []) == []
+
+
+def test_published_texts_are_entire_licences_however_they_are_wrapped(spark):
+    identifiers = {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-3": "LGPL-3.0-only"}
+    identifiers |= {"LGPL-2.1": "LGPL-2.1-only"} | {name: name for name in ("Apache-2.0", "MPL-2.0", "CC0-1.0")}
+    paths = {identifier: Path("/usr/share/common-licenses", name) for name, identifier in identifiers.items()}
+    if not all(path.exists() for path in paths.values()):
+        pytest.skip("this system has no copies of the common licences")
+    expected = {}
+    for identifier, path in paths.items():
+        text = path.read_text()
+        by_paragraph = "\n\n".join(textwrap.fill(" ".join(own.split()), 41) for own in text.split("\n\n"))
+        expected |= dict.fromkeys([text, by_paragraph, textwrap.fill(" ".join(text.split()), 23)], identifier)
+    apache = paths["Apache-2.0"].read_text()
+    # The copyright holder and the added term are made up for the test.
+    filled_in = apache.replace("[yyyy] [name of copyright owner]", "2024 Example")
+    expected |= dict.fromkeys([filled_in, apache.split("END OF TERMS")[0]], "Apache-2.0")
+    *found, changed = scanned(spark, [*expected, f"{apache}\nNo use on Sundays."])
+    assert found == [(identifier, [identifier]) for identifier in expected.values()] and changed[0] is None
+
+
+def test_digests_equal_a_plain_normaliser_and_ties_go_to_the_least_name(spark):
+    texts = [prose(seed, 30 * seed).replace("w1", "(É-W1,") for seed in range(5)]
+    plain = [hashlib.sha256("".join(filter(str.isalnum, text.lower())).encode()).hexdigest() for text in texts]
+    assert [row.digest for row in sorted(scan_licenses(corpus(spark, numbered(texts))).collect())] == plain
+    assert scanned(spark, ["Be kind."], [("B", "be kind"), ("A", "BE KIND!")]) == [("A", ["A", "B"])]
