@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.documents import document_key, let, text_or_empty, words
+from foldwise.llm.documents import WORD, document_key, let, text_or_empty, words
 from foldwise.operators.joins import attach
 from foldwise.runtime import stored
 
@@ -24,8 +24,8 @@ _GREATEST_HASH = 2**63 - 1
 def scaled_sketch(text: Column, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> Column:
     """The sorted distinct hashes that a text keeps, about one for every ``scale`` words.
 
-    A text shorter than a shingle is one shingle. A short text none of whose hashes is low enough keeps its least
-    one, so that it still differs from other short texts. Only a text without words (null too) has an empty sketch.
+    A text shorter than a shingle is one shingle. A text without words (null too) has an empty sketch, and so may a
+    short one.
     """
     if min(shingle_words, scale) < 1:
         raise ValueError("shingle_words and scale must be positive")
@@ -43,12 +43,7 @@ def scaled_sketch(text: Column, shingle_words: int = SHINGLE_WORDS, scale: int =
 
 def rescale(hashes: Column, scale: int) -> Column:
     """The sketch of these hashes. Given a finer sketch, it is the one that its text has at this coarser scale."""
-
-    def kept(own: Column) -> Column:
-        low = F.filter(own, lambda value: value <= _GREATEST_HASH // scale)
-        return F.sort_array(F.array_union(low, F.array_compact(F.array(F.array_min(own)))))
-
-    return let(hashes, kept)
+    return F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= _GREATEST_HASH // scale)))
 
 
 def merge(first: Column, second: Column, scale: int = SCALE) -> Column:
@@ -57,12 +52,8 @@ def merge(first: Column, second: Column, scale: int = SCALE) -> Column:
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that the other has. An empty sketch lies only in an empty one.
-
-    A text too short to have a hash below the threshold is found only in others as short; a finer scale helps there.
-    """
-    share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(share, (F.size(whole) == 0).cast("double"))
+    """The estimated share of one text's shingles that the other has; null if its sketch is empty."""
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
 def to_hex(sketch: Column) -> Column:
@@ -76,15 +67,20 @@ def fingerprint_documents(
     """Adds the ``sketch`` of ``text``, row by row and without a shuffle.
 
     For each further text column named, it also adds ``<name>_sketch`` and ``in_<name>``, the containment of
-    ``text`` in it. Columns of the same names are replaced.
+    ``text`` in it. Columns of the same names are replaced. A text so short that its sketch is empty is compared by all
+    its shingles, and one without words lies only in another such. Texts of any length are read whole.
     """
+
+    def share_in(name: str) -> Column:
+        exact = containment(*(scaled_sketch(text_or_empty(own), shingle_words, 1) for own in ("text", name)))
+        is_blank = ~text_or_empty(name).rlike(WORD)
+        return F.coalesce(containment(F.col("sketch"), F.col(f"{name}_sketch")), exact, is_blank.cast("double"))
+
     texts = {"sketch": "text"} | {f"{name}_sketch": name for name in compare_with}
     sketched = docs.withColumns(
         {target: scaled_sketch(text_or_empty(name), shingle_words, scale) for target, name in texts.items()}
     )
-    return sketched.withColumns(
-        {f"in_{name}": containment(F.col("sketch"), F.col(f"{name}_sketch")) for name in compare_with}
-    )
+    return sketched.withColumns({f"in_{name}": share_in(name) for name in compare_with})
 
 
 def merge_all(sketched: DataFrame) -> DataFrame:
@@ -98,11 +94,11 @@ def merge_all(sketched: DataFrame) -> DataFrame:
 def containment_in_merged(sketched: DataFrame, merged: DataFrame) -> DataFrame:
     """``doc_id`` and ``containment``: the estimated share of each document's shingles that a merged sketch has.
 
-    Both must have the same shingle length and scale. A text without words (null too) has containment 0, and rows
-    that repeat both id and text give one result. A hash that many documents share is spread over many tasks.
+    Both must have the same shingle length and scale. An empty sketch allows no estimate and gives null, and rows that
+    repeat both id and text give one result. A hash that many documents share is spread over many tasks.
     """
     hashes = stored(sketched.select(document_key().alias("document"), F.explode_outer("sketch").alias("hash")))
     known = merged.select("hash", F.lit(True).alias("is_shared")).distinct()
-    share = F.zeroifnull(F.try_divide(F.count("is_shared"), F.count("hash"))).alias("containment")
+    share = F.try_divide(F.count("is_shared"), F.count("hash")).alias("containment")
     shares = attach(hashes, known, ["hash"], F.col("document")).groupBy("document").agg(share)
     return shares.select("document.doc_id", "containment")

@@ -26,7 +26,7 @@ def shingle_hashes(text):
 
 def plain_sketch(*texts, scale=8):
     hashes = sorted({value for text in texts for value in shingle_hashes(text)})
-    return [value for value in hashes if value < 2**63 // scale] or hashes[:1]
+    return [value for value in hashes if value < 2**63 // scale]
 
 
 def test_sketches_equal_brute_force(spark):
@@ -54,6 +54,13 @@ def test_containment_between_very_unequal_texts(spark):
         assert row.in_other == approx(row.expected, abs=0.07)
 
 
+def test_every_short_quote_lies_in_its_book(spark):
+    book = words_of(prose(1, 2000))
+    quotes = [(" ".join(book[at : at + 10]), " ".join(book)) for at in range(0, 2000, 10)]
+    compared = fingerprint_documents(small_table(spark, quotes, "text string, book string"), ["book"]).collect()
+    assert {row.in_book for row in compared} == {1.0} and sum(not row.sketch for row in compared) > 50
+
+
 def test_sketches_merge_and_coarsen(spark):
     first, second = prose(1, 900), prose(2, 3)
     sketches = [scaled_sketch(F.lit(text)) for text in (first, second)]
@@ -68,7 +75,7 @@ def test_containment_in_a_corpus_merged_from_two_deliveries(spark, no_broadcasts
     rows = [*numbered([quotes, f"{quotes} {prose(3, 900)}", prose(4, 500), *[quotes] * 50]), *ODD_ROWS]
     known = set(plain_sketch(*books))
     sketches = [(doc_id, plain_sketch(text)) for doc_id, text in {row[:2] for row in rows}]
-    expected = [(doc_id, len(known.intersection(own)) / max(len(own), 1)) for doc_id, own in sketches]
+    expected = [(doc_id, len(known.intersection(own)) / len(own) if own else None) for doc_id, own in sketches]
 
     shares = containment_in_merged(fingerprint_documents(corpus(spark, rows)), first.union(second)).collect()
     assert in_order(shares) == in_order(expected)
