@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from functools import partial
 
 Span = tuple[int, int]
+_CONTROL_LETTERS = str.maketrans("nrt", "\n\r\t")
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,27 @@ def _plain_form(character: str) -> str:
     return unicodedata.normalize("NFKC", character) if character.isprintable() else ""
 
 
+def _url_character(escape: str) -> str:
+    return "%" if escape.startswith("%25") else _code_point(escape)
+
+
+def _html_character(escape: str) -> str:
+    return "&" if escape.startswith("&amp;") else html.unescape(escape)
+
+
 # Encodings that replace single characters, with their pattern and what a match stands for. "unicode-form" covers
-# full-width letters, invisible characters and the zero bytes of UTF-16; "wrapping" is base64 broken into lines.
+# full-width letters, invisible characters and the zero bytes of UTF-16; "wrapping" is base64 broken into lines. "form"
+# is a plus for a space beside an encoded colon or equals sign; elsewhere a plus may be part of a secret. An escape
+# character that is itself escaped many times over is unwrapped in one step.
 _ESCAPES = {
-    "url": (re.compile(r"%(?:[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4})"), _code_point),
+    "url": (re.compile(r"%(?:(?:25)+|[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4})"), _url_character),
+    "form": (re.compile(r"\+(?:(?<=%3[ADad]\+)\+*|(?<!\+\+)\+*(?=%3[ADad][^%&\s]|%3[ADad]%2))"), lambda _: " "),
     "unicode": (re.compile(r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5})"), _code_point),
-    "quoting": (re.compile(r"""\\["'/\\]"""), lambda escape: escape[1]),
-    "html": (re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|quot|apos|equals|colon);"), html.unescape),
+    "quoting": (re.compile(r"""\\["'/\\nrt]"""), lambda escape: escape[1].translate(_CONTROL_LETTERS)),
+    "html": (
+        re.compile(r"&(?:(?:amp;)+|(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|quot|apos|equals|colon);)"),
+        _html_character,
+    ),
     "unicode-form": (re.compile(r"[\x00\u200b-\u200d\ufeff\uff01-\uff5e](?:(?<=\x00)\x00*)?"), _plain_form),
     "wrapping": (re.compile(r"\n(?<=[A-Za-z0-9+/]{60}\n)|\r\n(?<=[A-Za-z0-9+/]{60}\r\n)"), lambda _: ""),
 }

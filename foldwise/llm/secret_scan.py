@@ -78,17 +78,18 @@ class _Layer:
             yield from (_Layer(step.text, (*self.steps, step)) for step in found if step.text)
 
 
-def find_secrets(text: str) -> list[Secret]:
+def find_secrets(text: str, unfold_base: int = UNFOLD_BASE) -> list[Secret]:
     """The secrets of one text by start, then kind. Each span is reported once, under the fewest encodings.
 
-    What would unfold beyond all measure, such as a decompression bomb, is not passed over but reported as ``opaque``.
+    What would unfold beyond ``unfold_base`` characters plus ``UNFOLD_FACTOR`` times the text, such as a decompression
+    bomb, is not passed over but reported as ``opaque``.
     """
     found: dict[tuple[int, int, int], Secret] = {}
 
     def report(secret: Secret) -> None:
         found.setdefault((secret.start, KINDS.index(secret.kind), secret.end), secret)
 
-    allowance = UNFOLD_BASE + UNFOLD_FACTOR * len(text)
+    allowance = unfold_base + UNFOLD_FACTOR * len(text)
     seen = {(text, 0, len(text))}
     worklist = deque([_Layer(text)])
     while worklist:
@@ -109,36 +110,36 @@ def find_secrets(text: str) -> list[Secret]:
     return [found[key] for key in sorted(found)]
 
 
-def _redacted(text: str, placeholder: str) -> str:
+def _redacted(text: str, placeholder: str, unfold_base: int) -> str:
     pieces, done = [], 0
-    for secret in find_secrets(text):
+    for secret in find_secrets(text, unfold_base):
         if secret.start >= done:
             pieces += text[done : secret.start], placeholder
         done = max(done, secret.end)
     return "".join([*pieces, text[done:]])
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, unfold_base: int = UNFOLD_BASE) -> DataFrame:
     """``doc_id`` and ``secrets``, an array of (kind, start, end, encodings), for every row.
 
-    Texts are scanned whole. Null and empty ones have no secrets.
+    Texts are scanned whole. Null and empty ones have no secrets. ``unfold_base`` is that of ``find_secrets``.
     """
     ship_package(docs.sparkSession)
 
     @F.arrow_udf(_SECRETS_DDL)
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([find_secrets(text.as_py()) for text in texts], _SECRETS)
+        return pa.array([find_secrets(text.as_py(), unfold_base) for text in texts], _SECRETS)
 
     return docs.select("doc_id", scan(F.make_valid_utf8(text_or_empty())).alias("secrets"))
 
 
-def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", unfold_base: int = UNFOLD_BASE) -> DataFrame:
     """All rows, with each run of overlapping secrets in ``text`` replaced. A null text stays null."""
     ship_package(docs.sparkSession)
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
-        cleaned = [_redacted(text.as_py(), placeholder) if text.is_valid else None for text in texts]
+        cleaned = [_redacted(text.as_py(), placeholder, unfold_base) if text.is_valid else None for text in texts]
         return pa.array(cleaned, pa.string())
 
     return docs.withColumn("text", redact(F.make_valid_utf8("text")))

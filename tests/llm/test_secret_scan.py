@@ -3,8 +3,9 @@ import bz2
 import gzip
 import json
 import lzma
+import re
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 from hypothesis import given, settings
@@ -50,6 +51,8 @@ def found_in(text):
         (f"token={'0f' * 12} {'0f' * 11}0", [("assign", "0f" * 12, ()), ("hex", "0f" * 12, ())]),
         ("é %41 secret%3Dab%63def%21 100%", [("assign", "ab%63def", ("url",))]),
         ("secret%253Dabcde%2566", [("assign", "abcde%2566", ("url", "url"))]),
+        (quote_plus(ASSIGNMENT), [("assign", "not-a-real-one", ("form+url",))]),
+        ("token%3Dabc+def+%3D", [("assign", "abc+def+%3D", ("url",))]),
         (json.dumps(ASSIGNMENT), [("assign", "not-a-real-one", ("quoting",))]),
         ("ｔｏ​ken＝abcdef", [("assign", "abcdef", ("unicode-form",))]),
         (f"x {in_base64(b'token=abcdef and so on')}", [("assign", in_base64(b"abcdef"), ("base64",))]),
@@ -76,6 +79,29 @@ def test_base64_that_is_broken_into_lines():
     assert [(secret.kind, secret.encodings) for secret in find_secrets(wrapped)] == [("access", ("wrapping", "base64"))]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_broken_base64_inside_a_json_string(line_end):
+    wrapped = json.dumps(base64.encodebytes(f"{'.' * 50} {ACCESS_KEY}".encode()).decode().replace("\n", line_end))
+    assert [secret[::3] for secret in find_secrets(wrapped)] == [("access", ("quoting", "wrapping", "base64"))]
+
+
+@pytest.mark.parametrize("equals", ["%" + "25" * 2000 + "3D", "&" + "amp;" * 2000 + "#61;"])
+def test_an_escape_that_is_nested_thousands_deep_takes_two_layers(equals):
+    (secret,) = (own for own in found_in(f"password{equals}abcdef123") if own[2])
+    assert secret[:2] == ("assign", "abcdef123") and len(secret[2]) == 2
+
+
+@given(st.lists(st.sampled_from(["Token", "api_KEY", "AKIA", "MADEUP00", "0123abcd" * 2, *"=: 'é."])))
+def test_plain_secrets_equal_the_rules_applied_directly(parts):
+    text = "".join(parts)
+    assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+    found = [(own.start(1), 0, "assign", own.end(1), 6) for own in re.finditer(assignment, text)]
+    found += [(own.start(), 1, "access", own.end(), 20) for own in re.finditer("AKIA[A-Z0-9]+", text)]
+    found += [(own.start(), 2, "hex", own.end(), 24) for own in re.finditer("[0-9a-f]+", text)]
+    expected = [(kind, start, end, ()) for start, _, kind, end, least in sorted(found) if end - start >= least]
+    assert [secret for secret in find_secrets(text) if not secret.encodings] == expected
+
+
 def test_escapes_of_several_kinds_in_one_secret():
     assert found_in("a %41\nb\ntoken&#61;ab%63def\nc") == [("assign", "ab%63def", ("html+url",))]
 
@@ -103,6 +129,11 @@ def test_a_decompression_bomb_is_reported_and_the_rest_still_scanned():
     assert [kind for kind, *_ in found_in(f"{bomb} {ENCODERS['gzip'](ASSIGNMENT)}")] == ["opaque", "assign"]
 
 
+def test_how_far_a_text_may_unfold_is_a_setting():
+    log = ENCODERS["bzip2"](" " * 100_000 + ASSIGNMENT)
+    assert [[own.kind for own in find_secrets(log, limit)] for limit in (10**3, 10**6)] == [["opaque"], ["assign"]]
+
+
 def test_tables_are_scanned_and_redacted_whole(spark):
     texts = [f"{prose(1, 50_000)} token={'0f' * 12}, {ACCESS_KEY}.", f"a {quote(ASSIGNMENT)} b"]
     table = corpus(spark, [*numbered(texts), *ODD_ROWS])
