@@ -2,6 +2,7 @@
 
 The operators read ``doc_id`` and ``text``, and ``lang`` or ``source`` where they say so. Reports return ``doc_id``
 with columns of their own and ignore all other input columns; filters return the input's columns as they came. So
-no extra column can clash with a name used here. A null text counts as an empty one, a null id, language or source
-is a value like any other, and an empty table gives an empty result.
+no extra column can clash with a name used here; only ``fingerprint_documents`` adds columns, and replaces any of
+their names. Unless an operator says otherwise, a null text counts as an empty one, and a null id, language or source
+is a value like any other. Texts of any length are read whole, and an empty table gives an empty result.
 """

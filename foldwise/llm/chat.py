@@ -2,8 +2,9 @@
 
 A template declares the markers, the roles to learn from, and a finite-state machine whose state is the role that
 spoke last. The machine checks every turn and emits its segments, each with a loss flag. A long conversation is
-handled in parts, each of which starts in the state that the part before it ended in, so it is never held in one
-row or task. Everything runs as DataFrame operations.
+handled in parts, each of which starts in the state that the part before it ended in. Only rows with equal or null
+turn numbers must share a part, and only ``whole_conversations`` joins all parts into one row. Everything runs as
+DataFrame operations.
 """
 
 from __future__ import annotations

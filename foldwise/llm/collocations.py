@@ -60,7 +60,7 @@ def _scored(counts: DataFrame, absorbed_at_percent: int) -> DataFrame:
     )
     # Every part of a frequent phrase is frequent itself, and a common word is part of very many.
     parts = stored(salted_join(parts, counts.drop("length"), ["lang", "phrase"], F.col("whole"), "inner"))
-    # Whatever absorbs a phrase has a part, one word longer than it and at least as frequent, that starts or ends with it.
+    # Whatever absorbs a phrase has a part that absorbs it too, being one word longer at the start or the end.
     absorbed = parts.where(f"100 * a >= {absorbed_at_percent} * count AND contains(phrase, ' ')")
     weakest = F.expr(f"min(struct({SCORE_SCALE} * {_exact('a')} * a div ({_exact('l')} * r) AS score, cut, l, r))")
     return (

@@ -81,7 +81,7 @@ def mix_sources(
 
     The document at which a source reaches its target is taken if that comes nearer to it. Without
     ``whole_documents`` it is cut at that word instead, and the target is met exactly. Documents without words (null
-    too) are never drawn, repeated rows count as separate documents, and reruns agree.
+    too) are never drawn, texts of any length count whole, repeated rows count as separate documents, and reruns agree.
     """
     if min(max_epochs, block_documents, shard_blocks) < 1 or total_share < 0:
         raise ValueError("max_epochs, block_documents and shard_blocks must be positive, and total_share not negative")

@@ -158,7 +158,9 @@ class _Cycle:
             for length, counted in enumerate(self._active(reached, scan_no, lang, words, codes.view(np.int32)), 1):
                 yield self._to_cohorts(lang, length, *counted)
 
-    def _active(self, reached: np.ndarray, scan_no: int, lang: str, words: pa.Array, codes: np.ndarray) -> Iterator[tuple]:
+    def _active(
+        self, reached: np.ndarray, scan_no: int, lang: str, words: pa.Array, codes: np.ndarray
+    ) -> Iterator[tuple]:
         """Per length: a block's phrases that this scan counts, their counts, their first scans and their hashes."""
         ids, runs_on = (codes >> 1).astype(np.intp), (codes & 1).astype(bool)
         word_hashes, word_factors = _hashes(words)

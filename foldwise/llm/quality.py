@@ -73,7 +73,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), history
     ``base_failed`` says that a fixed rule failed, ``outliers`` names the signals beyond their thresholds, and
     ``kept`` is true if neither applies. A text without words (null too) counts zero throughout and fails the fixed
     rules. Repeated rows each count in the sketches. ``history`` holds ``signal_sketches`` of earlier documents to
-    be merged in.
+    be merged in. Texts of any length are measured whole.
     """
     return _verdicts(docs, rules, history).select("document.doc_id", "*").drop("document")
 

@@ -47,7 +47,9 @@ def anchor_width(length: int) -> int:
 def _hashes(content: np.ndarray, width: int) -> np.ndarray:
     """The hash of the ``width`` bytes from each place on."""
     padded = np.append(content, np.zeros(width + 8, np.uint8))
-    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=1) * (_ODD_MULTIPLIER << np.uint64(8 * max(8 - width, 0)))
+    # The shift pushes the bytes beyond a width of less than eight out of the product.
+    multiplier = _ODD_MULTIPLIER << np.uint64(8 * max(8 - width, 0))
+    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=1) * multiplier
     words ^= words >> np.uint64(32)
     hashes = np.zeros(len(content), np.uint64)
     for offset in (*range(0, width - 8, 8), max(width - 8, 0)):
@@ -96,7 +98,7 @@ def _mark_repeats(anchors: np.ndarray) -> np.ndarray:
 
 
 def suspect_passages(texts: DataFrame, length: int, n_buckets: int) -> DataFrame:
-    """Of ``doc``, ``part`` and ``bytes``: passages, with their ``start``, that hold all strings of several documents."""
+    """Of ``doc``, ``part`` and ``bytes``: passages, with their ``start``, that hold every shared string."""
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[rows] for whole in batches for rows in slices(whole["bytes"], _BYTES_PER_BATCH)):

@@ -49,14 +49,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     A group holds all documents that are linked, directly or through others, by fingerprints that differ in at most
     ``max_distance`` bits. A-Z are lower-cased, and a text shorter than a shingle is one shingle. A text without
     words (null too) has fingerprint 0 and is linked like any other. Repeated rows each get a result, and a null id
-    names a group only if the group has no other.
+    names a group only if the group has no other. Texts of any length are read whole.
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
     return grouped.select("document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keeps exactly one row of each group of ``near_duplicate_groups``: that with the smallest id."""
+    """Keeps exactly one row of each group of ``near_duplicate_groups``: that with the smallest id.
+
+    Of rows with equal ids, that whose text has the least hash stays.
+    """
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
     kept = grouped.where(F.col("document") == F.col("first")).select("document").distinct()
     # Spark would push a semi-join below the thinning of repeated rows, and then shuffle the texts twice.

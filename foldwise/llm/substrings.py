@@ -42,7 +42,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = 16)
     All occurrences go, those within one document too. Every row gets ``doc_id``, ``n_words``, ``n_removed``,
     ``repeats`` (maximal word ranges, end exclusive) and ``kept_text`` (white space kept as it was). Null, empty and
     short texts lose nothing. Rows that repeat both id and text are one document, which does not repeat itself.
-    ``anchor_words`` affects only the cost: shorter anchors are fewer, but match by chance more often.
+    Texts of any length are read whole. ``anchor_words`` affects only the cost: shorter anchors are fewer, but match by
+    chance more often.
     """
     if not 1 <= anchor_words <= min_words <= _OFFSET_MASK:
         raise ValueError(f"1 <= anchor_words <= min_words <= {_OFFSET_MASK} must hold")

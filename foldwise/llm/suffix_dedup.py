@@ -144,7 +144,7 @@ class _Search:
         return (place >= self._reach - before[:, None]) & (place < self.length + after[:, None].astype(np.int16))
 
     def _anchor_suffixes(self, passages: pa.RecordBatch, pick: Pick) -> np.ndarray:
-        """A key has the bytes of a stretch from its anchor on, then those before, then how far it reaches either way."""
+        """A key has a stretch's bytes from its anchor on, then those before, then how far it reaches either way."""
         content, offsets = bytes_of(passages["bytes"])
         found = stretches(content, offsets, self.length)
         picked = pick(len(found.first))

@@ -107,6 +107,7 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``text`` and ``toxic`` of the documents that have a label.
 
     A bitmap of the labelled ids is broadcast first, so that hardly any unlabelled text is shuffled for the join.
+    A document with several labels, equal or not, is one example for each of them.
     """
     spot = F.xxhash64(F.col("doc_id").cast("string"))
     word, bit = F.pmod(F.shiftright(spot, 6), F.lit(_SIEVE_WORDS)).alias("word"), F.pmod(spot, F.lit(64)).cast("int")

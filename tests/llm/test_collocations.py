@@ -22,7 +22,7 @@ def brute_force(rows, min_count, max_words, n_best):
     for lang, f in counts.items():
         n_words, found = sum(count for words, count in f.items() if len(words) == 1), []
         frequent = [words for words, count in f.items() if len(words) > 1 and count >= min_count]
-        inside = ((words[start:end], words) for words in frequent for end in range(len(words) + 1) for start in range(end))
+        inside = ((own[start:end], own) for own in frequent for end in range(len(own) + 1) for start in range(end))
         absorbed = {part for part, words in inside if part != words and 100 * f[words] >= 50 * f[part]}
         for words in set(frequent) - absorbed:
             sides = [(f[words[:cut]], f[words[cut:]]) for cut in range(1, len(words))]

@@ -13,7 +13,8 @@ from tests.llm.builders import ODD_ROWS, corpus, in_order, numbered, prose
 
 def brute_force(rows, length):
     texts = [(2**63 - 1 if doc_id is None else doc_id, (text or "").encode()) for doc_id, text, *_ in rows]
-    earliest = {text[at : at + length]: doc for doc, text in sorted(texts)[::-1] for at in range(len(text) - length + 1)}
+    falling = sorted(texts, reverse=True)
+    earliest = {text[at : at + length]: doc for doc, text in falling for at in range(len(text) - length + 1)}
     for (doc_id, *_), (doc, text) in zip(rows, texts):
         marks = bytearray(len(text))
         for at in range(len(text) - length + 1):
