@@ -1,4 +1,4 @@
-"""Gradient boosting (Friedman, 2001) with exact thresholds, and second-order boosting (Chen and Guestrin, 2016) on bins.
+"""Gradient boosting (Friedman, 2001) on exact values, and second-order boosting (Chen and Guestrin, 2016) on bins.
 
 Every tree is fitted to the residuals of the finished trees before it. The fold models grow their next trees together,
 level by level. Each row keeps, per model that it trains, its bins, its running margin and the node that it has
@@ -187,7 +187,8 @@ class Boosting(Learner):
         def samples(block: _Block, places: _Places) -> Iterator[Sample]:
             pairs, slot, residual, curvature = self._open_pairs(slots, block, places)
             if len(pairs):
-                yield Sample(block.x, block.row[pairs], block.bins, pairs, slot, residual, np.ones(len(slot)), curvature)
+                weight = np.ones(len(pairs))
+                yield Sample(block.x, block.row[pairs], block.bins, pairs, slot, residual, weight, curvature)
 
         candidates = np.tile(np.arange(n_features), (len(means), 1))
         search = SpreadSearch(samples, means, candidates, self.n_bins, self.min_child_weight, self.is_classifier)

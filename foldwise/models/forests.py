@@ -44,7 +44,7 @@ _ROWS_PER_TASK = 2**22
 
 
 class _Sample(NamedTuple):
-    """Rows as a tree sees them, node after node: how often each was drawn (``weight``), and the ``slot`` of its node."""
+    """Rows as a tree sees them, node after node: how often each was drawn (``weight``), and its node's ``slot``."""
 
     x: np.ndarray
     label: np.ndarray
@@ -83,7 +83,9 @@ def _add_summary(totals: np.ndarray, sample: _Sample) -> None:
     totals[slots, 2:, 0] = np.maximum(totals[slots, 2:, 0], np.vstack([-low, high]).T)
 
 
-def _add_sides(means: np.ndarray, candidates: np.ndarray, cuts: np.ndarray, totals: np.ndarray, sample: _Sample) -> None:
+def _add_sides(
+    means: np.ndarray, candidates: np.ndarray, cuts: np.ndarray, totals: np.ndarray, sample: _Sample
+) -> None:
     """Deviations from the mean, rows and absolute deviations: left of each candidate's cut, and last in all."""
     slots, firsts, sizes = sample.runs()
     row, deviation = np.arange(len(sample.slot)), sample.label - means[slots].repeat(sizes)
@@ -120,7 +122,8 @@ class _Level(ABC):
         question = Question((len(nodes), 2 * n_features + 4, 1), 2, _add_summary, lambda totals, _: totals[:, :, 0])
         totals = self.ask(nodes, question)
         low, high = -totals[:, 2 : n_features + 3], totals[:, n_features + 3 :]
-        return _Summary(totals[:, 0], np.clip(totals[:, 1] / np.maximum(totals[:, 0], 1), low[:, -1], high[:, -1]), low, high)
+        mean = np.clip(totals[:, 1] / np.maximum(totals[:, 0], 1), low[:, -1], high[:, -1])
+        return _Summary(totals[:, 0], mean, low, high)
 
 
 @dataclass(frozen=True)
@@ -229,8 +232,8 @@ class ExtraTrees(Forest):
         # A feature that is constant in the node is drawn only when no other is left.
         candidates = np.argsort(luck[0] + (low >= high))[:, :n_candidates]
         cuts = np.take_along_axis(np.where((low < cuts) & (cuts < high), cuts, low), candidates, axis=1)
-        add = partial(_add_sides, summary.mean, candidates, cuts)
-        chosen = np.arange(len(nodes)), level.ask(nodes, Question((len(nodes), 3, n_candidates + 1), 3, add, _best_side))
+        shape, add = (len(nodes), 3, n_candidates + 1), partial(_add_sides, summary.mean, candidates, cuts)
+        chosen = np.arange(len(nodes)), level.ask(nodes, Question(shape, 3, add, _best_side))
         return candidates[chosen], cuts[chosen]
 
 
@@ -288,8 +291,8 @@ class _Grower:
         summary = level.summarise(at, self.n_features)
         # A bootstrap sample of a very small table may be empty.
         nodes["weight"][at], nodes["value"][at] = summary.weight, np.where(summary.weight > 0, summary.mean, self.mean)
-        varies = summary.low < summary.high
-        can_split = varies[:, -1] & varies[:, :-1].any(axis=1) & (nodes["depth"][at] < (self.forest.max_depth or np.inf))
+        varies, is_shallow = summary.low < summary.high, nodes["depth"][at] < (self.forest.max_depth or np.inf)
+        can_split = varies[:, -1] & varies[:, :-1].any(axis=1) & is_shallow
         is_large = summary.weight > limit
         split, summary = at[can_split & is_large], _Summary(*(part[can_split & is_large] for part in summary))
         if not len(split):

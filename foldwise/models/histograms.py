@@ -61,7 +61,9 @@ def unbin_thresholds(nodes: np.ndarray, edges: np.ndarray) -> None:
     nodes["threshold"][is_split] = edges[nodes["feature"][is_split], nodes["threshold"][is_split].astype(int)]
 
 
-def add_histograms(totals: np.ndarray, slot: np.ndarray, bins: np.ndarray, channels: Sequence[np.ndarray | None]) -> None:
+def add_histograms(
+    totals: np.ndarray, slot: np.ndarray, bins: np.ndarray, channels: Sequence[np.ndarray | None]
+) -> None:
     """Adds rows to ``totals[item, channel, bin]``, which holds all nodes of one feature, then of the next.
 
     A channel of None counts the rows.

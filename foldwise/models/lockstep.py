@@ -39,7 +39,7 @@ _Result = TypeVar("_Result")
 
 
 class Question(NamedTuple):
-    """Statistics ``totals[item, channel, cell]``, of which the first ``n_sums`` channels add up and the rest are maxima.
+    """Statistics ``totals[item, channel, cell]``. The first ``n_sums`` channels add up, and the rest are maxima.
 
     ``add(totals, fixed, state)`` takes in one block. ``answer(totals, items)`` condenses a slice of the items.
     """

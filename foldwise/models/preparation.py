@@ -87,7 +87,8 @@ class PreparedModel(Model):
             rates.write.parquet(f"{files}/rates{number}")
         inner = self.model.parameters(f"{files}/model")
         manifest = {"fills": self.fills, "categories": self.categories, "prior": self.prior}
-        return replace(inner, files=files, manifest=manifest | {"has_files": bool(inner.files), "model": inner.manifest})
+        manifest |= {"has_files": bool(inner.files), "model": inner.manifest}
+        return replace(inner, files=files, manifest=manifest)
 
 
 def restore(learner: Learner, saved: Parameters) -> Model:

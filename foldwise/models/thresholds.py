@@ -74,7 +74,12 @@ def _midpoint(low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 
 def sorted_splits(
-    x: np.ndarray, ranks: np.ndarray, deviation: np.ndarray, weight: np.ndarray, sizes: np.ndarray, candidates: np.ndarray
+    x: np.ndarray,
+    ranks: np.ndarray,
+    deviation: np.ndarray,
+    weight: np.ndarray,
+    sizes: np.ndarray,
+    candidates: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per node, the best of its ``candidates`` and the threshold. Ties go to the earlier, then the lower one.
 
@@ -126,7 +131,7 @@ class SpreadSearch:
         return 3 + self.has_curvature
 
     def best_splits(self, rows: Rows) -> np.ndarray:
-        """Each node's ``SPLIT``, whose ``choice`` is a feature. Ties go to the earlier candidate, then the lower cut."""
+        """Each node's ``SPLIT``, whose ``choice`` is a feature. Ties go as in ``sorted_splits``."""
         best, cuts, waiting = np.zeros(len(self.means)), np.zeros(0, _SPAN), np.zeros(0, _SPAN)
         spans, locate = np.zeros(self.candidates.size, _SPAN), self._in_bins
         spans["item"] = np.arange(len(spans))
@@ -212,8 +217,9 @@ class SpreadSearch:
         """The best cut of each span, and those of their cells that may hide one as good as any yet found."""
         spans, sums = spans[own], totals[:, : self._n_sums]
         span, cell = np.nonzero(sums[:, _WEIGHT])
-        running = sums.cumsum(axis=2)
-        whole = np.where(spans["totals"][:, [_WEIGHT]] > 0, spans["totals"][:, : self._n_sums], running[:, :, -1])[span].T
+        # Only in the first pass, whose spans have all values of a feature, are the nodes' totals still unknown.
+        running, is_first_pass = sums.cumsum(axis=2), not spans["totals"].any()
+        whole = (running[:, :, -1] if is_first_pass else spans["totals"][:, : self._n_sums])[span].T
         inside, left = sums[span, :, cell].T, (running[span, :, cell] + spans["left"][span, : self._n_sums]).T
         low, high = -totals[span, -2, cell], totals[span, -1, cell]
 
@@ -234,7 +240,8 @@ class SpreadSearch:
         cuts, finer = spans[span[chosen]], spans[span[hiding]]
         cuts["low"], cuts["high"], cuts["score"] = high[chosen], low.take(chosen + 1, mode="clip"), scores[chosen]
         finer["low"], finer["high"], finer["score"] = low[hiding], high[hiding], bounds[hiding]
-        finer["bin"] = np.where(finer["totals"][:, _WEIGHT] > 0, finer["bin"], cell[hiding])
+        if is_first_pass:
+            finer["bin"] = cell[hiding]
         for made, at, before in ((cuts, chosen, left), (finer, hiding, left - inside)):
             made["left"][:, : self._n_sums], made["totals"][:, : self._n_sums] = before[:, at].T, whole[:, at].T
         return cuts, finer

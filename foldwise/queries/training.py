@@ -211,7 +211,8 @@ def engineered_features_end_to_end(spark: SparkSession, data_dir: str) -> DataFr
     key, inputs = ["id", "revision"], ["member_id", *WORKOUT_FEATURES]
     labelled, new_rows = workouts.select("id", *inputs, "strained"), new_workouts.select(*key, *inputs).distinct()
     problem = Problem("strained", N_FOLDS, classes=STRAIN.classes, categories=["member_id"])
-    outcome = fold_prepare_predict(labelled, new_rows, problem, "logistic_clf", "auc", scratch_folder(spark, "run"), key)
+    folder = scratch_folder(spark, "end-to-end")
+    outcome = fold_prepare_predict(labelled, new_rows, problem, "logistic_clf", "auc", folder, key)
     return outcome.submission.withColumnRenamed("member_id_rate", "member_rate")
 
 

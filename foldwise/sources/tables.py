@@ -46,7 +46,8 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 def _parser_options() -> dict:
     # Spark turns any field equal to the null marker into null, even a quoted one, so none may equal it.
-    return _CSV_FORMAT | {"mode": "FAILFAST", "nullValue": uuid.uuid4().hex, "positiveInf": "inf", "negativeInf": "-inf"}
+    markers = {"nullValue": uuid.uuid4().hex, "positiveInf": "inf", "negativeInf": "-inf"}
+    return _CSV_FORMAT | markers | {"mode": "FAILFAST"}
 
 
 def read_csv(

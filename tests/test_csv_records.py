@@ -12,7 +12,8 @@ from foldwise.sources.tables import read_csv, read_numbered_csv
 from tests import brute_force
 from tests.builders import labelled_rows
 
-NOTES = [None, "", "NULL", "NaN", " a, b ", '"', '""\n"', "a\nb", "a\r\nb\r", "\n\n\n", "é\\", '\n1,2.0,"x"\n', "#", "x\n" * 150]
+NOTES = [None, "", "NULL", "NaN", " a, b ", '"', '""\n"', "a\nb", "a\r\nb\r", "\n\n\n", "é\\", '\n1,2.0,"x"\n']
+NOTES += ["#", "x\n" * 150]
 
 
 def field(value):

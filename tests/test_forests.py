@@ -53,7 +53,9 @@ def test_leaves_are_means_of_their_rows_and_predict_held_out_ones(spark, name):
         assert brute_force.rmse(held_out.z, scores) < 0.25 * held_out.z.std()
 
 
-@pytest.mark.parametrize(("rows", "share"), [(labelled_rows(), 0.4), (continuous_rows(1600), 0.4), (continuous_rows(1600), 0)])
+@pytest.mark.parametrize(
+    ("rows", "share"), [(labelled_rows(), 0.4), (continuous_rows(1600), 0.4), (continuous_rows(1600), 0)]
+)
 def test_a_regression_tree_is_the_greedy_tree_of_its_bootstrap_sample(spark, monkeypatch, rows, share):
     monkeypatch.setattr(forests, "SUBTREE_SHARE", share)
     settings = {"folds": [0], "n_trees": 1, "max_depth": 4, "n_bins": 8}
@@ -111,7 +113,7 @@ def test_without_a_depth_limit_every_leaf_is_pure_or_cannot_be_split(spark, name
     assert scores_of(model.gathered, to_spark(spark, sample)) == approx(expected, abs=1e-9)
 
 
-def test_large_forests_are_saved_reloaded_and_scored_without_being_gathered(spark, tmp_path, monkeypatch, no_broadcasts):
+def test_large_forests_are_saved_and_scored_without_being_gathered(spark, tmp_path, monkeypatch, no_broadcasts):
     rows, store = continuous_rows(400), ModelStore(spark, str(tmp_path))
     monkeypatch.setattr(forests, "ROWS_PER_BUNDLE", 60)
     monkeypatch.setattr(forests, "ROWS_PER_PART", 120)

@@ -212,6 +212,17 @@ def test_unlimited_extra_trees_learn_their_rows_by_heart(spark, tiny_data):
     assert list(learnt.prediction) == approx(list(expected), abs=1e-9)
 
 
+def test_the_node_table_holds_bootstrap_samples_in_pure_leaves(spark, tiny_data):
+    rows = usable_rows(tiny_data, "lab_workouts", [*FEATURES, "strained"]).query("kfold != 0")
+    nodes = training.forest_node_table(spark, tiny_data).toPandas()
+    roots, leaves = nodes[nodes.node_no == 0], nodes[nodes.feature_name.isna()]
+    draws = leaves.explode("row_ids").astype({"row_ids": "int64"}).merge(rows, left_on="row_ids", right_on="id")
+    assert len(nodes) == 2 * len(leaves) - 150 and len(draws) == roots.n_draws.sum() == leaves.n_draws.sum()
+    assert draws.groupby("tree_no").id.nunique().mean() == approx(0.632 * len(rows), rel=0.02)
+    shares = draws.groupby(["tree_no", *FEATURES]).strained.transform("mean")
+    assert list(draws.positive_share) == approx(list(shares)) and roots.feature_name.nunique() >= 4
+
+
 @pytest.mark.filterwarnings("ignore:.*missing from some folds")
 def test_the_likeliest_activity(spark, tiny_data):
     rows = pd.read_parquet(f"{tiny_data}/workouts.parquet").sort_values("id").dropna(subset="activity")

@@ -50,7 +50,8 @@ def test_both_searches_find_the_same_best_cut(rows):
     if errors and np.ptp(label):
         ranks = np.stack([np.unique(values, return_inverse=True)[1] for values in x])
         deviation = (label - np.average(label, weights=weight)) * weight
-        (feature,), (threshold,) = sorted_splits(x, ranks, deviation, weight, np.array([len(label)]), np.array([[0, 1]]))
+        sizes, candidates = np.array([len(label)]), np.array([[0, 1]])
+        (feature,), (threshold,) = sorted_splits(x, ranks, deviation, weight, sizes, candidates)
         assert squared_error(label, weight, x[feature] <= threshold) == approx(min(errors), abs=1e-9)
         assert spread_split(x, label, weight)[0][["choice", "threshold"]].tolist() == (feature, threshold)
 
