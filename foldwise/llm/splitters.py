@@ -21,6 +21,7 @@ SAMPLES_PER_BUCKET = 32
 # Every task gets the splitters of the current wave, so there are at most this many.
 MAX_BUCKETS_PER_WAVE = 2**18
 _BYTES_AT_ONCE = 2**18
+_SAMPLES_PER_TASK = 2**18
 
 # Picks some of so many records, as an index.
 Pick = Callable[[int], np.ndarray | slice]
@@ -54,7 +55,9 @@ class RangeBuckets:
 
     def _waves(self, rows: DataFrame) -> Iterator[np.ndarray]:
         """The splitters, a wave at a time. Each wave starts with the last one of the wave before."""
-        in_order, width = stored(rows.mapInArrow(self._sample, "record binary")).orderBy("record"), self.kind.itemsize
+        sample, width = stored(rows.mapInArrow(self._sample, "record binary")), self.kind.itemsize
+        # Splitters are picked at a stride within each partition, so those must be much longer than the stride.
+        in_order = sample.orderBy("record").coalesce(sample.count() // _SAMPLES_PER_TASK + 1)
         chosen = in_order.where(F.monotonically_increasing_id() % SAMPLES_PER_BUCKET == SAMPLES_PER_BUCKET // 2)
         splitters = chain((bytes(row.record) for row in chosen.toLocalIterator()), [b"\xff" * width])
         affordable = int(self.wave_bytes / (self.bucket_size * width))
