@@ -2,7 +2,8 @@
 
 Every tree is fitted to the residuals of the finished trees before it. The fold models grow their next trees together,
 level by level. Each row keeps, per model that it trains, its bins, its running margin and the node that it has
-reached. Histograms are merged and searched on the executors, a slice of the features in each task.
+reached. Histograms are merged and searched on the executors, a slice of the features in each task. Second-order
+boosting counts only the rows of each split's lighter child, and subtracts to get the other's histograms.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import numpy as np
 
 from foldwise.models import histograms, trees
 from foldwise.models.base import Learner, Model, Parameters, Progress
+from foldwise.models.histograms import Siblings
 from foldwise.models.lockstep import Lockstep, Question, Rows
 from foldwise.models.passes import Batch, Passes, spread, task_count
 from foldwise.models.thresholds import Sample, SpreadSearch
@@ -169,19 +171,28 @@ class Boosting(Learner):
             if not len(heavy):
                 break
             level, means = first_child + heavy, sums[heavy, 0] / sums[heavy, 1]
+            if self.second_order:
+                siblings = Siblings.of(np.flatnonzero(splits["gains"]), sums[:, 1], heavy, first_child)
+                search = partial(self._binned_splits, siblings=siblings)
         rows.move(partial(_add_leaves, nodes["value"]))
         return nodes
 
-    def _binned_splits(self, rows: Rows, slots: np.ndarray, means: np.ndarray, n_features: int) -> np.ndarray:
+    def _binned_splits(
+        self, rows: Rows, slots: np.ndarray, means: np.ndarray, n_features: int, siblings: Siblings | None = None
+    ) -> np.ndarray:
+        counted = trees.slots_of(len(slots), siblings.lighter) if siblings else slots
+
         def add(totals: np.ndarray, block: _Block, places: _Places) -> None:
-            pairs, slot, *derivatives = self._open_pairs(slots, block, places)
+            pairs, slot, *derivatives = self._open_pairs(counted, block, places)
             histograms.add_histograms(totals, slot, block.bins.take(pairs, axis=1), derivatives)
 
         def search(totals: np.ndarray, _: slice) -> np.ndarray:
             return histograms.best_cuts(totals, self.leaf_penalty, self.min_child_weight)
 
-        cuts = rows.ask(Question((n_features * len(means), 2, self.n_bins), 2, add, search))
-        return histograms.best_splits(np.concatenate(cuts), len(means), self.leaf_penalty)
+        question = Question((n_features * len(means), 2, self.n_bins), 2, add, search, is_kept=True)
+        if siblings:
+            question = question._replace(n_measured=n_features * len(siblings.lighter), complete=siblings.complete)
+        return histograms.best_splits(np.concatenate(rows.ask(question)), len(means), self.leaf_penalty)
 
     def _exact_splits(self, rows: Rows, slots: np.ndarray, means: np.ndarray, n_features: int) -> np.ndarray:
         def samples(block: _Block, places: _Places) -> Iterator[Sample]:

@@ -7,6 +7,7 @@ which add up across partitions, so rows never have to be sorted or brought toget
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -22,6 +23,8 @@ _RANGES_PER_BIN = 2
 TIE = 1e-12
 _CELLS_AT_ONCE = 2**13
 _TINY = np.finfo(float).tiny
+# A smaller weight than this, left over by a subtraction, is taken for its rounding error.
+_LEAST_WEIGHT = 1e-9
 
 # A split ``gains`` if both children are heavy enough and it improves on the node. ``totals`` are the node's sums per
 # channel, and ``left`` those of its left child.
@@ -76,6 +79,34 @@ def add_histograms(
         totals[:, channel] += np.bincount(cell.ravel(), repeated, n_items * n_bins).reshape(n_items, n_bins)
 
 
+class Siblings(NamedTuple):
+    """Only the ``lighter`` child of a split has its rows counted; the other's histograms are its parent's less those.
+
+    ``parents`` are places in the level before, and ``order`` picks the wanted nodes from the lighter children
+    followed by the heavier ones.
+    """
+
+    lighter: np.ndarray
+    parents: np.ndarray
+    order: np.ndarray
+
+    @classmethod
+    def of(cls, parents: np.ndarray, weights: np.ndarray, wanted: np.ndarray, first_child: int) -> Siblings:
+        """For the ``wanted`` ones among the children of these parents, which stand in pairs from ``first_child`` on."""
+        pairs, pair_of = np.unique(wanted // 2, return_inverse=True)
+        lighter = 2 * pairs + (weights[2 * pairs + 1] < weights[2 * pairs])
+        return cls(first_child + lighter, parents[pairs], pair_of + len(pairs) * (wanted != lighter[pair_of]))
+
+    def complete(self, of_parents: np.ndarray, of_lighter: np.ndarray) -> np.ndarray:
+        """The histograms of the wanted nodes, laid out as by ``add_histograms``."""
+        shape = len(of_lighter) // len(self.lighter), -1, *of_lighter.shape[1:]
+        lighter = of_lighter.reshape(shape)
+        heavier = of_parents.reshape(shape).take(self.parents, axis=1) - lighter
+        # Rows that a classifier gets wholly wrong have no weight either, but a residual of one.
+        heavier *= (heavier[:, :, 1:] > _LEAST_WEIGHT) | (np.abs(heavier[:, :, :1]) > 0.5)
+        return np.concatenate([lighter, heavier], axis=1).take(self.order, axis=1).reshape(shape[1:])
+
+
 def best_cuts(histograms: np.ndarray, penalty: float, min_weight: float) -> np.ndarray:
     """Per histogram, the cut that maximises the sum of ``G^2 / (W + penalty)`` over its two sides.
 

@@ -42,12 +42,18 @@ class Question(NamedTuple):
     """Statistics ``totals[item, channel, cell]``. The first ``n_sums`` channels add up, and the rest are maxima.
 
     ``add(totals, fixed, state)`` takes in one block. ``answer(totals, items)`` condenses a slice of the items.
+
+    Each task can keep its own totals (``is_kept``) for the next question. That one may then measure only
+    ``n_measured`` items, of which ``complete(kept, measured)`` makes the task's totals.
     """
 
     shape: tuple[int, int, int]
     n_sums: int
     add: Callable[..., None]
     answer: Callable[[np.ndarray, slice], Any]
+    is_kept: bool = False
+    n_measured: int | None = None
+    complete: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
 
     def blank(self, n_items: int) -> np.ndarray:
         totals = np.zeros((n_items, *self.shape[1:]))
@@ -55,7 +61,7 @@ class Question(NamedTuple):
         return totals
 
     def measure(self, blocks: Iterable[tuple]) -> np.ndarray:
-        totals = self.blank(self.shape[0])
+        totals = self.blank(self.n_measured or self.shape[0])
         for block in blocks:
             self.add(totals, *block)
         return totals
@@ -80,11 +86,15 @@ class _GangRows:
     """All rows, as seen by the task of a gang that holds these blocks."""
 
     def __init__(self, blocks: Iterable[tuple], mail: gang.Mailroom):
-        self.blocks, self.mail = list(blocks), mail
+        self.blocks, self.mail, self.kept = list(blocks), mail, None
 
     def ask(self, question: Question) -> list:
         items = question.slices(self.mail.size)[self.mail.rank]
-        own = question.merge(self.mail.scatter(question.measure(self.blocks), items))
+        totals = question.measure(self.blocks)
+        if question.complete:
+            totals = question.complete(self.kept, totals)
+        self.kept = totals if question.is_kept else None
+        own = question.merge(self.mail.scatter(totals, items))
         answers = self.mail.gather(question.answer(own, items) if len(own) else None)
         return [answer for answer in answers if answer is not None]
 
@@ -92,9 +102,13 @@ class _GangRows:
         self.blocks = [(fixed, step(fixed, state)) for fixed, state in self.blocks]
 
 
+def _one_by_one(blocks: RDD) -> RDD:
+    """Blocks that are serialised one by one can be zipped without a detour through Python."""
+    return blocks._reserialize(BatchedSerializer(CPickleSerializer(), 1))
+
+
 def _cached(blocks: RDD) -> RDD:
-    # Blocks that are serialised one by one can be zipped without a detour through Python.
-    return blocks._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
+    return _one_by_one(blocks).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 class _JobRows:
@@ -112,6 +126,7 @@ class _JobRows:
         self.fixed, self.states = _cached(loaded.keys()), [loaded, _cached(loaded.values())]
         self.steps: list[Move] = []
         self.checkpoints: list[RDD] = []
+        self.kept: list[RDD] = []
         self.n_moves = 0
 
     def move(self, step: Move) -> None:
@@ -121,8 +136,7 @@ class _JobRows:
         wanted = math.ceil(self.n_tasks * math.prod(question.shape) / SLICE_VALUES)
         slices = question.slices(min(wanted, self.n_tasks, question.shape[0]))
 
-        def send(blocks: Iterator[tuple]) -> Iterator[tuple[int, tuple]]:
-            totals = question.measure(blocks)
+        def send(totals: np.ndarray) -> Iterator[tuple[int, tuple]]:
             has_rows = (totals != question.blank(1)).any(axis=(1, 2))
             for number, items in enumerate(slices):
                 if (filled := has_rows[items]).any():
@@ -134,11 +148,22 @@ class _JobRows:
                 totals[filled] = question.merge(np.stack([totals[filled], part]))
             return [question.answer(totals, slices[number])]
 
-        sent = self.fixed.zip(self._state()).mapPartitions(send).partitionBy(len(slices), int)
+        sent = self._totals(question).flatMap(send).partitionBy(len(slices), int)
         answers = sent.mapPartitionsWithIndex(receive).collect()
         self._release(keep=1)
+        # Completed totals that are lost must be computed again from earlier states.
+        if not question.complete:
+            self._remove_checkpoints(keep=1)
         return answers
 
+    def _totals(self, question: Question) -> RDD:
+        totals = self.fixed.zip(self._state()).mapPartitions(lambda blocks: [question.measure(blocks)])
+        if question.complete:
+            totals = self.kept[-1].zip(_one_by_one(totals)).map(lambda both: question.complete(*both))
+        if question.is_kept:
+            self.kept.append(totals := _cached(totals))
+        return totals
+
     def _state(self) -> RDD:
         steps, self.steps = self.steps, []
         if steps:
@@ -152,14 +177,18 @@ class _JobRows:
         return self.states[-1]
 
     def _release(self, keep: int) -> None:
-        while len(self.states) > keep:
-            self.states.pop(0).unpersist()
+        for chain in (self.states, self.kept):
+            while len(chain) > keep:
+                chain.pop(0).unpersist()
+
+    def _remove_checkpoints(self, keep: int) -> None:
         while len(self.checkpoints) > keep:
             if written := self.checkpoints.pop(0).getCheckpointFile():
                 filesystem.remove_own(self.spark, written)
 
     def close(self) -> None:
         self._release(keep=0)
+        self._remove_checkpoints(keep=0)
         self.fixed.unpersist()
 
 

@@ -175,12 +175,15 @@ def test_a_fold_model_depends_only_on_its_training_rows(spark, monkeypatch):
     assert scores_of(together, table) == approx(scores_of(alone, table), rel=1e-9)
 
 
-def test_a_fit_survives_losing_its_cached_rows_and_releases_them(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("name", "settings"), [("gradientboost_reg", {"n_trees": 10}), ("newtonboost_reg", {"n_trees": 2, "max_depth": 4})]
+)
+def test_a_fit_survives_losing_its_cached_rows_and_releases_them(spark, monkeypatch, name, settings):
     def cached_rdds():
         return spark.sparkContext._jsc.getPersistentRDDs()
 
     before = set(cached_rdds())
-    expected, *_ = fit(spark, "gradientboost_reg", n_trees=10)
+    expected, *_ = fit(spark, name, **settings)
     assert set(cached_rdds()) <= before
 
     ask = lockstep._JobRows.ask
@@ -193,7 +196,7 @@ def test_a_fit_survives_losing_its_cached_rows_and_releases_them(spark, monkeypa
     monkeypatch.setattr(gang, "MAX_TASKS", 0)
     monkeypatch.setattr(lockstep._JobRows, "ask", ask_after_loss)
     monkeypatch.setattr(lockstep, "MOVES_PER_CHECKPOINT", 2)
-    model, *_ = fit(spark, "gradientboost_reg", n_trees=10)
+    model, *_ = fit(spark, name, **settings)
     assert model.nodes.tolist() == expected.nodes.tolist() and set(cached_rdds()) <= before
 
 
