@@ -1,9 +1,11 @@
 """The records of CSV files whose quoted values may hold line breaks, found by many tasks at once.
 
-Spark can cut a text file anywhere, but a task cannot tell whether its first line starts inside quotes. Under RFC 4180
-that depends only on whether the number of quotes before it is odd. So a first scan takes the parity of each split and
-counts its records under both assumptions, a running sum over the splits settles which one holds, and a second scan
-joins the lines into numbered records. Only the few records that cross a cut are shuffled.
+Spark can cut a text file anywhere, but a task cannot tell whether its first line starts inside quotes. So a first scan
+reads each split under both assumptions, and notes how many records it would hold and how it would end. Chaining those
+notes from the start of each file settles which assumption holds, and a second scan joins the lines into numbered
+records. Only the few records that cross a cut are shuffled.
+
+As in Spark's own reader, a quote opens a value only at the start of a field; elsewhere, as in ``70"``, it is text.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from foldwise.runtime import ship_package, stored
 # Files are spread over all cores, but in splits of no less than this.
 MIN_SPLIT_BYTES = 2**16
 _QUOTE, _COMMA = b'",'
-_SUMMARY = "file string, offset long, is_odd boolean, n_records array<long>, n_stray array<long>"
+_SUMMARY = "file string, offset long, ends_quoted array<boolean>, n_records array<long>"
 _PIECES = "record_no long, is_header boolean, text binary, is_whole boolean, offset long"
 
 
@@ -63,42 +65,50 @@ def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, in
     return ((split, map(itemgetter(1), own)) for split, own in groupby(all_runs, itemgetter(0)))
 
 
-def _read_quotes(lines: pa.Array, is_quoted: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whether each line, and last the next, starts inside quotes; which lines are blank; and the stray quotes.
+def _starts_quoted(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line, and last the next, starts inside quotes: if the first does not, and if it does.
 
-    A quote strays if it opens a value anywhere but at the start of a field. They are counted twice: as things are,
-    and as they would be if ``is_quoted`` were wrong.
+    A run of an even number of quotes changes nothing. An odd run closes an open value. If none is open, it opens one
+    at the start of a field and is text elsewhere; after such a run, no value is open under either assumption.
     """
     offsets = np.frombuffer(lines.buffers()[1], np.int32)[lines.offset :][: len(lines) + 1]
     content = np.frombuffer(lines.buffers()[2], np.uint8)
     quotes = offsets[0] + np.flatnonzero(content[offsets[0] : offsets[-1]] == _QUOTE)
-    may_open = np.isin(content[quotes - 1], (_COMMA, _QUOTE)) | (offsets[np.searchsorted(offsets, quotes)] == quotes)
-    n_stray = np.bincount((np.flatnonzero(~may_open) + is_quoted) % 2, minlength=2)
-    is_blank = pc.is_in(lines, pa.array([b"", b"\r"])).to_numpy(zero_copy_only=False)
-    return (np.searchsorted(quotes, offsets) + is_quoted) % 2 == 1, is_blank, n_stray
+    starts_line = offsets[np.searchsorted(offsets, quotes)] == quotes
+    runs = np.flatnonzero(starts_line | (np.diff(quotes, prepend=-2) > 1))
+    odd = runs[np.diff(runs, append=len(quotes)) % 2 == 1]
+    may_open = starts_line[odd] | (content[quotes[odd] - 1] == _COMMA)
+    last_closing = np.maximum.accumulate(np.append(0, np.where(may_open, 0, np.arange(1, len(odd) + 1))))
+    n_before = np.searchsorted(quotes[odd], offsets)
+    is_quoted = (n_before - last_closing[n_before]) % 2 == 1
+    return is_quoted, is_quoted ^ (last_closing[n_before] == 0)
+
+
+def _is_blank(lines: pa.Array) -> np.ndarray:
+    return pc.is_in(lines, pa.array([b"", b"\r"])).to_numpy(zero_copy_only=False)
 
 
 def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (file, offset), runs in _by_split(batches):
-        is_odd, counts = False, np.zeros((2, 2), np.int64)
+        is_open, n_records = [False, True], [0, 0]
         for lines in runs:
-            is_quoted, is_blank, n_stray = _read_quotes(lines, is_odd)
-            counts += np.bincount(is_quoted[:-1][~is_blank], minlength=2), n_stray
-            is_odd = bool(is_quoted[-1])
-        summary = {"file": file, "offset": offset, "is_odd": is_odd, "n_records": counts[0], "n_stray": counts[1]}
+            readings, is_blank = _starts_quoted(lines), _is_blank(lines)
+            for assumption in (False, True):
+                is_quoted = readings[is_open[assumption]]
+                n_records[assumption] += np.count_nonzero(~(is_quoted[:-1] | is_blank))
+                is_open[assumption] = bool(is_quoted[-1])
+        summary = {"file": file, "offset": offset, "ends_quoted": is_open, "n_records": n_records}
         yield pa.RecordBatch.from_pylist([summary])
 
 
 def _starts(summaries: Iterable[tuple]) -> dict[tuple[str, int], _Start] | None:
-    """How each split starts; nothing if a quote strays or is never closed."""
+    """How each split starts; nothing if a quote is never closed."""
     starts, n_rows = {}, 0
     for _, splits in groupby(sorted(summaries), itemgetter(0)):
         start = _Start(False, n_rows - 1, n_rows - 1)
-        for file, offset, is_odd, n_records, n_stray in splits:
-            if n_stray[start.is_quoted]:
-                return None
+        for file, offset, ends_quoted, n_records in splits:
             starts[file, offset] = start
-            start = _Start(start.is_quoted != is_odd, start.record_no + n_records[start.is_quoted], start.header_no)
+            start = _Start(ends_quoted[start.is_quoted], start.record_no + n_records[start.is_quoted], start.header_no)
         if start.is_quoted:
             return None
         n_rows = max(n_rows, start.record_no)
@@ -109,7 +119,7 @@ def _pieces(runs: Iterator[pa.Array], offset: int, start: _Start) -> Iterator[pa
     """A split's records. Of one that reaches beyond a run of lines, the part within it is not ``is_whole``."""
     is_open, record_no = start.is_quoted, start.record_no
     for run_no, lines in enumerate(runs):
-        is_quoted, is_blank, _ = _read_quotes(lines, is_open)
+        is_quoted, is_blank = _starts_quoted(lines)[is_open], _is_blank(lines)
         bounds = np.union1d(np.flatnonzero(~is_quoted), [0, len(lines)])
         is_new, is_ended = ~is_quoted[bounds[:-1]], ~is_quoted[bounds[1:]]
         is_kept = ~(is_new & is_blank[bounds[:-1]])
@@ -122,7 +132,7 @@ def _pieces(runs: Iterator[pa.Array], offset: int, start: _Start) -> Iterator[pa
 
 
 def read_records(spark: SparkSession, path: str) -> Records | None:
-    """The records of the files, in the order of their paths, without blank lines; None if the quoting is irregular.
+    """The records of the files, in the order of their paths, without blank lines; None if a quote is never closed.
 
     They are stored in the shared folder, so later scans need no Python.
     """

@@ -64,9 +64,8 @@ def read_csv(
     an error. Without a schema, one more scan infers the types of the columns that ``needs_type`` picks; the others
     stay text. If the files lack ``id_column``, it is added with numbers that rise with their records.
 
-    A file that is large beside a core's share of the work is split between tasks, unless it has quotes in the
-    middle of unquoted values. Turn ``multiline`` off if no value holds a line break, which saves the two scans that
-    find the records of such a file.
+    A file that is large beside a core's share of the work is split between tasks, unless it ends inside quotes. Turn
+    ``multiline`` off if no value holds a line break, which saves the two scans that find the records of such a file.
     """
     table = None
     if multiline and _has_outsized_file(spark, path) and (records := csv_records.read_records(spark, path)):
@@ -84,7 +83,7 @@ def read_numbered_csv(
     if name.lower() in map(str.lower, scan.columns):
         raise ValueError(f"{path} already has a column {name!r}")
     if not (records := csv_records.read_records(spark, path)):
-        raise ValueError(f"{path} has a quote that is never closed or stands inside an unquoted value")
+        raise ValueError(f"{path} has a quote that is never closed")
     return _with_inferred_types(_parsed(records, scan, name), needs_type)
 
 

@@ -3,7 +3,10 @@
 import csv
 import random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from foldwise import train_folds
 from foldwise.plans.folding import fold_by_position, fold_files
@@ -59,12 +62,31 @@ def test_files_follow_each_other_and_blank_lines_are_no_records(spark, tmp_path,
         read_numbered_csv(spark, str(tmp_path), "position")
 
 
-def test_irregular_quotes_are_left_to_one_task(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_WHOLE_FILE_BYTES", 0)
-    (path := tmp_path / "inches.csv").write_text('id,height\n1,70"\n2,68"\n')
-    assert csv_records.read_records(spark, str(path)) is None
-    assert read_csv(spark, str(path)).collect() == [(1, '70"'), (2, '68"')]
-    with pytest.raises(ValueError, match="inside an unquoted value"):
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_quotes_inside_values_are_read_as_by_one_task(spark, tmp_path, split_every, ending):
+    fields = ['70"', 'a""b', 'say "hi"', ' "x', '"a"b', '"a"b"c', '"a" "b', '"a,"', '"\n"', '"x"",\n""y"', '""', ""]
+    draw, path = random.Random(0), tmp_path / "inches.csv"
+    records = [",".join([str(at), *draw.choices(fields, k=2), "end"]) for at in range(150)]
+    path.write_bytes(ending.join(["id,height,note,last", *records]).encode())
+    expected = read_csv(spark, str(path)).collect()
+    assert len(expected) == 150 and '70"' in {row.height for row in expected}
+    split_every(400)
+    assert sorted(read_numbered_csv(spark, str(path), "position").collect()) == [(*row, row.id) for row in expected]
+
+
+@given(st.text('",a\n'))
+def test_records_start_where_the_standard_library_starts_them(text):
+    lines = text.split("\n")
+    reader = csv.reader([f"{line}\n" for line in [*lines, "after"]])
+    starts = {0, *(reader.line_num for _ in reader)}
+    unquoted, quoted = csv_records._starts_quoted(pa.array(lines, pa.binary()))
+    assert unquoted.tolist() == [at not in starts for at in range(len(lines) + 1)]
+    assert quoted.tolist() == csv_records._starts_quoted(pa.array(['"', *lines], pa.binary()))[0][1:].tolist()
+
+
+def test_a_quote_that_is_never_closed_is_refused(spark, tmp_path):
+    (path := tmp_path / "open.csv").write_text('id,note\n1,"a\n2,b\n')
+    with pytest.raises(ValueError, match="never closed"):
         read_numbered_csv(spark, str(path), "position")
 
 
