@@ -25,6 +25,7 @@ _lock = threading.RLock()
 _applications_with_package: set[str] = set()
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_running_writes: dict[SparkSession, tuple[int, str]] = {}
 
 
 def get_session(app_name: str = "foldwise") -> SparkSession:
@@ -99,15 +100,29 @@ def stored(
     """
     spark = table.sparkSession
     path = path or _table_path(spark)
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(spark):
         table.write.parquet(path, compression=compression, partitionBy=partition_by)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
     return spark.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this option only per session, so the last of several overlapping writes puts its value back."""
+    with _lock:
+        n_writes, earlier = _running_writes.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _running_writes[spark] = n_writes + 1, earlier
+    try:
+        yield
+    finally:
+        with _lock:
+            n_writes, _ = _running_writes.pop(spark)
+            if n_writes > 1:
+                _running_writes[spark] = n_writes - 1, earlier
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def stored_steps(table: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Applies steps in turn and stores each result, which is removed as soon as the next one is written."""
     spark, earlier = table.sparkSession, None

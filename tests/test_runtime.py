@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from foldwise import filesystem
+from foldwise import filesystem, runtime
 from foldwise.runtime import materialize, shared_folder, stored_steps
 
 
@@ -37,3 +37,13 @@ def test_stored_steps_leave_only_their_last_result(spark):
     result = stored_steps(spark.range(3), [doubled] * 3)
     assert sorted(result.collect()) == [(0,), (8,), (16,)]
     assert len(set(filesystem.list_names(spark, folder)) - before) == 1
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    before = spark.conf.get(runtime._SHUFFLE_CLEANUP)
+    first, second = runtime._freeing_shuffles(spark), runtime._freeing_shuffles(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(runtime._SHUFFLE_CLEANUP) == "true"
+    assert spark.conf.get(runtime._SHUFFLE_CLEANUP) == before == "false"
