@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.llm.documents import document_key, let, text_or_empty, words
+from foldwise.llm.documents import let, text_or_empty, words
 from foldwise.operators.joins import attach, join_groups
 from foldwise.runtime import materialize, stored
 
@@ -56,14 +56,15 @@ SIGNALS = (
 class QualityRules:
     """A document needs ``min_words`` words, of which at most ``max_repeat_percent`` repeat, whatever its group.
 
-    Each signal must also lie within ``fence`` interquartile ranges of its group's quartiles. A source with fewer
-    than ``min_group`` documents in a language is judged by the merged sketches of that language.
+    Each signal must also lie within ``fence`` interquartile ranges of its group's quartiles. A group's sketch is
+    merged with that of its whole language, which counts as ``language_weight`` documents. So a source's thresholds
+    move gradually from its language's to its own as it grows.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     fence: float = 3.0
-    min_group: int = 100
+    language_weight: int = 50
     signals: Sequence[Signal] = SIGNALS
 
 
@@ -75,32 +76,29 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), history
     rules. Repeated rows each count in the sketches. ``history`` holds ``signal_sketches`` of earlier documents to
     be merged in. Texts of any length are measured whole.
     """
-    return _verdicts(docs, rules, history).select("document.doc_id", "*").drop("document")
+    return _verdicts(docs, F.col("doc_id"), rules, history)
 
 
 def drop_low_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), history: DataFrame | None = None
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps."""
-    verdicts = _verdicts(docs, rules, history)
-    rejected = verdicts.where(~F.col("kept")).select(F.struct("document", "lang", "source").alias("key"))
-    key = F.struct(document_key().alias("document"), "lang", "source")
-    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(rejected, "key", "left_anti").select("row.*")
+    """The rows that ``judge_quality`` keeps. They are stored with their measurements, to save a shuffle."""
+    return _verdicts(docs, F.struct("*").alias("row"), rules, history).where("kept").select("row.*")
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules, history: DataFrame | None) -> DataFrame:
+def _verdicts(docs: DataFrame, carried: Column, rules: QualityRules, history: DataFrame | None) -> DataFrame:
     counts = F.inline_outer(F.array(measurements(text_or_empty())))
-    measured = stored(docs.select(document_key().alias("document"), "lang", "source", counts))
+    measured = stored(docs.select(carried, "lang", "source", counts, F.monotonically_increasing_id().alias("salt")))
     sketches = signal_sketches(measured, rules.signals)
     limits = thresholds(materialize(sketches if history is None else sketches.unionByName(history)), rules)
 
     group = F.struct("lang", "source").alias("group")
-    joined = attach(measured.select("*", group), limits.select(group, "limits"), ["group"], F.col("document"))
+    joined = attach(measured.select("*", group), limits.select(group, "limits"), ["group"], F.col("salt"))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     outliers = F.array_compact(F.array(*map(_name_if_outside, rules.signals)))
     judged = joined.select(*measured.columns, base_failed.alias("base_failed"), outliers.alias("outliers"))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0)).drop("salt")
 
 
 def _name_if_outside(signal: Signal) -> Column:
@@ -178,18 +176,7 @@ def signal_sketches(measured: DataFrame, signals: Sequence[Signal] = SIGNALS) ->
 
 def thresholds(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per ``lang`` and ``source``, the ``limits``: a ``low`` and a ``high`` value under each signal's name."""
-    own = _limits(sketches, ["lang", "source"], rules)
-    pooled = _limits(sketches, ["lang"], rules).select("lang", F.col("limits").alias("pooled"))
-    limits = F.when(F.col("n_documents") >= rules.min_group, F.col("limits")).otherwise(F.col("pooled"))
-    return join_groups(own, pooled, ["lang"]).select("lang", "source", limits.alias("limits"))
-
-
-def _limits(sketches: DataFrame, by: Sequence[str], rules: QualityRules) -> DataFrame:
-    merged = sketches.groupBy(*by, "signal", "bucket").agg(F.sum("count").alias("count"))
-    sketch = Window.partitionBy(*by, "signal")
-    ranked = merged.withColumns(
-        {"rank": F.sum("count").over(sketch.orderBy("bucket")), "total": F.sum("count").over(sketch)}
-    )
+    blended = sketches.unionByName(_shares_of_language(sketches, rules.language_weight))
 
     def fences(signal: Signal) -> Column:
         bucket = F.when(F.col("signal") == signal.name, F.col("bucket"))
@@ -199,4 +186,22 @@ def _limits(sketches: DataFrame, by: Sequence[str], rules: QualityRules) -> Data
         return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(signal.name)
 
     limits = F.struct(*map(fences, rules.signals))
-    return ranked.groupBy(*by).agg(F.max("total").alias("n_documents"), limits.alias("limits"))
+    return _ranked(blended, ["lang", "source"]).groupBy("lang", "source").agg(limits.alias("limits"))
+
+
+def _ranked(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The merged sketches of each group, with their ``total`` and the ``rank`` at which each bucket ends."""
+    merged = sketches.groupBy(*by, "signal", "bucket").agg(F.sum("count").alias("count"))
+    sketch = Window.partitionBy(*by, "signal")
+    return merged.withColumns(
+        {"rank": F.sum("count").over(sketch.orderBy("bucket")), "total": F.sum("count").over(sketch)}
+    )
+
+
+def _shares_of_language(sketches: DataFrame, weight: int) -> DataFrame:
+    """For every source, the sketch of its language thinned to ``weight`` documents at evenly spaced ranks."""
+    count = F.expr(f"{weight:d} * rank div total - {weight:d} * (rank - count) div total")
+    thinned = _ranked(sketches, ["lang"]).withColumn("count", count).where(F.col("count") > 0)
+    shares = thinned.groupBy("lang").agg(F.collect_list(F.struct("signal", "bucket", "count")).alias("buckets"))
+    sources = sketches.select("lang", "source").distinct()
+    return join_groups(sources, shares, ["lang"]).select("lang", "source", F.inline("buckets"))

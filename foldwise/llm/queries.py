@@ -146,13 +146,19 @@ signals AS (
         FROM measured WHERE n_words > 0
     )
 ),
+blended AS (
+    SELECT doc_id, lang, source, signal, least_spread, ratio, bucket FROM signals
+    UNION ALL BY NAME
+    SELECT sources.lang, source, signal,
+        unnest([buckets[(step * len(buckets) + 49) // 50] FOR step IN range(1, 51)]) AS bucket
+    FROM (SELECT DISTINCT lang, source FROM signals) sources
+    JOIN (SELECT lang, signal, list(bucket ORDER BY bucket) AS buckets FROM signals GROUP BY ALL) pooled
+    ON sources.lang IS NOT DISTINCT FROM pooled.lang
+),
 fenced AS (
     SELECT *, 3 * greatest(quartiles[2] - quartiles[1], least_spread) AS margin
-    FROM (
-        SELECT *, CASE WHEN count(*) OVER own >= 100 THEN quantile_disc(bucket, [0.25, 0.75]) OVER own
-            ELSE quantile_disc(bucket, [0.25, 0.75]) OVER pooled END AS quartiles
-        FROM signals WINDOW own AS (PARTITION BY lang, source, signal), pooled AS (PARTITION BY lang, signal)
-    )
+    FROM (SELECT *, quantile_disc(bucket, [0.25, 0.75]) OVER (PARTITION BY lang, source, signal) quartiles FROM blended)
+    WHERE doc_id IS NOT NULL
 ),
 outliers AS (
     SELECT doc_id FROM fenced WHERE ratio > quartiles[2] + margin OR signal = 1 AND ratio < quartiles[1] - margin

@@ -1,10 +1,12 @@
+import math
+import random
 from collections import Counter
 
 from foldwise.llm.quality import QualityRules, drop_low_quality, judge_quality, signal_sketches
 from tests.llm.builders import CLASHING, ODD_ROWS, corpus, in_order, numbered, prose, words_of
 
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
-RULES = QualityRules(min_group=20)
+RULES = QualityRules(language_weight=20)
 
 
 def plain_counts(text):
@@ -17,6 +19,31 @@ def plain_counts(text):
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), n_repeated, failed
 
 
+def plain_signals(text):
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeated, _ = plain_counts(text)
+    n_lines = sum(bool(words_of(line)) for line in text.split("\n"))
+    return word_chars / n_words, n_symbols / n_words, n_dup_lines / n_lines, n_repeated / n_words
+
+
+def plain_verdicts(rows, weight):
+    signals = {row: plain_signals(row[1]) for row in rows if words_of(row[1])}
+
+    def buckets(number, group):
+        values = [signals[row][number] for row in rows if row in signals and row[2:][: len(group)] == group]
+        return sorted(value and 1.02 ** math.ceil(math.log(value, 1.02)) for value in values)
+
+    def is_within(row, number, least_spread):
+        language = buckets(number, row[2:3])
+        borrowed = [language[-(-step * len(language) // weight) - 1] for step in range(1, weight + 1)]
+        blended = sorted(buckets(number, row[2:]) + borrowed)
+        lower, upper = (blended[math.ceil(share * len(blended)) - 1] for share in (0.25, 0.75))
+        margin = 3 * max(upper - lower, least_spread)
+        return (0 if number else lower - margin) <= signals[row][number] <= upper + margin
+
+    spreads = list(enumerate([0.5, 0.05, 0.1, 0.1]))
+    return [not plain_counts(row[1])[-1] and all(is_within(row, *own) for own in spreads) for row in rows]
+
+
 def with_symbols(seed):
     return prose(seed, 100).replace("w", "$")
 
@@ -44,6 +71,23 @@ def test_thresholds_follow_the_source_or_else_its_language(spark, no_broadcasts)
     assert in_order(kept) == in_order((*row, *CLASHING) for row in expected)
 
 
+def test_verdicts_equal_brute_force_for_sources_of_any_size(spark):
+    draw, rows = random.Random(0), list(ODD_ROWS)
+    groups = [("en", "web", 150, 2), ("en", "wiki", 30, 12), ("en", None, 3, 40), (None, "x", 9, 9)]
+    for lang, source, size, n_symbols in groups:
+        texts = [prose(seed, 70).replace("w", "#", int(n_symbols * draw.lognormvariate(0, 1))) for seed in range(size)]
+        rows += numbered([text + "\nmenu" * int(draw.expovariate(0.6)) for text in texts], lang, source, len(rows))
+    expected = plain_verdicts(rows, RULES.language_weight)
+    assert 3 < expected[len(ODD_ROWS) :].count(False) < 40
+    found = judge_quality(corpus(spark, rows), RULES).select("doc_id", "kept").collect()
+    assert in_order(found) == in_order((row[0], kept) for row, kept in zip(rows, expected))
+
+
+def test_texts_are_not_shuffled(spark):
+    kept = drop_low_quality(corpus(spark, ODD_ROWS))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sketches_of_earlier_documents_are_merged_in(spark):
     earlier = judge_quality(corpus(spark, numbered([prose(seed, 100) for seed in range(30)])), RULES)
     delivery = corpus(spark, numbered([with_symbols(0)]))
