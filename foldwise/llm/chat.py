@@ -2,9 +2,9 @@
 
 A template declares the markers, the roles to learn from, and a finite-state machine whose state is the role that
 spoke last. The machine checks every turn and emits its segments, each with a loss flag. A long conversation is
-handled in parts, each of which starts in the state that the part before it ended in. Only rows with equal or null
-turn numbers must share a part, and only ``whole_conversations`` joins all parts into one row. Everything runs as
-DataFrame operations.
+handled in parts, each of which starts in the state that the part before it ended in. Parts are of bounded size
+whatever the turn numbers are, and only ``whole_conversations`` joins them into one row. Everything runs as DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.documents import let, text_or_empty
+from foldwise.operators.joins import attach
+from foldwise.runtime import stored
 
 _NEXT_ROLES = {
     "system": ("user",),
@@ -108,7 +110,7 @@ class ChatTemplate:
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 256) -> DataFrame:
-    """Formats rows of ``conv_id``, ``turn``, ``role`` and ``text``, one row per ``part_turns`` turn numbers.
+    """Formats rows of ``conv_id``, ``turn``, ``role`` and ``text`` in parts of at most ``part_turns`` turns.
 
     Each row has ``conv_id``, ``part`` (from 0), ``is_last``, ``n_turns``, ``segments``, ``misplaced`` (the places,
     from 0 in the whole conversation, of the turns that the machine does not allow) and ``is_complete`` (the
@@ -116,16 +118,19 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     caller's choice.
 
     Rows are ordered by turn, null last, then by role and text; repeated rows are all kept. A null role or text is
-    empty, and the rows with a null ``conv_id`` are one conversation. Other columns are ignored.
+    empty, and the rows with a null ``conv_id`` are one conversation. Other columns are ignored. Where equal or null
+    turn numbers overfill a part, the places at which it is cut may vary between runs, but never the order.
     """
     if part_turns < 1:
         raise ValueError("part_turns must be positive")
+    piece = F.lit(0).cast("long").alias("piece")
     rows = turns.select(
-        F.struct("conv_id", F.floor(F.col("turn") / part_turns).alias("stretch")).alias("place"),
+        F.struct("conv_id", F.floor(F.col("turn") / part_turns).alias("stretch"), piece).alias("place"),
         "turn",
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
+    rows = _cut_crowded(rows, part_turns)
     ordered = rows.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
 
     def misplaced(roles: Column) -> Column:
@@ -146,12 +151,26 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     )
 
 
+def _cut_crowded(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Cuts the places that hold too many rows into pieces, by a sort that spreads even equal rows over many tasks."""
+    crowded = rows.groupBy("place").count().where(F.col("count") > part_turns)
+    if crowded.isEmpty():
+        return rows
+    # Both numberings are stored, since a retried task could number its rows differently.
+    copies = stored(rows.withColumn("copy", F.monotonically_increasing_id()))
+    marked = attach(copies, crowded, ["place"], F.col("copy"))
+    in_order = marked.where(F.col("count").isNotNull()).orderBy(*copies.columns)
+    numbered = stored(in_order.withColumn("piece", F.expr(f"monotonically_increasing_id() div {part_turns:d}")))
+    cut = numbered.withColumn("place", F.col("place").withField("piece", F.col("piece")))
+    return marked.where(F.col("count").isNull()).select(*rows.columns).union(cut.select(*rows.columns))
+
+
 def _entry_states(rows: DataFrame) -> DataFrame:
     """Hands the machine's state from part to part, on one short row for each."""
     ends = rows.groupBy("place").agg(
         F.count("*").alias("n_turns"), F.max(F.struct("turn", "role")).role.alias("exit_state")
     )
-    in_order = Window.partitionBy("place.conv_id").orderBy(F.asc_nulls_last("place.stretch"))
+    in_order = Window.partitionBy("place.conv_id").orderBy(F.asc_nulls_last("place.stretch"), "place.piece")
     return ends.withColumns(
         {
             "part": F.row_number().over(in_order) - 1,

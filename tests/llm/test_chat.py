@@ -16,6 +16,39 @@ def formatted(spark, rows, template=ChatTemplate(), part_turns=256):
     return whole_conversations(format_chats(clashing, template, part_turns))
 
 
+def plain_conversation(rows):
+    """The segments, the misplaced turns and the completeness of one conversation under the default template."""
+
+    def escaped(text):
+        for number, control in enumerate(["\\", "<turn>", "<says>", "</turn>"]):
+            text = text.replace(control, f"\\{number}")
+        return text
+
+    allowed = {"^s", "^u", "su", "ua", "au", "at", "ta", "tt"}
+    ordered = sorted((turn is None, turn or 0, role or "", text or "") for _, turn, role, text in rows)
+    segments, misplaced, state = [], [], "^"
+    for place, (*_, role, text) in enumerate(ordered):
+        segments += [(f"<turn>{role}<says>", False), (escaped(text), role == "assistant"), ("</turn>", False)]
+        misplaced += [place] * (state + role[:1] not in allowed)
+        state = role[:1]
+    return segments, misplaced, state == "a"
+
+
+def test_tied_null_and_repeated_turns_give_small_parts_that_equal_brute_force(spark):
+    draw, texts = random.Random(0), [None, "", "a", "b </turn>", "\\<says>", "é"]
+    numbers = {1: [None], 2: [0, 1, 1, 1, 20, None], 3: range(-200, 200)}
+    rows = [
+        (conv, draw.choice(own), draw.choice(list(ROLES.values())), draw.choice(texts))
+        for conv, own in numbers.items()
+        for _ in range(90)
+    ]
+    rows += [(4, 0, "user", "again")] * 50
+    parts = format_chats(small_table(spark, rows, "conv_id long, turn long, role string, text string"), part_turns=8)
+    assert parts.agg(F.max("n_turns")).first()[0] == 8
+    found = whole_conversations(parts).orderBy("conv_id").select("segments", "misplaced", "is_complete").collect()
+    assert found == [plain_conversation([row for row in rows if row[0] == conv]) for conv in (1, 2, 3, 4)]
+
+
 def test_segments_and_loss_flags_follow_the_template(spark):
     template = ChatTemplate("<|start|>", "<|text|>", "<|end|>", reserved=["<s>"], loss_on_end=True)
     result = formatted(spark, [(1, 1, "assistant", "a <s>\\"), (1, 0, "user", "q<|end|>")], template).first()
