@@ -11,6 +11,8 @@ from foldwise.llm.documents import let
 
 # By Hoeffding's bound, counts further from the mean than this many square roots have a chance below 1e-21.
 _REACH = 5.0
+# Appending to an array copies it, so kinds are drawn in bundles of this many.
+KINDS_PER_BUNDLE = 256
 
 
 def _gumbel(*keys: Column) -> Column:
@@ -41,8 +43,23 @@ def hypergeometric(pool: Column, marked: Column, drawn: Column, key: Column) ->
 
 
 def multivariate_hypergeometric(counts: Column, drawn: Column, key: Column) -> Column:
-    """How many items of each kind are among those ``drawn`` without replacement, given the ``counts`` of the kinds."""
+    """How many items of each kind are among those ``drawn`` without replacement, given the ``counts`` of the kinds.
 
+    The draw is first divided among bundles of kinds and then within each bundle, which follows the same law.
+    """
+
+    def bundled(own: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(own), F.lit(1)), F.lit(KINDS_PER_BUNDLE))
+        return F.transform(firsts, lambda first: F.slice(own, first, KINDS_PER_BUNDLE))
+
+    def divided(bundles: Column) -> Column:
+        shares = _kind_by_kind(F.transform(bundles, array_total), drawn, key)
+        return F.transform(shares, lambda share, at: _kind_by_kind(bundles[at], share, F.xxhash64(key, -1 - at)))
+
+    return F.flatten(let(let(counts, bundled), divided))
+
+
+def _kind_by_kind(counts: Column, drawn: Column, key: Column) -> Column:
     def state(pool: Column, wanted: Column, taken: Column) -> Column:
         return F.struct(pool.alias("pool"), wanted.alias("wanted"), taken.alias("taken"))
 

@@ -53,7 +53,8 @@ class Mixture:
         The shard's number is put in ``shard_column`` if one is named, in place of any column of that name.
         """
         drawn = self.documents.select("row", "size", "lot", F.inline("draws"))
-        shuffled = drawn.repartition("shard").sortWithinPartitions("shard", F.xxhash64("lot", "epoch"))
+        dealt = drawn.repartitionById(shuffle_partitions(drawn.sparkSession), F.col("shard").cast("int"))
+        shuffled = dealt.sortWithinPartitions("shard", F.xxhash64("lot", "epoch"))
         words_with_spacing = F.split("row.text", r"(?<=\S)(?=\s)")
         shortened = F.array_join(F.slice(words_with_spacing, 1, F.col("words").cast("int")), "")
         text = F.when(F.col("words") < F.col("size"), shortened).otherwise(F.col("row.text"))

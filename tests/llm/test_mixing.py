@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from foldwise.llm import mixing
+from foldwise.llm import hypergeometric, mixing
 from foldwise.llm.hypergeometric import multivariate_hypergeometric
 from foldwise.llm.mixing import mix_sources, split_quotas
 from foldwise.runtime import small_table
@@ -74,7 +74,9 @@ def test_the_tree_deals_every_draw_once_into_equal_shards(spark):
     assert sorted(sizes) == list(range(77)) and set(sizes.values()) == {129, 130}
 
 
-def test_draws_follow_the_multivariate_hypergeometric_law(spark):
+@pytest.mark.parametrize("kinds_per_bundle", [2, 3, 256])
+def test_draws_follow_the_multivariate_hypergeometric_law(spark, monkeypatch, kinds_per_bundle):
+    monkeypatch.setattr(hypergeometric, "KINDS_PER_BUNDLE", kinds_per_bundle)
     counts, n_trials = [5, 0, 3, 2], 20_000
     draw = multivariate_hypergeometric(F.lit(counts).cast("array<long>"), F.lit(4).cast("long"), F.col("id"))
     seen = spark.range(n_trials).select(draw.alias("taken")).groupBy("taken").count().collect()
