@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 _NEW_FEATURES_PER_ROUND = 64
 _SWEEPS_PER_ROUND = 10
-_MAX_ROUNDS = 40
+_MAX_ROUNDS = 400
 _TOLERANCE = 2e-3
 
 
@@ -26,10 +29,23 @@ class SparseMatrix:
         order = np.argsort(columns, kind="stable")
         return cls(shape[0], rows[order], values[order], np.searchsorted(columns[order], np.arange(shape[1] + 1)))
 
+    def beside(self, other: SparseMatrix) -> SparseMatrix:
+        """This matrix with the columns of the other after its own."""
+        rows, values = np.concatenate([self.rows, other.rows]), np.concatenate([self.values, other.values])
+        starts = np.append(self.column_starts, len(self.rows) + other.column_starts[1:])
+        return SparseMatrix(self.n_rows, rows, values, starts)
+
     def column(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         entries = slice(self.column_starts[number], self.column_starts[number + 1])
         return self.rows[entries], self.values[entries]
 
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        product = np.zeros(self.n_rows)
+        for number in np.flatnonzero(vector):
+            rows, values = self.column(number)
+            product[rows] += vector[number] * values
+        return product
+
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
         return np.diff(np.append(0.0, np.cumsum(self.values * vector[self.rows]))[self.column_starts])
 
@@ -39,16 +55,24 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    examples: SparseMatrix, labels: np.ndarray, differences: SparseMatrix, l1: float, l2: float
+    examples: SparseMatrix,
+    labels: np.ndarray,
+    differences: SparseMatrix,
+    l1: float,
+    l2: float,
+    start: tuple[np.ndarray, float] | None = None,
 ) -> tuple[np.ndarray, float]:
     """The weights w and bias that minimise the summed log loss + l1 |w| + l2 |w|² / 2 + |differences · w|² / 2.
 
     Coordinate descent runs on a working set, which the features of steepest gradient join round by round. The bias
-    has the L2 penalty too, which keeps it finite when there is only one class.
+    has the L2 penalty too, which keeps it finite when there is only one class. ``start`` is an earlier fit on the
+    leading columns.
     """
     weights = np.zeros(len(examples.column_starts) - 1)
     bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1.0)))
-    margins, gaps = np.full(len(labels), bias), np.zeros(differences.n_rows)
+    if start:
+        weights[: len(start[0])], bias = start
+    margins, gaps = bias + examples.times(weights), differences.times(weights)
 
     def improve(feature: int) -> float:
         (rows, _), (pairs, changes) = examples.column(feature), differences.column(feature)
@@ -64,7 +88,9 @@ def fit(
         gaps[pairs] += step * changes
         return abs(step)
 
-    for _ in range(_MAX_ROUNDS if len(labels) else 0):
+    if not len(labels):
+        return weights, bias
+    for _ in range(_MAX_ROUNDS):
         slopes = examples.transposed_times(sigmoid(margins) - labels) + differences.transposed_times(gaps)
         pull = np.abs(slopes) * (weights == 0)
         joining = np.argsort(-pull, kind="stable")[: max(_NEW_FEATURES_PER_ROUND, np.count_nonzero(weights))]
@@ -78,4 +104,6 @@ def fit(
             margins += step
         if largest_step < _TOLERANCE:
             break
+    else:
+        logger.warning("the fit stopped after %d rounds, with weights still moving by %.3g", _MAX_ROUNDS, largest_step)
     return weights, bias

@@ -6,13 +6,16 @@ change that this makes to the score. The weight then goes to the insults, and ne
 
 The model is a logistic regression on which words and stems a text has, so an insult counts as much in a long
 document as in a short one, and on which stems it has often. Spark counts the features and gathers the swaps over all
-labelled rows. The weights are fitted on a bounded sample, and scoring needs no shuffle.
+labelled rows. The weights are fitted on a bounded sample, beginning with the most telling features. Spark then takes
+the gradient of every other feature and hands over those that would lower the loss, until none is left, so the fit is
+that on all features. Scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -20,13 +23,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm import sparse_logistic
 from foldwise.llm.documents import slices, text_or_empty
 from foldwise.llm.sparse_logistic import SparseMatrix
-from foldwise.runtime import materialize, ship_package, stored, temporary_folder
+from foldwise.runtime import materialize, ship_package, stored, tidy_step
 
 # Neutral names of groups of people. Those in one row can stand for each other in a sentence.
 IDENTITY_TERMS = (
@@ -54,6 +57,11 @@ _BYTES_AT_ONCE = 2**23
 # The sieve of labelled ids has at most this many 64-bit words, however many labels there are.
 _SIEVE_WORDS = 2**19
 _RANKING_TASKS = 8
+# A gradient that exceeds the L1 penalty by less than this is within the precision of the fit.
+_GRADIENT_TOLERANCE = 0.01
+
+# The features that some swaps take from a sentence, those that they add, and the summed shares of those swaps.
+_Change = tuple[Sequence[str], Sequence[str], float]
 
 
 @dataclass(frozen=True)
@@ -61,13 +69,15 @@ class Training:
     """How the classifier is trained.
 
     ``counterfactual_weight`` is the price of a squared change in one sentence's logit, averaged over its swaps, in
-    units of one row's log loss; 0 gives a plain classifier. The ``max_features`` features that say most about the
-    label, over all labelled rows, are offered to the fit, which sees a repeatable sample of at most ``max_rows``.
+    units of one row's log loss; 0 gives a plain classifier. The fit sees a repeatable sample of at most
+    ``max_rows``. It begins with ``first_features`` features and takes in ``features_per_round`` more at a time; those
+    two settings change its speed, not its optimum.
     """
 
     counterfactual_weight: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
-    max_features: int = 20_000
+    first_features: int = 20_000
+    features_per_round: int = 1024
     max_rows: int = 50_000
     l1: float = 0.3
     l2: float = 0.05
@@ -129,15 +139,26 @@ def train_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxi
     usable = labelled.where(toxic.isin(0, 1)).select(
         F.make_valid_utf8(text_or_empty()).alias("text"), toxic.cast("int").alias("toxic")
     )
-    with temporary_folder(spark, "toxicity") as folder:
-        rows = stored(usable, folder)
+    with tidy_step(spark):
+        rows = stored(usable)
         n_rows, n_toxic = rows.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-        names = _telling_features(rows, (n_toxic + 1) / (n_rows + 2), training.max_features)
-        numbers = {name: number for number, name in enumerate(names)}
-        examples, labels = _sampled_examples(rows, n_rows, numbers, training.max_rows)
-        differences = _swap_differences(rows, numbers, training)
-    weights, bias = sparse_logistic.fit(examples, labels, differences, training.l1, training.l2)
-    return ToxicityModel({name: weight for name, weight in zip(names, weights.tolist()) if weight}, bias)
+        telling = _telling_features(rows, (n_toxic + 1) / (n_rows + 2), training.first_features)
+        return _fit(_Sample.of(rows, n_rows, training.max_rows), _count_swaps(rows, training), telling, training)
+
+
+def _fit(sample: _Sample, changes: Sequence[_Change], telling: Sequence[str], training: Training) -> ToxicityModel:
+    swapped = sorted({name for lost, gained, _ in changes for name in (*lost, *gained)})
+    names, fitted = list(dict.fromkeys([*telling, *swapped])), None
+    examples = sample.columns(names)
+    while True:
+        differences = _differences(changes, names, training.counterfactual_weight)
+        fitted = sparse_logistic.fit(examples, sample.labels, differences, training.l1, training.l2, fitted)
+        weights, bias = fitted
+        errors = sparse_logistic.sigmoid(bias + examples.times(weights)) - sample.labels
+        joining = sample.steepest(errors, names, training.l1 + _GRADIENT_TOLERANCE, training.features_per_round)
+        if not joining:
+            return ToxicityModel({name: weight for name, weight in zip(names, weights.tolist()) if weight}, bias)
+        names, examples = names + joining, examples.beside(sample.columns(joining))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +174,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch([list(in_any), list(in_any.values()), list(map(in_toxic.get, in_any))], schema)
 
 
-def _telling_features(rows: DataFrame, toxic_share: float, max_features: int) -> list[str]:
+def _telling_features(rows: DataFrame, toxic_share: float, count: int) -> list[str]:
     """The features whose odds of being in a toxic text differ most from those of the table."""
     counts = rows.mapInArrow(_count_features, "feature string, n_texts long, n_toxic long")
     totals = counts.groupBy("feature").agg(
@@ -161,31 +182,79 @@ def _telling_features(rows: DataFrame, toxic_share: float, max_features: int) ->
     )
     share = (F.col("n_toxic") + _PRIOR_TEXTS * toxic_share) / (F.col("n_texts") + _PRIOR_TEXTS)
     evidence = F.abs(F.log(share / (1 - share)) - math.log(toxic_share / (1 - toxic_share)))
-    rated = materialize(totals.where(F.col("n_texts") > 1).select("feature", evidence.alias("evidence")))
+    return _best_features(totals.where(F.col("n_texts") > 1), evidence, count)
+
+
+def _best_features(features: DataFrame, merit: Column, count: int) -> list[str]:
+    rated = materialize(features.select("feature", merit.alias("merit")))
     # Every task returns its own best features, so there are only a few tasks.
-    best = rated.coalesce(_RANKING_TASKS).orderBy(F.desc("evidence"), "feature").take(max_features)
+    best = rated.coalesce(_RANKING_TASKS).orderBy(F.desc("merit"), "feature").take(count)
     return [row.feature for row in best]
 
 
-def _sampled_examples(
-    rows: DataFrame, n_rows: int, numbers: Mapping[str, int], max_rows: int
-) -> tuple[SparseMatrix, np.ndarray]:
-    """The features and labels of at most ``max_rows`` rows, chosen by a hash of their text."""
+@dataclass(frozen=True)
+class _Sample:
+    """The rows that the fit sees. Their ``features`` stay in the ``table``; a row's number is the rank of its id."""
+
+    table: DataFrame
+    ids: pa.Array
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, n_rows: int, max_rows: int) -> _Sample:
+        """At most ``max_rows`` rows, chosen by a hash of their text."""
+        lot = F.shiftrightunsigned(F.xxhash64("text", "toxic"), 11) / 2.0**53
+        drawn = rows.withColumn("lot", lot).where(F.col("lot") * n_rows < max_rows)
+        numbered = drawn.withColumn("id", F.monotonically_increasing_id())
+        table = stored(numbered.mapInArrow(_with_features, "toxic int, lot double, id long, features array<string>"))
+        chosen = table.drop("features").orderBy("lot", "id").limit(max_rows).toArrow()
+        return cls(table.select("id", "features"), chosen["id"].combine_chunks(), chosen["toxic"].to_numpy() * 1.0)
+
+    def columns(self, names: Sequence[str]) -> SparseMatrix:
+        """Which rows have each of these features. Tasks send the gaps between their entries, compressed."""
+        ids, wanted = self.ids, pa.array(names, pa.string())
+
+        def gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row, features in _entries(batches, ids):
+                column = pc.index_in(features, wanted).fill_null(-1).to_numpy().astype(np.int64)
+                cells = np.sort((column * len(ids) + row)[column >= 0])
+                yield pa.record_batch({"gaps": [zlib.compress(np.diff(cells, prepend=0).tobytes(), 1)]})
+
+        parts = self.table.mapInArrow(gaps, "gaps binary").collect()
+        runs = (np.frombuffer(zlib.decompress(part.gaps), np.int64).cumsum() for part in parts)
+        column, row = np.divmod(np.sort(np.concatenate([np.zeros(0, np.int64), *runs])), max(len(ids), 1))
+        return SparseMatrix.of((len(ids), len(names)), row.astype(np.int32), column, np.ones(len(row), np.int8))
+
+    def steepest(self, errors: np.ndarray, known: Sequence[str], least: float, count: int) -> list[str]:
+        """Up to ``count`` features that are not ``known`` and whose rows' errors add up to more than ``least``."""
+        ids, skipped = self.ids, pa.array(known, pa.string())
+
+        def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row, features in _entries(batches, ids):
+                coded = features.dictionary_encode()
+                sums = np.bincount(coded.indices, errors[row], len(coded.dictionary)).astype(float)
+                found = pa.record_batch({"feature": coded.dictionary, "slope": sums})
+                yield found.filter(pc.invert(pc.is_in(coded.dictionary, skipped)))
+
+        sums = self.table.mapInArrow(slopes, "feature string, slope double").groupBy("feature")
+        # Rounding keeps the order of additions from deciding between equal features.
+        totals = sums.agg(F.round(F.abs(F.sum("slope")), 9).alias("slope"))
+        return _best_features(totals.where(F.col("slope") > least), F.col("slope"), count)
+
+
+def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in slices(batch["text"], _BYTES_AT_ONCE // 8):
+            features = [list(_features(_tokens(text))) for text in batch["text"][rows].to_pylist()]
+            yield batch[rows].drop_columns("text").append_column("features", pa.array(features, pa.list_(pa.string())))
 
-    @F.arrow_udf("array<int>")
-    def numbered(texts: pa.Array) -> pa.Array:
-        offered = frozenset(numbers)
-        known = (_features(_tokens(text.as_py())) & offered for text in texts)
-        return pa.array([sorted(map(numbers.get, features)) for features in known], pa.list_(pa.int32()))
 
-    lot = F.shiftrightunsigned(F.xxhash64("text", "toxic"), 11) / 2.0**53
-    drawn = rows.withColumn("lot", lot).where(F.col("lot") * n_rows < max_rows)
-    sample = materialize(drawn.select("lot", "toxic", numbered("text").alias("features")))
-    sample = sample.orderBy("lot").limit(max_rows).toArrow()
-    features = sample["features"].combine_chunks()
-    row_numbers, columns = pc.list_parent_indices(features).to_numpy(), pc.list_flatten(features).to_numpy()
-    matrix = SparseMatrix.of((len(sample), len(numbers)), row_numbers, columns, np.ones(len(columns), np.int8))
-    return matrix, sample["toxic"].to_numpy().astype(float)
+def _entries(batches: Iterator[pa.RecordBatch], ids: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The features of the rows with these ids, each with the place of its row among them."""
+    for batch in batches:
+        place = pc.index_in(batch["id"], ids)
+        features = batch["features"].filter(place.is_valid())
+        yield place.drop_null().take(pc.list_parent_indices(features)).to_numpy(), features.flatten()
 
 
 def swaps(text: str, alternatives: Mapping[str, Sequence[str]]) -> Iterator[tuple[set[str], set[str], float]]:
@@ -200,29 +269,32 @@ def swaps(text: str, alternatives: Mapping[str, Sequence[str]]) -> Iterator[tupl
                 yield original - swapped, swapped - original, 1 / len(alternatives[term])
 
 
-def _swap_differences(rows: DataFrame, numbers: Mapping[str, int], training: Training) -> SparseMatrix:
-    """One row per distinct change of features, scaled by its weight; their number depends only on the term list."""
+def _count_swaps(rows: DataFrame, training: Training) -> list[_Change]:
+    """The distinct changes that swaps make in all rows; their number depends only on the term list."""
     groups = training.identity_terms
     alternatives = {term: [other for other in group if other != term] for group in groups for term in group}
-    features = pa.list_(pa.int32())
+    features = pa.list_(pa.string())
     schema = pa.schema([("lost", features), ("gained", features), ("share", pa.float64()), ("count", pa.int64())])
 
-    def known(names: set[str]) -> tuple[int, ...]:
-        return tuple(sorted(numbers[name] for name in names if name in numbers))
-
     def count_swaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (swap for batch in batches for text in batch["text"] for swap in swaps(text.as_py(), alternatives))
-        counts = Counter((known(lost), known(gained), share) for lost, gained, share in found)
+        counts = Counter((tuple(sorted(lost)), tuple(sorted(gained)), share) for lost, gained, share in found)
         records = [dict(zip(schema.names, (*swap, count))) for swap, count in counts.items()]
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    counts = rows.mapInArrow(count_swaps, "lost array<int>, gained array<int>, share double, count long")
-    changes = sorted(counts.groupBy("lost", "gained", "share").sum("count").collect())
+    counts = rows.mapInArrow(count_swaps, "lost array<string>, gained array<string>, share double, count long")
+    totals = sorted(counts.groupBy("lost", "gained", "share").sum("count").collect())
+    return [(lost, gained, share * count) for lost, gained, share, count in totals]
+
+
+def _differences(changes: Sequence[_Change], names: Sequence[str], price: float) -> SparseMatrix:
+    """One row per change, scaled so that half its squared product with the weights is what the change costs."""
+    numbers = {name: number for number, name in enumerate(names)}
     entries = [
-        (row, feature, sign * math.sqrt(2 * training.counterfactual_weight * share * count))
-        for row, (lost, gained, share, count) in enumerate(changes)
+        (row, numbers[name], sign * math.sqrt(2 * price * weight))
+        for row, (lost, gained, weight) in enumerate(changes)
         for sign, changed in ((-1, lost), (1, gained))
-        for feature in changed
+        for name in changed
     ]
     row_numbers, columns, values = np.array(entries).reshape(-1, 3).T
-    return SparseMatrix.of((len(changes), len(numbers)), row_numbers.astype(int), columns.astype(int), values)
+    return SparseMatrix.of((len(changes), len(names)), row_numbers.astype(int), columns.astype(int), values)

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -34,6 +35,37 @@ def test_regularisation_removes_false_positives_on_neutral_mentions(spark):
     assert plain.logit("Elves are vile") < 0 < fair.logit("Elves are vile")
 
 
+def plain_features(words):
+    stems = [word[:4] for word in words if len(word) > 4]
+    often = [stem for stem in stems if stems.count(stem) >= max(2, 0.005 * len(words))]
+    return {*words, *(stem + "-" for stem in stems), *(stem + "+" for stem in often)}
+
+
+def test_the_model_is_the_optimum_over_all_features_however_few_it_begins_with(spark):
+    rows = [(text or "", toxic) for text, toxic in biased_rows() if toxic in (0, 1)]
+    model = trained(spark, rows, first_features=1, features_per_round=16)
+    present = [plain_features(re.findall(r"\w+", text.lower())) for text, _ in rows]
+    names = sorted(set().union(*present))
+    weights = np.array([model.weights.get(name, 0.0) for name in names])
+
+    def vector(features):
+        return np.array([name in features for name in names], float)
+
+    x = np.array(list(map(vector, present)))
+    scores = 1 / (1 + np.exp(-x @ weights - model.bias))
+    slopes = x.T @ (scores - [toxic for _, toxic in rows]) + 0.05 * weights
+    for words in (re.findall(r"\w+", sentence) for text, _ in rows for sentence in text.lower().split(".")):
+        for term in set(words) & set(GROUPS[0]):
+            for other in set(GROUPS[0]) - {term}:
+                swapped = [other if word == term else word for word in words]
+                change = vector(plain_features(swapped)) - vector(plain_features(words))
+                slopes += change * (change @ weights)
+    assert slopes[weights != 0] == approx(-0.3 * np.sign(weights[weights != 0]), abs=0.05)
+    assert abs(slopes).max() < 0.35 and set(INSULTS[:-1]) <= model.weights.keys()
+    found = model.score(corpus(spark, numbered([text for text, _ in rows]))).collect()
+    assert [score for _, score in found] == approx(scores)
+
+
 def test_a_bounded_sample_is_enough(spark):
     assert trained(spark, biased_rows(), max_rows=200).logit("Dwarves are rotten") > 0
 
