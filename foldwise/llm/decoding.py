@@ -73,12 +73,17 @@ _READABLE = re.compile(r"[\x00\t\n\r -~]{12}")
 _STANDARD_ALPHABET = str.maketrans("-_", "+/")
 # How compressed streams begin.
 _MAGIC = re.compile(r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01^\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xfd7zXZ\x00)")
+_LONGEST_MAGIC = 10
 _DECOMPRESSORS = {
     "gzip": partial(zlib.decompressobj, zlib.MAX_WBITS | 16),
     "zlib": zlib.decompressobj,
     "bzip2": bz2.BZ2Decompressor,
     "xz": partial(lzma.LZMADecompressor, memlimit=2**27),
 }
+COMPRESSIONS = tuple(_DECOMPRESSORS)
+# Streams are inflated this many bytes at a time, and cut after the last character that no secret or escape can hold.
+CHUNK_BYTES = 2**20
+_UP_TO_LAST_CUT = re.compile(rf".*(?:[,<>()\[\]{{}}]|[a-z] (?=[a-z])|{_PASSAGE_END.pattern})", re.DOTALL)
 
 
 def unescaped(text: str) -> Iterator[Decoded]:
@@ -138,14 +143,37 @@ def _base64_source(origin: int, start: int, end: int) -> Span:
     return origin + 4 * start // 3, origin - (-4 * end // 3)
 
 
-def decompressed(text: str, max_length: int) -> Iterator[Decoded]:
-    """Up to ``max_length`` bytes of every intact compressed stream. Any part of one maps to the whole stream."""
+def decompressed(text: str, max_length: Callable[[], int]) -> Iterator[Iterator[Decoded]]:
+    """Every compressed stream as chunks that can be searched apart. Any part of one maps to the whole stream.
+
+    A stream is read as far as it is intact, or until a chunk that cannot be cut has grown beyond ``max_length()``.
+    """
     content = memoryview(text.encode("latin-1", "replace"))
-    for magic in _MAGIC.finditer(text):
-        decompressor = _DECOMPRESSORS[magic.lastgroup]()
+    return (_chunks(magic.lastgroup, content, magic.start(), max_length) for magic in _MAGIC.finditer(text))
+
+
+def _chunks(encoding: str, content: memoryview, start: int, max_length: Callable[[], int]) -> Iterator[Decoded]:
+    decompressor, unread, pending, end = _DECOMPRESSORS[encoding](), content[start:], "", None
+    may_cut = True
+
+    def chunk(text: str) -> Decoded:
+        return Decoded(encoding, text, lambda *_: (start, end))
+
+    while len(pending) <= max_length():
         try:
-            inflated = decompressor.decompress(content[magic.start() :], max_length)
+            inflated = decompressor.decompress(unread, min(CHUNK_BYTES, max_length() + 1))
         except (zlib.error, lzma.LZMAError, OSError):
-            continue
-        stream = magic.start(), len(text) - len(decompressor.unused_data)
-        yield Decoded(magic.lastgroup, inflated.decode("latin-1"), lambda _start, _end, stream=stream: stream)
+            break
+        # A stream of several chunks is taken to reach to the end of its layer, as its own end is not yet known.
+        end = end or len(content) - len(decompressor.unused_data)
+        unread, pending = getattr(decompressor, "unconsumed_tail", b""), pending + inflated.decode("latin-1")
+        if decompressor.eof or not inflated:
+            break
+        fresh = max(len(pending) - len(inflated) - _LONGEST_MAGIC, 0)
+        # A stream within this one may hold any byte, so it must stay in one piece.
+        may_cut = may_cut and not _MAGIC.search(pending, fresh)
+        if may_cut and (head := _UP_TO_LAST_CUT.match(pending, fresh)):
+            yield chunk(pending[: head.end()])
+            pending = pending[head.end() :]
+    if pending:
+        yield chunk(pending)

@@ -2,14 +2,15 @@
 
 A worklist starts with the text itself. Every layer is scanned and then unwrapped in all the ways that apply, until
 no new layer turns up. A layer that was already seen at the same place is skipped, which ends cycles. What is found
-in a layer is mapped back, through all layers above it, to a span of the document. No row is shuffled.
+in a layer is mapped back, through all layers above it, to a span of the document. Compressed streams join the
+worklist a chunk at a time, so they are never held whole. No row is shuffled.
 """
 
 from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -38,6 +39,8 @@ OPAQUE = "opaque"
 KINDS = (*(kind for kind, _, _ in RULES), OPAQUE)
 # A document may unfold into this many characters, and this many more for each of its own.
 UNFOLD_BASE, UNFOLD_FACTOR = 2**23, 64
+# No deflate stream inflates to more than this many times its size.
+DEFLATE_FACTOR = 1032
 
 _SECRETS_DDL = "array<struct<kind: string, start: int, end: int, encodings: array<string>>>"
 _SECRETS = pa.list_(
@@ -71,42 +74,75 @@ class _Layer:
                 if end - start >= min_length:
                     yield self.secret(kind, start, end)
 
-    def inner_layers(self, max_length: int) -> Iterator[_Layer]:
+    def inner_layers(self) -> Iterator[_Layer]:
+        for found in (decoding.unescaped(self.text), decoding.from_base64(self.text)):
+            yield from self._below(found)
+
+    def streams(self, max_length: Callable[[], int]) -> Iterable[Iterator[_Layer]]:
         # Compressed bytes cannot stand in a document unless something else encodes them.
-        streams = decoding.decompressed(self.text, max_length) if self.steps else ()
-        for found in (decoding.unescaped(self.text), decoding.from_base64(self.text), streams):
-            yield from (_Layer(step.text, (*self.steps, step)) for step in found if step.text)
+        return map(self._below, decoding.decompressed(self.text, max_length)) if self.steps else ()
+
+    def _below(self, steps: Iterator[decoding.Decoded]) -> Iterator[_Layer]:
+        return (_Layer(step.text, (*self.steps, step)) for step in steps if step.text)
+
+    @property
+    def is_first_inflation(self) -> bool:
+        """Whether this is a chunk of a deflate stream that lies in no other stream. The format bounds their sum."""
+        *outer, own = (step.encoding for step in self.steps)
+        return own in ("gzip", "zlib") and set(outer).isdisjoint(decoding.COMPRESSIONS)
+
+
+class _Worklist:
+    """The layers of one text, outermost first. A stream's next chunk is inflated only when nothing else is waiting."""
+
+    def __init__(self, text: str, unfold_base: int):
+        self.waiting, self.streams = deque([_Layer(text)]), []
+        self.seen = {(hash(text), len(text), 0, len(text))}
+        self.allowance = unfold_base + UNFOLD_FACTOR * len(text)
+        self.deflate_allowance = DEFLATE_FACTOR * len(text)
+        self.opaque: list[Secret] = []
+
+    def __iter__(self) -> Iterator[_Layer]:
+        while self.waiting or self.streams:
+            if self.waiting:
+                yield (layer := self.waiting.popleft())
+                for inner in layer.inner_layers():
+                    self._admit(inner)
+                self.streams += layer.streams(lambda: self.allowance)
+            elif not ((chunk := next(self.streams[-1], None)) and self._admit(chunk, is_chunk=True)):
+                self.streams.pop()
+
+    def _admit(self, layer: _Layer, is_chunk: bool = False) -> bool:
+        """Queues a layer unless it was seen before; false if it is too much. Even a repeated chunk is paid for."""
+        whole, size = layer.secret(OPAQUE, 0, len(layer.text)), len(layer.text)
+        identity = hash(layer.text), size, whole.start, whole.end
+        if identity in self.seen and not is_chunk:
+            return True
+        if size > self.allowance:
+            self.opaque.append(whole)
+            self.allowance //= 2
+            return False
+        if layer.is_first_inflation and size <= self.deflate_allowance:
+            self.deflate_allowance -= size
+        else:
+            self.allowance -= size
+        if identity not in self.seen:
+            self.seen.add(identity)
+            self.waiting.append(layer)
+        return True
 
 
 def find_secrets(text: str, unfold_base: int = UNFOLD_BASE) -> list[Secret]:
     """The secrets of one text by start, then kind. Each span is reported once, under the fewest encodings.
 
     What would unfold beyond ``unfold_base`` characters plus ``UNFOLD_FACTOR`` times the text, such as a decompression
-    bomb, is not passed over but reported as ``opaque``.
+    bomb, is not passed over but reported as ``opaque``. Text under one layer of gzip or zlib does not count towards
+    that, however well it was compressed.
     """
-    found: dict[tuple[int, int, int], Secret] = {}
-
-    def report(secret: Secret) -> None:
+    worklist, found = _Worklist(text, unfold_base), {}
+    matches = [secret for layer in worklist for secret in set(layer.matches())]
+    for secret in sorted(matches + worklist.opaque, key=lambda secret: len(secret.encodings)):
         found.setdefault((secret.start, KINDS.index(secret.kind), secret.end), secret)
-
-    allowance = unfold_base + UNFOLD_FACTOR * len(text)
-    seen = {(text, 0, len(text))}
-    worklist = deque([_Layer(text)])
-    while worklist:
-        layer = worklist.popleft()
-        for secret in layer.matches():
-            report(secret)
-        for inner in layer.inner_layers(allowance + 1):
-            whole = inner.secret(OPAQUE, 0, len(inner.text))
-            if (identity := (inner.text, whole.start, whole.end)) in seen:
-                continue
-            if len(inner.text) > allowance:
-                report(whole)
-                allowance //= 2
-            else:
-                allowance -= len(inner.text)
-                seen.add(identity)
-                worklist.append(inner)
     return [found[key] for key in sorted(found)]
 
 

@@ -129,6 +129,28 @@ def test_a_decompression_bomb_is_reported_and_the_rest_still_scanned():
     assert [kind for kind, *_ in found_in(f"{bomb} {ENCODERS['gzip'](ASSIGNMENT)}")] == ["opaque", "assign"]
 
 
+@pytest.mark.parametrize(("last_line", "kinds"), [("done", []), (ASSIGNMENT, ["assign"])])
+def test_a_gzipped_log_is_scanned_to_its_end_however_long(last_line, kinds):
+    log = ENCODERS["gzip"]("GET index 200 ok\n" * 800_000 + last_line)
+    assert [secret.kind for secret in find_secrets(log)] == kinds
+
+
+@pytest.mark.parametrize("compression", decoding.COMPRESSIONS)
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 50])
+def test_where_a_stream_is_cut_into_chunks_does_not_matter(monkeypatch, compression, chunk_bytes):
+    wrapped = base64.encodebytes(f"{'.' * 50} {ACCESS_KEY}".encode()).decode()
+    hidden = [ASSIGNMENT, wrapped, *(encode(ASSIGNMENT) for encode in ENCODERS.values())]
+    texts = [ENCODERS[compression](f"a line, and\nthen {own} (end)") for own in hidden]
+    expected = [{secret.kind for secret in find_secrets(text)} for text in texts]
+    monkeypatch.setattr(decoding, "CHUNK_BYTES", chunk_bytes)
+    assert all(expected) and [{secret.kind for secret in find_secrets(text)} for text in texts] == expected
+
+
+def test_a_bomb_of_equal_lines_inside_another_stream_is_reported():
+    bomb = in_base64(gzip.compress(gzip.compress(b"line\n" * 1_000_000)))
+    assert [secret.kind for secret in find_secrets(bomb, 10**5)] == ["opaque"]
+
+
 def test_how_far_a_text_may_unfold_is_a_setting():
     log = ENCODERS["bzip2"](" " * 100_000 + ASSIGNMENT)
     assert [[own.kind for own in find_secrets(log, limit)] for limit in (10**3, 10**6)] == [["opaque"], ["assign"]]
