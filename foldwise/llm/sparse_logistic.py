@@ -47,7 +47,11 @@ class SparseMatrix:
         return product
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.diff(np.append(0.0, np.cumsum(self.values * vector[self.rows]))[self.column_starts])
+        products, sums = vector[self.rows], np.zeros(len(self.column_starts) - 1)
+        products *= self.values
+        filled = np.flatnonzero(np.diff(self.column_starts))
+        sums[filled] = np.add.reduceat(products, self.column_starts[filled])
+        return sums
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

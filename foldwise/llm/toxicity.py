@@ -218,12 +218,14 @@ class _Sample:
             for row, features in _entries(batches, ids):
                 column = pc.index_in(features, wanted).fill_null(-1).to_numpy().astype(np.int64)
                 cells = np.sort((column * len(ids) + row)[column >= 0])
-                yield pa.record_batch({"gaps": [zlib.compress(np.diff(cells, prepend=0).tobytes(), 1)]})
+                yield pa.record_batch({"gaps": [_packed(cells)]})
 
         parts = self.table.mapInArrow(gaps, "gaps binary").collect()
-        runs = (np.frombuffer(zlib.decompress(part.gaps), np.int64).cumsum() for part in parts)
-        column, row = np.divmod(np.sort(np.concatenate([np.zeros(0, np.int64), *runs])), max(len(ids), 1))
-        return SparseMatrix.of((len(ids), len(names)), row.astype(np.int32), column, np.ones(len(row), np.int8))
+        cells = np.concatenate([np.zeros(0, np.int64), *(_unpacked(part.gaps) for part in parts)])
+        cells.sort()
+        starts = np.searchsorted(cells, np.arange(len(names) + 1) * len(ids))
+        cells %= max(len(ids), 1)
+        return SparseMatrix(len(ids), cells.astype(np.int32), np.ones(len(cells), np.int8), starts)
 
     def steepest(self, errors: np.ndarray, known: Sequence[str], least: float, count: int) -> list[str]:
         """Up to ``count`` features that are not ``known`` and whose rows' errors add up to more than ``least``."""
@@ -242,6 +244,15 @@ class _Sample:
         return _best_features(totals.where(F.col("slope") > least), F.col("slope"), count)
 
 
+def _packed(rising: np.ndarray) -> bytes:
+    """The gaps between numbers, with all their low bytes first, so that the empty high ones compress to nothing."""
+    return zlib.compress(np.diff(rising, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpacked(gaps: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(gaps), np.uint8).reshape(8, -1).T.flatten().view(np.int64).cumsum()
+
+
 def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["text"], _BYTES_AT_ONCE // 8):
