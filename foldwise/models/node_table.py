@@ -15,14 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import all_finite_sql, quoted
 from foldwise.models.base import Model, Parameters
 from foldwise.models.trees import LEAF, Router, TreeModel, check_model_size, child_numbers, new_leaves
 from foldwise.operators.joins import attach
-from foldwise.runtime import ship_package, stored
+from foldwise.runtime import ship_package, small_table, stored
 
 # ``node_no`` is unique in the forest, and a split's right child has the number after ``left_no``. ``feature`` is a
 # position in the feature list, and ``value`` the mean label of the ``n_draws`` draws that reach the node.
@@ -160,6 +160,23 @@ class ForestTable(Model):
             nodes["node_no"][level] = child_numbers(nodes.take(splits))
         return TreeModel(self.features, nodes, averaged=True)
 
+    def feature_importance(self) -> DataFrame:
+        """Per ``feature_name``: its ``n_splits``, and as ``importance`` its share of the drop in squared error.
+
+        For classes that is the drop in Gini impurity. Shares are taken within each tree and averaged over the trees
+        that lower the error at all; without such a tree they are 0. Only the node table is read, however large.
+        """
+        lefts = self.table.selectExpr("node_no AS left_no", "n_draws AS n_left", "value AS left_value")
+        splits = self.table.join(lefts.hint("merge"), "left_no")
+        drop = F.expr("sum(pow(left_value - value, 2) * n_left * n_draws / (n_draws - n_left)) AS drop")
+        by_tree = splits.groupBy("tree_no", "feature").agg(F.count("*").alias("n_splits"), drop)
+        shares = by_tree.withColumn("share", F.try_divide("drop", F.sum("drop").over(Window.partitionBy("tree_no"))))
+        sums = shares.groupBy("feature").agg(F.sum("n_splits").alias("n_splits"), F.sum("share").alias("share"))
+        used = {row.feature: (row.n_splits, row.share or 0.0) for row in sums.collect()}
+        n_splits, own = zip(*(used.get(position, (0, 0.0)) for position in range(len(self.features))))
+        rows = zip(self.features, n_splits, np.divide(own, sum(own) or 1.0))
+        return small_table(self.table.sparkSession, rows, "feature_name string, n_splits bigint, importance double")
+
     def _is_broadcast_to(self, table: DataFrame) -> bool:
         # A stream cannot visit the parts; score its batches with ``foreachBatch`` if the forest is too large.
         return table.isStreaming or self.n_trees * 2 ** (self.depth + 1) <= BROADCAST_NODES

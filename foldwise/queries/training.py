@@ -96,6 +96,12 @@ def forest_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.withColumnRenamed("value", "positive_share")
 
 
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the random forest for calories that holds out fold 0 relies on each feature, read from its nodes."""
+    run = cross_validate(_lab(spark, data_dir), CALORIES, "randomforest_reg", new_store(spark), folds=[0])
+    return run.models[0].feature_importance()
+
+
 def _fold_weights(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
     run = cross_validate(read_table(spark, data_dir, "screenings"), ROUTINE_REFERRAL, model_name, new_store(spark))
     rows = [

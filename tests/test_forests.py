@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pytest import approx
 
@@ -6,6 +7,7 @@ from foldwise import ModelStore, cross_validate, get_learner, submission
 from foldwise.functions import draws
 from foldwise.models import forests, gang, lockstep, node_table, passes, thresholds, trees
 from foldwise.plans.studies import traced_forest
+from foldwise.queries.training import forest_feature_importance
 from tests import brute_force
 from tests.builders import CLASSES, FEATURES, VALUES, continuous_rows, labelled_rows, scores_of, to_spark, values_by_id
 
@@ -188,3 +190,33 @@ def test_bootstrap_counts_have_poisson_moments(mean):
 def test_draws_for_neighbouring_keys_are_unrelated():
     values = draws.uniform(7, np.arange(3)[:, None], np.arange(100_000))
     assert np.corrcoef([*values[:, 1:], values[1, :-1]]) == approx(np.eye(4), abs=0.015)
+
+
+def test_importance_is_each_features_share_of_the_drop_in_squared_error(spark):
+    rows = labelled_rows().assign(c=1.0)
+    model = cross_validate(to_spark(spark, rows), VALUES, "extratrees_reg", folds=[0], n_trees=3).models[0]
+    x, labels = rows[rows.kfold != 0][FEATURES].to_numpy(), rows[rows.kfold != 0].z.to_numpy()
+    drops, n_splits = np.zeros((3, len(FEATURES))), np.zeros(len(FEATURES))
+    for tree_no in range(3):
+        for node, reached in brute_force.rows_by_node(model.gathered.nodes, tree_no, x):
+            if (feature := node["feature"]) >= 0:
+                goes_left = x[:, feature] <= node["threshold"]
+                sides = reached, reached & goes_left, reached & ~goes_left
+                whole, left, right = (labels[side].var() * side.sum() for side in sides)
+                drops[tree_no, feature] += whole - left - right
+                n_splits[feature] += 1
+    shares = (drops / drops.sum(axis=1, keepdims=True)).mean(axis=0)
+    assert model.feature_importance().collect() == list(zip(FEATURES, n_splits, map(approx, shares)))
+
+
+def test_calories_depend_most_on_the_feature_with_the_best_single_cut(spark, tiny_data):
+    importance = {row.feature_name: row.importance for row in forest_feature_importance(spark, tiny_data).collect()}
+    rows = pd.read_parquet(f"{tiny_data}/lab_workouts.parquet").query("1 <= kfold <= 4")[[*importance, "calories"]]
+    rows = rows[np.isfinite(rows.astype(float)).all(axis=1)]
+
+    def best_drop(name):
+        left = (rows.calories - rows.calories.mean()).groupby(rows[name]).agg(["sum", "count"]).cumsum().iloc[:-1]
+        return (left["sum"] ** 2 / (left["count"] * (len(rows) - left["count"]))).max()
+
+    assert max(importance, key=importance.get) == max(importance, key=best_drop)
+    assert sum(importance.values()) == approx(1)
