@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -146,9 +146,9 @@ def find_secrets(text: str, unfold_base: int = UNFOLD_BASE) -> list[Secret]:
     return [found[key] for key in sorted(found)]
 
 
-def _redacted(text: str, placeholder: str, unfold_base: int) -> str:
+def _redacted(text: str, secrets: Iterable[Secret], placeholder: str) -> str:
     pieces, done = [], 0
-    for secret in find_secrets(text, unfold_base):
+    for secret in secrets:
         if secret.start >= done:
             pieces += text[done : secret.start], placeholder
         done = max(done, secret.end)
@@ -169,13 +169,22 @@ def scan_secrets(docs: DataFrame, unfold_base: int = UNFOLD_BASE) -> DataFrame:
     return docs.select("doc_id", scan(F.make_valid_utf8(text_or_empty())).alias("secrets"))
 
 
-def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", unfold_base: int = UNFOLD_BASE) -> DataFrame:
-    """All rows, with each run of overlapping secrets in ``text`` replaced. A null text stays null."""
+def redact_secrets(
+    docs: DataFrame, placeholder: str = "[REDACTED]", unfold_base: int = UNFOLD_BASE, kinds: Collection[str] = KINDS
+) -> DataFrame:
+    """All rows, with each run of overlapping secrets in ``text`` replaced. A null text stays null.
+
+    Only secrets of these ``kinds`` go. Leave out ``opaque`` to keep what was too large to be searched.
+    """
+    if unknown := sorted(set(kinds) - set(KINDS)):
+        raise ValueError(f"unknown kind of secret {unknown[0]!r}; choose from {', '.join(KINDS)}")
     ship_package(docs.sparkSession)
 
+    def cleaned(text: str) -> str:
+        return _redacted(text, (own for own in find_secrets(text, unfold_base) if own.kind in kinds), placeholder)
+
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
-        cleaned = [_redacted(text.as_py(), placeholder, unfold_base) if text.is_valid else None for text in texts]
-        return pa.array(cleaned, pa.string())
+        return pa.array([cleaned(text.as_py()) if text.is_valid else None for text in texts], pa.string())
 
     return docs.withColumn("text", redact(F.make_valid_utf8("text")))

@@ -156,6 +156,15 @@ def test_how_far_a_text_may_unfold_is_a_setting():
     assert [[own.kind for own in find_secrets(log, limit)] for limit in (10**3, 10**6)] == [["opaque"], ["assign"]]
 
 
+def test_what_is_too_large_to_search_can_be_kept(spark):
+    log = ENCODERS["bzip2"](" " * 100_000)
+    table = corpus(spark, numbered([f"{log} {ACCESS_KEY}"]))
+    assert redact_secrets(table, "*", 10**3).first().text.startswith("*")
+    assert redact_secrets(table, "*", 10**3, ["assign", "access", "hex"]).first().text == f"{log} *"
+    with pytest.raises(ValueError, match="unknown kind of secret 'pin'"):
+        redact_secrets(table, kinds=["pin"])
+
+
 def test_tables_are_scanned_and_redacted_whole(spark):
     texts = [f"{prose(1, 50_000)} token={'0f' * 12}, {ACCESS_KEY}.", f"a {quote(ASSIGNMENT)} b"]
     table = corpus(spark, [*numbered(texts), *ODD_ROWS])
