@@ -6,7 +6,9 @@
    multivariate hypergeometric draw. The shards come out as if all blocks had been shuffled, with exact totals.
 3. Every shard draws its own disjoint stretch of each source's permuted blocks, and shuffles its documents locally.
 
-Only blocks are ever put in order, never the documents of a whole source. Everything runs as DataFrame operations.
+Only blocks are ever put in order, never the documents of a whole source. While the list of drawn blocks is measured to
+fit a broadcast, texts move once, straight to their shards; beyond that they first meet their blocks in a join.
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from foldwise.functions.numeric import constant_array
 from foldwise.llm.documents import let, text_or_empty, word_count
 from foldwise.llm.hypergeometric import array_total, multivariate_hypergeometric
 from foldwise.llm.prefix_sums import totals_before
+from foldwise.operators.joins import fits_broadcast
 from foldwise.runtime import materialize, shuffle_partitions
 
 # The table of sources is broadcast and every node of the tree lists them, so more than this many are refused.
@@ -91,29 +94,42 @@ def mix_sources(
         "doc_id",
         F.struct("*").alias("row"),
         F.struct("source").alias("origin"),
-        word_count(text_or_empty()).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"),
     )
     rows = rows.join(F.broadcast(sources), "origin").withColumn("block", F.pmod("lot", "n_blocks"))
-    blocks = materialize(rows.groupBy("source_no", "weight", "block").agg(F.sum("size").alias("block_size")))
+    blocks = materialize(rows.groupBy("source_no", "weight", "block").agg(F.sum(_size()).alias("block_size")))
     targets = materialize(_targets(blocks, total_share, max_epochs))
     drawn = materialize(_drawn_blocks(blocks, targets, seed))
-    visits = (
+    visits = materialize(
         drawn.join(_shards_of_draws(drawn, shard_blocks, seed), ["source_no", "draw"])
         .groupBy("source_no", "block")
         .agg(F.sort_array(F.collect_list(F.struct("epoch", "shard", "room"))).alias("visits"))
     )
 
-    in_block = Window.partitionBy("source_no", "block").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (
-        rows.withColumn("ahead", F.zeroifnull(F.sum("size").over(in_block)))
-        .join(visits, ["source_no", "block"], "left")
-        .join(F.broadcast(targets), "source_no")
-    )
+    last_blocks = drawn.groupBy("source_no").agg(F.max_by("block", "draw").alias("last_block"))
+    rows = rows.join(F.broadcast(materialize(targets.join(last_blocks, "source_no", "left"))), "source_no")
+    visits = visits.hint("broadcast" if fits_broadcast(visits) else "merge")
+    placed = _with_sizes(rows).join(visits, ["source_no", "block"], "left")
     draws = _draws(whole_documents).alias("draws")
     return Mixture(placed.select("doc_id", "row", "lot", "size", "source_size", "target", draws))
 
 
+def _size() -> Column:
+    return word_count(text_or_empty("row.text"))
+
+
+def _with_sizes(rows: DataFrame) -> DataFrame:
+    """Adds each row's ``size`` and the words ``ahead`` of it in its block.
+
+    Those matter only in a source's last block, as all others are taken whole. So only these few rows are sorted.
+    """
+    is_last = F.col("block").eqNullSafe(F.col("last_block"))
+    in_block = Window.partitionBy("source_no").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
+    last, others = (rows.where(wanted).withColumn("size", _size()) for wanted in (is_last, ~is_last))
+    ahead = F.zeroifnull(F.sum("size").over(in_block))
+    return others.withColumn("ahead", F.lit(0)).unionByName(last.withColumn("ahead", ahead))
+
+
 def _weight_column(weights: Weights) -> Column:
     values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0 or not sum(values):

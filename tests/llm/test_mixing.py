@@ -10,6 +10,7 @@ from foldwise.llm import hypergeometric, mixing
 from foldwise.llm.hypergeometric import multivariate_hypergeometric
 from foldwise.llm.mixing import mix_sources, split_quotas
 from foldwise.runtime import small_table
+from tests.builders import physical_plan
 from tests.llm.builders import CLASHING, ODD_ROWS, corpus, in_order, numbered, prose, words_of
 
 ROWS = [(doc_id, prose(doc_id, 10 + doc_id % 50), "en", "aaaaabbbÄZ"[doc_id % 10]) for doc_id in range(400)]
@@ -65,6 +66,17 @@ def test_shards_hold_whole_shuffled_documents_whatever_the_partitioning(spark):
     assert sum(first.source != second.source for first, second in pairwise(drawn)) > len(drawn) / 2
 
 
+def test_broadcasting_the_drawn_blocks_changes_nothing(spark, request):
+    def drawn():
+        mixture = mix_sources(corpus(spark, [*ROWS, *ODD_ROWS]), (1, 2, 3), whole_documents=False, block_documents=4)
+        rows = mixture.rows("shard")
+        return "SortMergeJoin" in physical_plan(rows), in_order(rows.collect())
+
+    joins_by_shuffle, expected = drawn()
+    request.getfixturevalue("no_broadcasts")
+    assert not joins_by_shuffle and drawn() == (True, expected)
+
+
 def test_the_tree_deals_every_draw_once_into_equal_shards(spark):
     quotas = {0: 7000, 1: 2000, 2: 999, 3: 1}
     stretches = split_quotas(small_table(spark, quotas.items(), "source_no int, n_draws long"), 77, seed=0).collect()
