@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # A word is a run without space, tab, line feed, vertical tab, form feed or carriage return. That is what this
 # pattern means on the JVM, and where Python splits bytes.
 WORD = r"\S+"
+_BYTES_AT_ONCE = 2**21
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -52,11 +53,19 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 
 def slices(values: pa.Array, n_bytes: int) -> Iterator[slice]:
     """Cuts strings or binaries into runs of about ``n_bytes``; a longer value is never split."""
-    run = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // n_bytes
+    run = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64) // n_bytes
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
 
 
+def map_slices(convert: Callable[[pa.Array], pa.Array], values: pa.Array, kind: pa.DataType) -> pa.Array:
+    """Converts a batch of texts slice by slice, and hands freed memory back, which an idle worker would else keep."""
+    parts = [convert(values[rows]) for rows in slices(values, _BYTES_AT_ONCE)]
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return pa.chunked_array(parts, kind).combine_chunks()
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries in a row, and where each starts, with the end of the last."""
     values = values.cast(pa.binary())

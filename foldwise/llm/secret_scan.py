@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm import decoding
-from foldwise.llm.documents import text_or_empty
+from foldwise.llm.documents import map_slices, text_or_empty
 from foldwise.runtime import ship_package
 
 # Kind, pattern (whose last group, if any, is the secret) and the fewest characters that a secret has.
@@ -183,8 +183,11 @@ def redact_secrets(
     def cleaned(text: str) -> str:
         return _redacted(text, (own for own in find_secrets(text, unfold_base) if own.kind in kinds), placeholder)
 
+    def clean_each(texts: pa.Array) -> pa.Array:
+        return pa.array([cleaned(text.as_py()) if text.is_valid else None for text in texts], pa.string())
+
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
-        return pa.array([cleaned(text.as_py()) if text.is_valid else None for text in texts], pa.string())
+        return map_slices(clean_each, texts, pa.string())
 
     return docs.withColumn("text", redact(F.make_valid_utf8("text")))

@@ -8,6 +8,7 @@ import re
 import string
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,12 +18,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from foldwise.llm.documents import binaries, bytes_of, joined, slices
+from foldwise.llm.documents import binaries, bytes_of, joined, map_slices
 
-# Each Python worker remembers the ids of this many words, in about 100 MB.
+# Each Python worker remembers the ids of this many words, in about 15 MB.
 REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 32
-_BYTES_AT_ONCE = 2**22
 _TEXTS_PER_CALL = 2048
 # The normaliser and the splitter of lower-casing word BPE, as its definition states them.
 _WORD_NORMALIZERS = [
@@ -45,20 +45,20 @@ class Vocabulary:
 
     definition: str
     id_type: np.dtype
+    goes_word_by_word: bool
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
         definition = Path(path).read_text(encoding="utf-8")
-        return cls(definition, np.dtype("<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 2**16 else "<u4"))
+        id_type = np.dtype("<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 2**16 else "<u4")
+        return cls(definition, id_type, _goes_word_by_word(json.loads(definition)))
 
     def ids(self, text: Column, end_id: int) -> Column:
         """The ids of a text that is not null, followed by ``end_id``, as the bytes of an array of ``id_type``."""
 
         @F.arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
-            parts = [_encoder(self).encode(texts[rows]) for rows in slices(texts, _BYTES_AT_ONCE)]
-            pa.default_memory_pool().release_unused()
-            return pa.chunked_array(parts, pa.binary()).combine_chunks()
+            return map_slices(_encoder(self).encode, texts, pa.binary())
 
         return F.concat(encode(F.make_valid_utf8(text)), F.lit(np.array(end_id, self.id_type).tobytes()))
 
@@ -73,35 +73,43 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.id_type = vocabulary.id_type
-        self.known: dict[str, bytes] = {}
-        self.encode = self._by_word if _goes_word_by_word(json.loads(vocabulary.definition)) else self._whole
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.encode = self._by_word if vocabulary.goes_word_by_word else self._whole
 
     def _whole(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self._encode_each(texts.to_pylist()), pa.binary())
+        parts = [self._encode_each(texts[at : at + _TEXTS_PER_CALL]) for at in range(0, len(texts), _TEXTS_PER_CALL)]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.values.dictionary_encode()
         parts = _letters_and_marks(words.dictionary).dictionary_encode()
-        part_ids = pa.array(self._look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        part_ids = self._look_up(parts.dictionary)
         word_ids = joined(part_ids.take(parts.indices), np.arange(0, len(parts) + 1, 2))
         return joined(word_ids.take(words.indices), split.offsets)
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self.known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encode_each([words[at] for at in missing])):
-            found[at] = ids
-            if len(self.known) < REMEMBERED_WORDS and len(words[at]) <= _LONGEST_REMEMBERED:
-                self.known[words[at]] = ids
-        return found
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, self.id_type).tobytes()
-            for at in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self.tokenizer.encode_batch_fast(texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False)
-        ]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. They are hashed and the known ones probe them, so no large table is kept."""
+        asked = pc.index_in(self.known, words).fill_null(-1).to_numpy()
+        hits, place = np.flatnonzero(asked >= 0), np.full(len(words), -1)
+        place[asked[hits]] = np.arange(len(hits))
+        missing = np.flatnonzero(place < 0)
+        place[missing] = len(hits) + np.arange(len(missing))
+        new = words.take(missing)
+        new_ids = self._whole(new)
+        self._remember(new, new_ids)
+        return pa.concat_arrays([self.known_ids.take(hits), new_ids]).take(place)
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED)
+        if len(kept := short[: REMEMBERED_WORDS - len(self.known)]):
+            self.known = pa.concat_arrays([self.known, words.take(kept)])
+            self.known_ids = pa.concat_arrays([self.known_ids, ids.take(kept)])
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        ids = [own.ids for own in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        offsets = np.cumsum([0, *map(len, ids)]) * self.id_type.itemsize
+        return binaries(np.fromiter(chain.from_iterable(ids), self.id_type), offsets)
 
 
 def _goes_word_by_word(definition: dict) -> bool:

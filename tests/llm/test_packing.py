@@ -62,6 +62,15 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
     assert encoder.encode(pa.array(texts)) == encoder._whole(pa.array(texts))
 
 
+def test_ids_stay_right_when_no_more_words_can_be_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 3)
+    encoder = tokens._Encoder(tokens.Vocabulary.load(tokenizer_path()))
+    for text in ["", f"one {'long' * 20} two", "two three four one", "five four Three, one"]:
+        (ids,) = encoder.encode(pa.array([text])).to_pylist()
+        assert list(np.frombuffer(ids, encoder.id_type)) == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.known) == 3
+
+
 def test_every_letter_keeps_its_ids_before_punctuation(encoder):
     texts = pa.array([f"A{chr(code)}, {chr(code)}." for code in range(0x2200) if chr(code).isalpha()])
     assert encoder.encode(texts) == encoder._whole(texts)
