@@ -113,9 +113,14 @@ class Learner(ABC):
         return dict(sorted(self.fit_each(data, folds)))
 
     def settings(self) -> dict:
-        """What must be equal for two learners to fit the same model."""
+        """What must be equal for two learners to take the same steps."""
         return dict(vars(self))
 
+    @property
+    def n_steps(self) -> int:
+        """The steps of a finished fit. A model of fewer steps is a draft for this learner."""
+        return 1
+
     @abstractmethod
     def restore(self, saved: Parameters) -> Model:
         """The model whose ``parameters`` these are."""

@@ -97,7 +97,11 @@ class Boosting(Learner):
         return self.second_order
 
     def settings(self) -> dict:
-        return {name: value for name, value in super().settings().items() if name != "trees_per_draft"}
+        return {name: value for name, value in super().settings().items() if name not in ("n_trees", "trees_per_draft")}
+
+    @property
+    def n_steps(self) -> int:
+        return self.n_trees
 
     def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
         with closing(self.fit_in_steps(data, folds, {})) as steps:

@@ -112,7 +112,7 @@ def _sum_of_leaves(n_points: int, arrivals: _Arrivals) -> pa.Array:
 def _list_of_leaves(n_points: int, arrivals: _Arrivals) -> pa.Array:
     _, rows, leaves = zip(*arrivals)
     rows = np.concatenate(rows)
-    order, names = np.argsort(rows, kind="stable"), ["tree_no", "node_no"]
+    order, names = np.argsort(rows, kind="stable"), ["tree_no", "node_no", "value"]
     fields = [np.concatenate([own[name] for own in leaves])[order] for name in names]
     offsets = np.searchsorted(rows[order], np.arange(n_points + 1))
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, names))
@@ -206,9 +206,10 @@ class ForestTable(Model):
         return scored.withColumns({name: F.col(own) for name, own in names.items()}).drop(*names.values())
 
     def with_leaves(self, table: DataFrame) -> DataFrame:
-        """Each row that has all features once per tree, with the ``tree_no`` and ``node_no`` of the leaf it reaches."""
-        kind = "array<struct<tree_no: int, node_no: bigint>>"
-        leaves = self._visit(self._distinct_points(table), _list_of_leaves, kind).withColumnRenamed("found", "_leaves")
+        """Each row that has all features once per tree, with its leaf's ``tree_no``, ``node_no`` and ``leaf_value``."""
+        kind = "array<struct<tree_no: int, node_no: bigint, {}: double>>"
+        visits = self._visit(self._distinct_points(table), _list_of_leaves, kind.format("value"))
+        leaves = visits.select("_point", F.col("found").cast(kind.format("leaf_value")).alias("_leaves"))
         return self._joined(table, leaves).select("*", F.inline("_leaves")).drop("_leaves")
 
     def _point(self) -> Column:

@@ -122,7 +122,7 @@ class Prepared(Learner):
         return self.learner.is_classifier
 
     def settings(self) -> dict:
-        return self.learner.settings() | {"smoothing": self.smoothing}
+        return self.learner.settings() | {"smoothing": self.smoothing, "n_steps": self.learner.n_steps}
 
     def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
         features = (*data.features, *map(rate_name, data.categories))

@@ -8,7 +8,7 @@ threshold.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -164,6 +164,14 @@ def routable(features: Sequence[pa.Array | np.ndarray]) -> np.ndarray:
     return np.concatenate([np.fmax(x, -np.inf), np.fmin(x, np.inf)])
 
 
+def _log_loss(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, (1 - 2 * label) * margin)
+
+
+def _squared_error(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
+    return (margin - label) ** 2
+
+
 @dataclass(frozen=True, eq=False)
 class TreeModel(Model):
     """A forest (the mean of its trees) or a boosted model (a bias plus their sum, as a value or log-odds)."""
@@ -209,35 +217,51 @@ class TreeModel(Model):
             score = F.when(F.expr(all_finite_sql(self.features)), score)
         return table.withColumn(name, score)
 
-    def staged_rmse(self, table: DataFrame, label: Column, held_out: Column) -> DataFrame:
-        """For a boosted regressor: ``train_rmse`` and ``valid_rmse`` of its first ``n_trees``, in one scan."""
+    def first_trees(self, n_trees: int) -> TreeModel:
+        """The model of a fit that had stopped after this many trees."""
+        if not 1 <= n_trees <= self.n_trees:
+            raise ValueError(f"cannot keep {n_trees} of {self.n_trees} trees")
+        last = np.unique(self.nodes["tree_no"])[n_trees - 1]
+        return replace(self, nodes=take_nodes(self.nodes, np.flatnonzero(self.nodes["tree_no"] <= last)))
+
+    def staged_losses(self, table: DataFrame, label: Column, held_out: Column) -> DataFrame:
+        """For a boosted model: ``train_loss`` and ``valid_loss`` of its first ``n_trees``, from 0, in one scan.
+
+        They are the mean log loss of a classifier, and the mean squared error of a regressor; null without rows.
+        """
         shared, bias = self._share_router(table.sparkSession), self.bias
+        loss = _log_loss if self.log_odds else _squared_error
 
-        def squared_errors(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sum_losses(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             router = shared.value
             sums, sizes = np.zeros((len(router.roots) + 1, 2)), np.zeros(2)
             for record in records:
                 truth, valid = (values.to_numpy(zero_copy_only=False) for values in record.columns[:2])
-                sides, error = np.stack([~valid, valid]).astype(float), bias - truth
+                sides, margin = np.stack([~valid, valid]).astype(float), np.full(len(truth), bias, float)
                 sizes += sides.sum(axis=1)
-                sums[0] += sides @ error**2
+                sums[0] += sides @ loss(margin, truth)
                 for stage, leaf in enumerate(router.leaves(routable(record.columns[2:])), 1):
-                    error += router.value[leaf]
-                    sums[stage] += sides @ error**2
+                    margin += router.value[leaf]
+                    sums[stage] += sides @ loss(margin, truth)
             parts = [np.arange(len(sums), dtype=np.int32), *sums.T, *np.tile(sizes, (len(sums), 1)).T]
             yield pa.record_batch(parts, ["n_trees", "train", "valid", "n_train", "n_valid"])
 
         return (
             table.select(label.cast("double").alias("label"), held_out.alias("held_out"), *self._inputs())
             .toDF("label", "held_out", *(f"x{position}" for position in range(len(self.features))))
-            .mapInArrow(squared_errors, "n_trees int, train double, valid double, n_train double, n_valid double")
+            .mapInArrow(sum_losses, "n_trees int, train double, valid double, n_train double, n_valid double")
             .groupBy("n_trees")
             .agg(
-                F.expr("sqrt(try_divide(sum(train), sum(n_train))) AS train_rmse"),
-                F.expr("sqrt(try_divide(sum(valid), sum(n_valid))) AS valid_rmse"),
+                F.expr("try_divide(sum(train), sum(n_train)) AS train_loss"),
+                F.expr("try_divide(sum(valid), sum(n_valid)) AS valid_loss"),
             )
         )
 
+    def staged_rmse(self, table: DataFrame, label: Column, held_out: Column) -> DataFrame:
+        """For a boosted regressor: ``train_rmse`` and ``valid_rmse`` of its first ``n_trees``."""
+        losses = self.staged_losses(table, label, held_out)
+        return losses.selectExpr("n_trees", "sqrt(train_loss) AS train_rmse", "sqrt(valid_loss) AS valid_rmse")
+
     def parameters(self, files: str) -> Parameters:
         nodes, is_leaf = self.nodes, self.nodes["feature"] == LEAF
         numbers, left_numbers = nodes["node_no"].astype(np.int32), None

@@ -143,6 +143,8 @@ def cross_validate(
     folds that the store already holds are kept, drafts are grown on, and only the others start anew; a save from a
     run with another target, other settings or any other usable row is refused. ``attempt`` is recorded with what this
     run adds, for ``fit_history``; by default it follows the last one. ``overrides`` replace settings of the preset.
+
+    A boosted run may be resumed with a greater ``n_trees``, which grows its finished models on as well.
     """
     learner = problem.learner(model_name, **overrides)
     check_fold_count(problem.n_folds)
@@ -155,7 +157,9 @@ def cross_validate(
     data.check_trainable(folds, learner.is_classifier)
 
     settings = _run_settings(data, learner)
-    kept, drafts, history = _earlier_work(store, model_name, version, folds, settings) if resume else ({}, {}, {})
+    kept, drafts, history = {}, {}, {}
+    if resume:
+        kept, drafts, history = _earlier_work(store, model_name, version, folds, settings, learner.n_steps)
     if attempt is None:
         attempt = 1 + max((earlier for own in history.values() for earlier, _ in own), default=0)
     models = dict(kept)
@@ -176,18 +180,21 @@ def _run_settings(data: TrainingSet, learner: Learner) -> dict:
 
 
 def _earlier_work(
-    store: ModelStore, model_name: str, version: str, folds: Sequence[int], settings: dict
+    store: ModelStore, model_name: str, version: str, folds: Sequence[int], settings: dict, n_steps: int
 ) -> tuple[dict[int, Model], dict[int, Model], dict[int, list]]:
-    """By fold: finished models, drafts, and the history of both. Of a fold's model and draft, the later counts."""
+    """By fold: models of ``n_steps`` steps, shorter ones, and the history of both. A fold's latest save counts."""
     saves = store.saves_of(model_name, version, folds).withColumn("is_draft", F.lit(False))
     saves = saves.union(store.drafts.saves_of(model_name, version, folds).withColumn("is_draft", F.lit(True)))
     history, unfinished = {}, set()
     for fold, is_draft, described in sorted(latest_saves(saves).select("fold", "is_draft", "settings").collect()):
-        saved = json.loads(described or "{}")
+        saved, key = json.loads(described or "{}"), model_key(model_name, fold, version)
         if differing := [name for name, value in settings.items() if saved.get(name) != value]:
-            raise ValueError(f"cannot resume: {model_key(model_name, fold, version)} has other {', '.join(differing)}")
-        history[fold] = saved.get("history", [])
-        if is_draft:
+            raise ValueError(f"cannot resume: {key} has other {', '.join(differing)}")
+        history[fold] = saved["history"]
+        _, n_taken = history[fold][-1]
+        if n_taken > n_steps or (n_taken == n_steps and is_draft):
+            raise ValueError(f"cannot resume: {key} belongs to a fit of more than {n_steps} steps")
+        if n_taken < n_steps:
             unfinished.add(fold)
     models = find_models(saves, model_name, version, folds)
     drafts = {fold: models.pop(fold) for fold in unfinished}

@@ -102,6 +102,19 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.models[0].feature_importance()
 
 
+def forest_out_of_bag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training row's chance of strain, from those trees of the random forest that never drew it."""
+    run = cross_validate(_lab(spark, data_dir), STRAIN, "randomforest_clf", folds=[0])
+    return studies.out_of_bag_scores(run, 0)
+
+
+def trim_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated log loss for strain after each boosted tree; saves the models cut at its lowest point."""
+    store = new_store(spark)
+    run = cross_validate(_lab(spark, data_dir), STRAIN, "gradientboost_clf", store)
+    return studies.trim_boosted_models(run, store, "trimmed")
+
+
 def _fold_weights(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
     run = cross_validate(read_table(spark, data_dir, "screenings"), ROUTINE_REFERRAL, model_name, new_store(spark))
     rows = [

@@ -6,7 +6,8 @@ from pytest import approx
 
 from foldwise import ModelStore, Problem, cross_validate, filesystem, get_learner
 from foldwise.models import boosting, gang, lockstep
-from foldwise.plans.studies import boosting_curve, saved_boosting_curves
+from foldwise.plans.studies import boosting_curve, saved_boosting_curves, trim_boosted_models
+from foldwise.queries.training import trim_boosted_classifier
 from foldwise.runtime import small_table
 from tests import brute_force
 from tests.builders import CLASSES, FEATURES, VALUES, continuous_rows, labelled_rows, scores_of, to_spark
@@ -220,3 +221,42 @@ def test_the_curve_follows_the_trees_one_by_one(spark):
 def test_oversized_and_unknown_settings_are_refused(settings, message):
     with pytest.raises(ValueError, match=message):
         get_learner("newtonboost_reg", **settings)
+
+
+@pytest.mark.parametrize("name", ["gradientboost_reg", "newtonboost_clf"])
+def test_a_finished_model_grows_on_to_that_of_a_longer_fit(spark, tmp_path, name):
+    store = ModelStore(spark, str(tmp_path))
+    fit(spark, name, store=store, n_trees=3)
+    _, training, *_ = fit(spark, name, store=store, resume=True, n_trees=7)
+    (extended,), (unbroken, *_) = store.load_ensemble(name, "v1", 1), fit(spark, name, n_trees=7)
+    table = to_spark(spark, training)
+    assert scores_of(extended, table) == approx(scores_of(unbroken, table), rel=1e-12)
+    assert store.settings_of(name, "v1", [0])[0]["history"] == [[1, 3], [2, 7]]
+    with pytest.raises(ValueError, match="cannot resume.*more than 5 steps"):
+        fit(spark, name, store=store, resume=True, n_trees=5)
+
+
+def test_classifiers_are_trimmed_where_their_held_out_log_loss_is_least(spark, tmp_path):
+    rows, store, name = labelled_rows(missing=0.1), ModelStore(spark, str(tmp_path)), "newtonboost_clf"
+    table, losses = to_spark(spark, rows), np.zeros((25, 2))
+    run = cross_validate(table, CLASSES, name, n_trees=25)
+    for fold, model in run.models.items():
+        margins, sides = np.full(len(rows), model.bias), (rows.kfold != fold, rows.kfold == fold)
+        for tree_no, own in enumerate(losses):
+            for node, reached in brute_force.rows_by_node(model.nodes, tree_no, rows[FEATURES].to_numpy()):
+                margins[reached] += node["value"] * (node["feature"] < 0)
+            own += [brute_force.log_loss(rows.y[side], brute_force.sigmoid(margins[side])) / 3 for side in sides]
+    best = int(losses[:, 1].argmin()) + 1
+    expected = [(n_trees, *map(approx, own), n_trees == best) for n_trees, own in enumerate(losses, 1)]
+    assert 1 < best < 25 and trim_boosted_models(run, store, "trimmed").collect() == expected
+
+    short = cross_validate(table, CLASSES, name, folds=[2], n_trees=best).models[2]
+    assert scores_of(store.load_ensemble(name, "trimmed", 3)[2], table) == approx(scores_of(short, table))
+    with pytest.raises(ValueError, match="version of their own"):
+        trim_boosted_models(run, store, run.version)
+
+
+def test_on_few_workouts_two_hundred_trees_are_too_many(spark, tiny_data):
+    curve = trim_boosted_classifier(spark, tiny_data).toPandas()
+    assert list(curve.n_trees) == list(range(1, 201)) and curve.train_loss.is_monotonic_decreasing
+    assert list(curve.index[curve.is_best]) == [curve.valid_loss.idxmin()] != [199]

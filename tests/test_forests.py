@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -6,8 +8,8 @@ from pytest import approx
 from foldwise import ModelStore, cross_validate, get_learner, submission
 from foldwise.functions import draws
 from foldwise.models import forests, gang, lockstep, node_table, passes, thresholds, trees
-from foldwise.plans.studies import traced_forest
-from foldwise.queries.training import forest_feature_importance
+from foldwise.plans.studies import out_of_bag_scores, traced_forest
+from foldwise.queries.training import forest_feature_importance, forest_out_of_bag_scores
 from tests import brute_force
 from tests.builders import CLASSES, FEATURES, VALUES, continuous_rows, labelled_rows, scores_of, to_spark, values_by_id
 
@@ -220,3 +222,28 @@ def test_calories_depend_most_on_the_feature_with_the_best_single_cut(spark, tin
 
     assert max(importance, key=importance.get) == max(importance, key=best_drop)
     assert sum(importance.values()) == approx(1)
+
+
+@pytest.mark.parametrize(("name", "max_depth"), [("randomforest_clf", 3), ("randomforest_reg", None)])
+def test_out_of_bag_scores_come_from_the_trees_that_never_drew_a_row(spark, name, max_depth):
+    rows, problem = labelled_rows(), problem_for(name)
+    run = cross_validate(to_spark(spark, rows), problem, name, folds=[0], n_trees=5, max_depth=max_depth)
+    training = rows[rows.kfold != 0]
+    keys = np.array(to_spark(spark, training).selectExpr("xxhash64(id)").collect()).ravel()
+    sums, counts = np.zeros((2, len(training)))
+    for tree_no in range(5):
+        is_unseen = run.learner.row_weights(tree_no, keys) == 0
+        counts += is_unseen
+        for node, reached in brute_force.rows_by_node(run.models[0].gathered.nodes, tree_no, training[FEATURES].values):
+            sums[reached & is_unseen] += node["value"] * (node["feature"] < 0)
+    scores = [approx(total / count) if count else None for total, count in zip(sums, counts)]
+    expected = list(zip(training.id, training[problem.target], scores, counts))
+    assert not counts.all() and sorted(out_of_bag_scores(run, 0).collect()) == expected
+    with pytest.raises(ValueError, match="only a random forest"):
+        out_of_bag_scores(replace(run, learner=get_learner("extratrees_reg")), 0)
+
+
+def test_out_of_bag_scores_of_the_workouts_are_good_but_not_learnt_by_heart(spark, tiny_data):
+    scores = forest_out_of_bag_scores(spark, tiny_data).toPandas()
+    assert scores.id.is_unique and scores.n_trees.mean() == approx(150 / np.e, rel=0.03)
+    assert 0.7 < brute_force.auc(scores.label, scores.score) < 0.98
