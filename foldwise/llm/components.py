@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.runtime import materialize
+from foldwise.runtime import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (one of its nodes) for every end of the undirected links ``a``-``b``.
 
     Each round merges every node into the neighbour of least hash, which shrinks any graph by a constant factor: a
-    chain of n nodes takes about log n rounds, not n. Every round is checkpointed.
+    chain of n nodes takes about log n rounds, not n. Every round is stored as a table: a checkpoint would keep Spark's
+    estimate of its size, a number whose digits triple with each round. No round is broadcast, as those would add up.
     """
-    links = materialize(_simplified(links))
+    links = stored(_simplified(links))
     rounds = []
     while not links.isEmpty():
-        leaders = materialize(_leaders(links, seed=len(rounds)))
-        links = materialize(_simplified(_renamed(_renamed(links, "a", leaders), "b", leaders)))
+        leaders = stored(_leaders(links, seed=len(rounds)))
+        links = stored(_simplified(_renamed(_renamed(links, "a", leaders), "b", leaders)))
         rounds.append(leaders)
 
     labels = rounds.pop() if rounds else links.toDF("node", "leader")
     for leaders in reversed(rounds):
-        followed = leaders.join(labels.toDF("leader", "last_leader"), "leader", "left")
+        followed = leaders.join(labels.toDF("leader", "last_leader").hint("merge"), "leader", "left")
         labels = followed.select("node", F.coalesce("last_leader", "leader").alias("leader"))
     return labels.toDF("node", "component")
 
@@ -46,4 +47,4 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _renamed(links: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
-    return links.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+    return links.join(leaders.toDF(end, "leader").hint("merge"), end).drop(end).withColumnRenamed("leader", end)

@@ -6,6 +6,9 @@ candidates are verified on the whole fingerprint. The segments are about twice a
 equal segments, which leaves far fewer chance candidates in a large corpus.
 
 Only distinct fingerprints are searched, so a group of copies costs as much as one document.
+
+Every join is a merge join. Spark sizes an exploded table by the rows that went into it, and would else gather millions
+of variants on one machine to broadcast them.
 """
 
 from __future__ import annotations
@@ -85,14 +88,16 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
     )
 
     components = connected_components(near_links(classes.select("fingerprint"), max_distance))
-    linked = materialize(components.toDF("fingerprint", "component").join(classes.drop("salts"), "fingerprint"))
+    components = components.toDF("fingerprint", "component").hint("merge")
+    linked = materialize(components.join(classes.drop("salts"), "fingerprint"))
     firsts = materialize(linked.groupBy("component").agg(F.min("own_first").alias("group_first")))
-    groups = classes.join(linked.drop("own_first").join(firsts, "component"), "fingerprint", "left").select(
+    led = linked.drop("own_first").join(firsts.hint("merge"), "component")
+    groups = classes.join(led.hint("merge"), "fingerprint", "left").select(
         "fingerprint",
         F.explode("salts").alias("salt"),
         F.coalesce("group_first", "own_first")["document"].alias("first"),
     )
-    return rows.join(groups, ["fingerprint", "salt"])
+    return rows.join(groups.hint("merge"), ["fingerprint", "salt"])
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, crowd: int = CROWD) -> DataFrame:
@@ -122,7 +127,7 @@ def _links_by_level(fingerprints: DataFrame, max_distance: int, crowd: int) -> I
             F.explode(F.array_distinct(F.array("low", "high"))).alias("value"),
             F.xxhash64("segment", "low", "high").alias("bucket"),
         )
-        crowded = segments.join(sides, ["segment", "value"])
+        crowded = segments.join(sides.hint("merge"), ["segment", "value"])
         members = materialize(crowded.select("bucket", "fingerprint", F.col("rest").alias("bits")))
 
 
@@ -164,13 +169,13 @@ def _matching_segments(segments: DataFrame, segment_bits: int) -> DataFrame:
     zeros = variants.where(~hides_one).select(*signature, F.col("count").alias("n_low"))
     ones = variants.where(hides_one).select(*signature, F.col("count").alias("n_high"))
     low = F.col("variant").bitwiseXOR(F.col("wildcard"))
-    one_apart = zeros.join(ones, signature).select("segment", low, "variant", F.least("n_low", "n_high"))
+    one_apart = zeros.join(ones.hint("merge"), signature).select("segment", low, "variant", F.least("n_low", "n_high"))
     equal = values.where(F.col("count") > 1).select("segment", "value", "value", "count")
     return one_apart.union(equal).toDF("segment", "low", "high", "smaller_side")
 
 
 def _verified(matches: DataFrame, segments: DataFrame, max_distance: int) -> DataFrame:
-    holders = segments.select("segment", "value", "fingerprint")
+    holders = segments.select("segment", "value", "fingerprint").hint("merge")
     candidates = matches.join(holders.toDF("segment", "low", "a"), ["segment", "low"]).join(
         holders.toDF("segment", "high", "b"), ["segment", "high"]
     )

@@ -5,9 +5,11 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from foldwise.llm import simhash
 from foldwise.llm.components import connected_components
 from foldwise.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
-from foldwise.runtime import small_table
+from foldwise.runtime import materialize, small_table
+from tests.builders import physical_plan
 from tests.llm.builders import CLASHING, ODD_ROWS, corpus, in_order, numbered, prose, words_of
 
 
@@ -65,3 +67,21 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(corpus(spark, [])).collect() == []
+
+
+def test_no_step_of_the_search_is_broadcast(spark, monkeypatch):
+    plans = []
+
+    def watched(table):
+        result = materialize(table)
+        plans.append(physical_plan(table))
+        return result
+
+    monkeypatch.setattr(simhash, "materialize", watched)
+    watched(near_duplicate_groups(corpus(spark, numbered([prose(1, 600) + " edit" * n for n in range(8)]))))
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
+
+
+def test_the_size_estimate_of_components_does_not_compound(spark):
+    components = connected_components(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**30
