@@ -22,6 +22,8 @@ SAMPLES_PER_BUCKET = 32
 MAX_BUCKETS_PER_WAVE = 2**18
 _BYTES_AT_ONCE = 2**18
 _SAMPLES_PER_TASK = 2**18
+# Records are packed so many bytes at a time, which keeps parcels large even when there are thousands of buckets.
+_BYTES_PER_DEAL = 2**24
 
 # Picks some of so many records, as an index.
 Pick = Callable[[int], np.ndarray | slice]
@@ -69,7 +71,14 @@ class RangeBuckets:
             yield np.array(wave, f"S{width}")
 
     def _deal(self, splitters: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n_bytes = [], 0
         for records in self._records(batches, slice):
             bucket = np.searchsorted(splitters, records.view(splitters.dtype), side="right")
             is_in_wave = (0 < bucket) & (bucket < len(splitters))
-            yield parcels.pack(records.compress(is_in_wave), bucket[is_in_wave])
+            waiting.append((records.compress(is_in_wave), bucket[is_in_wave]))
+            n_bytes += waiting[-1][0].nbytes
+            if n_bytes >= _BYTES_PER_DEAL:
+                yield parcels.pack(*map(np.concatenate, zip(*waiting)))
+                waiting, n_bytes = [], 0
+        if waiting:
+            yield parcels.pack(*map(np.concatenate, zip(*waiting)))

@@ -7,8 +7,8 @@ by their documents, so a passage that very many documents share is spread over m
 
 A shuffled suffix is 70 times the size of the byte that it stands for, so as few as is exact are sorted. A sieve sets
 aside text that no other document can have. A first, sparse sort takes one suffix for each stretch of strings with the
-same anchor, and settles the stretches that repeat whole. Only where documents share an anchor but not its stretch,
-which is mostly at the ends of repeats, does a second sort take every suffix.
+same anchor. It settles the stretches that repeat whole, and by the common prefixes of neighbours those that repeat in
+part. Only for the anchors at the boundaries of its buckets does a second sort take every suffix.
 """
 
 from __future__ import annotations
@@ -92,12 +92,24 @@ def _suffixes(passages: pa.RecordBatch, offsets: np.ndarray, at: np.ndarray, key
     return suffixes
 
 
-def _sort(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes whose key an earlier document has too, and the others in the order of their keys."""
-    ranks, doc = sorted_ranks(suffixes["key"]), suffixes["doc"].copy()
+def _is_later(ranks: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether an earlier document has the same rank."""
     earliest = np.full(len(ranks), _NULL_ID)
     np.minimum.at(earliest, ranks, doc)
-    is_later = doc > earliest.take(ranks)
+    return doc > earliest.take(ranks)
+
+
+def _common_prefixes(lines: np.ndarray) -> np.ndarray:
+    """How many leading bytes each line shares with the one before; 0 for the first, and once more after the last."""
+    differs = np.ones((len(lines) + 1, lines.shape[1] + 1), bool)
+    differs[1:-1, :-1] = lines[1:] != lines[:-1]
+    return differs.argmax(axis=1).astype(np.int16)
+
+
+def _sort(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes whose key an earlier document has too, and the others in the order of their keys."""
+    ranks = sorted_ranks(suffixes["key"])
+    is_later = _is_later(ranks, suffixes["doc"].copy())
     others = np.flatnonzero(~is_later)
     return suffixes.compress(is_later), suffixes.take(others[np.argsort(ranks[others])])
 
@@ -156,19 +168,46 @@ class _Search:
         return _suffixes(passages, offsets, first, keys)
 
     def _settle_stretches(self, bucket: np.ndarray) -> pa.Table:
-        """Parcels of the stretches that repeat whole, and as passages those others that may repeat in part."""
+        """Parcels of what repeats, and as passages the other stretches of the first and the last anchor."""
         later, kept = _sort(bucket)
         firsts = run_starts(_leading(kept, anchor_width(self.length)))
         is_shared = np.minimum.reduceat(kept["doc"], firsts) < np.maximum.reduceat(kept["doc"], firsts)
         # The first and the last anchor may go on in a neighbouring bucket.
-        is_shared[[0, -1]] = True
-        kept = kept.compress(is_shared.repeat(np.diff(firsts, append=len(kept))))
+        is_outermost, per_anchor = np.isin(firsts, firsts[[0, -1]]), np.diff(firsts, append=len(kept))
+        in_part = self._repeated_parts(kept.compress((is_shared & ~is_outermost).repeat(per_anchor)))
+        kept = kept.compress(is_outermost.repeat(per_anchor))
         within = self._within(*kept["key"][:, -2:].T)
         content = np.roll(kept["key"][:, :-2], self._reach, axis=1)[within]
         passages = {name: kept[name].copy() for name in ("doc", "part", "start")}
         passages["bytes"] = binaries(content, np.append(0, within.sum(axis=1).cumsum()))
         sizes = anchor_width(self.length) + later["key"][:, -2:].sum(axis=1, dtype=np.int32)
-        return self._with_repeats(later, sizes, passages)
+        whole = parcels.as_spans(later["doc"], later["part"], later["start"], sizes)
+        return self._with_repeats(np.concatenate([whole, in_part]), passages)
+
+    def _repeated_parts(self, suffixes: np.ndarray) -> np.ndarray:
+        """The spans of these sorted stretches that one of an earlier document has too.
+
+        Two strings that start ``lead`` bytes before their anchors are equal if their stretches agree for so long
+        backwards, and for the rest of the string forwards. Sorted in either direction, such stretches are neighbours.
+        """
+        key, doc, width = suffixes["key"], suffixes["doc"].copy(), anchor_width(self.length)
+        ahead = _common_prefixes(key[:, : self.length])
+        anchor_no = np.cumsum(ahead[:-1] < width).astype(">u4")[:, None].view(np.uint8)
+        backwards = np.column_stack([anchor_no, key[:, self.length : -2][:, ::-1]])
+        order = np.argsort(sorted_ranks(backwards))
+        behind, place = _common_prefixes(backwards[order]) - anchor_no.shape[1], np.argsort(order)
+        before = np.minimum(key[:, -2], np.maximum(behind[:-1], behind[1:])[place])
+        after = np.minimum(key[:, -1], np.maximum(ahead[:-1], ahead[1:]) - width)
+
+        least, most = np.full(len(doc), self._reach), np.full(len(doc), -1)
+        for lead in range(self._reach + 1):
+            at = np.flatnonzero((before >= lead) & (after >= self._reach - lead))
+            head, tail = np.cumsum(behind < lead)[place[at]], np.cumsum(ahead < self.length - lead)[at]
+            at = at[_is_later(np.unique(head << 32 | tail, return_inverse=True)[1], doc[at])]
+            least[at], most[at] = np.minimum(least[at], lead), lead
+        # All strings of a stretch hold its anchor, so those that repeat make one span.
+        start = suffixes["start"] + key[:, -2] - most
+        return parcels.as_spans(doc, suffixes["part"], start, self.length + most - least).compress(most >= 0)
 
     def _all_suffixes(self, passages: pa.RecordBatch, pick: Pick) -> np.ndarray:
         content, offsets = bytes_of(passages["bytes"])
@@ -189,9 +228,8 @@ class _Search:
             "at_boundary": parcels.one_each(strings[is_outermost]),
             "doc": spans["doc"],
         }
-        return self._with_repeats(later, self.length, deferred)
+        return self._with_repeats(parcels.as_spans(later["doc"], later["part"], later["start"], self.length), deferred)
 
-    def _with_repeats(self, later: np.ndarray, sizes: np.ndarray | int, other_rows: dict) -> pa.Table:
-        spans = parcels.as_spans(later["doc"], later["part"], later["start"], sizes)
+    def _with_repeats(self, spans: np.ndarray, other_rows: dict) -> pa.Table:
         packed = parcels.pack(spans, parcels.span_buckets(spans, self._n_span_buckets))
         return pa.concat_tables([pa.table(packed), pa.table(other_rows)], promote_options="default")

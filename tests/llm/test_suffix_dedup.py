@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from foldwise.llm.multikey import sorted_ranks
+from foldwise.llm.splitters import RangeBuckets
 from foldwise.llm.suffix_dedup import remove_earlier_matches
 from tests.llm.builders import ODD_ROWS, corpus, in_order, numbered, prose
 
@@ -77,3 +78,18 @@ def test_an_empty_table_and_a_bad_length(spark):
     assert remove_earlier_matches(corpus(spark, [])).count() == 0
     with pytest.raises(ValueError, match="min_bytes"):
         remove_earlier_matches(corpus(spark, []), min_bytes=0)
+
+
+@pytest.mark.parametrize("length", [21, 50])
+def test_common_phrases_are_settled_without_shuffling_each_of_their_suffixes(spark, monkeypatch, length):
+    choose, sorted_bytes, apply = random.Random(length), [], RangeBuckets.apply
+    phrases = ["".join(choose.choices("abcdefgh \0", k=length // 3 + n % 4)) for n in range(14)]
+
+    def counted(self, rows, *others):
+        sorted_bytes.append(rows.selectExpr("sum(length(bytes))").first()[0])
+        return apply(self, rows, *others)
+
+    monkeypatch.setattr(RangeBuckets, "apply", counted)
+    rows = numbered(["".join(choose.choices(phrases, k=30)) for _ in range(150)])
+    assert_as_brute_force(spark, rows, length, bucket_suffixes=2000)
+    assert sorted_bytes[1] < sorted_bytes[0] / 4
