@@ -90,7 +90,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: counts and a digest of those in plain sight, and the spans of all."""
+    """Every document's secrets: counts and a digest of those in plain sight, and the whole matches of all."""
 
     def listed(secrets: str) -> Column:
         return F.array_join(F.transform(secrets, lambda own: F.concat_ws(":", own.kind, own.start, own.end)), ",")
@@ -98,7 +98,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("plain", lambda own: own.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    found = scan_secrets(use_all_cores(_documents(spark, data_dir)))
+    found = scan_secrets(use_all_cores(_documents(spark, data_dir)), with_names=True)
     return found.withColumn("plain", F.filter("secrets", lambda own: F.size(own.encodings) == 0)).select(
         "doc_id",
         *(count(kind) for kind, _, _ in RULES),

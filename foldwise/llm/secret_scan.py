@@ -67,12 +67,12 @@ class _Layer:
             start, end = step.source_of(start, end)
         return Secret(kind, start, end, tuple(step.encoding for step in self.steps))
 
-    def matches(self) -> Iterator[Secret]:
+    def matches(self, with_names: bool) -> Iterator[Secret]:
         for kind, pattern, min_length in RULES:
             for match in pattern.finditer(self.text):
                 start, end = match.span(pattern.groups)
                 if end - start >= min_length:
-                    yield self.secret(kind, start, end)
+                    yield self.secret(kind, match.start() if with_names else start, end)
 
     def inner_layers(self) -> Iterator[_Layer]:
         for found in (decoding.unescaped(self.text), decoding.from_base64(self.text)):
@@ -132,15 +132,17 @@ class _Worklist:
         return True
 
 
-def find_secrets(text: str, unfold_base: int = UNFOLD_BASE) -> list[Secret]:
+def find_secrets(text: str, unfold_base: int = UNFOLD_BASE, with_names: bool = False) -> list[Secret]:
     """The secrets of one text by start, then kind. Each span is reported once, under the fewest encodings.
 
+    The span of an assignment is its value, or ``with_names`` the whole match, from the name to the end of the value.
+
     What would unfold beyond ``unfold_base`` characters plus ``UNFOLD_FACTOR`` times the text, such as a decompression
     bomb, is not passed over but reported as ``opaque``. Text under one layer of gzip or zlib does not count towards
     that, however well it was compressed.
     """
     worklist, found = _Worklist(text, unfold_base), {}
-    matches = [secret for layer in worklist for secret in set(layer.matches())]
+    matches = [secret for layer in worklist for secret in set(layer.matches(with_names))]
     for secret in sorted(matches + worklist.opaque, key=lambda secret: len(secret.encodings)):
         found.setdefault((secret.start, KINDS.index(secret.kind), secret.end), secret)
     return [found[key] for key in sorted(found)]
@@ -155,16 +157,16 @@ def _redacted(text: str, secrets: Iterable[Secret], placeholder: str) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def scan_secrets(docs: DataFrame, unfold_base: int = UNFOLD_BASE) -> DataFrame:
+def scan_secrets(docs: DataFrame, unfold_base: int = UNFOLD_BASE, with_names: bool = False) -> DataFrame:
     """``doc_id`` and ``secrets``, an array of (kind, start, end, encodings), for every row.
 
-    Texts are scanned whole. Null and empty ones have no secrets. ``unfold_base`` is that of ``find_secrets``.
+    Texts are scanned whole. Null and empty ones have no secrets. The settings are those of ``find_secrets``.
     """
     ship_package(docs.sparkSession)
 
     @F.arrow_udf(_SECRETS_DDL)
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([find_secrets(text.as_py(), unfold_base) for text in texts], _SECRETS)
+        return pa.array([find_secrets(text.as_py(), unfold_base, with_names) for text in texts], _SECRETS)
 
     return docs.select("doc_id", scan(F.make_valid_utf8(text_or_empty())).alias("secrets"))
 

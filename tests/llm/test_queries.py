@@ -68,6 +68,17 @@ def test_plain_secrets_are_counted_and_digested(spark, small_data):
     assert list(rows.base_sha256) == [hashlib.sha256(spans.encode()).hexdigest() for spans in rows.spans]
 
 
+def test_the_digest_of_plain_secrets_covers_whole_matches(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f"😀 Token = '{'0f' * 12}' AKIA{'MADEUP00' * 2}", "secret=short api_key:abcdef", "token%3Dabcdef", None]
+    spark.createDataFrame(enumerate(texts), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    plain = ["assign:2:35,hex:11:35,access:37:57", "assign:13:27", "", ""]
+    assert [row[1:4] for row in rows] == [(1, 1, 1), (1, 0, 0), (0, 0, 0), (0, 0, 0)]
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in plain]
+    assert [row.spans for row in rows] == [*plain[:2], "assign:0:14", ""]
+
+
 def test_toxicity_on_held_out_documents(spark, small_data):
     rows = with_documents(queries.toxicity_scores(spark, small_data), small_data, "labels").query("held_out")
     assert brute_force.auc(rows.toxic, rows.score) > 0.8 and (rows.predicted == rows.toxic).mean() > 0.9
