@@ -10,6 +10,7 @@ from foldwise.functions import draws
 from foldwise.models import forests, gang, lockstep, node_table, passes, thresholds, trees
 from foldwise.plans.studies import out_of_bag_scores, traced_forest
 from foldwise.queries.training import forest_feature_importance, forest_out_of_bag_scores
+from foldwise.runtime import stored_in_turn
 from tests import brute_force
 from tests.builders import CLASSES, FEATURES, VALUES, continuous_rows, labelled_rows, scores_of, to_spark, values_by_id
 
@@ -247,3 +248,23 @@ def test_out_of_bag_scores_of_the_workouts_are_good_but_not_learnt_by_heart(spar
     scores = forest_out_of_bag_scores(spark, tiny_data).toPandas()
     assert scores.id.is_unique and scores.n_trees.mean() == approx(150 / np.e, rel=0.03)
     assert 0.7 < brute_force.auc(scores.label, scores.score) < 0.98
+
+
+def test_a_forest_is_grown_and_traced_a_few_trees_at_a_time(spark, tmp_path, monkeypatch):
+    table, n_waves = to_spark(spark, continuous_rows(150)), []
+    monkeypatch.setattr(forests, "ROWS_PER_BUNDLE", 500)
+
+    def traced(folder):
+        store = ModelStore(spark, str(tmp_path / folder))
+        return sorted(traced_forest(table, CLASSES, "randomforest_clf", "auc", 0, store).collect())
+
+    def counted(waves):
+        n_waves.append(len(waves := list(waves)))
+        return stored_in_turn(waves)
+
+    expected = traced("at-once")
+    monkeypatch.setattr(node_table, "BROADCAST_NODES", 0)
+    monkeypatch.setattr(node_table, "trees_per_wave", lambda *_: 75)
+    for module in (forests, node_table):
+        monkeypatch.setattr(module, "stored_in_turn", counted)
+    assert traced("in-waves") == expected and n_waves == [2, 2, 2]
