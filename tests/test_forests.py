@@ -268,3 +268,13 @@ def test_a_forest_is_grown_and_traced_a_few_trees_at_a_time(spark, tmp_path, mon
     for module in (forests, node_table):
         monkeypatch.setattr(module, "stored_in_turn", counted)
     assert traced("in-waves") == expected and n_waves == [2, 2, 2]
+
+
+def test_out_of_bag_scores_of_a_small_forest_need_no_visits(spark, monkeypatch):
+    run = cross_validate(to_spark(spark, labelled_rows()), VALUES, "randomforest_reg", folds=[0], n_trees=5)
+    with monkeypatch.context() as patched:
+        patched.setattr(node_table, "BROADCAST_NODES", 0)
+        patched.setattr(node_table, "WAVE_ROWS_PER_CORE", 1)
+        visited = [approx(tuple(row)) for row in sorted(out_of_bag_scores(run, 0).collect())]
+    monkeypatch.setattr(node_table, "stored", lambda *_: pytest.fail("rows were written to disk"))
+    assert sorted(map(tuple, out_of_bag_scores(run, 0).collect())) == visited
