@@ -1,5 +1,7 @@
 """Both exact searches against trying every cut, without Spark."""
 
+import tracemalloc
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -66,3 +68,17 @@ def test_pure_noise_takes_few_passes_and_equal_labels_one():
 
     split, n_passes = spread_split(x, 0.1 * ones, ones, n_bins=64)
     assert not split["gains"] and n_passes == 1
+
+
+def test_a_pass_builds_no_arrays_over_all_rows_and_features():
+    random, rows = np.random.default_rng(1), np.arange(50_000)
+    bins, label = random.integers(16, size=(40, len(rows)), dtype=np.uint8), random.normal(size=len(rows))
+    sample = Sample(bins + random.random(bins.shape), rows, bins, rows, 0 * rows, label + bins[7], np.ones(len(rows)))
+    search = SpreadSearch(lambda _: [sample], sample.label.mean()[None], np.arange(len(bins))[None], 16)
+    tracemalloc.start()
+    try:
+        (split,) = search.best_splits(TwoBlocks())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert split["choice"] == 7 and peak < sample.x.nbytes / 2
