@@ -278,3 +278,14 @@ def test_out_of_bag_scores_of_a_small_forest_need_no_visits(spark, monkeypatch):
         visited = [approx(tuple(row)) for row in sorted(out_of_bag_scores(run, 0).collect())]
     monkeypatch.setattr(node_table, "stored", lambda *_: pytest.fail("rows were written to disk"))
     assert sorted(map(tuple, out_of_bag_scores(run, 0).collect())) == visited
+
+
+def test_rows_visit_a_large_forest_in_parcels(spark, monkeypatch):
+    table, written, stored = to_spark(spark, continuous_rows(400)), [], node_table.stored
+    monkeypatch.setattr(forests, "ROWS_PER_BUNDLE", 60)
+    monkeypatch.setattr(forests, "ROWS_PER_PART", 120)
+    monkeypatch.setattr(node_table, "BROADCAST_NODES", 0)
+    monkeypatch.setattr(node_table, "stored", lambda rows: written.append(rows.count()) or stored(rows))
+    model = cross_validate(table, VALUES, "extratrees_reg", folds=[0], n_trees=6, max_depth=None).models[0]
+    assert scores_of(model, table) == approx(scores_of(model.gathered, table))
+    assert written == [400]
