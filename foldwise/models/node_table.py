@@ -273,6 +273,8 @@ class ForestTable(Model):
     def with_scores(cls, table: DataFrame, models: Mapping[str, ForestTable]) -> DataFrame:
         """Equal rows are scored once, and the table is joined once with the scores of all the forests."""
         first, *_ = models.values()
+        if all(model._is_broadcast_to(table) for model in models.values()):
+            return TreeModel.with_scores(table, {name: model.gathered for name, model in models.items()})
         if any(model._is_broadcast_to(table) or model.features != first.features for model in models.values()):
             return super().with_scores(table, models)
         distinct = table.select(first._point()).dropna().distinct()

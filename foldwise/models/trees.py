@@ -7,7 +7,7 @@ threshold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from foldwise.functions.numeric import all_finite_sql, feature_sql, sigmoid
 from foldwise.models.base import Model, Parameters
@@ -166,6 +165,10 @@ def routable(features: Sequence[pa.Array | np.ndarray]) -> np.ndarray:
     return np.concatenate([np.fmax(x, -np.inf), np.fmin(x, np.inf)])
 
 
+def _inputs(features: Sequence[str]) -> list[Column]:
+    return [F.expr(feature_sql(name)) for name in features] or [F.lit(0.0)]
+
+
 def _log_loss(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, (1 - 2 * label) * margin)
 
@@ -198,26 +201,36 @@ class TreeModel(Model):
         ship_package(spark)
         return spark.sparkContext.broadcast(Router(self.nodes, len(self.features)))
 
-    def _inputs(self) -> list[Column]:
-        return [F.expr(feature_sql(name)) for name in self.features] or [F.lit(0.0)]
-
     def with_score(self, table: DataFrame, name: str = "score") -> DataFrame:
-        shared = self.share_router(table.sparkSession)
-
-        def sum_of_leaves(*features: pa.Array) -> pa.Array:
-            router, total = shared.value, np.zeros(len(features[0]))
-            for leaf in router.leaves(routable(features)):
-                total += router.value[leaf]
-            return pa.array(total)
+        return self.with_scores(table, {name: self})
+
+    @classmethod
+    def with_scores(cls, table: DataFrame, models: Mapping[str, TreeModel]) -> DataFrame:
+        """One Python function scores with all the models, since a task starts a worker process for each function."""
+        names = list(dict.fromkeys(name for model in models.values() for name in model.features))
+        routers = [model.share_router(table.sparkSession) for model in models.values()]
+        positions = [[names.index(name) for name in model.features] or [0] for model in models.values()]
+        fields = [f"total{number}" for number in range(len(models))]
+
+        def sums_of_leaves(*features: pa.Array) -> pa.Array:
+            totals = np.zeros((len(routers), len(features[0])))
+            for total, shared, own in zip(totals, routers, positions):
+                for leaf in shared.value.leaves(routable([features[at] for at in own])):
+                    total += shared.value.value.take(leaf)
+            return pa.StructArray.from_arrays(list(totals), fields)
 
         # Marked non-deterministic only so that a later filter on the score does not evaluate the trees again.
-        total = F.arrow_udf(sum_of_leaves, T.DoubleType()).asNondeterministic()(*self._inputs())
+        evaluate = F.arrow_udf(sums_of_leaves, ", ".join(f"{field} double" for field in fields)).asNondeterministic()
+        scores = {name: model._score(F.col("_totals")[field]) for (name, model), field in zip(models.items(), fields)}
+        return table.withColumn("_totals", evaluate(*_inputs(names))).withColumns(scores).drop("_totals")
+
+    def _score(self, total: Column) -> Column:
         score = total / self.n_trees if self.averaged else self.bias + total
         if self.log_odds:
             score = sigmoid(score)
         if not self.routes_missing:
             score = F.when(F.expr(all_finite_sql(self.features)), score)
-        return table.withColumn(name, score)
+        return score
 
     def first_trees(self, n_trees: int) -> TreeModel:
         """The model of a fit that had stopped after this many trees."""
@@ -249,7 +262,7 @@ class TreeModel(Model):
             yield pa.record_batch(parts, ["n_trees", "train", "valid", "n_train", "n_valid"])
 
         return (
-            table.select(label.cast("double").alias("label"), held_out.alias("held_out"), *self._inputs())
+            table.select(label.cast("double").alias("label"), held_out.alias("held_out"), *_inputs(self.features))
             .toDF("label", "held_out", *(f"x{position}" for position in range(len(self.features))))
             .mapInArrow(sum_losses, "n_trees int, train double, valid double, n_train double, n_valid double")
             .groupBy("n_trees")
