@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 MAX_BATCH_BYTES = 64 * 2**30
 # By default Spark skips a file that is a week older than the newest it has seen; no file is too late here.
 _MAX_FILE_AGE = "36500d"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,6 +23,13 @@ _STATE_ON_DISK = {
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. Unless the session says otherwise, it lists folders in a few tasks per core.
+
+    Spark would start a task per path in every listing, and each sends back far more than the name that it found. A
+    stream reads that setting from its session for as long as it runs, so it stays set.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
     return spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=_MAX_FILE_AGE)
 
 
