@@ -181,7 +181,7 @@ class Forest(Learner):
                 grower = _Grower(self, fold, n_features, data.label_mean(fold), edges.get(fold))
                 limit = self.handover_rows(data.n_train(fold), n_features, passes.n_tasks)
                 with Lockstep(passes) as lockstep:
-                    crown, unfinished = lockstep.run(grower.load, partial(grower.grow_crown, at_once, limit))
+                    crown, unfinished = grower.grow_crown(at_once, limit, lockstep)
                 yield fold, ForestTable.of(data.features, stored_in_turn(grower.finish(passes, crown, unfinished)))
 
     def restore(self, saved: Parameters) -> Model:
@@ -262,12 +262,19 @@ class _Grower:
         bins = None if self.edges is None else histograms.to_bins(rows.x, self.edges)
         yield _Block(rows.key, rows.label, rows.x, bins), None
 
-    def grow_crown(self, at_once: int, limit: float, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes down to those of at most ``limit`` draws, roots first, and which of them could still be split."""
+    def grow_crown(self, at_once: int, limit: float, lockstep: Lockstep) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes down to those of at most ``limit`` draws, roots first, and which of them could still be split.
+
+        Each group of trees is a run of its own, so no task lasts longer, and no failure costs more, than one group.
+        """
+
+        def grow_group(numbers: np.ndarray, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+            return self._grow(trees.new_leaves(numbers), _SpreadLevel(self.forest, rows, numbers), limit)
+
         tables, is_unfinished = [], []
         for first in range(0, self.forest.n_trees, at_once):
             numbers = np.arange(first, min(first + at_once, self.forest.n_trees))
-            nodes, is_open = self._grow(trees.new_leaves(numbers), _SpreadLevel(self.forest, rows, numbers), limit)
+            nodes, is_open = lockstep.run(self.load, partial(grow_group, numbers))
             tables.append(nodes)
             is_unfinished.append(is_open)
             trees.check_model_size(sum(map(len, tables)))

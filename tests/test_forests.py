@@ -289,3 +289,13 @@ def test_rows_visit_a_large_forest_in_parcels(spark, monkeypatch):
     model = cross_validate(table, VALUES, "extratrees_reg", folds=[0], n_trees=6, max_depth=None).models[0]
     assert scores_of(model, table) == approx(scores_of(model.gathered, table))
     assert written == [400]
+
+
+def test_no_task_grows_more_than_one_group_of_trees(spark, monkeypatch):
+    rows, stages, run = labelled_rows(), [], gang.run
+    table, settings = to_spark(spark, rows), {"folds": [0], "n_trees": 3, "max_depth": 4}
+    expected = cross_validate(table, CLASSES, "extratrees_clf", **settings).models[0]
+    monkeypatch.setattr(forests, "PLACES_PER_TASK", 1)
+    monkeypatch.setattr(gang, "run", lambda *stage: stages.append(stage) or run(*stage))
+    assert_same_trees(cross_validate(table, CLASSES, "extratrees_clf", **settings).models[0], expected)
+    assert len(stages) == 3
