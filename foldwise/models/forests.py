@@ -1,8 +1,8 @@
 """Random forests (Breiman, 2001) and extremely randomised trees (Geurts et al., 2006).
 
 Many trees grow together, level by level, as in PLANET (Panda et al., 2009). Large nodes, the crown, are split from
-statistics of rows that stay where they are; each row remembers its node in every tree and moves down one level at a
-time. Once a node holds few enough rows, those may be shuffled to one task, which finishes the subtree and writes its
+statistics of rows that stay where they are; each task keeps them in the order of their nodes in every tree, level by
+level. Once a node holds few enough rows, those may be shuffled to one task, which finishes the subtree and writes its
 nodes. Random draws depend only on the seed, the tree, and the node or row, and both kinds of search are exact, so the
 forest is the same wherever that hand-over happens. Rows are handed over in waves of a few trees, and each wave's
 shuffle is freed before the next.
@@ -14,7 +14,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -28,6 +28,7 @@ from foldwise.models.base import Learner, Model, Parameters
 from foldwise.models.lockstep import Lockstep, Question, Rows
 from foldwise.models.node_table import ForestTable
 from foldwise.models.passes import Batch, Passes, balanced_rows
+from foldwise.models.thresholds import Lane
 from foldwise.models.training_set import TrainingSet
 from foldwise.models.trees import Router, TreeModel
 from foldwise.runtime import stored_in_turn
@@ -43,20 +44,63 @@ _ROW_BYTES = 13
 ROWS_PER_BUNDLE = 2**14
 ROWS_PER_PART = 2**19
 _ROWS_PER_TASK = 2**22
+# One feature of a block of this many rows fits the processor's cache.
+BLOCK_ROWS = 2**16 - 1
 
 
-class _Sample(NamedTuple):
-    """Rows as a tree sees them, node after node: how often each was drawn (``weight``), and its node's ``slot``."""
-
-    x: np.ndarray
+class _Block(NamedTuple):
+    key: np.ndarray | None
     label: np.ndarray
-    weight: np.ndarray
-    slot: np.ndarray
+    x: np.ndarray
+    bins: np.ndarray | None
 
-    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The slot, first row and size of each node that has rows here."""
-        firsts = np.flatnonzero(np.diff(self.slot, prepend=-1))
-        return self.slot[firsts], firsts, np.diff(firsts, append=len(self.slot))
+
+class _Runs(NamedTuple):
+    """A block's ``rows`` as a tree sees them, node after node, and how often each was drawn (``weight``).
+
+    ``slots`` names the nodes that have rows here, and ``sizes`` counts those.
+    """
+
+    rows: np.ndarray
+    weight: np.ndarray
+    slots: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def at_root(cls, slot: int, weight: np.ndarray) -> _Runs:
+        rows = np.flatnonzero(weight > 0)
+        sizes = np.array([len(rows)])
+        return cls(rows.astype(np.min_scalar_type(len(weight))), weight[rows], np.array([slot]), sizes).only(sizes > 0)
+
+    @property
+    def firsts(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
+    def only(self, is_kept: np.ndarray) -> _Runs:
+        if is_kept.all():
+            return self
+        keep = is_kept.repeat(self.sizes)
+        return _Runs(self.rows[keep], self.weight[keep], self.slots[is_kept], self.sizes[is_kept])
+
+    def renamed(self, slots: np.ndarray) -> _Runs:
+        """The nodes under their new slots, without those that get -1."""
+        own = slots.take(self.slots)
+        return self._replace(slots=own).only(own >= 0)
+
+    def per_row(self, by_slot: np.ndarray) -> np.ndarray:
+        return by_slot[self.slots].repeat(self.sizes)
+
+    def read(self, x: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        """Each row's value of its node's feature."""
+        return x.take((feature[self.slots].astype(np.intp) * x.shape[1]).repeat(self.sizes) + self.rows)
+
+    def split(self, x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray) -> _Runs:
+        """The rows in the nodes' children, whose slots are ``left`` and the next. No sorting is needed for that."""
+        goes_right = self.read(x, feature) > self.per_row(threshold)
+        order = np.concatenate([np.flatnonzero(~goes_right), np.flatnonzero(goes_right)])
+        n_right, own = np.add.reduceat(goes_right, self.firsts, dtype=np.int32), left[self.slots]
+        slots, sizes = np.concatenate([own, own + 1]), np.concatenate([self.sizes - n_right, n_right])
+        return _Runs(self.rows.take(order), self.weight.take(order), slots[sizes > 0], sizes[sizes > 0])
 
 
 def _by_slot(slot: np.ndarray) -> np.ndarray:
@@ -78,32 +122,52 @@ class _Summary(NamedTuple):
     high: np.ndarray
 
 
-def _add_summary(totals: np.ndarray, sample: _Sample) -> None:
-    slots, firsts, _ = sample.runs()
-    lines = np.vstack([sample.x, sample.label])
-    low, high = np.minimum.reduceat(lines, firsts, axis=1), np.maximum.reduceat(lines, firsts, axis=1)
-    totals[slots, :2, 0] += np.add.reduceat([sample.weight, sample.label * sample.weight], firsts, axis=1).T
-    totals[slots, 2:, 0] = np.maximum(totals[slots, 2:, 0], np.vstack([-low, high]).T)
+def _add_ranges(totals: np.ndarray, x: np.ndarray, rows: np.ndarray, slots: np.ndarray, firsts: np.ndarray) -> None:
+    """Raises the nodes' negated least values, and their greatest, which stand after the label's least."""
+    ends = np.full((2, len(x) + 1, len(slots)), -np.inf)
+    for feature, line in enumerate(x):
+        values = line.take(rows)
+        ends[:, feature] = -np.minimum.reduceat(values, firsts), np.maximum.reduceat(values, firsts)
+    totals[slots, 2:, 0] = np.maximum(totals[slots, 2:, 0], ends.reshape(-1, len(slots)).T)
+
+
+def _add_summary(totals: np.ndarray, block: _Block, runs: _Runs) -> None:
+    rows, slots, firsts, n_features = runs.rows.astype(np.intp), runs.slots, runs.firsts, len(block.x)
+    label, weight = block.label.take(rows), runs.weight.astype(float)
+    for channel, values in enumerate((weight, label * weight)):
+        totals[slots, channel, 0] += np.add.reduceat(values, firsts)
+    ends = {n_features + 2: -np.minimum.reduceat(label, firsts), -1: np.maximum.reduceat(label, firsts)}
+    for channel, values in ends.items():
+        totals[slots, channel, 0] = np.maximum(totals[slots, channel, 0], values)
+    _add_ranges(totals, block.x, rows, slots, firsts)
 
 
 def _add_sides(
-    means: np.ndarray, candidates: np.ndarray, cuts: np.ndarray, totals: np.ndarray, sample: _Sample
+    means: np.ndarray, lanes: list[Lane], cuts: np.ndarray, totals: np.ndarray, block: _Block, runs: _Runs
 ) -> None:
-    """Deviations from the mean, rows and absolute deviations: left of each candidate's cut, and last in all."""
-    slots, firsts, sizes = sample.runs()
-    row, deviation = np.arange(len(sample.slot)), sample.label - means[slots].repeat(sizes)
-    sums = np.zeros((*totals.shape[1:], len(slots)))
-    for candidate, (features, own_cuts) in enumerate(zip(candidates[slots].T, cuts[slots].T)):
-        is_left = (sample.x.take((features * len(row)).repeat(sizes) + row) <= own_cuts.repeat(sizes)).astype(float)
-        sums[:2, candidate] = np.add.reduceat(is_left * deviation, firsts), np.add.reduceat(is_left, firsts)
-    sums[:, -1] = np.add.reduceat(deviation, firsts), sizes, np.add.reduceat(np.abs(deviation), firsts)
-    totals[slots] += sums.transpose(2, 0, 1)
-
-
-def _best_side(totals: np.ndarray, _: slice) -> np.ndarray:
+    """Deviations from the mean, rows and absolute deviations: left of each lane's cut, and last in all."""
+    rows, firsts = runs.rows.astype(np.intp), runs.firsts
+    deviation, sums = block.label.take(rows) - runs.per_row(means), np.zeros((*totals.shape[1:], len(firsts)))
+    for at, lane in enumerate(lanes):
+        values = block.x[lane.feature[0]].take(rows) if lane.is_one_feature else runs.read(block.x, lane.feature)
+        is_left = values <= cuts.take(lane.item[runs.slots]).repeat(runs.sizes)
+        sums[0, at] = np.add.reduceat(np.multiply(is_left, deviation, out=values), firsts)
+        sums[1, at] = np.add.reduceat(is_left, firsts, dtype=np.int32)
+    sums[:, -1] = np.add.reduceat(deviation, firsts), runs.sizes, np.add.reduceat(np.abs(deviation), firsts)
+    totals[runs.slots] += sums.transpose(2, 0, 1)
+
+
+def _best_side(lanes: list[Lane], totals: np.ndarray, own: slice) -> np.ndarray:
+    """The item of each node's best cut. Ties go to the earlier candidate."""
     left, whole = totals[:, :, :-1].swapaxes(0, 1), totals[:, :, -1:].swapaxes(0, 1)
     scores = np.where(left[1] < whole[1], thresholds.split_score(left[0], left[1], whole), 0.0)
-    return (scores >= scores.max(axis=1, keepdims=True) * (1 - histograms.TIE)).argmax(axis=1)
+    items = np.stack([lane.item[own] for lane in lanes], axis=1)
+    return np.where(scores < scores.max(axis=1, keepdims=True) * (1 - histograms.TIE), items.max(), items).min(axis=1)
+
+
+def _sample(block: _Block, runs: _Runs) -> thresholds.Sample:
+    rows, slot, weight = runs.rows.astype(np.intp), runs.slots.repeat(runs.sizes), runs.weight.astype(float)
+    return thresholds.Sample(block.x, rows, block.bins, rows, slot, block.label.take(rows), weight)
 
 
 class _Level(ABC):
@@ -111,7 +175,7 @@ class _Level(ABC):
 
     @abstractmethod
     def ask(self, nodes: np.ndarray, question: Question) -> np.ndarray:
-        """The answer for these nodes, of a question that adds ``_Sample`` after ``_Sample``."""
+        """The answer for these nodes, of a question that adds a block's ``_Runs`` at a time."""
 
     @abstractmethod
     def best_splits(self, nodes: np.ndarray, means: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -235,16 +299,10 @@ class ExtraTrees(Forest):
         # A feature that is constant in the node is drawn only when no other is left.
         candidates = np.argsort(luck[0] + (low >= high))[:, :n_candidates]
         cuts = np.take_along_axis(np.where((low < cuts) & (cuts < high), cuts, low), candidates, axis=1)
-        shape, add = (len(nodes), 3, n_candidates + 1), partial(_add_sides, summary.mean, candidates, cuts)
-        chosen = np.arange(len(nodes)), level.ask(nodes, Question(shape, 3, add, _best_side))
-        return candidates[chosen], cuts[chosen]
-
-
-class _Block(NamedTuple):
-    key: np.ndarray
-    label: np.ndarray
-    x: np.ndarray
-    bins: np.ndarray | None
+        shape, lanes = (len(nodes), 3, n_candidates + 1), thresholds.lanes_of(candidates)
+        add = partial(_add_sides, summary.mean, lanes, np.ascontiguousarray(cuts))
+        chosen = level.ask(nodes, Question(shape, 3, add, partial(_best_side, lanes)))
+        return candidates.take(chosen), cuts.take(chosen)
 
 
 @dataclass(frozen=True)
@@ -258,9 +316,10 @@ class _Grower:
     edges: np.ndarray | None
 
     def load(self, batch: Batch) -> Iterator[tuple[_Block, None]]:
-        rows = batch.training(self.fold)
-        bins = None if self.edges is None else histograms.to_bins(rows.x, self.edges)
-        yield _Block(rows.key, rows.label, rows.x, bins), None
+        training = batch.training(self.fold)
+        for rows in training.pieces(BLOCK_ROWS) if len(training.key) else ():
+            bins = None if self.edges is None else histograms.to_bins(rows.x, self.edges)
+            yield _Block(rows.key, rows.label, np.ascontiguousarray(rows.x), bins), None
 
     def grow_crown(self, at_once: int, limit: float, lockstep: Lockstep) -> tuple[np.ndarray, np.ndarray]:
         """The nodes down to those of at most ``limit`` draws, roots first, and which of them could still be split.
@@ -340,9 +399,9 @@ class _Grower:
 
         def grow(bundles: Iterator[tuple[int, Iterator]]) -> Iterator[pa.RecordBatch]:
             for bundle, pieces in bundles:
-                *columns, slot = (np.concatenate(parts, axis=-1) for parts in zip(*pieces))
+                x, label, weight, slot = (np.concatenate(parts, axis=-1) for parts in zip(*pieces))
                 first, end = np.searchsorted(bundle_of, [bundle, bundle + 1])
-                level = _GatheredLevel(_Sample(*columns, slot - first), needs_ranks=self.edges is not None)
+                level = _GatheredLevel(_Block(None, label, x, None), weight, slot - first)
                 nodes, _ = self._grow(tops[first:end].copy(), level)
                 below = (bundle + 1) * node_table.CROWN_NUMBERS + np.arange(len(nodes) - (end - first))
                 yield node_table.to_records(nodes, np.append(at[first:end], below), part_of[first])
@@ -357,95 +416,72 @@ class _Grower:
         return [passes.regroup(partial(deal, wave), grow, n_reducers, node_table.NODE_SCHEMA) for wave in waves]
 
 
-def _children(n_nodes: int, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> Callable:
-    """A function from rows and their places in a level to their places in the next; -1 is no place."""
-    left, line, cut = np.full(n_nodes + 1, -1), np.zeros(n_nodes + 1, int), np.full(n_nodes + 1, np.inf)
-    left[nodes], line[nodes], cut[nodes] = 2 * np.arange(len(nodes)), feature, threshold
-    left = left.astype(np.min_scalar_type(-2 * len(nodes) - 1))
-
-    def children(x: np.ndarray, place: np.ndarray) -> np.ndarray:
-        at = place.astype(np.intp, copy=False)
-        return left.take(at) + (x.take(line.take(at) * x.shape[1] + np.arange(x.shape[1])) > cut.take(at))
-
-    return children
-
-
 class _SpreadLevel(_Level):
-    """Rows that lie across the cluster. A block's state maps each tree that still grows to its rows' places."""
+    """Rows that lie across the cluster. A block's state maps each tree that still grows to its ``_Runs``."""
 
     def __init__(self, forest: Forest, rows: Rows, numbers: np.ndarray):
-        def at_roots(block: _Block, _: object) -> dict[int, np.ndarray]:
-            kind = np.min_scalar_type(-len(numbers))
-            drawn = (forest.row_weights(tree, block.key) > 0 for tree in numbers)
-            return {numbers[root]: np.where(own, root, -1).astype(kind) for root, own in enumerate(drawn)}
+        def at_roots(block: _Block, _: object) -> dict[int, _Runs]:
+            return {tree: _Runs.at_root(root, forest.row_weights(tree, block.key)) for root, tree in enumerate(numbers)}
 
         self.forest, self.rows, self.tree_of = forest, rows, numbers
         rows.move(at_roots)
 
-    def _finder(self, nodes: np.ndarray, pick: Callable[[np.ndarray], np.ndarray]) -> Callable:
-        """A function that gives, tree by tree, a block's rows in these nodes with their weights and slots."""
-        forest, slots, numbers = self.forest, trees.slots_of(len(self.tree_of) + 1, nodes), set(self.tree_of[nodes])
-
-        def find(block: _Block, places: dict[int, np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
-            for tree in numbers:
-                if len(rows := pick(slot := slots.take(places[tree]))):
-                    yield rows, forest.row_weights(tree, block.key.take(rows)).astype(float), slot.take(rows)
-
-        return find
+    def _finder(self, nodes: np.ndarray) -> Callable[[dict[int, _Runs]], Iterator[_Runs]]:
+        """A function that gives, tree by tree, a block's rows in these nodes."""
+        slots, numbers = trees.slots_of(len(self.tree_of), nodes), np.unique(self.tree_of[nodes])
+        return lambda state: (runs for tree in numbers if len((runs := state[tree].renamed(slots)).slots))
 
     def ask(self, nodes: np.ndarray, question: Question) -> np.ndarray:
-        find = self._finder(nodes, _by_slot)
+        find = self._finder(nodes)
 
-        def add(totals: np.ndarray, block: _Block, places: dict[int, np.ndarray]) -> None:
-            for rows, weight, slot in find(block, places):
-                question.add(totals, _Sample(block.x.take(rows, axis=1), block.label[rows], weight, slot))
+        def add(totals: np.ndarray, block: _Block, state: dict[int, _Runs]) -> None:
+            for runs in find(state):
+                question.add(totals, block, runs)
 
         return np.concatenate(self.rows.ask(question._replace(add=add)))
 
     def best_splits(self, nodes: np.ndarray, means: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
-        find = self._finder(nodes, lambda slot: np.flatnonzero(slot >= 0))
+        find = self._finder(nodes)
 
-        def samples(block: _Block, places: dict[int, np.ndarray]) -> Iterator[thresholds.Sample]:
-            for rows, weight, slot in find(block, places):
-                yield thresholds.Sample(block.x, rows, block.bins, rows, slot, block.label[rows], weight)
+        def samples(block: _Block, state: dict[int, _Runs]) -> Iterator[thresholds.Sample]:
+            return (_sample(block, runs) for runs in find(state))
 
         splits = thresholds.SpreadSearch(samples, means, candidates, self.forest.n_bins).best_splits(self.rows)
         return splits["choice"], splits["threshold"]
 
     def descend(self, n_nodes: int, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> None:
         self.tree_of = self.tree_of[nodes].repeat(2)
-        children, numbers = _children(n_nodes, nodes, feature, threshold), set(self.tree_of)
-        self.rows.move(lambda block, places: {tree: children(block.x, places[tree]) for tree in numbers})
+        slots, left, numbers = trees.slots_of(n_nodes, nodes), 2 * np.arange(len(nodes)), np.unique(self.tree_of)
+
+        def split(block: _Block, state: dict[int, _Runs]) -> dict[int, _Runs]:
+            return {tree: state[tree].renamed(slots).split(block.x, feature, threshold, left) for tree in numbers}
+
+        self.rows.move(split)
 
 
 class _GatheredLevel(_Level):
-    """The rows of a few small subtrees, inside one task and in the order of their places."""
+    """The rows of a few small subtrees, inside one task."""
 
-    def __init__(self, rows: _Sample, needs_ranks: bool):
-        ranks = [np.unique(values, return_inverse=True)[1] for values in rows.x if needs_ranks]
-        self.rows, self.ranks = rows, np.array(ranks, np.int32).reshape(len(ranks), len(rows.slot))
-        self.rows, self.ranks = self._take(_by_slot(rows.slot), rows.slot)
+    def __init__(self, block: _Block, weight: np.ndarray, slot: np.ndarray):
+        rows, sizes = _by_slot(slot), np.bincount(slot)
+        self.block, self.runs = block, _Runs(rows, weight.take(rows), np.arange(len(sizes)), sizes)
 
-    def _take(self, rows: np.ndarray, slot: np.ndarray) -> tuple[_Sample, np.ndarray]:
-        *columns, ranks = (part.take(rows, axis=-1) for part in (*self.rows[:-1], slot, self.ranks))
-        return _Sample(*columns), ranks
+    @cached_property
+    def _ranks(self) -> np.ndarray:
+        return np.array([np.unique(values, return_inverse=True)[1] for values in self.block.x], np.int32)
 
-    def _within(self, nodes: np.ndarray) -> tuple[_Sample, np.ndarray]:
-        n_nodes = int(self.rows.slot[-1]) + 1
-        if len(nodes) == n_nodes:
-            return self.rows, self.ranks
-        slot = trees.slots_of(n_nodes, nodes)[self.rows.slot]
-        return self._take(np.flatnonzero(slot >= 0), slot)
+    def _within(self, nodes: np.ndarray) -> _Runs:
+        return self.runs.renamed(trees.slots_of(len(self.runs.slots), nodes))
 
     def ask(self, nodes: np.ndarray, question: Question) -> np.ndarray:
-        sample, _ = self._within(nodes)
-        return question.answer(question.measure([(sample,)]), slice(None))
+        return question.answer(question.measure([(self.block, self._within(nodes))]), slice(None))
 
     def best_splits(self, nodes: np.ndarray, means: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
-        sample, ranks = self._within(nodes)
-        deviation = (sample.label - means[sample.slot]) * sample.weight
-        return thresholds.sorted_splits(sample.x, ranks, deviation, sample.weight, sample.runs()[2], candidates)
+        runs = self._within(nodes)
+        x, ranks, label = (part.take(runs.rows, axis=-1) for part in (self.block.x, self._ranks, self.block.label))
+        deviation = (label - runs.per_row(means)) * runs.weight
+        found = thresholds.sorted_splits(x, ranks, deviation, runs.weight, runs.sizes, candidates[runs.slots])
+        return tuple(own.take(trees.slots_of(len(nodes), runs.slots)) for own in found)
 
     def descend(self, n_nodes: int, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> None:
-        slot = _children(n_nodes, nodes, feature, threshold)(self.rows.x, self.rows.slot).astype(np.intp)
-        self.rows, self.ranks = self._take(_by_slot(slot), slot)
+        self.runs = self._within(nodes).split(self.block.x, feature, threshold, 2 * np.arange(len(nodes)))
