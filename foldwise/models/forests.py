@@ -5,7 +5,7 @@ statistics of rows that stay where they are; each task keeps them in the order o
 level. Once a node holds few enough rows, those may be shuffled to one task, which finishes the subtree and writes its
 nodes. Random draws depend only on the seed, the tree, and the node or row, and both kinds of search are exact, so the
 forest is the same wherever that hand-over happens. Rows are handed over in waves of a few trees, and each wave's
-shuffle is freed before the next.
+shuffle is freed before the next. Features whose values are listed travel as their codes.
 """
 
 from __future__ import annotations
@@ -23,14 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from foldwise.functions import draws
-from foldwise.models import histograms, node_table, thresholds, trees
+from foldwise.models import histograms, node_table, tallies, thresholds, trees
 from foldwise.models.base import Learner, Model, Parameters
 from foldwise.models.lockstep import Lockstep, Question, Rows
 from foldwise.models.node_table import ForestTable
 from foldwise.models.passes import Batch, Passes, balanced_rows
+from foldwise.models.tallies import Tally, ValueLists
 from foldwise.models.thresholds import Lane
 from foldwise.models.training_set import TrainingSet
-from foldwise.models.trees import Router, TreeModel
+from foldwise.models.trees import TreeModel
 from foldwise.runtime import stored_in_turn
 
 # A node is handed over once it has at most this many feature values and this share of the training rows.
@@ -38,6 +39,8 @@ SUBTREE_VALUES = 2**20
 SUBTREE_SHARE = 0.4
 # A task remembers the nodes of this many pairs of row and tree; further trees grow afterwards.
 PLACES_PER_TASK = 2**25
+# With more listed values than this in all, trading a node's tally would cost more than filling it.
+LISTED_VALUES = 2**14
 # What a handed-over row takes besides its features.
 _ROW_BYTES = 13
 # Subtrees are grown in bundles of about this many rows, and scored in parts of about this many.
@@ -53,6 +56,7 @@ class _Block(NamedTuple):
     label: np.ndarray
     x: np.ndarray
     bins: np.ndarray | None
+    codes: np.ndarray | None
 
 
 class _Runs(NamedTuple):
@@ -167,7 +171,7 @@ def _best_side(lanes: list[Lane], totals: np.ndarray, own: slice) -> np.ndarray:
 
 def _sample(block: _Block, runs: _Runs) -> thresholds.Sample:
     rows, slot, weight = runs.rows.astype(np.intp), runs.slots.repeat(runs.sizes), runs.weight.astype(float)
-    return thresholds.Sample(block.x, rows, block.bins, rows, slot, block.label.take(rows), weight)
+    return thresholds.Sample(block.x, rows, block.bins, rows, slot, block.label.take(rows), weight, block.codes)
 
 
 class _Level(ABC):
@@ -210,6 +214,10 @@ class Forest(Learner):
         if self.n_trees < 1 or (self.max_depth is not None and self.max_depth < 1):
             raise ValueError("a forest needs at least one tree and a depth of at least 1")
 
+    @abstractmethod
+    def value_lists(self, passes: Passes, n_rows: int, n_features: int) -> ValueLists:
+        """The features whose splits are found from tallies."""
+
     @abstractmethod
     def edges(self, passes: Passes, folds: Sequence[int], n_features: int) -> dict[int, np.ndarray]:
         """The bin edges of each fold model, or nothing if the search for splits needs no bins."""
@@ -229,21 +237,27 @@ class Forest(Learner):
     def n_candidates(self, n_features: int) -> int:
         return math.isqrt(n_features) if self.is_classifier else n_features
 
-    def handover_rows(self, n_rows: int, n_features: int, n_tasks: int) -> float:
+    def numbers_per_node(self, lists: ValueLists) -> int:
+        """The size of a node's statistics or of its tally, whichever is greater."""
+        n_features = len(lists.sizes)
+        return max(self.statistics_per_node(n_features), 2 * lists.most_cells(self.n_candidates(n_features)))
+
+    def handover_rows(self, n_rows: int, lists: ValueLists, n_tasks: int) -> float:
         """The size up to which a node is finished in one task; 0 if statistics down to the last level are smaller."""
-        statistics_bytes = 8 * self.statistics_per_node(n_features) * 2 ** min(self.max_depth or 64, 64) * n_tasks
-        if n_rows * (_ROW_BYTES + 8 * n_features) > statistics_bytes:
+        statistics_bytes = 8 * self.numbers_per_node(lists) * 2 ** min(self.max_depth or 64, 64) * n_tasks
+        if n_rows * (_ROW_BYTES + int(np.where(lists.is_listed, 2, 8).sum())) > statistics_bytes:
             return 0.0
-        return min(SUBTREE_VALUES / max(n_features, 2), SUBTREE_SHARE * n_rows)
+        return min(SUBTREE_VALUES / max(len(lists.sizes), 2), SUBTREE_SHARE * n_rows)
 
     def fit_each(self, data: TrainingSet, folds: Sequence[int]) -> Iterator[tuple[int, Model]]:
         n_features = len(data.features)
         with Passes(*balanced_rows(data, folds)) as passes:
-            edges = self.edges(passes, folds, n_features)
+            lists = self.value_lists(passes, data.n_train(*folds), n_features)
+            edges = {} if lists.is_listed.all() else self.edges(passes, folds, n_features)
             at_once = max(1, PLACES_PER_TASK * passes.n_tasks // data.n_train(*folds))
             for fold in folds:
-                grower = _Grower(self, fold, n_features, data.label_mean(fold), edges.get(fold))
-                limit = self.handover_rows(data.n_train(fold), n_features, passes.n_tasks)
+                grower = _Grower(self, fold, n_features, data.label_mean(fold), edges.get(fold), lists)
+                limit = self.handover_rows(data.n_train(fold), lists, passes.n_tasks)
                 with Lockstep(passes) as lockstep:
                     crown, unfinished = grower.grow_crown(at_once, limit, lockstep)
                 yield fold, ForestTable.of(data.features, stored_in_turn(grower.finish(passes, crown, unfinished)))
@@ -263,6 +277,9 @@ class RandomForest(Forest):
 
     n_bins: int = 64
 
+    def value_lists(self, passes: Passes, n_rows: int, n_features: int) -> ValueLists:
+        return ValueLists.of(passes, n_rows, n_features, LISTED_VALUES)
+
     def edges(self, passes: Passes, folds: Sequence[int], n_features: int) -> dict[int, np.ndarray]:
         return histograms.bin_edges(passes, folds, n_features, self.n_bins)
 
@@ -284,6 +301,9 @@ class RandomForest(Forest):
 class ExtraTrees(Forest):
     """Each tree sees all rows and draws one threshold per candidate feature from its range in the node."""
 
+    def value_lists(self, passes: Passes, n_rows: int, n_features: int) -> ValueLists:
+        return ValueLists([()] * n_features)
+
     def edges(self, passes: Passes, folds: Sequence[int], n_features: int) -> dict[int, np.ndarray]:
         return {}
 
@@ -314,12 +334,14 @@ class _Grower:
     n_features: int
     mean: float
     edges: np.ndarray | None
+    lists: ValueLists
 
     def load(self, batch: Batch) -> Iterator[tuple[_Block, None]]:
         training = batch.training(self.fold)
         for rows in training.pieces(BLOCK_ROWS) if len(training.key) else ():
             bins = None if self.edges is None else histograms.to_bins(rows.x, self.edges)
-            yield _Block(rows.key, rows.label, np.ascontiguousarray(rows.x), bins), None
+            codes = self.lists.encode(rows.x) if self.lists.is_listed.any() else None
+            yield _Block(rows.key, rows.label, np.ascontiguousarray(rows.x), bins, codes), None
 
     def grow_crown(self, at_once: int, limit: float, lockstep: Lockstep) -> tuple[np.ndarray, np.ndarray]:
         """The nodes down to those of at most ``limit`` draws, roots first, and which of them could still be split.
@@ -328,7 +350,7 @@ class _Grower:
         """
 
         def grow_group(numbers: np.ndarray, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
-            return self._grow(trees.new_leaves(numbers), _SpreadLevel(self.forest, rows, numbers), limit)
+            return self._grow(trees.new_leaves(numbers), _SpreadLevel(self.forest, rows, numbers, self.lists), limit)
 
         tables, is_unfinished = [], []
         for first in range(0, self.forest.n_trees, at_once):
@@ -343,7 +365,7 @@ class _Grower:
 
     def _grow(self, nodes: np.ndarray, level: _Level, limit: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Splits these leaves and their descendants while they hold over ``limit`` draws; marks those left open."""
-        width = max(1, thresholds.STATISTICS_PER_PASS // self.forest.statistics_per_node(self.n_features))
+        width = max(1, thresholds.STATISTICS_PER_PASS // self.forest.numbers_per_node(self.lists))
         first, is_open = 0, []
         while n_nodes := len(nodes) - first:
             places = np.arange(n_nodes)
@@ -383,25 +405,31 @@ class _Grower:
     def _subtrees(self, passes: Passes, crown: np.ndarray, at: np.ndarray) -> list[DataFrame]:
         context, ends = passes.rows.sparkSession.sparkContext, np.cumsum(crown["weight"][at])
         _, bundle_of = np.unique(ends // ROWS_PER_BUNDLE, return_inverse=True)
-        router, slots, tops = Router(crown), trees.slots_of(len(crown), at).astype(np.int32), crown[at]
-        part_of = ends // ROWS_PER_PART
+        slots, tops = trees.slots_of(len(crown), at).astype(np.int32), crown[at]
+        part_of, is_listed = ends // ROWS_PER_PART, self.lists.is_listed
 
         def deal(wave: range, batches: Iterator[Batch]) -> Iterator[tuple[int, tuple]]:
             first, last = tops["tree_no"][[wave[0], wave[-1]]]
             wanted = np.where((wave.start <= slots) & (slots < wave.stop), slots, -1)
             for rows in (batch.training(self.fold) for batch in batches):
-                for tree, end in enumerate(router.leaves(rows.x, slice(first, last + 1)), first):
-                    weight = self.forest.row_weights(tree, rows.key)
-                    drawn = _by_slot(slot := np.where(weight > 0, wanted[end], -1))
-                    columns = [part.take(drawn, axis=-1) for part in (rows.x, rows.label, weight, slot)]
-                    bundles, firsts = np.unique(bundle_of[columns[-1]], return_index=True)
-                    yield from zip(bundles, zip(*(np.split(part, firsts[1:], axis=-1) for part in columns)))
+                sent = self.lists.encode(rows.x)[is_listed], rows.x[~is_listed], rows.label
+                for tree in range(first, last + 1):
+                    runs = _reached(crown, wanted, rows.x, _Runs.at_root(tree, self.forest.row_weights(tree, rows.key)))
+                    drawn = [part.take(runs.rows, axis=-1) for part in sent]
+                    columns = *drawn, runs.weight, runs.slots.repeat(runs.sizes)
+                    bundles, firsts = np.unique(bundle_of[runs.slots], return_index=True)
+                    for bundle, bounds in zip(bundles, pairwise([*runs.firsts[firsts], len(runs.rows)])):
+                        yield bundle, [part[..., slice(*bounds)].copy() for part in columns]
 
         def grow(bundles: Iterator[tuple[int, Iterator]]) -> Iterator[pa.RecordBatch]:
             for bundle, pieces in bundles:
-                x, label, weight, slot = (np.concatenate(parts, axis=-1) for parts in zip(*pieces))
+                listed, others, label, weight, slot = (np.concatenate(parts, axis=-1) for parts in zip(*pieces))
+                x, codes = (np.zeros((self.n_features, len(label)), kind) for kind in (float, np.uint16))
+                x[~is_listed], codes[is_listed] = others, listed
+                for feature in np.flatnonzero(is_listed):
+                    x[feature] = self.lists.decode(feature, codes[feature])
                 first, end = np.searchsorted(bundle_of, [bundle, bundle + 1])
-                level = _GatheredLevel(_Block(None, label, x, None), weight, slot - first)
+                level = _GatheredLevel(_Block(None, label, x, None, codes), weight, slot - first, self.lists)
                 nodes, _ = self._grow(tops[first:end].copy(), level)
                 below = (bundle + 1) * node_table.CROWN_NUMBERS + np.arange(len(nodes) - (end - first))
                 yield node_table.to_records(nodes, np.append(at[first:end], below), part_of[first])
@@ -416,14 +444,27 @@ class _Grower:
         return [passes.regroup(partial(deal, wave), grow, n_reducers, node_table.NODE_SCHEMA) for wave in waves]
 
 
+def _reached(crown: np.ndarray, slots: np.ndarray, x: np.ndarray, runs: _Runs) -> _Runs:
+    """Sends rows down the crown from their root. Returns those that end in a node with a slot, by ascending slot."""
+    arrived = [runs.renamed(slots)]
+    while len((runs := runs.only(crown["feature"][runs.slots] != trees.LEAF)).slots):
+        runs = runs.split(x, crown["feature"], crown["threshold"], crown["left"])
+        arrived.append(runs.renamed(slots))
+    runs = _Runs(*map(np.concatenate, zip(*arrived)))
+    order = np.argsort(runs.slots)
+    sizes = runs.sizes[order]
+    at = (runs.firsts[order] - np.cumsum(sizes) + sizes).repeat(sizes) + np.arange(len(runs.rows))
+    return _Runs(runs.rows.take(at).astype(np.intp), runs.weight.take(at), runs.slots[order], sizes)
+
+
 class _SpreadLevel(_Level):
     """Rows that lie across the cluster. A block's state maps each tree that still grows to its ``_Runs``."""
 
-    def __init__(self, forest: Forest, rows: Rows, numbers: np.ndarray):
+    def __init__(self, forest: Forest, rows: Rows, numbers: np.ndarray, lists: ValueLists):
         def at_roots(block: _Block, _: object) -> dict[int, _Runs]:
             return {tree: _Runs.at_root(root, forest.row_weights(tree, block.key)) for root, tree in enumerate(numbers)}
 
-        self.forest, self.rows, self.tree_of = forest, rows, numbers
+        self.forest, self.rows, self.tree_of, self.lists = forest, rows, numbers, lists
         rows.move(at_roots)
 
     def _finder(self, nodes: np.ndarray) -> Callable[[dict[int, _Runs]], Iterator[_Runs]]:
@@ -446,7 +487,8 @@ class _SpreadLevel(_Level):
         def samples(block: _Block, state: dict[int, _Runs]) -> Iterator[thresholds.Sample]:
             return (_sample(block, runs) for runs in find(state))
 
-        splits = thresholds.SpreadSearch(samples, means, candidates, self.forest.n_bins).best_splits(self.rows)
+        search = thresholds.SpreadSearch(samples, means, candidates, self.forest.n_bins)
+        splits = tallies.best_splits(search, self.lists, self.rows)
         return splits["choice"], splits["threshold"]
 
     def descend(self, n_nodes: int, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> None:
@@ -460,15 +502,18 @@ class _SpreadLevel(_Level):
 
 
 class _GatheredLevel(_Level):
-    """The rows of a few small subtrees, inside one task."""
+    """The rows of a few small subtrees, inside one task. Nodes with fewer rows than values are sorted, not tallied."""
 
-    def __init__(self, block: _Block, weight: np.ndarray, slot: np.ndarray):
+    def __init__(self, block: _Block, weight: np.ndarray, slot: np.ndarray, lists: ValueLists):
         rows, sizes = _by_slot(slot), np.bincount(slot)
-        self.block, self.runs = block, _Runs(rows, weight.take(rows), np.arange(len(sizes)), sizes)
+        self.block, self.lists, self.runs = block, lists, _Runs(rows, weight.take(rows), np.arange(len(sizes)), sizes)
 
     @cached_property
     def _ranks(self) -> np.ndarray:
-        return np.array([np.unique(values, return_inverse=True)[1] for values in self.block.x], np.int32)
+        ranks = self.block.codes.astype(np.int32)
+        for feature in np.flatnonzero(~self.lists.is_listed):
+            ranks[feature] = np.unique(self.block.x[feature], return_inverse=True)[1]
+        return ranks
 
     def _within(self, nodes: np.ndarray) -> _Runs:
         return self.runs.renamed(trees.slots_of(len(self.runs.slots), nodes))
@@ -477,7 +522,12 @@ class _GatheredLevel(_Level):
         return question.answer(question.measure([(self.block, self._within(nodes))]), slice(None))
 
     def best_splits(self, nodes: np.ndarray, means: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, ...]:
-        runs = self._within(nodes)
+        runs, n_candidates = self._within(nodes), candidates.shape[1]
+        n_cells = len(nodes) * self.lists.most_cells(n_candidates)
+        if self.lists.is_listed.all() and n_cells <= len(runs.rows) * n_candidates:
+            tally = Tally(lambda *own: [_sample(*own)], means, candidates, self.lists)
+            splits = self.ask(nodes, tally.question())
+            return splits["choice"], splits["threshold"]
         x, ranks, label = (part.take(runs.rows, axis=-1) for part in (self.block.x, self._ranks, self.block.label))
         deviation = (label - runs.per_row(means)) * runs.weight
         found = thresholds.sorted_splits(x, ranks, deviation, runs.weight, runs.sizes, candidates[runs.slots])
