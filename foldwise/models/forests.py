@@ -49,6 +49,8 @@ ROWS_PER_PART = 2**19
 _ROWS_PER_TASK = 2**22
 # One feature of a block of this many rows fits the processor's cache.
 BLOCK_ROWS = 2**16 - 1
+# This many of a node's rows nearly always show that its features vary.
+_GLANCE_ROWS = 8
 
 
 class _Block(NamedTuple):
@@ -135,7 +137,11 @@ def _add_ranges(totals: np.ndarray, x: np.ndarray, rows: np.ndarray, slots: np.n
     totals[slots, 2:, 0] = np.maximum(totals[slots, 2:, 0], ends.reshape(-1, len(slots)).T)
 
 
-def _add_summary(totals: np.ndarray, block: _Block, runs: _Runs) -> None:
+def _add_summary(n_varying: float, totals: np.ndarray, block: _Block, runs: _Runs) -> None:
+    def is_unproven() -> np.ndarray:
+        seen = totals[slots, 2:, 0]
+        return np.count_nonzero(-seen[:, :n_features] < seen[:, n_features + 1 : -1], axis=1) < n_varying
+
     rows, slots, firsts, n_features = runs.rows.astype(np.intp), runs.slots, runs.firsts, len(block.x)
     label, weight = block.label.take(rows), runs.weight.astype(float)
     for channel, values in enumerate((weight, label * weight)):
@@ -143,7 +149,13 @@ def _add_summary(totals: np.ndarray, block: _Block, runs: _Runs) -> None:
     ends = {n_features + 2: -np.minimum.reduceat(label, firsts), -1: np.maximum.reduceat(label, firsts)}
     for channel, values in ends.items():
         totals[slots, channel, 0] = np.maximum(totals[slots, channel, 0], values)
-    _add_ranges(totals, block.x, rows, slots, firsts)
+    if n_varying <= n_features:
+        if len(rows) > 2 * _GLANCE_ROWS * len(slots) and is_unproven().any():
+            glance = (firsts[:, None] + np.arange(_GLANCE_ROWS) % runs.sizes[:, None]).ravel()
+            _add_ranges(totals, block.x, rows.take(glance), slots, np.arange(0, len(glance), _GLANCE_ROWS))
+        runs = runs.only(is_unproven())
+    if len(runs.slots):
+        _add_ranges(totals, block.x, runs.rows.astype(np.intp), runs.slots, runs.firsts)
 
 
 def _add_sides(
@@ -189,9 +201,10 @@ class _Level(ABC):
     def descend(self, n_nodes: int, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> None:
         """Moves the rows of these nodes on to the next level, that of their children, and lets all others go."""
 
-    def summarise(self, nodes: np.ndarray, n_features: int) -> _Summary:
-        question = Question((len(nodes), 2 * n_features + 4, 1), 2, _add_summary, lambda totals, _: totals[:, :, 0])
-        totals = self.ask(nodes, question)
+    def summarise(self, nodes: np.ndarray, n_features: int, n_varying: float) -> _Summary:
+        """The ranges of a node's features are whole unless at least ``n_varying`` of them are seen to vary."""
+        shape, add = (len(nodes), 2 * n_features + 4, 1), partial(_add_summary, n_varying)
+        totals = self.ask(nodes, Question(shape, 2, add, lambda totals, _: totals[:, :, 0]))
         low, high = -totals[:, 2 : n_features + 3], totals[:, n_features + 3 :]
         mean = np.clip(totals[:, 1] / np.maximum(totals[:, 0], 1), low[:, -1], high[:, -1])
         return _Summary(totals[:, 0], mean, low, high)
@@ -230,6 +243,10 @@ class Forest(Learner):
     def statistics_per_node(self, n_features: int) -> int:
         """How many numbers a task sends for a node that is split from statistics."""
 
+    @abstractmethod
+    def enough_varying(self, n_features: int) -> float:
+        """Once this many features are known to vary in a node, ``choose`` needs to know no more of their ranges."""
+
     @abstractmethod
     def choose(self, level: _Level, nodes: np.ndarray, summary: _Summary, luck: np.ndarray) -> tuple[np.ndarray, ...]:
         """The feature and threshold of nodes that can be split, given two uniform draws per node and feature."""
@@ -289,6 +306,9 @@ class RandomForest(Forest):
     def statistics_per_node(self, n_features: int) -> int:
         return 2 * n_features + self.n_candidates(n_features) * thresholds.N_CHANNELS * self.n_bins
 
+    def enough_varying(self, n_features: int) -> float:
+        return n_features - self.n_candidates(n_features) + 1
+
     def choose(self, level: _Level, nodes: np.ndarray, summary: _Summary, luck: np.ndarray) -> tuple[np.ndarray, ...]:
         order, n_candidates = np.argsort(luck[0]), self.n_candidates(luck.shape[-1])
         # If all candidates are constant in the node, the last gives way to the next feature that is not.
@@ -313,6 +333,9 @@ class ExtraTrees(Forest):
     def statistics_per_node(self, n_features: int) -> int:
         return 2 * n_features + 3 * self.n_candidates(n_features)
 
+    def enough_varying(self, n_features: int) -> float:
+        return math.inf
+
     def choose(self, level: _Level, nodes: np.ndarray, summary: _Summary, luck: np.ndarray) -> tuple[np.ndarray, ...]:
         low, high, n_candidates = summary.low[:, :-1], summary.high[:, :-1], self.n_candidates(luck.shape[-1])
         cuts = (1 - luck[1]) * low + luck[1] * high
@@ -379,10 +402,12 @@ class _Grower:
 
     def _try(self, nodes: np.ndarray, at: np.ndarray, level: _Level, limit: float) -> tuple[np.ndarray, ...]:
         """Gives some nodes their sizes and means. Returns which stay open, and which split by what and where."""
-        summary = level.summarise(at, self.n_features)
+        is_shallow = nodes["depth"][at] < (self.forest.max_depth or np.inf)
+        n_varying = self.forest.enough_varying(self.n_features) if is_shallow.any() else 0
+        summary = level.summarise(at, self.n_features, n_varying)
         # A bootstrap sample of a very small table may be empty.
         nodes["weight"][at], nodes["value"][at] = summary.weight, np.where(summary.weight > 0, summary.mean, self.mean)
-        varies, is_shallow = summary.low < summary.high, nodes["depth"][at] < (self.forest.max_depth or np.inf)
+        varies = summary.low < summary.high
         can_split = varies[:, -1] & varies[:, :-1].any(axis=1) & is_shallow
         is_large = summary.weight > limit
         split, summary = at[can_split & is_large], _Summary(*(part[can_split & is_large] for part in summary))

@@ -22,3 +22,14 @@ def test_a_tree_draws_its_rows_once_however_deep_it_grows(spark, monkeypatch):
     data = VALUES.training_set(to_spark(spark, continuous_rows(300)), learner)
     learner.fit(data, [0])
     assert n_drawn.value == 2 * data.n_train(0)
+
+
+def test_a_node_is_read_whole_only_if_its_first_rows_do_not_vary():
+    x, slot = np.zeros((2, 200)), np.arange(200) // 100
+    x[:, :100], x[1, -1] = np.arange(100), 5
+    block = forests._Block(None, np.arange(200.0), x, None, None)
+    level = forests._GatheredLevel(block, np.ones(200, np.uint8), slot, ValueLists([(), ()]))
+    summary = level.summarise(np.arange(2), 2, n_varying=1)
+    assert (0 < summary.high[0, :2]).all() and (summary.high[0, :2] < 99).all()
+    assert summary.high[1].tolist() == [0, 5, 199] and summary.mean.tolist() == [49.5, 149.5]
+    assert level.summarise(np.arange(2), 2, n_varying=np.inf).high[0].tolist() == [99, 99, 99]
