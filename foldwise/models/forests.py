@@ -47,18 +47,29 @@ _ROW_BYTES = 13
 ROWS_PER_BUNDLE = 2**14
 ROWS_PER_PART = 2**19
 _ROWS_PER_TASK = 2**22
-# One feature of a block of this many rows fits the processor's cache.
+# In a block of this many rows, a row's place and the code of any value take two bytes.
 BLOCK_ROWS = 2**16 - 1
 # This many of a node's rows nearly always show that its features vary.
 _GLANCE_ROWS = 8
 
 
 class _Block(NamedTuple):
+    """Some rows. Given ``lists`` of all features, their ``codes`` stand in for ``x``, at a quarter of its size."""
+
     key: np.ndarray | None
     label: np.ndarray
-    x: np.ndarray
+    x: np.ndarray | None
     bins: np.ndarray | None
     codes: np.ndarray | None
+    lists: ValueLists | None = None
+
+    @property
+    def lines(self) -> np.ndarray:
+        return self.codes if self.lists else self.x
+
+    def limits(self, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+        """What ``lines`` holds is below these limits exactly where the values are at most the thresholds."""
+        return self.lists.count_up_to(feature, threshold) if self.lists else np.nextafter(threshold, np.inf)
 
 
 class _Runs(NamedTuple):
@@ -96,16 +107,20 @@ class _Runs(NamedTuple):
     def per_row(self, by_slot: np.ndarray) -> np.ndarray:
         return by_slot[self.slots].repeat(self.sizes)
 
-    def read(self, x: np.ndarray, feature: np.ndarray) -> np.ndarray:
-        """Each row's value of its node's feature."""
-        return x.take((feature[self.slots].astype(np.intp) * x.shape[1]).repeat(self.sizes) + self.rows)
+    def goes_left(self, block: _Block, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+        """Given a feature and a threshold for each of ``slots``, whether a row's value is at most its threshold."""
+        if len(feature) and (feature == feature[0]).all():
+            held = block.lines[feature[0]].take(self.rows)
+        else:
+            held = block.lines.take((feature.astype(np.intp) * len(block.label)).repeat(self.sizes) + self.rows)
+        return held < block.limits(feature, threshold).repeat(self.sizes)
 
-    def split(self, x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray) -> _Runs:
+    def split(self, block: _Block, feature: np.ndarray, threshold: np.ndarray, left: np.ndarray) -> _Runs:
         """The rows in the nodes' children, whose slots are ``left`` and the next. No sorting is needed for that."""
-        goes_right = self.read(x, feature) > self.per_row(threshold)
-        order = np.concatenate([np.flatnonzero(~goes_right), np.flatnonzero(goes_right)])
-        n_right, own = np.add.reduceat(goes_right, self.firsts, dtype=np.int32), left[self.slots]
-        slots, sizes = np.concatenate([own, own + 1]), np.concatenate([self.sizes - n_right, n_right])
+        goes_left = self.goes_left(block, feature[self.slots], threshold[self.slots])
+        order = np.concatenate([np.flatnonzero(goes_left), np.flatnonzero(~goes_left)])
+        n_left, own = np.add.reduceat(goes_left, self.firsts, dtype=np.int32), left[self.slots]
+        slots, sizes = np.concatenate([own, own + 1]), np.concatenate([n_left, self.sizes - n_left])
         return _Runs(self.rows.take(order), self.weight.take(order), slots[sizes > 0], sizes[sizes > 0])
 
 
@@ -128,12 +143,15 @@ class _Summary(NamedTuple):
     high: np.ndarray
 
 
-def _add_ranges(totals: np.ndarray, x: np.ndarray, rows: np.ndarray, slots: np.ndarray, firsts: np.ndarray) -> None:
-    """Raises the nodes' negated least values, and their greatest, which stand after the label's least."""
-    ends = np.full((2, len(x) + 1, len(slots)), -np.inf)
-    for feature, line in enumerate(x):
-        values = line.take(rows)
-        ends[:, feature] = -np.minimum.reduceat(values, firsts), np.maximum.reduceat(values, firsts)
+def _add_ranges(totals: np.ndarray, block: _Block, rows: np.ndarray, slots: np.ndarray, firsts: np.ndarray) -> None:
+    """Widens the nodes' ranges of every feature to take in these rows. A least value is kept negated."""
+    ends = np.full((2, len(block.lines) + 1, len(slots)), -np.inf)
+    for feature, line in enumerate(block.lines):
+        held = line.take(rows)
+        for own, extreme in zip(ends, (np.minimum, np.maximum)):
+            found = extreme.reduceat(held, firsts)
+            own[feature] = block.lists.decode(feature, found) if block.lists else found
+    ends[0, :-1] *= -1
     totals[slots, 2:, 0] = np.maximum(totals[slots, 2:, 0], ends.reshape(-1, len(slots)).T)
 
 
@@ -142,7 +160,7 @@ def _add_summary(n_varying: float, totals: np.ndarray, block: _Block, runs: _Run
         seen = totals[slots, 2:, 0]
         return np.count_nonzero(-seen[:, :n_features] < seen[:, n_features + 1 : -1], axis=1) < n_varying
 
-    rows, slots, firsts, n_features = runs.rows.astype(np.intp), runs.slots, runs.firsts, len(block.x)
+    rows, slots, firsts, n_features = runs.rows.astype(np.intp), runs.slots, runs.firsts, len(block.lines)
     label, weight = block.label.take(rows), runs.weight.astype(float)
     for channel, values in enumerate((weight, label * weight)):
         totals[slots, channel, 0] += np.add.reduceat(values, firsts)
@@ -152,22 +170,21 @@ def _add_summary(n_varying: float, totals: np.ndarray, block: _Block, runs: _Run
     if n_varying <= n_features:
         if len(rows) > 2 * _GLANCE_ROWS * len(slots) and is_unproven().any():
             glance = (firsts[:, None] + np.arange(_GLANCE_ROWS) % runs.sizes[:, None]).ravel()
-            _add_ranges(totals, block.x, rows.take(glance), slots, np.arange(0, len(glance), _GLANCE_ROWS))
+            _add_ranges(totals, block, rows.take(glance), slots, np.arange(0, len(glance), _GLANCE_ROWS))
         runs = runs.only(is_unproven())
     if len(runs.slots):
-        _add_ranges(totals, block.x, runs.rows.astype(np.intp), runs.slots, runs.firsts)
+        _add_ranges(totals, block, runs.rows.astype(np.intp), runs.slots, runs.firsts)
 
 
 def _add_sides(
     means: np.ndarray, lanes: list[Lane], cuts: np.ndarray, totals: np.ndarray, block: _Block, runs: _Runs
 ) -> None:
     """Deviations from the mean, rows and absolute deviations: left of each lane's cut, and last in all."""
-    rows, firsts = runs.rows.astype(np.intp), runs.firsts
-    deviation, sums = block.label.take(rows) - runs.per_row(means), np.zeros((*totals.shape[1:], len(firsts)))
+    runs, firsts = runs._replace(rows=runs.rows.astype(np.intp)), runs.firsts
+    deviation, sums = block.label.take(runs.rows) - runs.per_row(means), np.zeros((*totals.shape[1:], len(firsts)))
     for at, lane in enumerate(lanes):
-        values = block.x[lane.feature[0]].take(rows) if lane.is_one_feature else runs.read(block.x, lane.feature)
-        is_left = values <= cuts.take(lane.item[runs.slots]).repeat(runs.sizes)
-        sums[0, at] = np.add.reduceat(np.multiply(is_left, deviation, out=values), firsts)
+        is_left = runs.goes_left(block, lane.feature[runs.slots], cuts.take(lane.item[runs.slots]))
+        sums[0, at] = np.add.reduceat(is_left * deviation, firsts)
         sums[1, at] = np.add.reduceat(is_left, firsts, dtype=np.int32)
     sums[:, -1] = np.add.reduceat(deviation, firsts), runs.sizes, np.add.reduceat(np.abs(deviation), firsts)
     totals[runs.slots] += sums.transpose(2, 0, 1)
@@ -362,9 +379,13 @@ class _Grower:
     def load(self, batch: Batch) -> Iterator[tuple[_Block, None]]:
         training = batch.training(self.fold)
         for rows in training.pieces(BLOCK_ROWS) if len(training.key) else ():
-            bins = None if self.edges is None else histograms.to_bins(rows.x, self.edges)
-            codes = self.lists.encode(rows.x) if self.lists.is_listed.any() else None
-            yield _Block(rows.key, rows.label, np.ascontiguousarray(rows.x), bins, codes), None
+            if self.lists.is_listed.all():
+                yield _Block(rows.key, rows.label, None, None, self.lists.encode(rows.x), self.lists), None
+            elif self.edges is None:
+                yield _Block(rows.key, rows.label, None, None, *ValueLists.coded(rows.x)), None
+            else:
+                x, codes = np.ascontiguousarray(rows.x), self.lists.encode(rows.x)
+                yield _Block(rows.key, rows.label, x, histograms.to_bins(x, self.edges), codes), None
 
     def grow_crown(self, at_once: int, limit: float, lockstep: Lockstep) -> tuple[np.ndarray, np.ndarray]:
         """The nodes down to those of at most ``limit`` draws, roots first, and which of them could still be split.
@@ -437,9 +458,11 @@ class _Grower:
             first, last = tops["tree_no"][[wave[0], wave[-1]]]
             wanted = np.where((wave.start <= slots) & (slots < wave.stop), slots, -1)
             for rows in (batch.training(self.fold) for batch in batches):
-                sent = self.lists.encode(rows.x)[is_listed], rows.x[~is_listed], rows.label
+                codes = self.lists.encode(rows.x)
+                block = _Block(rows.key, rows.label, rows.x, None, codes, self.lists if is_listed.all() else None)
+                sent = codes[is_listed], rows.x[~is_listed], rows.label
                 for tree in range(first, last + 1):
-                    runs = _reached(crown, wanted, rows.x, _Runs.at_root(tree, self.forest.row_weights(tree, rows.key)))
+                    runs = _reached(crown, wanted, block, _Runs.at_root(tree, self.forest.row_weights(tree, rows.key)))
                     drawn = [part.take(runs.rows, axis=-1) for part in sent]
                     columns = *drawn, runs.weight, runs.slots.repeat(runs.sizes)
                     bundles, firsts = np.unique(bundle_of[runs.slots], return_index=True)
@@ -469,11 +492,11 @@ class _Grower:
         return [passes.regroup(partial(deal, wave), grow, n_reducers, node_table.NODE_SCHEMA) for wave in waves]
 
 
-def _reached(crown: np.ndarray, slots: np.ndarray, x: np.ndarray, runs: _Runs) -> _Runs:
+def _reached(crown: np.ndarray, slots: np.ndarray, block: _Block, runs: _Runs) -> _Runs:
     """Sends rows down the crown from their root. Returns those that end in a node with a slot, by ascending slot."""
     arrived = [runs.renamed(slots)]
     while len((runs := runs.only(crown["feature"][runs.slots] != trees.LEAF)).slots):
-        runs = runs.split(x, crown["feature"], crown["threshold"], crown["left"])
+        runs = runs.split(block, crown["feature"], crown["threshold"], crown["left"])
         arrived.append(runs.renamed(slots))
     runs = _Runs(*map(np.concatenate, zip(*arrived)))
     order = np.argsort(runs.slots)
@@ -521,7 +544,7 @@ class _SpreadLevel(_Level):
         slots, left, numbers = trees.slots_of(n_nodes, nodes), 2 * np.arange(len(nodes)), np.unique(self.tree_of)
 
         def split(block: _Block, state: dict[int, _Runs]) -> dict[int, _Runs]:
-            return {tree: state[tree].renamed(slots).split(block.x, feature, threshold, left) for tree in numbers}
+            return {tree: state[tree].renamed(slots).split(block, feature, threshold, left) for tree in numbers}
 
         self.rows.move(split)
 
@@ -559,4 +582,4 @@ class _GatheredLevel(_Level):
         return tuple(own.take(trees.slots_of(len(nodes), runs.slots)) for own in found)
 
     def descend(self, n_nodes: int, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> None:
-        self.runs = self._within(nodes).split(self.block.x, feature, threshold, 2 * np.arange(len(nodes)))
+        self.runs = self._within(nodes).split(self.block, feature, threshold, 2 * np.arange(len(nodes)))

@@ -51,6 +51,12 @@ class ValueLists:
         kept = set(order[(sizes[order] <= most) & (np.cumsum(sizes[order]) <= most_in_all)])
         return cls([own if feature in kept else () for feature, own in enumerate(lists)])
 
+    @classmethod
+    def coded(cls, x: np.ndarray) -> tuple[np.ndarray, ValueLists]:
+        """Codes for fewer than 2^16 rows, in lists of their own that leave no feature out."""
+        lists, codes = zip(*(np.unique(values, return_inverse=True) for values in x))
+        return np.array(codes, np.uint16), cls(lists)
+
     def encode(self, x: np.ndarray) -> np.ndarray:
         """The code of each value, and 0 for a feature that is not listed."""
         lists = np.split(self.values, self.starts[1:])
@@ -59,6 +65,14 @@ class ValueLists:
     def decode(self, feature: np.ndarray, code: np.ndarray) -> np.ndarray:
         return self.values.take(self.starts[feature] + code, mode="clip")
 
+    def count_up_to(self, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+        """How many values of each feature are at most its threshold, which is the least code above it."""
+        counts = np.zeros(len(feature), np.uint16)
+        for own in np.flatnonzero(np.bincount(feature)):
+            values, at = self.values[self.starts[own] :][: self.sizes[own]], feature == own
+            counts[at] = values.searchsorted(threshold[at], side="right")
+        return counts
+
     def most_cells(self, n_candidates: int) -> int:
         """A bound on the cells in the tally of a node that tries this many features."""
         return int(self.sizes.sum() if n_candidates == len(self.sizes) else n_candidates * self.sizes.max())

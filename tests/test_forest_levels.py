@@ -33,3 +33,13 @@ def test_a_node_is_read_whole_only_if_its_first_rows_do_not_vary():
     assert (0 < summary.high[0, :2]).all() and (summary.high[0, :2] < 99).all()
     assert summary.high[1].tolist() == [0, 5, 199] and summary.mean.tolist() == [49.5, 149.5]
     assert level.summarise(np.arange(2), 2, n_varying=np.inf).high[0].tolist() == [99, 99, 99]
+
+
+def test_blocks_keep_two_bytes_per_value_and_compare_as_the_values_do():
+    x, key = np.random.default_rng(0).normal(size=(2, 2 * forests.BLOCK_ROWS)), np.arange(2 * forests.BLOCK_ROWS)
+    grower = forests._Grower(get_learner("extratrees_reg"), 1, 2, 0.0, None, ValueLists([(), ()]))
+    for block, _ in grower.load(Batch(key, 0 * key, x[0], x)):
+        assert block.x is None and block.lines.itemsize == 2
+        runs = forests._Runs.at_root(0, np.ones(len(block.key), np.uint8))
+        for threshold in (-9.0, x[1, 17], 0.25, 9.0):
+            assert (runs.goes_left(block, np.array([1]), np.array([threshold])) == (x[1, block.key] <= threshold)).all()
