@@ -20,7 +20,7 @@ import numpy as np
 from foldwise.models import histograms, tallies, trees
 from foldwise.models.base import Learner, Model, Parameters, Progress
 from foldwise.models.histograms import Siblings
-from foldwise.models.lockstep import Lockstep, Question, Rows
+from foldwise.models.lockstep import Lockstep, Move, Question, Rows
 from foldwise.models.passes import Batch, Passes, spread, task_count
 from foldwise.models.tallies import ValueLists
 from foldwise.models.thresholds import STATISTICS_PER_PASS, Sample, SpreadSearch
@@ -31,6 +31,8 @@ from foldwise.models.trees import LEAF, Router, TreeModel
 MIN_TASK_VALUES = 80_000
 # Blocks of this many keep a pass's temporary arrays in the processor's cache.
 BLOCK_VALUES = 2**18
+# Bins are read a feature or two at a time, so their blocks have this many pairs of row and model at any width.
+BINNED_PAIRS = 2**16
 # A level's histograms double with each level.
 MAX_DEPTH = 12
 
@@ -38,13 +40,14 @@ MAX_DEPTH = 12
 class _Block(NamedTuple):
     """Some rows. ``bins`` has a column for each pair of a ``row`` and a ``model`` that it trains.
 
-    ``x`` and its ``codes`` are kept only where thresholds are exact. If all features are listed, there are no bins.
+    ``x``, its ``codes`` and ``row`` are kept only where thresholds are exact; elsewhere each pair has its own label.
+    If all features are listed, there are no bins.
     """
 
     label: np.ndarray
     x: np.ndarray | None
     codes: np.ndarray | None
-    row: np.ndarray
+    row: np.ndarray | None
     model: np.ndarray
     bins: np.ndarray | None
 
@@ -57,15 +60,31 @@ class _Places(NamedTuple):
     node: np.ndarray
 
 
-def _descend(nodes: np.ndarray, block: _Block, places: _Places) -> _Places:
-    at, is_split = places.node.astype(np.intp), nodes["feature"] != LEAF
-    values, column = (block.bins, np.arange(len(at))) if block.x is None else (block.x, block.row)
-    value = values.take((nodes["feature"] * is_split * values.shape[1]).take(at) + column)
-    goes_right = value > np.where(is_split, nodes["threshold"], np.inf).take(at)
-    if block.x is None:
-        goes_right |= (value == histograms.MISSING_BIN) & (is_split & ~nodes["missing_left"]).take(at)
+def _descent(nodes: np.ndarray, n_bins: int | None) -> Move:
+    """The move of every pair to its node's child: by a table of each node's bins, or without bins by value."""
+    is_split = nodes["feature"] != LEAF
+    feature, cut = np.where(is_split, nodes["feature"], 0).astype(int), np.where(is_split, nodes["threshold"], np.inf)
     left = np.where(is_split, nodes["left"], np.arange(len(nodes))).astype(np.min_scalar_type(len(nodes)))
-    return places._replace(node=left.take(at) + goes_right)
+
+    def by_value(block: _Block, places: _Places) -> _Places:
+        at = places.node.astype(np.intp)
+        value = block.x.take((feature * block.x.shape[1]).take(at) + block.row)
+        return places._replace(node=left.take(at) + (value > cut.take(at)))
+
+    if not n_bins:
+        return by_value
+    children = left[:, None] + (np.arange(n_bins) > cut[:, None])
+    children[:, histograms.MISSING_BIN] += is_split & ~nodes["missing_left"]
+
+    def by_bin(block: _Block, places: _Places) -> _Places:
+        at = places.node.astype(np.intp)
+        place = (feature * len(at)).take(at)
+        place += np.arange(len(at))
+        at *= n_bins
+        at += block.bins.take(place)
+        return places._replace(node=children.take(at))
+
+    return by_bin
 
 
 def _open_pairs(slots: np.ndarray, places: _Places) -> tuple[np.ndarray, ...]:
@@ -138,7 +157,9 @@ class Boosting(Learner):
     def fit_in_steps(self, data: TrainingSet, folds: Sequence[int], drafts: Mapping[int, Model]) -> Iterator[Progress]:
         rows, n_features = data.numeric_rows(folds), len(data.features)
         models = {fold: drafts.get(fold) or self._without_trees(data, fold) for fold in folds}
-        n_tasks = task_count(rows, data.n_train(*folds), MIN_TASK_VALUES / (len(folds) * n_features))
+        # Binned rows keep a label, a margin, a residual and a byte per feature for each model.
+        kept_values = len(folds) * (3 + n_features / 8) if self.second_order else math.inf
+        n_tasks = task_count(rows, data.n_train(*folds), MIN_TASK_VALUES / (len(folds) * n_features), kept_values)
         with Passes(*spread(rows, n_tasks)) as passes:
             lists = self._value_lists(passes, data, folds)
             edges = {} if lists.is_listed.all() else histograms.bin_edges(passes, folds, n_features, self.n_bins)
@@ -180,7 +201,8 @@ class Boosting(Learner):
         self, starts: dict[int, tuple[float, Router]], edges: dict[int, np.ndarray], lists: ValueLists, batch: Batch
     ) -> Iterator[tuple[_Block, _Places]]:
         """Blocks whose margins hold the trees that each model has so far."""
-        for piece in batch.pieces(max(BLOCK_VALUES // (len(batch.x) * len(starts)), 2**self.max_depth * self.n_bins)):
+        n_rows = max(BLOCK_VALUES // (len(batch.x) * len(starts)), 2**self.max_depth * self.n_bins)
+        for piece in batch.pieces(BINNED_PAIRS if self.second_order else n_rows):
             parts, bins = [], []
             for number, (fold, (bias, router)) in enumerate(starts.items()):
                 row = np.flatnonzero(piece.fold != fold).astype(np.int32)
@@ -192,15 +214,22 @@ class Boosting(Learner):
                 if edges:
                     bins.append(histograms.to_bins(x, edges[fold]))
             row, model, margin = map(np.concatenate, zip(*parts))
-            if len(row):
-                x = None if self.second_order else np.ascontiguousarray(piece.x)
+            if len(row) and self.second_order:
+                columns = piece.label.take(row), model, np.hstack(bins), margin
+                n_blocks = math.ceil(len(row) / BINNED_PAIRS)
+                for label, model, own_bins, margin in zip(*(np.array_split(own, n_blocks, axis=-1) for own in columns)):
+                    block = _Block(label, None, None, None, model, np.ascontiguousarray(own_bins))
+                    yield block, self._at_roots(block, margin)
+            elif len(row):
+                x = np.ascontiguousarray(piece.x)
                 codes = lists.encode(x) if lists.is_listed.any() else None
                 block = _Block(piece.label, x, codes, row, model, np.hstack(bins) if edges else None)
                 yield block, self._at_roots(block, margin)
 
     def _at_roots(self, block: _Block, margin: np.ndarray) -> _Places:
         estimate = 0.5 + 0.5 * np.tanh(0.5 * margin) if self.is_classifier else margin
-        return _Places(margin, block.label.take(block.row) - estimate, block.model)
+        label = block.label if block.row is None else block.label.take(block.row)
+        return _Places(margin, label - estimate, block.model)
 
     def _add_leaves(self, values: np.ndarray, block: _Block, places: _Places) -> _Places:
         return self._at_roots(block, places.margin + values.take(places.node))
@@ -224,7 +253,7 @@ class Boosting(Learner):
             nodes, sums = trees.split_leaves(nodes, at, made["choice"], made["threshold"]), histograms.child_sums(made)
             nodes["missing_left"][at] = made["missing_left"]
             nodes["value"][level], nodes["value"][first_child:] = self._steps(splits["totals"]), self._steps(sums)
-            rows.move(partial(_descend, nodes))
+            rows.move(_descent(nodes, self.n_bins if self.second_order else None))
             heavy = np.flatnonzero(sums[:, 1] >= 2 * self.min_child_weight)
             if not len(heavy):
                 break
@@ -245,7 +274,8 @@ class Boosting(Learner):
         def add(totals: np.ndarray, block: _Block, places: _Places) -> None:
             pairs, slot, residual = _open_pairs(counted, places)
             derivatives = residual, _curvature(residual) if self.is_classifier else None
-            histograms.add_histograms(totals, slot, block.bins.take(pairs, axis=1), derivatives)
+            bins = block.bins if len(pairs) == len(block.model) else block.bins.take(pairs, axis=1)
+            histograms.add_histograms(totals, slot, bins, derivatives)
 
         def search(totals: np.ndarray, _: slice) -> np.ndarray:
             return histograms.best_cuts(totals, self.leaf_penalty, self.min_child_weight)

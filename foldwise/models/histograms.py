@@ -22,6 +22,7 @@ _RANGES_PER_BIN = 2
 # Scores this close count as equal, so that the order of floating-point sums cannot change a tree.
 TIE = 1e-12
 _CELLS_AT_ONCE = 2**13
+_VALUES_AT_ONCE = 2**14
 _TINY = np.finfo(float).tiny
 # A smaller weight than this, left over by a subtraction, is taken for its rounding error.
 _LEAST_WEIGHT = 1e-9
@@ -70,14 +71,33 @@ def add_histograms(
 ) -> None:
     """Adds rows to ``totals[item, channel, bin]``, which holds all nodes of one feature, then of the next.
 
-    A channel of None counts the rows.
+    A channel of None counts the rows. Given enough rows, two features share one table of all pairs of their bins,
+    whose margins are their histograms; that halves the additions per row.
     """
-    n_items, _, n_bins = totals.shape
-    cell = bins + slot * n_bins
-    cell += np.arange(0, n_items * n_bins, n_items * n_bins // len(bins))[:, None]
-    for channel, values in enumerate(channels):
-        repeated = None if values is None else values[None].repeat(len(bins), axis=0).ravel()
-        totals[:, channel] += np.bincount(cell.ravel(), repeated, n_items * n_bins).reshape(n_items, n_bins)
+    if not len(slot):
+        return
+    least, n_bins = slot.min(), totals.shape[2]
+    by_feature = totals.reshape(len(bins), -1, *totals.shape[1:])[:, least : slot.max() + 1]
+    n_cells, line = by_feature.shape[1] * n_bins, (slot - least) * n_bins
+    n_paired = len(bins) // 2 * 2 if len(slot) >= n_cells * n_bins else 0
+    if n_paired:
+        table, ones = line * n_bins, np.ones(n_bins)
+        for first in range(0, n_paired, 2):
+            cell = table + (bins[first] * np.uint16(n_bins) + bins[first + 1])
+            for channel, values in enumerate(channels):
+                joint = np.bincount(cell, values, n_cells * n_bins).reshape(-1, n_bins, n_bins)
+                by_feature[first, :, channel] += joint @ ones
+                by_feature[first + 1, :, channel] += ones @ joint
+    stride = max(1, min(_VALUES_AT_ONCE // len(slot), len(bins) - n_paired))
+    if stride > 1:
+        channels = [None if values is None else np.tile(values, (stride, 1)) for values in channels]
+    lines = line + n_cells * np.arange(stride)[:, None]
+    for first in range(n_paired, len(bins), stride):
+        own = by_feature[first : first + stride]
+        cell = (bins[first : first + stride] + lines[: len(own)]).ravel()
+        for channel, values in enumerate(channels):
+            weights = None if values is None else values.ravel()[: len(cell)]
+            own[:, :, channel] += np.bincount(cell, weights, len(own) * n_cells).reshape(len(own), -1, n_bins)
 
 
 class Siblings(NamedTuple):

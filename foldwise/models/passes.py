@@ -98,11 +98,16 @@ def map_batches(
     return rows.mapInArrow(lambda records: _pack(emit(_batches(records))), _MESSAGES, barrier=all_at_once)
 
 
-def task_count(rows: DataFrame, n_rows: int, min_task_rows: float | None = None) -> int:
-    """One task per core, but fewer where they would be too short to pay off and more where too large."""
+def task_count(
+    rows: DataFrame, n_rows: int, min_task_rows: float | None = None, kept_values: float = math.inf
+) -> int:
+    """One task per core, but fewer where they would be too short to pay off and more where too large.
+
+    A learner that condenses its rows says how many ``kept_values`` of eight bytes are left of each.
+    """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(n_cores, math.ceil(n_rows / (min_task_rows or MIN_TASK_ROWS)))
-    return max(2, worthwhile, math.ceil(n_rows * len(rows.columns) / MAX_TASK_VALUES))
+    return max(2, worthwhile, math.ceil(n_rows * min(len(rows.columns), kept_values) / MAX_TASK_VALUES))
 
 
 def spread(rows: DataFrame, n_tasks: int) -> tuple[DataFrame, int]:
