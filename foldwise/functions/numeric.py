@@ -10,6 +10,7 @@ import json
 import math
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,6 +85,11 @@ def softplus(value: Column) -> Column:
     return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
 
 
+def array_softplus(values: np.ndarray) -> np.ndarray:
+    """``softplus`` inside a task. Unlike ``np.logaddexp``, these steps use the processor's vector instructions."""
+    return np.maximum(values, 0.0) + np.log1p(np.exp(-np.abs(values)))
+
+
 def clip_probability(score: Column) -> Column:
     """Keeps a score strictly between 0 and 1; null stays null."""
     low, high = PROBABILITY_MARGIN, 1.0 - PROBABILITY_MARGIN

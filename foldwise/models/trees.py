@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.numeric import all_finite_sql, feature_sql, sigmoid
+from foldwise.functions.numeric import all_finite_sql, array_softplus, feature_sql, sigmoid
 from foldwise.models.base import Model, Parameters
 from foldwise.runtime import ship_package
 
@@ -170,7 +170,7 @@ def _inputs(features: Sequence[str]) -> list[Column]:
 
 
 def _log_loss(margin: np.ndarray, label: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0, (1 - 2 * label) * margin)
+    return array_softplus((1 - 2 * label) * margin)
 
 
 def _squared_error(margin: np.ndarray, label: np.ndarray) -> np.ndarray:

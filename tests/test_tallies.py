@@ -31,6 +31,18 @@ def with_passes(monkeypatch, fit):
         return fit(), len(questions)
 
 
+def test_a_boosted_classifier_takes_one_pass_per_level_and_one_for_its_leaves(spark, monkeypatch):
+    def fit():
+        run = cross_validate(rounded_table(spark), CLASSES, "gradientboost_clf", folds=[0], n_trees=1, n_bins=8)
+        return run.models[0].nodes
+
+    nodes, n_passes = with_passes(monkeypatch, fit)
+    monkeypatch.setattr(tallies, "MAX_VALUES", 0)
+    expected = fit()
+    assert n_passes == 4 and nodes[SHAPE].tolist() == expected[SHAPE].tolist()
+    assert nodes["value"] == approx(expected["value"])
+
+
 def test_a_random_forest_takes_two_passes_per_level_and_one_for_its_leaves(spark, monkeypatch):
     def fit():
         options = {"folds": [0], "n_trees": 2, "max_depth": 2, "n_bins": 8}
