@@ -38,10 +38,9 @@ MAX_DEPTH = 12
 
 
 class _Block(NamedTuple):
-    """Some rows. ``bins`` has a column for each pair of a ``row`` and a ``model`` that it trains.
+    """Some pairs of a row and a ``model`` that it trains. ``label``, ``codes`` and ``bins`` have a column for each.
 
-    ``x``, its ``codes`` and ``row`` are kept only where thresholds are exact; elsewhere each pair has its own label.
-    If all features are listed, there are no bins.
+    Only exact thresholds on a feature that is not listed need the values ``x``, and each pair's ``row`` in them.
     """
 
     label: np.ndarray
@@ -60,8 +59,8 @@ class _Places(NamedTuple):
     node: np.ndarray
 
 
-def _descent(nodes: np.ndarray, n_bins: int | None) -> Move:
-    """The move of every pair to its node's child: by a table of each node's bins, or without bins by value."""
+def _descent(nodes: np.ndarray, lists: ValueLists, n_bins: int | None) -> Move:
+    """The move of every pair to its node's child: by a table of each node's bins, or else by code or by value."""
     is_split = nodes["feature"] != LEAF
     feature, cut = np.where(is_split, nodes["feature"], 0).astype(int), np.where(is_split, nodes["threshold"], np.inf)
     left = np.where(is_split, nodes["left"], np.arange(len(nodes))).astype(np.min_scalar_type(len(nodes)))
@@ -71,17 +70,25 @@ def _descent(nodes: np.ndarray, n_bins: int | None) -> Move:
         value = block.x.take((feature * block.x.shape[1]).take(at) + block.row)
         return places._replace(node=left.take(at) + (value > cut.take(at)))
 
+    def by_code(limit: np.ndarray, block: _Block, places: _Places) -> _Places:
+        at = places.node.astype(np.intp)
+        return places._replace(node=left.take(at) + (read(block.codes, at) >= limit.take(at)))
+
+    def read(lines: np.ndarray, at: np.ndarray) -> np.ndarray:
+        place = (feature * len(at)).take(at)
+        place += np.arange(len(at))
+        return lines.take(place)
+
     if not n_bins:
-        return by_value
+        return partial(by_code, lists.count_up_to(feature, cut)) if lists.is_listed.all() else by_value
     children = left[:, None] + (np.arange(n_bins) > cut[:, None])
     children[:, histograms.MISSING_BIN] += is_split & ~nodes["missing_left"]
 
     def by_bin(block: _Block, places: _Places) -> _Places:
         at = places.node.astype(np.intp)
-        place = (feature * len(at)).take(at)
-        place += np.arange(len(at))
+        bins = read(block.bins, at)
         at *= n_bins
-        at += block.bins.take(place)
+        at += bins
         return places._replace(node=children.take(at))
 
     return by_bin
@@ -221,15 +228,15 @@ class Boosting(Learner):
                     block = _Block(label, None, None, None, model, np.ascontiguousarray(own_bins))
                     yield block, self._at_roots(block, margin)
             elif len(row):
-                x = np.ascontiguousarray(piece.x)
-                codes = lists.encode(x) if lists.is_listed.any() else None
-                block = _Block(piece.label, x, codes, row, model, np.hstack(bins) if edges else None)
+                codes = lists.encode(piece.x).take(row, axis=1) if lists.is_listed.any() else None
+                block = _Block(piece.label.take(row), None, codes, None, model, None)
+                if edges:
+                    block = block._replace(x=np.ascontiguousarray(piece.x), row=row, bins=np.hstack(bins))
                 yield block, self._at_roots(block, margin)
 
     def _at_roots(self, block: _Block, margin: np.ndarray) -> _Places:
         estimate = 0.5 + 0.5 * np.tanh(0.5 * margin) if self.is_classifier else margin
-        label = block.label if block.row is None else block.label.take(block.row)
-        return _Places(margin, label - estimate, block.model)
+        return _Places(margin, block.label - estimate, block.model)
 
     def _add_leaves(self, values: np.ndarray, block: _Block, places: _Places) -> _Places:
         return self._at_roots(block, places.margin + values.take(places.node))
@@ -253,7 +260,7 @@ class Boosting(Learner):
             nodes, sums = trees.split_leaves(nodes, at, made["choice"], made["threshold"]), histograms.child_sums(made)
             nodes["missing_left"][at] = made["missing_left"]
             nodes["value"][level], nodes["value"][first_child:] = self._steps(splits["totals"]), self._steps(sums)
-            rows.move(_descent(nodes, self.n_bins if self.second_order else None))
+            rows.move(_descent(nodes, lists, self.n_bins if self.second_order else None))
             heavy = np.flatnonzero(sums[:, 1] >= 2 * self.min_child_weight)
             if not len(heavy):
                 break
@@ -289,8 +296,9 @@ class Boosting(Learner):
         def samples(block: _Block, places: _Places) -> Iterator[Sample]:
             pairs, slot, residual = _open_pairs(slots, places)
             if len(pairs):
-                row, weight = block.row.take(pairs).astype(np.intp), np.broadcast_to(1.0, len(pairs))
-                yield Sample(block.x, row, block.bins, pairs, slot, residual, weight, block.codes)
+                row = None if block.x is None else block.row.take(pairs).astype(np.intp)
+                weight, at = np.broadcast_to(1.0, len(pairs)), slice(None) if len(pairs) == len(block.model) else pairs
+                yield Sample(block.x, row, block.bins, pairs, slot, residual, weight, block.codes, at)
 
         candidates = np.tile(np.arange(len(lists.sizes)), (len(means), 1))
         search = SpreadSearch(samples, means, candidates, self.n_bins, self.min_child_weight)

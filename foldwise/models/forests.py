@@ -200,7 +200,7 @@ def _best_side(lanes: list[Lane], totals: np.ndarray, own: slice) -> np.ndarray:
 
 def _sample(block: _Block, runs: _Runs) -> thresholds.Sample:
     rows, slot, weight = runs.rows.astype(np.intp), runs.slots.repeat(runs.sizes), runs.weight.astype(float)
-    return thresholds.Sample(block.x, rows, block.bins, rows, slot, block.label.take(rows), weight, block.codes)
+    return thresholds.Sample(block.x, rows, block.bins, rows, slot, block.label.take(rows), weight, block.codes, rows)
 
 
 class _Level(ABC):

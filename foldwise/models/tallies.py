@@ -113,7 +113,7 @@ class Tally:
             channels, line = np.empty(len(deviation), complex), sample.slot * totals.shape[1]
             channels.real, channels.imag = deviation, sample.weight
             for lane, first in zip(self._lanes, self._bounds):
-                np.add.at(cells[first:], line + lane.read(sample.codes, sample.in_x, sample.slot), channels)
+                np.add.at(cells[first:], line + lane.read(sample.codes, sample.in_codes, sample.slot), channels)
             totals[:, -1, 0] += np.bincount(sample.slot, np.abs(deviation), len(totals))
 
     def _judge(self, totals: np.ndarray, own: slice) -> np.ndarray:

@@ -49,7 +49,7 @@ class Sample(NamedTuple):
     """Rows in the nodes that are being split. ``slot`` numbers their nodes, and weights are whole numbers.
 
     ``x`` and ``bins`` have a line per feature, in which the rows stand at the places ``in_x`` and ``in_bins``.
-    ``codes``, which only a tally reads, are laid out like ``x``.
+    So do the ``codes`` that a tally reads, at ``in_codes``; that may be a slice if all nodes try all features.
     """
 
     x: np.ndarray
@@ -60,6 +60,7 @@ class Sample(NamedTuple):
     label: np.ndarray
     weight: np.ndarray
     codes: np.ndarray | None = None
+    in_codes: np.ndarray | slice | None = None
 
 
 def _pieces(sample: Sample) -> Iterator[Sample]:
@@ -75,10 +76,10 @@ class Lane(NamedTuple):
     feature: np.ndarray
     is_one_feature: bool
 
-    def read(self, lines: np.ndarray, at: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    def read(self, lines: np.ndarray, at: np.ndarray | slice, slot: np.ndarray) -> np.ndarray:
         """For rows ``at`` these places and in these nodes, what the line of their node's feature holds."""
         if self.is_one_feature:
-            return lines[self.feature[0]].take(at)
+            return lines[self.feature[0], at] if isinstance(at, slice) else lines[self.feature[0]].take(at)
         return lines.take(self.feature.take(slot) * lines.shape[1] + at)
 
 

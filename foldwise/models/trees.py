@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,9 @@ NODE = np.dtype(
 # A model is broadcast for scoring at 32 bytes per node. A fit stops with an error if it grows a larger one.
 MAX_MODEL_NODES = 2**24
 _ROUTED_AT_ONCE = 12_000
+# From this many rows on, it is faster to make all tests of a tree's first levels than to look up each row's own.
+_MANY_ROWS, _TOP_LEVELS = 4_000, 3
+_TOP_NODES = 2**_TOP_LEVELS - 1
 # Below the 62nd level, node numbers wrap around at this prime; there they only serve to tell nodes apart.
 _NUMBER_MODULUS = 2**62 - 57
 _DEEPEST_SAVED_NUMBER = 30
@@ -149,9 +153,33 @@ class Router:
             at = self.left.take(at) + (values.take(self.column.take(at) * n_rows + row) > self.threshold.take(at))
         return at
 
+    @cached_property
+    def _tops(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per tree, the nodes of its first levels, and the node below them that each pattern of outcomes leads to."""
+        nodes, patterns, place = [self.roots], np.arange(2**_TOP_NODES), 0
+        for at in range(_TOP_NODES):
+            left = self.left[nodes[at]]
+            nodes += left, left + (self.threshold[nodes[at]] < np.inf)
+        for _ in range(_TOP_LEVELS):
+            place = 2 * place + 1 + (patterns >> place & 1)
+        table = np.stack(nodes, axis=1)
+        return table[:, :_TOP_NODES], table.take(place, axis=1)
+
+    def _pattern(self, top: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """For each row, one bit per node that says whether it would go right there."""
+        pattern = np.zeros(columns.shape[1], np.uint8)
+        for node in top[::-1]:
+            pattern += pattern
+            pattern += (columns[self.column[node]] > self.threshold[node]).view(np.uint8)
+        return pattern
+
     def leaves(self, columns: np.ndarray, trees: slice = slice(None)) -> Iterator[np.ndarray]:
         """For each tree in order, the position in the node table of every row's leaf."""
         roots, depths = self.roots[trees], self.depths[trees]
+        if columns.shape[1] >= _MANY_ROWS:
+            for top, below, depth in zip(*(own[trees] for own in self._tops), depths):
+                yield self.descend(below.take(self._pattern(top, columns)), columns, depth - _TOP_LEVELS)
+            return
         stride = max(1, _ROUTED_AT_ONCE // max(columns.shape[1], 1))
         for start in range(0, len(roots), stride):
             root = roots[start : start + stride]

@@ -31,6 +31,25 @@ def with_passes(monkeypatch, fit):
         return fit(), len(questions)
 
 
+@settings(deadline=None, max_examples=300)
+@given(ROWS, st.tuples(st.booleans(), st.booleans()), st.permutations([0, 1]))
+def test_listing_any_features_gives_the_cut_that_sorting_does(rows, is_listed, order):
+    *x, label, weight = np.array(rows, float).T
+    x, candidates = np.array(x), np.array([order])
+    if np.ptp(label) and (x != x[:, :1]).any():
+        lists = ValueLists([np.unique(values) if listed else () for values, listed in zip(x, is_listed)])
+        ranks, mean = ValueLists.coded(x)[0].astype(int), np.average(label, weights=weight)
+        bins = ranks * N_BINS // (ranks.max() + 1)
+
+        def samples(block):
+            at = np.arange(block, len(label), 2)
+            yield Sample(x, at, bins, at, 0 * at, label[at], weight[at], lists.encode(x), at)
+
+        (split,) = tallies.best_splits(SpreadSearch(samples, mean[None], candidates, N_BINS), lists, TwoBlocks())
+        expected = sorted_splits(x, ranks, (label - mean) * weight, weight, np.array([len(label)]), candidates)
+        assert (split["choice"], split["threshold"]) == expected
+
+
 def test_a_boosted_classifier_takes_one_pass_per_level_and_one_for_its_leaves(spark, monkeypatch):
     def fit():
         run = cross_validate(rounded_table(spark), CLASSES, "gradientboost_clf", folds=[0], n_trees=1, n_bins=8)
