@@ -14,15 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from foldwise.functions.numeric import sum_sql
+from foldwise.functions.numeric import array_softplus, sum_sql
 from foldwise.models.base import Learner, MarginModel, Model, Parameters
 from foldwise.models.one_vs_rest import OneVsRestModel
-from foldwise.models.passes import Batch, Passes, balanced_rows
+from foldwise.models.passes import Batch, Passes, balanced_rows, packed
 from foldwise.models.training_set import TrainingSet
 
 # Each pass sums a square matrix per model, which bounds the width of the table.
 MAX_FEATURES = 4096
 _SUFFICIENT_DECREASE = 1e-4
+_RARE_LOG_ODDS = 2
+# Rows are taken in pieces with about this many margins, or products of two features, which fit the processor's cache.
+_MARGINS_AT_ONCE, _PRODUCTS_AT_ONCE, _LEAST_ROWS = 2**14, 2**17, 2**8
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class LinearModel(MarginModel):
 
 
 def _logistic(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    loss = np.logaddexp(0.0, -margin)
+    loss = array_softplus(-margin)
     wrong = -np.expm1(-loss)
     return loss, -wrong, wrong * (1.0 - wrong)
 
@@ -63,6 +66,33 @@ def _squared_hinge(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
 LOSSES = {"logistic": _logistic, "squared_hinge": _squared_hinge}
 
 
+def _add_losses(sums: np.ndarray, loss: str, points: np.ndarray, positives: np.ndarray, rows: Batch) -> None:
+    """Adds rows to the Hessian, gradient and loss at each of the ``points``, which are evaluated together.
+
+    Given many points, the products of each two features are formed once, and one matrix product gives all Hessians.
+    """
+    n_points, size = points.shape
+    at_once, n_products = max(_MARGINS_AT_ONCE // n_points, _LEAST_ROWS), size * (size + 1) // 2
+    is_shared = 2 * n_points > size and n_products * _LEAST_ROWS <= _PRODUCTS_AT_ONCE
+    if is_shared:
+        at_once, upper = min(at_once, _PRODUCTS_AT_ONCE // n_products), np.zeros((n_points, n_products))
+    for piece in rows.pieces(at_once):
+        x = np.vstack([piece.x, np.ones(len(piece.label))])
+        sign = 2.0 * (piece.label == positives[:, None]) - 1.0
+        losses, slope, curvature = LOSSES[loss](points @ x * sign)
+        sums[:, size] += (slope * sign) @ x.T
+        sums[:, -1, 0] += losses.sum(axis=1)
+        if is_shared:
+            upper += curvature @ np.concatenate([line * x[at:] for at, line in enumerate(x)]).T
+        else:
+            for own, weights in zip(sums, curvature):
+                own[:size] += (x * weights) @ x.T
+    if is_shared:
+        first, second = np.triu_indices(size)
+        sums[:, first, second] += upper
+        sums[:, second, first] = sums[:, first, second]
+
+
 class _NewtonSearch:
     """The search for the weights that tell the ``positive`` label from all others, advanced once per pass."""
 
@@ -80,6 +110,17 @@ class _NewtonSearch:
         *weights, bias = (self.trial if self.done else self.point).tolist()
         return LinearModel(features, tuple(weights), bias, float(self.objective))
 
+    def start_at_base_rate(self, sums: np.ndarray) -> bool:
+        """Given the log loss's sums at zero, moves to the log-odds of a rare class, and says whether it did.
+
+        From zero, Newton's method would need a pass for each unit of that distance.
+        """
+        n_rows, surplus = 4 * sums[len(self.point) - 1, -1], sums[len(self.point), -1]
+        log_odds = math.log((n_rows / 2 - surplus + 1) / (n_rows / 2 + surplus + 1))
+        if is_rare := abs(log_odds) > _RARE_LOG_ODDS:
+            self.point = np.append(self.point[:-1], log_odds)
+        return is_rare
+
     def advance(self, sums: np.ndarray, tolerance: float) -> None:
         """``sums`` holds the loss's Hessian at the trial point, then its gradient, then the loss itself."""
         trial, size = self.trial, len(self.point)
@@ -133,11 +174,12 @@ class LinearClassifier(Learner):
             raise ValueError(f"{len(data.features)} features exceed {MAX_FEATURES}; use an MLlib estimator")
         size = len(data.features) + 1
         searches = {fold: [_NewtonSearch(fold, c, size, label) for c, label in own] for fold, own in problems.items()}
-        with Passes(*balanced_rows(data, list(problems))) as passes:
-            for _ in range(self.max_passes):
+        with Passes(*packed(*balanced_rows(data, list(problems)))) as passes:
+            for pass_no in range(self.max_passes):
                 active = [search for own in searches.values() for search in own if not search.done]
                 for search, sums in zip(active, self._sum_losses(passes, active, size)):
-                    search.advance(sums, self.tolerance)
+                    if pass_no or self.loss != "logistic" or not search.start_at_base_rate(sums):
+                        search.advance(sums, self.tolerance)
                 for fold in [fold for fold, own in searches.items() if all(search.done for search in own)]:
                     yield fold, [search.model(data.features) for search in searches.pop(fold)]
                 if not searches:
@@ -147,23 +189,14 @@ class LinearClassifier(Learner):
             yield fold, [search.model(data.features) for search in own]
 
     def _sum_losses(self, passes: Passes, searches: list[_NewtonSearch], size: int) -> np.ndarray:
-        loss_at = LOSSES[self.loss]
-        trials: dict[int, list[tuple[int, int, np.ndarray]]] = {}
-        for index, search in enumerate(searches):
-            trials.setdefault(search.fold, []).append((index, search.positive, search.trial))
-        shape = (len(searches), size + 2, size)
+        folds, positives = np.array([(search.fold, search.positive) for search in searches]).T
+        points, shape = np.array([search.trial for search in searches]), (len(searches), size + 2, size)
+        bounds = [0, *(np.flatnonzero(np.diff(folds)) + 1), len(folds)]
 
         def accumulate(batch: Batch, totals: np.ndarray) -> None:
-            for fold, points in trials.items():
-                rows = batch.training(fold)
-                x = np.vstack([rows.x, np.ones(len(rows.label))])
-                for index, positive, point in points:
-                    sign = np.where(rows.label == positive, 1.0, -1.0)
-                    loss, slope, curvature = loss_at(point @ x * sign)
-                    sums = totals.reshape(shape)[index]
-                    sums[:size] += (x * curvature) @ x.T
-                    sums[size] += x @ (slope * sign)
-                    sums[-1, 0] += loss.sum()
+            for own in map(slice, bounds, bounds[1:]):
+                if len((rows := batch.training(folds[own.start])).label):
+                    _add_losses(totals.reshape(shape)[own], self.loss, points[own], positives[own], rows)
 
         return passes.aggregate(accumulate, (shape[0] * shape[1], size)).reshape(shape)
 

@@ -95,7 +95,18 @@ def map_batches(
 ) -> DataFrame:
     """The (``key``, pickled ``content``) messages that ``emit`` makes of each partition's batches."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda records: _pack(emit(_batches(records))), _MESSAGES, barrier=all_at_once)
+    is_packed = rows.columns == _MESSAGES.names
+
+    def run(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack(emit(_batches((record for _, record in _unpack(records)) if is_packed else records)))
+
+    return rows.mapInArrow(run, _MESSAGES, barrier=all_at_once)
+
+
+def packed(rows: DataFrame, n_tasks: int) -> tuple[DataFrame, int]:
+    """The same rows with each Arrow batch as one value, so that many passes need not convert them row by row."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(lambda records: _pack((0, record) for record in records), _MESSAGES), n_tasks
 
 
 def task_count(
