@@ -113,3 +113,13 @@ def test_one_large_file_without_ids_is_folded_and_trained_on_in_many_tasks(spark
     assert folded[rows.columns].to_numpy().tolist() == rows.to_numpy().tolist()
     assert list(folded.kfold) == brute_force.stratified_folds(list(rows.y), 3)
     assert train_folds(spark, path, "y", "nb_clf", models, 3, "v1", "accuracy", exclude=["note"]).collect() == expected
+
+
+def test_only_a_file_of_several_shares_is_split_at_its_records(spark, tmp_path, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    for number in range(n_cores):
+        (tmp_path / f"{number}.csv").write_text("id,note\n" + '1,"a\nb"\n' * (100 if number else 130))
+    monkeypatch.setattr(tables, "MAX_WHOLE_FILE_BYTES", 0)
+    assert not tables._has_outsized_file(spark, str(tmp_path))
+    assert read_csv(spark, str(tmp_path)).groupBy("id", "note").count().collect() == [(1, "a\nb", 100 * n_cores + 30)]
+    assert tables._has_outsized_file(spark, str(tmp_path / "0.csv")) == (n_cores > 1)
