@@ -8,7 +8,7 @@ from foldwise import ModelStore, Problem, cross_validate, filesystem, get_learne
 from foldwise.models import boosting, gang, lockstep
 from foldwise.plans.studies import boosting_curve, saved_boosting_curves, trim_boosted_models
 from foldwise.queries.training import trim_boosted_classifier
-from foldwise.runtime import small_table
+from foldwise.runtime import shared_folder, small_table
 from tests import brute_force
 from tests.builders import CLASSES, FEATURES, VALUES, continuous_rows, labelled_rows, scores_of, to_spark
 
@@ -260,3 +260,19 @@ def test_on_few_workouts_two_hundred_trees_are_too_many(spark, tiny_data):
     curve = trim_boosted_classifier(spark, tiny_data).toPandas()
     assert list(curve.n_trees) == list(range(1, 201)) and curve.train_loss.is_monotonic_decreasing
     assert list(curve.index[curve.is_best]) == [curve.valid_loss.idxmin()] != [199]
+
+
+def test_rows_are_binned_once_however_many_drafts_a_fit_has(spark):
+    n_loaded = spark.sparkContext.accumulator(0)
+
+    class Counting(boosting.Boosting):
+        def _load(self, starts, edges, lists, batch):
+            n_loaded.add(len(batch.key))
+            return boosting.Boosting._load(self, starts, edges, lists, batch)
+
+    at_once = get_learner("newtonboost_reg", n_trees=5)
+    data = VALUES.training_set(to_spark(spark, labelled_rows(missing=0.1)), at_once)
+    model = Counting(**vars(at_once) | {"trees_per_draft": 2}).fit(data, [0])[0]
+    assert n_loaded.value == data.n_train(0)
+    assert model.nodes.tolist() == at_once.fit(data, [0])[0].nodes.tolist()
+    assert not [name for name in filesystem.list_names(spark, shared_folder(spark)) if name.startswith("kept-rows")]

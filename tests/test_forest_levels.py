@@ -1,6 +1,7 @@
 """How much of its rows a forest reads and keeps while it grows a level."""
 
 import numpy as np
+import pytest
 
 from foldwise import get_learner
 from foldwise.models import forests
@@ -43,3 +44,12 @@ def test_blocks_keep_two_bytes_per_value_and_compare_as_the_values_do():
         runs = forests._Runs.at_root(0, np.ones(len(block.key), np.uint8))
         for threshold in (-9.0, x[1, 17], 0.25, 9.0):
             assert (runs.goes_left(block, np.array([1]), np.array([threshold])) == (x[1, block.key] <= threshold)).all()
+
+
+@pytest.mark.parametrize("n_tests", [1, 6, 8, 11])
+@pytest.mark.parametrize("sizes", [[1], [3, 1, 40], [5_000, 2]])
+def test_sums_by_pattern_are_those_of_each_test_alone(n_tests, sizes):
+    random, node = np.random.default_rng(0), np.arange(len(sizes)).repeat(sizes)
+    sides, values = random.random((n_tests, len(node))) < 0.3, random.normal(size=len(node))
+    expected = [[np.bincount(node, is_left * own) for is_left in sides] for own in (values, 1)]
+    assert forests._left_sums(list(sides), values, np.array(sizes)) == pytest.approx(np.array(expected), abs=1e-10)

@@ -73,3 +73,8 @@ def test_a_random_forest_takes_two_passes_per_level_and_one_for_its_leaves(spark
     monkeypatch.setattr(forests, "LISTED_VALUES", 100)
     monkeypatch.setattr(forests, "SUBTREE_SHARE", 0.8)
     assert n_passes == 5 and nodes[SHAPE].tolist() == fit()[SHAPE].tolist()
+
+
+def test_both_zeros_have_one_code():
+    x = np.array([[-0.0, 2.0, 0.0, -1.0], [5.0, 6.0, 7.0, 8.0]])
+    assert ValueLists([[-1.0, 0.0, 2.0], ()]).encode(x).tolist() == [[1, 2, 1, 0], [0, 0, 0, 0]]
